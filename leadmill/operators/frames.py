@@ -1,0 +1,175 @@
+"""Relational building blocks that stay distributed when one key holds a large share of the rows.
+
+Sort orders are lists of SQL expressions, each optionally followed by `` DESC``. Every order in this
+library ends in a unique column, so no result depends on partitioning or on task retries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from leadmill.functions.sql import literal, literals
+from leadmill.runtime import materialize
+
+# monotonically_increasing_id() keeps the position within a partition in its low 33 bits.
+_POSITION_BITS = 33
+# Rows whose unique ``ord`` agrees above this many bits form a block of at most 65,536 rows.
+_BLOCK_BITS = 16
+
+
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
+
+
+def project(df: DataFrame, /, *kept: str, **expressions: str) -> DataFrame:
+    """Select columns and named expressions. An expression may use a new name before it."""
+    return df.selectExpr(*kept, *_named(expressions))
+
+
+def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add columns."""
+    return project(df, "*", **expressions)
+
+
+def amend(df: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns. The name of a replaced column stands for its old value."""
+    replaced = [name for name in df.columns if name in expressions]
+    return project(df, f"* EXCEPT ({', '.join(replaced)})" if replaced else "*", **expressions)
+
+
+def in_layout(df: DataFrame, schema: StructType, *extra: str) -> DataFrame:
+    """Select a schema's columns, null where the frame lacks them, followed by the extra ones."""
+    present = set(df.columns)
+    columns = (
+        field.name
+        if field.name in present
+        else f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in schema
+    )
+    return project(df, *columns, *extra)
+
+
+def computed_once(df: DataFrame, *columns: str) -> DataFrame:
+    """Keep later filters and joins from recomputing costly derived columns.
+
+    Catalyst pushes a predicate down by pasting in the expression behind each column it mentions,
+    which repeats regular expressions and JSON parsing. It cannot push through a generator.
+    """
+    names = ", ".join(columns)
+    return df.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+
+
+def aggregate(df: DataFrame, keys: Sequence[str] = (), /, **measures: str) -> DataFrame:
+    """Group by columns and compute named aggregates; with no keys, give exactly one row."""
+    if not keys:
+        return project(df, **measures)
+    return df.groupBy(*keys).agg(*map(F.expr, _named(measures)))
+
+
+def union(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; columns that a frame lacks are null."""
+    return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
+
+
+def sort(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort by range partitioning."""
+    keys = [
+        F.expr(key.removesuffix(" DESC")).desc() if key.endswith(" DESC") else F.expr(key)
+        for key in order
+    ]
+    return df.orderBy(*keys)
+
+
+def top_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, name: str
+) -> DataFrame:
+    """Keep the first few rows of each key, numbered from 1 in column ``name``.
+
+    Spark plans this filter as a partial ``WindowGroupLimit``: each task passes at most ``limit``
+    rows per key to the shuffle, so a hot key is cut down where it is read.
+    """
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return derive(df, **{name: f"row_number() OVER ({window})"}).where(f"{name} <= {limit}")
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the whole first row of each key, reducing before the shuffle. Null keys are equal."""
+    return top_per_key(df, keys, order, 1, "_place").drop("_place")
+
+
+def top_rows(df: DataFrame, order: Sequence[str], limit: int, name: str) -> DataFrame:
+    """Keep the first few rows overall, numbered from 1. Each task passes on at most ``limit``."""
+    best = sort(df, order).limit(limit)
+    return derive(best, **{name: f"row_number() OVER (ORDER BY {', '.join(order)})"})
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, which may crowd on one key, to a table whose keys have the same names and types.
+
+    Spark broadcasts the table if it measures it as small, and otherwise splits a hot key's rows
+    over many tasks. It only splits a join that owns both of its shuffles, though, and not one that
+    shares its partitioning with the aggregate that built the table or with the next step. Joining
+    on a hash of the keys as well gives this join shuffles of its own.
+    """
+    route = f"xxhash64({', '.join(keys)})"
+    joined = derive(rows, _route=route).join(derive(table, _route=route), ["_route", *keys], how)
+    return joined.drop("_route")
+
+
+def number_rows(
+    df: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows from 1 without gaps, overall or within groups of non-null columns.
+
+    A window would send a whole group to one task. Here the rows are range-sorted, which spreads a
+    large group over many partitions, and stored. Each row then adds the number of rows in earlier
+    partitions to its own position. Without ``within``, the result is in sort order.
+    """
+    placed = derive(sort(df, [*within, *order]), _slot="monotonically_increasing_id()")
+    placed = derive(materialize(placed), _part=f"int(shiftright(_slot, {_POSITION_BITS}))")
+    runs = aggregate(placed, ["_part", *within], _rows="count(*)", _first="min(_slot)")
+    if within:
+        earlier = f"sum(_rows) OVER (PARTITION BY {', '.join(within)} ORDER BY _part) - _rows"
+        shifts = project(runs, "_part", *within, _shift=f"{earlier} - _first")
+        placed, shift = lookup(placed, shifts, ["_part", *within]), "_shift"
+    else:
+        # One count per partition, however many rows there are.
+        sizes = {run["_part"]: run["_rows"] for run in runs.collect()}
+        counts = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
+        earlier = f"get(array({literals(accumulate(counts, initial=0))}), _part)"
+        shift = f"{earlier} - shiftleft(bigint(_part), {_POSITION_BITS})"
+    return derive(placed, **{name: f"_slot + {shift} + 1"}).drop("_slot", "_part", "_shift")
+
+
+def join_in_order(
+    df: DataFrame,
+    key: str,
+    entry: str,
+    separator: str,
+    before_ord: Sequence[str] = (),
+    after_ord: Sequence[str] = (),
+) -> DataFrame:
+    """Per key, the number of ``entries`` and their ``text``, joined in the order of ``ord``.
+
+    Bounded blocks of neighbouring rows are sorted and joined first, on many tasks. The task that
+    finishes a key only strings those ready-made pieces together into its one result value.
+    """
+
+    def joined(value: str, order: Sequence[str]) -> str:
+        ordered = f"sort_array(collect_list(struct({', '.join(order)}, {value} AS value)))"
+        return f"array_join({ordered}.value, {literal(separator)})"
+
+    block = [*before_ord, "_block"]
+    blocks = aggregate(
+        derive(df, _block=f"shiftright(ord, {_BLOCK_BITS})"),
+        [key, *block],
+        entries="count(*)",
+        text=joined(entry, ["ord", *after_ord]),
+    )
+    return aggregate(blocks, [key], entries="sum(entries)", text=joined("text", block))

@@ -1,0 +1 @@
+SELECT * FROM email_enrichment

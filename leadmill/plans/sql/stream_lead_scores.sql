@@ -1,0 +1 @@
+SELECT * FROM lead_scores

@@ -1,0 +1,80 @@
+"""Declared schemas of the input tables, so that no job infers one.
+
+``ord`` is a row's place in its source. It settles every "first seen" and "latest correction" rule,
+which file order cannot do once a table is spread over partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_SHARED_TYPES: dict[str, DataType] = {
+    "ord": LongType(),
+    "run_id": LongType(),
+    "scraped_at": TimestampNTZType(),
+    "fetched_at": TimestampNTZType(),
+    "searched_at": TimestampNTZType(),
+    "landed_at": TimestampNTZType(),
+}
+
+
+def layout(names: str, **types: DataType) -> StructType:
+    """A schema from space-separated column names. Columns are text unless a type is known."""
+    known = _SHARED_TYPES | types
+    return StructType([StructField(name, known.get(name, StringType())) for name in names.split()])
+
+
+_EMPLOYEE = layout(
+    "full_name first_name last_name headline linkedin_url job_level location experiences",
+    location=layout("city country_code"),
+    experiences=ArrayType(layout("company_linkedin_url job_title")),
+)
+
+SCHEMAS: dict[str, StructType] = {
+    "registry_raw": layout(
+        "ord company_name source_url website linkedin_url facebook_url hq_city hq_region "
+        "hq_country hq_regions employee_range revenue_range industries primary_industry "
+        "description founded_year company_type last_funding_type last_funding_amount "
+        "last_funding_date founders num_founders cb_rank growth_confidence growth_score_tier "
+        "operating_status scraped_at"
+    ),
+    "directory_raw": layout(
+        "ord company_name source_url website category hq_city hq_region hq_country team_size "
+        "min_project_size hourly_rate rating review_count tagline linkedin_url facebook_url "
+        "twitter_url instagram_url founded_year hq_full_address scraped_at"
+    ),
+    "site_captures": layout("ord url content_type body fetched_at"),
+    "employee_searches": layout(
+        "ord domain company_name company_linkedin_url results searched_at",
+        results=ArrayType(_EMPLOYEE),
+    ),
+    "provider_items": layout("ord run_id kind payload landed_at"),
+    "email_index": layout(
+        "ord first_name last_name job_title email_address email_status person_linkedin_url "
+        "org_domain"
+    ),
+    "contacts": layout(
+        "ord domain company_name website company_type country hq_city hq_region headcount "
+        "founded_year industries company_linkedin_url last_funding_type last_funding_amount "
+        "last_funding_date full_name title person_linkedin_url dm_source email email_status",
+        founded_year=IntegerType(),
+    ),
+    "job_postings": layout("ord company_url company_name title posted_date url landed_at"),
+    "profile_posts": layout("ord target_url content posted_date post_url share_url landed_at"),
+    "web_research": layout(
+        "ord kind company_name job_title job_url found_on tools email_domain company_domain"
+    ),
+    "found_people": layout(
+        "ord kind company_name domain full_name title person_linkedin_url email status"
+    ),
+    "suffix_rules": layout("suffix_rule section"),
+}
