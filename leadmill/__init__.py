@@ -1,6 +1,6 @@
 """Turns raw company, people and buying-signal data into ranked B2B leads on Spark."""
 
-from leadmill.runtime import build_session
+from leadmill.runtime import build_session, local_session
 from leadmill.settings import DEFAULTS, Settings
 
-__all__ = ["DEFAULTS", "Settings", "build_session"]
+__all__ = ["DEFAULTS", "Settings", "build_session", "local_session"]

@@ -25,5 +25,6 @@ def raw_fields(record: str) -> str:
 
 def unquoted(field: str) -> str:
     """The value of a raw field."""
-    inner = substitute(field, f"^{_QUOTED}", "$1")
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    inside = f"""replace(regexp_extract({field}, {literal(_QUOTED)}, 1), '""', '"')"""
+    after = substitute(field, f"^{_QUOTED}")
+    return f"""if(startswith({field}, '"'), concat({inside}, {after}), {field})"""

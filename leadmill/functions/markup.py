@@ -8,9 +8,9 @@ It imports nothing from this package, so executors need no installation.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,15 +28,17 @@ _ELEMENT = pa.struct(
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
 _UNPARSED = "|".join(
-    rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>|\Z)"
+    rf"{name}(?=[\s/>])(?:[^<]++|<(?!/{name}[\s/>]))*+[^>]*+>?"
     for name in ("script", "style", "title", "textarea")
 )
 _TOKEN = re.compile(
-    rf"(<(?:!--(?:-?>|.*?(?:--!?>|\Z))|{_UNPARSED}|/?[a-z]{_TAG_REST}|[!?/][^>]*+>?))",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+    rf"(<(?:/[^>]*+>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?|(?=[sStT])(?i:{_UNPARSED})"
+    rf"|[a-zA-Z]{_TAG_REST}))",
+    re.ASCII | re.DOTALL,
 )
-_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*)({_TAG_REST})(.*?)(?:</[^<>]*>)?\Z", re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*)({_TAG_REST})")
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.ASCII)
+_ENTITY = re.compile(r"&#?\w+;")
 
 # From the HTML standard: elements without content, and the open elements that a start tag ends.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -45,14 +47,15 @@ _BLOCKS = (
     "hr main nav ol p pre section table ul"
 ).split()
 _ENDS = {
-    **dict.fromkeys(_BLOCKS, ("p",)),
-    "a": ("a",),
-    "li": ("p", "li"),
-    **dict.fromkeys(("dd", "dt"), ("p", "dd", "dt")),
-    **dict.fromkeys(("td", "th"), ("td", "th")),
-    "tr": ("tr",),
+    **dict.fromkeys(_BLOCKS, {"p"}),
+    "a": {"a"},
+    "li": {"p", "li"},
+    **dict.fromkeys(("dd", "dt"), {"p", "dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"tr"},
 }
-_SCOPES = frozenset(("body", "dl", "ol", "table", "ul"))
+_SCOPES = frozenset(("dl", "ol", "table", "ul"))
+_UNLISTED = frozenset((None, "html", "head", "body", "script", "style"))
 _SKIP, _OPEN, _CLOSE, _TEXT = range(4)
 
 
@@ -65,88 +68,99 @@ class Selection(NamedTuple):
     link_ancestors: int = 0
 
 
+def _readable(text: str) -> str:
+    return " ".join((unescape(text) if "&" in text else text).split())
+
+
+def _attribute_value(written: str) -> str:
+    """Only complete references are decoded: in a link, "&copy=1" is a query parameter."""
+    value = written[1:-1] if written.startswith(('"', "'")) else written
+    if value.count("&") == value.count("&amp;"):
+        return value.replace("&amp;", "&")
+    return _ENTITY.sub(lambda entity: unescape(entity[0]), value)
+
+
 def _read_token(token: str, selection: Selection) -> tuple:
     """Return ``(action, tag, classes or text, href, wanted)`` for a piece of markup."""
     match = _TAG.match(token)
     tag = match[2].lower() if match else None
-    if tag in (None, "html", "head", "body", "script", "style"):
-        return _SKIP, tag, None, None, False
+    if tag in _UNLISTED:
+        return _SKIP, tag, "", None, False
     if match[1]:
         return _CLOSE, tag, None, None, False
     if tag in ("title", "textarea"):
-        return _TEXT, tag, match[4], None, False
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(match[3])[::-1]}
-    classes = unescape(values.get("class", "")).split()
-    href = values.get("href")
-    if href and "&" in href:
-        # In attributes, "&copy=1" is a query parameter rather than an entity.
-        href = re.sub(r"&#?\w+;", lambda entity: unescape(entity[0]), href)
+        return _TEXT, tag, _readable(token[match.end() :].rsplit("</", 1)[0]), None, False
+    values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(match[3]))}
+    classes = _attribute_value(values["class"]).split() if "class" in values else ()
+    href = _attribute_value(values["href"]) if tag == "a" and "href" in values else None
     wanted = tag in selection.tags or not selection.classes.isdisjoint(classes)
     return _OPEN, tag, f" {' '.join(classes)} ", href, wanted
 
 
+def _implied_depth(tag: str, open_tags: list[str]) -> int:
+    """How many elements stay open when this start tag ends some that lack their end tag."""
+    depth = len(open_tags)
+    for at in reversed(range(depth)):
+        if open_tags[at] in _SCOPES:
+            break
+        if open_tags[at] in _ENDS[tag]:
+            depth = at
+    return depth
+
+
 def outline(page: str, selection: Selection, known_tokens: dict[str, tuple]) -> tuple:
     """Return one ``OUTLINE_SCHEMA`` row. ``known_tokens`` caches tags, which repeat a lot."""
-    title, in_body, head_pieces, pieces = None, False, [], []
-    # A node is [tag, classes, href, wanted, ancestors, first piece, end piece, end node].
-    nodes = [[tag, " ", None, False, (), 0, None, None] for tag in ("html", "body")]
-    open_nodes, open_tags = [0, 1], ["html", "body"]
-
-    def close(tag: str) -> None:
-        while True:
-            nodes[open_nodes.pop()][6:] = len(pieces), len(nodes)
-            if open_tags.pop() == tag:
-                return
-
-    parts = _TOKEN.split(page)
-    for text, token in zip(parts[::2], [*parts[1::2], ""], strict=True):
-        if text and (text := " ".join(unescape(text).split())):
-            pieces.append(text)
-        if token not in known_tokens:
-            known_tokens[token] = _read_token(token, selection)
-        action, tag, detail, href, wanted = known_tokens[token]
-        if action == _CLOSE:
-            if open_tags[-1] == tag or tag in open_tags:
-                close(tag)
-        elif action == _OPEN:
-            for ended in _ENDS.get(tag, ()):
-                if ended in open_tags:
-                    if next(t for t in reversed(open_tags) if t == ended or t in _SCOPES) == ended:
-                        close(ended)
-            ancestors = ()
-            if href and selection.link_ancestors and tag == "a" and selection.link_marker in href:
-                ancestors = open_nodes[: -selection.link_ancestors - 1 : -1]
-                for ancestor in ancestors:
-                    nodes[ancestor][3] = True
-            open_nodes.append(len(nodes))
-            open_tags.append(tag)
-            nodes.append([tag, detail, href, wanted, ancestors, len(pieces), None, None])
-            if tag in _VOID:
-                close(tag)
+    # Tag n sits between texts n and n + 1, so an element is known by the numbers of its two tags.
+    # Like a browser, supply one html and one body element, whatever the page itself says.
+    parts = ["", "<html>", "", "<html>", *_TOKEN.split(page), "</html>"]
+    texts = [text and _readable(text) for text in parts[::2]]
+    title, head, in_body = None, [], False
+    tokens, ends, ancestors, open_at, open_tags = [], {}, {}, [0, 1], ["html", "body"]
+
+    def close_to(depth: int, end: int) -> None:
+        ends.update(dict.fromkeys(open_at[depth:], end))
+        del open_at[depth:], open_tags[depth:]
+
+    for at, written in enumerate(parts[1::2]):
+        token = known_tokens.get(written)
+        if token is None:
+            token = known_tokens[written] = _read_token(written, selection)
+        tokens.append(token)
+        action, tag, detail, href, _ = token
+        if action == _OPEN:
+            if tag in _ENDS and not _ENDS[tag].isdisjoint(open_tags):
+                close_to(_implied_depth(tag, open_tags), at)
+            if href and selection.link_marker in href:
+                ancestors[at] = open_at[: -selection.link_ancestors - 1 : -1]
+            if tag not in _VOID:
+                open_at.append(at)
+                open_tags.append(tag)
+        elif action == _CLOSE:
+            if open_tags[-1] == tag:
+                open_tags.pop()
+                ends[open_at.pop()] = at
+            elif tag in open_tags:
+                close_to(len(open_tags) - 1 - open_tags[::-1].index(tag), at)
         elif action == _TEXT:
-            text = " ".join(unescape(detail).split())
             if tag == "title" and title is None:
-                title = text
-            if text:
-                (pieces if in_body or pieces or tag != "title" else head_pieces).append(text)
+                title = detail
+            if tag == "title" and not in_body and not any(texts[: at + 1]):
+                head.append(detail)
+            else:
+                texts[at] = f"{texts[at]} {detail}".strip()
         elif tag == "body":
             in_body = True
-
-    listed_before = [0, *accumulate(int(node[3]) for node in nodes)]
-    elements = [
-        (
-            listed_before[at],
-            listed_before[end_node or len(nodes)] - listed_before[at] - 1,
-            tag,
-            classes,
-            href,
-            " ".join(pieces[first:end]),
-            [listed_before[ancestor] for ancestor in ancestors],
-        )
-        for at, (tag, classes, href, wanted, ancestors, first, end, end_node) in enumerate(nodes)
-        if wanted
-    ]
-    return title, " ".join(head_pieces), " ".join(pieces), elements
+    close_to(0, len(tokens))
+
+    listed = sorted({at for at, token in enumerate(tokens) if token[4]}.union(*ancestors.values()))
+    elements = []
+    for place, at in enumerate(listed):
+        end = ends.get(at, at)
+        span = bisect_left(listed, end, place + 1) - place - 1
+        text = " ".join(filter(None, texts[at + 1 : end + 1]))
+        above = [bisect_left(listed, ancestor) for ancestor in ancestors.get(at, ())]
+        elements.append((place, span, *tokens[at][1:4], text, above))
+    return title, " ".join(filter(None, head)), " ".join(filter(None, texts)), elements
 
 
 def outline_batches(

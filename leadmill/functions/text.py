@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from leadmill.functions.sql import literal
@@ -86,20 +87,36 @@ class Terms:
     @property
     def regex(self) -> str:
         """One Java regular expression that finds any of the terms."""
-        options = [*map(re.escape, self.substrings), *self.patterns]
+        options = [*map(re.escape, self.substrings)]
         if self.words:
-            options.append(f"{WORD_START}(?:{'|'.join(map(re.escape, self.words))}){WORD_END}")
-        return "|".join(options) or "(?!)"
+            options.append(_word_pattern(self.words))
+        plain = [f"{_opening(self.substrings + self.words)}(?:{'|'.join(options)})"] if options else []
+        return "|".join([*plain, *self.patterns]) or "(?!)"
 
     def found_in(self, lowered: str) -> str:
-        """The same test as byte searches in a lower-cased column, which is faster on long text."""
-        tests = [f"contains({lowered}, {literal(term)})" for term in self.substrings]
-        tests += [
-            f"(contains({lowered}, {literal(word)}) AND {matches(lowered, Terms(words=(word,)).regex)})"
-            for word in self.words
-        ]
-        tests += [matches(lowered, pattern) for pattern in self.patterns]
-        return f"({' OR '.join(tests) or 'false'})"
+        """The same test as byte searches in a lower-cased column, which is faster on long text.
+
+        Terms that share a word are searched only if that word occurs.
+        """
+        tests = {word: matches(lowered, _word_pattern([word])) for word in self.words}
+        tests |= {term: f"contains({lowered}, {literal(term)})" for term in self.substrings}
+        groups = [matches(lowered, pattern) for pattern in self.patterns]
+        while tests:
+            candidates = (word for term in tests for word in re.findall(r"\w{4,}", term) or [term])
+            shared = max(candidates, key=lambda word: sum(word in term for term in tests))
+            either = " OR ".join([tests.pop(term) for term in list(tests) if shared in term])
+            groups.append(f"(contains({lowered}, {literal(shared)}) AND ({either}))")
+        return f"({' OR '.join(groups) or 'false'})"
+
+
+def _word_pattern(words: Sequence[str]) -> str:
+    return f"{WORD_START}(?:{'|'.join(map(re.escape, words))}){WORD_END}"
+
+
+def _opening(terms: Sequence[str]) -> str:
+    """A lookahead on the terms' first letters, which saves trying each term at most positions."""
+    places = list(zip(*terms, strict=False))[:3]
+    return "(?=" + "".join(f"[{re.escape(''.join(sorted(set(seen))))}]" for seen in places) + ")"
 
 
 def mentions(text: str, terms: Terms) -> str:

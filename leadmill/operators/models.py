@@ -21,7 +21,7 @@ from leadmill.functions.urls import person_key
 from leadmill.operators.frames import aggregate, derive, lookup, project
 
 _PROBABILITY_DIGITS = 6
-_SMALLEST_SIZE = extract("replace(headcount, ',', '')", "[0-9]+")
+_SMALLEST_SIZE = extract("replace(headcount, ',', '')", "[0-9]+", 0)
 
 # What hints that a master company has a sales team.
 COMPANY_FEATURES = {

@@ -51,12 +51,12 @@ def inside(element: str) -> str:
 
 def is_link(element: str) -> str:
     """Whether the element is an ``a`` with an href."""
-    return f"({element}.tag = 'a' AND {element}.href IS NOT NULL)"
+    return f"{element}.href IS NOT NULL"
 
 
 def is_profile_link(element: str) -> str:
     """Whether the element links to an agency profile."""
-    return f"({is_link(element)} AND contains({element}.href, '{PROFILE_PATH}'))"
+    return f"contains({element}.href, '{PROFILE_PATH}')"
 
 
 def has_class(element: str, *names: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from leadmill.functions import dates, json_text
 from leadmill.functions.json_text import as_text, member, string_value
-from leadmill.functions.sql import case, coalesce, first_where, is_in, literal
+from leadmill.functions.sql import case, first_where, is_in, literal, literals
 from leadmill.functions.text import blank_to_null, clean, is_filled, join_present, mentions, trim
 from leadmill.functions.titles import TitleRules
 from leadmill.functions.urls import person_key
@@ -32,6 +32,7 @@ PEOPLE_KEYS = {
     ),
 }
 
+_KEY_SEPARATOR = "','"
 _POSITIONS = json_text.elements("_members['currentPosition']")
 
 
@@ -71,12 +72,16 @@ def describe_shapes(validated: DataFrame) -> DataFrame:
 
 
 def _equal_key(candidates: Sequence[str]) -> str:
-    return coalesce(f"nullif(array_position(_keys, '{name.lower()}'), 0)" for name in candidates)
+    """The place from 1 of the key that equals the first candidate present, or null."""
+    names = f"array({literals(name.lower() for name in candidates)})"
+    return f"array_position(_keys, get(array_intersect({names}, _keys), 0))"
 
 
 def _containing_key(candidates: Sequence[str]) -> str:
-    keys = (first_where("_keys", f"key -> contains(key, '{name.lower()}')") for name in candidates)
-    return f"array_position(_keys, {coalesce(keys)})"
+    """The place from 1 of the first key that contains the first candidate contained in any."""
+    names = [literal(name.lower()) for name in candidates]
+    before = case((f"contains(_key_list, {n})", f"substring_index(_key_list, {n}, 1)") for n in names)
+    return f"array_size(split({before}, {_KEY_SEPARATOR}))"
 
 
 def people_fields(validated: DataFrame) -> DataFrame:
@@ -93,7 +98,8 @@ def people_fields(validated: DataFrame) -> DataFrame:
     items = derive(
         readable(validated, "people"),
         _members=json_text.members("payload"),
-        _keys="transform(map_keys(_members), key -> lower(key))",
+        _keys=f"transform(map_keys(_members), key -> replace(lower(key), {_KEY_SEPARATOR}, ' '))",
+        _key_list=f"array_join(_keys, {_KEY_SEPARATOR})",
         _values="map_values(_members)",
         **{f"_{name}_at": _equal_key(candidates) for name, candidates in PEOPLE_KEYS.items()},
         **{f"_{name}": field(name) for name in PEOPLE_KEYS},
@@ -117,12 +123,13 @@ def role_tenure(validated: DataFrame, titles: TitleRules, as_of: date) -> DataFr
         f"array({', '.join(map(string_value, addresses))})", f"address -> {is_filled('address')}"
     )
     is_leader = mentions(string_value(member("entry", "position")), titles.leader)
+    first_leading = first_where("_positions", f"entry -> {is_leader}")
     profiles = derive(
         readable(validated, "profiles"),
         _members=json_text.members("payload"),
         _positions=_POSITIONS,
         person_key=person_key(address),
-        _role=f"coalesce({first_where('_positions', f'entry -> {is_leader}')}, get(_positions, 0))",
+        _role=f"coalesce(if(size(_positions) > 1, {first_leading}, NULL), get(_positions, 0))",
         _employed="array_size(_positions) > 0",
     )
     roles = project(
@@ -135,12 +142,14 @@ def role_tenure(validated: DataFrame, titles: TitleRules, as_of: date) -> DataFr
         _text=string_value(member("_role", "startDate.text")),
         _year=as_text(member("_role", "startDate.year")),
         _month=as_text(member("_role", "startDate.month")),
-        _started=dates.parse_date(trim("_text"), dates.ROLE_START_FORMATS),
+        _stated=dates.states_duration("_duration"),
+        _written=f"if(_stated OR _year IS NOT NULL, NULL, {trim('_text')})",
+        _started=dates.parse_date("_written", dates.ROLE_START_FORMATS),
     )
     by_numbers = dates.months_since(dates.whole_number("_year"), dates.month_number("_month"), as_of)
     months = case(
         [
-            (dates.states_duration("_duration"), dates.duration_months("_duration")),
+            ("_stated", dates.duration_months("_duration")),
             ("_year IS NOT NULL", by_numbers),
         ],
         otherwise=dates.months_since("year(_started)", "month(_started)", as_of),

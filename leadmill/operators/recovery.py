@@ -73,7 +73,7 @@ def merge_primary_emails(leads: DataFrame, checked: DataFrame) -> DataFrame:
     """Give first-pass addresses to the contacts they were sought for, and add the ``outcome``."""
     results = project(checked, "domain", "outcome", _email="email")
     return amend(
-        lookup(leads, results, ["domain"]),
+        lookup(leads.drop("outcome"), results, ["domain"]),
         outcome="if(first_choice, outcome, NULL)",
         **_recovered_email("first_choice AND _email IS NOT NULL", "_email"),
     ).drop("_email")

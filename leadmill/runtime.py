@@ -19,18 +19,38 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share many wide stages. These keep Spark from compiling and describing them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Throughput over pause times, and room for the generated code.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g "
+    "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=512m"
+)
+
 _scratch_lock = threading.Lock()
 
 
-def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. Any other session works too."""
-    builder = SparkSession.builder.appName("leadmill")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    settings = {**SESSION_DEFAULTS, **(conf or {})}
+    return SparkSession.builder.appName("leadmill").config(map=settings).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "8g", conf: Mapping[str, str] | None = None) -> SparkSession:
+    """A ``build_session`` on this machine, with one shuffle partition per core."""
+    return build_session({
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+        "spark.ui.showConsoleProgress": "false",
+        **(conf or {}),
+    })
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from leadmill.functions.csv_text import BOM
+from leadmill.functions.numbers import to_int
 from leadmill.operators.frames import project
 from leadmill.sources.folders import escape_glob
 
@@ -15,6 +16,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default is NUL, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -60,12 +63,14 @@ def read_csv_by_header(spark: SparkSession, paths: Sequence[str], schema: Struct
     options = {**_DIALECT, "multiLine": True, "enforceSchema": False}
     raw = spark.read.options(**options).csv([escape_glob(path) for path in paths])
     headers = {name.lstrip(BOM).strip().lower(): name.replace("`", "``") for name in raw.columns}
-    cells = {
-        field.name: f"try_cast(`{headers[field.name]}` AS {field.dataType.simpleString()})"
-        if field.name in headers
-        else f"cast(NULL AS {field.dataType.simpleString()})"
-        for field in schema
-    }
+
+    def cell(field: StructField) -> str:
+        text = f"`{headers[field.name]}`" if field.name in headers else "string(NULL)"
+        # Spreadsheets like to write the year 2024 as 2024.0.
+        is_int = field.dataType == IntegerType()
+        return to_int(text) if is_int else f"try_cast({text} AS {field.dataType.simpleString()})"
+
+    cells = {field.name: cell(field) for field in schema}
     return project(
         raw, **cells, _file="_metadata.file_path", _position="monotonically_increasing_id()"
     )
