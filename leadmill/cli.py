@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 from leadmill.catalog import JOBS
 from leadmill.runtime import build_session
-from leadmill.settings import DEFAULTS
+from leadmill.settings import DEFAULTS, Settings, overridden
 
 # How a flag is read, by the annotation of the job's parameter.
 _FLAG_FORMS = {
@@ -35,7 +37,8 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.name == "output_dir":
                 command.add_argument("--output", dest="output_dir", required=True, help="results folder")
             elif parameter.name == "settings":
-                command.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of)
+                command.add_argument("--settings", type=Path, help="JSON file of changes to the defaults")
+                command.add_argument("--as-of", type=date.fromisoformat, help="day to measure recency from")
             elif parameter.kind is parameter.KEYWORD_ONLY:
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, default=parameter.default, **_FLAG_FORMS[parameter.annotation])
@@ -43,12 +46,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings(file: Path | None, as_of: date | None) -> Settings:
+    settings = overridden(DEFAULTS, json.loads(file.read_text(encoding="utf-8")) if file else {})
+    return replace(settings, as_of=as_of or settings.as_of)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line and print the first rows of its result."""
     options = vars(_parser().parse_args(argv))
     job, shown, save_to = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
-    if "as_of" in options:
-        options["settings"] = replace(DEFAULTS, as_of=options.pop("as_of"))
+    if "settings" in options:
+        options["settings"] = _settings(options["settings"], options.pop("as_of"))
     spark = build_session()
     result = job(spark, **options)
     if save_to:

@@ -73,7 +73,7 @@ def _readable(text: str) -> str:
 
 
 def _attribute_value(written: str) -> str:
-    """Only complete references are decoded: in a link, "&copy=1" is a query parameter."""
+    """Only complete entities are decoded: in a link, "&copy=1" is a query parameter."""
     value = written[1:-1] if written.startswith(('"', "'")) else written
     if value.count("&") == value.count("&amp;"):
         return value.replace("&amp;", "&")

@@ -33,9 +33,9 @@ def without_query(url: str) -> str:
     return f"substring_index({url}, '?', 1)"
 
 
-def absolute(reference: str, prefix: str) -> str:
-    """The reference with a prefix in front, unless it starts with http already."""
-    return f"concat(if(startswith({reference}, 'http'), '', {literal(prefix)}), {reference})"
+def absolute(address: str, prefix: str) -> str:
+    """The address with a prefix in front, unless it starts with http already."""
+    return f"concat(if(startswith({address}, 'http'), '', {literal(prefix)}), {address})"
 
 
 def company_key(url: str) -> str:

@@ -115,11 +115,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark broadcasts the table if it measures it as small, and otherwise splits a hot key's rows
     over many tasks. It only splits a join that owns both of its shuffles, though, and not one that
     shares its partitioning with the aggregate that built the table or with the next step. Joining
-    on a hash of the keys as well gives this join shuffles of its own.
+    on a hash of the keys as well gives this join shuffles of its own. Rows with a null key match
+    nothing, so their hash also takes in ``ord``, which scatters them instead of piling them up.
     """
-    route = f"xxhash64({', '.join(keys)})"
-    joined = derive(rows, _route=route).join(derive(table, _route=route), ["_route", *keys], how)
-    return joined.drop("_route")
+    hashed = list(keys)
+    if how in ("left", "left_anti") and "ord" in rows.columns:
+        hashed.append(f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, ord, NULL)")
+    rows = derive(rows, _route=f"xxhash64({', '.join(hashed)})")
+    table = derive(table, _route=f"xxhash64({', '.join(keys)})")
+    return rows.join(table, ["_route", *keys], how).drop("_route")
 
 
 def number_rows(

@@ -34,19 +34,27 @@ _SPREADSHEET = layout(
 _TRIAGED = ("ord", "url", "status", "fetched_at", "if(status = 'ok', NULL, body) AS body")
 
 
-def extract_pages(captures: DataFrame, sites: Sites) -> DataFrame:
-    """One row per HTML capture with all that was found on it. Only unusable pages keep a body."""
-    found = registry.find_grids(pages.read_pages(captures))
-    found = cards.find_profiles(cards.find_cards(found, sites), sites)
-    return project(found, *_TRIAGED, "grid", "has_card_elements", "blocks", "profile")
+def extract_pages(captures: DataFrame, sites: Sites, *sources: str) -> DataFrame:
+    """One row per HTML capture with its status and what it holds of the registry or the directory.
+
+    Only unusable pages keep their body.
+    """
+    found, columns = pages.read_pages(captures), list(_TRIAGED)
+    if "registry" in sources:
+        found = registry.find_grids(found)
+        columns += ["grid"]
+    if "directory" in sources:
+        found = cards.find_profiles(cards.find_cards(found, sites), sites)
+        columns += ["has_card_elements", "blocks", "profile"]
+    return project(found, *columns)
 
 
-def extracted_pages(run: Run) -> DataFrame:
-    """The table ``extracted_pages``, after adding the captures that no earlier run extracted."""
-    captures = pages.html_captures(run.inputs.spread("site_captures"))
-    fresh = run.warehouse.unseen("extracted_pages", captures, ["ord"])
-    run.warehouse.append("extracted_pages", extract_pages(fresh, run.settings.sites))
-    return run.warehouse.load("extracted_pages")
+def extracted_pages(run: Run, *sources: str) -> DataFrame:
+    """The stored result of ``extract_pages``, after adding the captures that it does not cover yet."""
+    table = f"extracted_pages/{'_and_'.join(sources)}"
+    fresh = run.warehouse.unseen(table, pages.html_captures(run.inputs.spread("site_captures")), ["ord"])
+    run.warehouse.append(table, extract_pages(fresh, run.settings.sites, *sources))
+    return run.warehouse.load(table)
 
 
 def set_aside_captures(run: Run, triaged: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def registry_grid_ingest(
     the job can be stopped, repeated or given more captures at any time.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    extracted = extracted_pages(run)
+    extracted = extracted_pages(run, "registry")
     stored, _ = run.together(
         lambda: ingest_grids(run, extracted), lambda: set_aside_captures(run, extracted)
     )
@@ -201,7 +209,7 @@ def directory_listing_ingest(
     agencies that are already stored are skipped, so the job can be stopped and repeated.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    extracted = extracted_pages(run)
+    extracted = extracted_pages(run, "directory")
     stored, _ = run.together(
         lambda: ingest_listings(run, extracted), lambda: set_aside_captures(run, extracted)
     )

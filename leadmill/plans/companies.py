@@ -198,7 +198,7 @@ def captures_to_company_master(
     ``captured_company_master``. A restart does not extract any page a second time.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    extracted = captures.extracted_pages(run)
+    extracted = captures.extracted_pages(run, "registry", "directory")
     registry, agencies, _ = run.together(
         lambda: captures.ingest_grids(run, extracted),
         lambda: captures.ingest_listings(run, extracted),

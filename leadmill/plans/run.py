@@ -13,6 +13,7 @@ from leadmill.operators.domains import SuffixList
 from leadmill.runtime import concurrently, shared_folder
 from leadmill.settings import DEFAULTS, Settings
 from leadmill.sources.inputs import Inputs
+from leadmill.sources.suffixes import bundled_suffix_rules
 from leadmill.sources.warehouse import Warehouse
 
 
@@ -40,8 +41,9 @@ class Run:
 
     @cached_property
     def suffixes(self) -> SuffixList:
-        """The input folder's public suffix list."""
-        return SuffixList(self.table("suffix_rules"))
+        """The input folder's public suffix list or, if it has none, the one that comes with Spark."""
+        has_own = self.inputs.has("suffix_rules")
+        return SuffixList(self.table("suffix_rules") if has_own else bundled_suffix_rules(self.spark))
 
     def table(self, name: str) -> DataFrame:
         """An input table."""

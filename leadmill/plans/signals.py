@@ -77,27 +77,34 @@ _FINDERS = {
     TECH_STACK: (_find_tech_stacks, ("web_research",)),
 }
 SIGNAL_INPUTS = ("job_postings", "profile_posts", "provider_items", "web_research")
+SIGNAL_NAMES = (*(signal.name for signal in COMPANY_SIGNALS), "funding")
 
 
 def with_signals(
     run: Run,
     leads: DataFrame,
-    wanted: Sequence[Signal] = COMPANY_SIGNALS,
+    refresh: Sequence[str] = SIGNAL_NAMES,
     lead_inputs: Sequence[str] = ("contacts",),
 ) -> DataFrame:
-    """Stored leads, made from ``lead_inputs``, with funding and the wanted signals attached.
+    """Stored leads, made from ``lead_inputs``, with the named signals and any that they still lack.
 
-    Each signal is a stage ``signals/<name>``. They are built side by side, and only those whose own
-    inputs changed since the last run.
+    Each company signal is a stage ``signals/<name>``. They are built side by side, and only those
+    whose own inputs changed since the last run.
     """
+    if unknown := set(refresh) - set(SIGNAL_NAMES):
+        raise ValueError(f"Unknown signals: {', '.join(sorted(unknown))}")
 
     def stage(signal: Signal) -> DataFrame:
         find, reads = _FINDERS[signal]
         return run.stage(f"signals/{signal.name}", [*lead_inputs, *reads], lambda: find(run, leads))
 
+    present = set(leads.columns)
+    wanted = [signal for signal in COMPANY_SIGNALS if signal.name in refresh or signal.flag not in present]
     found = run.together(*(partial(stage, signal) for signal in wanted))
-    attached = signals.attach_signals(leads, dict(zip(wanted, found, strict=True)))
-    return signals.add_funding(attached, run.settings.signals, run.settings.as_of)
+    leads = signals.attach_signals(leads, dict(zip(wanted, found, strict=True)))
+    if "funding" in refresh or not present.issuperset(signals.FUNDING_COLUMNS):
+        leads = signals.add_funding(leads, run.settings.signals, run.settings.as_of)
+    return leads
 
 
 def _apply(run: Run, leads: DataFrame, signal: Signal, hits: DataFrame, table: str) -> DataFrame:
@@ -235,23 +242,15 @@ def lead_signals(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     *,
-    refresh: Sequence[str] = (),
+    refresh: Sequence[str] = SIGNAL_NAMES,
 ) -> DataFrame:
     """Attach all five buying signals to every lead.
 
-    Updates ``leads``. With ``refresh`` (hiring, post, new_leader, tech_stack or funding), the other
-    company signals keep the values that the table already has.
+    Updates ``leads``. Name some of hiring, post, new_leader, tech_stack and funding in ``refresh``
+    to let the others keep the values that the table already has.
     """
-    if unknown := set(refresh) - {"funding", *(signal.name for signal in COMPANY_SIGNALS)}:
-        raise ValueError(f"Unknown signals: {', '.join(sorted(unknown))}")
     run = Run(spark, input_dir, output_dir, settings)
-    leads = stored_leads(run)
-    wanted = [
-        signal
-        for signal in COMPANY_SIGNALS
-        if not refresh or signal.name in refresh or signal.flag not in leads.columns
-    ]
-    leads = update_leads(run, with_signals(run, leads, wanted))
+    leads = update_leads(run, with_signals(run, stored_leads(run), refresh))
     columns = (name for signal in COMPANY_SIGNALS for name in signal.columns)
     return project(leads, "ord", "domain", "is_primary_contact", *columns, *signals.FUNDING_COLUMNS)
 

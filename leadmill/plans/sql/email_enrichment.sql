@@ -1,19 +1,25 @@
-WITH usable AS (SELECT * FROM email_index WHERE {{filled email_address}}),
-searched AS (
+WITH usable AS (
+    SELECT *, {{person_key person_linkedin_url}} AS person_key,
+        [lower({{trim first_name}}), lower({{trim last_name}}), lower({{trim org_domain}})] AS name_key
+    FROM email_index WHERE {{filled email_address}}
+), searched AS (
     SELECT ord, domain, {{person_key person_linkedin_url}} AS person_key,
-        regexp_split_to_array(lower({{trim full_name}}), '{{space}}+') AS pieces
+        regexp_split_to_array(lower({{trim full_name}}), '{{space}}+') AS pieces,
+        [pieces[1], pieces[-1], lower({{trim domain}})] AS name_key
     FROM contacts WHERE NOT {{filled email}}
 ), finds AS (
     SELECT * FROM (
-        SELECT s.ord, s.domain, 'profile' AS matched_by, i.ord AS entry, email_address, email_status
-        FROM searched s JOIN usable i ON s.person_key = {{person_key i.person_linkedin_url}}
+        SELECT s.ord, s.domain, 'profile' AS matched_by, email_address, email_status
+        FROM searched s JOIN (
+            SELECT * FROM usable QUALIFY ord = min(ord) OVER (PARTITION BY person_key)
+        ) USING (person_key)
         UNION ALL
-        SELECT s.ord, s.domain, 'name', i.ord, email_address, email_status
-        FROM searched s JOIN usable i ON pieces[1] = lower({{trim first_name}})
-            AND pieces[-1] = lower({{trim last_name}})
-            AND lower({{trim s.domain}}) = lower({{trim org_domain}})
+        SELECT s.ord, s.domain, 'name', email_address, email_status
+        FROM searched s JOIN (
+            SELECT * FROM usable QUALIFY ord = min(ord) OVER (PARTITION BY name_key)
+        ) USING (name_key)
         WHERE len(pieces) > 1
-    ) QUALIFY row_number() OVER (PARTITION BY ord ORDER BY matched_by DESC, entry) = 1
+    ) QUALIFY row_number() OVER (PARTITION BY ord ORDER BY matched_by DESC) = 1
 ), judged AS (
     SELECT *, {{root_domain email_address}} AS found_at, {{root_domain domain}} AS works_at FROM finds
 )

@@ -7,18 +7,25 @@ import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without this, a payload that repeats a key inside a nested object has no readable fields.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Stream keys never expire, so their state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs share many wide stages. These keep Spark from compiling and describing them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -36,18 +43,19 @@ _scratch_lock = threading.Lock()
 
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings. Any other session works too."""
+    """Start or join a session with the recommended settings."""
     settings = {**SESSION_DEFAULTS, **(conf or {})}
     return SparkSession.builder.appName("leadmill").config(map=settings).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A ``build_session`` on this machine, with one shuffle partition per core."""
+    """A ``build_session`` on this machine, with one shuffle partition per core and state on the heap."""
     return build_session({
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+        "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
         "spark.ui.showConsoleProgress": "false",
         **(conf or {}),
     })
@@ -60,11 +68,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _scratch_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.partition("[")[0] != "local":
+        named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if named and urlsplit(named).path.strip("/.") not in (current or ""):
+            context.setCheckpointDir(named)
+        elif current is None:
+            if not named and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that the cluster shares.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="leadmill-"))
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="leadmill-"))
         return context.getCheckpointDir()
 
 

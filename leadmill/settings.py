@@ -6,8 +6,9 @@ Derive variants with ``dataclasses.replace``, for example ``replace(DEFAULTS, as
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, is_dataclass, replace
 from datetime import date
+from typing import Any
 
 from leadmill.functions.text import Terms
 from leadmill.functions.titles import TitleRules
@@ -158,3 +159,23 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def overridden(current: Any, changes: Any) -> Any:
+    """Settings, or a part of them, with changes given as JSON data.
+
+    An object changes the fields that it names. A list replaces a whole list, entry by entry.
+    """
+    if is_dataclass(current):
+        return replace(current, **{name: overridden(getattr(current, name), new) for name, new in changes.items()})
+    if isinstance(current, date):
+        return date.fromisoformat(changes)
+    if isinstance(current, tuple):
+        return tuple(_entry_like(current[0] if current else None, entry) for entry in changes)
+    return changes
+
+
+def _entry_like(example: Any, data: Any) -> Any:
+    if is_dataclass(example):
+        return type(example)(**{name: overridden(getattr(example, name), new) for name, new in data.items()})
+    return tuple(map(_entry_like, example, data)) if isinstance(example, tuple) else data

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 FORMATS = ("parquet", "csv", "json")
 
 # A table with less than this per core may sit in too few files or row groups to keep cores busy.
-_SPLITTABLE_BYTES_PER_CORE = 128 << 20
+_SPLITTABLE_BYTES_PER_CORE = 16 << 20
 
 
 class Inputs:
@@ -61,12 +61,15 @@ class Inputs:
             for table in tables
         ]
 
-    def spread(self, table: str) -> DataFrame:
-        """Read a table whose rows are costly to process, dealing a small one out to all cores."""
-        rows, cores = self.table(table), self.spark.sparkContext.defaultParallelism
-        if self.folder.size(self._file_name(table)) >= cores * _SPLITTABLE_BYTES_PER_CORE:
-            return rows
-        return rows.repartition(cores, "ord")
+    def spread(self, table: str, rows: DataFrame | None = None) -> DataFrame:
+        """A table, or the given rows of it, dealt out to all cores if it is too small to split.
+
+        This is for rows that cost far more to process than to shuffle.
+        """
+        rows = self.table(table) if rows is None else rows
+        name, cores = self._file_name(table), self.spark.sparkContext.defaultParallelism
+        is_small = name and self.folder.size(name) < cores * _SPLITTABLE_BYTES_PER_CORE
+        return rows.repartition(cores, "ord") if is_small else rows
 
     def stream(self, table: str, options: Mapping[str, str]) -> DataFrame:
         """Read a Parquet table as a stream of its files."""

@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered folder, ``<table>/<number>-<kind>-<label>``, and counts only once
 it is marked complete. So a job can replace a table that it is reading, and a job that stops
-halfway leaves the previous state intact. Nothing is ever deleted here: once a newer ``full`` folder
-is complete, the older ones are unused and can be left to the storage's retention rules.
+halfway leaves the previous state intact. A table may have one writer at a time. Nothing is ever
+deleted here; ``unused_paths`` tells housekeeping which folders can go.
 """
 
 from __future__ import annotations
@@ -69,29 +69,32 @@ class Warehouse:
     ) -> DataFrame:
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
         path = self.publish(table, writer.parquet, kind, label)
-        self._schemas[table] = rows.schema
-        return self.read(table, [path])
+        self._schemas[path] = rows.schema
+        return self.read([path])
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold the current contents of a table or export, oldest first."""
         return [self.folder.child(part.name) for part in self._live_parts(table)]
 
-    def read(self, table: str, paths: Sequence[str]) -> DataFrame:
+    def unused_paths(self, table: str) -> list[str]:
+        """The folders that were replaced, or that a stopped job left unfinished."""
+        live = self._live_parts(table)
+        older = (part for part in self._all_parts(table) if live and part.number < live[-1].number)
+        return [self.folder.child(part.name) for part in older if part not in live]
+
+    def read(self, paths: Sequence[str]) -> DataFrame:
         """Read some of a table's ``paths``."""
-        reader = self.spark.read
-        if table in self._schemas:
-            reader = reader.schema(self._schemas[table])
-        rows = reader.parquet(*map(escape_glob, paths))
-        if table not in self._schemas:
-            self._schemas[table] = rows.schema
-        return rows
+        patterns = [escape_glob(path) for path in paths]
+        if paths[-1] not in self._schemas:
+            self._schemas[paths[-1]] = self.spark.read.parquet(patterns[-1]).schema
+        return self.spark.read.schema(self._schemas[paths[-1]]).parquet(*patterns)
 
     def load(self, table: str, label: str | None = None) -> DataFrame | None:
         """The table, or None if it does not exist or was not last saved under the given label."""
         parts = self._live_parts(table)
         if not parts or (label and parts[0].label != label):
             return None
-        return self.read(table, [self.folder.child(part.name) for part in parts])
+        return self.read([self.folder.child(part.name) for part in parts])
 
     def save(
         self, table: str, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
@@ -164,7 +167,7 @@ class KeyedTable:
         """The current rows; with ``only``, those that match its distinct values of key columns."""
         paths = self.warehouse.paths(self.name)
         changes = union(
-            derive(self.warehouse.read(self.name, [path]), _write=str(number))
+            derive(self.warehouse.read([path]), _write=str(number))
             for number, path in enumerate(paths)
         )
         if only is not None:

@@ -55,7 +55,7 @@ def stream_listing_ingest(
     table = KeyedTable(warehouse, "live/directory", ["source_url"])
 
     def apply(captures: DataFrame, label: str) -> None:
-        pages = materialize(extract_pages(captures, settings.sites))
+        pages = materialize(extract_pages(captures, settings.sites, "directory"))
         new_cards, new_profiles, _ = run.together(
             lambda: warehouse.append("live/cards", cards.listing_cards(pages, settings.sites), label),
             lambda: warehouse.append("live/profiles", cards.profile_fields(pages), label),
@@ -69,5 +69,5 @@ def stream_listing_ingest(
         )
         table.upsert(records)
 
-    drain(run, Flow("listings", stream(run, "site_captures"), apply))
+    drain(run, Flow("listings", run.inputs.spread("site_captures", stream(run, "site_captures")), apply))
     return project(table.read(), *_LISTED)

@@ -69,7 +69,7 @@ def test_cards(spark, tmp_path):
         card("b", f'<ul><li>4.8</li></ul> 12 Reviews <div class="provider-description"><div>{"é" * 400}</div></div>'),
         card("b", "repeat"),
         card("", "no slug"),
-        card("a", '<b class="provider__title">Named</b> 7 reviewers (3 review)'),
+        card("a", '<b class="provider__title">Named</b> 7 reviewed (3 review)'),
     ])
     found = captures.listing_cards(spark, pages(tmp_path, page))
     assert listed(found, "card_no", "slug", "company_name", "rating", "review_count", "tagline") == [
@@ -149,7 +149,7 @@ def test_export_files(spark, tmp_path, options, files):
         "b.csv": f"Link,organization name,Description,Extra\n{link}b,B, kept \n",
         "a.csv": None,
     }
-    rows = [{"url": f"https://x.test/{name}", "content_type": "text/csv", "body": body} for name, body in bodies.items()]
+    rows = [{"url": f"x.test/{name}", "content_type": "text/csv", "body": body} for name, body in bodies.items()]
     imported = captures.registry_export_import(spark, pages(tmp_path, *rows), str(tmp_path), **options)
     expected = {1: (1, 1, 'A, "B"\nC', None, link + "a"), 2: (2, 1, "B", "kept", link + "b")}
     columns = ("ord", "row_no", "company_name", "description", "source_url")

@@ -40,6 +40,16 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(skewed, con
     assert sum(row.n for row in totals.collect()) == ROWS
 
 
+def test_lookup_scatters_rows_without_a_key(skewed, configure, many_partitions):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = frames.amend(skewed, key="nullif(key, 0)")
+    joined = frames.lookup(rows, frames.aggregate(skewed, ["key"], n="count(*)"), ["key"])
+    parts = frames.aggregate(frames.derive(joined, part="spark_partition_id()"), ["part"], n="count_if(n IS NULL)")
+    unmatched = [row.n for row in parts.collect()]
+    assert sum(unmatched) == skewed.where("key = 0").count()
+    assert max(unmatched) < sum(unmatched) / 6
+
+
 def test_rows_are_numbered_across_partitions(skewed, many_partitions):
     numbered = frames.number_rows(skewed, ["key DESC", "ord"], "place")
     rows = numbered.selectExpr("*", "spark_partition_id() AS part").collect()

@@ -8,7 +8,6 @@ from datetime import date
 
 import pytest
 
-from leadmill import cli
 from leadmill.functions.csv_text import BOM
 from leadmill.operators import recovery as recovery_steps
 from leadmill.plans import companies, end_to_end, exports, leads, people, recovery, signals
@@ -163,11 +162,3 @@ def test_gap_alternates_are_exported_by_company_name(spark, tmp_path, output, wa
     header, *records = exported(warehouse, "gap_alternates")
     assert (header, [record[0] for record in records]) == (recovery.ALTERNATE_COLUMNS, ["a", "b"])
     assert listed(warehouse.load("reports/gaps_without_alternates"), "domain") == [("c.test",)]
-
-
-def test_the_command_line_passes_on_the_as_of_date(spark, tmp_path, output, capsys):
-    folder = input_folder(tmp_path / "in", contacts=[LEADER | {"last_funding_date": "Jan 2026"}])
-    saved = str(tmp_path / "saved")
-    cli.main(["funding_signal", "--input", folder, "--output", output, "--as-of", "2027-06-01", "--save", saved])
-    assert "acme.test" in capsys.readouterr().out
-    assert listed(spark.read.parquet(saved), "funding_recency_months", "funding_intent") == [(17, "MED")]

@@ -11,8 +11,10 @@ import pytest
 
 from leadmill import runtime
 from leadmill.functions.csv_text import BOM
+from leadmill.plans.run import Run
 from leadmill.sources.csv_files import read_csv, write_csv
 from leadmill.sources.inputs import Inputs
+from leadmill.sources.landed import read_landed
 from leadmill.sources.schemas import SCHEMAS, layout
 from leadmill.sources.warehouse import KeyedTable, Warehouse
 from tests.support import csv_rows, deliver, frame, listed
@@ -67,6 +69,36 @@ def test_csv_and_json_inputs(spark, tmp_path):
     assert listed(inputs.table("employee_searches"), "ord", "results[0].location.city") == [(5, "Leeds")]
 
 
+def test_landed_answers_take_the_layout_of_their_table(spark, tmp_path):
+    lines = ['{"query": {"targetUrl": "/in/ana"}, "postedAt": {"date": "2026-09-01"}}', '{"cut off', "", "{}"]
+    (tmp_path / "run.jsonl").write_text("\n".join(lines))
+    posts, unreadable = read_landed(spark, str(tmp_path), "posts", after_ord=10)
+    assert posts.schema.simpleString() == SCHEMAS["profile_posts"].simpleString()
+    assert listed(posts, "ord", "target_url", "posted_date") == [(11, "/in/ana", "2026-09-01"), (13, None, None)]
+    assert listed(unreadable, "ord", "payload") == [(12, lines[1])]
+
+
+@pytest.mark.parametrize(
+    ("kind", "line", "column"),
+    [
+        ("jobs", '{"companyUrl": "x"}', "company_url"),
+        ("emails", '{"org_domain": "x"}', "org_domain"),
+        ("employees", '{"results": [{"headline": "x"}]}', "results[0].headline"),
+        ("people", '{"any": "x"}', "get_json_object(payload, '$.any')"),
+    ],
+)
+def test_other_kinds_of_landed_answers(spark, tmp_path, kind, line, column):
+    (tmp_path / "run.jsonl").write_text(line)
+    assert listed(read_landed(spark, str(tmp_path), kind).rows, "ord", column) == [(1, "x")]
+
+
+def test_the_bundled_suffix_list_is_used_when_the_input_has_none(spark, tmp_path):
+    expected = {"https://www.Example.com/a": "example.com", "a@mail.example.co.uk": "example.co.uk", "co.uk": None}
+    sites = frame(spark, "registry_raw", [{"website": site} for site in expected])
+    rooted = Run(spark, str(tmp_path)).suffixes.add_root_domains(sites, domain="website")
+    assert dict(rooted.select("website", "domain").collect()) == expected
+
+
 def test_one_of_two_sources_may_be_missing(spark, tmp_path, caplog):
     deliver(tmp_path, "directory_raw", [{}])
     inputs = Inputs(spark, str(tmp_path))
@@ -92,6 +124,7 @@ def test_an_unfinished_write_leaves_the_table_as_it_was(spark, warehouse):
     with pytest.raises(InterruptedError):
         warehouse.publish("t", stop_halfway)
     assert ids(warehouse.append_unseen("t", spark.range(1, 4), ["id"])) == [0, 1, 2, 3]
+    assert [Path(path).name for path in warehouse.unused_paths("t")] == ["000002-full"]
 
 
 def test_an_append_replaces_one_with_the_same_label(spark, warehouse):

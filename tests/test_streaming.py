@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadmill.catalog import JOBS
+from leadmill.runtime import SESSION_DEFAULTS
 from leadmill.settings import DEFAULTS
 from leadmill.sources.warehouse import KeyedTable, Warehouse
 from leadmill.streaming import ingest, people, signals
@@ -108,7 +109,9 @@ def test_an_earlier_item_moves_a_person_to_another_company(spark, tmp_path):
     assert listed(people.stream_company_qualification(spark, folder, str(tmp_path)), "domain") == [("b.test",)]
 
 
-def test_a_stream_can_start_before_its_first_file_and_take_one_file_per_batch(spark, tmp_path):
+def test_a_stream_can_start_before_its_first_file_and_take_one_file_per_batch(spark, tmp_path, configure):
+    state_store = "spark.sql.streaming.stateStore.providerClass"
+    configure({state_store: SESSION_DEFAULTS[state_store]})
     settings = replace(DEFAULTS, stream_options={"maxFilesPerTrigger": "1"})
     (tmp_path / "in/registry_raw.parquet").mkdir(parents=True)
     arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"), settings)
