@@ -1,6 +1,6 @@
 """Reduces an HTML page to its text and a flat list of wanted elements.
 
-Nesting and entities are beyond Spark's regular expressions, so this one step runs in Python, on
+Spark's expressions cannot follow nesting to any depth, so this one step runs in Python, on
 Arrow batches. It knows no site: what the elements mean is decided by Spark expressions afterwards.
 It imports nothing from this package, so executors need no installation.
 """
@@ -10,12 +10,14 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache, partial
 from html import unescape
-from typing import NamedTuple
 
 import pyarrow as pa
 
 # ``pos`` is the element's place in the list, and the next ``span`` entries are its descendants.
+# Each of its ``classes`` has a space on both sides. Only ``a`` elements have an ``href``.
 OUTLINE_SCHEMA = (
     "title string, text_before_body string, body_text string, elements array<struct<pos: int, "
     "span: int, tag: string, classes: string, href: string, text: string, ancestors: array<int>>>"
@@ -25,6 +27,10 @@ _ELEMENT = pa.struct(
     + [(name, pa.string()) for name in ("tag", "classes", "href", "text")]
     + [("ancestors", pa.list_(pa.int32()))]
 )
+_OUTLINE_FIELDS = [
+    *(pa.field(name, pa.string()) for name in ("title", "text_before_body", "body_text")),
+    pa.field("elements", pa.list_(_ELEMENT)),
+]
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
 _UNPARSED = "|".join(
@@ -40,7 +46,8 @@ _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*)({_TAG_REST})")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.ASCII)
 _ENTITY = re.compile(r"&#?\w+;")
 
-# From the HTML standard: elements without content, and the open elements that a start tag ends.
+# From the HTML standard: elements without content, the open elements that a start tag ends, and
+# those that stop the search for such an element.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = (
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
@@ -54,12 +61,14 @@ _ENDS = {
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     "tr": {"tr"},
 }
-_SCOPES = frozenset(("dl", "ol", "table", "ul"))
+_SCOPES = frozenset((*_BLOCKS, "button", "menu")) - {"address", "div", "p"}
 _UNLISTED = frozenset((None, "html", "head", "body", "script", "style"))
 _SKIP, _OPEN, _CLOSE, _TEXT = range(4)
+_SLICE_ROWS = 128
 
 
-class Selection(NamedTuple):
+@dataclass(frozen=True)
+class Selection:
     """Elements to list: by tag, by class, and the nearest ancestors of links holding a marker."""
 
     tags: frozenset[str] = frozenset()
@@ -68,10 +77,26 @@ class Selection(NamedTuple):
     link_ancestors: int = 0
 
 
+@dataclass(slots=True)
+class Token:
+    """A tag, a comment, or a whole element whose content is not markup."""
+
+    action: int
+    tag: str | None
+    classes: str = ""
+    href: str | None = None
+    wanted: bool = False
+    text: str = ""
+
+
 def _readable(text: str) -> str:
     return " ".join((unescape(text) if "&" in text else text).split())
 
 
+def _joined(texts: list[str]) -> str:
+    return " ".join(filter(None, texts))
+
+
 def _attribute_value(written: str) -> str:
     """Only complete entities are decoded: in a link, "&copy=1" is a query parameter."""
     value = written[1:-1] if written.startswith(('"', "'")) else written
@@ -80,21 +105,20 @@ def _attribute_value(written: str) -> str:
     return _ENTITY.sub(lambda entity: unescape(entity[0]), value)
 
 
-def _read_token(token: str, selection: Selection) -> tuple:
-    """Return ``(action, tag, classes or text, href, wanted)`` for a piece of markup."""
-    match = _TAG.match(token)
+def _read_token(selection: Selection, written: str) -> Token:
+    match = _TAG.match(written)
     tag = match[2].lower() if match else None
     if tag in _UNLISTED:
-        return _SKIP, tag, "", None, False
+        return Token(_SKIP, tag)
     if match[1]:
-        return _CLOSE, tag, None, None, False
+        return Token(_CLOSE, tag)
     if tag in ("title", "textarea"):
-        return _TEXT, tag, _readable(token[match.end() :].rsplit("</", 1)[0]), None, False
+        return Token(_TEXT, tag, text=_readable(written[match.end() :].rsplit("</", 1)[0]))
     values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(match[3]))}
     classes = _attribute_value(values["class"]).split() if "class" in values else ()
     href = _attribute_value(values["href"]) if tag == "a" and "href" in values else None
     wanted = tag in selection.tags or not selection.classes.isdisjoint(classes)
-    return _OPEN, tag, f" {' '.join(classes)} ", href, wanted
+    return Token(_OPEN, tag, f" {' '.join(classes)} ", href, wanted)
 
 
 def _implied_depth(tag: str, open_tags: list[str]) -> int:
@@ -108,74 +132,80 @@ def _implied_depth(tag: str, open_tags: list[str]) -> int:
     return depth
 
 
-def outline(page: str, selection: Selection, known_tokens: dict[str, tuple]) -> tuple:
-    """Return one ``OUTLINE_SCHEMA`` row. ``known_tokens`` caches tags, which repeat a lot."""
-    # Tag n sits between texts n and n + 1, so an element is known by the numbers of its two tags.
-    # Like a browser, supply one html and one body element, whatever the page itself says.
-    parts = ["", "<html>", "", "<html>", *_TOKEN.split(page), "</html>"]
-    texts = [text and _readable(text) for text in parts[::2]]
-    title, head, in_body = None, [], False
-    tokens, ends, ancestors, open_at, open_tags = [], {}, {}, [0, 1], ["html", "body"]
+def _nest(tokens: list[Token], selection: Selection) -> tuple[dict[int, int], dict[int, list[int]]]:
+    """By token number: where each element ends, and the nearest ancestors of marked links."""
+    ends, ancestors, open_at, open_tags = {}, {}, [0, 1], ["html", "body"]
 
     def close_to(depth: int, end: int) -> None:
         ends.update(dict.fromkeys(open_at[depth:], end))
         del open_at[depth:], open_tags[depth:]
 
-    for at, written in enumerate(parts[1::2]):
-        token = known_tokens.get(written)
-        if token is None:
-            token = known_tokens[written] = _read_token(written, selection)
-        tokens.append(token)
-        action, tag, detail, href, _ = token
-        if action == _OPEN:
+    for at, token in enumerate(tokens):
+        tag = token.tag
+        if token.action == _OPEN:
             if tag in _ENDS and not _ENDS[tag].isdisjoint(open_tags):
                 close_to(_implied_depth(tag, open_tags), at)
-            if href and selection.link_marker in href:
+            if token.href and selection.link_marker in token.href:
                 ancestors[at] = open_at[: -selection.link_ancestors - 1 : -1]
             if tag not in _VOID:
                 open_at.append(at)
                 open_tags.append(tag)
-        elif action == _CLOSE:
+        elif token.action == _CLOSE:
             if open_tags[-1] == tag:
                 open_tags.pop()
                 ends[open_at.pop()] = at
             elif tag in open_tags:
                 close_to(len(open_tags) - 1 - open_tags[::-1].index(tag), at)
-        elif action == _TEXT:
-            if tag == "title" and title is None:
-                title = detail
-            if tag == "title" and not in_body and not any(texts[: at + 1]):
-                head.append(detail)
-            else:
-                texts[at] = f"{texts[at]} {detail}".strip()
-        elif tag == "body":
-            in_body = True
     close_to(0, len(tokens))
-
-    listed = sorted({at for at, token in enumerate(tokens) if token[4]}.union(*ancestors.values()))
-    elements = []
-    for place, at in enumerate(listed):
-        end = ends.get(at, at)
-        span = bisect_left(listed, end, place + 1) - place - 1
-        text = " ".join(filter(None, texts[at + 1 : end + 1]))
-        above = [bisect_left(listed, ancestor) for ancestor in ancestors.get(at, ())]
-        elements.append((place, span, *tokens[at][1:4], text, above))
-    return title, " ".join(filter(None, head)), " ".join(filter(None, texts)), elements
-
-
-def outline_batches(
-    batches: Iterator[pa.RecordBatch], column: str, selection: Selection
-) -> Iterator[pa.RecordBatch]:
+    return ends, ancestors
+
+
+class PageReader:
+    """Outlines pages for one selection. It remembers the tags that it has read, which repeat a lot."""
+
+    def __init__(self, selection: Selection):
+        self._selection = selection
+        self._token = lru_cache(maxsize=4096)(partial(_read_token, selection))
+
+    def outline(self, page: str) -> tuple:
+        """One ``OUTLINE_SCHEMA`` row."""
+        # Token n sits between texts n and n + 1. As in a browser, tokens 0 and 1 stand for the html
+        # and the body element, whatever the page itself says.
+        parts = ["", "<html>", "", "<html>", *_TOKEN.split(page)]
+        texts = [text and _readable(text) for text in parts[::2]]
+        tokens = list(map(self._token, parts[1::2]))
+
+        titles, head = [], []
+        for at, token in [pair for pair in enumerate(tokens) if pair[1].action == _TEXT]:
+            if token.tag == "title":
+                titles.append(token.text)
+            if token.tag == "title" and not any(texts[: at + 1]) and Token(_SKIP, "body") not in tokens[:at]:
+                head.append(token.text)
+            else:
+                texts[at] = _joined([texts[at], token.text])
+        return titles[0] if titles else None, _joined(head), _joined(texts), self._elements(tokens, texts)
+
+    def _elements(self, tokens: list[Token], texts: list[str]) -> list[tuple]:
+        ends, ancestors = _nest(tokens, self._selection)
+        listed = sorted({at for at, token in enumerate(tokens) if token.wanted}.union(*ancestors.values()))
+        elements = []
+        for place, at in enumerate(listed):
+            token, end = tokens[at], ends.get(at, at)
+            span = bisect_left(listed, end, place + 1) - place - 1
+            above = [bisect_left(listed, ancestor) for ancestor in ancestors[at]] if at in ancestors else None
+            text = _joined(texts[at + 1 : end + 1])
+            elements.append((place, span, token.tag, token.classes, token.href, text, above))
+        return elements
+
+
+def outline_batches(batches: Iterator[pa.RecordBatch], column: str, selection: Selection) -> Iterator[pa.RecordBatch]:
     """Append the outline of the HTML in ``column`` to each row, for ``mapInArrow``."""
-    types = {
-        "title": pa.string(),
-        "text_before_body": pa.string(),
-        "body_text": pa.string(),
-        "elements": pa.list_(_ELEMENT),
-    }
-    for batch in batches:
-        known_tokens: dict[str, tuple] = {}
-        rows = [outline(page or "", selection, known_tokens) for page in batch[column].to_pylist()]
-        for place, (name, arrow_type) in enumerate(types.items()):
-            batch = batch.append_column(name, pa.array([row[place] for row in rows], arrow_type))
-        yield batch
+    reader = PageReader(selection)
+    for whole in batches:
+        # Short slices keep few pages in Python's memory at a time.
+        for start in range(0, len(whole), _SLICE_ROWS):
+            batch = whole.slice(start, _SLICE_ROWS)
+            rows = [reader.outline(page or "") for page in batch[column].to_pylist()]
+            for field, values in zip(_OUTLINE_FIELDS, zip(*rows, strict=True), strict=True):
+                batch = batch.append_column(field, pa.array(values, field.type))
+            yield batch

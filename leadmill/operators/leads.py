@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from leadmill.functions.sql import literal
+from leadmill.functions.sql import coalesce, literal
 from leadmill.functions.text import blank_to_null, clean, is_filled, mentions
-from leadmill.functions.titles import SALES_LEADER, TitleRules, seniority_label, seniority_rank
+from leadmill.functions.titles import SALES_LEADER, SENIORITY_LABELS, TitleRules, seniority_label, seniority_rank
 from leadmill.functions.urls import company_key, person_key
 from leadmill.operators.frames import (
     aggregate,
@@ -57,12 +57,18 @@ def build_leads(contacts: DataFrame, titles: TitleRules) -> DataFrame:
         email_status=f"if({is_filled('email')}, {blank_to_null('email_status')}, NULL)",
         _rank=seniority_rank("title", titles.qualify),
     )
+    # One plain minimum per class of contact is a hash aggregate; a minimum of structs needs a sort.
+    first_of_each_class = (
+        f"min(if(email {presence} AND _rank = {rank}, ord, NULL))"
+        for presence in ("IS NOT NULL", "IS NULL")
+        for rank in sorted(SENIORITY_LABELS)
+    )
     companies = aggregate(
         leads,
         ["domain"],
         company_ord="min(ord)",
         has_sales_leader=f"bool_or(_rank = {SALES_LEADER})",
-        _primary_ord="min(struct(email IS NULL, _rank, ord)).ord",
+        _primary_ord=coalesce(first_of_each_class),
     )
     return project(
         lookup(leads, companies, ["domain"]),

@@ -7,7 +7,7 @@ vocabulary and a saved model can score values that it has never met.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -19,6 +19,7 @@ from leadmill.functions.sql import case, is_in, literals
 from leadmill.functions.text import blank_to_null, clean, extract, extract_all, is_filled
 from leadmill.functions.urls import person_key
 from leadmill.operators.frames import aggregate, derive, lookup, project
+from leadmill.runtime import materialize
 
 _PROBABILITY_DIGITS = 6
 _SMALLEST_SIZE = extract("replace(headcount, ',', '')", "[0-9]+", 0)
@@ -45,17 +46,20 @@ def _split(group_number: str) -> str:
 
 
 def company_examples(master: DataFrame, staffing: DataFrame) -> DataFrame:
-    """Master companies, labelled by whether a people search found a sales team."""
-    labels = project(staffing, "domain", label="company_qualified")
-    return derive(master.join(labels, "domain", "left"), split=_split("company_no"))
+    """Master companies with their features, labelled by whether a people search found a sales team."""
+    labelled = master.join(project(staffing, "domain", label="company_qualified"), "domain", "left")
+    return project(labelled, "domain", "source", "label", split=_split("company_no"), **COMPANY_FEATURES)
 
 
 def contact_examples(contacts: DataFrame) -> DataFrame:
-    """Contacts, labelled by whether an earlier lookup gave an email, and split by company."""
-    return derive(
+    """Contacts with their features, labelled by whether a lookup gave an email, and split by company."""
+    return project(
         lookup(contacts, aggregate(contacts, ["domain"], first_ord="min(ord)"), ["domain"]),
+        "ord",
+        "country",
         label=case([(is_filled("email"), "true"), (is_filled("email_status"), "false")]),
         split=_split("first_ord"),
+        **CONTACT_FEATURES,
     )
 
 
@@ -73,28 +77,28 @@ def agency_examples(directory: DataFrame, categories: list[str]) -> DataFrame:
     return derive(rows, split=_split("coalesce(first_ord, ord)"))
 
 
-def _fit(stages: list, rows: DataFrame) -> PipelineModel | None:
-    train = rows.where("split = 'train'")
+def _fit(stages: list, train: DataFrame) -> PipelineModel | None:
     return None if train.isEmpty() else Pipeline(stages=stages).fit(train)
 
 
-def fit_probability(examples: DataFrame, features: Mapping[str, str]) -> PipelineModel | None:
-    """A logistic regression of the train rows' label on the features; None without train rows."""
+def fit_probability(examples: DataFrame, features: Sequence[str]) -> PipelineModel | None:
+    """A logistic regression of the train rows' label on feature columns; None without train rows.
+
+    Equal rows are merged into one weighted row, so the examples are read once, not once per iteration.
+    """
+    train = derive(examples.where("split = 'train'"), target="double(label)")
     stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 12),
-        LogisticRegression(labelCol="target", family="binomial", regParam=0.01, tol=1e-4),
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 10),
+        LogisticRegression(labelCol="target", weightCol="weight", family="binomial", regParam=0.01, tol=1e-4),
     ]
-    return _fit(stages, project(examples, "split", **features, target="double(label)"))
+    return _fit(stages, materialize(aggregate(train, [*features, "target"], weight="count(*)")))
 
 
-def predict_probability(
-    model: PipelineModel | None, rows: DataFrame, features: Mapping[str, str]
-) -> DataFrame:
+def predict_probability(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` of a true label; without a model it is one half."""
     if model is None:
         return derive(rows, probability="0.5D")
-    scored = model.transform(derive(rows, **features))
-    scored = scored.withColumn("_chances", vector_to_array("probability"))
+    scored = model.transform(rows).withColumn("_chances", vector_to_array("probability"))
     return project(scored, *rows.columns, probability=f"round(_chances[1], {_PROBABILITY_DIGITS})")
 
 
@@ -138,7 +142,7 @@ def fit_category(examples: DataFrame) -> PipelineModel | None:
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14),
         NaiveBayes(labelCol="target", smoothing=0.1),
     ]
-    return _fit(stages, _with_terms(examples))
+    return _fit(stages, _with_terms(examples.where("split = 'train'")))
 
 
 def predict_category(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

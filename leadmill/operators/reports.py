@@ -10,16 +10,15 @@ from leadmill.functions.dates import iso_day
 from leadmill.functions.sql import literal, literals
 from leadmill.functions.text import clean, is_filled
 from leadmill.operators.emails import lookup_outcomes
-from leadmill.operators.frames import aggregate, derive, lookup, project, union
+from leadmill.operators.frames import aggregate, computed_once, derive, lookup, project, union
 from leadmill.operators.recovery import RECOVERED_STATUS
 
 BLANK = "(blank)"
 SCORE_THRESHOLDS = (70, 50, 30)
+DELAY_PERCENTILES = (50, 90, 99)
 
 # 2**14 registers give distinct counts a standard error under 1% in 8 KB per group.
 _SKETCH_BITS = 14
-# Quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 10_000
 
 
 def _total(count: str) -> str:
@@ -268,27 +267,24 @@ def estimate_reach(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def estimate_delay(deliveries: DataFrame) -> DataFrame:
-    """Per ``feed`` and landing month, estimated quantiles of the days from posting to landing."""
+def delay_quantiles(deliveries: DataFrame) -> DataFrame:
+    """Per ``feed`` and landing month, quantiles of the days from posting to landing.
+
+    Delays are whole days, so a count per day is as small as any sketch, and it is exact.
+    """
     delays = project(
         deliveries,
         "feed",
         "ord",
         landed="trunc(date(landed_at), 'month')",
         delay=f"datediff(date(landed_at), {iso_day('posted_date')})",
-    ).distinct()
-    months = aggregate(
-        delays,
-        ["feed", "landed"],
-        items="count(delay)",
-        days=f"percentile_approx(delay, array(0.5D, 0.9D, 0.99D), {_QUANTILE_ACCURACY})",
     )
-    return project(
-        months.where("items > 0"),
-        "feed",
-        "date_format(landed, 'yyyy-MM') AS month",
-        "items",
-        p50_days="days[0]",
-        p90_days="days[1]",
-        p99_days="days[2]",
+    dated = computed_once(delays, "delay").where("delay IS NOT NULL").distinct()
+    days = derive(
+        counts(dated, "feed", "landed", "delay"),
+        so_far="sum(row_count) OVER (PARTITION BY feed, landed ORDER BY delay)",
+        in_all="sum(row_count) OVER (PARTITION BY feed, landed)",
     )
+    quantiles = {f"p{p}_days": f"min(if(100 * so_far >= {p} * in_all, delay, NULL))" for p in DELAY_PERCENTILES}
+    months = aggregate(days, ["feed", "landed"], items="sum(row_count)", **quantiles)
+    return project(months, "feed", "date_format(landed, 'yyyy-MM') AS month", "items", *quantiles)

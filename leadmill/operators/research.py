@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from leadmill.functions.sql import is_in, literal
+from leadmill.functions.sql import case, is_in
 from leadmill.functions.text import substitute
 from leadmill.operators.frames import aggregate, computed_once, derive, lookup, project
 
@@ -26,55 +26,57 @@ def _with_plain_name(named: DataFrame) -> DataFrame:
     return computed_once(derive(named, plain=f"nullif({plain}, '')"), "plain")
 
 
-def _spellings(names: DataFrame, whole: str, shortened: str) -> DataFrame:
-    """One row per key under which a plain name can meet a name at most one edit away.
+def _spellings(names: DataFrame) -> DataFrame:
+    """Each plain name whole, at ``place`` 0, and once without the character at each other place.
 
-    Keys are (``edit``, ``spelling``). Equal names meet under "same". Names that differ in place n
-    meet under n, both without that character. Where one has a character more, its shortened forms
-    meet the other's whole form under a label that says which side is the longer one.
+    Dropping either of two equal neighbours leaves the same ``spelling``; only the first ``is_new``.
     """
-
-    def spelling(text: str) -> str:
-        return f"if(length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))"
-
-    def key(edit: str, text: str) -> str:
-        return f"named_struct('edit', {edit}, 'spelling', {text})"
-
-    without_one = spelling("overlay(plain, '', at, 1)")
-    names = derive(
-        names.where("plain IS NOT NULL"),
-        _whole=spelling("plain"),
-        _short=f"transform(sequence(1, length(plain)), at -> {without_one})",
-    )
-    keys = f"""concat(
-        array({key("'same'", "_whole")}, {key(literal(whole), "_whole")}),
-        transform(array_distinct(_short), s -> {key(literal(shortened), "s")}),
-        transform(_short, (s, at) -> {key("string(at)", "s")}))"""
-    return project(names, "* EXCEPT (_whole, _short)", f"inline({keys})")
+    # The rows are about to multiply, so they must not be packed into few tasks for being small.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = names.where("plain IS NOT NULL").repartition(tasks, "plain")
+    return derive(
+        derive(names, place="explode(sequence(0, length(plain)))"),
+        _text="if(place = 0, plain, overlay(plain, '', place, 1))",
+        spelling=f"if(length(_text) < {_DIGEST_LENGTH}, _text, sha2(_text, 256))",
+        is_new="place < 2 OR substr(plain, place, 1) <> substr(plain, place - 1, 1)",
+    ).drop("_text")
 
 
 def suggest_companies(findings: DataFrame, companies: DataFrame) -> DataFrame:
     """For each finding, the closest account within one edit of its plain name, and how many are.
 
-    Accounts are counted per key before the join, so no pairs of names are ever listed, however many
-    accounts share a name. Each candidate is met exactly once, except that an equal name is also met
-    in every place; the count takes that off again.
+    Two names are that close if they share a spelling: both whole, both lacking the same place, or one
+    whole and one shortened. Accounts are counted per spelling and place before the join, so no pairs
+    of names are listed, however many accounts share a name. Each candidate is met exactly once, except
+    that an equal name is also met at every place; the count takes that off again.
     """
-    best = "min(struct(domain, company_name))"
-    known = aggregate(_with_plain_name(companies), ["plain"], accounts="count(*)", best=best)
+    findings = _with_plain_name(findings)
+    typed = _spellings(findings.select("plain").distinct())
+    known = aggregate(
+        _with_plain_name(companies), ["plain"], accounts="count(*)", best="min(struct(domain, company_name))"
+    )
     index = aggregate(
-        _spellings(known, whole="typed longer", shortened="typed shorter"),
-        ["edit", "spelling"],
+        computed_once(_spellings(known), "spelling").join(typed.select("spelling"), "spelling", "left_semi"),
+        ["spelling", "place"],
         accounts="sum(accounts)",
+        new_accounts="sum(if(is_new, accounts, 0))",
         best="min(best)",
+    ).withColumnRenamed("place", "known_place")
+    met = typed.join(index, "spelling").where("place = known_place OR place = 0 OR known_place = 0")
+    is_equal = "place = 0 AND known_place = 0"
+    candidates = case(
+        [
+            (is_equal, "accounts * (1 - length(plain))"),
+            ("place = 0", "new_accounts"),
+            ("place = known_place OR is_new", "accounts"),
+        ],
+        otherwise=0,
     )
-    findings = _with_plain_name(findings)
-    typed = _spellings(findings.select("plain").distinct(), "typed shorter", "typed longer")
     matches = aggregate(
-        lookup(typed, index, ["edit", "spelling"], "inner"),
+        met,
         ["plain"],
-        candidates="sum(accounts * if(edit = 'same', 1 - length(plain), 1))",
-        closest="min(struct(if(edit = 'same', 0, 1) AS distance, best))",
+        candidates=f"sum({candidates})",
+        closest=f"min(struct(if({is_equal}, 0, 1) AS distance, best))",
     )
     return project(
         lookup(findings, matches, ["plain"]),

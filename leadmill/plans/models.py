@@ -29,12 +29,16 @@ def _learn(
     evaluate: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     model = PipelineModel.load(model_dir) if model_dir else fit()
-    predicted = predict(model)
-    steps = [lambda: run.report(name, evaluate(predicted))]
+
+    def score() -> DataFrame:
+        predicted = materialize(predict(model))
+        run.report(name, evaluate(predicted))
+        return predicted
+
+    steps = [score]
     if model is not None and not model_dir:
         steps.append(lambda: run.warehouse.publish(f"models/{name}", model.save))
-    run.together(*steps)
-    return predicted
+    return run.together(*steps)[0]
 
 
 def qualification_propensity(
@@ -54,8 +58,8 @@ def qualification_propensity(
         run,
         "qualification_propensity",
         model_dir,
-        fit=lambda: models.fit_probability(examples, models.COMPANY_FEATURES),
-        predict=lambda model: models.predict_probability(model, examples, models.COMPANY_FEATURES),
+        fit=lambda: models.fit_probability(examples, list(models.COMPANY_FEATURES)),
+        predict=lambda model: models.predict_probability(model, examples),
         evaluate=lambda rows: models.ranking_quality(rows, baseline_group="source"),
     )
     return project(predicted, "domain", "split", "label", "probability")
@@ -66,15 +70,13 @@ def email_findability(
 ) -> DataFrame:
     """Learn from earlier lookups which contacts are likely to yield an email, to try those first."""
     run = Run(spark, input_dir, output_dir)
-    examples = models.contact_examples(run.table("contacts"))
-    predictors = ("country", "headcount", "person_linkedin_url")
-    examples = materialize(project(examples, "ord", "split", "label", *predictors))
+    examples = materialize(models.contact_examples(run.table("contacts")))
     predicted = _learn(
         run,
         "email_findability",
         model_dir,
-        fit=lambda: models.fit_probability(examples, models.CONTACT_FEATURES),
-        predict=lambda model: models.predict_probability(model, examples, models.CONTACT_FEATURES),
+        fit=lambda: models.fit_probability(examples, list(models.CONTACT_FEATURES)),
+        predict=lambda model: models.predict_probability(model, examples),
         evaluate=lambda rows: models.ranking_quality(rows, baseline_group="country"),
     )
     return project(predicted, "ord", "split", "label", "probability")

@@ -155,5 +155,5 @@ def approx_feed_reach(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_feed_delay(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how old adverts and posts are when they land, to judge windows and refresh rates."""
-    return reports.estimate_delay(_deliveries(Run(spark, input_dir)))
+    """Measure how old adverts and posts are when they land, to judge windows and refresh rates."""
+    return reports.delay_quantiles(_deliveries(Run(spark, input_dir)))

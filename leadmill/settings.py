@@ -153,9 +153,9 @@ class Settings:
     titles: TitleRules = TitleRules()
     signals: SignalRules = SignalRules()
     weights: ScoreWeights = ScoreWeights()
-    # Options for streaming file sources, such as {"maxBytesPerTrigger": "200g"}. They shape
-    # micro-batches but no result, so they stay out of the text that identifies finished stages.
-    stream_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    # Options for streaming file sources. They shape micro-batches but no result, so they stay out
+    # of the text that identifies finished stages.
+    stream_options: Mapping[str, str] = field(default_factory=lambda: {"maxBytesPerTrigger": "256g"}, repr=False)
 
 
 DEFAULTS = Settings()

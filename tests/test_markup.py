@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadmill.functions.markup import Selection, outline
+from leadmill.functions.markup import PageReader, Selection
 from tests.brute_force import TreeBuilder
 
 TAGS = ("div", "span", "section", "grid-cell")
@@ -14,7 +14,7 @@ SELECTION = Selection(frozenset(("a", "li", "p", "td", *TAGS)), frozenset(("want
 
 
 def read(page):
-    return outline(page, SELECTION, {})
+    return PageReader(SELECTION).outline(page)
 
 
 def texts(page):
