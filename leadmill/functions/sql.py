@@ -45,6 +45,11 @@ def coalesce(values: Iterable[str]) -> str:
     return f"coalesce({', '.join(values)})"
 
 
+def struct(**fields: str) -> str:
+    """A struct of named expressions."""
+    return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
+
+
 def mapped(key: str, mapping: Mapping[Scalar, Scalar]) -> str:
     """The mapping's value for the key, or null."""
     entries = literals(item for pair in mapping.items() for item in pair)

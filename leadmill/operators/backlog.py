@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, number_rows, project, union
 from leadmill.functions.text import is_filled
 from leadmill.operators.companies import BY_PRIORITY, FIRST_SEEN
 from leadmill.operators.directory import is_pending
-from leadmill.operators.frames import aggregate, number_rows, project, union
 
 
 def open_work(

@@ -9,12 +9,12 @@ import re
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import computed_once, derive, first_per_key, lookup, project
 from leadmill.functions import urls
 from leadmill.functions.geo import card_location
 from leadmill.functions.numbers import YEAR
-from leadmill.functions.sql import case, first_present, first_where, literal
+from leadmill.functions.sql import case, first_present, first_where, literal, struct
 from leadmill.functions.text import WORD_END, extract, matches, pieces
-from leadmill.operators.frames import computed_once, derive, first_per_key, lookup, project
 from leadmill.operators.pages import (
     CARD_CLASS,
     CARD_HIGHLIGHT_CLASS,
@@ -52,14 +52,13 @@ def _is_visit_link(element: str) -> str:
 
 def _company(block: str, link: str, name: str) -> str:
     slug = f"regexp_extract({link}.href, '{PROFILE_PATH}([^/?#]*)', 1)"
-    return f"named_struct('block', {block}, 'slug', {slug}, 'name', {name})"
+    return struct(block=block, slug=slug, name=name)
 
 
 def _companies_in_card_elements(roots: str) -> str:
-    parts = f"""transform({roots}, r -> named_struct(
-        'block', r.pos,
-        'link', {first_where(inside("r"), f"e -> {is_profile_link('e')}")},
-        'heading', {first_where(inside("r"), f"e -> {has_class('e', CARD_TITLE_CLASS)}")}))"""
+    link = first_where(inside("r"), f"e -> {is_profile_link('e')}")
+    heading = first_where(inside("r"), f"e -> {has_class('e', CARD_TITLE_CLASS)}")
+    parts = f"transform({roots}, r -> {struct(block='r.pos', link=link, heading=heading)})"
     company = _company("p.block", "p.link", "coalesce(p.heading.text, p.link.text)")
     return f"transform({parts}, p -> {company})"
 
@@ -73,6 +72,23 @@ def _companies_around_links() -> str:
     return f"transform(filter(elements, e -> {is_profile_link('e')}), link -> {company})"
 
 
+def _read_block(block: str, sites: Sites) -> str:
+    """What a block element says, with the entries of ``_cards`` that it stands for."""
+    content, text = inside(block), f"{block}.text"
+    tagline = first_where(content, f"e -> {has_class('e', *CARD_TAGLINE_CLASSES)}")
+    visit_link = first_where(content, f"e -> {_is_visit_link('e')}")
+    tracker = literal(f"r.{sites.directory}/redirect")
+    tracker_link = first_where(content, f"e -> contains(e.href, {tracker}) OR contains(e.href, 'provider_website=')")
+    return struct(
+        cards=f"filter(_cards, card -> card.company.block = {block}.pos)",
+        rating=extract(text, _RATED_REVIEWS),
+        review_count=f"coalesce({extract(text, _RATED_REVIEWS, 2)}, {extract(text, _REVIEWS)})",
+        tagline=f"nullif(left({tagline}.text, {TAGLINE_LENGTH}), '')",
+        highlights=f"filter({content}, e -> {has_class('e', CARD_HIGHLIGHT_CLASS)}).text",
+        visit_href=f"coalesce({visit_link}.href, {tracker_link}.href)",
+    )
+
+
 def find_cards(pages: DataFrame, sites: Sites) -> DataFrame:
     """Add ``has_card_elements`` and ``blocks`` to outlined pages.
 
@@ -81,39 +97,24 @@ def find_cards(pages: DataFrame, sites: Sites) -> DataFrame:
     for, so a block shared by many links is read and stored only once.
     """
     roots = f"filter(elements, e -> e.tag = 'li' AND {has_class('e', CARD_CLASS)})"
-    companies = case([
-        (f"status <> 'ok' OR {IS_PROFILE_PAGE}", "NULL"),
-        ("has_card_elements", _companies_in_card_elements("_roots")),
-    ], otherwise=_companies_around_links())
+    companies = case(
+        [
+            (f"status <> 'ok' OR {IS_PROFILE_PAGE}", "NULL"),
+            ("has_card_elements", _companies_in_card_elements("_roots")),
+        ],
+        otherwise=_companies_around_links(),
+    )
+    first_with_slug = struct(card_no="at + 1", company="_named[int(array_position(_slugs, slug)) - 1]")
     pages = derive(
         pages,
         _roots=roots,
         has_card_elements="size(_roots) > 0",
         _named=f"filter({companies}, c -> c.slug <> '' AND c.name <> '')",
         _slugs="_named.slug",
-        _cards="""transform(array_distinct(_slugs), (slug, at) -> named_struct(
-            'card_no', at + 1, 'company', _named[int(array_position(_slugs, slug)) - 1]))""",
+        _cards=f"transform(array_distinct(_slugs), (slug, at) -> {first_with_slug})",
     )
-
-    content = inside("elements[b]")
-    tracker = literal(f"r.{sites.directory}/redirect")
-    is_tracker = f"contains(e.href, {tracker}) OR contains(e.href, 'provider_website=')"
-    block = f"""named_struct(
-        'cards', filter(_cards, card -> card.company.block = b),
-        'rating', {extract("elements[b].text", _RATED_REVIEWS)},
-        'review_count', coalesce(
-            {extract("elements[b].text", _RATED_REVIEWS, 2)}, {extract("elements[b].text", _REVIEWS)}),
-        'tagline', nullif(left(
-            {first_where(content, f"e -> {has_class('e', *CARD_TAGLINE_CLASSES)}")}.text,
-            {TAGLINE_LENGTH}), ''),
-        'highlights', filter({content}, e -> {has_class("e", CARD_HIGHLIGHT_CLASS)}).text,
-        'visit_href', coalesce(
-            {first_where(content, f"e -> {_is_visit_link('e')}")}.href,
-            {first_where(content, f"e -> {is_link('e')} AND ({is_tracker})")}.href))"""
-    return derive(
-        computed_once(pages.drop("_roots", "_named", "_slugs"), "_cards"),
-        blocks=f"transform(array_distinct(_cards.company.block), b -> {block})",
-    ).drop("_cards")
+    blocks = f"transform(array_distinct(_cards.company.block), b -> {_read_block('elements[b]', sites)})"
+    return derive(computed_once(pages, "_cards"), blocks=blocks).drop("_roots", "_named", "_slugs", "_cards")
 
 
 def _highlight_class(text: str) -> str:
@@ -138,9 +139,7 @@ def listing_cards(pages: DataFrame, sites: Sites) -> DataFrame:
 
     page_columns = ("ord", "url", "fetched_at", "has_card_elements")
     blocks = project(computed_once(pages, "blocks"), *page_columns, "inline(blocks)")
-    is_direct = f"{matches('visit_href', '(?i)^https?://')} AND " + urls.is_off_site(
-        "visit_href", sites.directory
-    )
+    is_direct = f"{matches('visit_href', '(?i)^https?://')} AND {urls.is_off_site('visit_href', sites.directory)}"
     blocks = derive(
         blocks,
         _classes=f"transform(highlights, item -> {_highlight_class('item')})",
@@ -164,9 +163,10 @@ def listing_cards(pages: DataFrame, sites: Sites) -> DataFrame:
 
 def _social_link(prefixes: list[str], handle: str, own_brand: str) -> str:
     """The first handle in the raw markup, where scripts hold them before links are rendered."""
-    starts = "|".join(map(re.escape, prefixes))
-    not_own = f"(?!{handle}*?(?i:{re.escape(own_brand)}))"
-    found = extract("body", rf"(?<![\p{{L}}0-9-])(?:{starts}){not_own}{handle}++", 0)
+    # With the literal first and its left boundary checked afterwards, Java can skip through the page.
+    starts = "|".join(rf"{prefix}(?<![\p{{L}}0-9-]{prefix})" for prefix in map(re.escape, prefixes))
+    start = f"(?:{starts})" if len(prefixes) > 1 else starts or "(?!)"
+    found = extract("body", f"{start}(?!{handle}*?(?i:{re.escape(own_brand)})){handle}+", 0)
     return f"concat('https://www.', {found})"
 
 
@@ -177,14 +177,15 @@ def find_profiles(pages: DataFrame, sites: Sites) -> DataFrame:
     ending = f"[0-9]++ ?- ?[0-9]|(?:{'|'.join(ADDRESS_ENDINGS)}){WORD_END}"
     visit_links = f"filter(elements, e -> {_is_visit_link('e')})"
     targets = f"transform({visit_links}, link -> {urls.redirect_target('link.href', sites.directory)})"
-    profile = f"""named_struct(
-        'linkedin_url', {_social_link([f"{sites.network}/company/"], handle, brand)},
-        'facebook_url', {_social_link([f"{host}/" for host in sites.facebook], handle, brand)},
-        'twitter_url', {_social_link([f"{host}/" for host in sites.twitter], short_handle, brand)},
-        'instagram_url', {_social_link([f"{host}/" for host in sites.instagram], handle, brand)},
-        'founded_year', {extract(text, f"Founded ({YEAR})")},
-        'address', trim(BOTH ' ,' FROM {extract(text, f"Headquarters (.*?) (?:{ending})")}),
-        'profile_site', {first_present(targets)})"""
+    profile = struct(
+        linkedin_url=_social_link([f"{sites.network}/company/"], handle, brand),
+        facebook_url=_social_link([f"{host}/" for host in sites.facebook], handle, brand),
+        twitter_url=_social_link([f"{host}/" for host in sites.twitter], short_handle, brand),
+        instagram_url=_social_link([f"{host}/" for host in sites.instagram], handle, brand),
+        founded_year=extract(text, f"Founded ({YEAR})"),
+        address=f"trim(BOTH ' ,' FROM {extract(text, f'Headquarters (.*?) (?:{ending})')})",
+        profile_site=first_present(targets),
+    )
     return derive(pages, profile=f"if(status = 'ok' AND {IS_PROFILE_PAGE}, {profile}, NULL)")
 
 

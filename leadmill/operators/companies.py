@@ -6,12 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leadmill.functions import numbers
-from leadmill.functions.geo import market
-from leadmill.functions.sql import case, is_in, literal, mapped
-from leadmill.functions.text import clean
-from leadmill.operators.domains import SuffixList
-from leadmill.operators.frames import (
+from leadmill.frames import (
     amend,
     computed_once,
     derive,
@@ -23,6 +18,11 @@ from leadmill.operators.frames import (
     top_rows,
     union,
 )
+from leadmill.functions import numbers
+from leadmill.functions.geo import market
+from leadmill.functions.sql import case, is_in, literal, mapped
+from leadmill.functions.text import clean
+from leadmill.operators.domains import SuffixList
 from leadmill.settings import Category, IdealCustomer, Sites
 
 DETAIL_COLUMNS = (

@@ -6,11 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leadmill.functions.geo import market
-from leadmill.functions.sql import mapped
-from leadmill.functions.text import blank_to_null, clean, is_filled, trim
-from leadmill.operators.cards import PROFILE_FIELDS, latest_profiles, resolve_websites
-from leadmill.operators.frames import (
+from leadmill.frames import (
     aggregate,
     amend,
     computed_once,
@@ -21,9 +17,13 @@ from leadmill.operators.frames import (
     number_rows,
     project,
 )
+from leadmill.functions.geo import market
+from leadmill.functions.sql import mapped
+from leadmill.functions.text import blank_to_null, clean, is_filled, trim
+from leadmill.operators.cards import PROFILE_FIELDS, latest_profiles, resolve_websites
 from leadmill.operators.pages import tag_listing_pages
+from leadmill.schemas import SCHEMAS
 from leadmill.settings import Category
-from leadmill.sources.schemas import SCHEMAS
 
 
 def directory_records(

@@ -6,10 +6,10 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import computed_once, derive, lookup, project
 from leadmill.functions.sql import case, is_in
 from leadmill.functions.text import substitute
 from leadmill.functions.urls import host
-from leadmill.operators.frames import computed_once, derive, lookup, project
 
 # The whole public suffix list has about 10,000 rules.
 MAX_INLINE_RULES = 20_000

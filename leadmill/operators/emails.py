@@ -7,11 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, amend, derive, lookup, project
 from leadmill.functions.sql import case
 from leadmill.functions.text import blank_to_null, clean, extract, is_filled, trim
 from leadmill.functions.urls import person_key
 from leadmill.operators.domains import SuffixList
-from leadmill.operators.frames import aggregate, amend, derive, lookup, project
 
 _NAME_KEYS = ("_first", "_last", "_employer")
 

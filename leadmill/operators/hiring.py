@@ -7,18 +7,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, computed_once, derive, first_per_key, lookup, project
 from leadmill.functions.dates import iso_day
 from leadmill.functions.sql import literals
 from leadmill.functions.text import blank_to_null, is_filled, mentions
 from leadmill.functions.urls import company_key
-from leadmill.operators.frames import (
-    aggregate,
-    computed_once,
-    derive,
-    first_per_key,
-    lookup,
-    project,
-)
 from leadmill.operators.leads import by_domain
 from leadmill.settings import SignalRules
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, derive, lookup, project, union
 from leadmill.functions.urls import company_key
-from leadmill.operators.frames import aggregate, derive, lookup, project, union
 from leadmill.runtime import materialize
 
 

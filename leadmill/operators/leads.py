@@ -4,18 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, computed_once, derive, first_per_key, lookup, project
 from leadmill.functions.sql import coalesce, literal
 from leadmill.functions.text import blank_to_null, clean, is_filled, mentions
 from leadmill.functions.titles import SALES_LEADER, SENIORITY_LABELS, TitleRules, seniority_label, seniority_rank
 from leadmill.functions.urls import company_key, person_key
-from leadmill.operators.frames import (
-    aggregate,
-    computed_once,
-    derive,
-    first_per_key,
-    lookup,
-    project,
-)
 from leadmill.settings import Sites
 
 LEAD_COLUMNS = (

@@ -15,10 +15,10 @@ from pyspark.ml.feature import FeatureHasher, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, derive, lookup, project
 from leadmill.functions.sql import case, is_in, literals
 from leadmill.functions.text import blank_to_null, clean, extract, extract_all, is_filled
 from leadmill.functions.urls import person_key
-from leadmill.operators.frames import aggregate, derive, lookup, project
 from leadmill.runtime import materialize
 
 _PROBABILITY_DIGITS = 6

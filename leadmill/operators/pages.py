@@ -9,11 +9,11 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from leadmill.frames import computed_once, derive, project
 from leadmill.functions import markup, urls
 from leadmill.functions.geo import URL_COUNTRY_SPELLINGS, spelled_market
 from leadmill.functions.sql import case, literal
 from leadmill.functions.text import Terms, extract, mentions
-from leadmill.operators.frames import computed_once, derive, project
 from leadmill.settings import Category
 
 cloudpickle.register_pickle_by_value(markup)

@@ -7,13 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import computed_once, derive, project
 from leadmill.functions import dates, json_text
 from leadmill.functions.json_text import as_text, member, string_value
 from leadmill.functions.sql import case, first_where, is_in, literal, literals
 from leadmill.functions.text import blank_to_null, clean, is_filled, join_present, mentions, trim
 from leadmill.functions.titles import TitleRules
 from leadmill.functions.urls import person_key
-from leadmill.operators.frames import computed_once, derive, project
 
 KINDS = ("people", "profiles")
 

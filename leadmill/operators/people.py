@@ -4,23 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, amend, computed_once, derive, first_per_key, lookup, number_rows, project, union
 from leadmill.functions.sql import first_where, is_in
 from leadmill.functions.text import blank_to_null, clean, is_filled, join_present, mentions
 from leadmill.functions.titles import SALES_LEADER, TitleRules, role_flags, seniority_rank
 from leadmill.operators.domains import SuffixList
-from leadmill.operators.frames import (
-    aggregate,
-    amend,
-    computed_once,
-    derive,
-    first_per_key,
-    lookup,
-    number_rows,
-    project,
-    union,
-)
+from leadmill.schemas import SCHEMAS
 from leadmill.settings import PeopleSearch
-from leadmill.sources.schemas import SCHEMAS
 
 # What a person inherits from their company in the pool.
 COMPANY_DETAILS = (

@@ -6,18 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, computed_once, derive, first_per_key, project, top_per_key
 from leadmill.functions.dates import iso_day
 from leadmill.functions.sql import case, literal
 from leadmill.functions.text import blank_to_null
 from leadmill.functions.urls import person_key
-from leadmill.operators.frames import (
-    aggregate,
-    computed_once,
-    derive,
-    first_per_key,
-    project,
-    top_per_key,
-)
 from leadmill.settings import SignalRules
 
 HIT_SNIPPET_LENGTH = 200

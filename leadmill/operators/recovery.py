@@ -8,21 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, amend, derive, first_per_key, join_in_order, lookup, project, union
 from leadmill.functions.sql import case, literals
 from leadmill.functions.text import blank_to_null, clean, is_filled
 from leadmill.functions.titles import OTHER, TitleRules, seniority_label, seniority_rank
 from leadmill.functions.urls import person_key
 from leadmill.operators.domains import SuffixList
-from leadmill.operators.frames import (
-    aggregate,
-    amend,
-    derive,
-    first_per_key,
-    join_in_order,
-    lookup,
-    project,
-    union,
-)
 from leadmill.operators.leads import PERSON_COLUMNS, accounts, by_domain, latest_by_name
 
 RECOVERED_STATUS = "VALID (recovery)"

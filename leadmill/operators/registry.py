@@ -4,23 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import amend, computed_once, derive, first_per_key, in_layout, project, sort
 from leadmill.functions import csv_text, urls
 from leadmill.functions.geo import registry_location
 from leadmill.functions.numbers import year_in
-from leadmill.functions.sql import coalesce, first_present, first_where, is_in, literal
+from leadmill.functions.sql import coalesce, first_present, first_where, is_in, literal, struct
 from leadmill.functions.text import clean, extract, matches, pieces, substitute, trim
-from leadmill.operators.frames import (
-    amend,
-    computed_once,
-    derive,
-    first_per_key,
-    in_layout,
-    project,
-    sort,
-)
 from leadmill.operators.pages import GRID_CELL, GRID_ROW, inside, is_link
+from leadmill.schemas import SCHEMAS
 from leadmill.settings import Sites
-from leadmill.sources.schemas import SCHEMAS
 
 # Grid columns that are plain cell text, with the id in their cell's "column-id-" class.
 GRID_TEXT_CELLS = {
@@ -80,11 +72,15 @@ def may_hold_grid(captures: DataFrame) -> DataFrame:
 
 
 def find_grids(pages: DataFrame) -> DataFrame:
-    """Add ``grid`` to outlined pages: per grid row, each cell's column id, text and links."""
-    cell = f"""named_struct(
-        'id', {extract("c.classes", " column-id-([^ ]*)")},
-        'value', if({matches("c.text", "[A-Za-z0-9]")}, c.text, NULL),
-        'hrefs', filter({inside("c")}, e -> {is_link("e")}).href)"""
+    """Add ``grid`` to outlined pages: per grid row, each cell's column id, text and links.
+
+    Locked and empty cells show only a padlock or dashes, which is no value.
+    """
+    cell = struct(
+        id=extract("c.classes", " column-id-([^ ]*)"),
+        value=f"if({matches('c.text', '[A-Za-z0-9]')}, c.text, NULL)",
+        hrefs=f"filter({inside('c')}, e -> {is_link('e')}).href",
+    )
     cells = f"transform(filter({inside('r')}, e -> e.tag = '{GRID_CELL}'), c -> {cell})"
     rows = f"transform(filter(elements, e -> e.tag = '{GRID_ROW}'), r -> {cells})"
     return derive(pages, grid=f"if(status = 'ok', {rows}, NULL)")

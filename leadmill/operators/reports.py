@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, computed_once, derive, lookup, project, union
 from leadmill.functions.dates import iso_day
-from leadmill.functions.sql import literal, literals
+from leadmill.functions.sql import literal, literals, struct
 from leadmill.functions.text import clean, is_filled
 from leadmill.operators.emails import lookup_outcomes
-from leadmill.operators.frames import aggregate, computed_once, derive, lookup, project, union
 from leadmill.operators.recovery import RECOVERED_STATUS
 
 BLANK = "(blank)"
@@ -25,6 +25,11 @@ def _total(count: str) -> str:
     return f"coalesce(sum({count}), 0)"
 
 
+def _lines(df: DataFrame, lines: Iterable[str]) -> DataFrame:
+    """One row per struct of aggregates. All come from one pass and exist even without input rows."""
+    return project(aggregate(df, lines=f"array({', '.join(lines)})"), "inline(lines)")
+
+
 def counts(df: DataFrame, *columns: str) -> DataFrame:
     """Rows per combination of values."""
     return aggregate(df, columns, row_count="count(*)")
@@ -44,17 +49,18 @@ def drop_ledger(screened: DataFrame) -> DataFrame:
             return _total(f"if(reject_reason = '{reason}', {source}, 0)")
 
         rows_out = f"count_if(reject_reason IS NULL AND {survives})"
-        return f"""named_struct(
-            'source', '{source}',
-            'rows_in', {_total(source)},
-            'no_domain', {dropped("no_domain")},
-            'bad_country', {dropped("country")},
-            'bad_headcount', {dropped("headcount")},
-            'duplicates', {_total(f"if(reject_reason IS NULL, {source}, 0)")} - {rows_out},
-            'rows_out', {rows_out})"""
+        passed = _total(f"if(reject_reason IS NULL, {source}, 0)")
+        return struct(
+            source=literal(source),
+            rows_in=_total(source),
+            no_domain=dropped("no_domain"),
+            bad_country=dropped("country"),
+            bad_headcount=dropped("headcount"),
+            duplicates=f"{passed} - {rows_out}",
+            rows_out=rows_out,
+        )
 
-    lines = f"array({ledger_line('registry', 'registry > 0')}, {ledger_line('directory', 'registry = 0')})"
-    return project(aggregate(groups, lines=lines), "inline(lines)")
+    return _lines(groups, [ledger_line("registry", "registry > 0"), ledger_line("directory", "registry = 0")])
 
 
 def crosstab(df: DataFrame, row: str, column: str, values: Sequence[str]) -> DataFrame:
@@ -193,13 +199,16 @@ def signal_summary(leads: DataFrame) -> DataFrame:
         "funding": ("funding_intent IS NOT NULL", "funding_intent"),
         "any": (strong, "''"),
     }
-    lines = ", ".join(
-        f"""named_struct('signal', '{name}', 'companies', count_if({flag}),
-            'high', count_if({tier} = 'HIGH'), 'med', count_if({tier} = 'MED'))"""
+    lines = (
+        struct(
+            signal=literal(name),
+            companies=f"count_if({flag})",
+            high=f"count_if({tier} = 'HIGH')",
+            med=f"count_if({tier} = 'MED')",
+        )
         for name, (flag, tier) in signals.items()
     )
-    summary = aggregate(leads.where("is_primary_contact"), lines=f"array({lines})")
-    return project(summary, "inline(lines)")
+    return _lines(leads.where("is_primary_contact"), lines)
 
 
 def score_spread(scored: DataFrame, /, **more: str) -> DataFrame:
@@ -232,18 +241,18 @@ def score_summary(scopes: Mapping[str, DataFrame]) -> DataFrame:
 
 def funnel(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct domains at each named stage, numbered in the given order."""
-    numbers = range(1, len(stages) + 1)
-    rows = union(
-        project(df, "domain", stage_no=str(number))
-        for number, df in zip(numbers, stages.values(), strict=True)
-    )
-    domains = aggregate(rows, ["domain"], **{f"at_{n}": f"count_if(stage_no = {n})" for n in numbers})
-    lines = ", ".join(
-        f"""named_struct('stage_no', {n}, 'stage', {literal(stage)}, 'row_count', {_total(f"at_{n}")},
-            'company_count', count_if(at_{n} > 0 AND domain IS NOT NULL))"""
-        for n, stage in zip(numbers, stages, strict=True)
+    rows = union(project(df, "domain", stage=literal(stage)) for stage, df in stages.items())
+    domains = aggregate(rows, ["domain"], **{stage: f"count_if(stage = {literal(stage)})" for stage in stages})
+    lines = (
+        struct(
+            stage_no=str(number),
+            stage=literal(stage),
+            row_count=_total(f"`{stage}`"),
+            company_count=f"count_if(`{stage}` > 0 AND domain IS NOT NULL)",
+        )
+        for number, stage in enumerate(stages, start=1)
     )
-    return project(aggregate(domains, lines=f"array({lines})"), "inline(lines)")
+    return _lines(domains, lines)
 
 
 def estimate_reach(deliveries: DataFrame) -> DataFrame:

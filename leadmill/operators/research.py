@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, computed_once, derive, lookup, project
 from leadmill.functions.sql import case, is_in
 from leadmill.functions.text import substitute
-from leadmill.operators.frames import aggregate, computed_once, derive, lookup, project
 
 # Spellings this long are shuffled as their digest, so a name's keys grow only linearly in size.
 _DIGEST_LENGTH = 64
@@ -51,7 +51,8 @@ def suggest_companies(findings: DataFrame, companies: DataFrame) -> DataFrame:
     that an equal name is also met at every place; the count takes that off again.
     """
     findings = _with_plain_name(findings)
-    typed = _spellings(findings.select("plain").distinct())
+    # Spark's size estimate does not see that the rows multiply, so it must not choose a broadcast.
+    typed = _spellings(findings.select("plain").distinct()).hint("shuffle_hash")
     known = aggregate(
         _with_plain_name(companies), ["plain"], accounts="count(*)", best="min(struct(domain, company_name))"
     )
@@ -62,7 +63,7 @@ def suggest_companies(findings: DataFrame, companies: DataFrame) -> DataFrame:
         new_accounts="sum(if(is_new, accounts, 0))",
         best="min(best)",
     ).withColumnRenamed("place", "known_place")
-    met = typed.join(index, "spelling").where("place = known_place OR place = 0 OR known_place = 0")
+    met = typed.join(index.hint("shuffle_hash"), "spelling").where("place = known_place OR 0 IN (place, known_place)")
     is_equal = "place = 0 AND known_place = 0"
     candidates = case(
         [

@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, amend, derive, first_per_key, number_rows, top_rows
 from leadmill.functions.sql import case, literal, mapped
 from leadmill.functions.text import join_present
 from leadmill.functions.titles import FOUNDER, SALES_GROWTH, SALES_LEADER, SENIORITY_LABELS
-from leadmill.operators.frames import aggregate, amend, derive, first_per_key, number_rows, top_rows
 from leadmill.settings import ScoreWeights, TierPoints
 
 # Exported scores are stretched over this range, since every exported lead has already qualified.

@@ -12,10 +12,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from leadmill.frames import aggregate, amend, derive, first_per_key, lookup, project, union
 from leadmill.functions import dates
 from leadmill.functions.sql import case, literals
 from leadmill.functions.text import blank_to_null, pieces
-from leadmill.operators.frames import aggregate, amend, derive, first_per_key, lookup, project, union
 from leadmill.operators.leads import by_domain, latest_by_name
 from leadmill.settings import SignalRules
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import first_per_key, project
 from leadmill.operators import cards, directory, pages, registry, reports
-from leadmill.operators.frames import first_per_key, project
 from leadmill.plans.run import Run
+from leadmill.schemas import layout
 from leadmill.settings import DEFAULTS, Settings, Sites
 from leadmill.sources.csv_files import read_csv
-from leadmill.sources.schemas import layout
 
 _REGISTRY_LINKS = "ord row_no company_name source_url website linkedin_url facebook_url".split()
 _REGISTRY_DETAILS = """

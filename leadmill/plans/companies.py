@@ -6,11 +6,12 @@ from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import derive, project, sort, union
 from leadmill.functions.sql import literal
 from leadmill.operators import cards, companies, directory, identity, reports
-from leadmill.operators.frames import derive, project, sort, union
 from leadmill.plans import captures
 from leadmill.plans.run import Run
+from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
 
 COMPANY_INPUTS = ("registry_raw", "directory_raw", "suffix_rules")
@@ -159,34 +160,27 @@ def company_master_refresh(
     *,
     since: datetime | None = None,
 ) -> DataFrame:
-    """Merge newly scraped rows into the earlier master and say what changed for each company.
+    """Merge newly scraped rows into the stored master and say what changed for each company.
 
-    Rows are new from ``since``, by default the start of the as-of month. The earlier master and the
-    merged one are stored under ``refresh/``; a rerun picks up after the last finished table.
+    Rows are new from ``since``, by default the start of the as-of month; it does no harm if some were
+    merged before. Older rows are read only by the first run, which builds ``refresh/master`` from them.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    since = since or datetime.combine(settings.as_of.replace(day=1), time())
+    warehouse = run.warehouse
+    is_new = f"scraped_at >= {literal(since or datetime.combine(settings.as_of.replace(day=1), time()))}"
     kept = companies.kept_companies(screened(run))
-    earlier = kept.where(f"scraped_at < {literal(since)}")
-
-    old_master, arrivals, sightings = run.together(
-        lambda: run.stage(
-            "refresh/old_master",
-            COMPANY_INPUTS,
-            lambda: companies.build_master(earlier, settings.customer),
-            since,
-        ),
-        lambda: run.stage(
-            "refresh/arrivals", COMPANY_INPUTS, lambda: kept.where(f"scraped_at >= {literal(since)}"), since
-        ),
-        lambda: run.stage("refresh/sightings", COMPANY_INPUTS, lambda: companies.sightings(kept)),
+    earlier = kept.where(f"NOT {is_new}")
+    # Other rules would have kept other rows, so they start a new master.
+    label = run.inputs.fingerprint(["suffix_rules"], settings.customer, settings.categories)
+
+    old_master, _, arrivals = run.together(
+        lambda: warehouse.stage("refresh/master", label, lambda: companies.build_master(earlier, settings.customer)),
+        lambda: warehouse.stage("refresh/sightings", label, lambda: companies.sightings(earlier)),
+        lambda: materialize(kept.where(is_new)),
     )
-    master = run.stage(
-        "refresh/master",
-        COMPANY_INPUTS,
-        lambda: companies.merge_into_master(old_master, sightings, arrivals, settings.customer),
-    )
-    return companies.master_changes(old_master, master)
+    sightings = warehouse.append_unseen("refresh/sightings", companies.sightings(arrivals), companies.FIRST_SEEN)
+    master = companies.merge_into_master(old_master, sightings, arrivals, settings.customer)
+    return companies.master_changes(old_master, warehouse.save("refresh/master", master, label))
 
 
 def captures_to_company_master(

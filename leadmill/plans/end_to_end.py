@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import project
 from leadmill.operators import companies, payloads, people, recovery, reports, research, scoring
-from leadmill.operators.frames import project
 from leadmill.operators.leads import accounts, build_leads
 from leadmill.plans.companies import COMPANY_INPUTS, master_of, screened
 from leadmill.plans.exports import export_all_contacts, export_consolidated

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import amend, number_rows, project, sort
 from leadmill.operators import recovery, reports, scoring
-from leadmill.operators.frames import amend, number_rows, project, sort
 from leadmill.plans.leads import stored_leads
 from leadmill.plans.run import Run
 from leadmill.plans.signals import with_signals

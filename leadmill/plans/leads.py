@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import derive, project, union
 from leadmill.functions.titles import role_flags, seniority_label, seniority_rank
 from leadmill.functions.urls import company_key, person_key
 from leadmill.operators import emails, leads, reports
-from leadmill.operators.frames import derive, project, union
 from leadmill.plans.run import Run
 from leadmill.settings import DEFAULTS, Settings
 
@@ -28,8 +28,14 @@ def _leads_label(run: Run) -> str:
     return run.inputs.fingerprint(["contacts"], run.settings.titles)
 
 
+def current_leads(run: Run) -> DataFrame:
+    """The table ``leads`` with all that earlier jobs added, or ``fresh_leads`` if the contacts are new."""
+    stored = run.warehouse.load("leads", _leads_label(run))
+    return fresh_leads(run) if stored is None else stored
+
+
 def stored_leads(run: Run) -> DataFrame:
-    """The table ``leads`` with all that earlier jobs added. A changed contact file resets it."""
+    """The ``current_leads``, stored first if need be, for jobs that read them many times."""
     return run.warehouse.stage("leads", _leads_label(run), lambda: fresh_leads(run))
 
 

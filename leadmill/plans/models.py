@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import project
 from leadmill.operators import companies, models, people
-from leadmill.operators.frames import project
 from leadmill.plans.companies import numbered_survivors
 from leadmill.plans.people import classified_people
 from leadmill.plans.run import Run

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import project, sort
 from leadmill.operators import backlog, payloads, people, reports
-from leadmill.operators.frames import project, sort
 from leadmill.plans.companies import numbered_pool, pool
 from leadmill.plans.run import Run
 from leadmill.runtime import materialize
+from leadmill.schemas import SCHEMAS
 from leadmill.settings import DEFAULTS, Settings
 from leadmill.sources.inputs import choose_files, read_company_list
-from leadmill.sources.schemas import SCHEMAS
 
 PEOPLE_INPUTS = ("employee_searches", "provider_items")
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import project, sort
 from leadmill.operators import identity, recovery, reports, scoring
-from leadmill.operators.frames import project, sort
 from leadmill.operators.leads import accounts
 from leadmill.plans.companies import pool
-from leadmill.plans.leads import fresh_leads, stored_leads, update_leads
+from leadmill.plans.leads import current_leads, fresh_leads, stored_leads, update_leads
 from leadmill.plans.run import Run
 from leadmill.plans.signals import with_signals
 from leadmill.runtime import materialize
@@ -53,6 +53,12 @@ def second_pass(run: Run) -> DataFrame:
     return recovery.check_second_pass(run.table("found_people"), _aliases(run), run.suffixes)
 
 
+def both_passes(run: Run, leads: DataFrame) -> list[DataFrame]:
+    """The leads with the first pass merged in, and the checked second pass, both computed once."""
+    merged, results = recovery.merge_primary_emails(leads, first_pass(run, leads)), second_pass(run)
+    return run.together(lambda: materialize(merged), lambda: materialize(results))
+
+
 def _scored_gaps(run: Run) -> DataFrame:
     """The scored contacts of the companies that still have no email after the first pass."""
     leads = stored_leads(run)
@@ -73,7 +79,7 @@ def recovery_primary_merge(
     ``first_pass_outcomes`` and ``email_gaps``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = stored_leads(run)
+    leads = current_leads(run)
     checked = run.report("first_pass_results", first_pass(run, leads))
     merged = update_leads(run, recovery.merge_primary_emails(leads, checked))
     run.together(
@@ -149,13 +155,8 @@ def recovery_contact_upsert(
     ``upsert_actions`` and ``email_gaps``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    results = second_pass(run)
-    leads, results = run.together(lambda: stored_leads(run), lambda: materialize(results))
-    merged, winners = run.together(
-        lambda: materialize(recovery.merge_primary_emails(leads, first_pass(run, leads))),
-        lambda: materialize(recovery.best_recovered(results, settings.titles)),
-    )
-    updated = update_leads(run, recovery.upsert_contacts(merged, winners))
+    merged, results = both_passes(run, current_leads(run))
+    updated = update_leads(run, recovery.upsert_contacts(merged, recovery.best_recovered(results, settings.titles)))
     run.together(
         lambda: run.report("second_pass_rejections", results.where("outcome = 'rejected'")),
         lambda: run.report("upsert_actions", reports.counts(updated, "action")),

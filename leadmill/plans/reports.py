@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import project, union
 from leadmill.functions.text import blank_to_null
 from leadmill.functions.urls import company_key, person_key
 from leadmill.operators import companies, emails, people, recovery, reports, research, scoring
-from leadmill.operators.frames import project, union
 from leadmill.operators.leads import accounts
 from leadmill.operators.posts import POST_URL
 from leadmill.plans.companies import pool, screened, survivors
 from leadmill.plans.exports import scored_leads
 from leadmill.plans.leads import fresh_leads, look_up, stored_leads
 from leadmill.plans.people import classified_people
-from leadmill.plans.recovery import first_pass, second_pass
+from leadmill.plans.recovery import both_passes
 from leadmill.plans.run import Run
 from leadmill.plans.signals import with_signals
 from leadmill.runtime import materialize
@@ -96,9 +96,7 @@ def qualification_summary(
 def email_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare email coverage as stored, after the index lookup and after each recovery pass."""
     run = Run(spark, input_dir, settings=settings)
-    results = second_pass(run)
-    leads, results = run.together(lambda: stored_leads(run), lambda: materialize(results))
-    merged = materialize(recovery.merge_primary_emails(leads, first_pass(run, leads)))
+    merged, results = both_passes(run, fresh_leads(run))
     winners = recovery.best_recovered(results, settings.titles)
     upserted = recovery.upsert_contacts(merged.drop("outcome"), winners)
     return union([

@@ -8,11 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import amend, project
 from leadmill.operators import hiring, payloads, posts, reports, research, signals
-from leadmill.operators.frames import amend, project
 from leadmill.operators.leads import accounts, post_targets, tenure_targets
 from leadmill.operators.signals import COMPANY_SIGNALS, HIRING, NEW_LEADER, POST, TECH_STACK, Signal
-from leadmill.plans.leads import fresh_leads, stored_leads, update_leads
+from leadmill.plans.leads import current_leads, fresh_leads, stored_leads, update_leads
 from leadmill.plans.people import set_aside_payloads
 from leadmill.plans.run import Run
 from leadmill.settings import DEFAULTS, Settings
@@ -110,8 +110,8 @@ def with_signals(
 def _apply(run: Run, leads: DataFrame, signal: Signal, hits: DataFrame, table: str) -> DataFrame:
     """Store one signal, write it onto the lead table and return it for every account."""
     hits = run.warehouse.save(f"signals/{table}", hits)
-    update_leads(run, signals.attach_signals(leads, {signal: hits}))
-    return signals.for_every_account(hits, accounts(leads), signal)
+    updated = update_leads(run, signals.attach_signals(leads, {signal: hits}))
+    return signals.for_every_account(hits, accounts(updated), signal)
 
 
 def _report_unmatched(run: Run, leads: DataFrame, name: str, *kinds: str) -> None:
@@ -149,7 +149,7 @@ def hiring_feed_signal(
     Updates ``leads`` and writes all matched adverts as ``job_hits``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = stored_leads(run)
+    leads = current_leads(run)
     adverts = run.warehouse.save("job_hits", _job_hits(run, leads))
     result = _apply(run, leads, HIRING, hiring.best_adverts(adverts, settings.signals), "hiring_feed")
     result = amend(result, job_count="coalesce(job_count, 0)")
@@ -164,7 +164,7 @@ def hiring_signal_merge(
     Updates ``leads`` and writes ``reports/unmatched_hiring_research``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = stored_leads(run)
+    leads = current_leads(run)
     result, _ = run.together(
         lambda: _apply(run, leads, HIRING, _find_hiring(run, leads), HIRING.name),
         lambda: _report_unmatched(run, leads, "unmatched_hiring_research", "hiring", "keep"),
@@ -180,7 +180,7 @@ def post_signal(
     Updates ``leads`` and writes all matched posts as ``post_hits``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = stored_leads(run)
+    leads = current_leads(run)
     hits = run.warehouse.save("post_hits", _post_hits(run, leads))
     result = _apply(run, leads, POST, posts.best_posts(hits), POST.name)
     return project(result, "domain", *POST.columns)
@@ -195,14 +195,14 @@ def new_leader_signal(
     stays until the company has a new one. Unreadable items go to ``set_aside/payloads``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads, _ = run.together(
-        lambda: stored_leads(run),
-        lambda: set_aside_payloads(run, payloads.validate_payloads(run.table("provider_items"))),
-    )
+    leads = current_leads(run)
     hits = _find_new_leaders(run, leads)
     if (earlier := run.warehouse.load("signals/new_leader_so_far")) is not None:
         hits = signals.accumulate_hits(earlier, hits)
-    result = _apply(run, leads, NEW_LEADER, hits, "new_leader_so_far")
+    result, _ = run.together(
+        lambda: _apply(run, leads, NEW_LEADER, hits, "new_leader_so_far"),
+        lambda: set_aside_payloads(run, payloads.validate_payloads(run.table("provider_items"))),
+    )
     return project(result, "domain", *NEW_LEADER.columns, "months")
 
 
@@ -214,7 +214,7 @@ def tech_stack_signal(
     Updates ``leads`` and writes ``reports/unmatched_tool_research``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = stored_leads(run)
+    leads = current_leads(run)
     result, _ = run.together(
         lambda: _apply(run, leads, TECH_STACK, _find_tech_stacks(run, leads), TECH_STACK.name),
         lambda: _report_unmatched(run, leads, "unmatched_tool_research", "tools"),
@@ -230,7 +230,7 @@ def funding_signal(
     Updates ``leads`` and writes ``reports/funding_intent``, which counts companies per tier.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    funded = signals.add_funding(stored_leads(run), settings.signals, settings.as_of)
+    funded = signals.add_funding(current_leads(run), settings.signals, settings.as_of)
     leads = update_leads(run, funded)
     run.report("funding_intent", reports.counts(leads.where("is_primary_contact"), "funding_intent"))
     return project(leads, "ord", "domain", *signals.FUNDING_COLUMNS)

@@ -49,20 +49,20 @@ _MACROS = {
                     parts, lambda part, place: part IN ('*', labels[place - len(parts) - 1])))))""",
     "discovery_rank": """(CASE
         WHEN regexp_matches(lower(@ARG),
-            'vp (of )?sales|head of sales|sales director|director of sales|chief revenue|cro') THEN 1
+            'vp sales|vp of sales|head of sales|sales director|director of sales|chief revenue|cro') THEN 1
         WHEN regexp_matches(lower(@ARG), 'growth|revops|revenue operations|revenue ops') THEN 2
         WHEN regexp_matches(lower(@ARG), 'founder|ceo|chief executive|owner') THEN 3
         ELSE 4 END)""",
     "qualify_rank": """(CASE
         WHEN {{discovery_rank @ARG}} = 1
-            OR regexp_matches(lower(@ARG), 'chief sales|head of revenue|vp (of )?revenue') THEN 1
-        WHEN regexp_matches(lower(@ARG), 'revops|revenue operations|sales (manager|development)|'
-            || 'business development|account executive|sdr|bdr|(head of|vp|vp of) growth') THEN 2
+            OR regexp_matches(lower(@ARG), 'chief sales|head of revenue|vp revenue|vp of revenue') THEN 1
+        WHEN regexp_matches(lower(@ARG), 'revops|revenue operations|sales manager|business development|'
+            || 'account executive|sdr|bdr|sales development|head of growth|vp growth|vp of growth') THEN 2
         WHEN regexp_matches(lower(@ARG), 'founder|ceo|chief executive|owner|president') THEN 3
         ELSE 4 END)""",
     "leader_title": """regexp_matches(lower(@ARG),
-        'head of (sales|growth|revenue|business development)|chief (revenue|commercial)|'
-        || '{{word cro}}|(vp|vice president|director).*sales|vp.*growth')""",
+        'head of sales|head of growth|head of revenue|head of business development|chief revenue|'
+        || 'chief commercial|{{word cro}}|vp.*sales|vice president.*sales|director.*sales|vp.*growth')""",
     "rescaled": """round_even(70 + (@ARG - min(@ARG) OVER ())
         / greatest(max(@ARG) OVER () - min(@ARG) OVER (), 1) * 30, 0)::INT""",
     "heat_tier": """(CASE WHEN @ARG >= 90 THEN 'Tier 1 (Hot)' WHEN @ARG >= 80 THEN 'Tier 2 (Warm)'
@@ -74,7 +74,8 @@ _MACROS = {
 
 @cache
 def _files() -> dict[str, str]:
-    found = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    folders = (files(__name__), files("leadmill.streaming") / "sql")
+    found = (entry for folder in folders for entry in folder.iterdir() if entry.name.endswith(".sql"))
     return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in found}
 
 

@@ -2,7 +2,7 @@ WITH accepted AS (
     SELECT c.company_name, ord, c.email, full_name, title, person_linkedin_url, CASE
         WHEN regexp_matches(lower(title), 'founder|ceo|chief executive|president') THEN 1
         WHEN regexp_matches(lower(title), 'chief revenue|{{word cro}}|vp|director of sales|'
-            || 'head of (sales|revenue|growth|business)') THEN 2
+            || 'head of sales|head of revenue|head of growth|head of business') THEN 2
         WHEN regexp_matches(lower(title), 'sales|growth|business development|revenue|{{word bdr|sdr}}')
             THEN 3
         ELSE 4 END AS preference

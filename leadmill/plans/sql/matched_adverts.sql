@@ -7,4 +7,4 @@ FROM job_postings j JOIN (
     QUALIFY row_number() OVER (PARTITION BY company_key ORDER BY first_ord DESC) = 1
 ) c ON c.company_key = {{company_key j.company_url}}
 WHERE regexp_matches(lower(j.title),
-    '(sales|business) development representative|sdr|bdr|outbound|growth|gtm|go to market')
+    'sales development representative|business development representative|sdr|bdr|outbound|growth|gtm|go to market')

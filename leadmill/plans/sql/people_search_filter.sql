@@ -7,5 +7,5 @@ SELECT 'export', ord, 1, domain, full_name, title
 FROM (SELECT *, {{root_domain company_site}} AS domain FROM people_item_fields)
 WHERE domain IN (SELECT domain FROM complete_profile_companies)
     AND seniority IN ('owner', 'founder', 'c_suite', 'vp', 'head', 'director', 'manager')
-    AND regexp_matches(lower(title), 'founder|ceo|head of (sales|growth)|vp (sales|of sales|growth)|'
-        || 'sales director|(revops|revenue operations) manager')
+    AND regexp_matches(lower(title), 'founder|ceo|head of sales|vp sales|vp of sales|sales director|'
+        || 'head of growth|vp growth|revops manager|revenue operations manager')

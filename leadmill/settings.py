@@ -155,7 +155,9 @@ class Settings:
     weights: ScoreWeights = ScoreWeights()
     # Options for streaming file sources. They shape micro-batches but no result, so they stay out
     # of the text that identifies finished stages.
-    stream_options: Mapping[str, str] = field(default_factory=lambda: {"maxBytesPerTrigger": "256g"}, repr=False)
+    stream_options: Mapping[str, str] = field(
+        default_factory=lambda: {"maxBytesPerTrigger": str(256 * 2**30)}, repr=False
+    )
 
 
 DEFAULTS = Settings()

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from leadmill.frames import project
 from leadmill.functions.csv_text import BOM
 from leadmill.functions.numbers import to_int
-from leadmill.operators.frames import project
 from leadmill.sources.folders import escape_glob
 
 _DIALECT = {

@@ -8,10 +8,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.operators.frames import amend, derive, first_per_key, number_rows, project, union
+from leadmill.frames import amend, derive, first_per_key, number_rows, project, union
+from leadmill.schemas import SCHEMAS, layout
 from leadmill.sources.csv_files import read_csv_by_header
 from leadmill.sources.folders import Folder, escape_glob
-from leadmill.sources.schemas import SCHEMAS, layout
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._tables: dict[str, DataFrame] = {}
         self._states: dict[str, str] = {}
 
     def _file_name(self, table: str) -> str | None:
@@ -39,6 +40,11 @@ class Inputs:
 
     def table(self, table: str) -> DataFrame:
         """Read a table. CSV rows without ``ord`` are numbered by file name, then file order."""
+        if table not in self._tables:
+            self._tables[table] = self._read(table)
+        return self._tables[table]
+
+    def _read(self, table: str) -> DataFrame:
         name, schema = self._file_name(table), SCHEMAS[table]
         if name is None:
             raise FileNotFoundError(f"No table {table} in {self.folder.path}")

@@ -6,12 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import derive, in_layout, number_rows, project
 from leadmill.functions.json_text import is_complete_value, starts_object
 from leadmill.functions.sql import literal
 from leadmill.functions.text import is_filled
-from leadmill.operators.frames import derive, in_layout, number_rows, project
+from leadmill.schemas import SCHEMAS, layout
 from leadmill.sources.folders import escape_glob
-from leadmill.sources.schemas import SCHEMAS, layout
 
 # The input table that each kind of answer belongs in.
 TABLES = {

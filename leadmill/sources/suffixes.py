@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.sources.schemas import SCHEMAS
+from leadmill.schemas import SCHEMAS
 
 # Spark's HTTP client ships a copy of the list under this name.
 _BUNDLED_LIST = "mozilla/public-suffix-list.txt"

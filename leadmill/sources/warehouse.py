@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadmill.operators.frames import aggregate, derive, lookup, project, union
+from leadmill.frames import aggregate, derive, lookup, project, union
 from leadmill.sources.csv_files import write_csv
 from leadmill.sources.folders import Folder, escape_glob
 
@@ -150,14 +150,16 @@ class KeyedTable:
 
         Keys in ``touched`` that have no row are removed. Repeating a write changes nothing.
         """
-        if len(self.warehouse.paths(self.name)) >= self.compact_after:
-            whole = derive(self.read(), _present="true")
+        writes = len(self.warehouse.paths(self.name))
+        if writes >= self.compact_after:
+            whole = derive(self.read(), _present="true", _write="0")
             self.warehouse.save(self.name, whole, partition_by=self.partition_by)
+            writes = 1
         changes = derive(rows, _present="true")
         if touched is not None:
             changes = union([changes, project(touched, *self.keys, _present="false")])
-        stored = self.warehouse.append(self.name, changes, partition_by=self.partition_by)
-        return stored.where("_present").drop("_present")
+        stored = self.warehouse.append(self.name, derive(changes, _write=str(writes)), partition_by=self.partition_by)
+        return stored.where("_present").drop("_present", "_write")
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -166,10 +168,8 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, those that match its distinct values of key columns."""
         paths = self.warehouse.paths(self.name)
-        changes = union(
-            derive(self.warehouse.read([path]), _write=str(number))
-            for number, path in enumerate(paths)
-        )
+        # Spark cannot discover partitions under several roots at once.
+        changes = union(map(self.warehouse.read, [[path] for path in paths] if self.partition_by else [paths]))
         if only is not None:
             changes = lookup(changes, only, only.columns, "left_semi")
         if len(paths) > 1:

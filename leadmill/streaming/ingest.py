@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import aggregate, derive, lookup, project, union
 from leadmill.functions.text import clean
 from leadmill.operators import cards, directory
-from leadmill.operators.frames import aggregate, derive, lookup, project, union
 from leadmill.plans.captures import extract_pages, set_aside_captures
 from leadmill.plans.run import Run
 from leadmill.runtime import materialize

@@ -6,8 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import lookup, project, union
 from leadmill.operators import emails, payloads, people
-from leadmill.operators.frames import lookup, project, union
 from leadmill.plans.companies import COMPANY_INPUTS, pool
 from leadmill.plans.leads import LOOKUP_COLUMNS
 from leadmill.plans.people import set_aside_payloads

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from leadmill.operators.frames import union
+from leadmill.frames import union
 from leadmill.plans.run import Run
 
 
@@ -62,6 +62,6 @@ def drain(run: Run, *flows: Flow) -> None:
         for query in queries:
             query.stop()
     for flow in flows:
-        if not run.warehouse.folder.names_in(f"{_checkpoint(flow)}/commits"):
+        if not run.warehouse.folder.size(f"{_checkpoint(flow)}/commits"):
             # No file has arrived yet; an empty batch creates the flow's tables.
             flow.apply(run.spark.createDataFrame([], flow.rows.schema), "start")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadmill.frames import aggregate, derive, lookup, project, union
 from leadmill.operators import hiring, payloads, posts, scoring, signals
-from leadmill.operators.frames import aggregate, derive, lookup, project, union
 from leadmill.operators.leads import accounts, post_targets, tenure_targets
 from leadmill.plans.exports import SCORE_COLUMNS
 from leadmill.plans.leads import fresh_leads

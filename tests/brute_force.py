@@ -16,8 +16,11 @@ from urllib.parse import parse_qs, unquote, urlsplit
 import pyarrow.parquet as pq
 
 PROFILE_FIELDS = "linkedin_url facebook_url twitter_url instagram_url founded_year hq_full_address".split()
-US_STATE = "A[KLRZ]|C[AOT]|D[CE]|FL|GA|HI|I[ADLN]|K[SY]|LA|M[ADEINOST]|N[CDEHJMVY]|O[HKR]|PA|RI|S[CD]"
-US_STATE += "|T[NX]|UT|V[AT]|W[AIVY]"
+# The postal codes of the US states and DC.
+US_STATE = (
+    "AK|AL|AR|AZ|CA|CO|CT|DC|DE|FL|GA|HI|IA|ID|IL|IN|KS|KY|LA|MA|MD|ME|MI|MN|MO|MS|"
+    "MT|NC|ND|NE|NH|NJ|NM|NV|NY|OH|OK|OR|PA|RI|SC|SD|TN|TX|UT|VA|VT|WA|WI|WV|WY"
+)
 
 
 class Element:

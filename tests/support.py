@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadmill.plans import sql
-from leadmill.sources.schemas import SCHEMAS
+from leadmill.schemas import SCHEMAS
 
 SUFFIX_RULES = [
     *({"suffix_rule": rule, "section": "icann"} for rule in "test co.test *.wild.test !ok.wild.test".split()),

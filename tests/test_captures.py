@@ -8,8 +8,8 @@ import pytest
 
 from leadmill.functions.csv_text import BOM
 from leadmill.plans import captures
+from leadmill.schemas import SCHEMAS
 from leadmill.settings import DEFAULTS, Category
-from leadmill.sources.schemas import SCHEMAS
 from leadmill.sources.warehouse import Warehouse
 from tests.support import bag, deliver, input_folder, listed, read_tables
 

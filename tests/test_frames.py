@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from leadmill.operators import frames
+from leadmill import frames
 from tests.support import final_plan, listed
 
 ROWS = 30_000

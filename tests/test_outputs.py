@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -77,11 +77,27 @@ def test_company_master_outputs(spark, tiny, output, warehouse):
     assert bag(warehouse.load("reports/company_drops")) == sql_rows(tiny, "company_drop_ledger")
 
 
-def test_a_repeated_refresh_leaves_the_master_alone(spark, tiny, output, warehouse):
-    first = bag(companies.company_master_refresh(spark, tiny, output))
-    stored = warehouse.paths("refresh/master")
-    assert bag(companies.company_master_refresh(spark, tiny, output)) == first
-    assert warehouse.paths("refresh/master") == stored
+def test_later_refreshes_build_on_the_stored_master(spark, tmp_path, output):
+    def agency(number, site, month, **more):
+        fits = {"hq_country": "US", "team_size": "10 - 49", "category": str(number)}
+        return {"ord": number, "website": site, "scraped_at": datetime(2026, month, 2)} | fits | more
+
+    def refresh():
+        return listed(companies.company_master_refresh(spark, folder, output), "domain", "change", "notes")
+
+    first = [agency(1, "a.test", 8), agency(9, "a.test", 9), agency(5, "b.test", 8), agency(6, "c.test", 8)]
+    folder = input_folder(tmp_path / "in", directory_raw=first)
+    assert [change for _, change, _ in refresh()] == ["noted", "unchanged", "unchanged"]
+    later = [agency(3, "a.test", 9), agency(4, "b.test", 9), agency(7, "d.test", 9, review_count="8")]
+    deliver(tmp_path / "in", "directory_raw", later)
+    merged = [
+        ("a.test", "noted", "dup:directory(3); dup:directory(9)"),
+        ("b.test", "replaced", "dup:directory(5)"),
+        ("c.test", "renumbered", None),
+        ("d.test", "added", None),
+    ]
+    assert refresh() == merged
+    assert refresh() == [(domain, "unchanged", notes) for domain, _, notes in merged]
 
 
 def test_the_feed_skips_companies_that_already_have_people(spark, tmp_path, output):

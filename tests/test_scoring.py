@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from leadmill.frames import project
 from leadmill.functions.sql import literal, literals
 from leadmill.operators import scoring
-from leadmill.operators.frames import project
 from leadmill.settings import ScoreWeights
 from tests.support import listed
 

@@ -12,10 +12,10 @@ import pytest
 from leadmill import runtime
 from leadmill.functions.csv_text import BOM
 from leadmill.plans.run import Run
+from leadmill.schemas import SCHEMAS, layout
 from leadmill.sources.csv_files import read_csv, write_csv
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.landed import read_landed
-from leadmill.sources.schemas import SCHEMAS, layout
 from leadmill.sources.warehouse import KeyedTable, Warehouse
 from tests.support import csv_rows, deliver, frame, listed
 
