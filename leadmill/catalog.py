@@ -13,7 +13,7 @@ from leadmill.streaming import people as people_streams
 from leadmill.streaming import signals as signal_streams
 
 _MODULES = (
-    end_to_end, captures, companies, people, leads, signals, recovery, exports, reports, models,
+    captures, companies, people, leads, signals, recovery, exports, reports, end_to_end, models,
     ingest, people_streams, signal_streams, scores,
 )
 

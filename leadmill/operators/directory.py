@@ -58,21 +58,22 @@ def enrich_directory(directory: DataFrame, profiles: DataFrame, force: bool = Fa
     ).drop("_wanted", "_page")
 
 
+def in_markets(directory: DataFrame) -> DataFrame:
+    """The agencies in one of the target markets, with that ``country`` and their trimmed ``category``."""
+    rows = project(
+        directory, "ord", "source_url", category=clean("category"), _text=trim("hq_country"), country=market("_text")
+    )
+    return computed_once(rows.drop("_text"), "country").where("country IS NOT NULL")
+
+
 def quota_sample(directory: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """The first agencies of each category, with its target split evenly over its countries.
 
     The countries seen first share the remainder. A category without a target of its own gets the
     overall target divided by the number of categories in the data.
     """
-    rows = project(
-        directory.where(is_filled("source_url")),
-        "ord",
-        "source_url",
-        category=clean("category"),
-        _country=trim("hq_country"),
-        country=market("_country"),
-    ).drop("_country")
-    candidates = first_per_key(computed_once(rows, "country").dropna(), ["source_url"], ["ord"])
+    listed = in_markets(directory.where(is_filled("source_url"))).where("category IS NOT NULL")
+    candidates = first_per_key(listed, ["source_url"], ["ord"])
     picks = number_rows(candidates, ["ord"], "pick_no", within=["category", "country"])
 
     # One row per category and market, so these windows hold at most four rows each.

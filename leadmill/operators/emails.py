@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from leadmill.frames import aggregate, amend, derive, lookup, project
+from leadmill.frames import aggregate, amend, computed_once, derive, lookup, project
 from leadmill.functions.sql import case
 from leadmill.functions.text import blank_to_null, clean, extract, is_filled, trim
 from leadmill.functions.urls import person_key
@@ -25,11 +25,9 @@ class EmailIndex(NamedTuple):
 
 def _first_addresses(index: DataFrame, keys: Mapping[str, str], name: str) -> DataFrame:
     """The index reduced to its first address per complete key, as struct column ``name``."""
-    entries = project(
-        index.where(is_filled("email_address")), "ord", "email_address", "email_status", **keys
-    )
-    firsts = aggregate(entries, list(keys), **{name: "min_by(struct(email_address, email_status), ord)"})
-    return firsts.dropna(subset=list(keys))
+    entries = project(index.where(is_filled("email_address")), "ord", "email_address", "email_status", **keys)
+    keyed = computed_once(entries, *keys).dropna(subset=list(keys))
+    return aggregate(keyed, list(keys), **{name: "min_by(struct(email_address, email_status), ord)"})
 
 
 def reduce_index(index: DataFrame) -> EmailIndex:

@@ -18,7 +18,7 @@ from leadmill.settings import SignalRules
 
 def page_owners(companies: DataFrame) -> DataFrame:
     """One account per company key. Of accounts that share a page, the last listed owns it."""
-    owners = first_per_key(companies, ["company_key"], ["company_ord DESC"])
+    owners = first_per_key(computed_once(companies, "company_key"), ["company_key"], ["company_ord DESC"])
     return project(owners, "company_key", "domain", "company_name")
 
 

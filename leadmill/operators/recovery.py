@@ -8,7 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from leadmill.frames import aggregate, amend, derive, first_per_key, join_in_order, lookup, project, union
+from leadmill.frames import (
+    aggregate,
+    amend,
+    computed_once,
+    derive,
+    first_per_key,
+    join_in_order,
+    lookup,
+    project,
+    union,
+)
 from leadmill.functions.sql import case, literals
 from leadmill.functions.text import blank_to_null, clean, is_filled
 from leadmill.functions.titles import OTHER, TitleRules, seniority_label, seniority_rank
@@ -22,7 +32,20 @@ RECOVERED_STATUS = "VALID (recovery)"
 def alias_steps(research: DataFrame) -> DataFrame:
     """The distinct findings that mail at ``email_domain`` belongs to ``company_domain``."""
     sides = {name: f"lower({clean(name)})" for name in ("email_domain", "company_domain")}
-    return project(research.where("kind = 'alias'"), **sides).dropna().distinct()
+    return computed_once(project(research.where("kind = 'alias'"), **sides), *sides).dropna().distinct()
+
+
+def alias_candidates(rejected: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The ``refusals`` per pair of company and mail domain that is no known alias.
+
+    ``companies_sharing`` counts the companies with refusals at that mail domain. A second domain of the
+    company itself tends to have one, whereas a free-mail host has very many.
+    """
+    pair = ["company_domain", "email_domain"]
+    pairs = aggregate(rejected.dropna(subset=pair), pair, refusals="count(*)")
+    sharing = aggregate(pairs, ["email_domain"], companies_sharing="count(*)")
+    unknown = lookup(pairs.join(aliases, pair, "left_anti"), sharing, ["email_domain"])
+    return project(unknown, *pair, "refusals", "companies_sharing")
 
 
 def check_emails(results: DataFrame, aliases: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -145,6 +168,11 @@ def gap_companies(leads: DataFrame) -> DataFrame:
     return companies.where("_emails = 0").drop("_emails")
 
 
+def dead_ends(leads: DataFrame) -> DataFrame:
+    """The ``gap_companies`` that have nobody else to try."""
+    return gap_companies(leads).where("alternate_count = 0").drop("alternate_count")
+
+
 def gap_contacts(leads: DataFrame, gaps: DataFrame) -> DataFrame:
     """All rows of the given ``gap_companies``."""
     return lookup(leads.where("email IS NULL"), gaps.select("domain"), ["domain"], "left_semi")

@@ -53,9 +53,13 @@ def second_pass(run: Run) -> DataFrame:
     return recovery.check_second_pass(run.table("found_people"), _aliases(run), run.suffixes)
 
 
+def _after_first_pass(run: Run, leads: DataFrame) -> DataFrame:
+    return recovery.merge_primary_emails(leads, first_pass(run, leads))
+
+
 def both_passes(run: Run, leads: DataFrame) -> list[DataFrame]:
     """The leads with the first pass merged in, and the checked second pass, both computed once."""
-    merged, results = recovery.merge_primary_emails(leads, first_pass(run, leads)), second_pass(run)
+    merged, results = _after_first_pass(run, leads), second_pass(run)
     return run.together(lambda: materialize(merged), lambda: materialize(results))
 
 
@@ -100,24 +104,24 @@ def gap_alternates_export(
     gaps = _scored_gaps(run)
     alternates = project(gaps.where("NOT is_primary_contact"), "ord", *ALTERNATE_COLUMNS)
     by_company = sort(alternates, ["company_name", "domain", "ord"])
-    dead_ends = recovery.gap_companies(gaps).where("alternate_count = 0")
     run.together(
         lambda: run.warehouse.export("gap_alternates", by_company, ALTERNATE_COLUMNS, bom=False),
-        lambda: run.report("gaps_without_alternates", dead_ends),
+        lambda: run.report("gaps_without_alternates", recovery.dead_ends(gaps)),
     )
     return alternates
 
 
-def gap_alternate_lists(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def gap_alternate_lists(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show for each company without an email after the first pass who else could be tried."""
     run = Run(spark, input_dir, settings=settings)
-    leads = fresh_leads(run)
-    merged = recovery.merge_primary_emails(leads, first_pass(run, leads))
-    columns = ("ord", "domain", "company_name", "contact_name", "contact_title", "email")
-    merged = materialize(project(merged, *columns, "is_primary_contact"))
-    return recovery.alternate_lists(merged)
+    columns = ("ord", "domain", "company_name", "contact_name", "contact_title", "email", "is_primary_contact")
+    return recovery.alternate_lists(materialize(project(_after_first_pass(run, fresh_leads(run)), *columns)))
+
+
+def gaps_without_alternates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the companies that have no email after the first pass and nobody else to try."""
+    run = Run(spark, input_dir, settings=settings)
+    return recovery.dead_ends(_after_first_pass(run, fresh_leads(run)))
 
 
 def retry_worklist(
@@ -133,6 +137,12 @@ def retry_worklist(
     return project(worklist, *WORKLIST_COLUMNS)
 
 
+def first_pass_email_checks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check each lead company's first-pass email, with both root domains, without merging anything."""
+    run = Run(spark, input_dir)
+    return project(first_pass(run, fresh_leads(run)), "domain", "email", "email_domain", "company_domain", "outcome")
+
+
 def recovered_email_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check second-pass emails against the company's domain and its known aliases."""
     return project(second_pass(Run(spark, input_dir)), *_CHECKED)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from leadmill.frames import project, union
 from leadmill.functions.text import blank_to_null
 from leadmill.functions.urls import company_key, person_key
-from leadmill.operators import companies, emails, people, recovery, reports, research, scoring
+from leadmill.operators import companies, directory, emails, people, recovery, reports, research, scoring
 from leadmill.operators.leads import accounts
 from leadmill.operators.posts import POST_URL
 from leadmill.plans.companies import pool, screened, survivors
 from leadmill.plans.exports import scored_leads
 from leadmill.plans.leads import fresh_leads, look_up, stored_leads
 from leadmill.plans.people import classified_people
-from leadmill.plans.recovery import both_passes
+from leadmill.plans.recovery import both_passes, first_pass, second_pass
 from leadmill.plans.run import Run
 from leadmill.plans.signals import with_signals
 from leadmill.runtime import materialize
@@ -61,6 +61,12 @@ def company_crosstab(
     return reports.crosstab(master, "company_type", "country", settings.customer.countries)
 
 
+def directory_crosstab(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count scraped agencies in the target markets by category and country, to spot thin segments."""
+    agencies = directory.in_markets(Run(spark, input_dir).table("directory_raw"))
+    return reports.crosstab(agencies, "category", "country", settings.customer.countries)
+
+
 def value_distribution(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -107,6 +113,14 @@ def email_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEF
     ])
 
 
+def alias_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count refused emails by company and mail domain, to show which mail aliases are worth researching."""
+    run = Run(spark, input_dir)
+    looked_up = look_up(run, run.table("contacts"))
+    rejected = reports.rejected_emails(looked_up, first_pass(run, fresh_leads(run)), second_pass(run))
+    return recovery.alias_candidates(materialize(rejected), recovery.alias_steps(run.table("web_research")))
+
+
 def signal_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count lead companies per buying signal and tier."""
     run = Run(spark, input_dir, settings=settings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import aggregate, derive, lookup, project, union
+from leadmill.frames import aggregate, computed_once, derive, lookup, project, union
 from leadmill.functions.text import clean
 from leadmill.operators import cards, directory
 from leadmill.plans.captures import extract_pages, set_aside_captures
@@ -33,7 +33,7 @@ def stream_registry_ingest(
     rows = stream(run, "registry_raw")
     keyed = derive(rows, record_key=f"coalesce({clean('source_url')}, {clean('company_name')})")
     firsts = aggregate(
-        keyed.where("record_key IS NOT NULL"),
+        computed_once(keyed, "record_key").where("record_key IS NOT NULL"),
         ["record_key"],
         first=f"min_by(struct({', '.join(rows.columns)}), ord)",
     )
