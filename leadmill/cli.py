@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -52,11 +53,13 @@ def _settings(file: Path | None, as_of: date | None) -> Settings:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line and print the first rows of its result."""
+    """Run the job named on the command line, log the folders that it writes and print the first rows of its result."""
     options = vars(_parser().parse_args(argv))
     job, shown, save_to = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
     if "settings" in options:
         options["settings"] = _settings(options["settings"], options.pop("as_of"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("leadmill").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, **options)
     if save_to:

@@ -86,9 +86,7 @@ def sort(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def top_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, name: str
-) -> DataFrame:
+def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, name: str) -> DataFrame:
     """Keep the first few rows of each key, numbered from 1 in column ``name``.
 
     Spark plans this filter as a partial ``WindowGroupLimit``: each task passes at most ``limit``
@@ -126,9 +124,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table, ["_route", *keys], how).drop("_route")
 
 
-def number_rows(
-    df: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 without gaps, overall or within groups of non-null columns.
 
     A window would send a whole group to one task. Here the rows are range-sorted, which spreads a

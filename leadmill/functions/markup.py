@@ -45,6 +45,7 @@ _TOKEN = re.compile(
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*)({_TAG_REST})")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.ASCII)
 _ENTITY = re.compile(r"&#?\w+;")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # From the HTML standard: elements without content, the open elements that a start tag ends, and
 # those that stop the search for such an element.
@@ -89,8 +90,13 @@ class Token:
     text: str = ""
 
 
+def _decoded(text: str) -> str:
+    """Entities decoded. Python refuses numbers of thousands of digits, so those are shortened first."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _readable(text: str) -> str:
-    return " ".join((unescape(text) if "&" in text else text).split())
+    return " ".join((_decoded(text) if "&" in text else text).split())
 
 
 def _joined(texts: list[str]) -> str:
@@ -102,7 +108,7 @@ def _attribute_value(written: str) -> str:
     value = written[1:-1] if written.startswith(('"', "'")) else written
     if value.count("&") == value.count("&amp;"):
         return value.replace("&amp;", "&")
-    return _ENTITY.sub(lambda entity: unescape(entity[0]), value)
+    return _ENTITY.sub(lambda entity: _decoded(entity[0]), value)
 
 
 def _read_token(selection: Selection, written: str) -> Token:

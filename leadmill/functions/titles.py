@@ -33,9 +33,7 @@ DISCOVERY_LADDER: Ladder = (
 
 # For qualification and scoring.
 QUALIFY_LADDER: Ladder = (
-    (SALES_LEADER, Terms(
-        (*_LEADER_TERMS, "chief sales", "head of revenue", "vp revenue", "vp of revenue")
-    )),
+    (SALES_LEADER, Terms((*_LEADER_TERMS, "chief sales", "head of revenue", "vp revenue", "vp of revenue"))),
     (SALES_GROWTH, Terms((
         "revops", "revenue operations", "sales manager", "business development",
         "account executive", "sdr", "bdr", "sales development", "head of growth", "vp growth",
@@ -54,9 +52,7 @@ RECOVERY_LADDER: Ladder = (
         ),
         words=("cro",),
     )),
-    (SALES_GROWTH, Terms(
-        ("sales", "growth", "business development", "revenue"), words=("bdr", "sdr")
-    )),
+    (SALES_GROWTH, Terms(("sales", "growth", "business development", "revenue"), words=("bdr", "sdr"))),
 )
 
 

@@ -65,9 +65,7 @@ def _form_decoded(text: str) -> str:
 def redirect_target(href: str, own_host: str) -> str:
     """The first off-site destination in a tracker link. Trackers encode it up to twice."""
     query = f"regexp_extract({href}, '^[^?#]*+[?]([^#]*+)', 1)"
-    values = ", ".join(
-        extract(query, f"(?:^|&){re.escape(name)}=([^&]+)") for name in REDIRECT_PARAMETERS
-    )
+    values = ", ".join(extract(query, f"(?:^|&){re.escape(name)}=([^&]+)") for name in REDIRECT_PARAMETERS)
     decoded = trim(_form_decoded(f"replace({_form_decoded('encoded')}, '+', '%2B')"))
     targets = f"transform(array({values}), encoded -> {decoded})"
     urls = f"transform({targets}, target -> {absolute('target', 'https://')})"

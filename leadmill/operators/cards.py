@@ -42,7 +42,7 @@ TAGLINE_LENGTH = 300
 ADDRESS_ENDINGS = ("Year founded", "Founded", "Languages", "Locations", "Timezones")
 ADDRESS_LENGTHS = (8, 120)
 
-_REVIEWS = f"([0-9]++) (?i:reviews?){WORD_END}"
+_REVIEWS = f"(?<![0-9])([0-9]++) (?i:reviews?){WORD_END}"
 _RATED_REVIEWS = rf"([0-5](?:\.[0-9])?) {_REVIEWS}"
 
 

@@ -82,9 +82,7 @@ def _conform(raw: DataFrame, source: str, source_rank: int, /, **special: str) -
     )
 
 
-def conform_companies(
-    registry: DataFrame, directory: DataFrame, categories: Sequence[Category]
-) -> DataFrame:
+def conform_companies(registry: DataFrame, directory: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """Stack both sources in one trimmed, typed layout in which blank text is null."""
     agency_types = {category.name: category.company_type for category in categories}
     registry = _conform(
@@ -156,9 +154,7 @@ def sightings(kept: DataFrame) -> DataFrame:
 
 def add_duplicate_notes(survivors: DataFrame, all_sightings: DataFrame) -> DataFrame:
     """Add ``duplicate_count`` and ``notes``, which list the domain's other rows in order."""
-    listed = join_in_order(
-        all_sightings, "domain", "note", _NOTE_SEPARATOR, ["source_rank"], ["item_no"]
-    )
+    listed = join_in_order(all_sightings, "domain", "note", _NOTE_SEPARATOR, ["source_rank"], ["item_no"])
     # The survivor is its domain's first sighting, so its own entry is cut off the front.
     others = f"substr(text, length({_DUPLICATE_NOTE}) + {len(_NOTE_SEPARATOR) + 1})"
     return derive(

@@ -16,6 +16,7 @@ from leadmill.frames import (
     lookup,
     number_rows,
     project,
+    sort,
 )
 from leadmill.functions.geo import market
 from leadmill.functions.sql import mapped
@@ -26,9 +27,7 @@ from leadmill.schemas import SCHEMAS
 from leadmill.settings import Category
 
 
-def directory_records(
-    cards: DataFrame, profiles: DataFrame, categories: Sequence[Category]
-) -> DataFrame:
+def directory_records(cards: DataFrame, profiles: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """Each agency's first card on a categorised page, in the raw directory layout."""
     tagged = tag_listing_pages(cards, categories).where("category IS NOT NULL")
     firsts = resolve_websites(first_per_key(tagged, ["source_url"], ["ord"]), profiles)
@@ -44,9 +43,7 @@ def is_pending(force: bool = False) -> str:
 
 def enrich_directory(directory: DataFrame, profiles: DataFrame, force: bool = False) -> DataFrame:
     """Give pending rows all six fields of their latest profile page, and add an ``outcome``."""
-    pages = project(
-        latest_profiles(profiles), _wanted="source_url", _page=f"struct({', '.join(PROFILE_FIELDS)})"
-    )
+    pages = project(latest_profiles(profiles), _wanted="source_url", _page=f"struct({', '.join(PROFILE_FIELDS)})")
     rows = derive(directory, _wanted=f"if({is_pending(force)}, source_url, NULL)")
     return amend(
         lookup(rows, pages, ["_wanted"]),
@@ -96,9 +93,7 @@ def quota_sample(directory: DataFrame, categories: Sequence[Category]) -> DataFr
     return amend(taken, pick_no="int(pick_no)")
 
 
-def plan_top_up(
-    directory: DataFrame, captured: DataFrame, categories: Sequence[Category]
-) -> DataFrame:
+def plan_top_up(directory: DataFrame, captured: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """The captured agencies that the directory lacks, ``taken`` as far as the targets allow."""
     known = directory.select("source_url").distinct()
     fresh = captured.where("hq_country IS NOT NULL").join(known, "source_url", "left_anti")
@@ -114,8 +109,8 @@ def plan_top_up(
 
 
 def append_agencies(directory: DataFrame, agencies: DataFrame) -> DataFrame:
-    """The directory followed by captured agencies, which continue its ``ord``."""
-    numbered = number_rows(agencies, ["ord", "card_no"], "_place").withColumn(
-        "_last", aggregate(directory, last="coalesce(max(ord), 0)").scalar()
-    )
-    return directory.union(project(amend(numbered, ord="_last + _place"), *directory.columns))
+    """The directory followed by captured agencies, which continue its ``ord``, with gaps."""
+    last = aggregate(directory, last="coalesce(max(ord), 0)").scalar()
+    ordered = sort(agencies, ["ord", "card_no"]).withColumn("_last", last)
+    numbered = amend(ordered, ord="_last + 1 + monotonically_increasing_id()")
+    return directory.union(project(numbered, *directory.columns))

@@ -56,9 +56,7 @@ class SuffixList:
             domain = f"substring_index({name_host}, '.', -{depth} - 1)"
             suffix = f"substring_index({name_host}, '.', -{depth})"
             columns[depth] = case(branches, otherwise="int(NULL)")
-            columns[name] = (
-                f"if({domain} <> {suffix} AND NOT startswith({domain}, '.'), {domain}, NULL)"
-            )
+            columns[name] = f"if({domain} <> {suffix} AND NOT startswith({domain}, '.'), {domain}, NULL)"
         helpers = ["host", "depth", *(f"rule{number}" for number in range(len(self._shapes)))]
         df = derive(df, **columns).drop(*(f"_{name}_{part}" for name in addresses for part in helpers))
         return computed_once(df, *addresses)

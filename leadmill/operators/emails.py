@@ -101,9 +101,7 @@ def lookup_outcomes(looked_up: DataFrame) -> DataFrame:
 
 def employer_moves(looked_up: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per domain at which rejected addresses lie: how many contacts went there, and from where."""
-    flows = aggregate(
-        looked_up.where("other_domain IS NOT NULL"), ["other_domain", "domain"], movers="count(*)"
-    )
+    flows = aggregate(looked_up.where("other_domain IS NOT NULL"), ["other_domain", "domain"], movers="count(*)")
     moves = aggregate(
         flows,
         ["other_domain"],

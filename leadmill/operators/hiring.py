@@ -36,9 +36,7 @@ def recent_adverts(adverts: DataFrame, rules: SignalRules, *as_of: date) -> Data
         url=blank_to_null("url"),
         company_key=company_key("company_url"),
     )
-    return computed_once(wanted, "posted_day", "company_key").dropna(
-        subset=["posted_day", "company_key"]
-    )
+    return computed_once(wanted, "posted_day", "company_key").dropna(subset=["posted_day", "company_key"])
 
 
 def match_adverts(recent: DataFrame, owners: DataFrame) -> DataFrame:
@@ -101,9 +99,7 @@ def day_array(days: Sequence[date]) -> str:
     return f"array({literals(sorted(set(days)))})"
 
 
-def hiring_history(
-    adverts: DataFrame, owners: DataFrame, rules: SignalRules, days: Sequence[date]
-) -> DataFrame:
+def hiring_history(adverts: DataFrame, owners: DataFrame, rules: SignalRules, days: Sequence[date]) -> DataFrame:
     """The feed's signal as it stood on each day, from one pass over the adverts.
 
     An advert counts only from the day that it landed, so late deliveries do not rewrite the past.

@@ -48,9 +48,7 @@ def cluster_companies(companies: DataFrame) -> DataFrame:
     Only domains that share a page with another domain enter the graph, so its size follows the
     number of rebrands rather than the number of rows.
     """
-    rows = materialize(
-        project(companies, "source", "source_rank", "ord", "domain", page=company_key("linkedin_url"))
-    )
+    rows = materialize(project(companies, "source", "source_rank", "ord", "domain", page=company_key("linkedin_url")))
     pairs = project(rows, "page", "domain").dropna().distinct()
     anchors = aggregate(pairs, ["page"], anchor="min(domain)")
     links = lookup(pairs, anchors, ["page"]).where("domain > anchor")
@@ -60,9 +58,7 @@ def cluster_companies(companies: DataFrame) -> DataFrame:
     # No domain contains a slash, so these labels cannot collide.
     cluster = "coalesce(root, node, concat('page/', page), concat(source, '/', ord))"
     rows = project(lookup(rows, roots, ["node"]), "source", "source_rank", "ord", cluster=cluster)
-    clusters = aggregate(
-        rows, ["cluster"], head="min(struct(source_rank, ord, source))", cluster_size="count(*)"
-    )
+    clusters = aggregate(rows, ["cluster"], head="min(struct(source_rank, ord, source))", cluster_size="count(*)")
     return project(
         lookup(rows, clusters, ["cluster"]),
         "source",

@@ -117,6 +117,4 @@ def post_targets(leads: DataFrame, sites: Sites) -> DataFrame:
 def tenure_targets(leads: DataFrame, sites: Sites, titles: TitleRules) -> DataFrame:
     """The profiles whose time in role is watched: listed sales leaders, once per person key."""
     leaders = leads.where(f"origin = 'contacts' AND {mentions('contact_title', titles.leader)}")
-    return _last_per_profile(
-        first_per_key(_with_profile(leaders, sites), ["contact_linkedin_url"], ["ord"])
-    )
+    return _last_per_profile(first_per_key(_with_profile(leaders, sites), ["contact_linkedin_url"], ["ord"]))

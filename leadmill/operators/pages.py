@@ -20,9 +20,7 @@ cloudpickle.register_pickle_by_value(markup)
 
 # What a bot check says in place of the page, in its title or near the top of its body.
 INTERSTITIAL_TITLES = Terms(("just a moment", "attention required", "checking your browser"))
-INTERSTITIAL_OPENINGS = Terms(
-    ("checking your browser", "verify you are human", "needs to review the security")
-)
+INTERSTITIAL_OPENINGS = Terms(("checking your browser", "verify you are human", "needs to review the security"))
 OPENING_LENGTH = 600
 
 # The markup of the registry's result grid and of the directory's agency cards.
@@ -74,7 +72,7 @@ def read_pages(captures: DataFrame) -> DataFrame:
 
     Filter the captures first: no predicate is pushed through the Python step.
     """
-    pages = project(html_captures(captures), "ord", "url", "fetched_at", "body")
+    pages = project(html_captures(captures), "ord", "url", "fetched_at", body="make_valid_utf8(body)")
     pages = pages.mapInArrow(
         partial(markup.outline_batches, column="body", selection=_SELECTION),
         f"ord bigint, url string, fetched_at timestamp_ntz, body string, {markup.OUTLINE_SCHEMA}",

@@ -119,9 +119,7 @@ def role_tenure(validated: DataFrame, titles: TitleRules, as_of: date) -> DataFr
     """
     query = "_members['originalQuery']"
     addresses = (member(query, "url"), member(query, "publicIdentifier"), "_members['linkedinUrl']")
-    address = first_where(
-        f"array({', '.join(map(string_value, addresses))})", f"address -> {is_filled('address')}"
-    )
+    address = first_where(f"array({', '.join(map(string_value, addresses))})", f"address -> {is_filled('address')}")
     is_leader = mentions(string_value(member("entry", "position")), titles.leader)
     first_leading = first_where("_positions", f"entry -> {is_leader}")
     profiles = derive(

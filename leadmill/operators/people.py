@@ -12,6 +12,9 @@ from leadmill.operators.domains import SuffixList
 from leadmill.schemas import SCHEMAS
 from leadmill.settings import PeopleSearch
 
+# What both sources say about a person.
+SHARED_COLUMNS = ("ord", "domain", "full_name", "title", "linkedin_url")
+
 # What a person inherits from their company in the pool.
 COMPANY_DETAILS = (
     "company_name", "linkedin_url", "website", "company_type", "country", "hq_city", "hq_region",
@@ -53,9 +56,7 @@ def flatten_searches(searches: DataFrame, titles: TitleRules) -> DataFrame:
         full_name=f"coalesce({clean('person.full_name')}, {name_in_parts})",
         title=clean(_title_at_searched_company("person")),
         linkedin_url=clean("person.linkedin_url"),
-        location=join_present(
-            ", ", clean("person.location.city"), clean("person.location.country_code")
-        ),
+        location=join_present(", ", clean("person.location.city"), clean("person.location.country_code")),
         seniority_rank=seniority_rank("title", titles.discovery),
     )
 
@@ -92,16 +93,14 @@ def at_companies(people: DataFrame, companies: DataFrame) -> DataFrame:
 
 def stack_people(feed: DataFrame, export: DataFrame) -> DataFrame:
     """Both sources in one layout, tagged by ``source``. The export's own emails are left behind."""
-    shared = ("ord", "domain", "full_name", "title", "linkedin_url AS person_linkedin_url")
-    return union([
-        project(feed, *shared, "person_no", "company_name", source="'feed'"),
-        project(export, *shared, person_no="1", source="'export'"),
+    stacked = union([
+        project(feed, *SHARED_COLUMNS, "person_no", "company_name", source="'feed'"),
+        project(export, *SHARED_COLUMNS, person_no="1", source="'export'"),
     ])
+    return stacked.withColumnRenamed("linkedin_url", "person_linkedin_url")
 
 
-def search_candidates(
-    feed: DataFrame, items: DataFrame, pool: DataFrame, search: PeopleSearch
-) -> DataFrame:
+def search_candidates(feed: DataFrame, items: DataFrame, pool: DataFrame, search: PeopleSearch) -> DataFrame:
     """The people in bulk data whom the decision-maker search asks each provider for."""
     feed = feed.where(is_in("job_level", search.feed_levels))
     items = items.where(
@@ -127,9 +126,7 @@ def classify_people(feed: DataFrame, export: DataFrame, titles: TitleRules) -> D
 def qualify_people(classified: DataFrame, pool: DataFrame) -> DataFrame:
     """Add ``company_qualified`` (anyone there is in sales) and the company's profile, if pooled."""
     profiles = project(pool, "domain", "company_no", "company_id", *COMPANY_DETAILS)
-    profiles = profiles.withColumnsRenamed(
-        {"linkedin_url": "company_linkedin_url", "company_name": "_pool_name"}
-    )
+    profiles = profiles.withColumnsRenamed({"linkedin_url": "company_linkedin_url", "company_name": "_pool_name"})
     companies = aggregate(classified, ["domain"], company_qualified="bool_or(is_sales)")
     people = lookup(classified, companies.join(profiles, "domain", "left"), ["domain"])
     return amend(people, company_name="coalesce(company_name, _pool_name)").drop("_pool_name")

@@ -61,9 +61,7 @@ def check_emails(results: DataFrame, aliases: DataFrame, suffixes: SuffixList) -
     return amend(rows, outcome=outcome, email=f"if({belongs}, {clean('email')}, NULL)").drop("_alias")
 
 
-def check_first_pass(
-    found: DataFrame, companies: DataFrame, aliases: DataFrame, suffixes: SuffixList
-) -> DataFrame:
+def check_first_pass(found: DataFrame, companies: DataFrame, aliases: DataFrame, suffixes: SuffixList) -> DataFrame:
     """Per account with a first-pass result: its latest one, checked against the account's domain."""
     results = by_domain(latest_by_name(found, "round1", email="email"), companies)
     checked = check_emails(results, aliases, suffixes)
@@ -207,9 +205,7 @@ def retry_worklist(gaps: DataFrame, found: DataFrame) -> DataFrame:
     return amend(worklist, email_status="if(email IS NULL, 'needs_waterfall', email_status)")
 
 
-def expansion_contacts(
-    pool: DataFrame, contacts: DataFrame, found: DataFrame, suffixes: SuffixList
-) -> DataFrame:
+def expansion_contacts(pool: DataFrame, contacts: DataFrame, found: DataFrame, suffixes: SuffixList) -> DataFrame:
     """The pool companies without a contact, each with its last researched founder, if any."""
     researched = project(
         found.where("kind = 'founder'"),

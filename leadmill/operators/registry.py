@@ -9,7 +9,7 @@ from leadmill.functions import csv_text, urls
 from leadmill.functions.geo import registry_location
 from leadmill.functions.numbers import year_in
 from leadmill.functions.sql import coalesce, first_present, first_where, is_in, literal, struct
-from leadmill.functions.text import clean, extract, matches, pieces, substitute, trim
+from leadmill.functions.text import clean, extract, matches, pieces, substitute
 from leadmill.operators.pages import GRID_CELL, GRID_ROW, inside, is_link
 from leadmill.schemas import SCHEMAS
 from leadmill.settings import Sites
@@ -101,9 +101,7 @@ def grid_rows(pages: DataFrame, sites: Sites) -> DataFrame:
     descriptions = f"filter(_filled, c -> {is_in('c.id', GRID_DESCRIPTION_CELLS)}).value"
     longer = "(best, next) -> if(length(next) <= length(best), best, next)"
 
-    rows = project(
-        computed_once(pages, "grid"), "ord", "fetched_at", "posexplode(grid) AS (position, cells)"
-    )
+    rows = project(computed_once(pages, "grid"), "ord", "fetched_at", "posexplode(grid) AS (position, cells)")
     rows = derive(
         rows,
         _filled="filter(cells, c -> c.value IS NOT NULL)",
@@ -128,9 +126,7 @@ def grid_rows(pages: DataFrame, sites: Sites) -> DataFrame:
 
 def _in_registry_layout(rows: DataFrame, *extra: str) -> DataFrame:
     """Split ``location`` and stamp the fetch time. ``ord`` and ``row_no`` locate the row."""
-    rows = derive(
-        rows, scraped_at="fetched_at", _parts=pieces("location", ","), **registry_location("_parts")
-    )
+    rows = derive(rows, scraped_at="fetched_at", _parts=pieces("location", ","), **registry_location("_parts"))
     return in_layout(rows, SCHEMAS["registry_raw"], "row_no", *extra)
 
 
@@ -140,9 +136,7 @@ def grid_records(rows: DataFrame) -> DataFrame:
     return _in_registry_layout(first_per_key(keyed, ["record_key"], ["ord", "row_no"]), "record_key")
 
 
-def export_files(
-    captures: DataFrame, file_name: str | None = None, latest_only: bool = False
-) -> DataFrame:
+def export_files(captures: DataFrame, file_name: str | None = None, latest_only: bool = False) -> DataFrame:
     """The CSV captures: all of them, those with one file name, or only the last by file name."""
     name = "substring_index(regexp_extract(url, '^[^?#]*', 0), '/', -1)"
     files = derive(captures.where("content_type = 'text/csv'"), file_name=name)
@@ -151,8 +145,11 @@ def export_files(
     return sort(files, ["file_name DESC", "ord DESC"]).limit(1) if latest_only else files
 
 
-def import_exports(files: DataFrame, sites: Sites) -> DataFrame:
-    """The records of CSV export files in the raw registry layout, resolving headers per file."""
+def _column_places(link: str) -> dict[str, str]:
+    """Per column, its place from 1 among a file's ``_headers``, or null.
+
+    If no header names the URL column, it is the leftmost with a registry link in the first ``_records``.
+    """
 
     def place(array: str, value: str) -> str:
         return f"nullif(int(array_position({array}, {value})), 0)"
@@ -160,37 +157,34 @@ def import_exports(files: DataFrame, sites: Sites) -> DataFrame:
     def leftmost(array: str, test: str) -> str:
         return place(f"transform({array}, item -> {test})", "true")
 
-    link = f"{sites.registry}{_ORGANIZATION_PATH}"
     names_url = "contains(item, 'url') AND (contains(item, 'organization') OR contains(item, 'cb'))"
     holds_link = leftmost(csv_text.raw_fields("record"), f"contains(item, {literal(link)})")
+    probed = f"array_min(transform(slice(_records, 2, {URL_PROBE_RECORDS}), record -> {holds_link}))"
     places = {
         name: coalesce(place("_headers", literal(header)) for header in headers)
         for name, headers in EXPORT_HEADERS.items()
     }
-    places["source_url"] = coalesce([
-        leftmost("_headers", names_url),
-        f"array_min(transform(slice(_records, 2, {URL_PROBE_RECORDS}), record -> {holds_link}))",
-    ])
+    return places | {"source_url": coalesce([leftmost("_headers", names_url), probed])}
+
+
+def import_exports(files: DataFrame, sites: Sites) -> DataFrame:
+    """The records of CSV export files in the raw registry layout, resolving headers once per file."""
+    link = f"{sites.registry}{_ORGANIZATION_PATH}"
+    places = _column_places(link)
+    value = clean(csv_text.unquoted("field"))
 
-    header = f"lower({trim(csv_text.unquoted('field'))})"
     files = project(files, "ord", "fetched_at", _records=csv_text.records("body"))
     files = derive(
         computed_once(files, "_records"),
-        _headers=f"transform({csv_text.raw_fields('get(_records, 0)')}, field -> {header})",
+        _headers=f"transform({csv_text.raw_fields('get(_records, 0)')}, field -> lower({value}))",
         _places=f"array({', '.join(places.values())})",
     )
-    records = project(
-        files, "ord", "fetched_at", "_places", "posexplode(_records) AS (row_no, record)"
-    ).where("row_no > 0")
-    picked = "transform(_places, place -> try_element_at(_fields, place))"
+    records = project(files, "ord", "fetched_at", "_places", "posexplode(_records) AS (row_no, record)")
+    records = computed_once(derive(records.where("row_no > 0"), _fields=csv_text.raw_fields("record")), "_fields")
     records = derive(
-        computed_once(derive(records, _fields=csv_text.raw_fields("record")), "_fields"),
-        _values=f"transform({picked}, field -> {clean(csv_text.unquoted('field'))})",
-    )
-    records = derive(records, **{name: f"_values[{at}]" for at, name in enumerate(places)})
-    records = amend(
         records,
-        founded_year=year_in("founded_year"),
-        source_url=urls.absolute("source_url", f"https://www.{link}"),
+        _values=f"transform(transform(_places, place -> try_element_at(_fields, place)), field -> {value})",
+        **{name: f"_values[{at}]" for at, name in enumerate(places)},
     )
-    return _in_registry_layout(records)
+    source_url = urls.absolute("source_url", f"https://www.{link}")
+    return _in_registry_layout(amend(records, founded_year=year_in("founded_year"), source_url=source_url))

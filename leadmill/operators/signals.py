@@ -34,9 +34,7 @@ class Signal:
         return (self.flag, *self.details)
 
 
-HIRING = Signal(
-    "hiring", "hiring_signal", ("hiring_job_title", "hiring_job_url", "hiring_date", "hiring_source")
-)
+HIRING = Signal("hiring", "hiring_signal", ("hiring_job_title", "hiring_job_url", "hiring_date", "hiring_source"))
 POST = Signal(
     "post",
     "linkedin_post_signal",
@@ -118,9 +116,7 @@ def tech_stacks(research: DataFrame, companies: DataFrame, rules: SignalRules) -
         "tools",
         tech_stack_tools=blank_to_null("tools"),
         _tools=pieces("lower(tools)", ",/"),
-        tech_stack_tier=case(
-            [(uses(rules.sequencer_tools), "'HIGH'"), (uses(rules.crm_tools), "'MED'")]
-        ),
+        tech_stack_tier=case([(uses(rules.sequencer_tools), "'HIGH'"), (uses(rules.crm_tools), "'MED'")]),
     )
     return by_domain(findings.drop("_tools"), companies)
 

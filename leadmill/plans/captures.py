@@ -100,18 +100,14 @@ def capture_triage(spark: SparkSession, input_dir: str, output_dir: str | None =
     return project(triaged, "ord", "url", "status")
 
 
-def listing_page_tags(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def listing_page_tags(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the agency category and the country of every stored page from its URL."""
     captures = pages.html_captures(Run(spark, input_dir).table("site_captures"))
     tagged = pages.tag_listing_pages(captures, settings.categories)
     return project(tagged, "ord", "url", "category", country="page_country")
 
 
-def registry_grid_rows(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def registry_grid_rows(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Extract every company row from the stored registry result pages, repeats included."""
     captures = registry.may_hold_grid(Run(spark, input_dir).inputs.spread("site_captures"))
     rows = registry.grid_rows(registry.find_grids(pages.read_pages(captures)), settings.sites)
@@ -128,9 +124,7 @@ def registry_grid_ingest(
     """
     run = Run(spark, input_dir, output_dir, settings)
     extracted = extracted_pages(run, "registry")
-    stored, _ = run.together(
-        lambda: ingest_grids(run, extracted), lambda: set_aside_captures(run, extracted)
-    )
+    stored, _ = run.together(lambda: ingest_grids(run, extracted), lambda: set_aside_captures(run, extracted))
     location = ("hq_city", "hq_region", "hq_country")
     return project(stored, "record_key", *_REGISTRY_LINKS, *location, *_REGISTRY_DETAILS, "scraped_at")
 
@@ -172,9 +166,7 @@ def listing_cards(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return project(found.where("has_card_elements"), *_CARD)
 
 
-def listing_cards_fallback(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def listing_cards_fallback(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recover agency cards around the profile links of listing pages that have no card elements."""
     found = _cards(Run(spark, input_dir, settings=settings))
     return project(found.where("NOT has_card_elements"), *_CARD)
@@ -192,9 +184,7 @@ def card_websites(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return project(resolved, "ord", "slug", "website", "found_by")
 
 
-def profile_page_fields(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def profile_page_fields(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Extract social links, founding year and street address from agency profile pages."""
     profiles = _profiles(Run(spark, input_dir, settings=settings))
     return project(profiles, "ord", "url", *cards.PROFILE_FIELDS)
@@ -210,9 +200,7 @@ def directory_listing_ingest(
     """
     run = Run(spark, input_dir, output_dir, settings)
     extracted = extracted_pages(run, "directory")
-    stored, _ = run.together(
-        lambda: ingest_listings(run, extracted), lambda: set_aside_captures(run, extracted)
-    )
+    stored, _ = run.together(lambda: ingest_listings(run, extracted), lambda: set_aside_captures(run, extracted))
     run.report("agencies_by_segment", reports.counts(stored, "category", "hq_country"))
     return project(stored, *_LISTED)
 
@@ -239,9 +227,7 @@ def directory_profile_enrich(
     return project(enriched, "ord", "source_url", "outcome", *cards.PROFILE_FIELDS)
 
 
-def directory_quota_sample(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def directory_quota_sample(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cut the directory to each category's target, spread evenly so that no country dominates."""
     agencies = Run(spark, input_dir).table("directory_raw")
     sample = directory.quota_sample(agencies, settings.categories)

@@ -81,9 +81,7 @@ def root_domains(spark: SparkSession, input_dir: str) -> DataFrame:
     return project(rooted, "source", "ord", "domain")
 
 
-def conformed_companies(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def conformed_companies(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stack the registry and the directory in one trimmed, typed layout."""
     rows = conformed(Run(spark, input_dir, settings=settings))
     return project(rows, "source", "ord", *companies.DETAIL_COLUMNS)

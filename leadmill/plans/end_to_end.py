@@ -7,6 +7,7 @@ was stopped resumes after its last finished stage, and new input redoes only wha
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,11 @@ from leadmill.operators.leads import accounts, build_leads
 from leadmill.plans.companies import COMPANY_INPUTS, master_of, screened
 from leadmill.plans.exports import export_all_contacts, export_consolidated
 from leadmill.plans.leads import look_up
-from leadmill.plans.people import PEOPLE_INPUTS, classified_people, set_aside_payloads
+from leadmill.plans.people import PEOPLE_INPUTS, pool_and_people, set_aside_payloads
 from leadmill.plans.recovery import CONTACT_COLUMNS, first_pass, second_pass
 from leadmill.plans.reports import funnel_of
 from leadmill.plans.run import Run
 from leadmill.plans.signals import SIGNAL_INPUTS, with_signals
-from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
 
 _RAW_INPUTS = (*COMPANY_INPUTS, *PEOPLE_INPUTS)
@@ -50,15 +50,17 @@ class _Sheet(NamedTuple):
 
 
 def _source_contacts(run: Run, screened_rows: DataFrame) -> _Sourced:
-    master = run.stage("company_master", COMPANY_INPUTS, lambda: master_of(run, screened_rows))
-    pool = companies.complete_profiles(master, run.settings.sites)
-    everyone = run.stage(
-        "flow/people",
-        _RAW_INPUTS,
-        lambda: people.qualify_people(materialize(classified_people(run, pool)), pool),
-    )
+    @cache
+    def master() -> DataFrame:
+        return run.stage("company_master", COMPANY_INPUTS, lambda: master_of(run, screened_rows))
+
+    def qualify() -> DataFrame:
+        pool, classified = pool_and_people(run, lambda: companies.complete_profiles(master(), run.settings.sites))
+        return people.qualify_people(classified, pool)
+
+    everyone = run.stage("flow/people", _RAW_INPUTS, qualify)
     contacts = run.stage("flow/contacts", _RAW_INPUTS, lambda: people.select_contacts(everyone))
-    return _Sourced(master, everyone, contacts)
+    return _Sourced(master(), everyone, contacts)
 
 
 def _build_sheet(run: Run, contacts: DataFrame, contact_inputs: Sequence[str]) -> _Sheet:
@@ -88,9 +90,7 @@ def _score_sheet(run: Run, sheet: _Sheet) -> DataFrame:
 
     unmatched = research.unmatched_findings(run.table("web_research"), accounts(leads))
     scored, _, _ = run.together(
-        lambda: run.stage(
-            "flow/scored_leads", (*reads, *SIGNAL_INPUTS, *_RECOVERY_INPUTS), recover_and_score
-        ),
+        lambda: run.stage("flow/scored_leads", (*reads, *SIGNAL_INPUTS, *_RECOVERY_INPUTS), recover_and_score),
         lambda: run.report("rejected_emails", reports.rejected_emails(sheet.looked_up, first, second)),
         lambda: run.report("unmatched_research", unmatched),
     )
@@ -140,9 +140,7 @@ def raw_to_ranked_leads(
     raw = screened(run)
     sourced, _, _ = run.together(
         lambda: _source_contacts(run, raw),
-        lambda: run.stage(
-            "set_aside/companies", COMPANY_INPUTS, lambda: raw.where("reject_reason IS NOT NULL")
-        ),
+        lambda: run.stage("set_aside/companies", COMPANY_INPUTS, lambda: raw.where("reject_reason IS NOT NULL")),
         lambda: set_aside_payloads(run, payloads.validate_payloads(run.table("provider_items"))),
     )
     sheet = _build_sheet(run, sourced.contacts, _RAW_INPUTS)
@@ -150,8 +148,6 @@ def raw_to_ranked_leads(
     ranked, _, _ = run.together(
         lambda: _deliver(run, scored),
         lambda: export_all_contacts(run, scored),
-        lambda: run.report(
-            "funnel", funnel_of(run, raw, sourced.master, sourced.everyone, sheet.looked_up)
-        ),
+        lambda: run.report("funnel", funnel_of(run, raw, sourced.master, sourced.everyone, sheet.looked_up)),
     )
     return ranked

@@ -55,9 +55,7 @@ def scored_leads(run: Run) -> DataFrame:
     return scoring.score_leads(with_signals(run, stored_leads(run)), run.settings.weights)
 
 
-def export_consolidated(
-    run: Run, scored: DataFrame, ties: Sequence[str] = scoring.FIRST_LISTED
-) -> DataFrame:
+def export_consolidated(run: Run, scored: DataFrame, ties: Sequence[str] = scoring.FIRST_LISTED) -> DataFrame:
     """Write the ranked primary contacts and the count per tier, and return the exported rows."""
     ranked = scoring.rank_companies(scored.where("is_primary_contact"), ties)
     rows = project(amend(ranked, lead_score="priority_score"), *CONSOLIDATED_COLUMNS)
@@ -138,9 +136,7 @@ def email_gap_export(
     return project(gaps, *_GAP)
 
 
-def top_accounts(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, size: int = 15
-) -> DataFrame:
+def top_accounts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, size: int = 15) -> DataFrame:
     """Show the hottest accounts by their best-scored contact, primary or not."""
     scored = scored_leads(Run(spark, input_dir, settings=settings))
     return project(scoring.top_accounts(scored, size), *_TOP)

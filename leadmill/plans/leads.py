@@ -60,9 +60,7 @@ def title_seniority(spark: SparkSession, input_dir: str, settings: Settings = DE
     )
 
 
-def title_role_flags(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def title_role_flags(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag which contacts are in sales, are excluded sales VPs, and are worth contacting."""
     contacts = Run(spark, input_dir).table("contacts")
     return project(contacts, "ord", **role_flags("title", settings.titles))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,16 +45,28 @@ def _identified(run: Run, items: DataFrame) -> DataFrame:
     return people.identify_items(fields, run.suffixes)
 
 
-def classified_people(run: Run, companies: DataFrame) -> DataFrame:
-    """Everyone from the feed, and from the export at the companies; one source may be missing."""
+def _both_sources(run: Run) -> tuple[DataFrame, DataFrame]:
+    """The people of the feed and of the export, each without repeats; one source may be missing."""
     searches, items = run.inputs.any_of(*PEOPLE_INPUTS)
-    export = people.at_companies(people.first_items(_identified(run, items)), companies)
-    return people.classify_people(_feed(run, searches), export, run.settings.titles)
+    export = people.first_items(_identified(run, items))
+    return _feed(run, searches), project(export, *people.SHARED_COLUMNS)
 
 
-def payload_validation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def classified_people(run: Run, companies: DataFrame) -> DataFrame:
+    """Everyone from the feed, and from the export at the given companies."""
+    feed, export = _both_sources(run)
+    return people.classify_people(feed, people.at_companies(export, companies), run.settings.titles)
+
+
+def pool_and_people(run: Run, build_pool: Callable[[], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """A pool and its ``classified_people``, computed once. The export is read while the pool is built."""
+    feed, export = _both_sources(run)
+    companies, items = run.together(build_pool, lambda: materialize(export))
+    classified = people.classify_people(feed, people.at_companies(items, companies), run.settings.titles)
+    return companies, materialize(classified)
+
+
+def payload_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate landed provider JSON, describe each item's shape and quarantine what is unreadable.
 
     Writes ``payloads/people``, ``payloads/profiles`` and ``set_aside/payloads``.
@@ -121,15 +133,11 @@ def export_decision_makers(
     return stored
 
 
-def people_search_filter(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def people_search_filter(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Select from bulk people data those whom the search asks for, by level, title and company."""
     run = Run(spark, input_dir, settings=settings)
     searches, items = run.inputs.any_of(*PEOPLE_INPUTS)
-    wanted = people.search_candidates(
-        _feed(run, searches), _identified(run, items), pool(run), settings.search
-    )
+    wanted = people.search_candidates(_feed(run, searches), _identified(run, items), pool(run), settings.search)
     return project(wanted, "source", "ord", "person_no", "domain", "full_name", "title")
 
 
@@ -141,8 +149,8 @@ def qualified_people(
     Writes ``people``: qualified companies first, then by company and seniority.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    companies = numbered_pool(run, *people.COMPANY_DETAILS)
-    everyone = people.qualify_people(materialize(classified_people(run, companies)), companies)
+    companies, classified = pool_and_people(run, lambda: numbered_pool(run, *people.COMPANY_DETAILS))
+    everyone = people.qualify_people(classified, companies)
     ordered = sort(everyone, ["company_qualified DESC", *people.BY_COMPANY])
     return run.warehouse.save("people", project(ordered, *_QUALIFIED))
 
@@ -156,38 +164,24 @@ def qualified_contacts(
     ``reports/companies_without_contacts``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    companies = numbered_pool(run, *people.COMPANY_DETAILS)
-    classified = materialize(classified_people(run, companies))
+    companies, classified = pool_and_people(run, lambda: numbered_pool(run, *people.COMPANY_DETAILS))
     stored, _ = run.together(
         lambda: run.warehouse.save(
             "qualified_contacts", people.select_contacts(people.qualify_people(classified, companies))
         ),
-        lambda: run.report(
-            "companies_without_contacts", people.companies_without_contacts(classified, companies)
-        ),
+        lambda: run.report("companies_without_contacts", people.companies_without_contacts(classified, companies)),
     )
     return stored.withColumnRenamed("ord", "contact_no")
 
 
-def companies_without_contacts(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def companies_without_contacts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the qualified companies that lost every person to the contact rules."""
     run = Run(spark, input_dir, settings=settings)
     companies = numbered_pool(run)
     return people.companies_without_contacts(classified_people(run, companies), companies)
 
 
-def pending_enrichment(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def pending_enrichment(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Queue the people searches, email lookups and profile fetches that are still open."""
     run = Run(spark, input_dir, settings=settings)
-    searches, items = run.inputs.any_of(*PEOPLE_INPUTS)
-    return backlog.open_work(
-        pool(run),
-        _feed(run, searches),
-        people.first_items(_identified(run, items)),
-        run.table("contacts"),
-        run.table("directory_raw"),
-    )
+    return backlog.open_work(pool(run), *_both_sources(run), run.table("contacts"), run.table("directory_raw"))

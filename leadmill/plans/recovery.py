@@ -66,9 +66,7 @@ def both_passes(run: Run, leads: DataFrame) -> list[DataFrame]:
 def _scored_gaps(run: Run) -> DataFrame:
     """The scored contacts of the companies that still have no email after the first pass."""
     leads = stored_leads(run)
-    signalled, checked = run.together(
-        lambda: with_signals(run, leads), lambda: materialize(first_pass(run, leads))
-    )
+    signalled, checked = run.together(lambda: with_signals(run, leads), lambda: materialize(first_pass(run, leads)))
     gaps = recovery.gap_companies(recovery.merge_primary_emails(leads, checked))
     contacts = recovery.gap_contacts(signalled, gaps)
     return materialize(scoring.score_leads(contacts, run.settings.weights))
@@ -148,9 +146,7 @@ def recovered_email_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     return project(second_pass(Run(spark, input_dir)), *_CHECKED)
 
 
-def best_recovered_contacts(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def best_recovered_contacts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick each company's best person among the accepted second-pass emails, founders first."""
     winners = recovery.best_recovered(second_pass(Run(spark, input_dir)), settings.titles)
     return project(winners, *_WINNER)
@@ -183,9 +179,7 @@ def expansion_contacts(
     Writes ``exports/expansion``, ready for email lookup, and ``reports/expansion_status``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    reserve = recovery.expansion_contacts(
-        pool(run), run.table("contacts"), run.table("found_people"), run.suffixes
-    )
+    reserve = recovery.expansion_contacts(pool(run), run.table("contacts"), run.table("found_people"), run.suffixes)
     reserve = materialize(project(reserve, *EXPANSION_COLUMNS))
     run.together(
         lambda: run.warehouse.export("expansion", reserve, EXPANSION_COLUMNS, bom=False),

@@ -21,9 +21,7 @@ from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
 
 
-def funnel_of(
-    run: Run, raw: DataFrame, master: DataFrame, everyone: DataFrame, looked_up: DataFrame
-) -> DataFrame:
+def funnel_of(run: Run, raw: DataFrame, master: DataFrame, everyone: DataFrame, looked_up: DataFrame) -> DataFrame:
     """The funnel from screened companies, the master, all people and looked-up contacts."""
     qualified = everyone.where("company_qualified")
     return reports.funnel({
@@ -46,16 +44,12 @@ def _deliveries(run: Run) -> DataFrame:
     ])
 
 
-def company_drop_ledger(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def company_drop_ledger(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every raw company row, per source: kept, or dropped for which reason."""
     return reports.drop_ledger(screened(Run(spark, input_dir, settings=settings)))
 
 
-def company_crosstab(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def company_crosstab(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count master companies by type and country, with row, column and grand totals."""
     master = survivors(Run(spark, input_dir, settings=settings))
     return reports.crosstab(master, "company_type", "country", settings.customer.countries)
@@ -67,9 +61,7 @@ def directory_crosstab(spark: SparkSession, input_dir: str, settings: Settings =
     return reports.crosstab(agencies, "category", "country", settings.customer.countries)
 
 
-def value_distribution(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def value_distribution(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count rows per country, size, category, priority and status, to check a load at a glance."""
     run = Run(spark, input_dir, settings=settings)
     return reports.value_distribution({
@@ -91,9 +83,7 @@ def field_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEF
     })
 
 
-def qualification_summary(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def qualification_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise how many companies and people pass qualification."""
     run = Run(spark, input_dir, settings=settings)
     return reports.qualification_summary(people.company_staffing(classified_people(run, pool(run))))

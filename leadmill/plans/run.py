@@ -49,9 +49,7 @@ class Run:
         """An input table."""
         return self.inputs.table(name)
 
-    def stage(
-        self, name: str, reads: Sequence[str], build: Callable[[], DataFrame], *parameters: object
-    ) -> DataFrame:
+    def stage(self, name: str, reads: Sequence[str], build: Callable[[], DataFrame], *parameters: object) -> DataFrame:
         """Store a table, unless an earlier run finished it from the same inputs and settings."""
         label = self.inputs.fingerprint(reads, self.settings, *parameters)
         return self.warehouse.stage(name, label, build)

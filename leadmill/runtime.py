@@ -9,18 +9,22 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
-SESSION_DEFAULTS = {
+_CONTEXT_SETTINGS = {
+    "spark.app.name": "leadmill",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Without this, a payload that repeats a key inside a nested object has no readable fields.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream keys never expire, so their state must be able to outgrow the heap.
@@ -35,7 +39,7 @@ SESSION_DEFAULTS = {
 
 # Throughput over pause times, and room for the generated code.
 _LOCAL_JVM_OPTIONS = (
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=8 "
     "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=512m"
 )
 
@@ -43,9 +47,11 @@ _scratch_lock = threading.Lock()
 
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings."""
-    settings = {**SESSION_DEFAULTS, **(conf or {})}
-    return SparkSession.builder.appName("leadmill").config(map=settings).getOrCreate()
+    """Start or join a session. ``SESSION_DEFAULTS`` apply where neither ``conf`` nor the cluster says otherwise."""
+    context = SparkContext.getOrCreate(SparkConf().setAll(list({**_CONTEXT_SETTINGS, **(conf or {})}.items())))
+    given = context.getConf()
+    defaults = {name: value for name, value in SESSION_DEFAULTS.items() if not given.contains(name)}
+    return SparkSession.builder.config(map=defaults).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g", conf: Mapping[str, str] | None = None) -> SparkSession:

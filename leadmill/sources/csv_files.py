@@ -40,9 +40,7 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str], *, bom: bool) ->
 
     headers = [BOM + columns[0] if bom else columns[0], *columns[1:]]
     cells = project(df, **dict(zip(headers, map(cell, columns), strict=True)))
-    cells.write.options(
-        **_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    ).csv(path)
+    cells.write.options(**_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -71,6 +69,4 @@ def read_csv_by_header(spark: SparkSession, paths: Sequence[str], schema: Struct
         return to_int(text) if is_int else f"try_cast({text} AS {field.dataType.simpleString()})"
 
     cells = {field.name: cell(field) for field in schema}
-    return project(
-        raw, **cells, _file="_metadata.file_path", _position="monotonically_increasing_id()"
-    )
+    return project(raw, **cells, _file="_metadata.file_path", _position="monotonically_increasing_id()")

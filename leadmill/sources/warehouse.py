@@ -8,6 +8,7 @@ deleted here; ``unused_paths`` tells housekeeping which folders can go.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from leadmill.frames import aggregate, derive, lookup, project, union
 from leadmill.sources.csv_files import write_csv
 from leadmill.sources.folders import Folder, escape_glob
 
+log = logging.getLogger(__name__)
+
 _FULL, _ADDED = "full", "added"
 _COMPLETE = "_SUCCESS"
 _PART_NAME = re.compile(rf"([0-9]+)-({_FULL}|{_ADDED})(?:-(.+))?")
@@ -54,14 +57,13 @@ class Warehouse:
                     break
         return sorted(live.values())
 
-    def publish(
-        self, name: str, write: Callable[[str], None], kind: str = _FULL, label: str | None = None
-    ) -> str:
+    def publish(self, name: str, write: Callable[[str], None], kind: str = _FULL, label: str | None = None) -> str:
         """Have ``write`` fill the next numbered folder, mark that complete and return its path."""
         number = max((part.number for part in self._all_parts(name)), default=0) + 1
         part = f"{name}/{number:06d}-{kind}" + (f"-{label}" if label else "")
         write(self.folder.child(part))
         self.folder.touch(f"{part}/{_COMPLETE}")
+        log.info("Wrote %s", self.folder.child(part))
         return self.folder.child(part)
 
     def _write(
@@ -123,7 +125,10 @@ class Warehouse:
     def stage(self, table: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table if it was finished under this label; otherwise build and save it."""
         stored = self.load(table, label)
-        return self.save(table, build(), label) if stored is None else stored
+        if stored is None:
+            return self.save(table, build(), label)
+        log.info("Reusing %s", self.folder.child(table))
+        return stored
 
     def export(self, name: str, rows: DataFrame, columns: Sequence[str], *, bom: bool) -> str:
         """Replace the CSV export ``exports/<name>`` and return the folder with its files."""

@@ -41,12 +41,8 @@ def stream_company_qualification(
         landed = payloads.validate_payloads(project(batch.where("item IS NOT NULL"), "item.*"))
         identified = people.identify_items(payloads.people_fields(landed), run.suffixes)
         new_searches, new_items, _ = run.together(
-            lambda: warehouse.append(
-                "live/searches", people.first_searches(project(batch, "search.*")), label
-            ),
-            lambda: warehouse.append(
-                "live/items", people.first_items(identified.drop("payload")), label
-            ),
+            lambda: warehouse.append("live/searches", people.first_searches(project(batch, "search.*")), label),
+            lambda: warehouse.append("live/items", people.first_items(identified.drop("payload")), label),
             lambda: set_aside_payloads(run, landed),
         )
         searches, items = warehouse.load("live/searches"), warehouse.load("live/items")

@@ -30,9 +30,7 @@ def stream_hiring_signal(
     """
     run = Run(spark, input_dir, output_dir, settings)
     table = KeyedTable(run.warehouse, "live/hiring_signal", ["domain"])
-    owners = run.stage(
-        "live/page_owners", ["contacts"], lambda: hiring.page_owners(accounts(fresh_leads(run)))
-    )
+    owners = run.stage("live/page_owners", ["contacts"], lambda: hiring.page_owners(accounts(fresh_leads(run))))
 
     def apply(adverts: DataFrame, label: str) -> None:
         matched = project(hiring.match_adverts(materialize(adverts), owners), *JOB_HIT_COLUMNS)
@@ -56,9 +54,7 @@ def stream_post_signal(
     run = Run(spark, input_dir, output_dir, settings)
     known = KeyedTable(run.warehouse, "live/posts", posts.POST_IDENTITY)
     table = KeyedTable(run.warehouse, "live/post_signal", ["domain"])
-    targets = run.stage(
-        "live/post_targets", ["contacts"], lambda: post_targets(fresh_leads(run), settings.sites)
-    )
+    targets = run.stage("live/post_targets", ["contacts"], lambda: post_targets(fresh_leads(run), settings.sites))
 
     def apply(firsts: DataFrame, _: str) -> None:
         authors = known.upsert(firsts).select("person_key").distinct()

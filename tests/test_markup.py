@@ -33,6 +33,7 @@ def texts(page):
         ("a<!-- never closed <p>b", "a"),
         ("a<script>never closed", "a"),
         ("", ""),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \N{REPLACEMENT CHARACTER}", id="endless numbers"),
     ],
 )
 def test_body_text(page, expected):
