@@ -16,8 +16,8 @@ WHITE_SPACE = (
 )
 _WHITE_SPACE = literal(WHITE_SPACE)
 
-# A word touches no letter, digit or underscore.
-WORD_START = r"(?<![\p{L}0-9_])"
+# A word touches no letter, digit or underscore. Java looks behind by UTF-16 units, and a letter may take two.
+WORD_START = r"(?<![\p{L}0-9_]{1,2})"
 WORD_END = r"(?![\p{L}0-9_])"
 
 

@@ -164,7 +164,7 @@ def listing_cards(pages: DataFrame, sites: Sites) -> DataFrame:
 def _social_link(prefixes: list[str], handle: str, own_brand: str) -> str:
     """The first handle in the raw markup, where scripts hold them before links are rendered."""
     # With the literal first and its left boundary checked afterwards, Java can skip through the page.
-    starts = "|".join(rf"{prefix}(?<![\p{{L}}0-9-]{prefix})" for prefix in map(re.escape, prefixes))
+    starts = "|".join(rf"{prefix}(?<![\p{{L}}0-9-]{{1,2}}{prefix})" for prefix in map(re.escape, prefixes))
     start = f"(?:{starts})" if len(prefixes) > 1 else starts or "(?!)"
     found = extract("body", f"{start}(?!{handle}*?(?i:{re.escape(own_brand)})){handle}+", 0)
     return f"concat('https://www.', {found})"

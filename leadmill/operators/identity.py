@@ -72,16 +72,23 @@ def cluster_companies(companies: DataFrame) -> DataFrame:
 def alias_closure(steps: DataFrame) -> DataFrame:
     """Every ``company_domain`` that each ``email_domain`` leads to, with the fewest ``hops``.
 
-    Each pass doubles the length covered, by continuing the paths of exactly that length with all
-    known paths from where they end.
+    Each pass doubles the length covered. It first takes a single step from the longest known paths, and
+    continues only those that reach something new with all known paths. That keeps the loops around a
+    busy domain from being followed again and again.
     """
-    ends = ["email_domain", "company_domain"]
-    paths = materialize(derive(steps.where("email_domain <> company_domain"), hops="1"))
-    covered = 1
-    while not (frontier := paths.where(f"hops = {covered}")).isEmpty():
-        onward = project(paths, "company_domain", "hops", _via="email_domain")
-        longer = lookup(project(frontier, "email_domain", _via="company_domain"), onward, ["_via"], "inner")
-        longer = project(longer.where("email_domain <> company_domain"), *ends, hops=f"hops + {covered}")
-        paths = materialize(aggregate(union([paths, longer]), ends, hops="min(hops)"))
-        covered *= 2
-    return paths
+    ends, is_no_loop = ["email_domain", "company_domain"], "email_domain <> company_domain"
+
+    def continued(first: DataFrame, second: DataFrame) -> DataFrame:
+        starts = project(first, "email_domain", _via="company_domain", _before="hops")
+        joined = lookup(starts, project(second, "company_domain", "hops", _via="email_domain"), ["_via"], "inner")
+        return project(joined.where(is_no_loop), *ends, hops="_before + hops")
+
+    paths, covered = materialize(derive(steps.where(is_no_loop), hops="1")), 1
+    single_steps = paths
+    while True:
+        stepped = continued(paths.where(f"hops = {covered}"), single_steps)
+        fresh = materialize(aggregate(stepped, ends, hops="min(hops)").join(paths, ends, "left_anti"))
+        if fresh.isEmpty():
+            return paths
+        paths = materialize(aggregate(union([paths, fresh, continued(fresh, paths)]), ends, hops="min(hops)"))
+        covered = 2 * covered + 1

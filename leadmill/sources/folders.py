@@ -44,8 +44,13 @@ class Folder:
         return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
 
     def state(self, name: str) -> str:
-        """Text that changes when a child is written again or gains or loses files."""
+        """Text that changes when a child is written again or gains or loses files.
+
+        Object stores keep no time for folders, so the time of one file stands in for it.
+        """
         if not self.has(name):
             return "missing"
-        status = self._files.getFileStatus(self._hadoop_path(self.child(name)))
-        return f"{self.child(name)}:{self.size(name)}:{status.getModificationTime()}"
+        path = self._hadoop_path(self.child(name))
+        totals, files = self._files.getContentSummary(path), self._files.listFiles(path, True)
+        written = files.next().getModificationTime() if files.hasNext() else None
+        return f"{self.child(name)}:{totals.getFileCount()}:{totals.getLength()}:{written}"

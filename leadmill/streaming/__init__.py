@@ -3,5 +3,6 @@
 Each call processes the files that are new since the last call with the same output folder, and
 returns the current result. Results equal those of the batch jobs however the input is cut into
 batches, reordered or delivered twice. No watermark is set, since no row may be dropped for being
-late. Tables that are not streamed are taken to stay the same for the life of an output folder.
+late. The settings must stay the same for the life of an output folder, and tables that are not streamed
+are taken to do so.
 """

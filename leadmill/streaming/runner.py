@@ -33,7 +33,17 @@ def _checkpoint(flow: Flow) -> str:
     return f"checkpoints/{flow.name}"
 
 
+def _pin_settings(run: Run, flow: Flow) -> None:
+    """Refuse to continue state that was built under other rules or another as-of date."""
+    folder = run.warehouse.folder
+    marker = f"{_checkpoint(flow)}-settings-{run.inputs.fingerprint([], run.settings)}"
+    if folder.has(_checkpoint(flow)) and not folder.has(marker):
+        raise ValueError(f"Stream {flow.name} in {folder.path} began with other settings; use a new output folder.")
+    folder.touch(marker)
+
+
 def _start(run: Run, flow: Flow) -> StreamingQuery:
+    _pin_settings(run, flow)
     # A stream's own session has adaptive execution off. A union with an empty frame moves each
     # batch to the caller's session, so that its joins split hot keys like those of any batch job.
     nothing = run.spark.range(0).select()

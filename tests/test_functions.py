@@ -37,6 +37,7 @@ def test_trimming_follows_unicode(spark):
 
 def test_words_touch_no_letter_digit_or_underscore(spark):
     expected = {"SDR": True, "(sdr)": True, "sdrs": False, "ésdr": False, "sdr2": False, "_sdr": False, None: False}
+    expected |= {"\N{MATHEMATICAL BOLD CAPITAL A}sdr": False, "a\N{ROCKET}sdr": True, "a sdr": True}
     check(spark, text.mentions("x", text.Terms(words=("sdr",))), expected)
 
 

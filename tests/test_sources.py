@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -108,6 +109,21 @@ def test_one_of_two_sources_may_be_missing(spark, tmp_path, caplog):
         inputs.any_of("employee_searches", "provider_items")
 
 
+def test_a_fingerprint_follows_only_its_own_tables_and_parameters(spark, tmp_path):
+    def fingerprint(*parameters):
+        return Inputs(spark, str(tmp_path)).fingerprint(["contacts"], *parameters)
+
+    seen = [fingerprint()]
+    for _ in range(2):
+        deliver(tmp_path, "contacts", [{"domain": "a.test"}])
+        seen.append(fingerprint())
+    for path in tmp_path.glob("contacts.parquet/*"):
+        os.utime(path, (0, 0))
+    seen += [fingerprint("other"), fingerprint()]
+    deliver(tmp_path, "email_index", [{}])
+    assert len(set(seen)) == len(seen) and fingerprint() == seen[-1]
+
+
 def test_a_table_can_be_replaced_from_itself(spark, warehouse):
     assert warehouse.load("t") is None
     warehouse.save("t", warehouse.save("t", spark.range(3)).where("id > 0"))

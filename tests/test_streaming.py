@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -96,6 +97,13 @@ def test_newer_posts_push_a_hit_out(spark, tmp_path):
     assert signals.stream_post_signal(spark, folder, str(tmp_path)).count() == 0
 
 
+def test_a_stream_refuses_to_continue_under_other_settings(spark, tmp_path):
+    arguments = (spark, input_folder(tmp_path / "in"), str(tmp_path))
+    ingest.stream_registry_ingest(*arguments)
+    with pytest.raises(ValueError, match="other settings"):
+        ingest.stream_registry_ingest(*arguments, replace(DEFAULTS, as_of=date(2027, 1, 1)))
+
+
 def test_an_earlier_item_moves_a_person_to_another_company(spark, tmp_path):
     def item(number, domain):
         person = {"name": "Ana", "title": "Head of Sales", "linkedin": "/in/ana", "domain": domain}
