@@ -1,17 +1,17 @@
-"""Sketch-based reports against exact counts."""
+"""The feed reports against exact counts."""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from leadmill.plans import reports
 from tests.awkward import damage
 from tests.brute_force import found
-from tests.support import input_folder, read_tables
+from tests.support import input_folder, listed, read_tables
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +67,15 @@ def test_delay_quantiles_are_within_half_a_percent_of_the_rows(spark, feeds):
             assert value in delays
             assert sum(delay <= value for delay in delays) / items >= share - 0.005
             assert sum(delay < value for delay in delays) / items <= share + 0.005
+
+
+def test_copies_junk_and_future_dates(spark, tmp_path):
+    early = {"ord": 1, "company_url": "/company/Acme-Inc", "url": "a", "posted_date": "2026-09-04"}
+    adverts = [early, early, early, {"company_url": "/company/acme", "url": " ", "posted_date": "2026-08-01T10:00"}]
+    adverts += [{"posted_date": "2026-08-31"}, {"posted_date": "yesterday"}]
+    folder = input_folder(tmp_path, job_postings=[row | {"landed_at": datetime(2026, 9, 1)} for row in adverts])
+    assert listed(reports.approx_feed_reach(spark, folder), "period", "* EXCEPT (period)") == [
+        ("2026-09", "jobs", 6, 1, 1),
+        ("all", "jobs", 6, 1, 1),
+    ]
+    assert listed(reports.approx_feed_delay(spark, folder), "*") == [("jobs", "2026-09", 3, 1, 31, 31)]

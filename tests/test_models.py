@@ -89,3 +89,19 @@ def test_too_little_to_learn_from(spark, tmp_path, trained):
     )
     assert models.email_findability(spark, folder).first().probability == (0.0 if trained else 0.5)
     assert models.agency_category_model(spark, folder).first().predicted == ("sales-consulting" if trained else None)
+
+
+def test_a_planted_pattern_is_learned_and_applied_to_unsearched_companies(spark, tmp_path):
+    def company(number):
+        size = "101-200" if number % 2 else "11-50"
+        return {"website": f"c{number}.test", "hq_country": "US", "employee_range": size}
+
+    def search(number):
+        return {"domain": f"c{number}.test", "results": [None, {"headline": "Sales" if number % 2 else None}]}
+
+    folder = input_folder(
+        tmp_path, registry_raw=[*map(company, range(42)), {}], employee_searches=list(map(search, range(40)))
+    )
+    unsearched = models.qualification_propensity(spark, folder).where("split = 'score'")
+    (_, small), (_, large) = listed(unsearched, "domain", "probability")
+    assert small < 0.2 and large > 0.8
