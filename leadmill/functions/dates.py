@@ -49,17 +49,9 @@ def months_since(year: str, month: str, as_of: date) -> str:
     return f"try_cast(({as_of.year}L - {year}) * 12 + {as_of.month} - {month} AS INT)"
 
 
-def whole_number(text: str) -> str:
-    """The integer that text of nothing but digits stands for."""
-    digits = extract(text, r"^[0-9]+\z", 0)
-    return f"try_cast({digits} AS INT)"
-
-
-def month_number(text: str) -> str:
-    """A month given by number or by an English name; January if it is neither."""
-    by_name = mapped(f"lower(left({text}, 3))", dict(zip(MONTH_NAMES, range(1, 13), strict=True)))
-    numeric = matches(text, r"^[0-9]+\z")
-    return f"if({numeric}, try_cast({text} AS INT), coalesce({by_name}, 1))"
+def named_month(text: str) -> str:
+    """The number of the English month whose first three letters start the text."""
+    return mapped(f"lower(left({text}, 3))", {name: number for number, name in enumerate(MONTH_NAMES, 1)})
 
 
 def states_duration(text: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from leadmill.functions.sql import literal
+from leadmill.functions.text import extract
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -39,11 +40,18 @@ def elements(variant: str) -> str:
     return f"try_cast({variant} AS ARRAY<VARIANT>)"
 
 
-def as_text(variant: str) -> str:
-    """Any variant but JSON null as text, so that 9 and "9" read alike."""
-    return f"try_cast({variant} AS STRING)"
-
-
 def string_value(variant: str) -> str:
     """The text of a variant, or null if it is no JSON string."""
-    return f"if(schema_of_variant({variant}) = 'STRING', {as_text(variant)}, NULL)"
+    return f"if(schema_of_variant({variant}) = 'STRING', try_cast({variant} AS STRING), NULL)"
+
+
+def integer_text(variant: str) -> str:
+    """A JSON integer or a string of digits as text, so that 9 and "9" read alike; otherwise null."""
+    text = f"try_cast({variant} AS STRING)"
+    digits = extract(text, r"^[0-9]+\z", 0)
+    return f"CASE schema_of_variant({variant}) WHEN 'BIGINT' THEN {text} WHEN 'STRING' THEN {digits} END"
+
+
+def is_present(variant: str) -> str:
+    """Whether a variant is neither absent nor JSON null."""
+    return f"({variant} IS NOT NULL AND NOT is_variant_null({variant}))"

@@ -129,10 +129,8 @@ def ranking_quality(predicted: DataFrame, baseline_group: str) -> DataFrame:
 
 
 def _with_terms(agencies: DataFrame) -> DataFrame:
-    """Add the tagline's lower-cased words and pairs of neighbouring words."""
-    pairs = "transform(_words, (word, at) -> concat_ws(' ', word, get(_words, at + 1), ''))"
-    words = extract_all("lower(coalesce(tagline, ''))", r"[\p{L}0-9]+")
-    return derive(agencies, _words=words, terms=f"concat(_words, {pairs})")
+    """Add the tagline's lower-cased words."""
+    return derive(agencies, terms=extract_all("lower(coalesce(tagline, ''))", r"[\p{L}0-9]+"))
 
 
 def fit_category(examples: DataFrame) -> PipelineModel | None:
@@ -140,7 +138,8 @@ def fit_category(examples: DataFrame) -> PipelineModel | None:
     stages = [
         StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14),
-        NaiveBayes(labelCol="target", smoothing=0.1),
+        # Smoothing also fills the unused hash buckets, so a large value would swamp the small classes.
+        NaiveBayes(labelCol="target", smoothing=0.01),
     ]
     return _fit(stages, _with_terms(examples.where("split = 'train'")))
 

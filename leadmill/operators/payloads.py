@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from leadmill.frames import computed_once, derive, project
 from leadmill.functions import dates, json_text
-from leadmill.functions.json_text import as_text, member, string_value
+from leadmill.functions.json_text import integer_text, member, string_value
 from leadmill.functions.sql import case, first_where, is_in, literal, literals
 from leadmill.functions.text import blank_to_null, clean, is_filled, join_present, mentions, trim
 from leadmill.functions.titles import TitleRules
@@ -111,54 +111,53 @@ def people_fields(validated: DataFrame) -> DataFrame:
     return computed_once(project(items, "ord", "payload", **values), *values)
 
 
-def role_tenure(validated: DataFrame, titles: TitleRules, as_of: date) -> DataFrame:
-    """Per profile with a current position: its first leader role, else its first, and the months.
+def _leading_roles(validated: DataFrame, titles: TitleRules) -> DataFrame:
+    """Per profile with a current position, the ``entry`` of its first leader role, else of its first.
 
-    The months come from the stated duration, else from the start date's year and month, else from
-    its text. The profile belongs to the person who was queried, even if it answers under a new URL.
+    A profile belongs to the person who was queried, even if it answers under a new URL.
     """
     query = "_members['originalQuery']"
     addresses = (member(query, "url"), member(query, "publicIdentifier"), "_members['linkedinUrl']")
     address = first_where(f"array({', '.join(map(string_value, addresses))})", f"address -> {is_filled('address')}")
-    is_leader = mentions(string_value(member("entry", "position")), titles.leader)
-    first_leading = first_where("_positions", f"entry -> {is_leader}")
+    is_leader = mentions(string_value(member("job", "position")), titles.leader)
+    first_leading = first_where("_positions", f"job -> {is_leader}")
     profiles = derive(
         readable(validated, "profiles"),
         _members=json_text.members("payload"),
         _positions=_POSITIONS,
         person_key=person_key(address),
-        _role=f"coalesce(if(size(_positions) > 1, {first_leading}, NULL), get(_positions, 0))",
+        entry=f"coalesce(if(size(_positions) > 1, {first_leading}, NULL), get(_positions, 0))",
         _employed="array_size(_positions) > 0",
     )
-    roles = project(
-        computed_once(profiles, "person_key", "_role", "_employed").where("_employed"),
-        "ord",
-        "run_id",
-        "person_key",
-        _title=string_value(member("_role", "position")),
-        _duration=string_value(member("_role", "duration")),
-        _text=string_value(member("_role", "startDate.text")),
-        _year=as_text(member("_role", "startDate.year")),
-        _month=as_text(member("_role", "startDate.month")),
+    employed = computed_once(profiles, "person_key", "entry", "_employed").where("_employed")
+    return project(employed, "ord", "run_id", "person_key", "entry")
+
+
+def role_tenure(validated: DataFrame, titles: TitleRules, as_of: date) -> DataFrame:
+    """Per profile with a current position: its leading ``role`` and the ``months`` spent in it.
+
+    The months come from the stated duration, else from the start date's year and month (January if
+    unreadable), else from the start date's text.
+    """
+    roles = derive(
+        _leading_roles(validated, titles),
+        _title=string_value(member("entry", "position")),
+        _duration=string_value(member("entry", "duration")),
+        _text=string_value(member("entry", "startDate.text")),
+        _year=member("entry", "startDate.year"),
+        _month=member("entry", "startDate.month"),
         _stated=dates.states_duration("_duration"),
-        _written=f"if(_stated OR _year IS NOT NULL, NULL, {trim('_text')})",
+        _written=f"if(_stated OR {json_text.is_present('_year')}, NULL, {trim('_text')})",
         _started=dates.parse_date("_written", dates.ROLE_START_FORMATS),
     )
-    by_numbers = dates.months_since(dates.whole_number("_year"), dates.month_number("_month"), as_of)
+    year = f"try_cast({integer_text('_year')} AS INT)"
+    month = f"coalesce({integer_text('_month')}, string({dates.named_month(string_value('_month'))}), '1')"
     months = case(
         [
             ("_stated", dates.duration_months("_duration")),
-            ("_year IS NOT NULL", by_numbers),
+            ("_started IS NOT NULL", dates.months_since("year(_started)", "month(_started)", as_of)),
         ],
-        otherwise=dates.months_since("year(_started)", "month(_started)", as_of),
-    )
-    tenures = project(
-        roles,
-        "ord",
-        "run_id",
-        "person_key",
-        role=blank_to_null("_title"),
-        start_text=blank_to_null("_text"),
-        months=months,
+        otherwise=dates.months_since(year, f"try_cast({month} AS INT)", as_of),
     )
-    return computed_once(tenures, "months")
+    tenures = derive(roles, role=blank_to_null("_title"), start_text=blank_to_null("_text"), months=months)
+    return computed_once(project(tenures, "ord", "run_id", "person_key", "role", "start_text", "months"), "months")

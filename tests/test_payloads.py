@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from leadmill.frames import amend
 from leadmill.operators import payloads
 from leadmill.settings import DEFAULTS
 from tests.support import frame, listed
@@ -36,6 +37,15 @@ def test_status_and_shape(spark):
     assert validated(spark, "People", ["{}"]).first().status == "unknown_kind"
 
 
+def test_hostile_payloads_do_not_fail_the_job(spark):
+    texts = ['{"a": ' * 50_000, '{"a": ' + "9" * 5000 + "}", '{"name": "\\ud83d", "b": 1e999}', '{"name": "BYTE"}']
+    items = frame(spark, "provider_items", [{"kind": "people", "payload": text} for text in texts])
+    items = payloads.validate_payloads(amend(items, payload="replace(payload, 'BYTE', string(X'FF'))"))
+    statuses = [status for status, _ in results(payloads.describe_shapes(items), "status", "field_names")]
+    assert len(statuses) == len(texts) and statuses[0] == "corrupt"
+    assert len(results(payloads.people_fields(items), "full_name")) == statuses.count("ok")
+
+
 def test_people_keys(spark):
     cases = [
         ({"NAME": " Ana ", "fullName": "Ana B", "headline": "H", "Title": None}, ("Ana B", None, None)),
@@ -64,6 +74,8 @@ def test_months_in_role(spark):
         ({"startDate": {"text": "2025"}}, 20),
         ({"startDate": {"year": "soon", "text": "2025"}}, None),
         ({"startDate": {"year": 2025.5}}, None),
+        ({"startDate": {"year": 2025.0}}, None),
+        ({"startDate": {"year": 2026, "month": 10**12}}, None),
         ({"startDate": "Jun 2026"}, None),
         ("not an object", None),
     ]
