@@ -74,17 +74,26 @@ def build_leads(contacts: DataFrame, titles: TitleRules) -> DataFrame:
     )
 
 
-def accounts(leads: DataFrame) -> DataFrame:
-    """One row per domain with the name and company key of its first row; later rows may differ."""
+def _as_accounts(first_rows: DataFrame) -> DataFrame:
     return project(
-        leads.where("origin = 'contacts' AND ord = company_ord"),
+        first_rows,
         "domain",
-        "company_ord",
-        "company_name",
+        company_ord="ord",
+        company_name=blank_to_null("company_name"),
         company_key=company_key("company_linkedin_url"),
     )
 
 
+def contact_accounts(contacts: DataFrame) -> DataFrame:
+    """One row per domain with the name and company key of its first row; later rows may differ."""
+    return _as_accounts(first_per_key(contacts, ["domain"], ["ord"]))
+
+
+def accounts(leads: DataFrame) -> DataFrame:
+    """The ``contact_accounts`` behind a lead table. From a stored table they need no shuffle."""
+    return _as_accounts(leads.where("origin = 'contacts' AND ord = company_ord"))
+
+
 def latest_by_name(findings: DataFrame, kind: str, /, **values: str) -> DataFrame:
     """Per company name, values from its last finding of a kind: later entries are corrections."""
     named = findings.where(f"kind = {literal(kind)} AND {is_filled('company_name')}")

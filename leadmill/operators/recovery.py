@@ -83,12 +83,10 @@ def _recovered_email(applies: str, email: str) -> dict[str, str]:
 
 def merge_primary_emails(leads: DataFrame, checked: DataFrame) -> DataFrame:
     """Give first-pass addresses to the contacts they were sought for, and add the ``outcome``."""
-    results = project(checked, "domain", "outcome", _email="email")
-    return amend(
-        lookup(leads.drop("outcome"), results, ["domain"]),
-        outcome="if(first_choice, outcome, NULL)",
-        **_recovered_email("first_choice AND _email IS NOT NULL", "_email"),
-    ).drop("_email")
+    results = project(checked, "outcome", _sought="domain", _email="email")
+    rows = derive(leads.drop("outcome"), _sought="if(first_choice, domain, NULL)")
+    merged = amend(lookup(rows, results, ["_sought"]), **_recovered_email("_email IS NOT NULL", "_email"))
+    return merged.drop("_sought", "_email")
 
 
 def best_recovered(checked: DataFrame, titles: TitleRules) -> DataFrame:

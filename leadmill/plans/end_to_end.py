@@ -79,7 +79,7 @@ def _score_sheet(run: Run, sheet: _Sheet) -> DataFrame:
             (*reads, *SIGNAL_INPUTS),
             lambda: with_signals(run, leads, lead_inputs=reads),
         ),
-        lambda: run.stage("flow/first_pass", (*reads, *_RECOVERY_INPUTS), lambda: first_pass(run, leads)),
+        lambda: run.stage("flow/first_pass", (*reads, *_RECOVERY_INPUTS), lambda: first_pass(run, accounts(leads))),
         lambda: run.stage("flow/second_pass", _RECOVERY_INPUTS, lambda: second_pass(run)),
     )
 

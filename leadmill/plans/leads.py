@@ -24,6 +24,11 @@ def fresh_leads(run: Run) -> DataFrame:
     return leads.build_leads(run.table("contacts"), run.settings.titles)
 
 
+def fresh_accounts(run: Run) -> DataFrame:
+    """The contact file's companies, for steps that need no lead table."""
+    return leads.contact_accounts(run.table("contacts"))
+
+
 def _leads_label(run: Run) -> str:
     return run.inputs.fingerprint(["contacts"], run.settings.titles)
 

@@ -8,7 +8,7 @@ from leadmill.frames import project, sort
 from leadmill.operators import identity, recovery, reports, scoring
 from leadmill.operators.leads import accounts
 from leadmill.plans.companies import pool
-from leadmill.plans.leads import current_leads, fresh_leads, stored_leads, update_leads
+from leadmill.plans.leads import current_leads, fresh_accounts, fresh_leads, stored_leads, update_leads
 from leadmill.plans.run import Run
 from leadmill.plans.signals import with_signals
 from leadmill.runtime import materialize
@@ -42,10 +42,9 @@ def _aliases(run: Run) -> DataFrame:
     return recovery.alias_steps(run.table("web_research"))
 
 
-def first_pass(run: Run, leads: DataFrame) -> DataFrame:
-    """The checked first-pass result of each lead company that has one."""
-    found = run.table("found_people")
-    return recovery.check_first_pass(found, accounts(leads), _aliases(run), run.suffixes)
+def first_pass(run: Run, companies: DataFrame) -> DataFrame:
+    """The checked first-pass result of each account that has one."""
+    return recovery.check_first_pass(run.table("found_people"), companies, _aliases(run), run.suffixes)
 
 
 def second_pass(run: Run) -> DataFrame:
@@ -54,7 +53,7 @@ def second_pass(run: Run) -> DataFrame:
 
 
 def _after_first_pass(run: Run, leads: DataFrame) -> DataFrame:
-    return recovery.merge_primary_emails(leads, first_pass(run, leads))
+    return recovery.merge_primary_emails(leads, first_pass(run, fresh_accounts(run)))
 
 
 def both_passes(run: Run, leads: DataFrame) -> list[DataFrame]:
@@ -66,7 +65,9 @@ def both_passes(run: Run, leads: DataFrame) -> list[DataFrame]:
 def _scored_gaps(run: Run) -> DataFrame:
     """The scored contacts of the companies that still have no email after the first pass."""
     leads = stored_leads(run)
-    signalled, checked = run.together(lambda: with_signals(run, leads), lambda: materialize(first_pass(run, leads)))
+    signalled, checked = run.together(
+        lambda: with_signals(run, leads), lambda: materialize(first_pass(run, accounts(leads)))
+    )
     gaps = recovery.gap_companies(recovery.merge_primary_emails(leads, checked))
     contacts = recovery.gap_contacts(signalled, gaps)
     return materialize(scoring.score_leads(contacts, run.settings.weights))
@@ -82,7 +83,7 @@ def recovery_primary_merge(
     """
     run = Run(spark, input_dir, output_dir, settings)
     leads = current_leads(run)
-    checked = run.report("first_pass_results", first_pass(run, leads))
+    checked = run.report("first_pass_results", first_pass(run, fresh_accounts(run)))
     merged = update_leads(run, recovery.merge_primary_emails(leads, checked))
     run.together(
         lambda: run.report("first_pass_outcomes", reports.counts(checked, "outcome")),
@@ -138,7 +139,7 @@ def retry_worklist(
 def first_pass_email_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check each lead company's first-pass email, with both root domains, without merging anything."""
     run = Run(spark, input_dir)
-    return project(first_pass(run, fresh_leads(run)), "domain", "email", "email_domain", "company_domain", "outcome")
+    return project(first_pass(run, fresh_accounts(run)), "domain", "email", "email_domain", "company_domain", "outcome")
 
 
 def recovered_email_checks(spark: SparkSession, input_dir: str) -> DataFrame:

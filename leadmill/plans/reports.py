@@ -8,11 +8,10 @@ from leadmill.frames import project, union
 from leadmill.functions.text import blank_to_null
 from leadmill.functions.urls import company_key, person_key
 from leadmill.operators import companies, directory, emails, people, recovery, reports, research, scoring
-from leadmill.operators.leads import accounts
 from leadmill.operators.posts import POST_URL
 from leadmill.plans.companies import pool, screened, survivors
 from leadmill.plans.exports import scored_leads
-from leadmill.plans.leads import fresh_leads, look_up, stored_leads
+from leadmill.plans.leads import fresh_accounts, fresh_leads, look_up, stored_leads
 from leadmill.plans.people import classified_people
 from leadmill.plans.recovery import both_passes, first_pass, second_pass
 from leadmill.plans.run import Run
@@ -107,7 +106,7 @@ def alias_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count refused emails by company and mail domain, to show which mail aliases are worth researching."""
     run = Run(spark, input_dir)
     looked_up = look_up(run, run.table("contacts"))
-    rejected = reports.rejected_emails(looked_up, first_pass(run, fresh_leads(run)), second_pass(run))
+    rejected = reports.rejected_emails(looked_up, first_pass(run, fresh_accounts(run)), second_pass(run))
     return recovery.alias_candidates(materialize(rejected), recovery.alias_steps(run.table("web_research")))
 
 
@@ -140,13 +139,13 @@ def lead_funnel(spark: SparkSession, input_dir: str, settings: Settings = DEFAUL
 def unmatched_research(spark: SparkSession, input_dir: str) -> DataFrame:
     """List hand-entered findings that name no lead company, so that they are not lost silently."""
     run = Run(spark, input_dir)
-    return research.unmatched_findings(run.table("web_research"), accounts(fresh_leads(run)))
+    return research.unmatched_findings(run.table("web_research"), fresh_accounts(run))
 
 
 def research_name_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest the lead company that each unmatched, probably mistyped, research name means."""
     run = Run(spark, input_dir)
-    known = materialize(project(accounts(fresh_leads(run)), "domain", "company_name"))
+    known = materialize(project(fresh_accounts(run), "domain", "company_name"))
     unmatched = research.unmatched_findings(run.table("web_research"), known)
     return research.suggest_companies(unmatched, known)
 

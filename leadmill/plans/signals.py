@@ -12,24 +12,28 @@ from leadmill.frames import amend, project
 from leadmill.operators import hiring, payloads, posts, reports, research, signals
 from leadmill.operators.leads import accounts, post_targets, tenure_targets
 from leadmill.operators.signals import COMPANY_SIGNALS, HIRING, NEW_LEADER, POST, TECH_STACK, Signal
-from leadmill.plans.leads import current_leads, fresh_leads, stored_leads, update_leads
+from leadmill.plans.leads import current_leads, fresh_accounts, fresh_leads, stored_leads, update_leads
 from leadmill.plans.people import set_aside_payloads
 from leadmill.plans.run import Run
+from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
 from leadmill.sources.warehouse import KeyedTable
 
+SIGNAL_INPUTS = ("job_postings", "profile_posts", "provider_items", "web_research")
+SIGNAL_NAMES = (*(signal.name for signal in COMPANY_SIGNALS), "funding")
+
 JOB_HIT_COLUMNS = ("ord", "domain", "company_name", "title", "posted_day", "url")
 FEED_HIRING_COLUMNS = ("job_count", "hiring_job_title", "hiring_date", "hiring_job_url")
 _POST_HIT_COLUMNS = ("ord", "domain", "contact_name", "tier", "posted_day", "url", "snippet")
 
 
-def _matched_adverts(run: Run, leads: DataFrame) -> DataFrame:
+def _matched_adverts(run: Run, companies: DataFrame) -> DataFrame:
     recent = hiring.recent_adverts(run.table("job_postings"), run.settings.signals, run.settings.as_of)
-    return hiring.match_adverts(recent, hiring.page_owners(accounts(leads)))
+    return hiring.match_adverts(recent, hiring.page_owners(companies))
 
 
-def _job_hits(run: Run, leads: DataFrame) -> DataFrame:
-    return project(_matched_adverts(run, leads), *JOB_HIT_COLUMNS).distinct()
+def _job_hits(run: Run) -> DataFrame:
+    return project(_matched_adverts(run, fresh_accounts(run)), *JOB_HIT_COLUMNS).distinct()
 
 
 def _newest_posts(run: Run) -> DataFrame:
@@ -48,9 +52,9 @@ def _tenures(run: Run) -> DataFrame:
     return payloads.role_tenure(validated, run.settings.titles, run.settings.as_of)
 
 
-def _find_hiring(run: Run, leads: DataFrame) -> DataFrame:
-    researched = hiring.hiring_research(run.table("web_research"), accounts(leads))
-    from_feed = hiring.best_adverts(_matched_adverts(run, leads), run.settings.signals)
+def _find_hiring(run: Run, companies: DataFrame) -> DataFrame:
+    researched = hiring.hiring_research(run.table("web_research"), companies)
+    from_feed = hiring.best_adverts(_matched_adverts(run, companies), run.settings.signals)
     return hiring.merge_hiring(researched, from_feed)
 
 
@@ -65,19 +69,8 @@ def _find_new_leaders(run: Run, leads: DataFrame) -> DataFrame:
     return signals.newest_appointments(hits, rules)
 
 
-def _find_tech_stacks(run: Run, leads: DataFrame) -> DataFrame:
-    return signals.tech_stacks(run.table("web_research"), accounts(leads), run.settings.signals)
-
-
-# How each company signal is found, and the tables that it reads besides the leads.
-_FINDERS = {
-    HIRING: (_find_hiring, ("job_postings", "web_research")),
-    POST: (_find_posts, ("profile_posts",)),
-    NEW_LEADER: (_find_new_leaders, ("provider_items",)),
-    TECH_STACK: (_find_tech_stacks, ("web_research",)),
-}
-SIGNAL_INPUTS = ("job_postings", "profile_posts", "provider_items", "web_research")
-SIGNAL_NAMES = (*(signal.name for signal in COMPANY_SIGNALS), "funding")
+def _find_tech_stacks(run: Run, companies: DataFrame) -> DataFrame:
+    return signals.tech_stacks(run.table("web_research"), companies, run.settings.signals)
 
 
 def with_signals(
@@ -94,17 +87,25 @@ def with_signals(
     if unknown := set(refresh) - set(SIGNAL_NAMES):
         raise ValueError(f"Unknown signals: {', '.join(sorted(unknown))}")
 
+    # The tables that each signal reads besides the leads, and how it is found.
+    finders = {
+        HIRING: (["job_postings", "web_research"], lambda: _find_hiring(run, accounts(leads))),
+        POST: (["profile_posts"], lambda: _find_posts(run, leads)),
+        NEW_LEADER: (["provider_items"], lambda: _find_new_leaders(run, leads)),
+        TECH_STACK: (["web_research"], lambda: _find_tech_stacks(run, accounts(leads))),
+    }
+
     def stage(signal: Signal) -> DataFrame:
-        find, reads = _FINDERS[signal]
-        return run.stage(f"signals/{signal.name}", [*lead_inputs, *reads], lambda: find(run, leads))
+        reads, find = finders[signal]
+        return run.stage(f"signals/{signal.name}", [*lead_inputs, *reads], find)
 
     present = set(leads.columns)
     wanted = [signal for signal in COMPANY_SIGNALS if signal.name in refresh or signal.flag not in present]
     found = run.together(*(partial(stage, signal) for signal in wanted))
-    leads = signals.attach_signals(leads, dict(zip(wanted, found, strict=True)))
+    attached = signals.attach_signals(leads, dict(zip(wanted, found, strict=True)))
     if "funding" in refresh or not present.issuperset(signals.FUNDING_COLUMNS):
-        leads = signals.add_funding(leads, run.settings.signals, run.settings.as_of)
-    return leads
+        return signals.add_funding(attached, run.settings.signals, run.settings.as_of)
+    return attached
 
 
 def _apply(run: Run, leads: DataFrame, signal: Signal, hits: DataFrame, table: str) -> DataFrame:
@@ -114,14 +115,13 @@ def _apply(run: Run, leads: DataFrame, signal: Signal, hits: DataFrame, table: s
     return signals.for_every_account(hits, accounts(updated), signal)
 
 
-def _report_unmatched(run: Run, leads: DataFrame, name: str, *kinds: str) -> None:
-    run.report(name, research.unmatched_findings(run.table("web_research"), accounts(leads), kinds))
+def _report_unmatched(run: Run, companies: DataFrame, name: str, *kinds: str) -> None:
+    run.report(name, research.unmatched_findings(run.table("web_research"), companies, kinds))
 
 
 def job_hits(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tie recent outbound-sales job adverts to lead companies by company page, never by name."""
-    run = Run(spark, input_dir, settings=settings)
-    return _job_hits(run, fresh_leads(run))
+    return _job_hits(Run(spark, input_dir, settings=settings))
 
 
 def recent_posts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -150,7 +150,7 @@ def hiring_feed_signal(
     """
     run = Run(spark, input_dir, output_dir, settings)
     leads = current_leads(run)
-    adverts = run.warehouse.save("job_hits", _job_hits(run, leads))
+    adverts = run.warehouse.save("job_hits", _job_hits(run))
     result = _apply(run, leads, HIRING, hiring.best_adverts(adverts, settings.signals), "hiring_feed")
     result = amend(result, job_count="coalesce(job_count, 0)")
     return project(result, "domain", HIRING.flag, *FEED_HIRING_COLUMNS)
@@ -164,10 +164,10 @@ def hiring_signal_merge(
     Updates ``leads`` and writes ``reports/unmatched_hiring_research``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = current_leads(run)
+    leads, companies = current_leads(run), materialize(fresh_accounts(run))
     result, _ = run.together(
-        lambda: _apply(run, leads, HIRING, _find_hiring(run, leads), HIRING.name),
-        lambda: _report_unmatched(run, leads, "unmatched_hiring_research", "hiring", "keep"),
+        lambda: _apply(run, leads, HIRING, _find_hiring(run, companies), HIRING.name),
+        lambda: _report_unmatched(run, companies, "unmatched_hiring_research", "hiring", "keep"),
     )
     return project(result, "domain", *HIRING.columns)
 
@@ -214,10 +214,10 @@ def tech_stack_signal(
     Updates ``leads`` and writes ``reports/unmatched_tool_research``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = current_leads(run)
+    leads, companies = current_leads(run), materialize(fresh_accounts(run))
     result, _ = run.together(
-        lambda: _apply(run, leads, TECH_STACK, _find_tech_stacks(run, leads), TECH_STACK.name),
-        lambda: _report_unmatched(run, leads, "unmatched_tool_research", "tools"),
+        lambda: _apply(run, leads, TECH_STACK, _find_tech_stacks(run, companies), TECH_STACK.name),
+        lambda: _report_unmatched(run, companies, "unmatched_tool_research", "tools"),
     )
     return project(result, "domain", *TECH_STACK.columns)
 
@@ -271,7 +271,7 @@ def hiring_signal_backfill(
     run = Run(spark, input_dir, output_dir, settings)
     weekly = [settings.as_of - timedelta(weeks=back) for back in range(weeks)]
     days = [only_date] if only_date else weekly
-    owners = hiring.page_owners(accounts(fresh_leads(run)))
+    owners = hiring.page_owners(fresh_accounts(run))
     history = KeyedTable(run.warehouse, "hiring_history", ["as_of"], partition_by=["as_of"])
     history.upsert(
         hiring.hiring_history(run.table("job_postings"), owners, settings.signals, days),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.frames import aggregate, lookup, project, union
 from leadmill.operators import hiring, payloads, posts, signals
-from leadmill.operators.leads import accounts, post_targets, tenure_targets
-from leadmill.plans.leads import fresh_leads
+from leadmill.operators.leads import post_targets, tenure_targets
+from leadmill.plans.leads import fresh_accounts, fresh_leads
 from leadmill.plans.people import set_aside_payloads
 from leadmill.plans.run import Run
 from leadmill.plans.signals import FEED_HIRING_COLUMNS, JOB_HIT_COLUMNS
@@ -30,7 +30,7 @@ def stream_hiring_signal(
     """
     run = Run(spark, input_dir, output_dir, settings)
     table = KeyedTable(run.warehouse, "live/hiring_signal", ["domain"])
-    owners = run.stage("live/page_owners", ["contacts"], lambda: hiring.page_owners(accounts(fresh_leads(run))))
+    owners = run.stage("live/page_owners", ["contacts"], lambda: hiring.page_owners(fresh_accounts(run)))
 
     def apply(adverts: DataFrame, label: str) -> None:
         matched = project(hiring.match_adverts(materialize(adverts), owners), *JOB_HIT_COLUMNS)
