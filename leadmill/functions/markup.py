@@ -9,22 +9,26 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 
 # ``pos`` is the element's place in the list, and the next ``span`` entries are its descendants.
-# Each of its ``classes`` has a space on both sides. Only ``a`` elements have an ``href``.
+# Each of its ``classes`` has a space on both sides. Only ``a`` elements have an ``href``. Its text is
+# a stretch of ``body_text``, so the outline's size stays linear however deeply elements are nested.
 OUTLINE_SCHEMA = (
-    "title string, text_before_body string, body_text string, elements array<struct<pos: int, "
-    "span: int, tag: string, classes: string, href: string, text: string, ancestors: array<int>>>"
+    "title string, text_before_body string, body_text string, elements array<struct<pos: int, span: int, "
+    "tag: string, classes: string, href: string, text_start: int, text_length: int, ancestors: array<int>>>"
 )
 _ELEMENT = pa.struct(
     [(name, pa.int32()) for name in ("pos", "span")]
-    + [(name, pa.string()) for name in ("tag", "classes", "href", "text")]
+    + [(name, pa.string()) for name in ("tag", "classes", "href")]
+    + [(name, pa.int32()) for name in ("text_start", "text_length")]
     + [("ancestors", pa.list_(pa.int32()))]
 )
 _OUTLINE_FIELDS = [
@@ -33,16 +37,20 @@ _OUTLINE_FIELDS = [
 ]
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
+# From the HTML standard: elements whose content is text, with and without character references.
+_ESCAPABLE_TEXT = ("title", "textarea")
+_RAW_TEXT = ("script", "style", "iframe", "noembed", "noframes", "xmp")
 _UNPARSED = "|".join(
     rf"{name}(?=[\s/>])(?:[^<]++|<(?!/{name}[\s/>]))*+[^>]*+>?"
-    for name in ("script", "style", "title", "textarea")
+    for name in (*_RAW_TEXT, *_ESCAPABLE_TEXT)
 )
 _TOKEN = re.compile(
-    rf"(<(?:/[^>]*+>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?|(?=[sStT])(?i:{_UNPARSED})"
+    rf"(<(?:/[^>]*+>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?|(?i:(?=[sinxt])(?:{_UNPARSED}))"
     rf"|[a-zA-Z]{_TAG_REST}))",
     re.ASCII | re.DOTALL,
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*)({_TAG_REST})")
+_TEMPLATE = re.compile(r"<(/?)template[\s/>]", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.ASCII)
 _ENTITY = re.compile(r"&#?\w+;")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -64,7 +72,7 @@ _ENDS = {
 }
 _SCOPES = frozenset((*_BLOCKS, "button", "menu")) - {"address", "div", "p"}
 _UNLISTED = frozenset((None, "html", "head", "body", "script", "style"))
-_SKIP, _OPEN, _CLOSE, _TEXT = range(4)
+SKIP, OPEN, CLOSE, TEXT = range(4)
 _SLICE_ROWS = 128
 
 
@@ -88,15 +96,17 @@ class Token:
     href: str | None = None
     wanted: bool = False
     text: str = ""
+    # By lower-case name, each value as written.
+    attributes: dict[str, str] | None = None
 
 
-def _decoded(text: str) -> str:
+def decoded(text: str) -> str:
     """Entities decoded. Python refuses numbers of thousands of digits, so those are shortened first."""
     return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _readable(text: str) -> str:
-    return " ".join((_decoded(text) if "&" in text else text).split())
+    return " ".join((decoded(text) if "&" in text else text).split())
 
 
 def _joined(texts: list[str]) -> str:
@@ -108,60 +118,81 @@ def _attribute_value(written: str) -> str:
     value = written[1:-1] if written.startswith(('"', "'")) else written
     if value.count("&") == value.count("&amp;"):
         return value.replace("&amp;", "&")
-    return _ENTITY.sub(lambda entity: _decoded(entity[0]), value)
+    return _ENTITY.sub(lambda entity: decoded(entity[0]), value)
 
 
-def _read_token(selection: Selection, written: str) -> Token:
+def read_token(written: str, selection: Selection = Selection()) -> Token:
+    """What a tag, a comment or a whole element without markup inside stands for."""
     match = _TAG.match(written)
     tag = match[2].lower() if match else None
     if tag in _UNLISTED:
-        return Token(_SKIP, tag)
+        return Token(SKIP, tag)
     if match[1]:
-        return Token(_CLOSE, tag)
-    if tag in ("title", "textarea"):
-        return Token(_TEXT, tag, text=_readable(written[match.end() :].rsplit("</", 1)[0]))
+        return Token(CLOSE, tag)
+    if tag in _ESCAPABLE_TEXT or tag in _RAW_TEXT:
+        content = written[match.end() :].rsplit("</", 1)[0]
+        return Token(TEXT, tag, text=_readable(content) if tag in _ESCAPABLE_TEXT else " ".join(content.split()))
     values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(match[3]))}
     classes = _attribute_value(values["class"]).split() if "class" in values else ()
     href = _attribute_value(values["href"]) if tag == "a" and "href" in values else None
     wanted = tag in selection.tags or not selection.classes.isdisjoint(classes)
-    return Token(_OPEN, tag, f" {' '.join(classes)} ", href, wanted)
+    return Token(OPEN, tag, f" {' '.join(classes)} ", href, wanted, attributes=values)
 
 
-def _implied_depth(tag: str, open_tags: list[str]) -> int:
+def split_page(page: str) -> list[str]:
+    """Texts and tokens in turn, as written, without the inert content of ``template`` elements.
+
+    Token n sits between texts n and n + 1. As in a browser, tokens 0 and 1 stand for the html and the
+    body element, whatever the page itself says.
+    """
+    parts = ["", "<html>", "", "<html>", *_TOKEN.split(page)]
+    if not _TEMPLATE.search(page):
+        return parts
+    kept, depth = [""], 0
+    for written, text in zip(parts[1::2], parts[2::2], strict=True):
+        if template := _TEMPLATE.match(written):
+            depth = max(depth - 1, 0) if template[1] else depth + 1
+        if not depth:
+            kept += [written, text]
+    return kept
+
+
+def _implied_depth(tag: str, open_tags: list[str], endable: int) -> int:
     """How many elements stay open when this start tag ends some that lack their end tag."""
     depth = len(open_tags)
     for at in reversed(range(depth)):
-        if open_tags[at] in _SCOPES:
+        if not endable or open_tags[at] in _SCOPES:
             break
         if open_tags[at] in _ENDS[tag]:
-            depth = at
+            depth, endable = at, endable - 1
     return depth
 
 
-def _nest(tokens: list[Token], selection: Selection) -> tuple[dict[int, int], dict[int, list[int]]]:
+def nest(tokens: list[Token], selection: Selection = Selection()) -> tuple[dict[int, int], dict[int, list[int]]]:
     """By token number: where each element ends, and the nearest ancestors of marked links."""
-    ends, ancestors, open_at, open_tags = {}, {}, [0, 1], ["html", "body"]
+    ends, ancestors, open_at, open_tags, open_counts = {}, {}, [0, 1], ["html", "body"], defaultdict(int)
 
     def close_to(depth: int, end: int) -> None:
-        ends.update(dict.fromkeys(open_at[depth:], end))
-        del open_at[depth:], open_tags[depth:]
+        while len(open_at) > depth:
+            ends[open_at.pop()] = end
+            open_counts[open_tags.pop()] -= 1
 
     for at, token in enumerate(tokens):
         tag = token.tag
-        if token.action == _OPEN:
-            if tag in _ENDS and not _ENDS[tag].isdisjoint(open_tags):
-                close_to(_implied_depth(tag, open_tags), at)
+        if token.action == OPEN:
+            if tag in _ENDS and (endable := sum(map(open_counts.__getitem__, _ENDS[tag]))):
+                close_to(_implied_depth(tag, open_tags, endable), at)
             if token.href and selection.link_marker in token.href:
                 ancestors[at] = open_at[: -selection.link_ancestors - 1 : -1]
             if tag not in _VOID:
                 open_at.append(at)
                 open_tags.append(tag)
-        elif token.action == _CLOSE:
-            if open_tags[-1] == tag:
-                open_tags.pop()
-                ends[open_at.pop()] = at
-            elif tag in open_tags:
-                close_to(len(open_tags) - 1 - open_tags[::-1].index(tag), at)
+                open_counts[tag] += 1
+        elif token.action == CLOSE and open_counts[tag]:
+            closed = None
+            while closed != tag:
+                closed, ends[open_at.pop()] = open_tags.pop(), at
+                open_counts[closed] -= 1
     close_to(0, len(tokens))
     return ends, ancestors
 
@@ -171,36 +202,35 @@ class PageReader:
 
     def __init__(self, selection: Selection):
         self._selection = selection
-        self._token = lru_cache(maxsize=4096)(partial(_read_token, selection))
+        self._token = lru_cache(maxsize=4096)(partial(read_token, selection=selection))
 
     def outline(self, page: str) -> tuple:
         """One ``OUTLINE_SCHEMA`` row."""
-        # Token n sits between texts n and n + 1. As in a browser, tokens 0 and 1 stand for the html
-        # and the body element, whatever the page itself says.
-        parts = ["", "<html>", "", "<html>", *_TOKEN.split(page)]
+        parts = split_page(page)
         texts = [text and _readable(text) for text in parts[::2]]
         tokens = list(map(self._token, parts[1::2]))
 
         titles, head = [], []
-        for at, token in [pair for pair in enumerate(tokens) if pair[1].action == _TEXT]:
+        for at, token in [pair for pair in enumerate(tokens) if pair[1].action == TEXT]:
             if token.tag == "title":
                 titles.append(token.text)
-            if token.tag == "title" and not any(texts[: at + 1]) and Token(_SKIP, "body") not in tokens[:at]:
+            if token.tag == "title" and not any(texts[: at + 1]) and Token(SKIP, "body") not in tokens[:at]:
                 head.append(token.text)
             else:
                 texts[at] = _joined([texts[at], token.text])
         return titles[0] if titles else None, _joined(head), _joined(texts), self._elements(tokens, texts)
 
     def _elements(self, tokens: list[Token], texts: list[str]) -> list[tuple]:
-        ends, ancestors = _nest(tokens, self._selection)
+        ends, ancestors = nest(tokens, self._selection)
         listed = sorted({at for at, token in enumerate(tokens) if token.wanted}.union(*ancestors.values()))
+        text_starts = list(accumulate([len(text) + 1 if text else 0 for text in texts]))
         elements = []
         for place, at in enumerate(listed):
             token, end = tokens[at], ends.get(at, at)
             span = bisect_left(listed, end, place + 1) - place - 1
             above = [bisect_left(listed, ancestor) for ancestor in ancestors[at]] if at in ancestors else None
-            text = _joined(texts[at + 1 : end + 1])
-            elements.append((place, span, token.tag, token.classes, token.href, text, above))
+            length = max(text_starts[end] - text_starts[at] - 1, 0)
+            elements.append((place, span, token.tag, token.classes, token.href, text_starts[at], length, above))
         return elements
 
 

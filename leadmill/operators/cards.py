@@ -26,6 +26,7 @@ from leadmill.operators.pages import (
     inside,
     is_link,
     is_profile_link,
+    text_of,
 )
 from leadmill.settings import Sites
 
@@ -47,7 +48,7 @@ _RATED_REVIEWS = rf"([0-5](?:\.[0-9])?) {_REVIEWS}"
 
 
 def _is_visit_link(element: str) -> str:
-    return f"({is_link(element)} AND contains(lower({element}.text), 'visit website'))"
+    return f"({is_link(element)} AND contains(lower({text_of(element)}), 'visit website'))"
 
 
 def _company(block: str, link: str, name: str) -> str:
@@ -59,12 +60,12 @@ def _companies_in_card_elements(roots: str) -> str:
     link = first_where(inside("r"), f"e -> {is_profile_link('e')}")
     heading = first_where(inside("r"), f"e -> {has_class('e', CARD_TITLE_CLASS)}")
     parts = f"transform({roots}, r -> {struct(block='r.pos', link=link, heading=heading)})"
-    company = _company("p.block", "p.link", "coalesce(p.heading.text, p.link.text)")
+    company = _company("p.block", "p.link", text_of("coalesce(p.heading, p.link)"))
     return f"transform({parts}, p -> {company})"
 
 
 def _companies_around_links() -> str:
-    text = "elements[up].text"
+    text = text_of("elements[up]")
     has_phrase = " OR ".join(f"contains({text}, {literal(phrase)})" for phrase in CARD_PHRASES)
     is_long = f"substr({text}, {CARD_MIN_LENGTH + 1}, 1) <> ''"
     nearest = first_where("link.ancestors", f"up -> {is_long} AND ({has_phrase})")
@@ -74,8 +75,9 @@ def _companies_around_links() -> str:
 
 def _read_block(block: str, sites: Sites) -> str:
     """What a block element says, with the entries of ``_cards`` that it stands for."""
-    content, text = inside(block), f"{block}.text"
+    content, text = inside(block), text_of(block)
     tagline = first_where(content, f"e -> {has_class('e', *CARD_TAGLINE_CLASSES)}")
+    highlights = f"filter({content}, e -> {has_class('e', CARD_HIGHLIGHT_CLASS)})"
     visit_link = first_where(content, f"e -> {_is_visit_link('e')}")
     tracker = literal(f"r.{sites.directory}/redirect")
     tracker_link = first_where(content, f"e -> contains(e.href, {tracker}) OR contains(e.href, 'provider_website=')")
@@ -83,8 +85,8 @@ def _read_block(block: str, sites: Sites) -> str:
         cards=f"filter(_cards, card -> card.company.block = {block}.pos)",
         rating=extract(text, _RATED_REVIEWS),
         review_count=f"coalesce({extract(text, _RATED_REVIEWS, 2)}, {extract(text, _REVIEWS)})",
-        tagline=f"nullif(left({tagline}.text, {TAGLINE_LENGTH}), '')",
-        highlights=f"filter({content}, e -> {has_class('e', CARD_HIGHLIGHT_CLASS)}).text",
+        tagline=f"nullif(left({text_of(tagline)}, {TAGLINE_LENGTH}), '')",
+        highlights=f"transform({highlights}, e -> {text_of('e')})",
         visit_href=f"coalesce({visit_link}.href, {tracker_link}.href)",
     )
 

@@ -47,6 +47,11 @@ def inside(element: str) -> str:
     return f"slice(elements, {element}.pos + 2, {element}.span)"
 
 
+def text_of(element: str) -> str:
+    """The text of an element of the ``elements`` column."""
+    return f"substr(body_text, {element}.text_start + 1, {element}.text_length)"
+
+
 def is_link(element: str) -> str:
     """Whether the element is an ``a`` with an href."""
     return f"{element}.href IS NOT NULL"

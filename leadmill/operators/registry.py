@@ -10,7 +10,7 @@ from leadmill.functions.geo import registry_location
 from leadmill.functions.numbers import year_in
 from leadmill.functions.sql import coalesce, first_present, first_where, is_in, literal, struct
 from leadmill.functions.text import clean, extract, matches, pieces, substitute
-from leadmill.operators.pages import GRID_CELL, GRID_ROW, inside, is_link
+from leadmill.operators.pages import GRID_CELL, GRID_ROW, inside, is_link, text_of
 from leadmill.schemas import SCHEMAS
 from leadmill.settings import Sites
 
@@ -78,7 +78,7 @@ def find_grids(pages: DataFrame) -> DataFrame:
     """
     cell = struct(
         id=extract("c.classes", " column-id-([^ ]*)"),
-        value=f"if({matches('c.text', '[A-Za-z0-9]')}, c.text, NULL)",
+        value=f"if({matches(text_of('c'), '[A-Za-z0-9]')}, {text_of('c')}, NULL)",
         hrefs=f"filter({inside('c')}, e -> {is_link('e')}).href",
     )
     cells = f"transform(filter({inside('r')}, e -> e.tag = '{GRID_CELL}'), c -> {cell})"

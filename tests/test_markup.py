@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadmill.functions.markup import PageReader, Selection
+from leadmill.functions.markup import PageReader, Selection, outline_batches
 from tests.brute_force import TreeBuilder
 
 TAGS = ("div", "span", "section", "grid-cell")
@@ -14,7 +15,9 @@ SELECTION = Selection(frozenset(("a", "li", "p", "td", *TAGS)), frozenset(("want
 
 
 def read(page):
-    return PageReader(SELECTION).outline(page)
+    """The outline, with each element's text in place of its stretch of the body's."""
+    *head, body, elements = PageReader(SELECTION).outline(page)
+    return *head, body, [(*rest, body[start : start + length], above) for *rest, start, length, above in elements]
 
 
 def texts(page):
@@ -69,6 +72,24 @@ def test_deep_nesting():
     assert texts("<b>" * 5000 + "<p>x</p>" + "</b>" * 5000) == [("p", "x")]
 
 
+@pytest.mark.parametrize("tag", ["iframe", "noembed", "noframes", "XMP"])
+def test_raw_text_makes_no_elements(tag):
+    page = f'<p>a<{tag}><a href="/profile/x">&amp;</a></{tag}>b'
+    assert texts(page) == [("p", 'a <a href="/profile/x">&amp;</a> b')]
+
+
+def test_template_content_is_not_part_of_the_page():
+    page = '<p>a<template><a href="/profile/x">x</a><Template id=t></p></template>y</template>b</template><p>c'
+    assert texts(page) == [("p", "a b"), ("p", "c")]
+
+
+def test_the_outline_of_unclosed_cells_is_linear_in_the_page():
+    page = "<grid-cell>some text" * 6000
+    (outline,) = outline_batches([pa.record_batch({"body": [page]})], "body", SELECTION)
+    assert outline.nbytes < 5 * len(page)
+    assert outline["elements"][0][0]["text_length"].as_py() == len(" ".join(["some text"] * 6000))
+
+
 fragments = st.recursive(
     st.sampled_from(["a", " b\n", "&lt;c&gt;", "&nbsp;", "<br>", "<!-- <div> -->", "<script>'</div>'</script>"]),
     lambda inner: st.builds(
