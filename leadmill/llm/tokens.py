@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import struct
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +20,30 @@ from leadmill.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
 TOKEN_ID = np.dtype("<u4")
 ENCODED_AT_ONCE_BYTES = 1 << 20
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 650_000
 _REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 64
+_PROBE = "It's one of the  12,345.6 naïve tests, isn't it ? \n\n Yes.\tIn New York, U.S.A.\nCafé!".encode()
+
+
+def _byte_class(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_IS_SPACE = _byte_class(b" \n")
+_IS_STOP = _byte_class(b".,;:!?")
+_IS_LETTER = _byte_class(ascii_letters.encode())
 # In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
-_WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
-_PROBE = "It's one of the  12,345 naïve tests, isn't it ? \n\n Yes.\tIn New York !".encode()
+_MAY_BE_WIDE_SPACE = _byte_class(b"\xc2\x9a\x80\x81")
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The row boundaries, and the spaces that surely follow a character other than white space."""
-    spaces = np.flatnonzero((data[2:] == 0x20) & (data[1:-1] > 0x20)) + 2
+    """Row boundaries, spaces that surely follow something other than white space, and stops after a letter."""
+    places = np.flatnonzero((_IS_SPACE | _IS_STOP).take(data[2:])) + 2
+    before = data[places - 1]
+    ends_word = _IS_SPACE[data[places]] & (before > 0x20) & ~_MAY_BE_WIDE_SPACE[data[places - 2]]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces[~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)]] = cuts[offsets] = True
+    cuts[places[ends_word | _IS_LETTER[before]]] = cuts[offsets] = True
     return np.flatnonzero(cuts)
 
 
@@ -57,13 +70,14 @@ class Encoder:
         self._by_word = self.encode(pa.array([_PROBE]))[0][:-1].tobytes() == self._packed_ids([_PROBE])[0]
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        for places in batched((at for at, ids in enumerate(packed) if ids is None), _WORDS_PER_CALL):
+        known, encode = self._known, self._tokenizer.encode_batch_fast
+        packed = list(map(known.get, words))
+        for places in batched([at for at, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
             texts = [words[at].decode(errors="replace") for at in places]
-            for at, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[at] = np.array(encoding.ids, TOKEN_ID).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(words[at]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[at]] = packed[at]
+            for at, encoding in zip(places, encode(texts, add_special_tokens=False), strict=True):
+                packed[at] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+            if len(known) < _REMEMBERED_WORDS:
+                known.update((words[at], packed[at]) for at in places if len(words[at]) <= _REMEMBERED_WORD_BYTES)
         return packed
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
