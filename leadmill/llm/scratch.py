@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,22 @@ from leadmill.runtime import shared_folder
 from leadmill.sources.folders import escape_glob
 
 _ROW_GROUP_BYTES = 16 << 20
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = threading.Lock()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let queries delete their shuffle files as they end, not whenever the JVM next collects garbage."""
+    with _setting_lock:
+        is_ours = spark.conf.get(_RELEASE_SHUFFLES, None) is None
+        if is_ours:
+            spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_RELEASE_SHUFFLES)
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -24,7 +43,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_folder(spark)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    with _releasing_shuffles(spark):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
