@@ -16,7 +16,7 @@ from leadmill.llm.passages import GROUP_BYTES, WORDS, cut_spans, shared_passages
 from leadmill.llm.rows import KEY, Carried, keyed
 from leadmill.llm.scratch import Scratch
 from leadmill.llm.suffix_automaton import SuffixAutomaton
-from leadmill.llm.tasks import map_rows
+from leadmill.llm.tasks import in_groups, map_rows
 
 _MOST_BROADCAST_SHARDS = 1024
 _STREAMED = [*KEY, "start", "echo", "data"]
@@ -74,10 +74,9 @@ def _busiest_shards(shards: DataFrame, budget: int) -> list[int]:
 
 def _match_by_broadcast(passages: DataFrame, reference: DataFrame, length: int) -> DataFrame:
     """Build the automata in tasks and send them everywhere; the passages stay where they are."""
-    context = passages.sparkSession.sparkContext
-    reference = project(reference, "group", "_id", "data").repartition(context.defaultParallelism, "group")
-    built = map_rows(reference.sortWithinPartitions("group", "_id"), _build_automata, "group long, automaton binary")
-    automata = context.broadcast(dict(built.collect()))
+    reference = in_groups(project(reference, "group", "_id", "data"), ["group"], ["_id"])
+    built = map_rows(reference, _build_automata, "group long, automaton binary")
+    automata = passages.sparkSession.sparkContext.broadcast(dict(built.collect()))
     passages = project(passages, "group", *_STREAMED).sortWithinPartitions("group")
     return map_rows(passages, partial(_stream_past_broadcast, automata=automata, length=length), _SPANS)
 
@@ -87,8 +86,8 @@ def _match_in_lanes(passages: DataFrame, reference: DataFrame, lanes: DataFrame,
     lane_count = "coalesce(lanes, 1)"
     reference = derive(lookup(reference, lanes, ["group"]), lane=f"explode(sequence(0, {lane_count} - 1))")
     passages = derive(lookup(passages, lanes, ["group"]), lane=f"pmod(xxhash64(_id, _variant, start), {lane_count})")
-    both = project(union([reference, passages]), "group", "lane", *_STREAMED).repartition("group", "lane")
-    both = both.sortWithinPartitions("group", "lane", both["start"].isNotNull(), "_id")
+    both = project(union([reference, passages]), "group", "lane", *_STREAMED)
+    both = in_groups(both, ["group", "lane"], ["start IS NOT NULL", "_id"])
     return map_rows(both, partial(_stream_in_lanes, length=length), _SPANS)
 
 

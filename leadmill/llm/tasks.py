@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadmill.llm.arrays import batches_of, rows_of
 
 
+def in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Make the rows of each key consecutive, in the order of some SQL expressions.
+
+    The rows cost far more to process than to shuffle, so Spark may not merge partitions that look small.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *map(F.expr, order))
+
+
 def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``step``, which takes and yields tuples in column order."""
     columns, layout = rows.columns, StructType.fromDDL(schema)
