@@ -64,12 +64,14 @@ def results(frame, *columns) -> Counter:
     rows = frame.collect()
     assert {name.lower() for name in CLASHING} <= {name.lower() for name in frame.columns}
     assert len({name.lower() for name in frame.columns}) == len(frame.columns)
-    assert all(row[name] == name for row in rows for name, kind in frame.dtypes if name in CLASHING and kind == "string")
+    carried = [name for name, kind in frame.dtypes if name in CLASHING and kind == "string"]
+    assert all(row[name] == name for row in rows for name in carried)
     return Counter(tuple(row[column] for column in columns) for row in rows)
 
 
 def sample_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def sql_rows(folder: str, statement: str) -> Counter:

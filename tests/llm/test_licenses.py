@@ -37,10 +37,9 @@ def test_every_template_finds_its_own_licence(spark):
 
 
 def test_notices_and_headers_within_other_text(spark):
-    commented = "\n".join(f" * {line}" for line in longest_text("BSD-3-Clause").split("\n"))
+    header = longest_text("BSD-3-Clause").replace("the copyright holder", "Example Ltd").replace("\n", "\n * ")
     cases = [
-        (f"/* Copyright Example Ltd\n *\n{commented.replace('the copyright holder', 'Example Ltd')}\n */\n\n{prose(1, 400)}",
-         "BSD-3-Clause", "permissive"),
+        (f"/* Copyright Example Ltd\n *\n * {header}\n */\n\n{prose(1, 400)}", "BSD-3-Clause", "permissive"),
         (f"{prose(2, 40)}\nRELEASED under the  MIT licence!\n{prose(3, 40)}", "MIT", "permissive"),
         (f"{prose(4, 40)}. Copyright Example Ltd. All rights reserved. {prose(5, 9)}", RESERVED, "restricted"),
         ("Licensed under CC BY-SA 4.0.\nDistributed under the MIT License.", "CC-BY-SA-4.0", "share-alike"),
@@ -69,5 +68,6 @@ def test_no_documents_and_no_templates(spark):
 
 def test_the_sample_documents_match_brute_force(spark, tiny):
     known = [bigrams(template.text) for template in COMMON_LICENSES]
-    expected = {doc_id: best_dice(text, known, 0.8) for doc_id, text in sample_rows(tiny, "documents", "doc_id", "text")}
+    texts = sample_rows(tiny, "documents", "doc_id", "text")
+    expected = {doc_id: best_dice(text, known, 0.8) for doc_id, text in texts}
     assert {row.doc_id: row.dice for row in license_scan(spark, tiny).collect()} == expected

@@ -19,6 +19,7 @@ from leadmill.llm.superminhash import hashed_shingles, signatures
 from tests.llm.corpus import all_rows, documents, edited, odd_rows, prose, results, sql_rows, words
 
 _PARTS = [b" ", b"\n", b"\x0b", b"a", b"A", b"\x00", b"\xc3\x89", b"\xc3\xa9", b"eightlet", b"morethaneight"]
+odd_bytes = st.lists(st.sampled_from(_PARTS), max_size=25).map(b"".join)
 
 
 def shingle_set(text, width):
@@ -36,7 +37,7 @@ def all_pairs(rows, width, percent):
     return Counter((doc_id, len(own), labels[doc_id], labels[doc_id] == doc_id) for doc_id, own in sets)
 
 
-@given(st.lists(st.lists(st.sampled_from(_PARTS), max_size=25).map(b"".join), min_size=2, max_size=4), st.integers(1, 4))
+@given(st.lists(odd_bytes, min_size=2, max_size=4), st.integers(1, 4))
 @settings(deadline=None, derandomize=True, database=None)
 def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
     hashed = [set(hashes.tolist()) for hashes in hashed_shingles(pa.array(texts), width)]
@@ -77,7 +78,8 @@ def test_families_chains_and_odd_rows_match_all_pairs(spark, many_partitions, si
     ]
     rows = [*enumerate(texts), *odd_rows()]
     grouped = group_near_duplicates(documents(spark, rows), similarity)
-    assert results(grouped, "doc_id", "n_shingles", "component_id", "kept") == all_pairs(rows, width, similarity.percent)
+    expected = all_pairs(rows, width, similarity.percent)
+    assert results(grouped, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
 def test_an_empty_table_gives_no_rows(spark):

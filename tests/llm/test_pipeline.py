@@ -44,7 +44,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
         left.append(sorted(doc_id for (doc_id,) in results(docs, "doc_id") if doc_id in PLANTED))
     assert left == [[102, 103, 104, 105, 106], [103, 104, 105, 106], [103, 104, 106], [103, 104]]
     texts = CLEAN | {doc_id: PLANTED[doc_id].replace(PASSAGE, "") for doc_id in (103, 104)}
-    assert results(docs, "doc_id", "text", "n_chars") == {(doc_id, text, len(text)): 1 for doc_id, text in texts.items()}
+    assert results(docs, "doc_id", "text", "n_chars") == {(at, text, len(text)): 1 for at, text in texts.items()}
 
 
 @pytest.mark.parametrize(

@@ -26,8 +26,8 @@ def pages(spark, rows):
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f<button>b</button></form><footer>f", "a"),
         ('<div class="top-ad">x</div><div id="cookieNotice">y</div><div class="read">a</div><p hidden>z', "a"),
         ("<div>stray</div><article><header><h1>Title</h1>by someone</header><p>a</p></article>", "Title a"),
-        ('<article><p>a</p></article><div class="comments"><article><h1>x</h1><p>a long remark</p></article></div>', "a"),
-        ('<form><div class="has-sidebar"><h1>Title</h1><p>body</p><div class="sidebar">s</div></div></form>', "Title body"),
+        ('<article><p>a</p></article><div class="comments"><article><h1>x</h1><p>a long remark</article></div>', "a"),
+        ('<form><div class="has-sidebar"><h1>T</h1><p>body</p><div class="sidebar">s</div></div></form>', "T body"),
         ('<ul><li><a href="/">Home</a><li>an item</ul><p><a href="/">a link</a>', "an item a link"),
         ('<nav>n</nav><div class="ad">only an advert</div><article></article>', ""),
         ("<table><tr><td>a<td>b</table>c", "a b c"),

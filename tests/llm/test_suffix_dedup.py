@@ -23,7 +23,8 @@ from leadmill.llm.suffix_dedup import remove_repeated_bytes
 from leadmill.llm.suffix_sort import suffix_ranks
 from tests.llm.corpus import all_rows, documents, edited, odd_rows, prose, results, sample_rows
 
-repetitive = st.lists(st.sampled_from([b"a", b"ab", b"\xff", b"\x00", b"abc" * 9, b"a" * 45]), max_size=30).map(b"".join)
+_PARTS = [b"a", b"ab", b"\xff", b"\x00", b"abc" * 9, b"a" * 45]
+repetitive = st.lists(st.sampled_from(_PARTS), max_size=30).map(b"".join)
 
 
 def brute_force(rows, length):
@@ -103,4 +104,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_sample_documents_match_brute_force(spark, tiny):
     expected = brute_force(sample_rows(tiny, "documents", "doc_id", "text"), 200)
-    assert all_rows(suffix_array_dedup(spark, tiny)) == Counter((*row, sha256(kept).hexdigest()) for *row, kept in expected)
+    digested = Counter((*row, sha256(kept).hexdigest()) for *row, kept in expected)
+    assert all_rows(suffix_array_dedup(spark, tiny)) == digested

@@ -60,8 +60,9 @@ def test_round_trip_over_segments_in_different_archives(spark, tmp_path):
     (tmp_path / "left-over.warc.gz").write_bytes(Path(manifest[0].path.removeprefix("file:")).read_bytes())
 
     records = fill_revisits(read_archives(spark, str(tmp_path)), "payload")
+    escapes = str.maketrans({"\r": "%0D", "\n": "%0A", " ": "%20"})
     assert all_rows(records.select("page_id", "url", "payload", "record_type", "refers_to", "problem")) == Counter(
-        (page_id, url and url.replace("\r\n", "%0D%0A").replace(" ", "%20"), (html or "").encode(), kind, original, None)
+        (page_id, url and url.translate(escapes), (html or "").encode(), kind, original, None)
         for (page_id, url, html), kind, original in cases
     )
 
@@ -70,9 +71,10 @@ def test_damage_is_reported_per_record(spark, tmp_path):
     block = CHUNKED + b"5\r\nhello\r\n0\r\n\r\n"
 
     def segments(name, total=len(block)):
+        first = {"WARC-Type": "response", "WARC-Record-ID": name, **HTTP}
         later = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name}
         return [
-            record_bytes({"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Segment-Number": 1, **HTTP}, block[:20]),
+            record_bytes({**first, "WARC-Segment-Number": 1}, block[:20]),
             record_bytes({**later, "WARC-Segment-Number": 2}, block[20:53]),
             record_bytes({**later, "WARC-Segment-Number": 3, "WARC-Segment-Total-Length": total}, block[53:]),
         ]
