@@ -69,7 +69,7 @@ def _companies_around_links() -> str:
     has_phrase = " OR ".join(f"contains({text}, {literal(phrase)})" for phrase in CARD_PHRASES)
     is_long = f"substr({text}, {CARD_MIN_LENGTH + 1}, 1) <> ''"
     nearest = first_where("link.ancestors", f"up -> {is_long} AND ({has_phrase})")
-    company = _company(f"coalesce({nearest}, link.ancestors[0])", "link", "link.text")
+    company = _company(f"coalesce({nearest}, link.ancestors[0])", "link", text_of("link"))
     return f"transform(filter(elements, e -> {is_profile_link('e')}), link -> {company})"
 
 
