@@ -1,11 +1,27 @@
-"""Strict reading of JSON text whose shape is not known in advance."""
+"""Strict reading of JSON text whose shape is not known in advance, in any Spark session.
+
+Spark's variant type refuses objects that repeat a key unless a session setting allows it. Reading every
+member as a string accepts them, but would confuse the string "[1]" with the array [1]. So documents are
+``marked`` first. A *value* is then null, a marked string, or the JSON text of anything else.
+
+Numbers and strings may have any length. Spark's parser cannot take more than 1,000 levels of nesting or
+keys of more than 50,000 characters, so such text does not count as valid.
+"""
 
 from __future__ import annotations
 
-from leadmill.functions.sql import literal
-from leadmill.functions.text import extract
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from leadmill.functions.sql import case, literal, struct
+from leadmill.functions.text import extract, is_filled, substitute
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_UNLIMITED = 2**31 - 1
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    f"'maxNumLen', '{_UNLIMITED}', 'maxStringLen', '{_UNLIMITED}')"
+)
+_JSON_SPACE = literal(" \t\r\n")
+_STRING_AND_DELIMITER = r'"((?:[^"\\]++|\\.)*+")(?=\s*+([,\]}])?+)'
 
 
 def is_complete_value(text: str) -> str:
@@ -21,37 +37,63 @@ def is_complete_value(text: str) -> str:
 
 def starts_object(text: str) -> str:
     """Whether valid JSON text is an object."""
-    json_space = literal(" \t\r\n")
-    return f"startswith(trim(LEADING {json_space} FROM {text}), '{{')"
+    return f"startswith(trim(LEADING {_JSON_SPACE} FROM {text}), '{{')"
+
+
+def object_status(text: str) -> str:
+    """Whether text that should be a JSON object is missing, corrupt, not_object or ok."""
+    return case(
+        [
+            (f"NOT {is_filled(text)}", "'missing'"),
+            (f"NOT {is_complete_value(text)}", "'corrupt'"),
+            (f"NOT {starts_object(text)}", "'not_object'"),
+        ],
+        otherwise="'ok'",
+    )
+
+
+def marked(text: str) -> str:
+    """A valid JSON object as a value: each string but a key starts with the delimiter that follows it.
+
+    No other JSON value can start with a comma or a closing bracket.
+    """
+    return substitute(f"trim(LEADING {_JSON_SPACE} FROM {text})", _STRING_AND_DELIMITER, '"$2$1')
+
+
+def _parsed(value: str, bracket: str, layout: str) -> str:
+    return f"from_json(if(startswith({value}, '{bracket}'), {value}, NULL), '{layout}', {_STRICT})"
 
 
-def members(text: str) -> str:
-    """A JSON object as a map of variants, with its keys in written order."""
-    return f"from_json({text}, 'map<string, variant>', {_STRICT})"
+def members(value: str) -> str:
+    """An object as a map of values, with all of its keys in written order; otherwise null."""
+    return _parsed(value, "{", "map<string, string>")
 
 
-def member(variant: str, name: str) -> str:
-    """A member of a variant, or null if it is absent or the variant is no object."""
-    return f"try_variant_get({variant}, {literal('$.' + name)})"
+def fields(value: str, *names: str) -> str:
+    """Some members of an object as a struct of values; otherwise null. A repeated key's last value wins."""
+    return _parsed(value, "{", f"struct<{', '.join(f'{name}: string' for name in names)}>")
 
 
-def elements(variant: str) -> str:
-    """The elements of a variant, or null if it is no array."""
-    return f"try_cast({variant} AS ARRAY<VARIANT>)"
+def elements(value: str) -> str:
+    """An array as an array of values; otherwise null."""
+    return _parsed(value, "[", "array<string>")
 
 
-def string_value(variant: str) -> str:
-    """The text of a variant, or null if it is no JSON string."""
-    return f"if(schema_of_variant({variant}) = 'STRING', try_cast({variant} AS STRING), NULL)"
+def string_value(value: str) -> str:
+    """The text of a string; otherwise null."""
+    return f"if(left({value}, 1) IN (',', ']', '}}'), substr({value}, 2), NULL)"
 
 
-def integer_text(variant: str) -> str:
+def integer_text(value: str) -> str:
     """A JSON integer or a string of digits as text, so that 9 and "9" read alike; otherwise null."""
-    text = f"try_cast({variant} AS STRING)"
-    digits = extract(text, r"^[0-9]+\z", 0)
-    return f"CASE schema_of_variant({variant}) WHEN 'BIGINT' THEN {text} WHEN 'STRING' THEN {digits} END"
+    return extract(value, r"^(?:[,\]}](?!-))?(-?[0-9]+)\z")
 
 
-def is_present(variant: str) -> str:
-    """Whether a variant is neither absent nor JSON null."""
-    return f"({variant} IS NOT NULL AND NOT is_variant_null({variant}))"
+def read_as(value: str, shape: DataType) -> str:
+    """A value as nested structs and arrays of strings. Whatever has another type than the shape's is null."""
+    if isinstance(shape, ArrayType):
+        return f"transform({elements(value)}, element -> {read_as('element', shape.elementType)})"
+    if isinstance(shape, StructType):
+        read = struct(**{field.name: read_as(f"object.{field.name}", field.dataType) for field in shape})
+        return f"transform(array({fields(value, *shape.names)}), object -> if(object IS NULL, NULL, {read}))[0]"
+    return string_value(value)

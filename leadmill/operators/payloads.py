@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from leadmill.frames import computed_once, derive, project
 from leadmill.functions import dates, json_text
-from leadmill.functions.json_text import integer_text, member, string_value
+from leadmill.functions.json_text import fields, integer_text, string_value
 from leadmill.functions.sql import case, first_where, is_in, literal, literals
 from leadmill.functions.text import blank_to_null, clean, is_filled, join_present, mentions, trim
 from leadmill.functions.titles import TitleRules
@@ -33,20 +33,11 @@ PEOPLE_KEYS = {
 }
 
 _KEY_SEPARATOR = "','"
-_POSITIONS = json_text.elements("_members['currentPosition']")
 
 
 def validate_payloads(items: DataFrame) -> DataFrame:
     """Add ``status``: unknown_kind, missing, corrupt, not_object or ok. No item can fail the job."""
-    status = case(
-        [
-            (f"{is_in('kind', KINDS)} IS NOT TRUE", "'unknown_kind'"),
-            (f"NOT {is_filled('payload')}", "'missing'"),
-            (f"NOT {json_text.is_complete_value('payload')}", "'corrupt'"),
-            (f"NOT {json_text.starts_object('payload')}", "'not_object'"),
-        ],
-        otherwise="'ok'",
-    )
+    status = f"if({is_in('kind', KINDS)}, {json_text.object_status('payload')}, 'unknown_kind')"
     return computed_once(derive(items, status=status), "status")
 
 
@@ -64,11 +55,11 @@ def describe_shapes(validated: DataFrame) -> DataFrame:
     """Add each readable item's sorted ``field_names`` and its ``position_count``."""
     return derive(
         validated,
-        _object="if(status = 'ok', payload, NULL)",
-        _members=json_text.members("_object"),
-        field_names="array_join(sort_array(array_distinct(json_object_keys(_object))), ',')",
-        position_count=f"array_size({_POSITIONS})",
-    ).drop("_object", "_members")
+        _object=f"if(status = 'ok', {json_text.marked('payload')}, NULL)",
+        _positions=f"{fields('_object', 'currentPosition')}.currentPosition",
+        field_names=f"array_join(sort_array(array_distinct(map_keys({json_text.members('_object')}))), ',')",
+        position_count=f"array_size({json_text.elements('_positions')})",
+    ).drop("_object", "_positions")
 
 
 def _equal_key(candidates: Sequence[str]) -> str:
@@ -97,7 +88,8 @@ def people_fields(validated: DataFrame) -> DataFrame:
 
     items = derive(
         readable(validated, "people"),
-        _members=json_text.members("payload"),
+        _object=json_text.marked("payload"),
+        _members=json_text.members("_object"),
         _keys=f"transform(map_keys(_members), key -> replace(lower(key), {_KEY_SEPARATOR}, ' '))",
         _key_list=f"array_join(_keys, {_KEY_SEPARATOR})",
         _values="map_values(_members)",
@@ -116,15 +108,16 @@ def _leading_roles(validated: DataFrame, titles: TitleRules) -> DataFrame:
 
     A profile belongs to the person who was queried, even if it answers under a new URL.
     """
-    query = "_members['originalQuery']"
-    addresses = (member(query, "url"), member(query, "publicIdentifier"), "_members['linkedinUrl']")
+    addresses = ("_query.url", "_query.publicIdentifier", "_profile.linkedinUrl")
     address = first_where(f"array({', '.join(map(string_value, addresses))})", f"address -> {is_filled('address')}")
-    is_leader = mentions(string_value(member("job", "position")), titles.leader)
-    first_leading = first_where("_positions", f"job -> {is_leader}")
+    first_leading = first_where("_positions", f"job -> {mentions(string_value('job.position'), titles.leader)}")
+    position = fields("job", "position", "duration", "startDate")
     profiles = derive(
         readable(validated, "profiles"),
-        _members=json_text.members("payload"),
-        _positions=_POSITIONS,
+        _object=json_text.marked("payload"),
+        _profile=fields("_object", "originalQuery", "linkedinUrl", "currentPosition"),
+        _query=fields("_profile.originalQuery", "url", "publicIdentifier"),
+        _positions=f"transform({json_text.elements('_profile.currentPosition')}, job -> {position})",
         person_key=person_key(address),
         entry=f"coalesce(if(size(_positions) > 1, {first_leading}, NULL), get(_positions, 0))",
         _employed="array_size(_positions) > 0",
@@ -137,21 +130,22 @@ def role_tenure(validated: DataFrame, titles: TitleRules, as_of: date) -> DataFr
     """Per profile with a current position: its leading ``role`` and the ``months`` spent in it.
 
     The months come from the stated duration, else from the start date's year and month (January if
-    unreadable), else from the start date's text.
+    it is absent or text that names no month), else from the start date's text.
     """
     roles = derive(
         _leading_roles(validated, titles),
-        _title=string_value(member("entry", "position")),
-        _duration=string_value(member("entry", "duration")),
-        _text=string_value(member("entry", "startDate.text")),
-        _year=member("entry", "startDate.year"),
-        _month=member("entry", "startDate.month"),
+        _title=string_value("entry.position"),
+        _duration=string_value("entry.duration"),
+        _start=fields("entry.startDate", "year", "month", "text"),
+        _text=string_value("_start.text"),
+        _month_text=f"if(_start.month IS NULL, '', {string_value('_start.month')})",
         _stated=dates.states_duration("_duration"),
-        _written=f"if(_stated OR {json_text.is_present('_year')}, NULL, {trim('_text')})",
+        _written=f"if(_stated OR _start.year IS NOT NULL, NULL, {trim('_text')})",
         _started=dates.parse_date("_written", dates.ROLE_START_FORMATS),
     )
-    year = f"try_cast({integer_text('_year')} AS INT)"
-    month = f"coalesce({integer_text('_month')}, string({dates.named_month(string_value('_month'))}), '1')"
+    year = f"try_cast({integer_text('_start.year')} AS INT)"
+    named_month = f"if(_month_text IS NULL, NULL, string(coalesce({dates.named_month('_month_text')}, 1)))"
+    month = f"coalesce({integer_text('_start.month')}, {named_month})"
     months = case(
         [
             ("_stated", dates.duration_months("_duration")),

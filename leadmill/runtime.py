@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import threading
 from collections.abc import Callable, Mapping
@@ -25,8 +26,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Without this, a payload that repeats a key inside a nested object has no readable fields.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream keys never expire, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -68,10 +67,16 @@ def local_session(cores: int, memory: str = "8g", conf: Mapping[str, str] | None
     })
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="leadmill-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     with _scratch_lock:
@@ -81,7 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
         elif current is None:
             if not named and context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that the cluster shares.")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="leadmill-"))
+            context.setCheckpointDir(named or _temporary_folder())
         return context.getCheckpointDir()
 
 

@@ -37,6 +37,22 @@ def test_status_and_shape(spark):
     assert validated(spark, "People", ["{}"]).first().status == "unknown_kind"
 
 
+def test_repeated_nested_keys_and_long_numbers_are_read_in_any_session(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    extra = f'"extra": {{"a": 1, "a": {"9" * 1200}}}'
+    person = validated(spark, "people", [f'{{"name": "Ana", {extra}, "title": "CEO \\"]\\": x", "email": 7}}'])
+    assert results(payloads.people_fields(person), "full_name", "title", "provider_email") == [
+        ("Ana", 'CEO "]": x', None)
+    ]
+    position = f'{{"position": "Advisor", "position": "CRO", "duration": "2 mos", {extra}}}'
+    profile = validated(spark, "profiles", [f'{{{extra}, "linkedinUrl": "/in/ana", "currentPosition": [{position}]}}'])
+    assert results(payloads.describe_shapes(profile), "status", "field_names", "position_count") == [
+        ("ok", "currentPosition,extra,linkedinUrl", 1)
+    ]
+    tenures = payloads.role_tenure(profile, DEFAULTS.titles, DEFAULTS.as_of)
+    assert results(tenures, "person_key", "role", "months") == [("ana", "CRO", 2)]
+
+
 def test_hostile_payloads_do_not_fail_the_job(spark):
     texts = ['{"a": ' * 50_000, '{"a": ' + "9" * 5000 + "}", '{"name": "\\ud83d", "b": 1e999}', '{"name": "BYTE"}']
     items = frame(spark, "provider_items", [{"kind": "people", "payload": text} for text in texts])
@@ -70,6 +86,8 @@ def test_months_in_role(spark):
         ({"startDate": {"year": "2025", "month": "09"}}, 12),
         ({"startDate": {"year": 2026, "month": 12}}, -3),
         ({"startDate": {"year": 2026}}, 8),
+        ({"startDate": {"year": 2026, "month": "Spring"}}, 8),
+        ({"startDate": {"year": 2026, "month": 6.5}}, None),
         ({"startDate": {"year": None, "text": " June 2026 "}}, 3),
         ({"startDate": {"text": "2025"}}, 20),
         ({"startDate": {"year": "soon", "text": "2025"}}, None),
