@@ -13,9 +13,10 @@ _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 
 
 def records(body: str) -> str:
-    """The non-empty records of a file, header included; quoted fields may span lines."""
+    """A file's records, header included, but for lines of only spaces and tabs. Quoted fields may span lines."""
     text = f"trim(LEADING {literal(BOM)} FROM {body})"
-    return extract_all(text, rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+")
+    lines = extract_all(text, rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+")
+    return rf"filter({lines}, line -> trim(LEADING ' \t' FROM line) <> '')"
 
 
 def raw_fields(record: str) -> str:

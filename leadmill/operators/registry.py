@@ -16,7 +16,6 @@ from leadmill.settings import Sites
 
 # Grid columns that are plain cell text, with the id in their cell's "column-id-" class.
 GRID_TEXT_CELLS = {
-    "company_name": "identifier",
     "location": "location_identifiers",
     "hq_regions": "location_group_identifiers",
     "employee_range": "num_employees_enum",
@@ -87,13 +86,23 @@ def find_grids(pages: DataFrame) -> DataFrame:
 
 
 def grid_rows(pages: DataFrame, sites: Sites) -> DataFrame:
-    """One row per named company in the ``grid`` of each page, whatever the order of its cells."""
+    """One row per named company in the ``grid`` of each page, whatever the order of its cells.
+
+    Of repeated cells, the last decides the name, website and founding year even if it is empty. Links
+    come from the last cell that has one, and other values from the first.
+    """
 
     def text(cell_id: str) -> str:
         return f"get(_values, int(array_position(_ids, '{cell_id}')) - 1)"
 
-    def from_cells(cell_id: str, reading: str) -> str:
-        return first_present(f"transform(filter(cells, c -> c.id = '{cell_id}'), c -> {reading})")
+    def backwards(cell_id: str, reading: str) -> str:
+        return f"reverse(transform(filter(cells, c -> c.id = '{cell_id}'), c -> {reading}))"
+
+    def last_link(cell_id: str, reading: str) -> str:
+        return first_present(backwards(cell_id, reading))
+
+    def last_cell(cell_id: str, reading: str = "c.value") -> str:
+        return f"get({backwards(cell_id, reading)}, 0)"
 
     own_page = first_where("c.hrefs", f"href -> contains(href, '{_ORGANIZATION_PATH}')")
     site = urls.without_query(first_where("c.hrefs", "href -> startswith(href, 'http')"))
@@ -113,13 +122,14 @@ def grid_rows(pages: DataFrame, sites: Sites) -> DataFrame:
         "ord",
         "fetched_at",
         row_no="position + 1",
+        company_name=last_cell("identifier"),
         **{name: text(cell_id) for name, cell_id in GRID_TEXT_CELLS.items()},
-        source_url=urls.absolute(from_cells("identifier", own_page), f"https://www.{sites.registry}"),
-        website=from_cells("website", f"coalesce({site}, c.value)"),
-        linkedin_url=from_cells("linkedin", f"nullif({social}, '')"),
-        facebook_url=from_cells("facebook", f"nullif({social}, '')"),
+        source_url=urls.absolute(last_link("identifier", own_page), f"https://www.{sites.registry}"),
+        website=last_cell("website", f"coalesce({site}, c.value)"),
+        linkedin_url=last_link("linkedin", f"nullif({social}, '')"),
+        facebook_url=last_link("facebook", f"nullif({social}, '')"),
         description=f"aggregate({descriptions}, string(NULL), {longer})",
-        founded_year=year_in(text("founded_on")),
+        founded_year=year_in(last_cell("founded_on")),
     )
     return computed_once(rows, "company_name").where("company_name IS NOT NULL")
 
@@ -148,7 +158,8 @@ def export_files(captures: DataFrame, file_name: str | None = None, latest_only:
 def _column_places(link: str) -> dict[str, str]:
     """Per column, its place from 1 among a file's ``_headers``, or null.
 
-    If no header names the URL column, it is the leftmost with a registry link in the first ``_records``.
+    The rightmost matching header wins. The URL column is the leftmost that a header names as such, or else
+    the leftmost with a registry link in the first ``_records``.
     """
 
     def place(array: str, value: str) -> str:
@@ -161,7 +172,7 @@ def _column_places(link: str) -> dict[str, str]:
     holds_link = leftmost(csv_text.raw_fields("record"), f"contains(item, {literal(link)})")
     probed = f"array_min(transform(slice(_records, 2, {URL_PROBE_RECORDS}), record -> {holds_link}))"
     places = {
-        name: coalesce(place("_headers", literal(header)) for header in headers)
+        name: coalesce(f"size(_headers) + 1 - {place('reverse(_headers)', literal(header))}" for header in headers)
         for name, headers in EXPORT_HEADERS.items()
     }
     return places | {"source_url": coalesce([leftmost("_headers", names_url), probed])}
@@ -176,7 +187,9 @@ def import_exports(files: DataFrame, sites: Sites) -> DataFrame:
     files = project(files, "ord", "fetched_at", _records=csv_text.records("body"))
     files = derive(
         computed_once(files, "_records"),
-        _headers=f"transform({csv_text.raw_fields('get(_records, 0)')}, field -> lower({value}))",
+        _written=f"transform({csv_text.raw_fields('get(_records, 0)')}, field -> {csv_text.unquoted('field')})",
+        # A header that repeats an earlier one exactly names nothing.
+        _headers=f"transform(_written, (h, at) -> if(array_position(_written, h) > at, lower({clean('h')}), NULL))",
         _places=f"array({', '.join(places.values())})",
     )
     records = project(files, "ord", "fetched_at", "_places", "posexplode(_records) AS (row_no, record)")

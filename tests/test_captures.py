@@ -39,11 +39,12 @@ def test_triage(spark, tmp_path):
         ({"url": PROFILE + "a", "body": "<title>Only a title</title>"}, "empty"),
         ({"url": PROFILE + "a", "body": "text"}, "ok"),
         (None, "empty"),
+        (f"<iframe>{card('a')}</iframe><template>{card('a')}</template>", "empty"),
     ]
     triaged = captures.capture_triage(spark, pages(tmp_path, *(page for page, _ in cases)), str(tmp_path))
     assert listed(triaged, "ord", "status") == list(enumerate((status for _, status in cases), 1))
     set_aside = dict(listed(Warehouse(spark, str(tmp_path)).load("set_aside/captures"), "ord", "body"))
-    assert list(set_aside) == [1, 2, 5, 6, 8]
+    assert list(set_aside) == [1, 2, 5, 6, 8, 9]
     assert set_aside[1] == cases[0][0]
 
 
@@ -63,6 +64,29 @@ def test_grid_cells(spark, tmp_path):
     )]
 
 
+def test_repeated_grid_cells(spark, tmp_path):
+    def link(href, text=""):
+        return f'<a href="{href}">{text}</a>'
+
+    company = (
+        cell("identifier", link("/organization/a", "First")) + cell("identifier", link("/organization/b"))
+        + cell("identifier", "Last") + cell("website", "a.test") + cell("website", "--")
+        + cell("founded_on", "2001") + cell("founded_on", "2002")
+        + cell("linkedin", link("/one")) + cell("linkedin", link("/two")) + cell("linkedin", "")
+    )
+    page = f"<grid-row>{company}</grid-row><grid-row>{company}{cell('identifier', '')}</grid-row>"
+    rows = captures.registry_grid_rows(spark, pages(tmp_path, page))
+    assert listed(rows, "company_name", "source_url", "website", "founded_year", "linkedin_url") == [
+        ("Last", "https://www.registry.test/organization/b", None, "2002", "/two")
+    ]
+
+
+def test_repeated_headers_and_lines_of_spaces_in_an_export(spark, tmp_path):
+    body = ' \t\nWebsite,website ,Website\na,b,c\n  \n" "\nd,e,f'
+    imported = captures.registry_export_import(spark, pages(tmp_path, {"content_type": "text/csv", "body": body}))
+    assert listed(imported, "row_no", "website") == [(1, "b"), (2, None), (3, "e")]
+
+
 def test_cards(spark, tmp_path):
     page = "<ul>" + "".join([
         card("a", '<h3 class="provider__title"> </h3>'),
