@@ -44,8 +44,9 @@ def lookup_emails(contacts: DataFrame, index: EmailIndex, suffixes: SuffixList)
 
     The index is searched by profile and, only if that finds nothing, by first name, last name and
     domain. An address at another domain usually means that the person has moved on: it is dropped,
-    and only its root domain stays, in ``other_domain``. ``matched_by`` tells where a find came
-    from. Applied to its own result, this searches only for the contacts still without an email.
+    and only its root domain stays, in ``other_domain``, beside the company's in ``company_domain``.
+    ``matched_by`` tells where a find came from. Applied to its own result, this searches only for the
+    contacts still without an email.
     """
     first_piece = extract("_name", r"(?U)^(\S++)\s")
     last_piece = extract("_name", r"(?U)\s(\S++)\z")
@@ -82,8 +83,9 @@ def lookup_emails(contacts: DataFrame, index: EmailIndex, suffixes: SuffixList)
             ("_by_name IS NOT NULL", "'name'"),
         ]),
         other_domain=f"if({accepted}, NULL, _found_at)",
+        company_domain="_works_at",
     )
-    return project(rows, *dict.fromkeys([*contacts.columns, "matched_by", "other_domain"]))
+    return project(rows, *dict.fromkeys([*contacts.columns, "matched_by", "other_domain", "company_domain"]))
 
 
 def lookup_outcomes(looked_up: DataFrame) -> DataFrame:

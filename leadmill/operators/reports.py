@@ -140,11 +140,11 @@ def lookup_summary(looked_up: DataFrame) -> DataFrame:
 
 
 def rejected_emails(looked_up: DataFrame, first_pass: DataFrame, second_pass: DataFrame) -> DataFrame:
-    """The two domains behind every refused address, by ``step``. The addresses are never kept."""
+    """The two root domains behind every refused address, by ``step``. The addresses are never kept."""
     refused = lookup_outcomes(looked_up).where("outcome = 'rejected'")
     domains = ("company_domain", "email_domain")
     return union([
-        project(refused, "ord", step="'lookup'", company_domain="domain", email_domain="other_domain"),
+        project(refused, "ord", "company_domain", step="'lookup'", email_domain="other_domain"),
         project(first_pass.where("outcome = 'rejected'"), *domains, step="'first_pass'"),
         project(second_pass.where("outcome = 'rejected'"), "ord", *domains, step="'second_pass'"),
     ])

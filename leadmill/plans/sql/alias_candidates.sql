@@ -1,5 +1,6 @@
 WITH refused AS (
-    SELECT domain AS company_domain, email_status[length('other_domain:') + 1:] AS email_domain
+    SELECT {{root_domain domain}} AS company_domain,
+        email_status[length('other_domain:') + 1:] AS email_domain
     FROM email_enrichment WHERE email IS NULL AND email_status LIKE 'other_domain:_%'
     UNION ALL SELECT company_domain, email_domain FROM first_pass_email_checks WHERE outcome = 'rejected'
     UNION ALL SELECT company_domain, email_domain FROM recovered_email_checks WHERE outcome = 'rejected'
