@@ -21,6 +21,8 @@ from leadmill.runtime import materialize
 _POSITION_BITS = 33
 # Rows whose unique ``ord`` agrees above this many bits form a block of at most 65,536 rows.
 _BLOCK_BITS = 16
+# Spark's default for spark.sql.optimizer.windowGroupLimitThreshold.
+_GROUP_LIMIT_THRESHOLD = 1000
 
 
 def _named(expressions: Mapping[str, str]) -> list[str]:
@@ -90,10 +92,18 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], limit:
     """Keep the first few rows of each key, numbered from 1 in column ``name``.
 
     Spark plans this filter as a partial ``WindowGroupLimit``: each task passes at most ``limit``
-    rows per key to the shuffle, so a hot key is cut down where it is read.
+    rows per key to the shuffle, so a hot key is cut down where it is read. It does not for a large
+    limit, so each key is then first cut in as many lanes as there are shuffle partitions.
     """
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    return derive(df, **{name: f"row_number() OVER ({window})"}).where(f"{name} <= {limit}")
+
+    def cut(rows: DataFrame, *lanes: str) -> DataFrame:
+        window = f"PARTITION BY {', '.join([*keys, *lanes])} ORDER BY {', '.join(order)}"
+        return derive(rows, **{name: f"row_number() OVER ({window})"}).where(f"{name} <= {limit}")
+
+    if limit > _GROUP_LIMIT_THRESHOLD:
+        lanes = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        df = cut(df, f"pmod(xxhash64({order[-1].removesuffix(' DESC')}), {lanes})").drop(name)
+    return cut(df)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -155,21 +165,22 @@ def join_in_order(
     before_ord: Sequence[str] = (),
     after_ord: Sequence[str] = (),
 ) -> DataFrame:
-    """Per key, the number of ``entries`` and their ``text``, joined in the order of ``ord``.
+    """Per key, the number of ``entries``, the ``first_entry``, and their ``text`` joined in the order of ``ord``.
 
     Bounded blocks of neighbouring rows are sorted and joined first, on many tasks. The task that
     finishes a key only strings those ready-made pieces together into its one result value.
     """
 
-    def joined(value: str, order: Sequence[str]) -> str:
-        ordered = f"sort_array(collect_list(struct({', '.join(order)}, {value} AS value)))"
-        return f"array_join({ordered}.value, {literal(separator)})"
+    def joined(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        ordered = f"sort_array(collect_list(struct({', '.join(order)}, first_entry, text)))"
+        return project(
+            aggregate(pieces, keys, entries="sum(entries)", _pieces=ordered),
+            *keys,
+            "entries",
+            first_entry="_pieces[0].first_entry",
+            text=f"array_join(_pieces.text, {literal(separator)})",
+        )
 
     block = [*before_ord, "_block"]
-    blocks = aggregate(
-        derive(df, _block=f"shiftright(ord, {_BLOCK_BITS})"),
-        [key, *block],
-        entries="count(*)",
-        text=joined(entry, ["ord", *after_ord]),
-    )
-    return aggregate(blocks, [key], entries="sum(entries)", text=joined("text", block))
+    rows = derive(df, _block=f"shiftright(ord, {_BLOCK_BITS})", entries="1", first_entry=entry, text="first_entry")
+    return joined(joined(rows, [key, *block], ["ord", *after_ord]), [key], block)

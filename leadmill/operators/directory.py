@@ -17,12 +17,14 @@ from leadmill.frames import (
     number_rows,
     project,
     sort,
+    top_per_key,
 )
 from leadmill.functions.geo import market
 from leadmill.functions.sql import mapped
 from leadmill.functions.text import blank_to_null, clean, is_filled, trim
 from leadmill.operators.cards import PROFILE_FIELDS, latest_profiles, resolve_websites
 from leadmill.operators.pages import tag_listing_pages
+from leadmill.runtime import materialize
 from leadmill.schemas import SCHEMAS
 from leadmill.settings import Category
 
@@ -70,17 +72,17 @@ def quota_sample(directory: DataFrame, categories: Sequence[Category]) -> DataFr
     overall target divided by the number of categories in the data.
     """
     listed = in_markets(directory.where(is_filled("source_url"))).where("category IS NOT NULL")
-    candidates = first_per_key(listed, ["source_url"], ["ord"])
-    picks = number_rows(candidates, ["ord"], "pick_no", within=["category", "country"])
+    candidates = materialize(first_per_key(listed, ["source_url"], ["ord"]))
+    firsts = aggregate(candidates, ["category", "country"], first_ord="min(ord)")
 
     # One row per category and market, so these windows hold at most four rows each.
     segments = project(
-        aggregate(picks, ["category", "country"], first_ord="min(ord)"),
+        firsts,
         "category",
         "country",
         _countries="count(*) OVER (PARTITION BY category)",
         _turn="row_number() OVER (PARTITION BY category ORDER BY first_ord)",
-    ).withColumn("_categories", aggregate(picks, categories="count(DISTINCT category)").scalar())
+    ).withColumn("_categories", aggregate(firsts, categories="count(DISTINCT category)").scalar())
     targets = {category.name: category.target for category in categories}
     quotas = project(
         segments,
@@ -89,8 +91,11 @@ def quota_sample(directory: DataFrame, categories: Sequence[Category]) -> DataFr
         _target=f"coalesce({mapped('category', targets)}, {sum(targets.values())} div _categories)",
         quota="int(_target div _countries + if(_turn <= _target % _countries, 1, 0))",
     ).drop("_target")
-    taken = lookup(picks, quotas, ["category", "country"]).where("pick_no <= quota")
-    return amend(taken, pick_no="int(pick_no)")
+
+    # No task passes on more of a segment than the largest quota.
+    (largest,) = aggregate(quotas, largest="coalesce(max(quota), 0)").first()
+    picks = top_per_key(candidates, ["category", "country"], ["ord"], largest, "pick_no")
+    return picks.join(quotas, ["category", "country"]).where("pick_no <= quota")
 
 
 def plan_top_up(directory: DataFrame, captured: DataFrame, categories: Sequence[Category]) -> DataFrame:

@@ -81,3 +81,9 @@ def test_a_filter_does_not_recompute_a_column(skewed):
 def test_amend_reads_old_values(spark):
     swapped = frames.amend(spark.sql("SELECT 1 AS a, 2 AS b"), a="b", b="a", c="a + 10")
     assert swapped.first().asDict() == {"a": 2, "b": 1, "c": 11}
+
+
+def test_a_limit_too_large_for_spark_to_push_down_is_cut_in_lanes(spark):
+    rows = frames.project(spark.range(30_000), key="id % 2", ord="id")
+    top = frames.top_per_key(rows, ["key"], ["ord DESC"], 1500, "place")
+    assert listed(top.where("key = 1"), "place", "ord") == [(at + 1, 29_999 - 2 * at) for at in range(1500)]

@@ -37,3 +37,8 @@ def test_long_text_is_read_only_when_needed_and_never_shuffled(spark, tiny):
 def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, tiny, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Broadcast|Cartesian", final_plan(JOBS[name](spark, tiny)))
+
+
+def test_quota_candidates_are_cut_before_their_shuffle_and_never_range_sorted(spark, tiny):
+    plan = final_plan(JOBS["directory_quota_sample"](spark, tiny))
+    assert re.search(r"WindowGroupLimit \[category.*Partial", plan) and "rangepartitioning" not in plan
