@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadmill.frames import aggregate, derive, lookup, project, union
+from leadmill.functions.sql import is_in
+from leadmill.runtime import materialize
 from leadmill.sources.csv_files import write_csv
 from leadmill.sources.folders import Folder, escape_glob
 
@@ -26,6 +28,8 @@ log = logging.getLogger(__name__)
 _FULL, _ADDED = "full", "added"
 _COMPLETE = "_SUCCESS"
 _PART_NAME = re.compile(rf"([0-9]+)-({_FULL}|{_ADDED})(?:-(.+))?")
+_KEY_BUCKETS = 1024
+_BOOKKEEPING = ("_present", "_write", "_bucket")
 
 
 class _Part(NamedTuple):
@@ -91,6 +95,10 @@ class Warehouse:
             self._schemas[paths[-1]] = self.spark.read.parquet(patterns[-1]).schema
         return self.spark.read.schema(self._schemas[paths[-1]]).parquet(*patterns)
 
+    def label(self, table: str) -> str | None:
+        """The label that the table was last saved under, if any."""
+        return next((part.label for part in self._live_parts(table)), None)
+
     def load(self, table: str, label: str | None = None) -> DataFrame | None:
         """The table, or None if it does not exist or was not last saved under the given label."""
         parts = self._live_parts(table)
@@ -140,7 +148,8 @@ class KeyedTable:
     """A warehouse table in which a write replaces the rows of some keys and leaves the rest.
 
     A write stores only the changed keys, so its cost follows the change rather than the table.
-    Reading takes each key from the last write that touched it. Keys must not be null.
+    Reading takes each key from the last write that touched it. Keys must not be null. Files are
+    ordered by a bucket of the first key, so that reading a few keys skips most of their pages.
     """
 
     warehouse: Warehouse
@@ -150,6 +159,14 @@ class KeyedTable:
     # After this many writes the table is saved whole again, which keeps reading cheap.
     compact_after: int = 16
 
+    @property
+    def _bucket(self) -> str:
+        return f"int(pmod(xxhash64({self.keys[0]}), {_KEY_BUCKETS}))"
+
+    def _clustered(self, changes: DataFrame, write: int) -> DataFrame:
+        changes = derive(changes, _write=str(write), _bucket=self._bucket)
+        return changes.sortWithinPartitions(*self.partition_by, "_bucket")
+
     def upsert(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Replace the keys in ``rows`` and return those rows as stored.
 
@@ -157,27 +174,43 @@ class KeyedTable:
         """
         writes = len(self.warehouse.paths(self.name))
         if writes >= self.compact_after:
-            whole = derive(self.read(), _present="true", _write="0")
+            whole = self._clustered(derive(self.read(), _present="true"), 0)
             self.warehouse.save(self.name, whole, partition_by=self.partition_by)
             writes = 1
         changes = derive(rows, _present="true")
         if touched is not None:
             changes = union([changes, project(touched, *self.keys, _present="false")])
-        stored = self.warehouse.append(self.name, derive(changes, _write=str(writes)), partition_by=self.partition_by)
-        return stored.where("_present").drop("_present", "_write")
+        stored = self.warehouse.append(self.name, self._clustered(changes, writes), partition_by=self.partition_by)
+        return stored.where("_present").drop(*_BOOKKEEPING)
+
+    def offer(self, rows: DataFrame, wins: str) -> DataFrame:
+        """Store those of the rows, one per key, whose key is new or that beat the ``held`` row by a condition.
+
+        Returns all of the rows, computed once, so that a repeated batch still learns which keys it touched.
+        """
+        if not self.exists():
+            return self.upsert(rows)
+        rows = materialize(rows)
+        held = project(self.read(only=project(rows, *self.keys)), *self.keys, held="struct(*)")
+        winners = lookup(rows, held, self.keys).where(f"held.{self.keys[0]} IS NULL OR {wins}")
+        self.upsert(project(winners, *rows.columns))
+        return rows
 
     def exists(self) -> bool:
         """Whether anything has been written."""
         return bool(self.warehouse.paths(self.name))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, those that match its distinct values of key columns."""
+        """The current rows; with ``only``, those that match its distinct values of the leading key columns."""
         paths = self.warehouse.paths(self.name)
         # Spark cannot discover partitions under several roots at once.
         changes = union(map(self.warehouse.read, [[path] for path in paths] if self.partition_by else [paths]))
         if only is not None:
+            buckets = [bucket for (bucket,) in project(only, self._bucket).distinct().collect()]
+            if len(buckets) < _KEY_BUCKETS // 2:
+                changes = changes.where(is_in("_bucket", buckets))
             changes = lookup(changes, only, only.columns, "left_semi")
         if len(paths) > 1:
             latest = aggregate(changes, self.keys, _write="max(_write)")
             changes = lookup(changes, latest, [*self.keys, "_write"], "left_semi")
-        return changes.where("_present").drop("_present", "_write")
+        return changes.where("_present").drop(*_BOOKKEEPING)

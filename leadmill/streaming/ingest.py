@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import aggregate, computed_once, derive, lookup, project, union
+from leadmill.frames import computed_once, derive, first_per_key, lookup, project, union
 from leadmill.functions.text import clean
 from leadmill.operators import cards, directory
 from leadmill.plans.captures import extract_pages, set_aside_captures
@@ -25,20 +25,18 @@ def stream_registry_ingest(
 ) -> DataFrame:
     """Keep a registry table current from arriving scrape rows, storing each company once.
 
-    The state holds each company's first row by ``ord``, so an earlier row that arrives late still
-    wins. Maintains ``live/registry`` with all columns.
+    The stream keeps no state of its own. Each batch is merged by lowest ``ord``, so an earlier row that
+    arrives late still wins. Maintains ``live/registry`` with all columns.
     """
     run = Run(spark, input_dir, output_dir, settings)
     table = KeyedTable(run.warehouse, "live/registry", ["record_key"])
-    rows = stream(run, "registry_raw")
-    keyed = derive(rows, record_key=f"coalesce({clean('source_url')}, {clean('company_name')})")
-    firsts = aggregate(
-        computed_once(keyed, "record_key").where("record_key IS NOT NULL"),
-        ["record_key"],
-        first=f"min_by(struct({', '.join(rows.columns)}), ord)",
-    )
-    firsts = project(firsts, "record_key", "first.*")
-    drain(run, Flow("registry", firsts, lambda batch, _: table.upsert(batch)))
+
+    def apply(rows: DataFrame, _: str) -> None:
+        keyed = derive(rows, record_key=f"coalesce({clean('source_url')}, {clean('company_name')})")
+        keyed = computed_once(keyed, "record_key").where("record_key IS NOT NULL")
+        table.offer(first_per_key(keyed, ["record_key"], ["ord"]), wins="ord < held.ord")
+
+    drain(run, Flow("registry", stream(run, "registry_raw"), apply))
     return project(table.read(), *_REGISTERED)
 
 

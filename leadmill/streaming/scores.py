@@ -15,20 +15,22 @@ from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
 from leadmill.sources.warehouse import KeyedTable
 from leadmill.streaming.runner import Flow, drain, stream
-from leadmill.streaming.signals import POST_FIELDS
 
 # A company page or profile within one feed, and one piece of evidence about it.
-_SUBJECT = ("feed", "key")
+_SUBJECT = ("key", "feed")
 _EVIDENCE_KEYS = (*_SUBJECT, "item")
+# What is remembered of a post's first delivery.
+_POST_FIELDS = "struct(ord, url, posted_date, posted_day, tier, snippet)"
+_IS_BETTER_EVIDENCE = "merit > held.merit OR post < held.post OR appointment < held.appointment"
 
 
-def _evidence(run: Run, items: DataFrame) -> DataFrame:
-    """The best advert per page, the newest appointment per profile and each post, as one stream."""
+def _arrivals(run: Run, items: DataFrame) -> DataFrame:
+    """Adverts, posts and appointments as one stream."""
     rules, as_of = run.settings.signals, run.settings.as_of
     adverts = hiring.recent_adverts(stream(run, "job_postings"), rules, as_of)
     deliveries = posts.read_deliveries(stream(run, "profile_posts"), rules, as_of)
     tenures = payloads.role_tenure(items, run.settings.titles, as_of)
-    arrivals = union([
+    return union([
         project(
             adverts,
             feed="'jobs'",
@@ -37,7 +39,7 @@ def _evidence(run: Run, items: DataFrame) -> DataFrame:
             merit=hiring.advert_merit(rules),
             advert="struct(ord, title, posted_day, url)",
         ),
-        project(deliveries, feed="'posts'", key="person_key", item="post_key", post=POST_FIELDS),
+        project(deliveries, feed="'posts'", key="person_key", item="post_key", post=_POST_FIELDS),
         project(
             signals.recent_appointments(tenures, rules),
             feed="'profiles'",
@@ -46,9 +48,14 @@ def _evidence(run: Run, items: DataFrame) -> DataFrame:
             appointment="struct(months, ord, run_id, role, start_text)",
         ),
     ])
+
+
+def _evidence(arrivals: DataFrame, subjects: DataFrame) -> DataFrame:
+    """For watched subjects only: the best advert per page, the newest appointment per profile, and each post."""
     return aggregate(
-        arrivals,
+        lookup(arrivals, subjects.select(*_SUBJECT), _SUBJECT, "left_semi"),
         _EVIDENCE_KEYS,
+        merit="max(merit)",
         advert="max_by(advert, merit)",
         post="min(post)",
         appointment="min(appointment)",
@@ -93,8 +100,8 @@ def stream_lead_scores(
     """Keep every lead's score current while the job, post and profile feeds deliver.
 
     The feeds enter one query, so there is a single writer, and each batch rescores the companies
-    that it touches from all their evidence: one feed cannot erase another's signal. Maintains
-    ``live/scored_leads`` and ``set_aside/payloads``.
+    that it touches from all their evidence: one feed cannot erase another's signal. The streams keep
+    no state of their own. Maintains ``live/evidence``, ``live/scored_leads`` and ``set_aside/payloads``.
     """
     run = Run(spark, input_dir, output_dir, settings)
     evidence = KeyedTable(run.warehouse, "live/evidence", _EVIDENCE_KEYS)
@@ -103,7 +110,7 @@ def stream_lead_scores(
     subjects = run.stage("live/subjects", ["contacts"], lambda: _subjects(leads, settings))
 
     def apply(batch: DataFrame, _: str) -> None:
-        changed = evidence.upsert(batch).select(*_SUBJECT).distinct()
+        changed = evidence.offer(_evidence(batch, subjects), _IS_BETTER_EVIDENCE).select(*_SUBJECT).distinct()
         due, relevant = leads, None
         if scores.exists():
             touched = subjects.join(changed, list(_SUBJECT), "left_semi")
@@ -116,7 +123,7 @@ def stream_lead_scores(
     items = payloads.validate_payloads(stream(run, "provider_items"))
     drain(
         run,
-        Flow("scores", _evidence(run, items), apply),
+        Flow("scores", _arrivals(run, items), apply),
         Flow("score_payloads", payloads.unreadable(items), lambda bad, _: set_aside_payloads(run, bad)),
     )
     return project(scores.read(), *SCORE_COLUMNS)

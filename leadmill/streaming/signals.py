@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import aggregate, lookup, project, union
+from leadmill.frames import lookup, project, union
 from leadmill.operators import hiring, payloads, posts, signals
 from leadmill.operators.leads import post_targets, tenure_targets
 from leadmill.plans.leads import fresh_accounts, fresh_leads
@@ -16,9 +16,6 @@ from leadmill.settings import DEFAULTS, Settings
 from leadmill.sources.warehouse import KeyedTable
 from leadmill.streaming.runner import Flow, drain, stream
 
-# What is remembered of a post's first delivery.
-POST_FIELDS = "struct(ord, url, posted_date, posted_day, tier, snippet)"
-
 
 def stream_hiring_signal(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -48,23 +45,24 @@ def stream_post_signal(
 ) -> DataFrame:
     """Keep each company's post signal current as posts arrive out of order.
 
-    The state holds each post's first delivery. Newer posts can push a hit out of a profile's newest
-    ten, which removes the company from ``live/post_signal``.
+    The stream keeps no state of its own; ``live/posts`` holds the first delivery of each post of a watched
+    profile. Newer posts can push a hit out of a profile's newest ten, which removes the company from
+    ``live/post_signal``.
     """
     run = Run(spark, input_dir, output_dir, settings)
     known = KeyedTable(run.warehouse, "live/posts", posts.POST_IDENTITY)
     table = KeyedTable(run.warehouse, "live/post_signal", ["domain"])
     targets = run.stage("live/post_targets", ["contacts"], lambda: post_targets(fresh_leads(run), settings.sites))
 
-    def apply(firsts: DataFrame, _: str) -> None:
-        authors = known.upsert(firsts).select("person_key").distinct()
+    def apply(batch: DataFrame, _: str) -> None:
+        deliveries = posts.read_deliveries(batch, settings.signals, settings.as_of)
+        watched = lookup(deliveries, targets.select("person_key"), ["person_key"], "left_semi")
+        authors = known.offer(posts.first_deliveries(watched), wins="ord < held.ord").select("person_key").distinct()
+        newest = posts.newest_posts(known.read(only=authors), settings.signals)
         touched = targets.join(authors, "person_key", "left_semi")
-        newest = posts.newest_posts(known.read(only=touched.select("person_key")), settings.signals)
         table.upsert(posts.best_posts(posts.match_posts(newest, targets)), touched)
 
-    deliveries = posts.read_deliveries(stream(run, "profile_posts"), settings.signals, settings.as_of)
-    firsts = aggregate(deliveries, posts.POST_IDENTITY, first=f"min_by({POST_FIELDS}, ord)")
-    drain(run, Flow("posts", project(firsts, *posts.POST_IDENTITY, "first.*"), apply))
+    drain(run, Flow("posts", stream(run, "profile_posts"), apply))
     return project(table.read(), "domain", *signals.POST.details)
 
 

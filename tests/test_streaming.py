@@ -97,6 +97,19 @@ def test_newer_posts_push_a_hit_out(spark, tmp_path):
     assert signals.stream_post_signal(spark, folder, str(tmp_path)).count() == 0
 
 
+def test_only_watched_profiles_are_stored_and_each_post_once(spark, tmp_path):
+    delivered = [{"target_url": f"https://worknet.test/in/{name}", "post_url": "p"} for name in ("ana", "stranger")]
+    contact = {"domain": "acme.test", "person_linkedin_url": delivered[0]["target_url"]}
+    folder, output = input_folder(tmp_path / "in", contacts=[contact]), tmp_path / "out"
+    for _ in range(2):
+        deliver(tmp_path / "in", "profile_posts", delivered)
+        for name in ("stream_post_signal", "stream_lead_scores", "stream_registry_ingest"):
+            JOBS[name](spark, folder, str(output))
+    assert listed(Warehouse(spark, str(output)).load("live/posts"), "person_key") == [("ana",)]
+    assert listed(Warehouse(spark, str(output)).load("live/evidence"), "key") == [("ana",)]
+    assert not list(output.glob("checkpoints/*/state"))
+
+
 def test_a_stream_refuses_to_continue_under_other_settings(spark, tmp_path):
     arguments = (spark, input_folder(tmp_path / "in"), str(tmp_path))
     ingest.stream_registry_ingest(*arguments)
