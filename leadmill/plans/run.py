@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -45,6 +46,12 @@ class Run:
         has_own = self.inputs.has("suffix_rules")
         return SuffixList(self.table("suffix_rules") if has_own else bundled_suffix_rules(self.spark))
 
+    def before(self, moment: datetime) -> Run:
+        """A run into the same output folder that sees only the rows which arrived before a moment."""
+        earlier = Run(self.spark, self.inputs.folder.path, self.warehouse.folder.path, self.settings)
+        earlier.inputs = Inputs(self.spark, self.inputs.folder.path, moment)
+        return earlier
+
     def table(self, name: str) -> DataFrame:
         """An input table."""
         return self.inputs.table(name)

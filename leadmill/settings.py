@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, is_dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from leadmill.functions.text import Terms
@@ -159,6 +159,11 @@ class Settings:
         default_factory=lambda: {"maxBytesPerTrigger": str(256 * 2**30)}, repr=False
     )
 
+    @property
+    def month_start(self) -> datetime:
+        """The first moment of the as-of month."""
+        return datetime(self.as_of.year, self.as_of.month, 1)
+
 
 DEFAULTS = Settings()
 

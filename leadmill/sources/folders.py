@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Asking the JVM about a few files is quicker than a Spark job over their listing.
+_FILES_LISTED_ONE_BY_ONE = 16
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take brackets, braces and stars in a path literally."""
@@ -17,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -49,13 +53,15 @@ class Folder:
         return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
 
     def state(self, name: str) -> str:
-        """Text that changes when a child is written again or gains or loses files.
-
-        Object stores keep no time for folders, so the time of one file stands in for it.
-        """
+        """Text that changes with the path, length or modification time of any file in a child."""
         if not self.has(name):
             return "missing"
         path = self._hadoop_path(self.child(name))
-        totals, files = self._files.getContentSummary(path), self._files.listFiles(path, True)
-        written = files.next().getModificationTime() if files.hasNext() else None
-        return f"{self.child(name)}:{totals.getFileCount()}:{totals.getLength()}:{written}"
+        if self._files.getContentSummary(path).getFileCount() > _FILES_LISTED_ONE_BY_ONE:
+            listing = self._spark.read.load(escape_glob(self.child(name)), "binaryFile", recursiveFileLookup=True)
+            return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+        files, seen = self._files.listFiles(path, True), []
+        while files.hasNext():
+            file = files.next()
+            seen.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return str(sorted(seen))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.frames import amend, derive, first_per_key, number_rows, project, union
+from leadmill.functions.sql import literal
 from leadmill.schemas import SCHEMAS, layout
 from leadmill.sources.csv_files import read_csv_by_header
 from leadmill.sources.folders import Folder, escape_glob
@@ -22,10 +24,14 @@ _SPLITTABLE_BYTES_PER_CORE = 16 << 20
 
 
 class Inputs:
-    """Reads ``<table>.parquet``, ``<table>.csv`` or ``<table>.json`` (JSON lines) from a folder."""
+    """Reads ``<table>.parquet``, ``<table>.csv`` or ``<table>.json`` (JSON lines) from a folder.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``before``, tables that record when their rows arrived show only the rows from before that time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, before: datetime | None = None):
         self.spark = spark
+        self._before = before
         self.folder = Folder(spark, path)
         self._tables: dict[str, DataFrame] = {}
         self._states: dict[str, str] = {}
@@ -41,9 +47,14 @@ class Inputs:
     def table(self, table: str) -> DataFrame:
         """Read a table. CSV rows without ``ord`` are numbered by file name, then file order."""
         if table not in self._tables:
-            self._tables[table] = self._read(table)
+            rows, shown = self._read(table), self._shown(table)
+            self._tables[table] = rows.where(shown) if shown else rows
         return self._tables[table]
 
+    def _shown(self, table: str) -> str | None:
+        arrival = next((name for name in SCHEMAS[table].names if name.endswith("_at")), None)
+        return arrival and self._before and f"{arrival} < {literal(self._before)}"
+
     def _read(self, table: str) -> DataFrame:
         name, schema = self._file_name(table), SCHEMAS[table]
         if name is None:
@@ -88,7 +99,7 @@ class Inputs:
         for table in tables:
             if table not in self._states:
                 self._states[table] = self.folder.state(self._file_name(table) or table)
-        states = [self._states[table] for table in tables]
+        states = [(self._states[table], self._shown(table)) for table in tables]
         return hashlib.sha256(repr((states, parameters)).encode()).hexdigest()[:16]
 
 
