@@ -7,13 +7,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from leadmill.plans import captures, companies, end_to_end, exports, leads, models, people, recovery, reports, signals
+from leadmill.plans import (
+    captures,
+    companies,
+    end_to_end,
+    exports,
+    landed,
+    leads,
+    models,
+    people,
+    recovery,
+    reports,
+    signals,
+)
 from leadmill.streaming import ingest, scores
 from leadmill.streaming import people as people_streams
 from leadmill.streaming import signals as signal_streams
 
 _MODULES = (
-    captures, companies, people, leads, signals, recovery, exports, reports, end_to_end, models,
+    captures, landed, companies, people, leads, signals, recovery, exports, reports, end_to_end, models,
     ingest, people_streams, signal_streams, scores,
 )
 

@@ -72,5 +72,6 @@ SCHEMAS: dict[str, StructType] = {
     "profile_posts": layout("ord target_url content posted_date post_url share_url landed_at"),
     "web_research": layout("ord kind company_name job_title job_url found_on tools email_domain company_domain"),
     "found_people": layout("ord kind company_name domain full_name title person_linkedin_url email status"),
+    "landed_lines": layout("ord feed line landed_at"),
     "suffix_rules": layout("suffix_rule section"),
 }

@@ -7,50 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.frames import derive, in_layout, number_rows, project
-from leadmill.functions.json_text import is_complete_value, starts_object
+from leadmill.functions import json_text
 from leadmill.functions.sql import literal
 from leadmill.functions.text import is_filled
-from leadmill.schemas import SCHEMAS, layout
+from leadmill.operators import landed
+from leadmill.schemas import SCHEMAS
 from leadmill.sources.folders import escape_glob
 
-# The input table that each kind of answer belongs in.
-TABLES = {
-    "jobs": "job_postings",
-    "posts": "profile_posts",
-    "emails": "email_index",
-    "employees": "employee_searches",
-    "people": "provider_items",
-    "profiles": "provider_items",
-}
-
-# Answers whose fields are not named like the table's columns: their shape, and each column's field.
-_RENAMED = {
-    "jobs": (
-        layout("companyUrl companyName title postedDate url"),
-        {
-            "company_url": "companyUrl",
-            "company_name": "companyName",
-            "title": "title",
-            "posted_date": "postedDate",
-            "url": "url",
-        },
-    ),
-    "posts": (
-        layout(
-            "query content postedAt linkedinUrl shareLinkedinUrl",
-            query=layout("targetUrl"),
-            postedAt=layout("date"),
-        ),
-        {
-            "target_url": "query.targetUrl",
-            "content": "content",
-            "posted_date": "postedAt.date",
-            "post_url": "linkedinUrl",
-            "share_url": "shareLinkedinUrl",
-        },
-    ),
-}
-
 
 class Landed(NamedTuple):
     """Rows to add to the kind's input table, and the lines that are no JSON object."""
@@ -60,7 +23,7 @@ class Landed(NamedTuple):
 
 
 def read_landed(spark: SparkSession, path: str, kind: str, run_id: int = 1, after_ord: int = 0) -> Landed:
-    """Read one provider run. Absent fields and nested objects are null.
+    """Read one provider run of jobs, posts, emails, employees, people or profiles. Absent fields are null.
 
     ``ord`` continues from ``after_ord`` by file name and line, and a file's modification time is its
     landing time. People and profiles have no stable shape, so their JSON stays text.
@@ -78,16 +41,11 @@ def read_landed(spark: SparkSession, path: str, kind: str, run_id: int = 1, afte
         ord=f"_line + {after_ord}",
         run_id=f"bigint({run_id})",
         kind=literal(kind),
-        searched_at="landed_at",
-    )
-    is_object = f"{is_complete_value('payload')} AND {starts_object('payload')}"
-    rows, table = lines.where(is_object), SCHEMAS[TABLES[kind]]
-    same_names = {name: name for name in table.names if name not in rows.columns}
-    shape, fields = _RENAMED.get(kind, (table, same_names))
-    rows = derive(
-        rows,
-        _answer=f"from_json(payload, {literal(shape.simpleString())})",
-        **{column: f"_answer.{field}" for column, field in fields.items()},
     )
-    unreadable = lines.where(f"NOT ({is_object})")
-    return Landed(in_layout(rows, table), in_layout(unreadable, SCHEMAS["provider_items"]))
+    is_object = f"{json_text.object_status('payload')} = 'ok'"
+    items = in_layout(lines, SCHEMAS["provider_items"])
+    rows, unreadable = items.where(is_object), items.where(f"NOT ({is_object})")
+    if kind in landed.TABLES:
+        read = landed.read_items if kind in landed.ITEM_FEEDS else landed.read_answers
+        rows = landed.table_rows(read(derive(rows, feed="kind", line="payload")), kind)
+    return Landed(rows, unreadable)

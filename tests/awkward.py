@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import random
 
-NEVER_NULL = {"url", "content_type", "kind", "dm_source", "domain", "company_linkedin_url"}
+NEVER_NULL = {"url", "content_type", "kind", "feed", "dm_source", "domain", "company_linkedin_url"}
 LEFT_ALONE = {"content_type", "kind", "body", "payload"}
 
 HOT_COLUMNS = {

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import re
 from collections import Counter
 from functools import cached_property
@@ -150,7 +151,7 @@ def _grid_row(row):
         return cell.text if re.search("[A-Za-z0-9]", cell.text) else None
 
     def social(cell_id):
-        href = first(link.href for cell in cells(cell_id) for link in cell.links())
+        href = first(link.href for cell in cells(cell_id)[::-1] for link in cell.links())
         return href and href.split("?")[0].rstrip("/").removesuffix("/home")
 
     renamed = {
@@ -162,7 +163,8 @@ def _grid_row(row):
     }
     same = "company_type last_funding_type num_founders growth_score_tier operating_status founded_on"
     texts = {name: first(map(value, cells(renamed.get(name, name)))) for name in [*renamed, *same.split()]}
-    own_page = first(link.href for cell in cells("identifier") for link in cell.links("/organization/"))
+    texts |= {name: first(map(value, cells(renamed.get(name, name))[-1:])) for name in ("company_name", "founded_on")}
+    own_page = first(link.href for cell in cells("identifier")[::-1] for link in cell.links("/organization/"))
     descriptions = filter(None, map(value, cells("short_description", "description")))
     return texts | {
         "source_url": _prefixed(own_page, "https://www.registry.test"),
@@ -170,7 +172,7 @@ def _grid_row(row):
         "founded_year": found("(19|20)[0-9]{2}", texts["founded_on"]),
         "website": first(
             first(a.href.split("?")[0] for a in cell.links() if a.href.startswith("http")) or value(cell)
-            for cell in cells("website")
+            for cell in cells("website")[-1:]
         ),
         "linkedin_url": social("linkedin"),
         "facebook_url": social("facebook"),
@@ -198,7 +200,7 @@ def registry_grid_ingest(tables):
 def _export_rows(capture):
     text = (capture["body"] or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     header, *records = [record for record in csv.reader(io.StringIO(text, newline="")) if record] or [[]]
-    header = [name.strip().lower() for name in header]
+    header = ["" if name in header[:at] else name.strip().lower() for at, name in enumerate(header)]
     records = [record + [""] * len(header) for record in records]
     by_name = (at for at, h in enumerate(header) if "url" in h and ("organization" in h or "cb" in h))
     by_value = (
@@ -216,7 +218,8 @@ def _export_rows(capture):
         sources["description"] = "full description"
     if "last funding amount currency (in usd)" in header:
         sources["last_funding_amount"] = "last funding amount currency (in usd)"
-    places = {name: header.index(h) if h in header else None for name, h in sources.items()} | {"url": url_at}
+    rightmost = {name: at for at, name in enumerate(header)}
+    places = {name: rightmost.get(h) for name, h in sources.items()} | {"url": url_at}
     for number, record in enumerate(records, 1):
         row = {name: None if at is None else record[at].strip() or None for name, at in places.items()}
         yield row | _headquarters(row["headquarters_location"]) | {
@@ -412,3 +415,77 @@ def directory_top_up(tables):
             decision = {"pick_no": picks[segment], "held": held[category], "cap": cap}
             rows.append(row | decision | {"taken": picks[segment] <= cap})
     return rows
+
+
+def _refuse(constant):
+    raise ValueError(constant)
+
+
+def _landed(tables, *feeds):
+    """Each line of some feeds once, with its status and its JSON object."""
+    for row in first_by([row for row in tables.rows("landed_lines") if row["feed"] in feeds], "ord"):
+        try:
+            value = json.loads(row["line"] or "", parse_constant=_refuse)
+            status = "ok" if isinstance(value, dict) else "not_object"
+        except ValueError:
+            status = "corrupt" if (row["line"] or "").strip() else "missing"
+        yield row | {"status": status}, value if status == "ok" else {}
+
+
+def _at(value, path, kind=str):
+    for key in path.split("."):
+        value = value.get(key) if isinstance(value, dict) else None
+    return value if isinstance(value, kind) else None
+
+
+def landed_feed_ingest(tables):
+    paths = {
+        "jobs": {
+            "company_url": "companyUrl", "company_name": "companyName", "title": "title",
+            "posted_date": "postedDate", "url": "url",
+        },
+        "posts": {
+            "target_url": "query.targetUrl", "content": "content", "posted_date": "postedAt.date",
+            "post_url": "linkedinUrl", "share_url": "shareLinkedinUrl",
+        },
+    }
+    nothing = dict.fromkeys(paths["jobs"] | paths["posts"])
+    return [
+        row | nothing | {name: _at(item, path) for name, path in paths[row["feed"]].items()}
+        for row, item in _landed(tables, *paths)
+    ]
+
+
+def _employee(search, person):
+    def joined(separator, source, *paths):
+        return separator.join(filter(None, ((_at(source, path) or "").strip() for path in paths))) or None
+
+    jobs, page = _at(person, "experiences", list) or [], _at(search, "company_linkedin_url")
+    here = [job for job in jobs if page is not None and _at(job, "company_linkedin_url") == page]
+    return {
+        "domain": _at(search, "domain"),
+        "full_name": joined("", person, "full_name") or joined(" ", person, "first_name", "last_name"),
+        "title": first(joined("", job, "job_title") for job in here + jobs[:1]) or joined("", person, "headline"),
+        "linkedin_url": joined("", person, "linkedin_url"),
+        "location": joined(", ", person, "location.city", "location.country_code"),
+    }
+
+
+def _email_entry(_, person):
+    keys = {"title": "job_title", "linkedin_url": "person_linkedin_url", "domain": "org_domain"}
+    keys |= {name: name for name in ("first_name", "last_name", "email_address", "email_status")}
+    return {name: _at(person, key) for name, key in keys.items()}
+
+
+def landed_answer_ingest(tables):
+    rows, nothing = [], _employee({}, {}) | _email_entry({}, {})
+    for row, answer in _landed(tables, "emails", "employees"):
+        if row["feed"] == "emails":
+            read, listed = _email_entry, (_at(answer, "contacts", list) or [])[:1]
+        else:
+            read, listed = _employee, _at(answer, "results", list) or []
+        people = [read(answer, one) | {"person_no": at} for at, one in enumerate(listed, 1) if isinstance(one, dict)]
+        if row["status"] == "ok" and ("ERR" in answer or not people):
+            row["status"], people = "provider_error" if "ERR" in answer else "empty", []
+        rows += [row | nothing | person for person in people or [{"person_no": 0}]]
+    return rows

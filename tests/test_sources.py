@@ -18,7 +18,7 @@ from leadmill.sources.csv_files import read_csv, write_csv
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.landed import read_landed
 from leadmill.sources.warehouse import KeyedTable, Warehouse
-from tests.support import csv_rows, deliver, frame, listed
+from tests.support import bag, csv_rows, deliver, final_plan, frame, listed
 
 
 @pytest.fixture
@@ -83,7 +83,7 @@ def test_landed_answers_take_the_layout_of_their_table(spark, tmp_path):
     ("kind", "line", "column"),
     [
         ("jobs", '{"companyUrl": "x"}', "company_url"),
-        ("emails", '{"org_domain": "x"}', "org_domain"),
+        ("emails", '{"contacts": [{"org_domain": "x"}]}', "org_domain"),
         ("employees", '{"results": [{"headline": "x"}]}', "results[0].headline"),
         ("people", '{"any": "x"}', "get_json_object(payload, '$.any')"),
     ],
@@ -124,6 +124,25 @@ def test_a_fingerprint_follows_only_its_own_tables_and_parameters(spark, tmp_pat
     assert len(set(seen)) == len(seen) and fingerprint() == seen[-1]
 
 
+@pytest.mark.parametrize("files", [3, 20])
+def test_a_same_size_edit_to_any_one_file_changes_the_fingerprint(spark, tmp_path, files):
+    for _ in range(files):
+        deliver(tmp_path, "contacts", [{"domain": "a.test"}])
+    seen = [Inputs(spark, str(tmp_path)).fingerprint(["contacts"]) for _ in range(2)]
+    for path in sorted(tmp_path.glob("contacts.parquet/*"))[:3]:
+        path.write_bytes(path.read_bytes().replace(b"a.test", b"z.test"))
+        seen.append(Inputs(spark, str(tmp_path)).fingerprint(["contacts"]))
+    assert seen[0] == seen[1] and len(set(seen)) == 4
+
+
+def test_a_table_has_the_same_rows_whether_or_not_it_is_spread(spark, tiny, monkeypatch):
+    small = Inputs(spark, tiny).spread("site_captures")
+    monkeypatch.setattr("leadmill.sources.inputs._SPLITTABLE_BYTES_PER_CORE", 0)
+    large = Inputs(spark, tiny).spread("site_captures")
+    assert ["Exchange" in final_plan(rows) for rows in (small, large)] == [True, False]
+    assert bag(small) == bag(large)
+
+
 def test_a_table_can_be_replaced_from_itself(spark, warehouse):
     assert warehouse.load("t") is None
     warehouse.save("t", warehouse.save("t", spark.range(3)).where("id > 0"))
@@ -168,6 +187,19 @@ def test_a_keyed_table_replaces_and_removes_keys_across_compaction(spark, wareho
     assert listed(table.read(only=rows("('b', 0), ('c', 0)").select("key")), "*") == [("c", 4)]
 
 
+def test_a_keyed_table_stores_only_winning_offers_and_reads_by_bucket(spark, warehouse, configure):
+    def rows(values):
+        return spark.sql(f"SELECT * FROM VALUES {values} AS t (key, ord)")
+
+    table = KeyedTable(warehouse, "t", ["key"])
+    table.offer(rows("('a', 5), ('b', 5), ('c', 5)"), wins="ord < held.ord")
+    assert table.offer(rows("('a', 4), ('b', 5), ('c', 6), ('d', 7)"), wins="ord < held.ord").count() == 4
+    assert listed(table.read(), "*") == [("a", 4), ("b", 5), ("c", 5), ("d", 7)]
+    assert warehouse.load("t").count() == 5
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert "In(_bucket" in final_plan(table.read(only=rows("('a', 0), ('b', 0)").select("key")))
+
+
 def cluster_session(setting):
     session = Mock()
     session.sparkContext.master = "yarn"
