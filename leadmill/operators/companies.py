@@ -46,8 +46,18 @@ MASTER_COLUMNS = (
 COMPLETE_PROFILE_COLUMNS = (
     "linkedin_url", "website", "headcount_bucket", "founded_year", "company_type", "country",
 )
+HAS_COMPLETE_PROFILE = " AND ".join(f"{name} IS NOT NULL" for name in COMPLETE_PROFILE_COLUMNS)
+
+# What a lead says about how well its company fits, with the master's column behind each.
+FIT_COLUMNS = {
+    "headcount_min": "headcount_min",
+    "headcount_max": "headcount_max",
+    "revenue_estimate": "revenue_bucket",
+    "cb_rank": "cb_rank",
+    "company_priority": "priority_score",
+}
 
-# The registry has source_rank 0 and wins ties. item_no orders the rows that came from one page.
+# The registry has the lower source_rank and wins ties. item_no orders the rows that came from one page.
 FIRST_SEEN = ("source_rank", "ord", "item_no")
 BY_PRIORITY = ("priority_score DESC", "coalesce(review_count, 0) DESC", *FIRST_SEEN)
 
@@ -76,7 +86,7 @@ def _conform(raw: DataFrame, source: str, source_rank: int, /, **special: str) -
         "ord",
         "scraped_at",
         source=literal(source),
-        source_rank=str(source_rank),
+        source_rank="source_rank" if "source_rank" in present else str(source_rank),
         item_no="item_no" if "item_no" in present else "0",
         **(details | special),
     )
@@ -152,21 +162,21 @@ def sightings(kept: DataFrame) -> DataFrame:
     return project(kept, "domain", *FIRST_SEEN, note=_DUPLICATE_NOTE)
 
 
-def add_duplicate_notes(survivors: DataFrame, all_sightings: DataFrame) -> DataFrame:
-    """Add ``duplicate_count`` and ``notes``, which list the domain's other rows in order."""
+def duplicate_notes(all_sightings: DataFrame) -> DataFrame:
+    """Per domain that has duplicates, their ``duplicate_count`` and the ``notes`` that list them in order."""
     listed = join_in_order(all_sightings, "domain", "note", _NOTE_SEPARATOR, ["source_rank"], ["item_no"])
     # The survivor is its domain's first sighting, so its own entry is cut off the front.
-    others = f"substr(text, length({_DUPLICATE_NOTE}) + {len(_NOTE_SEPARATOR) + 1})"
-    return derive(
-        survivors.join(listed, "domain", "left"),
-        duplicate_count="entries - 1",
-        notes=f"if(entries > 1, {others}, NULL)",
-    ).drop("entries", "text")
+    others = f"substr(text, length(first_entry) + {len(_NOTE_SEPARATOR) + 1})"
+    return project(listed.where("entries > 1"), "domain", duplicate_count="entries - 1", notes=others)
+
+
+def _with_notes(survivors: DataFrame, notes: DataFrame) -> DataFrame:
+    return amend(survivors.join(notes, "domain", "left"), duplicate_count="coalesce(duplicate_count, 0)")
 
 
 def dedupe_companies(kept: DataFrame) -> DataFrame:
     """One row per domain, with notes on the rows that were dropped. Fields are never blended."""
-    return add_duplicate_notes(first_per_domain(kept), sightings(kept))
+    return _with_notes(first_per_domain(kept), duplicate_notes(sightings(kept)))
 
 
 def add_priority(companies: DataFrame, ideal: IdealCustomer) -> DataFrame:
@@ -192,8 +202,12 @@ def top_companies(scored: DataFrame, size: int) -> DataFrame:
 
 
 def build_master(kept: DataFrame, ideal: IdealCustomer) -> DataFrame:
-    """Deduplicate, score and number the rows that passed the screen."""
-    return number_companies(add_priority(dedupe_companies(kept), ideal))
+    """Deduplicate, score and number the rows that passed the screen, which are read twice.
+
+    A busy domain's notes are very long, so they are joined last and never enter the sort.
+    """
+    numbered = number_companies(add_priority(first_per_domain(kept), ideal))
+    return _with_notes(numbered, duplicate_notes(sightings(kept)))
 
 
 def merge_into_master(
@@ -205,20 +219,25 @@ def merge_into_master(
     arrivals again gives the same master.
     """
     touched = arrivals.select("domain").distinct()
-    master = master.drop("company_no", "company_id")
-    incumbents = master.join(touched, "domain", "left_semi").drop("duplicate_count", "notes")
-    merged = add_duplicate_notes(
-        first_per_domain(union([incumbents, add_priority(arrivals, ideal)])),
-        lookup(all_sightings, touched, ["domain"], "left_semi"),
-    )
-    return number_companies(union([master.join(touched, "domain", "left_anti"), merged]))
+    old_notes = project(master.where("notes IS NOT NULL"), "domain", "duplicate_count", "notes")
+    notes = union([
+        old_notes.join(touched, "domain", "left_anti"),
+        duplicate_notes(lookup(all_sightings, touched, ["domain"], "left_semi")),
+    ])
+    master = master.drop("company_no", "company_id", "duplicate_count", "notes")
+    merged = first_per_domain(union([master.join(touched, "domain", "left_semi"), add_priority(arrivals, ideal)]))
+    return _with_notes(number_companies(union([master.join(touched, "domain", "left_anti"), merged])), notes)
 
 
 def complete_profiles(master: DataFrame, sites: Sites) -> DataFrame:
     """The pool of companies worth a people search; ``searchable`` ones have a company page."""
     company_page = literal(f"{sites.network}/company")
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in COMPLETE_PROFILE_COLUMNS)
-    return derive(master.where(complete), searchable=f"contains(lower(linkedin_url), {company_page})")
+    return derive(master.where(HAS_COMPLETE_PROFILE), searchable=f"contains(lower(linkedin_url), {company_page})")
+
+
+def company_fit(master: DataFrame) -> DataFrame:
+    """The ``FIT_COLUMNS`` of each domain."""
+    return project(master, "domain", **FIT_COLUMNS)
 
 
 def master_changes(old_master: DataFrame, master: DataFrame) -> DataFrame:

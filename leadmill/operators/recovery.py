@@ -6,6 +6,8 @@ the company, of whom the best becomes its primary contact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from leadmill.frames import (
@@ -19,12 +21,13 @@ from leadmill.frames import (
     project,
     union,
 )
-from leadmill.functions.sql import case, literals
+from leadmill.functions.sql import case, is_in, literals
 from leadmill.functions.text import blank_to_null, clean, is_filled
 from leadmill.functions.titles import OTHER, TitleRules, seniority_label, seniority_rank
 from leadmill.functions.urls import person_key
 from leadmill.operators.domains import SuffixList
 from leadmill.operators.leads import PERSON_COLUMNS, accounts, by_domain, latest_by_name
+from leadmill.operators.people import flag_companies
 
 RECOVERED_STATUS = "VALID (recovery)"
 
@@ -152,6 +155,40 @@ def upsert_contacts(leads: DataFrame, winners: DataFrame) -> DataFrame:
     ).drop("_winner", "_match", "_added", "_chosen")
 
 
+def carry_emails(leads: DataFrame, earlier: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Bring the emails that an earlier lead table got from some ``sources`` into a new one.
+
+    An email returns to the contact with the same company, name and profile, if they are still listed.
+    Only a recovered one replaces an address in the new file. People whom recovery added stay while their
+    company does. Whoever returns as primary or first choice keeps that role.
+    """
+    roles, address = ("is_primary_contact", "first_choice"), ("email", "email_status", "email_source")
+    person = "to_json(array(contact_name, contact_linkedin_url))"
+    found = derive(earlier.where(is_in("email_source", sources)), _person=person, _listed="origin = 'contacts'")
+    listed = project(leads, "domain", "ord", _person=person, _listed="true")
+    found = lookup(found, derive(listed, _same_row="ord"), ["domain", "_person", "ord", "_listed"])
+    found = lookup(found, aggregate(listed, ["domain", "_person"], _first_row="min(ord)"), ["domain", "_person"])
+
+    places = project(
+        found.where("_first_row IS NOT NULL"),
+        "domain",
+        ord="coalesce(_same_row, _first_row)",
+        _old=f"struct({', '.join([*roles, *address])})",
+    )
+    returns = "_old IS NOT NULL AND (email IS NULL OR _old.email_source = 'recovery')"
+    restored = amend(
+        lookup(leads, aggregate(places, ["domain", "ord"], _old="max(_old)"), ["domain", "ord"]),
+        **{name: f"if({returns}, _old.{name}, {name})" for name in address},
+        **{f"_was_{role}": f"{returns} AND _old.{role}" for role in roles},
+    )
+    shared = ("company_ord", "has_sales_leader")
+    added = found.where("_first_row IS NULL AND NOT _listed").drop(*shared)
+    added = lookup(added, project(leads.where("ord = company_ord"), "domain", *shared), ["domain"], "inner")
+    rows = union([restored, project(added, *leads.columns, **{f"_was_{role}": role for role in roles})])
+    rows = flag_companies(rows, **{f"_held_{role}": f"_was_{role}" for role in roles})
+    return project(amend(rows, **{role: f"if(_held_{role}, _was_{role}, {role})" for role in roles}), *leads.columns)
+
+
 def gap_companies(leads: DataFrame) -> DataFrame:
     """The companies where nobody has an email, with the number of contacts besides the primary."""
     companies = aggregate(

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from leadmill.frames import aggregate, amend, derive, first_per_key, number_rows, top_rows
+from leadmill.frames import aggregate, amend, derive, first_per_key, number_rows, project, top_rows
 from leadmill.functions.sql import case, literal, mapped
 from leadmill.functions.text import join_present
 from leadmill.functions.titles import FOUNDER, SALES_GROWTH, SALES_LEADER, SENIORITY_LABELS
@@ -127,6 +127,33 @@ def rank_companies(one_per_company: DataFrame, ties: Sequence[str] = FIRST_LISTE
     return add_priority(number_rows(one_per_company, ["lead_score DESC", *ties], "rank"))
 
 
+def rank_primaries(scored: DataFrame, ties: Sequence[str] = FIRST_LISTED) -> DataFrame:
+    """The ranked list: primary contacts only, with the rescaled score as their ``lead_score``."""
+    return amend(rank_companies(scored.where("is_primary_contact"), ties), lead_score="priority_score")
+
+
+def ranking_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per domain of either ranked list, the most important ``change`` and its entries in both."""
+    shown = ("rank", "lead_score", "tier", "contact_name", "email", "qualification_notes")
+    labels = {
+        "contact_name": "contact",
+        "email": "email",
+        "qualification_notes": "signals",
+        "lead_score": "rescored",
+        "rank": "moved",
+    }
+    change = case(
+        [
+            ("old_rank IS NULL", "'added'"),
+            ("rank IS NULL", "'dropped'"),
+            *((f"NOT ({name} <=> old_{name})", literal(label)) for name, label in labels.items()),
+        ],
+        otherwise="'unchanged'",
+    )
+    both = new.join(project(old, "domain", **{f"old_{name}": name for name in shown}), "domain", "full")
+    return project(both, "domain", f"{change} AS change", *(f"{age}{name}" for name in shown for age in ("", "old_")))
+
+
 def rank_contacts(prioritised: DataFrame) -> DataFrame:
     """Add ``row_no``, the order of the upload file, to contacts that have a priority."""
     order = ["priority_score DESC", "is_primary_contact", "lead_score DESC", *FIRST_LISTED]

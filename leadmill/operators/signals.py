@@ -69,6 +69,14 @@ def attach_signals(leads: DataFrame, hits: Mapping[Signal, DataFrame]) -> DataFr
     return amend(lookup(leads.drop(*columns), companies, ["domain"]), **flags)
 
 
+def carry_signals(leads: DataFrame, earlier: DataFrame, rules: SignalRules, as_of: date) -> DataFrame:
+    """Give a new lead table the signals that an earlier one had. Funding is read from each row anew."""
+    present, companies = set(earlier.columns), earlier.where("is_primary_contact")
+    hits = {signal: companies.where(signal.flag) for signal in COMPANY_SIGNALS if signal.flag in present}
+    signalled = attach_signals(leads, hits)
+    return add_funding(signalled, rules, as_of) if present.issuperset(FUNDING_COLUMNS) else signalled
+
+
 def for_every_account(hits: DataFrame, companies: DataFrame, signal: Signal) -> DataFrame:
     """A signal table widened to all accounts, with a flag that tells which have a hit."""
     flagged = companies.select("domain").join(derive(hits, _hit="true"), "domain", "left")

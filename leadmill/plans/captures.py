@@ -77,6 +77,12 @@ def ingest_listings(run: Run, extracted: DataFrame) -> DataFrame:
     return run.warehouse.append_unseen("directory_from_listings", records, ["source_url"])
 
 
+def import_exports(run: Run, file_name: str | None = None, latest_only: bool = False) -> DataFrame:
+    """Replace the table ``registry_from_exports`` with the records of all downloads, or of one."""
+    files = registry.export_files(run.table("site_captures"), file_name, latest_only)
+    return run.warehouse.save("registry_from_exports", registry.import_exports(files, run.settings.sites))
+
+
 def _cards(run: Run) -> DataFrame:
     listings = run.inputs.spread("site_captures").where(f"NOT {pages.IS_PROFILE_PAGE}")
     sites = run.settings.sites
@@ -142,10 +148,7 @@ def registry_export_import(
 
     Writes ``registry_from_exports``. ``file_name`` or ``latest_only`` picks one download.
     """
-    run = Run(spark, input_dir, output_dir, settings)
-    files = registry.export_files(run.table("site_captures"), file_name, latest_only)
-    imported = registry.import_exports(files, settings.sites)
-    return project(run.warehouse.save("registry_from_exports", imported), *_IMPORTED)
+    return project(import_exports(Run(spark, input_dir, output_dir, settings), file_name, latest_only), *_IMPORTED)
 
 
 def registry_csv_round_trip(

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import derive, project, sort, union
-from leadmill.functions.sql import literal
+from leadmill.frames import derive, in_layout, project, sort, union
+from leadmill.functions.sql import literal, literals
 from leadmill.operators import cards, companies, directory, identity, reports
 from leadmill.plans import captures
 from leadmill.plans.run import Run
 from leadmill.runtime import materialize
+from leadmill.schemas import SCHEMAS
 from leadmill.settings import DEFAULTS, Settings
 
 COMPANY_INPUTS = ("registry_raw", "directory_raw", "suffix_rules")
@@ -27,6 +28,19 @@ _POOLED = """
 _CAPTURED = """
     company_no company_id domain company_name source source_url company_type country headcount_min
     headcount_max founded_year linkedin_url review_count priority_score notes""".split()
+_COMBINED = """
+    company_no company_id domain company_name source origin ord source_url website company_type country
+    hq_full_address headcount_bucket headcount_min headcount_max revenue_bucket founded_year
+    linkedin_url last_funding_type review_count priority_score notes""".split()
+
+# Where the rows of the combined tables come from, in the order in which they count as seen.
+_ORIGINS = (
+    ("registry_raw", "raw"),
+    ("registry_raw", "export"),
+    ("registry_raw", "grid"),
+    ("directory_raw", "raw"),
+    ("directory_raw", "top_up"),
+)
 
 
 def conformed(run: Run) -> DataFrame:
@@ -40,9 +54,9 @@ def screened(run: Run) -> DataFrame:
     return companies.screen_companies(conformed(run), run.suffixes, run.settings.customer)
 
 
-def survivors(run: Run) -> DataFrame:
-    """The master's rows without ids and notes, which cost a sort and a second pass."""
-    firsts = companies.first_per_domain(companies.kept_companies(screened(run)))
+def survivors(run: Run, rows: DataFrame | None = None) -> DataFrame:
+    """The master's rows without ids and notes, from the given screened rows or else from the input."""
+    firsts = companies.first_per_domain(companies.kept_companies(screened(run) if rows is None else rows))
     return companies.add_priority(firsts, run.settings.customer)
 
 
@@ -51,24 +65,55 @@ def pool(run: Run) -> DataFrame:
     return companies.complete_profiles(survivors(run), run.settings.sites)
 
 
-def numbered_survivors(run: Run, *details: str) -> DataFrame:
-    """The master's rows with their ids. Only the named details are carried through the sort."""
+def numbered_survivors(run: Run, *details: str, rows: DataFrame | None = None) -> DataFrame:
+    """The ``survivors`` with their ids. Only the named details are carried through the sort."""
     needed = ("domain", "priority_score", "review_count", *companies.FIRST_SEEN)
     carried = dict.fromkeys([*needed, *companies.COMPLETE_PROFILE_COLUMNS, *details])
-    return companies.number_companies(project(survivors(run), *carried))
+    return companies.number_companies(project(survivors(run, rows), *carried))
 
 
-def numbered_pool(run: Run, *details: str) -> DataFrame:
+def numbered_pool(run: Run, *details: str, rows: DataFrame | None = None) -> DataFrame:
     """The pool with its master ids and the named details."""
-    return companies.complete_profiles(numbered_survivors(run, *details), run.settings.sites)
+    return companies.complete_profiles(numbered_survivors(run, *details, rows=rows), run.settings.sites)
 
 
 def master_of(run: Run, screened_rows: DataFrame) -> DataFrame:
-    """The full company master of screened rows."""
+    """The full company master of screened rows, which should be stored since it reads them twice."""
     master = companies.build_master(companies.kept_companies(screened_rows), run.settings.customer)
     return project(master, *companies.MASTER_COLUMNS)
 
 
+def _screen(run: Run, registry_rows: DataFrame, agencies: DataFrame) -> DataFrame:
+    rows = companies.conform_companies(registry_rows, agencies, run.settings.categories)
+    return companies.screen_companies(rows, run.suffixes, run.settings.customer)
+
+
+def _of_origin(rows: DataFrame, table: str, origin: str, item_no: str = "0") -> DataFrame:
+    rank = _ORIGINS.index((table, origin))
+    rows = derive(rows, origin=literal(origin), source_rank=str(rank), item_no=item_no)
+    return in_layout(rows, SCHEMAS[table], "origin", "source_rank", "item_no")
+
+
+def _combined_registry(run: Run, extracted: DataFrame) -> DataFrame:
+    imported, grids = run.together(lambda: captures.import_exports(run), lambda: captures.ingest_grids(run, extracted))
+    listed = union([
+        _of_origin(run.table("registry_raw"), "registry_raw", "raw"),
+        _of_origin(imported, "registry_raw", "export", "row_no"),
+    ])
+    unlisted = grids.join(project(listed, record_key="source_url").distinct(), "record_key", "left_anti")
+    return union([listed, _of_origin(unlisted, "registry_raw", "grid", "row_no")])
+
+
+def _combined_directory(run: Run, extracted: DataFrame) -> DataFrame:
+    held = run.table("directory_raw")
+    taken = directory.plan_top_up(held, captures.ingest_listings(run, extracted), run.settings.categories)
+    agencies = union([
+        _of_origin(held, "directory_raw", "raw"),
+        _of_origin(taken.where("taken"), "directory_raw", "top_up", "card_no"),
+    ])
+    return directory.enrich_directory(agencies, cards.profile_fields(extracted))
+
+
 def root_domains(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reduce every company website and indexed email address to its registrable domain."""
     run = Run(spark, input_dir)
@@ -107,7 +152,8 @@ def icp_screen(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT
 def company_dedupe(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep one screened company per domain, registry first, and note the rows that lost."""
     kept = companies.kept_companies(screened(Run(spark, input_dir, settings=settings)))
-    deduped = companies.dedupe_companies(kept)
+    noted = ("domain", "source", "industries_or_category", *companies.FIRST_SEEN)
+    deduped = companies.dedupe_companies(materialize(project(kept, *noted)))
     return project(deduped, "domain", "source", "ord", "duplicate_count", "notes")
 
 
@@ -117,19 +163,19 @@ def company_master(
     """Build the company master: both sources screened, deduplicated, scored and numbered.
 
     Writes ``company_master``, its first companies as ``exports/top_companies``, and
-    ``reports/company_drops``, which accounts for every raw row.
+    ``reports/company_drops``. ``screened_companies`` has every raw row with its domain and verdict, which
+    lists a domain's duplicates one per row however many there are.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    rows = screened(run)
+    rows = run.stage("screened_companies", COMPANY_INPUTS, lambda: screened(run))
     master, _ = run.together(
-        lambda: master_of(run, rows), lambda: run.report("company_drops", reports.drop_ledger(rows))
-    )
-    top = sort(master, ["company_no"]).limit(settings.customer.shortlist_size)
-    stored, _ = run.together(
-        lambda: run.warehouse.save("company_master", master),
-        lambda: run.warehouse.export("top_companies", top, master.columns, bom=True),
+        lambda: run.warehouse.save("company_master", master_of(run, rows)),
+        lambda: run.report("company_drops", reports.drop_ledger(rows)),
     )
-    return stored
+    size = settings.customer.shortlist_size
+    top = sort(master.where(f"company_no <= {size}"), ["company_no"]).limit(size)
+    run.warehouse.export("top_companies", top, master.columns, bom=True)
+    return master
 
 
 def company_top_cut(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -146,7 +192,7 @@ def complete_profile_companies(
     Writes ``company_pool`` with all master columns.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    complete = companies.complete_profiles(master_of(run, screened(run)), settings.sites)
+    complete = companies.complete_profiles(master_of(run, materialize(screened(run))), settings.sites)
     return project(run.warehouse.save("company_pool", complete), *_POOLED)
 
 
@@ -160,25 +206,27 @@ def company_master_refresh(
 ) -> DataFrame:
     """Merge newly scraped rows into the stored master and say what changed for each company.
 
-    Rows are new from ``since``, by default the start of the as-of month; it does no harm if some were
-    merged before. Older rows are read only by the first run, which builds ``refresh/master`` from them.
+    A row is new if no earlier run has merged it, whenever it was scraped. The first run starts
+    ``refresh/master`` from the rows scraped before ``since``, by default the start of the as-of month.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    warehouse = run.warehouse
-    is_new = f"scraped_at >= {literal(since or datetime.combine(settings.as_of.replace(day=1), time()))}"
-    kept = companies.kept_companies(screened(run))
-    earlier = kept.where(f"NOT {is_new}")
+    warehouse, kept = run.warehouse, companies.kept_companies(screened(run))
     # Other rules would have kept other rows, so they start a new master.
     label = run.inputs.fingerprint(["suffix_rules"], settings.customer, settings.categories)
-
-    old_master, _, arrivals = run.together(
-        lambda: warehouse.stage("refresh/master", label, lambda: companies.build_master(earlier, settings.customer)),
-        lambda: warehouse.stage("refresh/sightings", label, lambda: companies.sightings(earlier)),
-        lambda: materialize(kept.where(is_new)),
-    )
-    sightings = warehouse.append_unseen("refresh/sightings", companies.sightings(arrivals), companies.FIRST_SEEN)
+    old_master, merged = (warehouse.load(f"refresh/{table}", label) for table in ("master", "sightings"))
+
+    # Rows count as merged only after the master that has them is stored, so a stop loses none.
+    if old_master is None or merged is None:
+        kept = materialize(kept)
+        earlier = kept.where(f"scraped_at < {literal(since or settings.month_start)}")
+        old_master = warehouse.save("refresh/master", companies.build_master(earlier, settings.customer), label)
+        merged = warehouse.save("refresh/sightings", companies.sightings(earlier), label)
+    arrivals = materialize(warehouse.unseen("refresh/sightings", kept, companies.FIRST_SEEN))
+    sightings = union([merged, companies.sightings(arrivals)])
     master = companies.merge_into_master(old_master, sightings, arrivals, settings.customer)
-    return companies.master_changes(old_master, warehouse.save("refresh/master", master, label))
+    master = warehouse.save("refresh/master", master, label)
+    warehouse.append("refresh/sightings", companies.sightings(arrivals))
+    return companies.master_changes(old_master, master)
 
 
 def captures_to_company_master(
@@ -197,11 +245,37 @@ def captures_to_company_master(
         lambda: captures.set_aside_captures(run, extracted),
     )
     agencies = directory.enrich_directory(agencies, cards.profile_fields(extracted))
-    rows = companies.conform_companies(
-        derive(registry, item_no="row_no"), derive(agencies, item_no="card_no"), settings.categories
+    rows = materialize(_screen(run, derive(registry, item_no="row_no"), derive(agencies, item_no="card_no")))
+    return project(run.warehouse.save("captured_company_master", master_of(run, rows)), *_CAPTURED)
+
+
+def all_sources_company_master(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the master and the pool from the raw tables plus imports, grids, top-ups and profile pages.
+
+    Raw rows count as seen first, then imported ones, then those from pages. Writes ``registry``,
+    ``directory``, ``screened_companies``, ``company_master`` and ``company_pool`` under ``combined/``, and
+    ``reports/combined_company_drops``. A restart extracts no page a second time and adds no row twice.
+    """
+    run = Run(spark, input_dir, output_dir, settings)
+    save, extracted = run.warehouse.save, captures.extracted_pages(run, "registry", "directory")
+    registry, agencies, _ = run.together(
+        lambda: save("combined/registry", _combined_registry(run, extracted)),
+        lambda: save("combined/directory", _combined_directory(run, extracted)),
+        lambda: captures.set_aside_captures(run, extracted),
     )
-    master = master_of(run, companies.screen_companies(rows, run.suffixes, settings.customer))
-    return project(run.warehouse.save("captured_company_master", master), *_CAPTURED)
+    rows = save("combined/screened_companies", _screen(run, registry, agencies))
+
+    def save_master() -> DataFrame:
+        built = companies.build_master(companies.kept_companies(rows), settings.customer)
+        origin = f"array({literals(name for _, name in _ORIGINS)})[source_rank]"
+        stored = save("combined/company_master", project(built, *companies.MASTER_COLUMNS, origin=origin))
+        save("combined/company_pool", companies.complete_profiles(stored, settings.sites))
+        return stored
+
+    master, _ = run.together(save_master, lambda: run.report("combined_company_drops", reports.drop_ledger(rows)))
+    return project(master, *_COMBINED, in_pool=companies.HAS_COMPLETE_PROFILE)
 
 
 def company_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,79 +7,107 @@ was stopped resumes after its last finished stage, and new input redoes only wha
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import project
-from leadmill.operators import companies, payloads, people, recovery, reports, research, scoring
-from leadmill.operators.leads import accounts, build_leads
-from leadmill.plans.companies import COMPANY_INPUTS, master_of, screened
-from leadmill.plans.exports import export_all_contacts, export_consolidated
-from leadmill.plans.leads import look_up
-from leadmill.plans.people import PEOPLE_INPUTS, pool_and_people, set_aside_payloads
+from leadmill.frames import lookup, project
+from leadmill.operators import companies, people, recovery, reports, research, scoring
+from leadmill.operators.leads import LEAD_COLUMNS, accounts, build_leads
+from leadmill.plans.companies import COMPANY_INPUTS, master_of, numbered_pool, screened, survivors
+from leadmill.plans.exports import ALL_CONTACTS_COLUMNS, export_all_contacts, export_consolidated
+from leadmill.plans.leads import SHEET_PLACEHOLDERS, look_up, stored_lookup
+from leadmill.plans.people import PEOPLE_INPUTS, pool_and_people, set_aside_payloads, validated_items
 from leadmill.plans.recovery import CONTACT_COLUMNS, first_pass, second_pass
 from leadmill.plans.reports import funnel_of
 from leadmill.plans.run import Run
-from leadmill.plans.signals import SIGNAL_INPUTS, with_signals
+from leadmill.plans.signals import SIGNAL_INPUTS, SignalScope, with_signals
+from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
 
 _RAW_INPUTS = (*COMPANY_INPUTS, *PEOPLE_INPUTS)
 _LOOKUP_INPUTS = ("email_index", "suffix_rules")
 _RECOVERY_INPUTS = ("found_people", "web_research", "suffix_rules")
 
+# Ties in the ranking go by the company's first row, which recovery cannot move.
+_TIES = ["company_ord"]
 _RANKED = """
     rank lead_score tier domain company_name contact_name contact_title contact_seniority
     hiring_signal tech_stack_tier funding_intent new_sales_hire_tier linkedin_post_topic
     qualification_notes email email_status""".split()
+_WITH_FIT = """
+    row_no ord priority_score lead_score lead_score_tier qualification_notes company_name domain
+    headcount headcount_min headcount_max revenue_estimate cb_rank company_priority has_sales_leader
+    contact_name contact_title contact_seniority contact_linkedin_url email email_status email_source
+    is_primary_contact""".split()
 
+# The columns of each CSV file, in order.
+FIT_SHEET_COLUMNS = [*LEAD_COLUMNS[1:], *SHEET_PLACEHOLDERS, *companies.FIT_COLUMNS]
+_AFTER_HEADCOUNT = ALL_CONTACTS_COLUMNS.index("headcount") + 1
+FIT_UPLOAD_COLUMNS = [
+    *ALL_CONTACTS_COLUMNS[:_AFTER_HEADCOUNT],
+    *("headcount_min", "headcount_max", "revenue_estimate"),
+    *ALL_CONTACTS_COLUMNS[_AFTER_HEADCOUNT:],
+]
 
-class _Sourced(NamedTuple):
-    master: DataFrame
-    everyone: DataFrame
-    contacts: DataFrame
+
+class _Raw(NamedTuple):
+    """The screened companies and the validated provider items, stored so that each input is read once."""
+
+    companies: DataFrame
+    items: DataFrame
 
 
 class _Sheet(NamedTuple):
-    """Looked-up contacts and their lead table, with the input tables behind them."""
+    """Looked-up contacts and their lead table, with a label for all that they were made from."""
 
     looked_up: DataFrame
     leads: DataFrame
-    reads: tuple[str, ...]
+    basis: str
 
 
-def _source_contacts(run: Run, screened_rows: DataFrame) -> _Sourced:
-    @cache
-    def master() -> DataFrame:
-        return run.stage("company_master", COMPANY_INPUTS, lambda: master_of(run, screened_rows))
+def _read_raw(run: Run) -> _Raw:
+    return _Raw(*run.together(
+        lambda: run.stage("screened_companies", COMPANY_INPUTS, lambda: screened(run)),
+        lambda: run.stage("flow/provider_items", ["provider_items"], lambda: validated_items(run)),
+    ))
 
-    def qualify() -> DataFrame:
-        pool, classified = pool_and_people(run, lambda: companies.complete_profiles(master(), run.settings.sites))
-        return people.qualify_people(classified, pool)
 
-    everyone = run.stage("flow/people", _RAW_INPUTS, qualify)
-    contacts = run.stage("flow/contacts", _RAW_INPUTS, lambda: people.select_contacts(everyone))
-    return _Sourced(master(), everyone, contacts)
+def _build_sheet(run: Run, looked_up: DataFrame, basis: str) -> _Sheet:
+    leads = run.stage("flow/leads", [], lambda: build_leads(looked_up, run.settings.titles), basis)
+    return _Sheet(looked_up, leads, basis)
 
 
-def _build_sheet(run: Run, contacts: DataFrame, contact_inputs: Sequence[str]) -> _Sheet:
+def _look_up_sheet(run: Run, contacts: DataFrame, contact_inputs: Sequence[str]) -> _Sheet:
     reads = (*contact_inputs, *_LOOKUP_INPUTS)
     looked_up = run.stage("flow/emailed_contacts", reads, lambda: look_up(run, contacts))
-    leads = run.stage("flow/leads", reads, lambda: build_leads(looked_up, run.settings.titles))
-    return _Sheet(looked_up, leads, reads)
+    return _build_sheet(run, looked_up, run.inputs.fingerprint(reads))
+
+
+def _source_sheet(run: Run, raw: _Raw) -> _Sheet:
+    """Leads need only the numbered pool, so they never wait for the master's duplicate notes."""
+
+    def qualify() -> DataFrame:
+        pool, classified = pool_and_people(
+            run, lambda: numbered_pool(run, *people.COMPANY_DETAILS, rows=raw.companies), raw.items
+        )
+        return people.qualify_people(classified, pool)
+
+    everyone = run.stage("flow/people", _RAW_INPUTS, qualify)
+    contacts = run.stage("flow/contacts", _RAW_INPUTS, lambda: people.select_contacts(everyone))
+    return _look_up_sheet(run, contacts, _RAW_INPUTS)
 
 
-def _score_sheet(run: Run, sheet: _Sheet) -> DataFrame:
+def _score_sheet(run: Run, sheet: _Sheet, items: DataFrame | None = None, remembers: bool = True) -> DataFrame:
     """Attach signals, apply both recovery passes and score the result."""
-    leads, reads = sheet.leads, sheet.reads
+    leads, basis = sheet.leads, sheet.basis
+    scope = SignalScope("flow/signals", basis, items, remembers)
     signalled, first, second = run.together(
         lambda: run.stage(
-            "flow/leads_with_signals",
-            (*reads, *SIGNAL_INPUTS),
-            lambda: with_signals(run, leads, lead_inputs=reads),
+            "flow/leads_with_signals", SIGNAL_INPUTS, lambda: with_signals(run, leads, scope=scope), basis, remembers
         ),
-        lambda: run.stage("flow/first_pass", (*reads, *_RECOVERY_INPUTS), lambda: first_pass(run, accounts(leads))),
+        lambda: run.stage("flow/first_pass", _RECOVERY_INPUTS, lambda: first_pass(run, accounts(leads)), basis),
         lambda: run.stage("flow/second_pass", _RECOVERY_INPUTS, lambda: second_pass(run)),
     )
 
@@ -88,9 +116,10 @@ def _score_sheet(run: Run, sheet: _Sheet) -> DataFrame:
         recovered = recovery.upsert_contacts(recovery.merge_primary_emails(signalled, first), winners)
         return scoring.score_leads(recovered, run.settings.weights)
 
+    reads = (*SIGNAL_INPUTS, *_RECOVERY_INPUTS)
     unmatched = research.unmatched_findings(run.table("web_research"), accounts(leads))
     scored, _, _ = run.together(
-        lambda: run.stage("flow/scored_leads", (*reads, *SIGNAL_INPUTS, *_RECOVERY_INPUTS), recover_and_score),
+        lambda: run.stage("flow/scored_leads", reads, recover_and_score, basis, remembers),
         lambda: run.report("rejected_emails", reports.rejected_emails(sheet.looked_up, first, second)),
         lambda: run.report("unmatched_research", unmatched),
     )
@@ -98,8 +127,33 @@ def _score_sheet(run: Run, sheet: _Sheet) -> DataFrame:
 
 
 def _deliver(run: Run, scored: DataFrame) -> DataFrame:
-    """Export the ranked list. Ties go by the company's first row, which recovery cannot move."""
-    return project(export_consolidated(run, scored, ties=["company_ord"]), *_RANKED)
+    return project(export_consolidated(run, scored, _TIES), *_RANKED)
+
+
+def _file_raw(run: Run, raw: _Raw) -> None:
+    """Write what no lead depends on: the full master, and the rows that were set aside."""
+    rejected = raw.companies.where("reject_reason IS NOT NULL")
+    run.together(
+        lambda: run.stage("company_master", COMPANY_INPUTS, lambda: master_of(run, raw.companies)),
+        lambda: run.stage("set_aside/companies", COMPANY_INPUTS, lambda: rejected),
+        lambda: set_aside_payloads(run, raw.items),
+    )
+
+
+def _rank_raw(run: Run, remembers: bool = True) -> DataFrame:
+    raw = _read_raw(run)
+
+    def rank() -> DataFrame:
+        sheet = _source_sheet(run, raw)
+        scored = _score_sheet(run, sheet, raw.items, remembers)
+        stages = raw.companies, survivors(run, raw.companies), run.warehouse.load("flow/people"), sheet.looked_up
+        return run.together(
+            lambda: _deliver(run, scored),
+            lambda: export_all_contacts(run, scored),
+            lambda: run.report("funnel", funnel_of(run, *stages)),
+        )[0]
+
+    return run.together(rank, lambda: _file_raw(run, raw))[0]
 
 
 def raw_to_lead_sheet(
@@ -107,11 +161,10 @@ def raw_to_lead_sheet(
 ) -> DataFrame:
     """Go from raw companies and people to qualified leads with checked emails and a primary contact.
 
-    Stores ``company_master`` and, under ``flow/``, people, contacts, emailed contacts and leads.
+    Stores ``screened_companies`` and, under ``flow/``, people, contacts, emailed contacts and leads.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    sheet = _build_sheet(run, _source_contacts(run, screened(run)).contacts, _RAW_INPUTS)
-    return project(sheet.leads, "ord AS contact_no", *CONTACT_COLUMNS)
+    return project(_source_sheet(run, _read_raw(run)).leads, "ord AS contact_no", *CONTACT_COLUMNS)
 
 
 def contacts_to_ranked_leads(
@@ -123,8 +176,7 @@ def contacts_to_ranked_leads(
     reports ``rejected_emails``, ``unmatched_research`` and ``leads_by_tier``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    sheet = _build_sheet(run, run.table("contacts"), ["contacts"])
-    return _deliver(run, _score_sheet(run, sheet))
+    return _deliver(run, _score_sheet(run, _look_up_sheet(run, run.table("contacts"), ["contacts"])))
 
 
 def raw_to_ranked_leads(
@@ -132,22 +184,73 @@ def raw_to_ranked_leads(
 ) -> DataFrame:
     """Run everything: from raw companies, people and signals to the ranked lead list.
 
-    Writes what ``raw_to_lead_sheet`` and ``contacts_to_ranked_leads`` write, as well as
+    Writes what ``raw_to_lead_sheet`` and ``contacts_to_ranked_leads`` write, as well as ``company_master``,
     ``exports/all_contacts``, ``reports/funnel``, and the rejected companies and unreadable payloads
     under ``set_aside/``. Recency is measured from ``settings.as_of``.
     """
+    return _rank_raw(Run(spark, input_dir, output_dir, settings))
+
+
+def ranked_leads_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Bring the ranked list up to date with new arrivals, and say which accounts entered, left or changed.
+
+    Writes what ``raw_to_ranked_leads`` writes, redoing only the stages with new input, as well as
+    ``reports/changed_accounts`` and ``refresh/ranked_leads``, which the next refresh compares with. The
+    first one compares with the rows that arrived before ``since``, by default the start of the as-of month.
+    Signals follow from the present input alone, so the list is always that of a run from scratch.
+    """
+    run = Run(spark, input_dir, output_dir, settings)
+    old = run.warehouse.load("refresh/ranked_leads")
+    if old is None:
+        earlier = run.before(since or settings.month_start)
+        raw = _read_raw(earlier)
+        scored = _score_sheet(earlier, _source_sheet(earlier, raw), raw.items, remembers=False)
+        old = run.warehouse.save("refresh/ranked_leads", project(scoring.rank_primaries(scored, _TIES), *_RANKED))
+    new = _rank_raw(run, remembers=False)
+    changes = scoring.ranking_changes(old, new)
+    run.report("changed_accounts", changes.where("change <> 'unchanged'"))
+    run.warehouse.save("refresh/ranked_leads", new)
+    return changes
+
+
+def lead_fit_export(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    from_lookup: bool = False,
+) -> DataFrame:
+    """Deliver looked-up, scored contacts with their company's size range, revenue, rank and priority.
+
+    Writes ``exports/lead_sheet_with_fit`` and ``exports/all_contacts_with_fit``. With ``from_lookup``, it
+    starts from the contacts that ``email_enrichment`` stored instead of looking emails up again.
+    """
     run = Run(spark, input_dir, output_dir, settings)
-    raw = screened(run)
-    sourced, _, _ = run.together(
-        lambda: _source_contacts(run, raw),
-        lambda: run.stage("set_aside/companies", COMPANY_INPUTS, lambda: raw.where("reject_reason IS NOT NULL")),
-        lambda: set_aside_payloads(run, payloads.validate_payloads(run.table("provider_items"))),
+
+    def signalled_leads() -> DataFrame:
+        if from_lookup:
+            sheet = _build_sheet(run, *stored_lookup(run))
+        else:
+            sheet = _look_up_sheet(run, run.table("contacts"), ["contacts"])
+        return with_signals(run, sheet.leads, scope=SignalScope("flow/signals", sheet.basis))
+
+    leads, fit = run.together(
+        signalled_leads,
+        lambda: run.stage("flow/company_fit", COMPANY_INPUTS, lambda: companies.company_fit(survivors(run))),
     )
-    sheet = _build_sheet(run, sourced.contacts, _RAW_INPUTS)
-    scored = _score_sheet(run, sheet)
-    ranked, _, _ = run.together(
-        lambda: _deliver(run, scored),
-        lambda: export_all_contacts(run, scored),
-        lambda: run.report("funnel", funnel_of(run, raw, sourced.master, sourced.everyone, sheet.looked_up)),
+    scored = materialize(scoring.score_leads(lookup(leads, fit, ["domain"]), settings.weights))
+    ranked = scoring.rank_contacts(scoring.add_priority(scored))
+    sheet = project(scored, *LEAD_COLUMNS, *companies.FIT_COLUMNS)
+    run.together(
+        lambda: run.warehouse.export("lead_sheet_with_fit", sheet, FIT_SHEET_COLUMNS, bom=False),
+        lambda: run.warehouse.export("all_contacts_with_fit", ranked, FIT_UPLOAD_COLUMNS, bom=False),
     )
-    return ranked
+    return project(ranked, *_WITH_FIT)

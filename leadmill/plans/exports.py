@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import amend, number_rows, project, sort
+from leadmill.frames import number_rows, project, sort
 from leadmill.operators import recovery, reports, scoring
 from leadmill.plans.leads import stored_leads
 from leadmill.plans.run import Run
@@ -57,8 +57,7 @@ def scored_leads(run: Run) -> DataFrame:
 
 def export_consolidated(run: Run, scored: DataFrame, ties: Sequence[str] = scoring.FIRST_LISTED) -> DataFrame:
     """Write the ranked primary contacts and the count per tier, and return the exported rows."""
-    ranked = scoring.rank_companies(scored.where("is_primary_contact"), ties)
-    rows = project(amend(ranked, lead_score="priority_score"), *CONSOLIDATED_COLUMNS)
+    rows = project(scoring.rank_primaries(scored, ties), *CONSOLIDATED_COLUMNS)
     run.together(
         lambda: run.warehouse.export("consolidated", rows, CONSOLIDATED_COLUMNS, bom=True),
         lambda: run.report("leads_by_tier", reports.tier_summary(rows)),

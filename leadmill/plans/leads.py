@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from leadmill.frames import derive, project, union
 from leadmill.functions.titles import role_flags, seniority_label, seniority_rank
 from leadmill.functions.urls import company_key, person_key
-from leadmill.operators import emails, leads, reports
+from leadmill.operators import emails, leads, recovery, reports, signals
 from leadmill.plans.run import Run
+from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
 
 # Left empty in the uploaded lead sheet, for the signal and scoring steps to fill.
@@ -29,24 +30,48 @@ def fresh_accounts(run: Run) -> DataFrame:
     return leads.contact_accounts(run.table("contacts"))
 
 
-def _leads_label(run: Run) -> str:
+def _contacts_label(run: Run) -> str:
     return run.inputs.fingerprint(["contacts"], run.settings.titles)
 
 
+def leads_basis(run: Run) -> str:
+    """A label for the present contact file, followed by that of the lookup which ``leads`` started from."""
+    _, *lookup = (run.warehouse.label("leads") or "").split("-")
+    return "-".join([_contacts_label(run), *lookup])
+
+
+def _rebuilt_leads(run: Run) -> DataFrame:
+    """The ``fresh_leads`` with all that the table ``leads`` learned under an earlier contact file."""
+    fresh, stored = fresh_leads(run), run.warehouse.load("leads")
+    if stored is None:
+        return fresh
+    sources = ["recovery"] if leads_basis(run) == _contacts_label(run) else ["recovery", "index"]
+    rebuilt = recovery.carry_emails(materialize(fresh), stored, sources)
+    return signals.carry_signals(rebuilt, stored, run.settings.signals, run.settings.as_of)
+
+
 def current_leads(run: Run) -> DataFrame:
-    """The table ``leads`` with all that earlier jobs added, or ``fresh_leads`` if the contacts are new."""
-    stored = run.warehouse.load("leads", _leads_label(run))
-    return fresh_leads(run) if stored is None else stored
+    """The table ``leads`` with all that earlier jobs added, rebuilt if the contact file has changed."""
+    stored = run.warehouse.load("leads", leads_basis(run))
+    return _rebuilt_leads(run) if stored is None else stored
 
 
 def stored_leads(run: Run) -> DataFrame:
     """The ``current_leads``, stored first if need be, for jobs that read them many times."""
-    return run.warehouse.stage("leads", _leads_label(run), lambda: fresh_leads(run))
+    return run.warehouse.stage("leads", leads_basis(run), lambda: _rebuilt_leads(run))
 
 
 def update_leads(run: Run, rows: DataFrame) -> DataFrame:
     """Replace the table ``leads``."""
-    return run.warehouse.save("leads", rows, _leads_label(run))
+    return run.warehouse.save("leads", rows, leads_basis(run))
+
+
+def stored_lookup(run: Run) -> tuple[DataFrame, str]:
+    """The contacts as ``email_enrichment`` last stored them for this contact file, and a label for that write."""
+    contacts = run.warehouse.load("emailed_contacts", run.inputs.fingerprint(["contacts"]))
+    if contacts is None:
+        raise FileNotFoundError(f"Run email_enrichment on this contact file into {run.warehouse.folder.path} first.")
+    return contacts, run.inputs.fingerprint([], run.warehouse.paths("emailed_contacts"))
 
 
 def look_up(run: Run, contacts: DataFrame) -> DataFrame:
@@ -104,15 +129,24 @@ def employer_moves(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def lead_sheet(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    from_lookup: bool = False,
 ) -> DataFrame:
     """Start the shared lead table from the contact file, with one primary contact per company.
 
     Replaces ``leads``, which the signal, recovery and export jobs build on, and writes
-    ``exports/lead_sheet`` for upload.
+    ``exports/lead_sheet`` for upload. With ``from_lookup``, it starts from the contacts that
+    ``email_enrichment`` stored, so that looked-up emails count.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    sheet = project(update_leads(run, fresh_leads(run)), *leads.LEAD_COLUMNS)
+    contacts, *lookup = stored_lookup(run) if from_lookup else [run.table("contacts")]
+    basis = "-".join([_contacts_label(run), *lookup])
+    stored = run.warehouse.save("leads", leads.build_leads(contacts, settings.titles), basis)
+    sheet = project(stored, *leads.LEAD_COLUMNS)
     columns = [*leads.LEAD_COLUMNS[1:], *SHEET_PLACEHOLDERS]
     run.warehouse.export("lead_sheet", sheet, columns, bom=False)
     return sheet

@@ -40,16 +40,21 @@ def _feed(run: Run, searches: DataFrame) -> DataFrame:
     return people.flatten_searches(people.first_searches(searches), run.settings.titles)
 
 
-def _identified(run: Run, items: DataFrame) -> DataFrame:
-    fields = payloads.people_fields(payloads.validate_payloads(items))
-    return people.identify_items(fields, run.suffixes)
+def validated_items(run: Run) -> DataFrame:
+    """The provider items with their status; none if only the employee feed is there."""
+    _, items = run.inputs.any_of(*PEOPLE_INPUTS)
+    return payloads.validate_payloads(items)
 
 
-def _both_sources(run: Run) -> tuple[DataFrame, DataFrame]:
+def _identified(run: Run, validated: DataFrame) -> DataFrame:
+    return people.identify_items(payloads.people_fields(validated), run.suffixes)
+
+
+def _both_sources(run: Run, validated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The people of the feed and of the export, each without repeats; one source may be missing."""
     searches, items = run.inputs.any_of(*PEOPLE_INPUTS)
-    export = people.first_items(_identified(run, items))
-    return _feed(run, searches), project(export, *people.SHARED_COLUMNS)
+    export = _identified(run, payloads.validate_payloads(items) if validated is None else validated)
+    return _feed(run, searches), project(people.first_items(export), *people.SHARED_COLUMNS)
 
 
 def classified_people(run: Run, companies: DataFrame) -> DataFrame:
@@ -58,9 +63,11 @@ def classified_people(run: Run, companies: DataFrame) -> DataFrame:
     return people.classify_people(feed, people.at_companies(export, companies), run.settings.titles)
 
 
-def pool_and_people(run: Run, build_pool: Callable[[], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def pool_and_people(
+    run: Run, build_pool: Callable[[], DataFrame], validated: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """A pool and its ``classified_people``, computed once. The export is read while the pool is built."""
-    feed, export = _both_sources(run)
+    feed, export = _both_sources(run, validated)
     companies, items = run.together(build_pool, lambda: materialize(export))
     classified = people.classify_people(feed, people.at_companies(items, companies), run.settings.titles)
     return companies, materialize(classified)
@@ -118,12 +125,12 @@ def export_decision_makers(
     """
     run = Run(spark, input_dir, output_dir, settings)
     files = choose_files(spark, company_file, batch_files)
-    landed = run.table("provider_items")
+    landed = payloads.validate_payloads(run.table("provider_items"))
     firsts = people.first_items(_identified(run, landed))
     companies, items, _ = run.together(
         lambda: read_company_list(spark, files) if files else numbered_pool(run),
         lambda: run.warehouse.append_unseen("export_items", firsts, ["identity"]),
-        lambda: set_aside_payloads(run, payloads.validate_payloads(landed)),
+        lambda: set_aside_payloads(run, landed),
     )
     matched = people.export_decision_makers(items, companies, settings.titles)
     stored, _ = run.together(
@@ -137,7 +144,8 @@ def people_search_filter(spark: SparkSession, input_dir: str, settings: Settings
     """Select from bulk people data those whom the search asks for, by level, title and company."""
     run = Run(spark, input_dir, settings=settings)
     searches, items = run.inputs.any_of(*PEOPLE_INPUTS)
-    wanted = people.search_candidates(_feed(run, searches), _identified(run, items), pool(run), settings.search)
+    export = _identified(run, payloads.validate_payloads(items))
+    wanted = people.search_candidates(_feed(run, searches), export, pool(run), settings.search)
     return project(wanted, "source", "ord", "person_no", "domain", "full_name", "title")
 
 

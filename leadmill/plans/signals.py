@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from leadmill.frames import amend, project
 from leadmill.operators import hiring, payloads, posts, reports, research, signals
 from leadmill.operators.leads import accounts, post_targets, tenure_targets
 from leadmill.operators.signals import COMPANY_SIGNALS, HIRING, NEW_LEADER, POST, TECH_STACK, Signal
-from leadmill.plans.leads import current_leads, fresh_accounts, fresh_leads, stored_leads, update_leads
+from leadmill.plans.leads import current_leads, fresh_accounts, fresh_leads, leads_basis, stored_leads, update_leads
 from leadmill.plans.people import set_aside_payloads
 from leadmill.plans.run import Run
 from leadmill.runtime import materialize
@@ -27,13 +28,26 @@ FEED_HIRING_COLUMNS = ("job_count", "hiring_job_title", "hiring_date", "hiring_j
 _POST_HIT_COLUMNS = ("ord", "domain", "contact_name", "tier", "posted_day", "url", "snippet")
 
 
+class SignalScope(NamedTuple):
+    """The ``folder`` for a lead table's signals, and a label for what that table was made from.
+
+    ``items`` are the validated provider items, if they are stored already. A scope that ``remembers``
+    keeps a new-leader hit until the company has a newer one.
+    """
+
+    folder: str
+    basis: str
+    items: DataFrame | None = None
+    remembers: bool = True
+
+
 def _matched_adverts(run: Run, companies: DataFrame) -> DataFrame:
     recent = hiring.recent_adverts(run.table("job_postings"), run.settings.signals, run.settings.as_of)
     return hiring.match_adverts(recent, hiring.page_owners(companies))
 
 
-def _job_hits(run: Run) -> DataFrame:
-    return project(_matched_adverts(run, fresh_accounts(run)), *JOB_HIT_COLUMNS).distinct()
+def _job_hits(run: Run, companies: DataFrame) -> DataFrame:
+    return project(_matched_adverts(run, companies), *JOB_HIT_COLUMNS).distinct()
 
 
 def _newest_posts(run: Run) -> DataFrame:
@@ -47,8 +61,9 @@ def _post_hits(run: Run, leads: DataFrame) -> DataFrame:
     return project(hits, *_POST_HIT_COLUMNS)
 
 
-def _tenures(run: Run) -> DataFrame:
-    validated = payloads.validate_payloads(run.table("provider_items"))
+def _tenures(run: Run, validated: DataFrame | None = None) -> DataFrame:
+    if validated is None:
+        validated = payloads.validate_payloads(run.table("provider_items"))
     return payloads.role_tenure(validated, run.settings.titles, run.settings.as_of)
 
 
@@ -62,11 +77,13 @@ def _find_posts(run: Run, leads: DataFrame) -> DataFrame:
     return posts.best_posts(_post_hits(run, leads))
 
 
-def _find_new_leaders(run: Run, leads: DataFrame) -> DataFrame:
+def _find_new_leaders(run: Run, leads: DataFrame, scope: SignalScope) -> DataFrame:
     rules = run.settings.signals
     targets = tenure_targets(leads, run.settings.sites, run.settings.titles)
-    hits = signals.match_appointments(signals.recent_appointments(_tenures(run), rules), targets)
-    return signals.newest_appointments(hits, rules)
+    recent = signals.recent_appointments(_tenures(run, scope.items), rules)
+    hits = signals.newest_appointments(signals.match_appointments(recent, targets), rules)
+    earlier = run.warehouse.load(f"{scope.folder}/{NEW_LEADER.name}") if scope.remembers else None
+    return hits if earlier is None else signals.accumulate_hits(earlier, hits)
 
 
 def _find_tech_stacks(run: Run, companies: DataFrame) -> DataFrame:
@@ -74,16 +91,14 @@ def _find_tech_stacks(run: Run, companies: DataFrame) -> DataFrame:
 
 
 def with_signals(
-    run: Run,
-    leads: DataFrame,
-    refresh: Sequence[str] = SIGNAL_NAMES,
-    lead_inputs: Sequence[str] = ("contacts",),
+    run: Run, leads: DataFrame, refresh: Sequence[str] = SIGNAL_NAMES, scope: SignalScope | None = None
 ) -> DataFrame:
-    """Stored leads, made from ``lead_inputs``, with the named signals and any that they still lack.
+    """Stored leads with the named signals and any that they still lack; without a scope, the shared table's.
 
-    Each company signal is a stage ``signals/<name>``. They are built side by side, and only those
+    Each company signal is a stage in the scope's folder. They are built side by side, and only those
     whose own inputs changed since the last run.
     """
+    scope = scope or SignalScope("signals", leads_basis(run))
     if unknown := set(refresh) - set(SIGNAL_NAMES):
         raise ValueError(f"Unknown signals: {', '.join(sorted(unknown))}")
 
@@ -91,13 +106,13 @@ def with_signals(
     finders = {
         HIRING: (["job_postings", "web_research"], lambda: _find_hiring(run, accounts(leads))),
         POST: (["profile_posts"], lambda: _find_posts(run, leads)),
-        NEW_LEADER: (["provider_items"], lambda: _find_new_leaders(run, leads)),
+        NEW_LEADER: (["provider_items"], lambda: _find_new_leaders(run, leads, scope)),
         TECH_STACK: (["web_research"], lambda: _find_tech_stacks(run, accounts(leads))),
     }
 
     def stage(signal: Signal) -> DataFrame:
         reads, find = finders[signal]
-        return run.stage(f"signals/{signal.name}", [*lead_inputs, *reads], find)
+        return run.stage(f"{scope.folder}/{signal.name}", reads, find, scope.basis, scope.remembers)
 
     present = set(leads.columns)
     wanted = [signal for signal in COMPANY_SIGNALS if signal.name in refresh or signal.flag not in present]
@@ -121,7 +136,8 @@ def _report_unmatched(run: Run, companies: DataFrame, name: str, *kinds: str) ->
 
 def job_hits(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tie recent outbound-sales job adverts to lead companies by company page, never by name."""
-    return _job_hits(Run(spark, input_dir, settings=settings))
+    run = Run(spark, input_dir, settings=settings)
+    return _job_hits(run, fresh_accounts(run))
 
 
 def recent_posts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -149,8 +165,8 @@ def hiring_feed_signal(
     Updates ``leads`` and writes all matched adverts as ``job_hits``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = current_leads(run)
-    adverts = run.warehouse.save("job_hits", _job_hits(run))
+    leads = stored_leads(run)
+    adverts = run.warehouse.save("job_hits", _job_hits(run, accounts(leads)))
     result = _apply(run, leads, HIRING, hiring.best_adverts(adverts, settings.signals), "hiring_feed")
     result = amend(result, job_count="coalesce(job_count, 0)")
     return project(result, "domain", HIRING.flag, *FEED_HIRING_COLUMNS)
@@ -164,7 +180,8 @@ def hiring_signal_merge(
     Updates ``leads`` and writes ``reports/unmatched_hiring_research``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads, companies = current_leads(run), materialize(fresh_accounts(run))
+    leads = stored_leads(run)
+    companies = accounts(leads)
     result, _ = run.together(
         lambda: _apply(run, leads, HIRING, _find_hiring(run, companies), HIRING.name),
         lambda: _report_unmatched(run, companies, "unmatched_hiring_research", "hiring", "keep"),
@@ -180,7 +197,7 @@ def post_signal(
     Updates ``leads`` and writes all matched posts as ``post_hits``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = current_leads(run)
+    leads = stored_leads(run)
     hits = run.warehouse.save("post_hits", _post_hits(run, leads))
     result = _apply(run, leads, POST, posts.best_posts(hits), POST.name)
     return project(result, "domain", *POST.columns)
@@ -191,17 +208,16 @@ def new_leader_signal(
 ) -> DataFrame:
     """Mark the companies that appointed a sales leader within the last twelve months.
 
-    Updates ``leads``. Providers miss profiles at random, so a hit from an earlier run of this job
-    stays until the company has a new one. Unreadable items go to ``set_aside/payloads``.
+    Updates ``leads``. Providers miss profiles at random, so a hit that any job has stored in
+    ``signals/new_leader`` stays until the company has a new one. Unreadable items go to ``set_aside/payloads``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads = current_leads(run)
-    hits = _find_new_leaders(run, leads)
-    if (earlier := run.warehouse.load("signals/new_leader_so_far")) is not None:
-        hits = signals.accumulate_hits(earlier, hits)
+    leads, items = run.together(
+        lambda: stored_leads(run), lambda: materialize(payloads.validate_payloads(run.table("provider_items")))
+    )
+    hits = _find_new_leaders(run, leads, SignalScope("signals", leads_basis(run), items))
     result, _ = run.together(
-        lambda: _apply(run, leads, NEW_LEADER, hits, "new_leader_so_far"),
-        lambda: set_aside_payloads(run, payloads.validate_payloads(run.table("provider_items"))),
+        lambda: _apply(run, leads, NEW_LEADER, hits, NEW_LEADER.name), lambda: set_aside_payloads(run, items)
     )
     return project(result, "domain", *NEW_LEADER.columns, "months")
 
@@ -214,7 +230,8 @@ def tech_stack_signal(
     Updates ``leads`` and writes ``reports/unmatched_tool_research``.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    leads, companies = current_leads(run), materialize(fresh_accounts(run))
+    leads = stored_leads(run)
+    companies = accounts(leads)
     result, _ = run.together(
         lambda: _apply(run, leads, TECH_STACK, _find_tech_stacks(run, companies), TECH_STACK.name),
         lambda: _report_unmatched(run, companies, "unmatched_tool_research", "tools"),

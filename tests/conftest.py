@@ -9,6 +9,7 @@ import pytest
 
 from leadmill import local_session
 from leadmill.operators.domains import SuffixList
+from leadmill.sources.warehouse import Warehouse
 from tests.support import SUFFIX_RULES, frame
 
 
@@ -21,6 +22,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -34,6 +37,16 @@ def suffixes(spark) -> SuffixList:
     return SuffixList(frame(spark, "suffix_rules", SUFFIX_RULES))
 
 
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def warehouse(spark, output):
+    return Warehouse(spark, output)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for one test."""

@@ -11,7 +11,7 @@ from leadmill.catalog import JOBS
 from leadmill.plans import sql
 from tests import brute_force
 from tests.awkward import damage
-from tests.support import bag, database, input_folder, read_tables
+from tests.support import bag, database, input_folder, read_tables, sql_rows
 
 INEXACT = {
     "approx_feed_reach", "approx_feed_delay", "qualification_propensity", "email_findability",
@@ -25,7 +25,7 @@ ON_EMPTY = """
     raw_to_ranked_leads captures_to_company_master company_crosstab company_drop_ledger field_coverage
     qualification_summary email_coverage signal_summary score_summary lead_funnel
     directory_quota_sample company_identity_clusters domain_alias_closure hiring_signal_backfill
-    registry_csv_round_trip""".split()
+    registry_csv_round_trip landed_answer_ingest""".split()
 
 CASES = [
     *(("sample", name) for name in EXACT),
@@ -57,22 +57,44 @@ def results(spark, folders, request):
     pool.shutdown(cancel_futures=True)
 
 
-def captured_master(folder, scratch):
-    """The master by SQL, over raw tables that brute force extracted from the pages."""
-    tables = brute_force.Tables(folder)
+def master_by_sql(folder, scratch, registry, agencies):
+    """The master by SQL over rows from brute force, in their given order and with the agencies enriched."""
 
     def renumbered(rows):
         return [row | {"ord": number} for number, row in enumerate(rows)]
 
-    listed = renumbered(brute_force.directory_listing_ingest(tables))
-    unenriched = input_folder(scratch / "a", directory_raw=listed, site_captures=tables.rows("site_captures"))
+    tables = read_tables(folder)
+    unenriched = input_folder(scratch / "a", directory_raw=renumbered(agencies), site_captures=tables["site_captures"])
     extracted = input_folder(
         scratch / "b",
-        suffix_rules=read_tables(folder)["suffix_rules"],
-        registry_raw=renumbered(brute_force.registry_grid_ingest(tables)),
+        suffix_rules=tables["suffix_rules"],
+        registry_raw=renumbered(registry),
         directory_raw=brute_force.directory_profile_enrich(brute_force.Tables(unenriched)),
     )
-    return database(extracted).sql(sql.statement("company_master"))
+    master = database(extracted).sql(sql.statement("company_master"))
+    pooled = {row[0] for row in sql_rows(extracted, "complete_profile_companies")}
+    for values in master.fetchall():
+        row = dict(zip(master.columns, values, strict=True))
+        survivor = (registry if row["source"] == "registry" else agencies)[row["ord"]]
+        yield row | {"ord": survivor["ord"], "origin": survivor.get("origin"), "in_pool": row["domain"] in pooled}
+
+
+def captured_sources(tables):
+    return brute_force.registry_grid_ingest(tables), brute_force.directory_listing_ingest(tables)
+
+
+def all_sources(tables):
+    def marked(**origins):
+        return [row | {"origin": origin} for origin, rows in origins.items() for row in rows]
+
+    registry = marked(raw=tables.rows("registry_raw"), export=brute_force.registry_export_import(tables))
+    known = {row["source_url"] for row in registry}
+    grids = [row for row in brute_force.registry_grid_ingest(tables) if row["record_key"] not in known]
+    taken = [row for row in brute_force.directory_top_up(tables) if row["taken"]]
+    return registry + marked(grid=grids), marked(raw=tables.rows("directory_raw"), top_up=taken)
+
+
+MASTER_SOURCES = {"captures_to_company_master": captured_sources, "all_sources_company_master": all_sources}
 
 
 def expected_rows(name, folder, columns, scratch):
@@ -80,9 +102,11 @@ def expected_rows(name, folder, columns, scratch):
         relation = database(folder).sql(sql.statement(name))
         assert relation.columns == columns
         return relation.fetchall()
-    if name == "captures_to_company_master":
-        return captured_master(folder, scratch).select(*columns).fetchall()
-    rows = getattr(brute_force, name)(brute_force.Tables(folder))
+    tables = brute_force.Tables(folder)
+    if name in MASTER_SOURCES:
+        rows = master_by_sql(folder, scratch, *MASTER_SOURCES[name](tables))
+    else:
+        rows = getattr(brute_force, name)(tables)
     return [tuple(row[column] for column in columns) for row in rows]
 
 

@@ -12,7 +12,6 @@ from leadmill.functions.csv_text import BOM
 from leadmill.operators import recovery as recovery_steps
 from leadmill.plans import companies, end_to_end, exports, leads, people, recovery, signals
 from leadmill.settings import DEFAULTS, IdealCustomer
-from leadmill.sources.warehouse import Warehouse
 from tests.support import bag, csv_rows, deliver, input_folder, listed, sql_rows
 
 # A made-up sales leader.
@@ -25,16 +24,6 @@ LEADER = {
 }
 
 
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "out")
-
-
-@pytest.fixture
-def warehouse(spark, output):
-    return Warehouse(spark, output)
-
-
 def exported(warehouse, name):
     (path,) = warehouse.paths(f"exports/{name}")
     return csv_rows(path)
@@ -47,7 +36,7 @@ def test_a_stopped_flow_resumes_without_redoing_finished_stages(spark, tiny, out
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(recovery_steps, "upsert_contacts", stop)
         end_to_end.raw_to_ranked_leads(spark, tiny, output)
-    stages = ("company_master", "flow/people", "flow/emailed_contacts", "signals/post", "flow/leads_with_signals")
+    stages = ("company_master", "flow/people", "flow/emailed_contacts", "flow/signals/post", "flow/leads_with_signals")
     finished = [warehouse.paths(stage) for stage in stages]
 
     ranked = end_to_end.raw_to_ranked_leads(spark, tiny, output)
