@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame
 
 from leadmill.frames import aggregate, derive, first_per_key, lookup, project, top_per_key, union
 from leadmill.llm.arrays import mix, slices
-from leadmill.llm.rows import KEY, NULL_ID, TEXT_BYTES, Carried, keyed
+from leadmill.llm.rows import KEY, NULL_ID, TEXT_BYTES, Carried, by_key, keyed
 from leadmill.llm.scratch import Scratch, stored
 from leadmill.llm.superminhash import band_hashes, hashed_shingles, shingles, signatures
-from leadmill.llm.tasks import map_rows
+from leadmill.llm.tasks import in_groups, map_rows
 from leadmill.operators.identity import connected_components
+from leadmill.runtime import concurrently
 
 _SLICE_BYTES = 512 << 10
 # So many members of a crowded neighbourhood show which shingles are common there. This only orders
@@ -60,9 +61,9 @@ class Similarity:
         shared = len(one & other)
         return 100 * shared >= self.percent * (len(one) + len(other) - shared)
 
-    def blocks_needed(self) -> str:
-        """The SQL aggregate that says how many blocks some documents, each of a ``size``, fill."""
-        return f"ceil(greatest(sum(size) / {self.block_shingles}, count(*) / {self.block_documents}))"
+    def blocks_for(self, documents: str, shingles: str) -> str:
+        """SQL for the number of blocks that so many documents, with so many shingles in all, fill."""
+        return f"ceil(greatest(({documents}) / {self.block_documents}, ({shingles}) / {self.block_shingles}))"
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -133,19 +134,18 @@ def _neighbourhoods(documents: DataFrame, similarity: Similarity, most_shared: s
     return project(placed.where("smallest <= partner_limit AND size <= loosest"), "pivot", *KEY, "size")
 
 
-def _in_blocks(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Store the members of neighbourhoods of two or more, each with its neighbourhood's number of ``blocks``."""
-    members = scratch.store(project(members, "pivot", *KEY, "size").distinct())
-    sizes = aggregate(members, ["pivot"], blocks=similarity.blocks_needed(), members="count(*)")
-    return scratch.store(lookup(members, sizes.where("members > 1").drop("members"), ["pivot"], "inner"))
+def _crowded(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The neighbourhoods that need several ``blocks``."""
+    sizes = aggregate(members, ["pivot"], blocks=similarity.blocks_for("count(*)", "sum(size)"))
+    return sizes.where("blocks > 1")
 
 
-def _regrouped(crowded: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Replace crowded neighbourhoods with those of the prefix filter."""
-    sample = top_per_key(crowded, ["pivot"], ["xxhash64(_id, pivot)", *KEY], _ORDERING_SAMPLE, "place")
-    sample = aggregate(lookup(sample, texts, KEY, "inner"), ["pivot"], texts="collect_list(data)")
+def _regrouped(crowd: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Put the members of crowded neighbourhoods into those of the prefix filter."""
+    sample = top_per_key(crowd, ["pivot"], ["xxhash64(_id, pivot)", *KEY], _ORDERING_SAMPLE, "place")
+    sample = aggregate(by_key(texts, sample, "inner"), ["pivot"], texts="collect_list(data)")
     common = map_rows(sample, partial(_common_shingles, similarity=similarity), "pivot long, common binary")
-    prefixes = lookup(lookup(crowded, texts, KEY, "inner"), common, ["pivot"], "inner").mapInArrow(
+    prefixes = lookup(by_key(texts, crowd, "inner"), scratch.store(common), ["pivot"], "inner").mapInArrow(
         partial(_prefixes, similarity=similarity), "_id long, _variant long, size long, buckets array<long>"
     )
     return _neighbourhoods(scratch.store(prefixes), similarity, most_shared="size - place")
@@ -153,29 +153,26 @@ def _regrouped(crowded: DataFrame, texts: DataFrame, similarity: Similarity, scr
 
 def _verified(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the ``component`` labels of similar members that share a ``block``."""
-    members = project(lookup(members, texts, KEY, "inner"), "block", "component", "data")
-    members = members.repartition("block").sortWithinPartitions("block", "component")
+    members = project(by_key(texts, members, "inner"), "block", "component", "data")
+    members = in_groups(members, ["block"], ["component"])
     return map_rows(members, partial(_spanning_links, similarity=similarity), "high long, low long")
 
 
-def _stray_blocks(families: DataFrame, roots: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Blocks in which the members outside a neighbourhood's main component meet all of its members."""
-    families = lookup(families, project(roots, "root", _id="node"), ["_id"])
-    families = scratch.store(derive(families, component="coalesce(root, _id)"))
-    counts = aggregate(families, ["pivot", "component"], members="count(*)")
-    main = first_per_key(counts, ["pivot"], ["members DESC", "component"])
-    strays = scratch.store(lookup(families, main, ["pivot", "component"], "left_anti"))
-    grid = aggregate(strays, ["pivot"], stray_blocks=similarity.blocks_needed())
-
-    def spread(members: DataFrame, own: str, other: str, block: str) -> DataFrame:
-        members = derive(lookup(members, grid, ["pivot"], "inner"), other=f"explode(sequence(0, {other} - 1))")
-        members = derive(members, own=f"pmod(xxhash64(_id, _variant), {own})")
-        return project(members, *KEY, "component", block=block)
+def _stray_blocks(families: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Blocks in which the members outside a neighbourhood's main ``component`` meet all of its members."""
+    components = aggregate(families, ["pivot", "component"], members="count(*)", size="sum(size)")
+    totals = aggregate(
+        components, ["pivot"], main="max(struct(members, size, component))", everyone="sum(members)", total="sum(size)"
+    )
+    stray_blocks = similarity.blocks_for("everyone - main.members", "total - main.size")
+    grid = project(totals, "pivot", main_component="main.component", stray_blocks=stray_blocks)
+    families = lookup(families, scratch.store(grid.where("stray_blocks > 0")), ["pivot"], "inner")
 
-    return union([
-        spread(strays, "stray_blocks", "blocks", "xxhash64(pivot, own, other)"),
-        spread(families, "blocks", "stray_blocks", "xxhash64(pivot, other, own)"),
-    ])
+    draw = "xxhash64(_id, _variant)"
+    as_member = f"transform(sequence(0, stray_blocks - 1), other -> xxhash64(pivot, other, pmod({draw}, blocks)))"
+    as_stray = f"transform(sequence(0, blocks - 1), other -> xxhash64(pivot, pmod({draw}, stray_blocks), other))"
+    blocks = f"array_union({as_member}, if(component = main_component, array(), {as_stray}))"
+    return project(families, *KEY, "component", block=f"explode({blocks})")
 
 
 def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -183,19 +180,27 @@ def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
     firsts = aggregate(sketches, ["digest"], low="min(_id)", latest="max(_id)").where("low < latest")
     copies = project(lookup(sketches, firsts, ["digest"], "inner").where("_id > low"), "low", high="_id")
     different = first_per_key(sketches, ["digest"], KEY)
-    members = _in_blocks(_neighbourhoods(different, similarity, most_shared="size"), similarity, scratch)
-    texts = scratch.store(lookup(texts, project(members, *KEY), KEY, "left_semi").distinct())
+    members = scratch.store(_neighbourhoods(different, similarity, most_shared="size").distinct())
+    texts, crowded = concurrently(
+        texts.sparkSession,
+        partial(scratch.store, by_key(texts, project(members, *KEY), "left_semi").distinct()),
+        partial(scratch.store, _crowded(members, similarity)),
+    )
 
-    if not (crowded := members.where("blocks > 1")).isEmpty():
-        regrouped = _regrouped(crowded, texts, similarity, scratch)
-        members = _in_blocks(union([members.where("blocks = 1"), regrouped]), similarity, scratch)
-    block = "xxhash64(pivot, pmod(xxhash64(_id, _variant, pivot), blocks))"
+    if not crowded.isEmpty():
+        regrouped = _regrouped(lookup(members, crowded, ["pivot"], "left_semi"), texts, similarity, scratch)
+        members = scratch.store(union([lookup(members, crowded, ["pivot"], "left_anti"), regrouped]).distinct())
+        crowded = scratch.store(_crowded(members, similarity))
+    members = lookup(members, crowded, ["pivot"])
+    block = "xxhash64(pivot, pmod(xxhash64(_id, _variant, pivot), coalesce(blocks, 1)))"
     links = _verified(derive(members, block=block, component="_id"), texts, similarity)
     roots = connected_components(union([links, copies]).distinct())
-
-    if (families := members.where("blocks > 1")).isEmpty():
+    if crowded.isEmpty():
         return roots
-    links = scratch.store(_verified(_stray_blocks(families, roots, similarity, scratch), texts, similarity))
+
+    families = lookup(members.where("blocks > 1"), project(roots, "root", _id="node"), ["_id"])
+    families = scratch.store(derive(families, component="coalesce(root, _id)"))
+    links = scratch.store(_verified(_stray_blocks(families, similarity, scratch), texts, similarity))
     return roots if links.isEmpty() else connected_components(union([links, project(roots, high="node", low="root")]))
 
 
@@ -222,5 +227,5 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
         sizes = project(sketches, *KEY, "size").distinct()
         found = stored(lookup(sizes, project(roots, "root", _id="node"), ["_id"]))
     return table.result(
-        lookup(rows, found, KEY), n_shingles="size", component_id="coalesce(root, doc_id)", kept="root IS NULL"
+        by_key(rows, found), n_shingles="size", component_id="coalesce(root, doc_id)", kept="root IS NULL"
     )

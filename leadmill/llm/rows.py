@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from leadmill.frames import derive, project
+from leadmill.frames import derive, lookup, project
 
 # A null id counts as larger than every other.
 NULL_ID = 2**63 - 1
@@ -29,3 +29,11 @@ class Carried:
 def keyed(documents: DataFrame) -> DataFrame:
     """Add the ``KEY`` columns, which are never null."""
     return derive(documents, _id=f"coalesce(bigint(doc_id), {NULL_ID})", _variant="xxhash64(text)")
+
+
+def by_key(texts: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join texts to a narrower table by ``KEY``, without sorting them.
+
+    That table grows with the corpus, so it is not broadcast even while it happens to be small.
+    """
+    return lookup(texts, facts.hint("shuffle_hash"), KEY, how)

@@ -12,10 +12,10 @@ from leadmill.llm.arrays import GOLDEN_GAMMA, flat_bytes, mix, word_hashes
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
+def shingles(text: bytes, width: int) -> set[bytes]:
     """The runs of ``width`` words, with A-Z lower-cased; fewer words make one shingle, and none make none."""
     words = text.lower().split()
-    return set(zip(*(words[skip:] for skip in range(min(width, len(words))))))
+    return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(width, len(words)))))))
 
 
 def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
