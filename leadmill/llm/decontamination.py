@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadmill.frames import aggregate, derive, lookup, project
 from leadmill.functions.sql import case, is_in, literal, literals, struct
 from leadmill.llm.expressions import let
-from leadmill.llm.rows import KEY, Carried, keyed
+from leadmill.llm.rows import KEY, Carried, by_key, keyed
 from leadmill.llm.scratch import Scratch, stored
 
 _TOKEN = literal(r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]")
@@ -170,7 +170,7 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
         )
         leaks = stored(leaks)
     return table.result(
-        lookup(rows, leaks, KEY),
+        by_key(rows, leaks),
         contaminated="tokens IS NOT NULL",
         item_ids="coalesce(items, array())",
         matched_tokens="coalesce(tokens, 0L)",

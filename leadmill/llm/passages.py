@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leadmill.frames import aggregate, derive, lookup, project, union
 from leadmill.llm.arrays import flat_bytes, rows_of, slices, word_hashes
 from leadmill.llm.minimizers import Pieces, cut_pieces, widest_piece
-from leadmill.llm.rows import KEY, TEXT_BYTES
+from leadmill.llm.rows import KEY, TEXT_BYTES, by_key
 from leadmill.llm.scratch import Scratch, stored
 
 # The most bytes of different passages that a group may hold before it is split.
@@ -114,13 +114,13 @@ def shared_passages(
         KEY,
         pieces="sort_array(collect_set(struct(start, windows, echo, home)))",
     )
-    texts = lookup(texts, scratch.store(wanted), KEY, "inner")
+    texts = by_key(texts, scratch.store(wanted), "inner")
     passages, settled = scratch.store(texts.mapInArrow(partial(_join_pieces, **window), _PASSAGES)), []
 
     for width in sorted({widest, isqrt(widest), 1}, reverse=True):
         different = project(passages, "group", content="xxhash64(data)", size="length(data)").distinct()
         crowded = aggregate(different, ["group"], size="sum(size)").where(f"size > {group_bytes}")
-        crowded = scratch.store(project(crowded, "group").hint("rebalance"))
+        crowded = scratch.store(project(crowded, "group"))
         if crowded.isEmpty():
             break
         settled.append(lookup(passages, crowded, ["group"], "left_anti"))
@@ -161,7 +161,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
     spans = aggregate(spans, KEY, spans="collect_set(struct(start, end))")
     spans = stored(project(spans, *KEY, _starts="sort_array(spans.start)", _ends="sort_array(spans.end)"))
     return derive(
-        lookup(documents, spans, KEY).withColumn("_cut", cut(F.expr(TEXT_BYTES), "_starts", "_ends")),
+        by_key(documents, spans).withColumn("_cut", cut(F.expr(TEXT_BYTES), "_starts", "_ends")),
         _size="_cut.size",
         _removed="_cut.removed",
         _runs="_cut.runs",

@@ -125,7 +125,7 @@ def remove_earlier_passages(
         is_busy = is_in("group", _busiest_shards(shards, broadcast_bytes))
         is_quiet = f"NOT {is_busy}"
         lanes = project(shards.where(is_quiet), "group", lanes=f"ceil(traffic / {lane_bytes})")
-        lanes = scratch.store(lanes.where("lanes > 1").hint("rebalance"))
+        lanes = scratch.store(lanes.where("lanes > 1"))
         spans = union([
             _match_by_broadcast(passages.where(is_busy), reference.where(is_busy), min_words),
             _match_in_lanes(passages.where(is_quiet), reference.where(is_quiet), lanes, min_words),

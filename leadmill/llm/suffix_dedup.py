@@ -16,7 +16,7 @@ from leadmill.llm.passages import BYTES, GROUP_BYTES, cut_spans, shared_passages
 from leadmill.llm.rows import KEY, Carried, keyed
 from leadmill.llm.scratch import Scratch
 from leadmill.llm.suffix_sort import suffix_ranks
-from leadmill.llm.tasks import map_rows
+from leadmill.llm.tasks import in_groups, map_rows
 
 _DIGEST = "unhex(sha2(data, 256))"
 _SORTED_AT_ONCE_BYTES = 128 << 10
@@ -74,9 +74,8 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200, group_byte
     with Scratch(documents.sparkSession) as scratch:
         passages = shared_passages(rows, BYTES, min_bytes, scratch, within_documents=True, group_bytes=group_bytes)
         different = aggregate(passages, ["group", "data"], copied="count(*) + sum(echo) > 1")
-        grouped = different.repartition("group").sortWithinPartitions("group")
         runs = map_rows(
-            project(grouped, "group", f"{_DIGEST} AS digest", "data", "copied"),
+            project(in_groups(different, ["group"]), "group", f"{_DIGEST} AS digest", "data", "copied"),
             partial(_sort_groups, length=min_bytes),
             "digest binary, run_start long, run_end long",
         )
