@@ -71,7 +71,7 @@ def _fill_shards(batches: Iterator[pa.RecordBatch], encoder: Broadcast, shard_to
         return Shard(pa.concat_arrays(doc_ids), offsets, WaveletMatrix.of(np.concatenate(ids)))
 
     waiting, tokens = [], 0
-    for batch in slices(batches, min(ENCODED_AT_ONCE_BYTES, shard_tokens)):
+    for batch in slices(batches, min(ENCODED_AT_ONCE_BYTES, 2 * shard_tokens)):
         ids, offsets = encoder.value.encode(batch["data"])
         waiting.append((batch["doc_id"], np.diff(offsets), ids))
         tokens += len(ids)

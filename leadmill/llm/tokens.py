@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import struct
+from collections.abc import Sequence
 from itertools import batched
 from pathlib import Path
 from string import ascii_letters
@@ -18,19 +18,22 @@ from leadmill.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
-ENCODED_AT_ONCE_BYTES = 1 << 20
+ENCODED_AT_ONCE_BYTES = 3 << 20
 
 _REMEMBERED_WORDS = 650_000
 _REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 64
-_PROBE = "It's one of the  12,345.6 naïve tests, isn't it ? \n\n Yes.\tIn New York, U.S.A.\nCafé!".encode()
+_WORDS_PER_CALL = 32
+_PROBE = "It's one of the  12,345.6 naïve tests, isn't it ? \n\n Yes.\tIn New York, U.S.A.\nCafé!"
+_SPACES = " \n"
+_SEPARATOR = " ~"
+_NO_ID = np.uint32(0xFFFFFFFF)
 
 
 def _byte_class(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-_IS_SPACE = _byte_class(b" \n")
+_IS_SPACE = _byte_class(_SPACES.encode())
 _IS_STOP = _byte_class(b".,;:!?")
 _IS_LETTER = _byte_class(ascii_letters.encode())
 # In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
@@ -58,6 +61,7 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         self._definition, self._end_id = definition, end_id
         self._tokenizer: Tokenizer | None = None
+        self._separator_ids = np.empty(0, TOKEN_ID)
         self._by_word = True
         self._known: dict[bytes, bytes] = {}
 
@@ -67,17 +71,32 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self.encode(pa.array([_PROBE]))[0][:-1].tobytes() == self._packed_ids([_PROBE])[0]
+        self._separator_ids = self._ids(_SEPARATOR)
+        self._by_word = np.array_equal(self.encode(pa.array([_PROBE.encode()]))[0][:-1], self._ids(_PROBE))
+        self._known.clear()
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
+
+    def _together(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of each word, from one call if a separator token between them tells them apart."""
+        if self._by_word and len(words) > 1 and len(self._separator_ids) == 1:
+            ids = self._ids(_SEPARATOR.join(words))
+            ids[ids == self._separator_ids] = _NO_ID
+            if len(parts := ids.tobytes().split(_NO_ID.tobytes())) == len(words):
+                return parts
+        return [self._ids(word).tobytes() for word in words]
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        known, encode = self._known, self._tokenizer.encode_batch_fast
-        packed = list(map(known.get, words))
-        for places in batched([at for at, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
-            texts = [words[at].decode(errors="replace") for at in places]
-            for at, encoding in zip(places, encode(texts, add_special_tokens=False), strict=True):
-                packed[at] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            if len(known) < _REMEMBERED_WORDS:
-                known.update((words[at], packed[at]) for at in places if len(words[at]) <= _REMEMBERED_WORD_BYTES)
+        packed = list(map(self._known.get, words))
+        new = {at: words[at].decode(errors="replace") for at, ids in enumerate(packed) if ids is None}
+        joinable = [at for at, word in new.items() if word[0] in _SPACES and not word[-1].isspace()]
+        for places in [*batched(joinable, _WORDS_PER_CALL), *batched(new.keys() - joinable, 1)]:
+            for at, ids in zip(places, self._together([new[at] for at in places]), strict=True):
+                packed[at] = ids
+        if len(self._known) < _REMEMBERED_WORDS:
+            self._known |= {words[at]: packed[at] for at in new if len(words[at]) <= _REMEMBERED_WORD_BYTES}
         return packed
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,10 +108,10 @@ class Encoder:
         words = binary_column(data, cuts).dictionary_encode()
         packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
 
-        bounds = offsets_of(np.fromiter(map(len, packed), np.int64)) // TOKEN_ID.itemsize
-        numbers = words.indices.to_numpy()
+        pool, bounds = flat_bytes(pa.array(packed, pa.large_binary()))
+        numbers, bounds = words.indices.to_numpy(), bounds // TOKEN_ID.itemsize
         sizes = np.diff(bounds)[numbers]
-        ids = np.frombuffer(b"".join(packed), TOKEN_ID)[ranges(bounds[numbers], sizes)]
+        ids = pool.view(TOKEN_ID)[ranges(bounds[numbers], sizes)]
         offsets = offsets_of(sizes)[np.searchsorted(cuts, offsets)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
