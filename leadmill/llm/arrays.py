@@ -17,7 +17,7 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 256
 
 
 def mix(values: np.ndarray) -> np.ndarray:

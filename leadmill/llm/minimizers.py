@@ -15,6 +15,7 @@ import numpy as np
 from leadmill.llm.arrays import GOLDEN_GAMMA, eight_byte_view, mix
 
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 class Pieces(NamedTuple):
@@ -56,7 +57,10 @@ def cut_pieces(symbols: np.ndarray, offsets: np.ndarray, length: int, width: int
     def covering(size: int) -> list[int]:
         return [*range(0, size - gram, gram), size - gram]
 
-    core_starts = _core_starts(grams, length - gram + 1, width)
+    core_starts = np.concatenate([
+        start + _core_starts(grams[start : start + _WINDOWS_AT_ONCE + length - gram], length - gram + 1, width)
+        for start in range(0, len(symbols) - length + 1, _WINDOWS_AT_ONCE)
+    ])
     limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     moves = np.flatnonzero(core_starts[1:] != core_starts[:-1]) + 1
     cuts = np.sort(np.concatenate((moves, offsets[:-1], limits)))

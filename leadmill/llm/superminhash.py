@@ -50,20 +50,25 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
     untaken = np.uint64(size << 32)
     values = np.full((len(sets), size), untaken)
-    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(elements))
-    shuffle_starts = np.arange(len(elements)) * size
+    shuffles = shuffle_starts = None
     for rank in range(size):
         elements = elements + GOLDEN_GAMMA
         draws = mix(elements)
-        picks = shuffle_starts + rank + ((draws >> 32) * np.uint64(size - rank) >> 32).view(np.int64)
-        slots = shuffles[picks]
-        shuffles[picks] = shuffles[shuffle_starts + rank]
+        picks = rank + ((draws >> 32) * np.uint64(size - rank) >> 32).view(np.int64)
+        slots = shuffles[shuffle_starts + picks] if rank else picks
         np.minimum.at(values.reshape(-1), owners * size + slots, np.uint64(rank << 32) | draws & _LOW_HALF)
 
         going = np.flatnonzero((values == untaken).any(axis=1)[owners])
         if not len(going):
             break
-        elements, owners, shuffle_starts = elements[going], owners[going], shuffle_starts[going]
+        elements, owners, picks = elements[going], owners[going], picks[going]
+        if rank:
+            shuffle_starts = shuffle_starts[going]
+        else:
+            # Only small sets get this far, so only their elements need to remember a shuffle.
+            shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(going))
+            shuffle_starts = np.arange(len(going)) * size
+        shuffles[shuffle_starts + picks] = shuffles[shuffle_starts + rank]
     return values
 
 
