@@ -69,6 +69,7 @@ class Block(NamedTuple):
 
     text: str
     role: int
+    is_title: bool
 
 
 class Subtree(NamedTuple):
@@ -94,6 +95,10 @@ class _Element:
     content: list[str] = field(default_factory=list)
 
 
+def _size(texts: list[str]) -> int:
+    return sum(map(len, texts))
+
+
 def text_hash(text: str) -> int:
     """A hash that fits Spark's signed 64 bits."""
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
@@ -148,12 +153,13 @@ class Page:
             self._linked += len(text.strip()) if element.in_link else 0
 
     def _end_block(self) -> None:
-        """Finish the running text. Outside prose and articles, one that is mostly links is a menu."""
+        """Finish the running text. Outside prose, one that is mostly links, or in an article all links, is a menu."""
         if not self._run:
             return
         text, element = " ".join("".join(self._run).split()), self._open[-1]
-        if text and (2 * self._linked <= len(text) or element.in_prose or element.role == ARTICLE):
-            self.blocks.append(Block(text, element.role))
+        is_menu = self._linked >= len(text) if element.role == ARTICLE else 2 * self._linked > len(text)
+        if text and (element.in_prose or not is_menu):
+            self.blocks.append(Block(text, element.role, element.tag == "h1"))
         self._run, self._linked = [], 0
 
     def _close(self, at: int) -> None:
@@ -179,10 +185,27 @@ class Page:
             if subtree.hash in template:
                 covers[subtree.blocks.start] += 1
                 covers[subtree.blocks.stop] -= 1
-        left = [block for block, deleted in zip(self.blocks, accumulate(covers)) if not deleted]
-        left = left or [block for block in self.blocks if block.role == ARTICLE]
-        article, main, whole = (" ".join(b.text for b in left if b.role <= role) for role in (ARTICLE, MAIN, _PLAIN))
-        return next(text for text in (article, main, whole) if 5 * len(text) >= len(whole))
+        article, main, whole = (
+            ["" if cut or block.role > role else block.text for block, cut in zip(self.blocks, accumulate(covers))]
+            for role in (ARTICLE, MAIN, _PLAIN)
+        )
+        if not any(whole):
+            texts = [block.text for block in self.blocks if block.role == ARTICLE]
+        elif 5 * _size(article) >= _size(whole):
+            texts = article
+        else:
+            texts = self._around_title(main if 5 * _size(main) >= _size(whole) else whole)
+        return " ".join(filter(None, texts))
+
+    def _around_title(self, texts: list[str]) -> list[str]:
+        """An unmarked article is the innermost subtree that has a title and most of the other text."""
+        blocks = list(zip(self.blocks, texts, strict=True))
+        titles = list(accumulate((len(text) * block.is_title for block, text in blocks), initial=0))
+        others = list(accumulate((len(text) * (not block.is_title) for block, text in blocks), initial=0))
+        for start, stop in ((subtree.blocks.start, subtree.blocks.stop) for subtree in self.subtrees):
+            if titles[stop] > titles[start] and 2 * (others[stop] - others[start]) > others[-1]:
+                return texts[start:stop]
+        return texts
 
 
 class PageParser:

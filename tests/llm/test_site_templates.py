@@ -30,6 +30,8 @@ def pages(spark, rows):
         ('<form><div class="has-sidebar"><h1>T</h1><p>body</p><div class="sidebar">s</div></div></form>', "T body"),
         ('<ul><li><a href="/">Home</a><li>an item</ul><p><a href="/">a link</a>', "an item a link"),
         ('<nav>n</nav><div class="ad">only an advert</div><article></article>', ""),
+        ("<div>x</div><div><div><h1>Title</h1></div><p>most of the text</div><div><p>remark", "Title most of the text"),
+        ('<article><p>a</p><ul><li><a href="/">More</a><li>b <a href="/">a source</a></ul></article>', "a b a source"),
         ("<table><tr><td>a<td>b</table>c", "a b c"),
         pytest.param("<div>a" * 30_000, " ".join("a" * 30_000), id="deep"),
         ("", ""),
