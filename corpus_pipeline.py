@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import amend, derive, first_per_key
+from leadmill.frames import amend, derive, first_per_key, union
 from leadmill.llm.decontamination import find_benchmark_leaks
 from leadmill.llm.near_dedup import Similarity, group_near_duplicates
 from leadmill.llm.packing import pack_documents
@@ -34,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     table = Carried(docs, "doc_id", "text")
     kept = group_near_duplicates(table.rows, Similarity(shingle_words=5, percent=80)).where("kept")
-    kept = derive(kept, variant="xxhash64(text)", others="to_json(struct(* EXCEPT (text)))")
-    return table.result(first_per_key(kept, ["doc_id", "variant"], ["others"]))
+    repeated = derive(kept.where("is_repeated"), others="to_json(struct(* EXCEPT (text)))")
+    once = first_per_key(repeated, ["doc_id", "text"], ["others"])
+    return table.result(union([kept.where("NOT is_repeated"), once]))
 
 
 def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -210,7 +210,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     Words lie between ASCII white space, and A-Z is lower-cased. Documents with the same shingle set are
     linked by its digest and enter the buckets once; all other links are confirmed on the full sets.
 
-    Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable) and ``kept`` (it is that one).
+    Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable), ``kept`` (it is that one) and
+    ``is_repeated`` (another row has the same id and text).
 
     A null or wordless text has no shingles and is linked with nothing; texts of any length are read
     whole. Rows with the same id are one node, so they share their component. A row with a null id is
@@ -224,8 +225,12 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
         layout = "_id long, _variant long, size long, digest binary, buckets array<long>"
         sketches = scratch.store(texts.mapInArrow(partial(_sketch, similarity=similarity), layout))
         roots = _roots(texts, sketches.where(f"size > 0 AND _id < {NULL_ID}"), similarity, scratch)
-        sizes = project(sketches, *KEY, "size").distinct()
+        sizes = aggregate(sketches, [*KEY, "size"], n_rows="count(*)")
         found = stored(lookup(sizes, project(roots, "root", _id="node"), ["_id"]))
     return table.result(
-        by_key(rows, found), n_shingles="size", component_id="coalesce(root, doc_id)", kept="root IS NULL"
+        by_key(rows, found),
+        n_shingles="size",
+        component_id="coalesce(root, doc_id)",
+        kept="root IS NULL",
+        is_repeated="n_rows > 1",
     )
