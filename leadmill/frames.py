@@ -182,5 +182,6 @@ def join_in_order(
         )
 
     block = [*before_ord, "_block"]
-    rows = derive(df, _block=f"shiftright(ord, {_BLOCK_BITS})", entries="1", first_entry=entry, text="first_entry")
+    rows = project(df, key, *before_ord, "ord", *after_ord, _block=f"shiftright(ord, {_BLOCK_BITS})", text=entry)
+    rows = derive(rows, entries="1", first_entry="text")
     return joined(joined(rows, [key, *block], ["ord", *after_ord]), [key], block)

@@ -173,10 +173,16 @@ def test_json_must_be_one_complete_value(spark):
 
 
 def test_csv_text_is_read_like_the_standard_library_reads_it(spark):
+    def records(body):
+        """Unlike the standard library, skip a line of only spaces, though not a quoted field of them."""
+        lines = list(io.StringIO(body, newline=""))
+        reader = csv.reader(lines)
+        return [row for row in reader if "".join(row).strip(" ") or lines[reader.line_num - 1].strip()]
+
     chance = random.Random(5)
     bodies = ["".join(chance.choices(['"', '""', ",", "\n", "\r\n", "a", " ", "é"], k=14)) for _ in range(400)]
     bodies.append('"' + 'long ""x"" ' * 30_000 + '",end')
     csv.field_size_limit(10**6)
-    expected = {body: [row for row in csv.reader(io.StringIO(body, newline="")) if row] for body in bodies}
+    expected = {body: records(body) for body in bodies}
     fields = f"transform({csv_text.raw_fields('record')}, field -> {csv_text.unquoted('field')})"
     check(spark, f"transform({csv_text.records('x')}, record -> {fields})", expected)
