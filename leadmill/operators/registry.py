@@ -80,7 +80,8 @@ def find_grids(pages: DataFrame) -> DataFrame:
         value=f"if({matches(text_of('c'), '[A-Za-z0-9]')}, {text_of('c')}, NULL)",
         hrefs=f"filter({inside('c')}, e -> {is_link('e')}).href",
     )
-    cells = f"transform(filter({inside('r')}, e -> e.tag = '{GRID_CELL}'), c -> {cell})"
+    is_named_cell = f"e.tag = '{GRID_CELL}' AND contains(e.classes, ' column-id-')"
+    cells = f"transform(filter({inside('r')}, e -> {is_named_cell}), c -> {cell})"
     rows = f"transform(filter(elements, e -> e.tag = '{GRID_ROW}'), r -> {cells})"
     return derive(pages, grid=f"if(status = 'ok', {rows}, NULL)")
 
