@@ -25,6 +25,8 @@ _REMEMBERED_WORD_BYTES = 32
 _WORDS_PER_CALL = 32
 _PROBE = "It's one of the  12,345.6 naïve tests, isn't it ? \n\n Yes.\tIn New York, U.S.A.\nCafé!"
 _SPACES = " \n"
+# New words are encoded many to a call, with this word between them. Its id is then replaced with one
+# whose bytes cannot occur in or across real ids.
 _SEPARATOR = " ~"
 _NO_ID = np.uint32(0xFFFFFFFF)
 
