@@ -20,7 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.frames import aggregate, derive, project
+from leadmill.functions.sql import literals
 from leadmill.llm.arrays import binary_column, offsets_of, rows_of, slices
+from leadmill.llm.expressions import let
 from leadmill.llm.files import MANIFEST, create_file, one_per_task, open_file
 from leadmill.llm.rows import KEY, TEXT_BYTES, keyed
 from leadmill.llm.scratch import stored
@@ -158,6 +160,25 @@ class TokenShards:
         return one_per_task(self.manifest).mapInArrow(partial(_find_token, token=token), layout)
 
 
+def _in_key_order(documents: DataFrame) -> DataFrame:
+    """Sort ``keyed`` documents. ``orderBy`` would read all texts twice, since it samples whole rows.
+
+    The ranges come from the ids alone. An id that fills several ranges is dealt over them by its variants.
+    """
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = f"from_json('{[number / partitions for number in range(partitions)]}', 'array<double>')"
+    (firsts,) = project(documents, firsts=f"percentile_approx(_id, {shares}, {20 * partitions})").first()
+    bounds = f"from_json('{sorted(firsts or [])[1:]}', 'array<bigint>')"
+    steps = f"array({literals(1 << bit for bit in reversed(range(partitions.bit_length())))})"
+    first, last = (
+        f"aggregate({steps}, 0, (at, step) -> if(get({bounds}, at + step - 1) {is_before} _id, at + step, at))"
+        for is_before in ("<", "<=")
+    )
+    fraction = f"(shiftright(_variant, 32) + {2**31})"
+    number = let(f"int(first + shiftright((last - first + 1) * {fraction}, 32))", first=first, last=last)
+    return derive(documents, number=number).repartitionById(partitions, "number").sortWithinPartitions(*KEY)
+
+
 def write_token_shards(
     documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 21
 ) -> TokenShards:
@@ -170,7 +191,7 @@ def write_token_shards(
     """
     spark = documents.sparkSession
     folder, encoder = Folder(spark, folder).uri, shared_encoder(spark, tokenizer_file, end_id)
-    ordered = keyed(project(documents, "doc_id", "text")).orderBy(*KEY)
+    ordered = _in_key_order(keyed(project(documents, "doc_id", "text")))
     shards = project(ordered, doc_id="bigint(doc_id)", data=TEXT_BYTES).mapInArrow(
         partial(_write_shards, folder=folder, encoder=encoder, shard_tokens=shard_tokens),
         "path string, n_documents long, n_tokens long",

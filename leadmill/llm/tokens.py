@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from itertools import batched
+import re
+from array import array
+from functools import reduce
 from pathlib import Path
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,91 +15,132 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from leadmill.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
+from leadmill.llm.word_memo import WordMemo, word_keys
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
-ENCODED_AT_ONCE_BYTES = 3 << 20
-
-_REMEMBERED_WORDS = 650_000
-_REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 32
-_PROBE = "It's one of the  12,345.6 naïve tests, isn't it ? \n\n Yes.\tIn New York, U.S.A.\nCafé!"
-_SPACES = " \n"
-# New words are encoded many to a call, with this word between them. Its id is then replaced with one
-# whose bytes cannot occur in or across real ids.
-_SEPARATOR = " ~"
-_NO_ID = np.uint32(0xFFFFFFFF)
-
-
-def _byte_class(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+ENCODED_AT_ONCE_BYTES = 1 << 20
+
+# About 120 MB per worker.
+_REMEMBERED_WORDS = 1_600_000
+_LOOKED_UP_AT_ONCE = 1 << 15
+_PROBE = "It's one of the  12,345.6 naïve tests, isn't it ? \n\n Yes.\tIn New York, U.S.A.\nCafé!\n\nOr\n\n\nnot"
+# The Latin, Greek and Cyrillic letters.
+_ALPHABET = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_SPACES = b" \n"
+# Punctuation, but for the brackets, bars and underscores that special tokens are written with.
+_MARKS = b"!\"#$%&()*+,-./:;=?@"
+# In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
+_IN_WIDE_SPACES = b"\xc2\x9a\x80\x81"
 
 
-_IS_SPACE = _byte_class(_SPACES.encode())
-_IS_STOP = _byte_class(b".,;:!?")
-_IS_LETTER = _byte_class(ascii_letters.encode())
-# In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
-_MAY_BE_WIDE_SPACE = _byte_class(b"\xc2\x9a\x80\x81")
+def _among(data: np.ndarray, members: bytes) -> np.ndarray:
+    return reduce(np.logical_or, (data == member for member in members))
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Row boundaries, spaces that surely follow something other than white space, and stops after a letter."""
-    places = np.flatnonzero((_IS_SPACE | _IS_STOP).take(data[2:])) + 2
-    before = data[places - 1]
-    ends_word = _IS_SPACE[data[places]] & (before > 0x20) & ~_MAY_BE_WIDE_SPACE[data[places - 2]]
+    """Where words start and end.
+
+    That is at row boundaries, before a space that surely follows something other than white space, before
+    a mark that follows a letter, and on both sides of a line break that a letter follows.
+    """
+    lower = data | 0x20
+    is_letter = (lower >= ord("a")) & (lower <= ord("z"))
+    after_word = is_letter[1:-1] | (data[1:-1] > 0x20) & ~_among(data[:-2], _IN_WIDE_SPACES)
+    opens_line = (data[:-1] == ord("\n")) & is_letter[1:]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[places[ends_word | _IS_LETTER[before]]] = cuts[offsets] = True
+    cuts[2:-1] = _among(data[2:], _SPACES) & after_word | _among(data[2:], _MARKS) & is_letter[1:-1]
+    cuts[:-2] |= opens_line
+    cuts[1:-1] |= opens_line
+    cuts[offsets] = True
     return np.flatnonzero(cuts)
 
 
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+class _WordTokenizer:
+    """Encodes single words, most of them without the normaliser and pre-tokenizer, which cost the most.
+
+    A *plain* word is letters after at most one space, and only its first letter may be a capital. The two
+    steps are asked once how they spell each letter, and plain words then go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, alphabet: str):
+        self._tokenizer = tokenizer
+        space = "".join(self._pieces(" a")).removesuffix("a")
+        spellings = {letter: spelled for letter in alphabet if (spelled := self._spelling(letter, space))}
+        added = map(str.strip, _added_tokens(tokenizer))
+        small = "".join(filter(str.islower, spellings))
+        has_plain_words = small and all(content and not content.isalpha() for content in added)
+        self._plain = re.compile(f" ?[{''.join(spellings)}][{small}]*" if has_plain_words else "(?!)")
+        spellings[" "] = space
+        self._spellings = [spellings.get(chr(code)) for code in range(ord(max(spellings)) + 1)]
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    def _spelling(self, letter: str, space: str) -> str | None:
+        """What the model sees for a letter, if that is the same all through a word and never splits it."""
+        spelled = "".join(self._pieces(f" {letter}")).removeprefix(space)
+        word = "{0}a{0}{0}a{0}" if letter.islower() else "{0}a"
+        return spelled if self._pieces(" " + word.format(letter)) == [space + word.format(spelled)] else None
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and the words' offsets into them."""
+        tokenize, plain = self._tokenizer.model.tokenize, list(map(bool, map(self._plain.fullmatch, words)))
+        others = [word for word, is_plain in zip(words, plain, strict=True) if not is_plain]
+        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        ids, offsets = array("I"), [0]
+        for word, is_plain in zip(words, plain, strict=True):
+            if is_plain:
+                ids.fromlist([token.id for token in tokenize(word.translate(self._spellings))])
+            else:
+                ids.fromlist(next(encoded).ids)
+            offsets.append(len(ids))
+        return np.asarray(ids), np.array(offsets)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text without special tokens, then an end id.
 
-    Most tokenizers never let a token reach across the end of a word. Texts are then cut there, and a
-    bounded number of words is remembered. A tokenizer that encodes a probe differently when it is cut
-    gets whole texts instead.
+    Most tokenizers never let a token reach across the end of a word. Texts are then cut there, and at most
+    ``remembered_words`` are remembered. A tokenizer that encodes a probe differently when it is cut gets
+    whole texts instead.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        self._definition, self._end_id = definition, end_id
-        self._tokenizer: Tokenizer | None = None
-        self._separator_ids = np.empty(0, TOKEN_ID)
+    def __init__(self, definition: str, end_id: int, remembered_words: int = _REMEMBERED_WORDS):
+        self._definition, self._end_id, self._remembered_words = definition, end_id, remembered_words
+        self._tokenizer: _WordTokenizer | None = None
+        self._memo: WordMemo | None = None
         self._by_word = True
-        self._known: dict[bytes, bytes] = {}
 
     def _load(self) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._separator_ids = self._ids(_SEPARATOR)
-        self._by_word = np.array_equal(self.encode(pa.array([_PROBE.encode()]))[0][:-1], self._ids(_PROBE))
-        self._known.clear()
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID)
-
-    def _together(self, words: Sequence[str]) -> list[bytes]:
-        """The ids of each word, from one call if a separator token between them tells them apart."""
-        if self._by_word and len(words) > 1 and len(self._separator_ids) == 1:
-            ids = self._ids(_SEPARATOR.join(words))
-            ids[ids == self._separator_ids] = _NO_ID
-            if len(parts := ids.tobytes().split(_NO_ID.tobytes())) == len(words):
-                return parts
-        return [self._ids(word).tobytes() for word in words]
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        new = {at: words[at].decode(errors="replace") for at, ids in enumerate(packed) if ids is None}
-        joinable = [at for at, word in new.items() if word[0] in _SPACES and not word[-1].isspace()]
-        for places in [*batched(joinable, _WORDS_PER_CALL), *batched(new.keys() - joinable, 1)]:
-            for at, ids in zip(places, self._together([new[at] for at in places]), strict=True):
-                packed[at] = ids
-        if len(self._known) < _REMEMBERED_WORDS:
-            self._known |= {words[at]: packed[at] for at in new if len(words[at]) <= _REMEMBERED_WORD_BYTES}
-        return packed
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._memo = _WordTokenizer(tokenizer, _ALPHABET), WordMemo(self._remembered_words)
+        probe = " ".join([_PROBE, *_added_tokens(tokenizer)])
+        ids, _ = self.encode(pa.array([probe.encode()]))
+        if ids[:-1].tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+            self._tokenizer, self._memo, self._by_word = _WordTokenizer(tokenizer, ""), WordMemo(0), False
+
+    def _encode_words(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between ``cuts``, concatenated, and how many each has."""
+        keys = word_keys(data, cuts)
+        entries = self._memo.find(keys)
+        unknown = np.flatnonzero(entries == 0)
+        words = binary_column(data, cuts).take(unknown).dictionary_encode()
+        numbers, different = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids, offsets = self._tokenizer.encode([word.decode("utf-8", "replace") for word in different])
+        firsts = unknown[np.unique(numbers, return_index=True)[1]]
+        entries[unknown] = self._memo.add(keys.take(firsts, axis=0), ids, offsets)[numbers]
+        return self._memo.ids(entries)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a binary column of UTF-8 texts, and the rows' offsets into them."""
@@ -107,15 +148,10 @@ class Encoder:
             self._load()
         data, offsets = flat_bytes(texts)
         cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
-        words = binary_column(data, cuts).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-
-        pool, bounds = flat_bytes(pa.array(packed, pa.large_binary()))
-        numbers, bounds = words.indices.to_numpy(), bounds // TOKEN_ID.itemsize
-        sizes = np.diff(bounds)[numbers]
-        ids = pool.view(TOKEN_ID)[ranges(bounds[numbers], sizes)]
+        runs = (cuts[first : first + _LOOKED_UP_AT_ONCE + 1] for first in range(0, len(cuts), _LOOKED_UP_AT_ONCE))
+        ids, sizes = map(np.concatenate, zip(*(self._encode_words(data, run) for run in runs), strict=True))
         offsets = offsets_of(sizes)[np.searchsorted(cuts, offsets)]
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        return np.insert(ids.astype(TOKEN_ID, copy=False), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
 class _WithItsClass:

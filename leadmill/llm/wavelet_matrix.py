@@ -15,6 +15,8 @@ from leadmill.llm.arrays import offsets_of
 
 _BLOCK_BYTES = 32
 _BLOCK_BITS = 8 * _BLOCK_BYTES
+# So many ids and their places fit into a processor's cache.
+_REORDERED_AT_ONCE = 1 << 16
 # Row n keeps the first n bits of a block.
 _PREFIX_MASKS = np.packbits(np.tri(_BLOCK_BITS, k=-1, dtype=bool), axis=1)
 
@@ -24,6 +26,17 @@ def _plane_bytes(size: int) -> int:
     return (size // _BLOCK_BITS + 1) * _BLOCK_BYTES
 
 
+def _interleaved(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Deal ids out in order, first to the places whose bit is 0 and then to the others."""
+    dealt, done = np.empty_like(ids), 0
+    for chosen in (~bits, bits):
+        for start in range(0, len(bits), _REORDERED_AT_ONCE):
+            (places,) = chosen[start : start + _REORDERED_AT_ONCE].nonzero()
+            dealt[start:][places] = ids[done : done + len(places)]
+            done += len(places)
+    return dealt
+
+
 class BitPlane:
     """Packed bits, with one count per block for rank and select."""
 
@@ -82,7 +95,8 @@ class WaveletMatrix:
         for row, shift in zip(packed, reversed(range(len(packed))), strict=True):
             bits = ids & (1 << shift) != 0
             row[: (len(ids) + 7) // 8] = np.packbits(bits)
-            ids = np.concatenate((ids.compress(~bits), ids.compress(bits)))
+            if shift:
+                ids = np.concatenate((ids.compress(~bits), ids.compress(bits)))
         return cls(packed, len(ids))
 
     def decode(self) -> np.ndarray:
@@ -90,10 +104,8 @@ class WaveletMatrix:
         ids = np.zeros(self.size, np.min_scalar_type((1 << len(self.packed)) - 1))
         for shift, row in enumerate(self.packed[::-1]):
             bits = np.unpackbits(row, count=self.size).view(bool)
-            zeros, above = np.flatnonzero(~bits), np.empty_like(ids)
-            above[zeros] = ids[: len(zeros)]
-            above[np.flatnonzero(bits)] = ids[len(zeros) :] | 1 << shift
-            ids = above
+            ids[self.size - np.count_nonzero(bits) :] |= 1 << shift
+            ids = _interleaved(ids, bits) if shift else bits.astype(ids.dtype)
         return ids
 
     def access(self, places: np.ndarray) -> np.ndarray:

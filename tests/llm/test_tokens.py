@@ -33,8 +33,8 @@ def tokenizer(name):
 
 
 @cache
-def encoder(name):
-    return Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), end_id=1)
+def encoder(name, **options):
+    return Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), end_id=1, **options)
 
 
 def token_ids(name, text, end_id):
@@ -62,6 +62,27 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [token_ids(name, text, 1) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_every_letter_is_encoded_as_in_whole_texts_wherever_it_stands(name):
+    text = "".join(f" {c} {c}{c} {c}ab ab{c} A{c}b é{c}{c.lower()}" for c in map(chr, range(0x600)))
+    assert encoder(name).encode(pa.array([text.encode()]))[0].tolist() == token_ids(name, text, 1)
+
+
+@pytest.mark.parametrize("remembered_words", [0, 1, 7, 1000, 100_000])
+def test_ids_do_not_depend_on_how_many_words_are_remembered(remembered_words):
+    alike = " ".join("a" * size + end for size in range(28, 35) for end in ("", "b", "c", "\x00"))
+    for text in (alike, prose(1, 70_000), alike):
+        ids, _ = encoder(BYTES, remembered_words=remembered_words).encode(pa.array([text.encode()]))
+        assert ids.tolist() == token_ids(BYTES, text, 1)
+
+
+def test_an_added_token_is_found_inside_plain_words():
+    extended = Tokenizer.from_file(tokenizer_file(BYTES))
+    extended.add_tokens(["okapi"])
+    ids, _ = Encoder(extended.to_str(), end_id=1).encode(pa.array([b"two okapis"]))
+    assert ids.tolist() == [*extended.encode("two okapis").ids, 1]
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     phrases = Tokenizer(models.WordLevel({"?": 0, "good day": 5}, unk_token="?"))
     assert Encoder(phrases.to_str(), end_id=1).encode(pa.array([b"good day", b""]))[0].tolist() == [5, 1, 1]
@@ -98,6 +119,12 @@ def test_a_wavelet_matrix_answers_as_the_plain_list_does(ids, repeats):
         assert matrix.occurrences(token).tolist() == [at for at, found in enumerate(ids) if found == token]
 
 
+def test_a_long_wavelet_matrix_gives_its_ids_back():
+    ids = np.random.default_rng(0).integers(70_000, size=200_001, dtype=np.uint32)
+    matrix = WaveletMatrix.of(ids)
+    assert matrix.decode().tolist() == matrix.access(np.arange(len(ids))).tolist() == ids.tolist()
+
+
 def test_shards_hold_all_documents_in_order_and_can_be_searched(spark, many_partitions, tmp_path):
     rows = [*((seed, prose(seed, seed * 9)) for seed in range(60, 0, -1)), *odd_rows()]
     shards = write_token_shards(documents(spark, rows), str(tmp_path), tokenizer_file(WORDS), 2, shard_tokens=4000)
@@ -115,6 +142,18 @@ def test_shards_hold_all_documents_in_order_and_can_be_searched(spark, many_part
     assert sorted(shards.between(900, 9000).collect()) == [(place, corpus[place][2]) for place in range(900, 9000)]
 
 
+def test_a_frequent_id_is_split_over_shards_in_the_same_order(spark, configure, tmp_path):
+    rows = documents(spark, [(7 if seed % 2 else seed, prose(seed, 5)) for seed in range(400)])
+
+    def written(partitions):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        return write_token_shards(rows, str(tmp_path / partitions), tokenizer_file(WORDS), 2)
+
+    split = written("8")
+    assert max(shard.n_documents for shard in split.manifest.collect()) < 120
+    assert all_rows(split.documents()) == all_rows(written("1").documents())
+
+
 def test_empty_tables_give_no_pieces_and_no_shards(spark, tmp_path):
     assert pack_documents(documents(spark, []), tokenizer_file(BYTES), 1).isEmpty()
     assert write_token_shards(documents(spark, []), str(tmp_path), tokenizer_file(WORDS), 2).documents().isEmpty()
