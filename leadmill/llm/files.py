@@ -37,6 +37,9 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_stream(path, compression=None)
 
 
-def one_per_task(files: DataFrame) -> DataFrame:
-    """Deal out rows that each have the ``path`` of a file, since they stand for far more work than their size."""
-    return files.repartitionByRange(max(files.count(), 1), "path")
+def one_per_task(files: DataFrame, most_tasks: int = 100_000) -> DataFrame:
+    """Deal out rows that each have the ``path`` of a file, since they stand for far more work than their size.
+
+    Beyond ``most_tasks`` files, each task gets several, so that a stage stays small enough to schedule.
+    """
+    return files.repartitionByRange(min(max(files.count(), 1), most_tasks), "path")
