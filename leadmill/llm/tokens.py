@@ -42,16 +42,16 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where words start and end.
 
     That is at row boundaries, before a space that surely follows something other than white space, before
-    a mark that follows a letter, and on both sides of a line break that a letter follows.
+    a mark that follows a letter, and on both sides of a line break that a letter of the same row follows.
     """
     lower = data | 0x20
     is_letter = (lower >= ord("a")) & (lower <= ord("z"))
     after_word = is_letter[1:-1] | (data[1:-1] > 0x20) & ~_among(data[:-2], _IN_WIDE_SPACES)
-    opens_line = (data[:-1] == ord("\n")) & is_letter[1:]
-    cuts = np.zeros(len(data) + 1, bool)
+    starts_line, cuts = np.zeros((2, len(data) + 1), bool)
+    starts_line[1:-1] = (data[:-1] == ord("\n")) & is_letter[1:]
+    starts_line[offsets] = False
     cuts[2:-1] = _among(data[2:], _SPACES) & after_word | _among(data[2:], _MARKS) & is_letter[1:-1]
-    cuts[:-2] |= opens_line
-    cuts[1:-1] |= opens_line
+    cuts[:-1] |= starts_line[:-1] | starts_line[1:]
     cuts[offsets] = True
     return np.flatnonzero(cuts)
 

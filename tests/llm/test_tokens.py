@@ -11,10 +11,11 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
+from leadmill.llm.files import one_per_task
 from leadmill.llm.packing import pack_documents
 from leadmill.llm.queries import sequence_packing, token_shard_round_trip
 from leadmill.llm.tables import tokenizer_file
@@ -25,6 +26,7 @@ from tests.llm.corpus import all_rows, documents, odd_rows, prose, sample_rows
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 _PARTS = [*"  \n\t\x1c\x85\xa0    　aZΣé́'.,!~7😀語", "'s", "the", "<|endoftext|>"]
+_PARTS += [*'\r"$)-/=@>_', "\N{COMBINING LONG SOLIDUS OVERLAY}", "\n\n", "\nWe"]
 
 
 @cache
@@ -56,6 +58,7 @@ def decomposed(rows, max_length):
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 @given(st.lists(st.lists(st.sampled_from(_PARTS), max_size=30).map("".join), min_size=1, max_size=4))
+@example(["\n\n", "a"])
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     ids, offsets = encoder(name).encode(pa.array([text.encode() for text in texts]))
@@ -154,6 +157,12 @@ def test_a_frequent_id_is_split_over_shards_in_the_same_order(spark, configure,
     assert all_rows(split.documents()) == all_rows(written("1").documents())
 
 
+def test_files_share_tasks_when_there_are_too_many(spark):
+    dealt = one_per_task(spark.range(10).selectExpr("string(id) AS path"), most_tasks=3)
+    tasks = dict(dealt.selectExpr("path", "spark_partition_id()").collect())
+    assert len(tasks) == 10 and set(tasks.values()) == {0, 1, 2}
+
+
 def test_empty_tables_give_no_pieces_and_no_shards(spark, tmp_path):
     assert pack_documents(documents(spark, []), tokenizer_file(BYTES), 1).isEmpty()
     assert write_token_shards(documents(spark, []), str(tmp_path), tokenizer_file(WORDS), 2).documents().isEmpty()
