@@ -28,6 +28,7 @@ _BLOCK_TAGS = frozenset("""
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody
     td tfoot th thead tr ul""".split())
 _PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
+_STRUCTURE_TAGS = frozenset("article details dl figure main ol section table ul".split())
 _CHROME_TAGS = frozenset("aside audio button canvas dialog footer menu nav noscript object select svg video".split())
 
 # Words in the class names, ids and roles that sites commonly give to the parts of a page.
@@ -65,11 +66,14 @@ def _role(token: Token) -> int:
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, and the surest role among the elements around it."""
+    """Text between two block boundaries, and the surest role among the elements around it.
+
+    It is loose if nothing marks it as content: no role, and no paragraph, heading, list, table or section.
+    """
 
     text: str
     role: int
-    is_title: bool
+    is_loose: bool
 
 
 class Subtree(NamedTuple):
@@ -92,13 +96,10 @@ class _Element:
     in_header: bool = False
     in_link: bool = False
     in_prose: bool = False
+    in_structure: bool = False
     content: list[str] = field(default_factory=list)
 
 
-def _size(texts: list[str]) -> int:
-    return sum(map(len, texts))
-
-
 def text_hash(text: str) -> int:
     """A hash that fits Spark's signed 64 bits."""
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
@@ -113,6 +114,8 @@ class Page:
         self._open = [_Element("body", len(tokens) + 1)]
         self._run: list[str] = []
         self._linked = 0
+        self._title: int | None = None
+        self._titled_article = range(0)
 
         ends, _ = nest(tokens)
         sizes = list(accumulate(map(len, texts)))
@@ -142,6 +145,7 @@ class Page:
             in_header=(outer.in_header or role == _HEADER) and not is_title,
             in_link=outer.in_link or token.href is not None,
             in_prose=outer.in_prose or token.tag in _PROSE_TAGS,
+            in_structure=outer.in_structure or token.tag in _STRUCTURE_TAGS,
             content=[] if token.tag in _BLOCK_TAGS else outer.content,
         ))
 
@@ -159,7 +163,10 @@ class Page:
         text, element = " ".join("".join(self._run).split()), self._open[-1]
         is_menu = self._linked >= len(text) if element.role == ARTICLE else 2 * self._linked > len(text)
         if text and (element.in_prose or not is_menu):
-            self.blocks.append(Block(text, element.role, element.tag == "h1"))
+            if element.tag == "h1" and self._title is None:
+                self._title = len(self.blocks)
+            is_loose = element.role > MAIN and not element.in_prose and not element.in_structure
+            self.blocks.append(Block(text, element.role, is_loose))
         self._run, self._linked = [], 0
 
     def _close(self, at: int) -> None:
@@ -172,40 +179,28 @@ class Page:
                     blocks = range(element.first_block, len(self.blocks))
                     self.subtrees.append(Subtree(digest, element.role == ARTICLE, blocks))
                     self._open[-2].content.append(f"<{digest}>")
+                    if element.tag in ("article", "main") and self._title is not None and self._title in blocks:
+                        self._titled_article = blocks
             self._open.pop()
 
     def main_text(self, template: Container[int] = ()) -> str:
         """The text left when the subtrees of a template are deleted.
 
-        If a marked article, or else a marked main part, holds a fifth of it, the rest is left out. An
-        article is never deleted whole, since a site that repeats one has copies rather than a template.
+        No block goes for its share of the text. Loose text ahead of an ``article`` or ``main`` element that
+        holds the page's title is the site's header. An article is never deleted whole, since a site that
+        repeats one has copies rather than a template.
         """
         covers = [0] * (len(self.blocks) + 1)
         for subtree in self.subtrees:
             if subtree.hash in template:
                 covers[subtree.blocks.start] += 1
                 covers[subtree.blocks.stop] -= 1
-        article, main, whole = (
-            ["" if cut or block.role > role else block.text for block, cut in zip(self.blocks, accumulate(covers))]
-            for role in (ARTICLE, MAIN, _PLAIN)
-        )
-        if not any(whole):
-            texts = [block.text for block in self.blocks if block.role == ARTICLE]
-        elif 5 * _size(article) >= _size(whole):
-            texts = article
-        else:
-            texts = self._around_title(main if 5 * _size(main) >= _size(whole) else whole)
-        return " ".join(filter(None, texts))
-
-    def _around_title(self, texts: list[str]) -> list[str]:
-        """An unmarked article is the innermost subtree that has a title and most of the other text."""
-        blocks = list(zip(self.blocks, texts, strict=True))
-        titles = list(accumulate((len(text) * block.is_title for block, text in blocks), initial=0))
-        others = list(accumulate((len(text) * (not block.is_title) for block, text in blocks), initial=0))
-        for start, stop in ((subtree.blocks.start, subtree.blocks.stop) for subtree in self.subtrees):
-            if titles[stop] > titles[start] and 2 * (others[stop] - others[start]) > others[-1]:
-                return texts[start:stop]
-        return texts
+        texts = [
+            block.text
+            for at, (block, cut) in enumerate(zip(self.blocks, accumulate(covers)))
+            if not cut and not (block.is_loose and at < self._titled_article.start)
+        ]
+        return " ".join(texts or (block.text for block in self.blocks if block.role == ARTICLE))
 
 
 class PageParser:

@@ -30,7 +30,10 @@ def pages(spark, rows):
         ('<form><div class="has-sidebar"><h1>T</h1><p>body</p><div class="sidebar">s</div></div></form>', "T body"),
         ('<ul><li><a href="/">Home</a><li>an item</ul><p><a href="/">a link</a>', "an item a link"),
         ('<nav>n</nav><div class="ad">only an advert</div><article></article>', ""),
-        ("<div>x</div><div><div><h1>Title</h1></div><p>most of the text</div><div><p>remark", "Title most of the text"),
+        (
+            "<div>x</div><div><div><h1>Title</h1></div><p>most of the text</div><div><p>remark",
+            "x Title most of the text remark",
+        ),
         ('<article><p>a</p><ul><li><a href="/">More</a><li>b <a href="/">a source</a></ul></article>', "a b a source"),
         ("<table><tr><td>a<td>b</table>c", "a b c"),
         pytest.param("<div>a" * 30_000, " ".join("a" * 30_000), id="deep"),
@@ -41,6 +44,24 @@ def test_one_page(html, text):
     assert PageParser().parse(html).main_text() == text
 
 
+@pytest.mark.parametrize("share", [10, 25, 60, 95])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section><h1>T</h1><p>{}</p></section><section><h2>U</h2><p>{}</p></section></main>",
+        "<div><h1>T</h1><p>{}</p></div><div>U<br>{}</div>",
+        '<h1>T</h1><div class="post-intro">{}</div><h2>U</h2><div>{}</div>',
+        '<div class="content"><h1>T</h1><p>{}</p></div><ul><li>U<li>{}</ul>',
+        "<main><article><h1>T</h1><p>{}</p></article><section><h2>U</h2>{}</section></main>",
+        "<h1>T</h1><div>{}</div><article><h2>U</h2><p>{}</p></article>",
+    ],
+)
+def test_every_section_stays_whatever_its_share_of_the_text(layout, share):
+    first, second = prose(1, share), prose(2, 100 - share)
+    html = f'<nav>n</nav>{layout.format(first, second)}<div class="comments"><p>c</p></div>'
+    assert PageParser().parse(html).main_text() == f"T {first} U {second}"
+
+
 def test_unmarked_subtrees_go_only_on_the_host_that_repeats_them(spark):
     def unmarked(body):
         return f"<div><div>Welcome <i>home</i></div><div><p>{body} <b>the</b> end</p></div></div><p>Small print"
