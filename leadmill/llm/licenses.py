@@ -3,6 +3,7 @@
 Dice is ``2 * shared / (a + b)`` for sets of sizes a and b. Since no more than the smaller set can be
 shared, reaching a threshold t needs ``b * t / (2 - t) <= a <= b * (2 - t) / t``. That bound rules out
 templates twice: for a whole text that shares too few bigrams with them, and for a part of the wrong size.
+It also rules out every window of words that holds too few of a template's bigrams.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ _PARAGRAPH_BREAK = literal(r"\n[^\p{L}\p{N}]*\n")
 _SENTENCE_BREAK = literal(r"[.!?]\s|\n")
 # Spellings that count as equal, each with the one that replaces it.
 _SPELLINGS = {"licenc": "licens", "https": "http"}
-_PROFILES = "array<struct<license: string, strictness: int, least: int, most: int, bigrams: array<bigint>>>"
+_PROFILES = "array<struct<license: string, strictness: int, least: int, most: int, span: int, bigrams: array<bigint>>>"
 
 
 def _normalised(text: str) -> str:
@@ -45,6 +46,7 @@ def _profiles(spark: SparkSession, templates: Sequence[LicenseTemplate], percent
         spark.sql(f"SELECT posexplode({texts}) AS (place, text)"),
         "place",
         bigrams=f"array_distinct({_bigrams(_normalised('text'))})",
+        span=f"size({_bigrams(_normalised('text'))})",
         paragraphs=f"size(split(text, {_PARAGRAPH_BREAK}))",
     )
     return [
@@ -53,10 +55,11 @@ def _profiles(spark: SparkSession, templates: Sequence[LicenseTemplate], percent
             "strictness": TERMS.index(templates[place].terms),
             "least": -(-len(bigrams) * percent // (200 - percent)),
             "most": len(bigrams) * (200 - percent) // percent,
+            "span": span,
             "bigrams": bigrams,
             "paragraphs": paragraphs,
         }
-        for place, bigrams, paragraphs in read.collect()
+        for place, bigrams, span, paragraphs in read.collect()
         if bigrams
     ]
 
@@ -75,26 +78,88 @@ def _parts(text: str, longest_run: int) -> str:
     return f"array_distinct(concat(array({text}), {paragraph_runs}, {lines}, {sentences}))"
 
 
-def _best_match(part: str, templates: str) -> str:
-    """SQL for the template that is most like a part of a text, among those of a fitting size."""
-    match = struct(
-        percent="200 * size(array_intersect(own, t.bigrams)) / (size(own) + size(t.bigrams))",
+def _score(shared: str) -> str:
+    """SQL that ranks the match of the bigrams ``own`` with template ``t``, given how many they share."""
+    return struct(
+        percent=f"200 * {shared} / (size(own) + size(t.bigrams))",
         size="size(t.bigrams)",
         strictness="t.strictness",
         license="t.license",
     )
+
+
+def _best_match(part: str, templates: str) -> str:
+    """SQL for the template that is most like a part of a text, among those of a fitting size."""
+    match = let(struct(score=_score("size(shared)"), shared="shared"), shared="array_intersect(own, t.bigrams)")
     fitting = f"filter({templates}, t -> size(own) >= t.least AND size(own) <= t.most)"
     return let(f"array_max(transform({fitting}, t -> {match}))", own=f"array_distinct({_bigrams(part)})")
 
 
+def _unbeaten(windows: str, reach: str) -> str:
+    """SQL for the windows, in text order, that no closer match of as many bigrams overlaps within ``reach`` places.
+
+    Related licences differ in a few words, so one notice is also a fair match for the others' templates.
+    """
+    near = f"slice(found, greatest(nth - {reach}, 0) + 1, 2 * {reach} + 1)"
+    beats = "rival.start < w.stop AND w.start < rival.stop AND rival.shared >= w.shared AND rival.score > w.score"
+    return let(f"filter(found, (w, nth) -> NOT exists({near}, rival -> {beats}))", found=windows)
+
+
+def _template_windows(percent: int) -> str:
+    """SQL for the windows of ``pairs`` that are as long as template ``t`` and match it.
+
+    Each window belongs to the first shared bigram in it, its anchor, and has to reach the ``t.least``-th.
+    """
+    window = let(
+        struct(score=_score("shared"), shared="shared", start="start", stop="start + t.span"),
+        own="array_distinct(slice(pairs, start + 1, t.span))",
+        shared="size(array_intersect(own, t.bigrams))",
+    )
+    best = let(
+        f"if(earliest <= latest, array_max(transform(sequence(earliest, latest), start -> {window})), NULL)",
+        needed="coalesce(get(anchors, nth + t.least - 1), size(pairs))",
+        earliest="greatest(needed - t.span + 1, get(anchors, nth - 1) + 1, 0)",
+        latest="least(anchor, size(pairs) - t.span)",
+    )
+    windows = let(
+        f"filter(transform(anchors, (anchor, nth) -> {best}), w -> w.score.percent >= {percent})",
+        anchors="filter(places, place -> array_contains(t.bigrams, pairs[place]))",
+    )
+    return _unbeaten(windows, "1")
+
+
+def _window_matches(percent: int) -> str:
+    """SQL for the matches of the ``candidates`` anywhere in a text's bigrams, ``pairs``, across all breaks."""
+    windows = f"flatten(transform(candidates, t -> {_template_windows(percent)}))"
+    return let(
+        f"array_distinct(transform({_unbeaten('ordered', 'reach')}, w -> w.score))",
+        places="filter(sequence(0, size(pairs) - 1), place -> array_contains(seen, get(pairs, place)))",
+        ordered=f"array_sort({windows}, (one, other) -> one.start - other.start)",
+        reach="int(least(size(ordered), bigint(size(candidates)) * array_max(candidates.span)))",
+    )
+
+
+def _matches(parts: str, percent: int) -> str:
+    """SQL for the matches of windows and parts, less the parts that show only a piece of a closer match."""
+    holds_part = "t.license = w.license AND size(t.bigrams) = w.size AND size(array_except(best.shared, t.bigrams)) = 0"
+    is_piece = f"exists(windows, w -> w > best.score AND exists(candidates, t -> {holds_part}))"
+    best_matches = f"transform({parts}, part -> {_best_match('part', 'candidates')})"
+    return let(
+        "concat(windows, matching.score)",
+        windows=_window_matches(percent),
+        matching=f"filter({best_matches}, best -> best.score.percent >= {percent} AND NOT {is_piece})",
+    )
+
+
 def scan_licenses(
     documents: DataFrame, templates: Sequence[LicenseTemplate] = COMMON_LICENSES, percent: int = 80
 ) -> DataFrame:
     """Name the licences that each ``text`` carries, without a shuffle.
 
     Case, punctuation and comment marks are ignored. The whole text, its runs of paragraphs, its lines
-    and its sentences each take their closest template, if Dice reaches ``percent``. The templates travel
-    in the query plan, so their size is the caller's and does not grow with the corpus.
+    and its sentences each take their closest template, if Dice reaches ``percent``. So does every run of
+    as many words as a template has, whatever breaks lie in or around it. The templates travel in the
+    query plan, so their size is the caller's and does not grow with the corpus.
 
     Adds ``license`` and ``dice`` of the best match, all ``licenses`` found, and the strictest of their
     ``terms``. Ties go to the longer template, then the stricter terms, then the later identifier.
@@ -108,11 +173,11 @@ def scan_licenses(
     known = sorted({bigram for profile in profiles for bigram in profile["bigrams"]})
     parts = _parts("body", max((profile["paragraphs"] for profile in profiles), default=1))
     is_candidate = "t -> size(seen) >= t.least AND size(array_intersect(t.bigrams, seen)) >= t.least"
-    best_matches = f"transform(if(size(candidates) > 0, {parts}, array()), part -> {_best_match('part', 'candidates')})"
     matches = let(
-        f"filter({best_matches}, best -> best.percent >= {percent})",
+        f"if(size(candidates) > 0, {_matches(parts, percent)}, array())",
         body=_normalised("coalesce(text, '')"),
-        seen=f"array_intersect(from_json('{known}', 'array<bigint>'), {_bigrams('body')})",
+        pairs=_bigrams("body"),
+        seen=f"array_intersect(from_json('{known}', 'array<bigint>'), pairs)",
         candidates=f"filter(from_json({literal(json.dumps(profiles))}, '{_PROFILES}'), {is_candidate})",
     )
     table = Carried(documents, "text")

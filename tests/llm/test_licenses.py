@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from itertools import pairwise
+from textwrap import fill
 
 import pytest
 
@@ -17,12 +18,16 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens").replace("https", "http"))))
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens").replace("https", "http"))))
 
 
 def best_dice(text, templates, threshold):
-    parts = [bigrams(part) for part in {text, *text.split("\n"), *re.split(r"[.!?]\s|\n", text)}]
-    best = max(2 * len(part & template) / (len(part) + len(template)) for part in parts for template in templates)
+    whole = bigrams(text)
+    parts = [set(bigrams(part)) for part in {text, *text.split("\n"), *re.split(r"[.!?]\s|\n", text)}]
+    best = 0
+    for span, template in ((len(pairs), set(pairs)) for pairs in templates):
+        windows = [set(whole[at : at + span]) for at in range(len(whole) - span + 1)]
+        best = max(best, *(2 * len(part & template) / (len(part) + len(template)) for part in parts + windows))
     return pytest.approx(best) if best >= threshold else None
 
 
@@ -53,6 +58,27 @@ def test_notices_and_headers_within_other_text(spark):
     assert all((row.license, row.dice, row.licenses) == (None, None, []) for row in found if not row.terms)
 
 
+def test_wrapped_licences_that_adjoin_other_text_are_found_without_their_relatives(spark):
+    rows = [(at, fill(f"{prose(1, 150)} {t.text} {prose(2, 150)}", 60)) for at, t in enumerate(COMMON_LICENSES)]
+    expected = [([template.license], template.terms, 1.0) for template in COMMON_LICENSES]
+    assert [(row.licenses, row.terms, row.dice) for row in scan_licenses(documents(spark, rows)).collect()] == expected
+
+
+def test_licences_inside_a_sentence_edited_and_side_by_side(spark):
+    gpl, bsd = longest_text("GPL-3.0"), longest_text("BSD-3-Clause").replace("the copyright holder", "Example Ltd")
+    cases = [
+        ("Copyright (c) 2024 Example Ltd, all rights reserved.", [RESERVED]),
+        (f"{prose(1, 90)}\n{gpl.replace('This program', 'Example')}\n{prose(2, 90)}", ["GPL-3.0"]),
+        (f"{prose(3, 90)} {' '.join(bsd.split())} {prose(4, 90)}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (f"{prose(5, 9)} licensed under CC BY 4.0 released under the MIT licence {prose(6, 9)}", ["CC-BY-4.0", "MIT"]),
+        (f"{prose(7, 9)} this work is licensed under the Example License {prose(8, 9)}", []),
+        ("all rights reserved " * 2000, [RESERVED]),
+    ]
+    known = [bigrams(template.text) for template in COMMON_LICENSES]
+    found = scan_licenses(documents(spark, [(at, text) for at, (text, _) in enumerate(cases)])).collect()
+    assert [(row.licenses, row.dice) for row in found] == [(names, best_dice(t, known, 0.8)) for t, names in cases]
+
+
 def test_size_bounds_lose_no_match(spark):
     templates = [LicenseTemplate(f"L{size}", "permissive", prose(1, size)) for size in (1, 5, 21, 60)]
     texts = [edited(prose(1, size), size, size % 3) for size in range(2, 130)]
