@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.frames import aggregate, derive, lookup, project
+from leadmill.frames import aggregate, amend, derive, lookup, project
 from leadmill.functions.sql import case, is_in, literal, literals, struct
 from leadmill.llm.expressions import let
 from leadmill.llm.rows import KEY, Carried, by_key, keyed
@@ -20,8 +20,7 @@ from leadmill.llm.scratch import Scratch, stored
 
 _TOKEN = literal(r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]")
 _PLAIN, _NUMBER, _UNIT, _NAME = range(4)
-# An item is indexed as written, without capitals to tell names by, and word for word.
-_ITEM_FORMS = ("codes", "caseless_codes", "words")
+_VERBATIM_KEY = "xxhash64(slice(words, at, width))"
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -82,22 +81,48 @@ def _templates(texts: DataFrame, *kept: str) -> DataFrame:
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """One row for each window of ``width`` tokens, which starts ``at`` a token counted from 1."""
-    return derive(templates.where("size(words) >= width"), at="explode(sequence(1, size(words) - width + 1))")
+    """One row for each window of ``width`` tokens, which starts ``at`` a token counted from 1.
+
+    A window of slots alone would match every table of figures. It comes again with each word next to its
+    stretch of slots as an ``anchor``, and its ``template_key`` then takes in that word and its distance.
+    """
+    sides = ", ".join(struct(low="low", high="high", anchor=anchor) for anchor in ("low - 1", "high + 1"))
+    stretches = let(
+        "filter(stretches, s -> s.high - s.low + 1 >= width AND s.anchor >= 1 AND s.anchor <= size(codes))",
+        slots=f"filter(sequence(1, size(codes)), p -> codes[p - 1] > {_PLAIN} AND codes[p - 1] <= {_NAME})",
+        lows="filter(slots, (p, nth) -> NOT (get(slots, nth - 1) <=> p - 1))",
+        highs="filter(slots, (p, nth) -> NOT (get(slots, nth + 1) <=> p + 1))",
+        stretches=f"flatten(zip_with(lows, highs, (low, high) -> array({sides})))",
+    )
+    whole = struct(low="1", high="size(codes)", anchor="int(NULL)")
+    spans = project(templates.where("size(words) >= width"), "*", f"inline(concat(array({whole}), {stretches}))")
+    return derive(
+        derive(spans, at="explode(sequence(low, high - width + 1))"),
+        template_key="xxhash64(slice(codes, at, width), get(codes, anchor - 1), anchor - at)",
+    )
 
 
 def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
-    """Each window's ``key`` and words. One that is mostly slots would match too much, so it must match verbatim."""
+    """Each window's ``key`` and words. One that is mostly slots, as in title case, is also keyed word for word."""
     templates = derive(_templates(documents, *KEY), width=f"explode(cast(array({literals(widths)}) AS array<int>))")
     slots = f"size(array_remove(slice(kinds, at, width), {_PLAIN}))"
-    key = f"if(2 * {slots} <= width, xxhash64(slice(codes, at, width)), xxhash64(slice(words, at, width)))"
-    return project(_windows(templates), *KEY, "at", key=key, found="slice(words, at, width)")
+    keys = case(
+        [
+            (f"anchor IS NOT NULL OR 2 * {slots} <= width", "array(template_key)"),
+            (f"{slots} < width", f"array(template_key, {_VERBATIM_KEY})"),
+        ],
+        otherwise=f"array({_VERBATIM_KEY})",
+    )
+    windows = derive(_windows(templates), key=f"explode({keys})")
+    return project(windows, *KEY, "at", "key", found="slice(words, at, width)")
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    windows = _windows(derive(items, caseless_codes=_codes(names_are_slots=False)))
-    keys = ", ".join(f"xxhash64(slice({form}, at, width))" for form in _ITEM_FORMS)
-    return project(windows, "item", item_at="at", key=f"explode(array_distinct(array({keys})))")
+    """An item is indexed as written, without capitals to tell names by, and word for word."""
+    forms = derive(items, form=f"explode(array_distinct(array(codes, {_codes(names_are_slots=False)})))")
+    windows = _windows(amend(derive(forms, as_written="form = codes"), codes="form"))
+    keys = f"if(as_written AND anchor IS NULL, array(template_key, {_VERBATIM_KEY}), array(template_key))"
+    return project(windows, "item", item_at="at", key=f"explode({keys})")
 
 
 def _judged(alignments: DataFrame, rules: LeakRules) -> DataFrame:
@@ -115,15 +140,17 @@ def _judged(alignments: DataFrame, rules: LeakRules) -> DataFrame:
         distinct(f"transform(slots, pair -> {value})")
         for value in ("concat(pair.was, ' ', pair.now)", "pair.was", "pair.now")
     )
+    least_wording = f"least(size(filter(kinds, kind -> kind = {_PLAIN})), {rules.window // 2})"
     measures = let(
         struct(
             tokens=covered("windows"),
             verbatim=covered("filter(windows, pairs -> forall(pairs, pair -> pair.was = pair.now))"),
-            consistent=f"{fillings} = least({olds}, {news})",
+            consistent=f"{fillings} = least({olds}, {news}) AND {distinct('wording.at')} >= {least_wording}",
             changed="exists(slots, pair -> pair.was <> pair.now)",
         ),
         windows=f"transform(hits, hit -> transform(hit.found, (word, k) -> {pair}))",
         slots=f"filter(flatten(windows), pair -> pair.kind <> {_PLAIN})",
+        wording=f"filter(flatten(windows), pair -> pair.was = pair.now AND pair.kind IN ({_PLAIN}, {_NAME}))",
     )
     judged = project(alignments, "*", f"inline(array({measures}))")
     return judged.where(f"if(consistent, tokens, verbatim) >= least(size(words), {rules.min_tokens})")
@@ -134,8 +161,9 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
 
     Case, spacing and punctuation are ignored. A name is a word in mixed case. Slots are consistent if
     the item's values and the document's correspond one to one, as when Ana becomes Ben throughout. Where
-    they do not, only the windows that match word for word count. An item shorter than a window must
-    match whole.
+    they do not, only the windows that match word for word count. So it is for a row of figures that shares
+    neither half a window of the item's other words nor all of them. An item shorter than a window must
+    match whole, and one of nothing but slots word for word.
 
     Adds ``contaminated``, the sorted ``item_ids`` found, the ``matched_tokens`` of the longest leak, and
     ``reparameterised``: whether some leak has other slot values than its item.
@@ -151,13 +179,13 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
         items = project(benchmark, "item_id", "text", item="xxhash64(item_id, text)").distinct()
         items = derive(_templates(items, "item", "item_id"), width=f"least(size(words), {rules.window})")
         items = scratch.store(items.where("width > 0"))
-        tokens_by_width = dict(aggregate(items, ["width"], tokens="sum(size(words))").collect())
+        widths = [width for (width,) in project(items, "width").distinct().collect()]
 
-        windows = _document_windows(rows, list(tokens_by_width))
-        if len(_ITEM_FORMS) * sum(tokens_by_width.values()) <= rules.broadcast_windows:
-            hits = windows.join(F.broadcast(_item_windows(items)), "key")
+        windows, item_windows = _document_windows(rows, widths), _item_windows(items)
+        if item_windows.count() <= rules.broadcast_windows:
+            hits = windows.join(F.broadcast(item_windows), "key")
         else:
-            hits = lookup(windows, _item_windows(items), ["key"], "inner")
+            hits = lookup(windows, item_windows, ["key"], "inner")
 
         hits = derive(hits, shift="at - item_at")
         alignments = aggregate(hits, [*KEY, "item", "shift"], hits="collect_set(struct(item_at, found))")

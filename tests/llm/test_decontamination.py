@@ -57,6 +57,29 @@ def test_leaks_near_misses_and_odd_rows(spark, rules):
     assert Counter(found) == Counter(expected)
 
 
+def leaks(spark, items, texts):
+    """Per text, set among other words, the tokens matched and whether it has other values."""
+    rows = [(at, f"{prose(100 + at, 20)} {text} {prose(200 + at, 20)}") for at, text in enumerate(texts)]
+    marked = find_benchmark_leaks(documents(spark, rows), benchmark(spark, list(enumerate(items)))).collect()
+    return {texts[row.doc_id]: (row.matched_tokens, row.reparameterised) for row in marked}
+
+
+def test_questions_dense_in_slots_are_found_with_other_values(spark):
+    def figures(start):
+        return ", ".join(map(str, range(start, start + 20)))
+
+    race = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?".format
+    items = [race("Ana", 5, 30, "Ben", 8, 50), f"Find the mean of {figures(1)}.", f"{figures(30)}: what comes next?"]
+    cases = {
+        race("Kim", 7, 40, "Lee", 9, 55): (18, True),
+        race("Kim", 7, 40, "Kim", 9, 55): (0, False),
+        f"Find the mean of {figures(100)}.": (24, True),
+        f"{figures(100)}: what comes next?": (23, True),
+        f"a table of {figures(100)}": (0, False),
+    }
+    assert leaks(spark, items, list(cases)) == cases
+
+
 def test_empty_tables(spark):
     assert not results(find_benchmark_leaks(documents(spark, []), benchmark(spark, ITEMS)), "contaminated")
     marked = find_benchmark_leaks(documents(spark, [(1, prose(2, 40))]), benchmark(spark, []))
