@@ -2,7 +2,8 @@
 
 A text's *template* has a typed placeholder, a *slot*, for each number, name and unit. Windows of the
 documents' templates are hash-joined with those of the benchmark. Windows that place an item at the same
-spot of a document form an *alignment*, whose slot values are then checked for consistency.
+spot of a document form an *alignment*, whose slot values are then checked for consistency. Words put in
+or left out shift the rest of an item, so alignments at neighbouring shifts are added up.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from leadmill.llm.expressions import let
 from leadmill.llm.rows import KEY, Carried, by_key, keyed
 from leadmill.llm.scratch import Scratch, stored
 
-_TOKEN = literal(r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]")
+_NUMERAL = "[0-9]++(?:[.,][0-9]++)*+"
+_TOKEN = rf"[\p{{L}}\p{{M}}]+|{_NUMERAL}|[\p{{Sc}}%°]"
+_ODD_SPACING = literal(r"[\s-]{2,}|[\t-\r-]")
 _PLAIN, _NUMBER, _UNIT, _NAME = range(4)
 _VERBATIM_KEY = "xxhash64(slice(words, at, width))"
 
@@ -45,7 +48,7 @@ SENTENCE_OPENERS = """
 
 @dataclass(frozen=True)
 class LeakRules:
-    """An alignment is a leak if windows of ``window`` tokens cover ``min_tokens`` of the item, or all of it.
+    """A leak is found by windows of ``window`` tokens, and covers ``min_tokens`` of the item, or all of it.
 
     The benchmark's windows are broadcast if there are at most ``broadcast_windows``, and shuffled otherwise.
     """
@@ -61,23 +64,46 @@ def _codes(names_are_slots: bool = True) -> str:
     return f"zip_with(words, kinds, (word, kind) -> if({is_slot}, kind, xxhash64(word)))"
 
 
+def _joined_token() -> str:
+    """A pattern for tokens that takes a value of several words, such as Mary Jane or twenty-five, as one."""
+    end = r"(?![\p{L}\p{M}])"
+    number = f"(?i:{'|'.join(NUMBER_WORDS)}){end}"
+    no_names = "|".join(word for word in (*NUMBER_WORDS, *UNITS, *SENTENCE_OPENERS) if word.isalpha())
+    capitalised = r"\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
+    name = f"(?!(?i:{no_names}){end}){capitalised}"
+    names = rf"(?={capitalised} \p{{Lu}}){name}(?: {name})++"
+    more = f" (?:(?<=(?i:hundred|thousand) )and )?{number}"
+    return f"{names}|{_NUMERAL}(?:[/:]{_NUMERAL}|{more})++|{number}(?:{more})++|{_TOKEN}"
+
+
 def _templates(texts: DataFrame, *kept: str) -> DataFrame:
-    """Read each ``text`` into lower-case ``words``, their ``kinds`` and the template's ``codes``."""
+    """Read each ``text`` into lower-case ``words``, their ``kinds`` and the template's ``codes``.
+
+    Neighbouring names or numbers may be one value or several, so a text that has some is read both
+    ways, ``joined`` and not. For any other text, ``joined`` is null.
+    """
+    first_word = "substring_index(word, ' ', 1)"
     kind = case(
         [
-            (f"(word >= '0' AND word < ':') OR {is_in('word', NUMBER_WORDS)}", _NUMBER),
+            (f"(word >= '0' AND word < ':') OR {is_in(first_word, NUMBER_WORDS)}", _NUMBER),
             (is_in("word", UNITS), _UNIT),
             (f"token <> word AND token <> upper(token) AND NOT {is_in('word', SENTENCE_OPENERS)}", _NAME),
         ],
         otherwise=_PLAIN,
     )
+    both = f"array({struct(joined='false', tokens='singles')}, {struct(joined='true', tokens='runs')})"
+    readings = let(
+        f"if(size(singles) = size(runs), array({struct(joined='boolean(NULL)', tokens='singles')}), {both})",
+        spaced=f"regexp_replace(coalesce(text, ''), {_ODD_SPACING}, ' ')",
+        singles=f"regexp_extract_all(spaced, {literal(_TOKEN)}, 0)",
+        runs=f"regexp_extract_all(spaced, {literal(_joined_token())}, 0)",
+    )
     read = let(
         struct(words="words", kinds="kinds", codes=_codes()),
-        tokens=f"regexp_extract_all(coalesce(text, ''), {_TOKEN}, 0)",
         words="transform(tokens, token -> lower(token))",
         kinds=f"zip_with(tokens, words, (token, word) -> {kind})",
     )
-    return project(texts, *kept, f"inline(array({read}))")
+    return project(project(texts, *kept, f"inline({readings})"), *kept, "joined", f"inline(array({read}))")
 
 
 def _windows(templates: DataFrame) -> DataFrame:
@@ -114,7 +140,10 @@ def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
         otherwise=f"array({_VERBATIM_KEY})",
     )
     windows = derive(_windows(templates), key=f"explode({keys})")
-    return project(windows, *KEY, "at", "key", found="slice(words, at, width)")
+    skipped = "greatest(at - 1 - 2 * width, 0)"
+    words, kinds = (f"slice({column}, {skipped} + 1, 5 * width)" for column in ("words", "kinds"))
+    around = struct(skipped=skipped, words=words, kinds=kinds)
+    return project(windows, *KEY, "joined", "at", "key", found="slice(words, at, width)", around=around)
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
@@ -122,38 +151,96 @@ def _item_windows(items: DataFrame) -> DataFrame:
     forms = derive(items, form=f"explode(array_distinct(array(codes, {_codes(names_are_slots=False)})))")
     windows = _windows(amend(derive(forms, as_written="form = codes"), codes="form"))
     keys = f"if(as_written AND anchor IS NULL, array(template_key, {_VERBATIM_KEY}), array(template_key))"
-    return project(windows, "item", item_at="at", key=f"explode({keys})")
-
+    return project(windows, "reading", item_joined="joined", item_at="at", key=f"explode({keys})")
 
-def _judged(alignments: DataFrame, rules: LeakRules) -> DataFrame:
-    """The leaks among alignments, each of which has its ``hits`` and the item's ``words`` and ``kinds``."""
 
-    def distinct(values: str) -> str:
-        return f"size(array_distinct({values}))"
+def _pair(place: str, shift: str, word: str) -> str:
+    """SQL for a token of the item and the document's word for it, with both places counted from 0."""
+    return struct(at=place, spot=f"{place} + {shift}", kind=f"kinds[{place}]", was=f"words[{place}]", now=word)
 
-    def covered(windows: str) -> str:
-        return distinct(f"transform(flatten({windows}), pair -> pair.at)")
 
-    place = "hit.item_at + k - 1"
-    pair = struct(at=place, kind=f"kinds[{place}]", was=f"words[{place}]", now="word")
+def _is_consistent(pairs: str) -> str:
     fillings, olds, news = (
-        distinct(f"transform(slots, pair -> {value})")
-        for value in ("concat(pair.was, ' ', pair.now)", "pair.was", "pair.now")
+        f"size(array_distinct(transform(slots, pair -> {value})))"
+        for value in ("concat(pair.was, '=', pair.now)", "pair.was", "pair.now")
+    )
+    return let(f"{fillings} = least({olds}, {news})", slots=f"filter({pairs}, pair -> pair.kind <> {_PLAIN})")
+
+
+def _short_ends(around: str, edge: str, step: int, window: int) -> str:
+    """SQL for the parts that complete an item beyond one edge of an alignment but are too short for a window.
+
+    Lest chance supply one, it has to reach the item's end and be shifted by no more tokens than it has.
+    """
+    word, kind = (f"get({around}.{column}, p + shift + drift - {around}.skipped)" for column in ("words", "kinds"))
+    fits = f"{word} <=> words[p] OR (kinds[p] <> {_PLAIN} AND {kind} <=> kinds[p])"
+    pairs = f"transform(places, p -> {_pair('p', 'shift + drift', word)})"
+    is_found = f"size(places) >= greatest(abs(drift), 1) AND size(places) < {window} AND forall(places, p -> {fits})"
+    part = let(
+        f"if({is_found}, array({struct(shift='shift + drift', changed='false', pairs=pairs)}), array())",
+        places=f"filter(rest, p -> (p + drift - edge) * {step} > 0)",
+    )
+    return let(
+        f"flatten(transform(sequence({1 - window}, {window - 1}), drift -> {part}))",
+        edge=edge,
+        rest=f"filter(sequence(edge + {step}, edge + {2 * window * step}), p -> p >= 0 AND p < size(words))",
+    )
+
+
+def _parts(alignments: DataFrame, rules: LeakRules) -> DataFrame:
+    """What each alignment covers, with its short ends: once in all, and once with ``verbatim`` windows only."""
+    measures = let(
+        f"array({struct(verbatim='false', changed='changed', pairs='accepted')}, "
+        f"{struct(verbatim='true', changed='false', pairs='same')})",
+        windows=f"transform(hits, hit -> transform(hit.found, (w, k) -> {_pair('hit.item_at + k - 1', 'shift', 'w')}))",
+        covered="array_distinct(flatten(windows))",
+        same="array_distinct(flatten(filter(windows, pairs -> forall(pairs, pair -> pair.was = pair.now))))",
+        accepted=f"if({_is_consistent('covered')}, covered, same)",
+        changed="exists(covered, pair -> pair.was <> pair.now)",
+    )
+    measured = project(alignments, "*", f"inline({measures})").where("size(pairs) > 0")
+    heads = _short_ends("head", "array_min(pairs.at)", -1, rules.window)
+    tails = _short_ends("tail", "array_max(pairs.at)", 1, rules.window)
+    return derive(
+        measured,
+        item_tokens="size(words)",
+        item_wording=f"size(filter(kinds, kind -> kind = {_PLAIN}))",
+        parts=f"concat(array(struct(shift, changed, pairs)), {heads}, {tails})",
+    )
+
+
+def _judged(alignments: DataFrame, rules: LeakRules) -> DataFrame:
+    """The leaks among alignments, each of which has its ``hits`` and the item's ``words`` and ``kinds``.
+
+    Each part takes in those up to an item's length of shifts further on whose slots are consistent with
+    it. No token of the item or of the document counts twice.
+    """
+    keys = [*KEY, "item", "item_id", "item_tokens", "item_wording", "joined", "verbatim"]
+    by_shift = "array_sort(flatten(collect_list(parts)))"
+    taken = "array_contains(ats, pair.at) OR array_contains(spots, pair.spot)"
+    grown = let(
+        f"if({_is_consistent('merged')}, merged, chain)",
+        ats="chain.at",
+        spots="chain.spot",
+        merged=f"concat(chain, filter(other.pairs, pair -> NOT ({taken})))",
     )
-    least_wording = f"least(size(filter(kinds, kind -> kind = {_PLAIN})), {rules.window // 2})"
+    # A shift has one alignment, and at most two ends from each alignment less than a window away.
+    later = f"slice(parts, nth + 2, if(size(part.pairs) < item_tokens, (item_tokens + 1) * {4 * rules.window}, 0))"
+    is_wanted = "size(chain) < item_tokens AND other.shift - part.shift <= item_tokens"
     measures = let(
         struct(
-            tokens=covered("windows"),
-            verbatim=covered("filter(windows, pairs -> forall(pairs, pair -> pair.was = pair.now))"),
-            consistent=f"{fillings} = least({olds}, {news}) AND {distinct('wording.at')} >= {least_wording}",
-            changed="exists(slots, pair -> pair.was <> pair.now)",
+            tokens="size(pairs)",
+            wording=f"size(filter(pairs, pair -> pair.was = pair.now AND pair.kind IN ({_PLAIN}, {_NAME})))",
+            is_copy="is_copy",
+            changed="part.changed OR NOT is_copy",
         ),
-        windows=f"transform(hits, hit -> transform(hit.found, (word, k) -> {pair}))",
-        slots=f"filter(flatten(windows), pair -> pair.kind <> {_PLAIN})",
-        wording=f"filter(flatten(windows), pair -> pair.was = pair.now AND pair.kind IN ({_PLAIN}, {_NAME}))",
+        pairs=f"aggregate({later}, part.pairs, (chain, other) -> if({is_wanted}, {grown}, chain))",
+        is_copy="forall(pairs, pair -> pair.was = pair.now)",
     )
-    judged = project(alignments, "*", f"inline(array({measures}))")
-    return judged.where(f"if(consistent, tokens, verbatim) >= least(size(words), {rules.min_tokens})")
+    gathered = aggregate(_parts(alignments, rules), keys, parts=by_shift)
+    judged = project(gathered, *keys, f"inline(transform(parts, (part, nth) -> {measures}))")
+    is_worded = f"is_copy OR wording >= least(item_wording, {rules.window // 2})"
+    return judged.where(f"tokens >= least(item_tokens, {rules.min_tokens}) AND ({is_worded})")
 
 
 def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -165,6 +252,9 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
     neither half a window of the item's other words nor all of them. An item shorter than a window must
     match whole, and one of nothing but slots word for word.
 
+    A value may have any number of words, and the parts of an item between inserted or missing words
+    are added up. Each part needs a window's length, unless it begins or ends the item next to one that has it.
+
     Adds ``contaminated``, the sorted ``item_ids`` found, the ``matched_tokens`` of the longest leak, and
     ``reparameterised``: whether some leak has other slot values than its item.
 
@@ -178,7 +268,7 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
     with Scratch(documents.sparkSession) as scratch:
         items = project(benchmark, "item_id", "text", item="xxhash64(item_id, text)").distinct()
         items = derive(_templates(items, "item", "item_id"), width=f"least(size(words), {rules.window})")
-        items = scratch.store(items.where("width > 0"))
+        items = scratch.store(derive(items.where("width > 0"), reading="xxhash64(item, joined)"))
         widths = [width for (width,) in project(items, "width").distinct().collect()]
 
         windows, item_windows = _document_windows(rows, widths), _item_windows(items)
@@ -187,14 +277,27 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
         else:
             hits = lookup(windows, item_windows, ["key"], "inner")
 
-        hits = derive(hits, shift="at - item_at")
-        alignments = aggregate(hits, [*KEY, "item", "shift"], hits="collect_set(struct(item_at, found))")
+        hits = derive(hits.where("coalesce(joined = item_joined, true)"), shift="at - item_at")
+        alignments = aggregate(
+            amend(hits, joined="coalesce(joined, item_joined, false)"),
+            [*KEY, "reading", "joined", "shift"],
+            hits="collect_set(struct(item_at, found))",
+            head="min_by(around, at)",
+            tail="max_by(around, at)",
+        )
+        # Joining can attach a name next to an exact copy to it, so the plain reading decides where it is as long.
+        by_item = aggregate(
+            _judged(lookup(alignments, items.drop("joined"), ["reading"], "inner"), rules),
+            [*KEY, "item", "item_id"],
+            longest="max(tokens)",
+            differs="if(max(if(joined, 0, tokens)) = max(tokens), bool_or(changed AND NOT joined), bool_or(changed))",
+        )
         leaks = aggregate(
-            _judged(lookup(alignments, items, ["item"], "inner"), rules),
+            by_item,
             KEY,
             items="sort_array(collect_set(item_id))",
-            tokens="max(tokens)",
-            changed="bool_or(changed)",
+            tokens="max(longest)",
+            changed="bool_or(differs)",
         )
         leaks = stored(leaks)
     return table.result(

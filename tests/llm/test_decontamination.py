@@ -80,6 +80,26 @@ def test_questions_dense_in_slots_are_found_with_other_values(spark):
     assert leaks(spark, items, list(cases)) == cases
 
 
+def test_values_of_other_lengths_and_inserted_words_do_not_split_a_leak(spark):
+    sheep = "A farmer sold some of his sheep and has {} left in the field. How many did he sell?".format
+    pears = "{0} buys {1} pears and gives {2} to her friend. How many has {0} left?".format
+    cases = {
+        sheep("twenty five"): (19, True),
+        sheep("one hundred and twenty-five"): (19, True),
+        sheep("only 12"): (19, False),
+        sheep(12).replace("sheep", "sheep yesterday"): (19, False),
+        sheep(30).replace("field", "big green field"): (19, True),
+        sheep(12).replace("has ", ""): (18, False),
+        pears("Ana", 9, "thirty one"): (15, True),
+        "Quiz " + pears("Mary Jane", "forty two", 3): (18, False),
+        QUESTION.format("Mary Jane", "Kim", "twenty five", 12, "miles"): (23, True),
+        QUESTION.format("Mary Jane", "Mary Jane", "twenty five", 12, "miles"): (0, False),
+        sheep(f"12 {prose(1, 200)}"): (0, False),
+        "A farmer sold some of his sheep and has " * 3: (0, False),
+    }
+    assert leaks(spark, [sheep(12), pears("Mary Jane", "forty two", 3), ITEMS[0][1]], list(cases)) == cases
+
+
 def test_empty_tables(spark):
     assert not results(find_benchmark_leaks(documents(spark, []), benchmark(spark, ITEMS)), "contaminated")
     marked = find_benchmark_leaks(documents(spark, [(1, prose(2, 40))]), benchmark(spark, []))
