@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.frames import project
+from leadmill.llm.alignment import align_tokenizers, rate_links
 from leadmill.llm.decontamination import find_benchmark_leaks
 from leadmill.llm.licenses import scan_licenses
+from leadmill.llm.lm_scoring import PieceModel, adapt_model, score_documents
 from leadmill.llm.near_dedup import Similarity, group_near_duplicates
 from leadmill.llm.packing import pack_documents
 from leadmill.llm.quality import fit_log_ratios, judge_quality
@@ -20,6 +22,10 @@ from leadmill.llm.suffix_dedup import remove_repeated_bytes
 from leadmill.llm.tables import read_documents, read_pages, read_table, read_trusted_ids, tokenizer_file
 from leadmill.llm.token_shards import write_token_shards
 from leadmill.llm.warc import fill_revisits, read_archives, write_archives
+from leadmill.llm.word_counts import add_baseline_scores, count_words
+
+# A tenth of the documents is kept out of training, as is any document without an id.
+_IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 10 = 0, true)"
 
 
 def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,3 +94,26 @@ def token_shard_round_trip(
     vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     shards = write_token_shards(read_documents(spark, input_dir), output_dir or new_folder(spark), vocabulary, end_id=2)
     return project(shards.documents(), "doc_id", "start", "n_tokens", ids_crc32="crc32(ids)")
+
+
+def language_model_scores(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its log10 probability over all subword segmentations, beside that under plain word counts.
+
+    ``vocabulary_score`` weights the pieces by the vocabulary's own scores, and ``score`` by those scores as
+    adapted to the documents that are not ``held_out``.
+    """
+    documents = project(read_documents(spark, input_dir), "doc_id", "text", held_out=_IS_HELD_OUT)
+    counts = count_words(documents.where("NOT held_out"))
+    given = PieceModel.from_sentencepiece(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    scored = score_documents(documents, score=adapt_model(given, counts), vocabulary_score=given)
+    measures = "n_tokens n_known train_tokens base_score score vocabulary_score".split()
+    return project(add_baseline_scores(scored, counts), "doc_id", "held_out", *measures)
+
+
+def tokenizer_alignment(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens group, and how usual its links are in the corpus."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    sizes = "doc_id n_a n_b n_groups n_links".split()
+    aligned = align_tokenizers(read_documents(spark, input_dir), *files)
+    rated = rate_links(project(aligned, *sizes, "links", groups_sha256="if(n_groups > 0, sha2(groups, 256), '')"))
+    return project(rated, *sizes, "n_best", "count_sum", "groups_sha256")

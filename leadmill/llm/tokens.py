@@ -164,7 +164,11 @@ class _WithItsClass:
         return cloudpickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def broadcast_by_value(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its class."""
+    return spark.sparkContext.broadcast(_WithItsClass(value))
+
+
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast:
     """Broadcast one vocabulary file, so that executors need no copy and workers keep it between tasks."""
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
-    return spark.sparkContext.broadcast(_WithItsClass(encoder))
+    return broadcast_by_value(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
