@@ -79,6 +79,12 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
 
 
+def differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The different rows that two frames do not have equally often."""
+    both = union([derive(one, _side="1"), derive(other, _side="-1")])
+    return aggregate(both, one.columns, _surplus="sum(_side)").where("_surplus <> 0").drop("_surplus")
+
+
 def sort(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort by range partitioning."""
     keys = [
@@ -185,3 +191,19 @@ def join_in_order(
     rows = project(df, key, *before_ord, "ord", *after_ord, _block=f"shiftright(ord, {_BLOCK_BITS})", text=entry)
     rows = derive(rows, entries="1", first_entry="text")
     return joined(joined(rows, [key, *block], ["ord", *after_ord]), [key], block)
+
+
+def join_in_blocks(
+    df: DataFrame, key: str, entry: str, separator: str, order: Sequence[str], size: int, skipped: int = 0
+) -> DataFrame:
+    """Each key's entries in the order of some columns, less the first ``skipped``, as rows of at most ``size``.
+
+    A row has ``block_no`` from 1, its number of ``entries`` and their joined ``text``. Unlike in ``join_in_order``,
+    no task and no value ever holds a whole key, so a key may have any number of entries.
+    """
+    if size < 1:
+        raise ValueError("A block must hold at least one entry.")
+    placed = number_rows(project(df, key, *order, _entry=entry), order, "_place", within=[key])
+    blocks = derive(placed.where(f"_place > {skipped}"), block_no=f"(_place - {skipped + 1}) div {size} + 1")
+    text = f"array_join(sort_array(collect_list(struct(_place, _entry)))._entry, {literal(separator)})"
+    return aggregate(blocks, [key, "block_no"], entries="count(*)", text=text)

@@ -7,13 +7,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from leadmill.frames import aggregate, computed_once, derive, first_per_key, lookup, project
+from leadmill.frames import aggregate, computed_once, derive, first_per_key, project
 from leadmill.functions.dates import iso_day
 from leadmill.functions.sql import literals
 from leadmill.functions.text import blank_to_null, is_filled, mentions
 from leadmill.functions.urls import company_key
 from leadmill.operators.leads import by_domain
 from leadmill.settings import SignalRules
+from leadmill.skew import salted_lookup
 
 
 def page_owners(companies: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def recent_adverts(adverts: DataFrame, rules: SignalRules, *as_of: date) -> Data
 
 def match_adverts(recent: DataFrame, owners: DataFrame) -> DataFrame:
     """Tie adverts to accounts by company page; the advertised company name is not reliable."""
-    return lookup(recent, owners, ["company_key"], "inner").drop("company_key")
+    return salted_lookup(recent, owners, ["company_key"], "inner").drop("company_key")
 
 
 def advert_merit(rules: SignalRules) -> str:

@@ -10,6 +10,7 @@ from leadmill.functions.text import blank_to_null, clean, is_filled, mentions
 from leadmill.functions.titles import SALES_LEADER, SENIORITY_LABELS, TitleRules, seniority_label, seniority_rank
 from leadmill.functions.urls import company_key, person_key
 from leadmill.settings import Sites
+from leadmill.skew import salted_lookup
 
 LEAD_COLUMNS = (
     "ord", "domain", "company_name", "website", "company_type", "country", "hq_city", "hq_region",
@@ -64,7 +65,7 @@ def build_leads(contacts: DataFrame, titles: TitleRules) -> DataFrame:
         _primary_ord=coalesce(first_of_each_class),
     )
     return project(
-        lookup(leads, companies, ["domain"]),
+        salted_lookup(leads, companies, ["domain"]),
         "* EXCEPT (_rank, _primary_ord)",
         origin="'contacts'",
         contact_seniority=seniority_label("_rank"),

@@ -11,6 +11,7 @@ from leadmill.functions.dates import iso_day
 from leadmill.functions.sql import case, literal
 from leadmill.functions.text import blank_to_null
 from leadmill.functions.urls import person_key
+from leadmill.key_sets import bloom_filtered
 from leadmill.settings import SignalRules
 
 HIT_SNIPPET_LENGTH = 200
@@ -21,17 +22,19 @@ POST_URL = f"coalesce({blank_to_null('post_url')}, {blank_to_null('share_url')})
 POST_IDENTITY = ("person_key", "post_key")
 
 
-def read_deliveries(posts: DataFrame, rules: SignalRules, as_of: date) -> DataFrame:
+def read_deliveries(posts: DataFrame, rules: SignalRules, as_of: date, watched: DataFrame | None = None) -> DataFrame:
     """Each delivered post's identity, day and topic, without its long ``content``.
 
     The whole content is classified here, where it is read, so that it never enters a shuffle.
     ``posted_day`` is null outside the window. Such rows stay, because a post's first delivery
-    decides its date even if a later one claims another.
+    decides its date even if a later one claims another. Given stored ``watched`` profiles, a Bloom
+    filter drops nearly all posts of other profiles before their content is looked at.
     """
     day = literal(as_of)
+    posts = computed_once(derive(posts, person_key=person_key("target_url")), "person_key")
+    posts = posts.where("person_key IS NOT NULL")
     rows = derive(
-        posts,
-        person_key=person_key("target_url"),
+        posts if watched is None else bloom_filtered(posts, watched.select("person_key")),
         url=POST_URL,
         post_key="coalesce(concat('url ', url), concat('ord ', ord))",
         _day=iso_day("posted_date"),
@@ -43,8 +46,7 @@ def read_deliveries(posts: DataFrame, rules: SignalRules, as_of: date) -> DataFr
         ]),
         snippet=rf"if(tier IS NULL, NULL, replace(left(content, {HIT_SNIPPET_LENGTH}), '\n', ' '))",
     )
-    rows = project(rows, "ord", *POST_IDENTITY, "url", "posted_date", "posted_day", "tier", "snippet")
-    return computed_once(rows, "person_key").where("person_key IS NOT NULL")
+    return project(rows, "ord", *POST_IDENTITY, "url", "posted_date", "posted_day", "tier", "snippet")
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:

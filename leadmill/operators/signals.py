@@ -18,6 +18,7 @@ from leadmill.functions.sql import case, literals
 from leadmill.functions.text import blank_to_null, pieces
 from leadmill.operators.leads import by_domain, latest_by_name
 from leadmill.settings import SignalRules
+from leadmill.skew import salted_lookup
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def attach_signals(leads: DataFrame, hits: Mapping[Signal, DataFrame]) -> DataFr
     if len(hits) > 1:
         companies = aggregate(companies, ["domain"], **{name: f"max({name})" for name in columns})
     flags = {signal.flag: f"coalesce({signal.flag}, false)" for signal in hits}
-    return amend(lookup(leads.drop(*columns), companies, ["domain"]), **flags)
+    return amend(salted_lookup(leads.drop(*columns), companies, ["domain"]), **flags)
 
 
 def carry_signals(leads: DataFrame, earlier: DataFrame, rules: SignalRules, as_of: date) -> DataFrame:

@@ -13,8 +13,6 @@ from urllib.parse import urlsplit
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
 _CONTEXT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -26,9 +24,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stream keys never expire, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs share many wide stages. These keep Spark from compiling and describing them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -61,7 +56,6 @@ def local_session(cores: int, memory: str = "8g", conf: Mapping[str, str] | None
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
-        "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
         "spark.ui.showConsoleProgress": "false",
         **(conf or {}),
     })
@@ -96,6 +90,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size by which Spark decides, before running anything, whether to broadcast a frame."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
