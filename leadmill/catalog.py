@@ -17,16 +17,18 @@ from leadmill.plans import (
     models,
     people,
     recovery,
+    refresh,
     reports,
     signals,
+    top_up,
 )
 from leadmill.streaming import ingest, scores
 from leadmill.streaming import people as people_streams
 from leadmill.streaming import signals as signal_streams
 
 _MODULES = (
-    captures, landed, companies, people, leads, signals, recovery, exports, reports, end_to_end, models,
-    ingest, people_streams, signal_streams, scores,
+    captures, landed, companies, refresh, people, leads, top_up, signals, recovery, exports, reports, end_to_end,
+    models, ingest, people_streams, signal_streams, scores,
 )
 
 

@@ -11,8 +11,8 @@ from leadmill.frames import (
     computed_once,
     derive,
     first_per_key,
+    join_in_blocks,
     join_in_order,
-    lookup,
     number_rows,
     project,
     top_rows,
@@ -75,7 +75,7 @@ _NUMBER_READERS = {
 }
 
 
-def _conform(raw: DataFrame, source: str, source_rank: int, /, **special: str) -> DataFrame:
+def _conform(raw: DataFrame, source: str, source_rank: int, /, *carried: str, **special: str) -> DataFrame:
     present = set(raw.columns)
     details = {
         name: _NUMBER_READERS.get(name, clean)(name if name in present else "string(NULL)")
@@ -85,6 +85,7 @@ def _conform(raw: DataFrame, source: str, source_rank: int, /, **special: str) -
         raw,
         "ord",
         "scraped_at",
+        *carried,
         source=literal(source),
         source_rank="source_rank" if "source_rank" in present else str(source_rank),
         item_no="item_no" if "item_no" in present else "0",
@@ -92,13 +93,16 @@ def _conform(raw: DataFrame, source: str, source_rank: int, /, **special: str) -
     )
 
 
-def conform_companies(registry: DataFrame, directory: DataFrame, categories: Sequence[Category]) -> DataFrame:
-    """Stack both sources in one trimmed, typed layout in which blank text is null."""
+def conform_companies(
+    registry: DataFrame, directory: DataFrame, categories: Sequence[Category], *carried: str
+) -> DataFrame:
+    """Stack both sources in one trimmed, typed layout in which blank text is null, with any ``carried`` columns."""
     agency_types = {category.name: category.company_type for category in categories}
     registry = _conform(
         registry,
         "registry",
         0,
+        *carried,
         company_type="'B2B SaaS'",
         headcount_bucket=clean("employee_range"),
         revenue_bucket=clean("revenue_range"),
@@ -108,6 +112,7 @@ def conform_companies(registry: DataFrame, directory: DataFrame, categories: Seq
         directory,
         "directory",
         1,
+        *carried,
         company_type=mapped(clean("category"), agency_types),
         headcount_bucket=clean("team_size"),
         industries_or_category=clean("category"),
@@ -170,6 +175,12 @@ def duplicate_notes(all_sightings: DataFrame) -> DataFrame:
     return project(listed.where("entries > 1"), "domain", duplicate_count="entries - 1", notes=others)
 
 
+def note_blocks(kept: DataFrame, size: int) -> DataFrame:
+    """The ``duplicate_notes`` as numbered blocks of at most ``size`` entries, for domains with any number of rows."""
+    blocks = join_in_blocks(kept, "domain", _DUPLICATE_NOTE, _NOTE_SEPARATOR, FIRST_SEEN, size, skipped=1)
+    return blocks.withColumnRenamed("text", "notes")
+
+
 def _with_notes(survivors: DataFrame, notes: DataFrame) -> DataFrame:
     return amend(survivors.join(notes, "domain", "left"), duplicate_count="coalesce(duplicate_count, 0)")
 
@@ -210,23 +221,18 @@ def build_master(kept: DataFrame, ideal: IdealCustomer) -> DataFrame:
     return _with_notes(numbered, duplicate_notes(sightings(kept)))
 
 
-def merge_into_master(
-    master: DataFrame, all_sightings: DataFrame, arrivals: DataFrame, ideal: IdealCustomer
-) -> DataFrame:
-    """Merge newly kept rows into a master, deduplicating only the domains that they touch.
+def merge_into_master(master: DataFrame, touched: DataFrame, kept: DataFrame, ideal: IdealCustomer) -> DataFrame:
+    """Replace the ``touched`` domains of a master, given all of their ``kept`` rows, and number it again.
 
-    ``all_sightings`` holds each row behind the master and each arrival once, so merging the same
-    arrivals again gives the same master.
+    A touched domain without a kept row leaves the master.
     """
-    touched = arrivals.select("domain").distinct()
-    old_notes = project(master.where("notes IS NOT NULL"), "domain", "duplicate_count", "notes")
-    notes = union([
-        old_notes.join(touched, "domain", "left_anti"),
-        duplicate_notes(lookup(all_sightings, touched, ["domain"], "left_semi")),
+    untouched = master.join(touched, "domain", "left_anti")
+    old_notes = project(untouched.where("notes IS NOT NULL"), "domain", "duplicate_count", "notes")
+    rows = union([
+        untouched.drop("company_no", "company_id", "duplicate_count", "notes"),
+        add_priority(first_per_domain(kept), ideal),
     ])
-    master = master.drop("company_no", "company_id", "duplicate_count", "notes")
-    merged = first_per_domain(union([master.join(touched, "domain", "left_semi"), add_priority(arrivals, ideal)]))
-    return _with_notes(number_companies(union([master.join(touched, "domain", "left_anti"), merged])), notes)
+    return _with_notes(number_companies(rows), union([old_notes, duplicate_notes(sightings(kept))]))
 
 
 def complete_profiles(master: DataFrame, sites: Sites) -> DataFrame:

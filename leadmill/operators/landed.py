@@ -94,7 +94,7 @@ def table_rows(read: DataFrame, feed: str) -> DataFrame:
     usable = _IS_READABLE if feed == "employees" else "status = 'ok'"
     columns = {column: f"{feed}.{path}" for column, path in _LINES[feed][1].items()}
     if feed == "employees":
-        columns |= {"results": f"coalesce({columns['results']}, array())", "searched_at": "landed_at"}
+        columns |= {"results": f"if(status = 'ok', {columns['results']}, array())", "searched_at": "landed_at"}
     return in_layout(derive(read.where(f"feed = '{feed}' AND {usable}"), **columns), SCHEMAS[TABLES[feed]])
 
 

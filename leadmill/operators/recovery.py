@@ -16,6 +16,7 @@ from leadmill.frames import (
     computed_once,
     derive,
     first_per_key,
+    join_in_blocks,
     join_in_order,
     lookup,
     project,
@@ -31,6 +32,8 @@ from leadmill.operators.people import flag_companies
 
 RECOVERED_STATUS = "VALID (recovery)"
 
+_ALTERNATE = "concat(coalesce(contact_name, ''), ' (', coalesce(contact_title, ''), ')')"
+
 
 def alias_steps(research: DataFrame) -> DataFrame:
     """The distinct findings that mail at ``email_domain`` belongs to ``company_domain``."""
@@ -215,11 +218,16 @@ def alternate_lists(leads: DataFrame) -> DataFrame:
     """The ``gap_companies``, each with its other contacts as "name (title)" in listed order."""
     gaps = gap_companies(leads)
     others = gap_contacts(leads, gaps).where("NOT is_primary_contact")
-    entry = "concat(coalesce(contact_name, ''), ' (', coalesce(contact_title, ''), ')')"
-    lists = project(join_in_order(others, "domain", entry, "; "), "domain", alternates="text")
+    lists = project(join_in_order(others, "domain", _ALTERNATE, "; "), "domain", alternates="text")
     return gaps.join(lists, "domain", "left")
 
 
+def alternate_blocks(leads: DataFrame, size: int) -> DataFrame:
+    """The ``alternate_lists`` as numbered blocks of at most ``size`` people, for companies with any number of them."""
+    others = gap_contacts(leads, gap_companies(leads)).where("NOT is_primary_contact")
+    return join_in_blocks(others, "domain", _ALTERNATE, "; ", ["ord"], size).withColumnRenamed("text", "alternates")
+
+
 def retry_worklist(gaps: DataFrame, found: DataFrame) -> DataFrame:
     """The untried ``gap_contacts`` plus newly researched people at the same companies."""
     researched = project(
@@ -249,7 +257,7 @@ def expansion_contacts(pool: DataFrame, contacts: DataFrame, found: DataFrame, s
         **{name: blank_to_null(name) for name in ("full_name", "title", "person_linkedin_url", "status")},
     )
     researched = suffixes.add_root_domains(researched, domain="site")
-    founders = first_per_key(researched, ["domain"], ["ord DESC"]).drop("ord")
+    founders = first_per_key(researched, ["domain"], ["ord DESC"]).withColumnRenamed("ord", "founder_ord")
     reserve = pool.join(contacts.select("domain").distinct(), "domain", "left_anti")
     return derive(
         reserve.join(founders, "domain", "left"),

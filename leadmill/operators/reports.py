@@ -17,6 +17,27 @@ BLANK = "(blank)"
 SCORE_THRESHOLDS = (70, 50, 30)
 DELAY_PERCENTILES = (50, 90, 99)
 
+_IS_VALID = f"email IS NOT NULL AND email_status IN ({literals(['VALID', RECOVERED_STATUS])})"
+# These aggregates need no grouping, so the write of a lead table can take them on its way.
+SCORE_SPREAD = {
+    "leads": "count(*)",
+    **{f"at_least_{score}": f"count_if(lead_score >= {score})" for score in SCORE_THRESHOLDS},
+    "emailed_50": "count_if(email IS NOT NULL AND lead_score >= 50)",
+    "min_score": "min(lead_score)",
+    "max_score": "max(lead_score)",
+}
+LETTER_TIERS = {
+    name: f"count_if(lead_score_tier = '{letter}')"
+    for name, letter in {"tier_a_plus": "A+", "tier_a": "A", "tier_b": "B", "tier_c": "C"}.items()
+}
+# A company's primary contact has an email if any of its contacts has.
+EMAIL_COVERAGE = {
+    "emailed_contacts": "count(email)",
+    "valid_contacts": f"count_if({_IS_VALID})",
+    "emailed_companies": "count_if(is_primary_contact AND email IS NOT NULL)",
+    "gap_companies": "count_if(is_primary_contact AND email IS NULL)",
+}
+
 # 2**14 registers give distinct counts a standard error under 1% in 8 KB per group.
 _SKETCH_BITS = 14
 
@@ -162,13 +183,12 @@ def email_coverage(stage: str, contacts: DataFrame, attempts: DataFrame | None =
     }
     if "outcome" not in contacts.columns:
         contacts = derive(contacts, outcome="string(NULL)")
-    is_valid = f"email IS NOT NULL AND email_status IN ({literals(['VALID', RECOVERED_STATUS])})"
     parts = aggregate(
         contacts,
         ["domain"],
         contacts="count(*)",
         emails="count(email)",
-        valid=f"count_if({is_valid})",
+        valid=f"count_if({_IS_VALID})",
         **outcomes,
     )
     if attempts is not None:
@@ -211,32 +231,14 @@ def signal_summary(leads: DataFrame) -> DataFrame:
     return _lines(leads.where("is_primary_contact"), lines)
 
 
-def score_spread(scored: DataFrame, /, **more: str) -> DataFrame:
-    """One row on how raw lead scores are spread, with any further aggregates."""
-    return aggregate(
-        scored,
-        leads="count(*)",
-        **{f"at_least_{score}": f"count_if(lead_score >= {score})" for score in SCORE_THRESHOLDS},
-        emailed_50="count_if(email IS NOT NULL AND lead_score >= 50)",
-        min_score="min(lead_score)",
-        max_score="max(lead_score)",
-        **more,
-    )
-
-
 def tier_summary(ranked: DataFrame) -> DataFrame:
     """Leads per heat tier, and how many of them have an email."""
     return aggregate(ranked, ["tier"], leads="count(*)", emailed="count(email)")
 
 
 def score_summary(scopes: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named list of prioritised leads, the ``score_spread`` and the rows per letter tier."""
-    letters = {"tier_a_plus": "A+", "tier_a": "A", "tier_b": "B", "tier_c": "C"}
-    tiers = {name: f"count_if(lead_score_tier = '{letter}')" for name, letter in letters.items()}
-    return union(
-        project(score_spread(leads, **tiers), f"{literal(scope)} AS scope", "*")
-        for scope, leads in scopes.items()
-    )
+    """Per named list of prioritised leads, the ``SCORE_SPREAD`` and the rows per letter tier."""
+    return union(aggregate(rows, scope=literal(name), **SCORE_SPREAD, **LETTER_TIERS) for name, rows in scopes.items())
 
 
 def funnel(stages: Mapping[str, DataFrame]) -> DataFrame:

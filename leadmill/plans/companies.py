@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.frames import derive, in_layout, project, sort, union
@@ -16,6 +14,8 @@ from leadmill.schemas import SCHEMAS
 from leadmill.settings import DEFAULTS, Settings
 
 COMPANY_INPUTS = ("registry_raw", "directory_raw", "suffix_rules")
+# Entries per row in the lists that are written in blocks.
+BLOCK_SIZE = 1000
 
 _RANGES = "headcount_min headcount_max revenue_min revenue_max".split()
 _SCREENED = "source ord domain country headcount_min headcount_max reject_reason".split()
@@ -83,6 +83,19 @@ def master_of(run: Run, screened_rows: DataFrame) -> DataFrame:
     return project(master, *companies.MASTER_COLUMNS)
 
 
+def export_shortlist(run: Run, master: DataFrame, name: str) -> None:
+    """Write the first companies of a master as a spreadsheet."""
+    size = run.settings.customer.shortlist_size
+    top = sort(master.where(f"company_no <= {size}"), ["company_no"]).limit(size)
+    run.warehouse.export(name, top, master.columns, bom=True)
+
+
+def _master_with_note_blocks(run: Run, screened_rows: DataFrame) -> DataFrame:
+    run.warehouse.save("company_notes", companies.note_blocks(companies.kept_companies(screened_rows), BLOCK_SIZE))
+    master = derive(companies.number_companies(survivors(run, screened_rows)), notes="string(NULL)")
+    return project(master, *companies.MASTER_COLUMNS)
+
+
 def _screen(run: Run, registry_rows: DataFrame, agencies: DataFrame) -> DataFrame:
     rows = companies.conform_companies(registry_rows, agencies, run.settings.categories)
     return companies.screen_companies(rows, run.suffixes, run.settings.customer)
@@ -157,24 +170,45 @@ def company_dedupe(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return project(deduped, "domain", "source", "ord", "duplicate_count", "notes")
 
 
+def duplicate_note_blocks(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """List each domain's dropped duplicates in numbered blocks, so that a domain may have any number of them.
+
+    Writes ``company_notes``. A domain's blocks, joined in order by "; ", are its notes in the master.
+    """
+    run = Run(spark, input_dir, output_dir, settings)
+    rows = run.stage("screened_companies", COMPANY_INPUTS, lambda: screened(run))
+    return run.warehouse.save("company_notes", companies.note_blocks(companies.kept_companies(rows), size))
+
+
 def company_master(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    notes_in_blocks: bool = False,
 ) -> DataFrame:
     """Build the company master: both sources screened, deduplicated, scored and numbered.
 
-    Writes ``company_master``, its first companies as ``exports/top_companies``, and
-    ``reports/company_drops``. ``screened_companies`` has every raw row with its domain and verdict, which
-    lists a domain's duplicates one per row however many there are.
+    Writes ``company_master``, its first companies as ``exports/top_companies``, ``reports/company_drops``, and
+    ``screened_companies``, which has every raw row with its domain and verdict. If a domain has too many
+    duplicates for one value, use ``notes_in_blocks``: the notes then stay null and go to ``company_notes``.
     """
     run = Run(spark, input_dir, output_dir, settings)
     rows = run.stage("screened_companies", COMPANY_INPUTS, lambda: screened(run))
+    build = _master_with_note_blocks if notes_in_blocks else master_of
     master, _ = run.together(
-        lambda: run.warehouse.save("company_master", master_of(run, rows)),
+        lambda: run.warehouse.save("company_master", build(run, rows)),
         lambda: run.report("company_drops", reports.drop_ledger(rows)),
     )
-    size = settings.customer.shortlist_size
-    top = sort(master.where(f"company_no <= {size}"), ["company_no"]).limit(size)
-    run.warehouse.export("top_companies", top, master.columns, bom=True)
+    export_shortlist(run, master, "top_companies")
     return master
 
 
@@ -196,39 +230,6 @@ def complete_profile_companies(
     return project(run.warehouse.save("company_pool", complete), *_POOLED)
 
 
-def company_master_refresh(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    *,
-    since: datetime | None = None,
-) -> DataFrame:
-    """Merge newly scraped rows into the stored master and say what changed for each company.
-
-    A row is new if no earlier run has merged it, whenever it was scraped. The first run starts
-    ``refresh/master`` from the rows scraped before ``since``, by default the start of the as-of month.
-    """
-    run = Run(spark, input_dir, output_dir, settings)
-    warehouse, kept = run.warehouse, companies.kept_companies(screened(run))
-    # Other rules would have kept other rows, so they start a new master.
-    label = run.inputs.fingerprint(["suffix_rules"], settings.customer, settings.categories)
-    old_master, merged = (warehouse.load(f"refresh/{table}", label) for table in ("master", "sightings"))
-
-    # Rows count as merged only after the master that has them is stored, so a stop loses none.
-    if old_master is None or merged is None:
-        kept = materialize(kept)
-        earlier = kept.where(f"scraped_at < {literal(since or settings.month_start)}")
-        old_master = warehouse.save("refresh/master", companies.build_master(earlier, settings.customer), label)
-        merged = warehouse.save("refresh/sightings", companies.sightings(earlier), label)
-    arrivals = materialize(warehouse.unseen("refresh/sightings", kept, companies.FIRST_SEEN))
-    sightings = union([merged, companies.sightings(arrivals)])
-    master = companies.merge_into_master(old_master, sightings, arrivals, settings.customer)
-    master = warehouse.save("refresh/master", master, label)
-    warehouse.append("refresh/sightings", companies.sightings(arrivals))
-    return companies.master_changes(old_master, master)
-
-
 def captures_to_company_master(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -12,22 +12,22 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import lookup, project
+from leadmill.frames import aggregate, amend, lookup, project
 from leadmill.operators import companies, people, recovery, reports, research, scoring
 from leadmill.operators.leads import LEAD_COLUMNS, accounts, build_leads
 from leadmill.plans.companies import COMPANY_INPUTS, master_of, numbered_pool, screened, survivors
 from leadmill.plans.exports import ALL_CONTACTS_COLUMNS, export_all_contacts, export_consolidated
-from leadmill.plans.leads import SHEET_PLACEHOLDERS, look_up, stored_lookup
+from leadmill.plans.landed import load_answers, load_items
+from leadmill.plans.leads import LOOKUP_INPUTS, SHEET_PLACEHOLDERS, look_up, stored_lookup
 from leadmill.plans.people import PEOPLE_INPUTS, pool_and_people, set_aside_payloads, validated_items
 from leadmill.plans.recovery import CONTACT_COLUMNS, first_pass, second_pass
 from leadmill.plans.reports import funnel_of
 from leadmill.plans.run import Run
-from leadmill.plans.signals import SIGNAL_INPUTS, SignalScope, with_signals
+from leadmill.plans.signals import SIGNAL_INPUTS, SignalScope, matched_items, with_signals
 from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
 
 _RAW_INPUTS = (*COMPANY_INPUTS, *PEOPLE_INPUTS)
-_LOOKUP_INPUTS = ("email_index", "suffix_rules")
 _RECOVERY_INPUTS = ("found_people", "web_research", "suffix_rules")
 
 # Ties in the ranking go by the company's first row, which recovery cannot move.
@@ -36,6 +36,10 @@ _RANKED = """
     rank lead_score tier domain company_name contact_name contact_title contact_seniority
     hiring_signal tech_stack_tier funding_intent new_sales_hire_tier linkedin_post_topic
     qualification_notes email email_status""".split()
+_WITH_EVIDENCE = """
+    rank lead_score tier domain company_name contact_name contact_title contact_seniority hiring_signal
+    job_count hiring_job_title hiring_date tech_stack_tier funding_intent new_sales_hire_tier
+    linkedin_post_topic linkedin_post_url qualification_notes email email_status""".split()
 _WITH_FIT = """
     row_no ord priority_score lead_score lead_score_tier qualification_notes company_name domain
     headcount headcount_min headcount_max revenue_estimate cb_rank company_priority has_sales_leader
@@ -80,7 +84,7 @@ def _build_sheet(run: Run, looked_up: DataFrame, basis: str) -> _Sheet:
 
 
 def _look_up_sheet(run: Run, contacts: DataFrame, contact_inputs: Sequence[str]) -> _Sheet:
-    reads = (*contact_inputs, *_LOOKUP_INPUTS)
+    reads = (*contact_inputs, *LOOKUP_INPUTS)
     looked_up = run.stage("flow/emailed_contacts", reads, lambda: look_up(run, contacts))
     return _build_sheet(run, looked_up, run.inputs.fingerprint(reads))
 
@@ -99,10 +103,12 @@ def _source_sheet(run: Run, raw: _Raw) -> _Sheet:
     return _look_up_sheet(run, contacts, _RAW_INPUTS)
 
 
-def _score_sheet(run: Run, sheet: _Sheet, items: DataFrame | None = None, remembers: bool = True) -> DataFrame:
+def _score_sheet(
+    run: Run, sheet: _Sheet, items: DataFrame | None = None, remembers: bool = True, keeps_matches: bool = False
+) -> DataFrame:
     """Attach signals, apply both recovery passes and score the result."""
     leads, basis = sheet.leads, sheet.basis
-    scope = SignalScope("flow/signals", basis, items, remembers)
+    scope = SignalScope("flow/signals", basis, items, remembers, keeps_matches)
     signalled, first, second = run.together(
         lambda: run.stage(
             "flow/leads_with_signals", SIGNAL_INPUTS, lambda: with_signals(run, leads, scope=scope), basis, remembers
@@ -140,12 +146,12 @@ def _file_raw(run: Run, raw: _Raw) -> None:
     )
 
 
-def _rank_raw(run: Run, remembers: bool = True) -> DataFrame:
+def _rank_raw(run: Run, remembers: bool = True, keeps_matches: bool = False) -> DataFrame:
     raw = _read_raw(run)
 
     def rank() -> DataFrame:
         sheet = _source_sheet(run, raw)
-        scored = _score_sheet(run, sheet, raw.items, remembers)
+        scored = _score_sheet(run, sheet, raw.items, remembers, keeps_matches)
         stages = raw.companies, survivors(run, raw.companies), run.warehouse.load("flow/people"), sheet.looked_up
         return run.together(
             lambda: _deliver(run, scored),
@@ -191,6 +197,29 @@ def raw_to_ranked_leads(
     return _rank_raw(Run(spark, input_dir, output_dir, settings))
 
 
+def landed_to_ranked_leads(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load raw provider lines on top of the stored tables, and take both through to the ranked lead list.
+
+    Landed rows count as later than all stored ones. Writes what the two ``landed_`` ingest jobs and
+    ``raw_to_ranked_leads`` write, and every matched advert and post as ``job_hits`` and ``post_hits`` under
+    ``flow/signals``. A rerun reads only new lines and redoes only the stages behind their tables. Signals
+    follow from the present input alone, so the list does not depend on how the lines were spread over runs.
+    """
+    loading = Run(spark, input_dir, output_dir, settings)
+    run = Run(spark, input_dir, loading.warehouse.folder.path, settings)
+    loading.together(lambda: load_items(loading), lambda: load_answers(loading))
+    ranked = _rank_raw(run, remembers=False, keeps_matches=True)
+
+    leads = run.warehouse.load("flow/leads_with_signals")
+    scope = SignalScope("flow/signals", run.inputs.fingerprint((*_RAW_INPUTS, *LOOKUP_INPUTS)))
+    adverts, _ = (matched_items(run, leads, scope, name) for name in ("job_hits", "post_hits"))
+    details = project(leads.where("first_choice"), "domain", "hiring_job_title", "hiring_date", "linkedin_post_url")
+    details = details.join(aggregate(adverts, ["domain"], job_count="count(*)"), "domain", "left")
+    return project(amend(ranked.join(details, "domain"), job_count="coalesce(job_count, 0)"), *_WITH_EVIDENCE)
+
+
 def ranked_leads_refresh(
     spark: SparkSession,
     input_dir: str,
@@ -204,7 +233,8 @@ def ranked_leads_refresh(
     Writes what ``raw_to_ranked_leads`` writes, redoing only the stages with new input, as well as
     ``reports/changed_accounts`` and ``refresh/ranked_leads``, which the next refresh compares with. The
     first one compares with the rows that arrived before ``since``, by default the start of the as-of month.
-    Signals follow from the present input alone, so the list is always that of a run from scratch.
+    Signals follow from the present input alone, so the list is always that of a run from scratch. A refresh
+    that changes nothing leaves the last report in place.
     """
     run = Run(spark, input_dir, output_dir, settings)
     old = run.warehouse.load("refresh/ranked_leads")
@@ -215,7 +245,9 @@ def ranked_leads_refresh(
         old = run.warehouse.save("refresh/ranked_leads", project(scoring.rank_primaries(scored, _TIES), *_RANKED))
     new = _rank_raw(run, remembers=False)
     changes = scoring.ranking_changes(old, new)
-    run.report("changed_accounts", changes.where("change <> 'unchanged'"))
+    changed = materialize(changes.where("change <> 'unchanged'"))
+    if not changed.isEmpty() or not run.warehouse.paths("reports/changed_accounts"):
+        run.report("changed_accounts", changed)
     run.warehouse.save("refresh/ranked_leads", new)
     return changes
 

@@ -77,11 +77,11 @@ def lead_scores(
 ) -> DataFrame:
     """Score every lead from 0 to 100 on intent and fit, and explain each score in notes.
 
-    Writes ``scored_leads``, best first, and ``reports/score_spread``.
+    Writes ``scored_leads``, best first, and ``reports/score_spread``, which that write measures on its way.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    scored = run.warehouse.save("scored_leads", sort(scored_leads(run), scoring.BY_SCORE))
-    run.report("score_spread", reports.score_spread(scored))
+    with run.reporting("score_spread", sort(scored_leads(run), scoring.BY_SCORE), reports.SCORE_SPREAD) as rows:
+        scored = run.warehouse.save("scored_leads", rows)
     return project(scored, *SCORE_COLUMNS)
 
 
@@ -101,11 +101,14 @@ def final_lead_export(
 ) -> DataFrame:
     """Deliver one best lead per company with its raw score, rescaled score and letter tier.
 
-    Writes the spreadsheet ``exports/final_leads``.
+    Writes the spreadsheet ``exports/final_leads``, and its scores, tiers and email coverage as
+    ``reports/final_leads``, which that write measures on its way.
     """
     run = Run(spark, input_dir, output_dir, settings)
     ranked = scoring.rank_companies(scoring.one_lead_per_company(scored_leads(run)))
-    run.warehouse.export("final_leads", ranked, FINAL_COLUMNS, bom=True)
+    summary = reports.SCORE_SPREAD | reports.LETTER_TIERS | reports.EMAIL_COVERAGE
+    with run.reporting("final_leads", ranked, summary) as rows:
+        run.warehouse.export("final_leads", rows, FINAL_COLUMNS, bom=True)
     return project(ranked, *FINAL_COLUMNS)
 
 

@@ -1,4 +1,7 @@
-"""Jobs that load raw provider lines into the layouts of the input tables."""
+"""Jobs that load raw provider lines into the layouts of the input tables.
+
+Every batch job with the same output folder then reads the loaded rows on top of its input tables.
+"""
 
 from __future__ import annotations
 
@@ -29,14 +32,23 @@ def _ingest(run: Run, name: str, feeds: Sequence[str], read: Callable[[DataFrame
     return lines
 
 
+def load_items(run: Run) -> DataFrame:
+    """Load the new lines of adverts and posts, and return all that were ever read."""
+    return _ingest(run, "item_lines", landed.ITEM_FEEDS, landed.read_items)
+
+
+def load_answers(run: Run) -> DataFrame:
+    """Load the new answers to lookups and searches, and return all that were ever read."""
+    return _ingest(run, "answer_lines", landed.ANSWER_FEEDS, landed.read_answers)
+
+
 def landed_feed_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw JSON lines of job adverts and posts into their tables, and quarantine unreadable ones.
 
     Appends to ``landed/job_postings``, ``landed/profile_posts`` and ``set_aside/item_lines``. Each ``ord``
     is stored once, so the job can be stopped, repeated or given more lines at any time.
     """
-    lines = _ingest(Run(spark, input_dir, output_dir), "item_lines", landed.ITEM_FEEDS, landed.read_items)
-    return landed.item_details(lines)
+    return landed.item_details(load_items(Run(spark, input_dir, output_dir)))
 
 
 def landed_answer_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,5 +58,4 @@ def landed_answer_ingest(spark: SparkSession, input_dir: str, output_dir: str |
     ``ord`` is stored once, so the job can be stopped, repeated or given more lines at any time.
     """
     run = Run(spark, input_dir, output_dir)
-    lines = _ingest(run, "answer_lines", landed.ANSWER_FEEDS, landed.read_answers)
-    return project(landed.answered_people(lines, run.settings.titles), *_ANSWERED)
+    return project(landed.answered_people(load_answers(run), run.settings.titles), *_ANSWERED)

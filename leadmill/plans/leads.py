@@ -17,6 +17,7 @@ SHEET_PLACEHOLDERS = """
     hiring_signal hiring_job_title hiring_date linkedin_post_signal linkedin_post_url lead_score
     qualification_notes""".split()
 
+LOOKUP_INPUTS = ("email_index", "suffix_rules")
 LOOKUP_COLUMNS = ("ord", "domain", "email", "email_status", "matched_by")
 
 
@@ -79,6 +80,13 @@ def look_up(run: Run, contacts: DataFrame) -> DataFrame:
     return emails.lookup_emails(contacts, emails.reduce_index(run.table("email_index")), run.suffixes)
 
 
+def export_lead_sheet(run: Run, stored: DataFrame, name: str) -> DataFrame:
+    """Write a lead table as an upload file, and return the columns that are filled in it."""
+    sheet = project(stored, *leads.LEAD_COLUMNS)
+    run.warehouse.export(name, sheet, [*leads.LEAD_COLUMNS[1:], *SHEET_PLACEHOLDERS], bom=False)
+    return sheet
+
+
 def title_seniority(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank each contact's title by sales seniority, under the discovery and the qualify rules."""
     return project(
@@ -146,10 +154,7 @@ def lead_sheet(
     contacts, *lookup = stored_lookup(run) if from_lookup else [run.table("contacts")]
     basis = "-".join([_contacts_label(run), *lookup])
     stored = run.warehouse.save("leads", leads.build_leads(contacts, settings.titles), basis)
-    sheet = project(stored, *leads.LEAD_COLUMNS)
-    columns = [*leads.LEAD_COLUMNS[1:], *SHEET_PLACEHOLDERS]
-    run.warehouse.export("lead_sheet", sheet, columns, bom=False)
-    return sheet
+    return export_lead_sheet(run, stored, "lead_sheet")
 
 
 def profile_targets(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

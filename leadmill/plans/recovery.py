@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadmill.frames import project, sort
 from leadmill.operators import identity, recovery, reports, scoring
 from leadmill.operators.leads import accounts
-from leadmill.plans.companies import pool
+from leadmill.plans.companies import BLOCK_SIZE, pool
 from leadmill.plans.leads import current_leads, fresh_accounts, fresh_leads, stored_leads, update_leads
 from leadmill.plans.run import Run
 from leadmill.plans.signals import with_signals
@@ -56,6 +56,11 @@ def _after_first_pass(run: Run, leads: DataFrame) -> DataFrame:
     return recovery.merge_primary_emails(leads, first_pass(run, fresh_accounts(run)))
 
 
+def _contacts_after_first_pass(run: Run) -> DataFrame:
+    columns = ("ord", "domain", "company_name", "contact_name", "contact_title", "email", "is_primary_contact")
+    return materialize(project(_after_first_pass(run, fresh_leads(run)), *columns))
+
+
 def both_passes(run: Run, leads: DataFrame) -> list[DataFrame]:
     """The leads with the first pass merged in, and the checked second pass, both computed once."""
     merged, results = _after_first_pass(run, leads), second_pass(run)
@@ -79,12 +84,13 @@ def recovery_primary_merge(
     """Give primary contacts their first-pass emails, rejecting addresses at other companies.
 
     Updates ``leads``. Writes the reports ``first_pass_results`` (with both domains),
-    ``first_pass_outcomes`` and ``email_gaps``.
+    ``first_pass_outcomes``, ``email_gaps`` and ``email_coverage``, which the update measures on its way.
     """
     run = Run(spark, input_dir, output_dir, settings)
     leads = current_leads(run)
     checked = run.report("first_pass_results", first_pass(run, fresh_accounts(run)))
-    merged = update_leads(run, recovery.merge_primary_emails(leads, checked))
+    with run.reporting("email_coverage", recovery.merge_primary_emails(leads, checked), reports.EMAIL_COVERAGE) as rows:
+        merged = update_leads(run, rows)
     run.together(
         lambda: run.report("first_pass_outcomes", reports.counts(checked, "outcome")),
         lambda: run.report("email_gaps", recovery.gap_companies(merged)),
@@ -112,9 +118,14 @@ def gap_alternates_export(
 
 def gap_alternate_lists(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show for each company without an email after the first pass who else could be tried."""
-    run = Run(spark, input_dir, settings=settings)
-    columns = ("ord", "domain", "company_name", "contact_name", "contact_title", "email", "is_primary_contact")
-    return recovery.alternate_lists(materialize(project(_after_first_pass(run, fresh_leads(run)), *columns)))
+    return recovery.alternate_lists(_contacts_after_first_pass(Run(spark, input_dir, settings=settings)))
+
+
+def gap_alternate_blocks(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, size: int = BLOCK_SIZE
+) -> DataFrame:
+    """List who else could be tried at each company without an email, in numbered blocks of a fixed size."""
+    return recovery.alternate_blocks(_contacts_after_first_pass(Run(spark, input_dir, settings=settings)), size)
 
 
 def gaps_without_alternates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from leadmill.frames import aggregate, project
+from leadmill.functions.sql import literal
 from leadmill.operators.domains import SuffixList
 from leadmill.runtime import concurrently, shared_folder
 from leadmill.settings import DEFAULTS, Settings
 from leadmill.sources.inputs import Inputs
+from leadmill.sources.keyed_table import KeyedTable
 from leadmill.sources.suffixes import bundled_suffix_rules
 from leadmill.sources.warehouse import Warehouse
 
@@ -29,7 +34,7 @@ class Run:
         settings: Settings = DEFAULTS,
     ):
         self.spark = spark
-        self.inputs = Inputs(spark, input_dir)
+        self.inputs = Inputs(spark, input_dir, landed=self.landed)
         self.settings = settings
         self._output_dir = output_dir
         self._scratch_name = f"run-{uuid4().hex}"
@@ -49,13 +54,21 @@ class Run:
     def before(self, moment: datetime) -> Run:
         """A run into the same output folder that sees only the rows which arrived before a moment."""
         earlier = Run(self.spark, self.inputs.folder.path, self.warehouse.folder.path, self.settings)
-        earlier.inputs = Inputs(self.spark, self.inputs.folder.path, moment)
+        earlier.inputs = Inputs(self.spark, self.inputs.folder.path, moment, self.landed)
         return earlier
 
+    def landed(self, table: str) -> DataFrame | None:
+        """The rows of an input table that were loaded from provider lines into the named output folder."""
+        return self.warehouse.load(f"landed/{table}") if self._output_dir else None
+
     def table(self, name: str) -> DataFrame:
-        """An input table."""
+        """An input table, followed by its ``landed`` rows."""
         return self.inputs.table(name)
 
+    def keyed(self, name: str, *keys: str) -> KeyedTable:
+        """An output table that is updated by key."""
+        return KeyedTable(self.warehouse, name, keys, self.settings.store_buckets)
+
     def stage(self, name: str, reads: Sequence[str], build: Callable[[], DataFrame], *parameters: object) -> DataFrame:
         """Store a table, unless an earlier run finished it from the same inputs and settings."""
         label = self.inputs.fingerprint(reads, self.settings, *parameters)
@@ -65,6 +78,14 @@ class Run:
         """Replace the table ``reports/<name>``."""
         return self.warehouse.save(f"reports/{name}", rows)
 
+    @contextmanager
+    def reporting(self, name: str, rows: DataFrame, measures: Mapping[str, str]) -> Iterator[DataFrame]:
+        """Rows for a block that writes them once. That write also gives the one-row report of some aggregates."""
+        observation, types = Observation(), dict(aggregate(rows, **measures).dtypes)
+        yield rows.observe(observation, *(F.expr(measure).alias(column) for column, measure in measures.items()))
+        values = {column: f"cast({literal(value)} AS {types[column]})" for column, value in observation.get.items()}
+        self.report(name, project(self.spark.range(0, 1, numPartitions=1), **{key: values[key] for key in measures}))
+
     def together(self, *steps: Callable[[], Any]) -> list[Any]:
         """Run independent steps at the same time, so that none waits for another's last tasks."""
         return concurrently(self.spark, *steps)

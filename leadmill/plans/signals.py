@@ -18,7 +18,7 @@ from leadmill.plans.people import set_aside_payloads
 from leadmill.plans.run import Run
 from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
-from leadmill.sources.warehouse import KeyedTable
+from leadmill.sources.keyed_table import KeyedTable
 
 SIGNAL_INPUTS = ("job_postings", "profile_posts", "provider_items", "web_research")
 SIGNAL_NAMES = (*(signal.name for signal in COMPANY_SIGNALS), "funding")
@@ -32,13 +32,15 @@ class SignalScope(NamedTuple):
     """The ``folder`` for a lead table's signals, and a label for what that table was made from.
 
     ``items`` are the validated provider items, if they are stored already. A scope that ``remembers``
-    keeps a new-leader hit until the company has a newer one.
+    keeps a new-leader hit until the company has a newer one. One that ``keeps_matches`` stores the
+    ``matched_items`` and finds its signals from those.
     """
 
     folder: str
     basis: str
     items: DataFrame | None = None
     remembers: bool = True
+    keeps_matches: bool = False
 
 
 def _matched_adverts(run: Run, companies: DataFrame) -> DataFrame:
@@ -50,15 +52,24 @@ def _job_hits(run: Run, companies: DataFrame) -> DataFrame:
     return project(_matched_adverts(run, companies), *JOB_HIT_COLUMNS).distinct()
 
 
-def _newest_posts(run: Run) -> DataFrame:
+def _newest_posts(run: Run, watched: DataFrame | None = None) -> DataFrame:
     rules = run.settings.signals
-    deliveries = posts.read_deliveries(run.table("profile_posts"), rules, run.settings.as_of)
+    deliveries = posts.read_deliveries(run.table("profile_posts"), rules, run.settings.as_of, watched)
     return posts.newest_posts(posts.first_deliveries(deliveries), rules)
 
 
 def _post_hits(run: Run, leads: DataFrame) -> DataFrame:
-    hits = posts.match_posts(_newest_posts(run), post_targets(leads, run.settings.sites))
-    return project(hits, *_POST_HIT_COLUMNS)
+    targets = materialize(post_targets(leads, run.settings.sites))
+    return project(posts.match_posts(_newest_posts(run, targets), targets), *_POST_HIT_COLUMNS)
+
+
+def matched_items(run: Run, leads: DataFrame, scope: SignalScope, name: str) -> DataFrame:
+    """The scope's side table ``job_hits`` or ``post_hits``, which also tells stored items from landed ones."""
+    table, match = {
+        "job_hits": ("job_postings", lambda: _job_hits(run, accounts(leads))),
+        "post_hits": ("profile_posts", lambda: _post_hits(run, leads)),
+    }[name]
+    return run.stage(f"{scope.folder}/{name}", [table], lambda: run.inputs.with_origin(table, match()), scope.basis)
 
 
 def _tenures(run: Run, validated: DataFrame | None = None) -> DataFrame:
@@ -67,14 +78,16 @@ def _tenures(run: Run, validated: DataFrame | None = None) -> DataFrame:
     return payloads.role_tenure(validated, run.settings.titles, run.settings.as_of)
 
 
-def _find_hiring(run: Run, companies: DataFrame) -> DataFrame:
+def _find_hiring(run: Run, leads: DataFrame, scope: SignalScope) -> DataFrame:
+    companies = accounts(leads)
+    adverts = matched_items(run, leads, scope, "job_hits") if scope.keeps_matches else _matched_adverts(run, companies)
     researched = hiring.hiring_research(run.table("web_research"), companies)
-    from_feed = hiring.best_adverts(_matched_adverts(run, companies), run.settings.signals)
-    return hiring.merge_hiring(researched, from_feed)
+    return hiring.merge_hiring(researched, hiring.best_adverts(adverts, run.settings.signals))
 
 
-def _find_posts(run: Run, leads: DataFrame) -> DataFrame:
-    return posts.best_posts(_post_hits(run, leads))
+def _find_posts(run: Run, leads: DataFrame, scope: SignalScope) -> DataFrame:
+    hits = matched_items(run, leads, scope, "post_hits") if scope.keeps_matches else _post_hits(run, leads)
+    return posts.best_posts(hits)
 
 
 def _find_new_leaders(run: Run, leads: DataFrame, scope: SignalScope) -> DataFrame:
@@ -104,8 +117,8 @@ def with_signals(
 
     # The tables that each signal reads besides the leads, and how it is found.
     finders = {
-        HIRING: (["job_postings", "web_research"], lambda: _find_hiring(run, accounts(leads))),
-        POST: (["profile_posts"], lambda: _find_posts(run, leads)),
+        HIRING: (["job_postings", "web_research"], lambda: _find_hiring(run, leads, scope)),
+        POST: (["profile_posts"], lambda: _find_posts(run, leads, scope)),
         NEW_LEADER: (["provider_items"], lambda: _find_new_leaders(run, leads, scope)),
         TECH_STACK: (["web_research"], lambda: _find_tech_stacks(run, accounts(leads))),
     }
@@ -181,9 +194,9 @@ def hiring_signal_merge(
     """
     run = Run(spark, input_dir, output_dir, settings)
     leads = stored_leads(run)
-    companies = accounts(leads)
+    companies, scope = accounts(leads), SignalScope("signals", leads_basis(run))
     result, _ = run.together(
-        lambda: _apply(run, leads, HIRING, _find_hiring(run, companies), HIRING.name),
+        lambda: _apply(run, leads, HIRING, _find_hiring(run, leads, scope), HIRING.name),
         lambda: _report_unmatched(run, companies, "unmatched_hiring_research", "hiring", "keep"),
     )
     return project(result, "domain", *HIRING.columns)

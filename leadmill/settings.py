@@ -158,6 +158,8 @@ class Settings:
     stream_options: Mapping[str, str] = field(
         default_factory=lambda: {"maxBytesPerTrigger": str(256 * 2**30)}, repr=False
     )
+    # Buckets of each new keyed table, at most 1024. They change no result either. Choose one per few GB.
+    store_buckets: int = field(default=8, repr=False)
 
     @property
     def month_start(self) -> datetime:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,16 @@ class Folder:
         """Create an empty file unless it exists."""
         self._files.createNewFile(self._hadoop_path(self.child(name)))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._files.create(self._hadoop_path(self.child(name)), False)) as file:
+            file.write(bytearray(text.encode()))
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small file."""
+        with closing(self._files.open(self._hadoop_path(self.child(name)))) as file:
+            return file.readAllBytes().decode()
+
     def names_in(self, name: str) -> list[str]:
         """The sorted names inside a child folder; none if it is missing."""
         if not self.has(name):

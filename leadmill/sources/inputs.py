@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import amend, derive, first_per_key, number_rows, project, union
+from leadmill.frames import aggregate, amend, derive, first_per_key, number_rows, project, union
 from leadmill.functions.sql import literal
 from leadmill.schemas import SCHEMAS, layout
 from leadmill.sources.csv_files import read_csv_by_header
@@ -23,17 +25,34 @@ FORMATS = ("parquet", "csv", "json")
 _SPLITTABLE_BYTES_PER_CORE = 16 << 20
 
 
+class _Layer(NamedTuple):
+    """Rows on top of a stored table. Adding ``shift`` to their ``ord`` puts them after its ``last`` one."""
+
+    rows: DataFrame
+    count: int
+    last: int
+    shift: int
+
+
 class Inputs:
     """Reads ``<table>.parquet``, ``<table>.csv`` or ``<table>.json`` (JSON lines) from a folder.
 
     With ``before``, tables that record when their rows arrived show only the rows from before that time.
+    ``landed`` may give further rows for a table, to which rows are only ever added. They are read where they
+    lie, and count as later than all rows in the folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, before: datetime | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        before: datetime | None = None,
+        landed: Callable[[str], DataFrame | None] = lambda _: None,
+    ):
         self.spark = spark
-        self._before = before
+        self._before, self._landed = before, landed
         self.folder = Folder(spark, path)
-        self._tables: dict[str, DataFrame] = {}
+        self._stored, self._layer = cache(self._read), cache(self._find_layer)
         self._states: dict[str, str] = {}
 
     def _file_name(self, table: str) -> str | None:
@@ -41,15 +60,33 @@ class Inputs:
         return next((name for name in names if self.folder.has(name)), None)
 
     def has(self, table: str) -> bool:
-        """Whether the table is present in any format."""
-        return self._file_name(table) is not None
+        """Whether the table is present in any format, or has landed rows."""
+        return bool(self._file_name(table) or self._layer(table))
+
+    def _find_layer(self, table: str) -> _Layer | None:
+        rows = self._landed(table)
+        if rows is None:
+            return None
+        count, first = aggregate(rows, count="count(*)", first="coalesce(min(ord), 0)").first()
+        last = first - 1
+        if self._file_name(table):
+            (last,) = aggregate(self._stored(table), last=f"greatest(max(ord), {last})").first()
+        return _Layer(rows, count, last, last + 1 - first)
 
     def table(self, table: str) -> DataFrame:
         """Read a table. CSV rows without ``ord`` are numbered by file name, then file order."""
-        if table not in self._tables:
-            rows, shown = self._read(table), self._shown(table)
-            self._tables[table] = rows.where(shown) if shown else rows
-        return self._tables[table]
+        layer, shown = self._layer(table), self._shown(table)
+        parts = [self._stored(table)] if not layer or self._file_name(table) else []
+        if layer:
+            parts.append(project(amend(layer.rows, ord=f"ord + {layer.shift}L"), *SCHEMAS[table].names))
+        return union(parts).where(shown) if shown else union(parts)
+
+    def with_origin(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add to rows with the table's ``ord`` their ``origin``, stored or landed, and their ``origin_ord`` there."""
+        layer = self._layer(table)
+        is_landed, shift = (f"ord > {layer.last}", layer.shift) if layer else ("false", 0)
+        own_ord = f"ord - if({is_landed}, {shift}, 0)"
+        return derive(rows, origin=f"if({is_landed}, 'landed', 'stored')", origin_ord=own_ord)
 
     def _shown(self, table: str) -> str | None:
         arrival = next((name for name in SCHEMAS[table].names if name.endswith("_at")), None)
@@ -98,7 +135,9 @@ class Inputs:
         """A short text that differs when one of the tables or parameters does."""
         for table in tables:
             if table not in self._states:
-                self._states[table] = self.folder.state(self._file_name(table) or table)
+                layer = self._layer(table)
+                landed = f" and {layer.count} landed rows" if layer else ""
+                self._states[table] = self.folder.state(self._file_name(table) or table) + landed
         states = [(self._states[table], self._shown(table)) for table in tables]
         return hashlib.sha256(repr((states, parameters)).encode()).hexdigest()[:16]
 

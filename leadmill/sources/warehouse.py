@@ -11,25 +11,24 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from itertools import takewhile
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadmill.frames import aggregate, derive, lookup, project, union
-from leadmill.functions.sql import is_in
-from leadmill.runtime import materialize
+from leadmill.frames import lookup, project
+from leadmill.key_sets import KeySet
 from leadmill.sources.csv_files import write_csv
 from leadmill.sources.folders import Folder, escape_glob
 
 log = logging.getLogger(__name__)
 
-_FULL, _ADDED = "full", "added"
+# A merged part stands for the appends before it, back to the number that is its label.
+_FULL, ADDED, _MERGED = "full", "added", "merged"
 _COMPLETE = "_SUCCESS"
-_PART_NAME = re.compile(rf"([0-9]+)-({_FULL}|{_ADDED})(?:-(.+))?")
-_KEY_BUCKETS = 1024
-_BOOKKEEPING = ("_present", "_write", "_bucket")
+_PART_NAME = re.compile(rf"([0-9]+)-({_FULL}|{ADDED}|{_MERGED})(?:-(.+))?")
 
 
 class _Part(NamedTuple):
@@ -39,6 +38,15 @@ class _Part(NamedTuple):
     name: str
 
 
+def worth_merging(sizes: Sequence[int]) -> int:
+    """How many of the newest folders to merge, given their sizes, oldest first: none, or at least three.
+
+    A folder is rewritten only together with twice its size of newer ones. That keeps both the number of
+    folders and the number of times that a row is rewritten logarithmic in the size of the table.
+    """
+    return next((len(sizes) - at for at in range(len(sizes) - 2) if 2 * sizes[at] <= sum(sizes[at + 1 :])), 0)
+
+
 class Warehouse:
     """Saves, appends to and loads the tables under one root folder."""
 
@@ -51,14 +59,24 @@ class Warehouse:
         found = filter(None, map(_PART_NAME.fullmatch, self.folder.names_in(table)))
         return sorted(_Part(int(part[1]), part[2], part[3], f"{table}/{part[0]}") for part in found)
 
+    def _is_complete(self, part: _Part) -> bool:
+        return self.folder.has(f"{part.name}/{_COMPLETE}")
+
+    def newest(self, table: str) -> str | None:
+        """The name, within the root folder, of the table's last complete write."""
+        return next((part.name for part in reversed(self._all_parts(table)) if self._is_complete(part)), None)
+
     def _live_parts(self, table: str) -> list[_Part]:
         """The newest complete full write and the appends after it, oldest first."""
         live: dict[str, _Part] = {}
+        merged_from = inf
         for part in reversed(self._all_parts(table)):
-            if self.folder.has(f"{part.name}/{_COMPLETE}"):
+            if part.number < merged_from and self._is_complete(part):
                 live.setdefault(part.label or part.name, part)
                 if part.kind == _FULL:
                     break
+                if part.kind == _MERGED:
+                    merged_from = int(part.label)
         return sorted(live.values())
 
     def publish(self, name: str, write: Callable[[str], None], kind: str = _FULL, label: str | None = None) -> str:
@@ -70,6 +88,10 @@ class Warehouse:
         log.info("Wrote %s", self.folder.child(part))
         return self.folder.child(part)
 
+    def mark(self, name: str, label: str) -> None:
+        """Store nothing but a ``label``."""
+        self.publish(name, lambda _: None, label=label)
+
     def _write(
         self, table: str, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str]
     ) -> DataFrame:
@@ -88,12 +110,12 @@ class Warehouse:
         older = (part for part in self._all_parts(table) if live and part.number < live[-1].number)
         return [self.folder.child(part.name) for part in older if part not in live]
 
-    def read(self, paths: Sequence[str]) -> DataFrame:
-        """Read some of a table's ``paths``."""
+    def read(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """Read some of a table's ``paths``, by default with the schema of the last."""
         patterns = [escape_glob(path) for path in paths]
-        if paths[-1] not in self._schemas:
+        if schema is None and paths[-1] not in self._schemas:
             self._schemas[paths[-1]] = self.spark.read.parquet(patterns[-1]).schema
-        return self.spark.read.schema(self._schemas[paths[-1]]).parquet(*patterns)
+        return self.spark.read.schema(schema or self._schemas[paths[-1]]).parquet(*patterns)
 
     def label(self, table: str) -> str | None:
         """The label that the table was last saved under, if any."""
@@ -112,18 +134,31 @@ class Warehouse:
         """Replace the table and return the stored rows."""
         return self._write(table, rows, _FULL, label, partition_by)
 
+    def _merge_appends(self, table: str) -> None:
+        """Merge the newest appends if they are ``worth_merging``. Those with a label may still be replaced."""
+        parts = reversed(self._live_parts(table))
+        parts = list(takewhile(lambda part: part.kind == _MERGED or (part.kind, part.label) == (ADDED, None), parts))
+        if count := worth_merging([self.folder.size(part.name) for part in reversed(parts)]):
+            oldest, rows = parts[count - 1], self.read([self.folder.child(part.name) for part in parts[:count]])
+            self._write(table, rows, _MERGED, oldest.label or str(oldest.number), ())
+
     def append(
         self, table: str, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Add rows and return them as stored. They replace an earlier append of the same label."""
-        return self._write(table, rows, _ADDED, label, partition_by)
+        """Add rows and return them as stored. They replace an earlier append of the same label.
+
+        Earlier appends are merged first where that is due, so a table never has many small parts.
+        """
+        self._merge_appends(table)
+        return self._write(table, rows, ADDED, label, partition_by)
 
     def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys the table does not hold yet."""
+        """The rows whose keys the table does not hold yet. Its other keys are not shuffled."""
         stored = self.load(table)
         if stored is None:
             return rows
-        return lookup(rows, project(stored, *keys).distinct(), keys, "left_anti")
+        seen = KeySet(project(rows, *keys)).pick(project(stored, *keys))
+        return lookup(rows, seen.distinct(), keys, "left_anti")
 
     def append_unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the ``unseen`` rows and return the whole table. Doing it twice adds nothing."""
@@ -141,76 +176,3 @@ class Warehouse:
     def export(self, name: str, rows: DataFrame, columns: Sequence[str], *, bom: bool) -> str:
         """Replace the CSV export ``exports/<name>`` and return the folder with its files."""
         return self.publish(f"exports/{name}", lambda path: write_csv(rows, path, columns, bom=bom))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A warehouse table in which a write replaces the rows of some keys and leaves the rest.
-
-    A write stores only the changed keys, so its cost follows the change rather than the table.
-    Reading takes each key from the last write that touched it. Keys must not be null. Files are
-    ordered by a bucket of the first key, so that reading a few keys skips most of their pages.
-    """
-
-    warehouse: Warehouse
-    name: str
-    keys: Sequence[str]
-    partition_by: Sequence[str] = ()
-    # After this many writes the table is saved whole again, which keeps reading cheap.
-    compact_after: int = 16
-
-    @property
-    def _bucket(self) -> str:
-        return f"int(pmod(xxhash64({self.keys[0]}), {_KEY_BUCKETS}))"
-
-    def _clustered(self, changes: DataFrame, write: int) -> DataFrame:
-        changes = derive(changes, _write=str(write), _bucket=self._bucket)
-        return changes.sortWithinPartitions(*self.partition_by, "_bucket")
-
-    def upsert(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
-        """Replace the keys in ``rows`` and return those rows as stored.
-
-        Keys in ``touched`` that have no row are removed. Repeating a write changes nothing.
-        """
-        writes = len(self.warehouse.paths(self.name))
-        if writes >= self.compact_after:
-            whole = self._clustered(derive(self.read(), _present="true"), 0)
-            self.warehouse.save(self.name, whole, partition_by=self.partition_by)
-            writes = 1
-        changes = derive(rows, _present="true")
-        if touched is not None:
-            changes = union([changes, project(touched, *self.keys, _present="false")])
-        stored = self.warehouse.append(self.name, self._clustered(changes, writes), partition_by=self.partition_by)
-        return stored.where("_present").drop(*_BOOKKEEPING)
-
-    def offer(self, rows: DataFrame, wins: str) -> DataFrame:
-        """Store those of the rows, one per key, whose key is new or that beat the ``held`` row by a condition.
-
-        Returns all of the rows, computed once, so that a repeated batch still learns which keys it touched.
-        """
-        if not self.exists():
-            return self.upsert(rows)
-        rows = materialize(rows)
-        held = project(self.read(only=project(rows, *self.keys)), *self.keys, held="struct(*)")
-        winners = lookup(rows, held, self.keys).where(f"held.{self.keys[0]} IS NULL OR {wins}")
-        self.upsert(project(winners, *rows.columns))
-        return rows
-
-    def exists(self) -> bool:
-        """Whether anything has been written."""
-        return bool(self.warehouse.paths(self.name))
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, those that match its distinct values of the leading key columns."""
-        paths = self.warehouse.paths(self.name)
-        # Spark cannot discover partitions under several roots at once.
-        changes = union(map(self.warehouse.read, [[path] for path in paths] if self.partition_by else [paths]))
-        if only is not None:
-            buckets = [bucket for (bucket,) in project(only, self._bucket).distinct().collect()]
-            if len(buckets) < _KEY_BUCKETS // 2:
-                changes = changes.where(is_in("_bucket", buckets))
-            changes = lookup(changes, only, only.columns, "left_semi")
-        if len(paths) > 1:
-            latest = aggregate(changes, self.keys, _write="max(_write)")
-            changes = lookup(changes, latest, [*self.keys, "_write"], "left_semi")
-        return changes.where("_present").drop(*_BOOKKEEPING)

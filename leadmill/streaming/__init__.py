@@ -3,6 +3,9 @@
 Each call processes the files that are new since the last call with the same output folder, and
 returns the current result. Results equal those of the batch jobs however the input is cut into
 batches, reordered or delivered twice. No watermark is set, since no row may be dropped for being
-late. The settings must stay the same for the life of an output folder, and tables that are not streamed
-are taken to do so.
+late, and all state is in keyed tables, of which a batch shuffles only the keys that it touches.
+
+Tables that are not streamed may change between calls. The companies that this affects are then
+backfilled from the feed's files, which must therefore stay in the input folder. The settings must
+stay the same for the life of an output folder.
 """

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import computed_once, derive, first_per_key, lookup, project, union
+from leadmill.frames import computed_once, derive, first_per_key, project, union
 from leadmill.functions.text import clean
 from leadmill.operators import cards, directory
 from leadmill.plans.captures import extract_pages, set_aside_captures
-from leadmill.plans.run import Run
 from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
-from leadmill.sources.warehouse import KeyedTable
-from leadmill.streaming.runner import Flow, drain, stream
+from leadmill.streaming.runner import Flow, StreamRun
 
 _REGISTERED = "record_key ord company_name source_url website scraped_at".split()
 _LISTED = """
@@ -25,18 +23,18 @@ def stream_registry_ingest(
 ) -> DataFrame:
     """Keep a registry table current from arriving scrape rows, storing each company once.
 
-    The stream keeps no state of its own. Each batch is merged by lowest ``ord``, so an earlier row that
-    arrives late still wins. Maintains ``live/registry`` with all columns.
+    Each batch is merged by lowest ``ord``, so an earlier row that arrives late still wins. Maintains
+    ``live/registry`` with all columns.
     """
-    run = Run(spark, input_dir, output_dir, settings)
-    table = KeyedTable(run.warehouse, "live/registry", ["record_key"])
+    run = StreamRun(spark, input_dir, output_dir, settings)
+    table = run.keyed("live/registry", "record_key")
 
-    def apply(rows: DataFrame, _: str) -> None:
+    def apply(rows: DataFrame) -> None:
         keyed = derive(rows, record_key=f"coalesce({clean('source_url')}, {clean('company_name')})")
         keyed = computed_once(keyed, "record_key").where("record_key IS NOT NULL")
         table.offer(first_per_key(keyed, ["record_key"], ["ord"]), wins="ord < held.ord")
 
-    drain(run, Flow("registry", stream(run, "registry_raw"), apply))
+    run.drain(Flow("registry", run.stream("registry_raw"), apply))
     return project(table.read(), *_REGISTERED)
 
 
@@ -48,24 +46,20 @@ def stream_listing_ingest(
     Each page is parsed once. Its cards and profile fields are kept, and only the agencies that it
     mentions are worked out again. Maintains ``live/directory`` and ``set_aside/captures``.
     """
-    run = Run(spark, input_dir, output_dir, settings)
-    warehouse = run.warehouse
-    table = KeyedTable(warehouse, "live/directory", ["source_url"])
+    run = StreamRun(spark, input_dir, output_dir, settings)
+    listed, profiles = run.keyed("live/cards", "source_url", "ord"), run.keyed("live/profiles", "url", "ord")
+    table = run.keyed("live/directory", "source_url")
 
-    def apply(captures: DataFrame, label: str) -> None:
+    def apply(captures: DataFrame) -> None:
         pages = materialize(extract_pages(captures, settings.sites, "directory"))
         new_cards, new_profiles, _ = run.together(
-            lambda: warehouse.append("live/cards", cards.listing_cards(pages, settings.sites), label),
-            lambda: warehouse.append("live/profiles", cards.profile_fields(pages), label),
+            lambda: listed.upsert(cards.listing_cards(pages, settings.sites)),
+            lambda: profiles.upsert(cards.profile_fields(pages)),
             lambda: set_aside_captures(run, pages),
         )
-        touched = union([project(new_cards, url="source_url"), project(new_profiles, "url")]).distinct()
-        records = directory.directory_records(
-            lookup(warehouse.load("live/cards"), touched.toDF("source_url"), ["source_url"], "left_semi"),
-            lookup(warehouse.load("live/profiles"), touched, ["url"], "left_semi"),
-            settings.categories,
-        )
-        table.upsert(records)
+        touched = union([project(new_cards, url="source_url"), project(new_profiles, "url")])
+        known = run.together(lambda: listed.read(touched.toDF("source_url")), lambda: profiles.read(touched))
+        table.upsert(directory.directory_records(*known, settings.categories))
 
-    drain(run, Flow("listings", run.inputs.spread("site_captures", stream(run, "site_captures")), apply))
+    run.drain(Flow("listings", run.inputs.spread("site_captures", run.stream("site_captures")), apply))
     return project(table.read(), *_LISTED)

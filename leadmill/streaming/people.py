@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import lookup, project, union
+from leadmill.frames import project, union
+from leadmill.key_sets import KeySet
 from leadmill.operators import emails, payloads, people
 from leadmill.plans.companies import COMPANY_INPUTS, pool
-from leadmill.plans.leads import LOOKUP_COLUMNS
+from leadmill.plans.leads import LOOKUP_COLUMNS, LOOKUP_INPUTS
 from leadmill.plans.people import set_aside_payloads
-from leadmill.plans.run import Run
-from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
-from leadmill.sources.warehouse import KeyedTable
-from leadmill.streaming.runner import Flow, drain, stream
-
-
-def _sharing_identity(items: DataFrame, some: DataFrame) -> DataFrame:
-    return lookup(items, some.select("identity").distinct(), ["identity"], "left_semi")
+from leadmill.streaming.runner import Flow, StreamRun
 
 
 def stream_company_qualification(
@@ -29,62 +24,66 @@ def stream_company_qualification(
 
     A late arrival can displace a stored search or move a person to another company, so counts may
     fall as well as rise. Each batch therefore recomputes the companies that it touches from the
-    stored searches and items. Maintains ``live/people`` and ``live/companies``.
+    stored searches and items, and so does a change of the pool. Maintains ``live/people`` and ``live/companies``.
     """
-    run = Run(spark, input_dir, output_dir, settings)
-    warehouse = run.warehouse
-    everyone = KeyedTable(warehouse, "live/people", ["domain"])
-    companies = KeyedTable(warehouse, "live/companies", ["domain"])
-    pooled = run.stage("live/pool", COMPANY_INPUTS, lambda: pool(run).select("domain"))
+    run = StreamRun(spark, input_dir, output_dir, settings)
+    searches, items = run.keyed("live/searches", "domain"), run.keyed("live/items", "identity", "ord")
+    everyone, companies = run.keyed("live/people", "domain"), run.keyed("live/companies", "domain")
+
+    def requalify(domains: DataFrame) -> None:
+        due = KeySet(domains)
+        export = people.first_items(items.read(items.read(due).select("identity")))
+        classified = people.classify_people(
+            people.flatten_searches(searches.read(due), settings.titles),
+            people.at_companies(export, due.pick(pooled.rows)),
+            settings.titles,
+        )
+        companies.upsert(people.company_staffing(everyone.upsert(classified, due.rows)), due.rows)
 
-    def apply(batch: DataFrame, label: str) -> None:
+    def apply(batch: DataFrame) -> None:
         landed = payloads.validate_payloads(project(batch.where("item IS NOT NULL"), "item.*"))
         identified = people.identify_items(payloads.people_fields(landed), run.suffixes)
         new_searches, new_items, _ = run.together(
-            lambda: warehouse.append("live/searches", people.first_searches(project(batch, "search.*")), label),
-            lambda: warehouse.append("live/items", people.first_items(identified.drop("payload")), label),
+            lambda: searches.offer(people.first_searches(project(batch, "search.*")), wins="ord < held.ord"),
+            lambda: items.upsert(people.first_items(identified.drop("payload"))),
             lambda: set_aside_payloads(run, landed),
         )
-        searches, items = warehouse.load("live/searches"), warehouse.load("live/items")
-        touched = union(df.select("domain") for df in (new_searches, _sharing_identity(items, new_items)))
-        touched = materialize(touched.dropna().distinct())
-
-        feed = people.first_searches(people.at_companies(searches, touched))
-        export = people.first_items(_sharing_identity(items, people.at_companies(items, touched)))
-        classified = people.classify_people(
-            people.flatten_searches(feed, settings.titles),
-            people.at_companies(export, touched.join(pooled, "domain", "left_semi")),
-            settings.titles,
-        )
-        companies.upsert(people.company_staffing(everyone.upsert(classified, touched)), touched)
+        requalify(union(rows.select("domain") for rows in (new_searches, items.read(new_items.select("identity")))))
 
     arrivals = union([
-        project(stream(run, "employee_searches"), search="struct(*)"),
-        project(stream(run, "provider_items"), item="struct(*)"),
+        project(run.stream("employee_searches"), search="struct(*)"),
+        project(run.stream("provider_items"), item="struct(*)"),
     ])
-    drain(run, Flow("qualification", arrivals, apply))
-    columns = ("domain", "people", "sales_people", "contact_count", "company_qualified")
-    return project(companies.read(), *columns)
-
+    with run.static_side("live/pool", COMPANY_INPUTS, lambda: pool(run).select("domain")) as pooled:
+        run.drain(Flow("qualification", arrivals, apply))
+        if pooled.is_changed:
+            requalify(pooled.changes)
+    return project(companies.read(), "domain", "people", "sales_people", "contact_count", "company_qualified")
 
-def stream_email_enrichment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Look up and domain-check emails for contacts as they arrive.
 
-    Appends each contact once to ``live/emailed_contacts``. The index is reduced once, not per batch.
-    """
-    run = Run(spark, input_dir, output_dir, settings)
+def email_lookup(run: StreamRun) -> Callable[[DataFrame], DataFrame]:
+    """A step that looks up each different contact in the index, which is reduced once rather than per batch."""
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return run.stage(f"live/emails_{name}", ["email_index"], lambda: rows)
 
     reduced = emails.reduce_index(run.table("email_index"))._asdict()
     index = emails.EmailIndex(*run.together(*(partial(store, *named) for named in reduced.items())))
+    return lambda contacts: emails.lookup_emails(contacts.distinct(), index, run.suffixes)
 
-    def apply(contacts: DataFrame, label: str) -> None:
-        looked_up = emails.lookup_emails(contacts, index, run.suffixes)
-        run.warehouse.append("live/emailed_contacts", looked_up, label)
 
-    drain(run, Flow("emails", stream(run, "contacts").dropDuplicates(["ord"]), apply))
-    return project(run.warehouse.load("live/emailed_contacts"), *LOOKUP_COLUMNS)
+def stream_email_enrichment(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Look up and domain-check emails for contacts as they arrive.
+
+    Maintains ``live/emailed_contacts``, which has each contact once. When the index has changed, earlier
+    contacts are looked up again, and those with another result are stored.
+    """
+    run = StreamRun(spark, input_dir, output_dir, settings)
+    table, look_up = run.keyed("live/emailed_contacts", "ord"), email_lookup(run)
+    with run.watching("emails", LOOKUP_INPUTS) as index_is_changed:
+        run.drain(Flow("emails", run.stream("contacts"), lambda contacts: table.upsert(look_up(contacts))))
+        if index_is_changed:
+            table.upsert(look_up(run.table("contacts")).subtract(table.read()))
+    return project(table.read(), *LOOKUP_COLUMNS)

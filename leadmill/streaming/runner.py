@@ -1,77 +1,109 @@
-"""Runs streams to the end of their available input, with restartable checkpoints."""
+"""Runs streams to the end of their available input, with restartable checkpoints and backfills."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from leadmill.frames import union
+from leadmill.frames import differences, union
 from leadmill.plans.run import Run
+from leadmill.runtime import materialize
 
 
 class Flow(NamedTuple):
-    """A stream and what to do with each micro-batch.
-
-    ``apply`` gets the rows and a label that is the same when Spark repeats the batch after a stop.
-    Repeating it must change nothing. The rows of a stream with state must be consumed exactly once.
-    """
+    """A stream and what to do with each micro-batch. Spark may repeat a batch, which must change nothing."""
 
     name: str
     rows: DataFrame
-    apply: Callable[[DataFrame, str], object]
-
-
-def stream(run: Run, table: str) -> DataFrame:
-    """An input table as a stream."""
-    return run.inputs.stream(table, run.settings.stream_options)
-
-
-def _checkpoint(flow: Flow) -> str:
-    return f"checkpoints/{flow.name}"
-
+    apply: Callable[[DataFrame], object]
 
-def _pin_settings(run: Run, flow: Flow) -> None:
-    """Refuse to continue state that was built under other rules or another as-of date."""
-    folder = run.warehouse.folder
-    marker = f"{_checkpoint(flow)}-settings-{run.inputs.fingerprint([], run.settings)}"
-    if folder.has(_checkpoint(flow)) and not folder.has(marker):
-        raise ValueError(f"Stream {flow.name} in {folder.path} began with other settings; use a new output folder.")
-    folder.touch(marker)
 
+class StaticSide(NamedTuple):
+    """The ``rows`` that a stream is joined to. If it ``is_changed``, ``changes`` has the rows that came or went."""
 
-def _start(run: Run, flow: Flow) -> StreamingQuery:
-    _pin_settings(run, flow)
-    # A stream's own session has adaptive execution off. A union with an empty frame moves each
-    # batch to the caller's session, so that its joins split hot keys like those of any batch job.
-    nothing = run.spark.range(0).select()
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        flow.apply(union([nothing, batch]), f"batch{batch_id}")
-
-    return (
-        flow.rows.writeStream.foreachBatch(apply)
-        .outputMode("update")
-        .option("checkpointLocation", run.warehouse.folder.child(_checkpoint(flow)))
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def drain(run: Run, *flows: Flow) -> None:
-    """Run the flows side by side until each has processed all files that were there at its start."""
-    queries = []
-    try:
+    rows: DataFrame
+    changes: DataFrame
+    is_changed: bool
+
+
+class StreamRun(Run):
+    """One execution of a stream. It reads the input folder alone, without rows loaded from provider lines."""
+
+    def landed(self, table: str) -> None:
+        """Nothing: a stream would see such rows in a backfill, but never as they arrive."""
+
+    def stream(self, table: str) -> DataFrame:
+        """An input table as a stream."""
+        return self.inputs.stream(table, self.settings.stream_options)
+
+    @contextmanager
+    def static_side(self, name: str, reads: Sequence[str], build: Callable[[], DataFrame]) -> Iterator[StaticSide]:
+        """A table made from inputs that are not streamed, for a block that drains a stream and backfills its changes.
+
+        The new table replaces the old one only when the block has finished. Until then the changes pile up in
+        ``<name>_changes``, so a stop loses none, even if the inputs change again before the next run.
+        """
+        warehouse = self.warehouse
+        label, settled = self.inputs.fingerprint(reads, self.settings), warehouse.label(name)
+        if settled in (None, label):
+            rows = warehouse.stage(name, label, build)
+            yield StaticSide(rows, rows.limit(0), False)
+            return
+        rows = materialize(build())
+        changes, unfinished = differences(warehouse.load(name), rows), warehouse.load(f"{name}_changes", settled)
+        if unfinished is not None:
+            changes = union([changes, unfinished]).distinct()
+        yield StaticSide(rows, warehouse.save(f"{name}_changes", changes, settled), True)
+        warehouse.save(name, rows, label)
+
+    @contextmanager
+    def watching(self, name: str, reads: Sequence[str]) -> Iterator[bool]:
+        """Whether any of some inputs has changed since a block under this name last finished."""
+        marker, label = f"checkpoints/{name}-inputs", self.inputs.fingerprint(reads)
+        settled = self.warehouse.label(marker)
+        if settled != label:
+            self.warehouse.mark(marker, "unsettled" if settled else label)
+        yield settled not in (None, label)
+        if settled not in (None, label):
+            self.warehouse.mark(marker, label)
+
+    def _pin_settings(self, checkpoint: str) -> None:
+        """Refuse to continue state that was built under other rules or another as-of date."""
+        folder = self.warehouse.folder
+        marker = f"{checkpoint}-settings-{self.inputs.fingerprint([], self.settings)}"
+        if folder.has(checkpoint) and not folder.has(marker):
+            raise ValueError(f"{folder.child(checkpoint)} began with other settings; use a new output folder.")
+        folder.touch(marker)
+
+    def _start(self, flow: Flow) -> StreamingQuery:
+        self._pin_settings(f"checkpoints/{flow.name}")
+        # A stream's own session has adaptive execution off. A union with an empty frame moves each
+        # batch to the caller's session, so that its joins split hot keys like those of any batch job.
+        nothing = self.spark.range(0).select()
+        return (
+            flow.rows.writeStream.foreachBatch(lambda batch, _: flow.apply(union([nothing, batch])))
+            .outputMode("update")
+            .option("checkpointLocation", self.warehouse.folder.child(f"checkpoints/{flow.name}"))
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    def drain(self, *flows: Flow) -> None:
+        """Run the flows side by side until each has processed all files that were there at its start."""
+        queries = []
+        try:
+            for flow in flows:
+                queries.append(self._start(flow))
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
         for flow in flows:
-            queries.append(_start(run, flow))
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    for flow in flows:
-        if not run.warehouse.folder.size(f"{_checkpoint(flow)}/commits"):
-            # No file has arrived yet; an empty batch creates the flow's tables.
-            flow.apply(run.spark.createDataFrame([], flow.rows.schema), "start")
+            if not self.warehouse.folder.size(f"checkpoints/{flow.name}/commits"):
+                # No file has arrived yet; an empty batch creates the flow's tables.
+                flow.apply(self.spark.createDataFrame([], flow.rows.schema))

@@ -1,42 +1,54 @@
-"""The stream that keeps every lead's score current while three feeds deliver."""
+"""Streams that keep every lead's score current while the feeds deliver.
+
+The feeds enter one query, so there is a single writer. What they say about a company page or a profile, a
+*subject*, is stored as evidence. Each batch rescores the companies that it touches from all of their
+evidence, so one feed cannot erase another's signal.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import aggregate, derive, lookup, project, union
+from leadmill.frames import aggregate, amend, derive, lookup, project, union
+from leadmill.functions.urls import company_key, person_key
+from leadmill.key_sets import KeySet, bloom_filtered
 from leadmill.operators import hiring, payloads, posts, scoring, signals
-from leadmill.operators.leads import accounts, post_targets, tenure_targets
+from leadmill.operators.leads import accounts, build_leads, post_targets, tenure_targets
 from leadmill.plans.exports import SCORE_COLUMNS
-from leadmill.plans.leads import fresh_leads
+from leadmill.plans.leads import LOOKUP_INPUTS, fresh_leads
 from leadmill.plans.people import set_aside_payloads
-from leadmill.plans.run import Run
 from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
-from leadmill.sources.warehouse import KeyedTable
-from leadmill.streaming.runner import Flow, drain, stream
+from leadmill.sources.keyed_table import KeyedTable
+from leadmill.streaming.people import email_lookup
+from leadmill.streaming.runner import Flow, StreamRun
 
-# A company page or profile within one feed, and one piece of evidence about it.
 _SUBJECT = ("key", "feed")
 _EVIDENCE_KEYS = (*_SUBJECT, "item")
 # What is remembered of a post's first delivery.
 _POST_FIELDS = "struct(ord, url, posted_date, posted_day, tier, snippet)"
-_IS_BETTER_EVIDENCE = "merit > held.merit OR post < held.post OR appointment < held.appointment"
-
-
-def _arrivals(run: Run, items: DataFrame) -> DataFrame:
-    """Adverts, posts and appointments as one stream."""
-    rules, as_of = run.settings.signals, run.settings.as_of
-    adverts = hiring.recent_adverts(stream(run, "job_postings"), rules, as_of)
-    deliveries = posts.read_deliveries(stream(run, "profile_posts"), rules, as_of)
-    tenures = payloads.role_tenure(items, run.settings.titles, as_of)
+# The columns of a lead that decide which subjects speak for its company.
+_CLAIM = """
+    ord domain origin company_ord first_choice company_name company_linkedin_url contact_name contact_title
+    contact_linkedin_url""".split()
+_SCORED_CONTACT = """
+    ord domain contact_name email email_status is_primary_contact has_sales_leader hiring_signal job_count
+    hiring_job_title linkedin_post_topic linkedin_post_url new_sales_hire_tier new_sales_hire_name
+    tech_stack_tier funding_intent lead_score qualification_notes""".split()
+_FEEDS = ("job_postings", "profile_posts", "provider_items")
+
+
+def _arrivals(settings: Settings, adverts: DataFrame, delivered: DataFrame, items: DataFrame) -> DataFrame:
+    """The three feeds as one frame of adverts, posts and appointments."""
+    rules, as_of = settings.signals, settings.as_of
+    deliveries = posts.read_deliveries(delivered, rules, as_of)
+    tenures = payloads.role_tenure(payloads.validate_payloads(items), settings.titles, as_of)
     return union([
         project(
-            adverts,
+            hiring.recent_adverts(adverts, rules, as_of),
             feed="'jobs'",
             key="company_key",
-            item="''",
-            merit=hiring.advert_merit(rules),
+            item="string(ord)",
             advert="struct(ord, title, posted_day, url)",
         ),
         project(deliveries, feed="'posts'", key="person_key", item="post_key", post=_POST_FIELDS),
@@ -50,16 +62,11 @@ def _arrivals(run: Run, items: DataFrame) -> DataFrame:
     ])
 
 
-def _evidence(arrivals: DataFrame, subjects: DataFrame) -> DataFrame:
-    """For watched subjects only: the best advert per page, the newest appointment per profile, and each post."""
-    return aggregate(
-        lookup(arrivals, subjects.select(*_SUBJECT), _SUBJECT, "left_semi"),
-        _EVIDENCE_KEYS,
-        merit="max(merit)",
-        advert="max_by(advert, merit)",
-        post="min(post)",
-        appointment="min(appointment)",
-    )
+def _remember(evidence: KeyedTable, arrivals: DataFrame) -> DataFrame:
+    """Store each advert, each post's first delivery and each profile's newest appointment; return their subjects."""
+    least = {name: f"min({name})" for name in ("advert", "post", "appointment")}
+    reduced = aggregate(arrivals.where("key IS NOT NULL"), _EVIDENCE_KEYS, **least)
+    return evidence.offer(reduced, wins="post < held.post OR appointment < held.appointment").select(*_SUBJECT)
 
 
 def _subjects(leads: DataFrame, settings: Settings) -> DataFrame:
@@ -72,26 +79,44 @@ def _subjects(leads: DataFrame, settings: Settings) -> DataFrame:
     ])
 
 
-def _score(run: Run, leads: DataFrame, evidence: DataFrame) -> DataFrame:
+def _score(settings: Settings, leads: DataFrame, research: DataFrame, evidence: DataFrame) -> DataFrame:
     """Score whole companies from research and from all evidence about their subjects."""
-    rules, research, companies = run.settings.signals, run.table("web_research"), accounts(leads)
+    rules, companies = settings.signals, accounts(leads)
 
     def of(feed: str, fields: str) -> DataFrame:
-        rows = evidence.where(f"feed = '{feed}'")
-        return project(rows, "domain", "contact_name", "key", f"{fields}.*")
+        return project(evidence.where(f"feed = '{feed}'"), "domain", "contact_name", "key", f"{fields}.*")
 
+    adverts = hiring.best_adverts(of("jobs", "advert"), rules)
     newest = posts.newest_posts(derive(of("posts", "post"), person_key="key"), rules)
     hits = {
-        signals.HIRING: hiring.merge_hiring(
-            hiring.hiring_research(research, companies),
-            hiring.best_adverts(of("jobs", "advert"), rules),
-        ),
+        signals.HIRING: hiring.merge_hiring(hiring.hiring_research(research, companies), adverts),
         signals.POST: posts.best_posts(newest.where("tier IS NOT NULL")),
         signals.NEW_LEADER: signals.newest_appointments(of("profiles", "appointment"), rules),
         signals.TECH_STACK: signals.tech_stacks(research, companies, rules),
+        signals.Signal("adverts", "has_adverts", ("job_count",)): adverts,
     }
-    funded = signals.add_funding(signals.attach_signals(leads, hits), rules, run.settings.as_of)
-    return scoring.score_leads(funded, run.settings.weights)
+    signalled = amend(signals.attach_signals(leads, hits), job_count="coalesce(job_count, 0)")
+    return scoring.score_leads(signals.add_funding(signalled, rules, settings.as_of), settings.weights)
+
+
+def _score_some(
+    run: StreamRun, leads: DataFrame, subjects: DataFrame, research: DataFrame, evidence: KeyedTable
+) -> DataFrame:
+    """``_score`` for some companies, which reads only the findings and the evidence about them."""
+    known, names = run.together(
+        lambda: materialize(lookup(evidence.read(subjects.select(*_SUBJECT)), subjects, _SUBJECT, "inner")),
+        lambda: KeySet(accounts(leads).select("company_name")),
+    )
+    return _score(run.settings, leads, names.pick(research), known)
+
+
+def _findings(run: StreamRun) -> DataFrame:
+    return run.table("web_research").where("kind IN ('hiring', 'keep', 'tools')")
+
+
+def _quarantine(run: StreamRun, name: str) -> Flow:
+    unreadable = payloads.unreadable(payloads.validate_payloads(run.stream("provider_items")))
+    return Flow(name, unreadable, lambda items: set_aside_payloads(run, items))
 
 
 def stream_lead_scores(
@@ -99,31 +124,96 @@ def stream_lead_scores(
 ) -> DataFrame:
     """Keep every lead's score current while the job, post and profile feeds deliver.
 
-    The feeds enter one query, so there is a single writer, and each batch rescores the companies
-    that it touches from all their evidence: one feed cannot erase another's signal. The streams keep
-    no state of their own. Maintains ``live/evidence``, ``live/scored_leads`` and ``set_aside/payloads``.
+    Evidence is stored only about watched subjects. When the contact file or the research has changed, that about
+    new subjects is fetched from the feeds' earlier files, and the companies affected are scored again. Maintains
+    ``live/evidence``, ``live/scored_leads`` and ``set_aside/payloads``.
     """
-    run = Run(spark, input_dir, output_dir, settings)
-    evidence = KeyedTable(run.warehouse, "live/evidence", _EVIDENCE_KEYS)
-    scores = KeyedTable(run.warehouse, "live/scored_leads", ["ord"])
-    leads = run.stage("live/leads", ["contacts"], lambda: fresh_leads(run))
-    subjects = run.stage("live/subjects", ["contacts"], lambda: _subjects(leads, settings))
-
-    def apply(batch: DataFrame, _: str) -> None:
-        changed = evidence.offer(_evidence(batch, subjects), _IS_BETTER_EVIDENCE).select(*_SUBJECT).distinct()
-        due, relevant = leads, None
-        if scores.exists():
-            touched = subjects.join(changed, list(_SUBJECT), "left_semi")
-            domains = materialize(touched.select("domain").distinct())
-            due = lookup(leads, domains, ["domain"], "left_semi")
-            relevant = lookup(subjects, domains, ["domain"], "left_semi").select(*_SUBJECT)
-        known = materialize(lookup(evidence.read(only=relevant), subjects, _SUBJECT, "inner"))
-        scores.upsert(_score(run, due, known))
-
-    items = payloads.validate_payloads(stream(run, "provider_items"))
-    drain(
-        run,
-        Flow("scores", _arrivals(run, items), apply),
-        Flow("score_payloads", payloads.unreadable(items), lambda bad, _: set_aside_payloads(run, bad)),
-    )
+    run = StreamRun(spark, input_dir, output_dir, settings)
+    evidence, scores = run.keyed("live/evidence", *_EVIDENCE_KEYS), run.keyed("live/scored_leads", "domain")
+
+    def remember(arrivals: DataFrame, watched: DataFrame) -> DataFrame:
+        watched = watched.select(*_SUBJECT)
+        return _remember(evidence, lookup(bloom_filtered(arrivals, watched), watched, _SUBJECT, "left_semi"))
+
+    def rescore(*affected: DataFrame) -> None:
+        due = KeySet(union(rows.select("domain") for rows in affected))
+        theirs = (materialize(due.pick(side.rows)) for side in (leads, subjects))
+        scores.upsert(_score_some(run, *theirs, research.rows, evidence), touched=due.rows)
+
+    def apply(batch: DataFrame) -> None:
+        mentioned = remember(batch, subjects.rows)
+        if scores.writes():
+            rescore(KeySet(mentioned).pick(subjects.rows))
+        else:
+            known = materialize(lookup(evidence.read(), subjects.rows, _SUBJECT, "inner"))
+            scores.upsert(_score(settings, leads.rows, research.rows, known))
+
+    with (
+        run.static_side("live/leads", ["contacts"], lambda: fresh_leads(run)) as leads,
+        run.static_side("live/subjects", ["contacts"], lambda: _subjects(leads.rows, settings)) as subjects,
+        run.static_side("live/research", ["web_research"], lambda: _findings(run)) as research,
+    ):
+        feeds = _arrivals(settings, *map(run.stream, _FEEDS))
+        run.drain(Flow("scores", feeds, apply), _quarantine(run, "score_payloads"))
+        if subjects.is_changed:
+            remember(_arrivals(settings, *map(run.table, _FEEDS)), subjects.changes)
+        if leads.is_changed or subjects.is_changed or research.is_changed:
+            researched = KeySet(research.changes.select("company_name")).pick(accounts(leads.rows))
+            rescore(leads.changes, subjects.changes, researched)
     return project(scores.read(), *SCORE_COLUMNS)
+
+
+def _claims(leads: DataFrame) -> DataFrame:
+    """Each lead under the ``key`` of its company page and of its profile."""
+    keys = f"array({company_key('company_linkedin_url')}, {person_key('contact_linkedin_url')})"
+    return project(leads, *_CLAIM, key=f"explode(array_distinct(array_compact({keys})))")
+
+
+def stream_contacts_to_scored_leads(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Look up, signal and score contacts as they arrive, crediting them with items that landed before them.
+
+    Evidence is stored about every subject, since its contact may still come. A new contact can become primary,
+    rename its company or take a page or profile from another company, so every company that claims one of its
+    company's keys is scored again, and scores can fall. So are the companies that changed research names, and
+    all of them when the email index has changed. Maintains ``contacts``, ``claims``, ``evidence`` and ``leads``
+    under ``desk/``, and ``set_aside/payloads``.
+    """
+    run = StreamRun(spark, input_dir, output_dir, settings)
+    contacts, claims = run.keyed("desk/contacts", "domain", "ord"), run.keyed("desk/claims", "key", "ord")
+    evidence, scores = run.keyed("desk/evidence", *_EVIDENCE_KEYS), run.keyed("desk/leads", "domain")
+    look_up = email_lookup(run)
+
+    def admit(looked_up: DataFrame) -> DataFrame:
+        """Store contacts, and return their companies' domains and claimed keys."""
+        arrived = contacts.upsert(looked_up).select("domain")
+        claimed = claims.upsert(_claims(build_leads(contacts.read(arrived), settings.titles)))
+        return union([arrived, claimed.select("key")])
+
+    def rescore(affected: DataFrame) -> None:
+        """Score the companies that have one of the ``domain`` values, or that claim one of the ``key`` values."""
+        due = KeySet(union([affected.select("domain"), claims.read(affected.select("key")).select("domain")]))
+        leads = materialize(build_leads(contacts.read(due), settings.titles))
+        keys = KeySet(_claims(leads).select("key"))
+        subjects = materialize(due.pick(keys.pick(_subjects(materialize(claims.read(keys)), settings))))
+        scores.upsert(_score_some(run, leads, subjects, research.rows, evidence))
+
+    def apply(batch: DataFrame) -> None:
+        batch = materialize(batch)
+        arrived = project(batch.where("contact IS NOT NULL"), "contact.*")
+        rescore(union(run.together(lambda: admit(look_up(arrived)), lambda: _remember(evidence, batch))))
+
+    feeds = _arrivals(settings, *map(run.stream, _FEEDS))
+    arrivals = union([feeds, project(run.stream("contacts"), contact="struct(*)")])
+    with (
+        run.static_side("desk/research", ["web_research"], lambda: _findings(run)) as research,
+        run.watching("desk", LOOKUP_INPUTS) as index_is_changed,
+    ):
+        run.drain(Flow("desk", arrivals, apply), _quarantine(run, "desk_payloads"))
+        if index_is_changed:
+            rescore(admit(look_up(run.table("contacts"))))
+        if research.is_changed:
+            researched = contacts.read(research.changes.select("company_name"))
+            rescore(project(researched, "domain", key="string(NULL)"))
+    return project(scores.read(), *_SCORED_CONTACT)

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.frames import lookup, project, union
+from leadmill.key_sets import KeySet
 from leadmill.operators import hiring, payloads, posts, signals
 from leadmill.operators.leads import post_targets, tenure_targets
 from leadmill.plans.leads import fresh_accounts, fresh_leads
 from leadmill.plans.people import set_aside_payloads
-from leadmill.plans.run import Run
 from leadmill.plans.signals import FEED_HIRING_COLUMNS, JOB_HIT_COLUMNS
 from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
-from leadmill.sources.warehouse import KeyedTable
-from leadmill.streaming.runner import Flow, drain, stream
+from leadmill.streaming.runner import Flow, StreamRun
 
 
 def stream_hiring_signal(
@@ -22,21 +21,26 @@ def stream_hiring_signal(
 ) -> DataFrame:
     """Keep each company's hiring signal current from a job feed that delivers late and twice.
 
-    The state remembers only adverts inside the signal's window. Appends each matched advert once to
-    ``live/job_hits`` and maintains ``live/hiring_signal``.
+    Maintains ``live/job_hits``, which has each matched advert once, and ``live/hiring_signal``. A company that
+    gains or loses its page in a changed contact file gains or loses that page's earlier adverts too.
     """
-    run = Run(spark, input_dir, output_dir, settings)
-    table = KeyedTable(run.warehouse, "live/hiring_signal", ["domain"])
-    owners = run.stage("live/page_owners", ["contacts"], lambda: hiring.page_owners(fresh_accounts(run)))
-
-    def apply(adverts: DataFrame, label: str) -> None:
-        matched = project(hiring.match_adverts(materialize(adverts), owners), *JOB_HIT_COLUMNS)
-        touched = run.warehouse.append("live/job_hits", matched, label).select("domain").distinct()
-        hits = lookup(run.warehouse.load("live/job_hits"), touched, ["domain"], "left_semi")
-        table.upsert(hiring.best_adverts(hits, settings.signals))
-
-    recent = hiring.recent_adverts(stream(run, "job_postings"), settings.signals, settings.as_of)
-    drain(run, Flow("hiring", recent.dropDuplicates(["ord"]), apply))
+    run, rules = StreamRun(spark, input_dir, output_dir, settings), settings.signals
+    hits, table = run.keyed("live/job_hits", "domain", "ord"), run.keyed("live/hiring_signal", "domain")
+
+    def matched(adverts: DataFrame, companies: DataFrame) -> DataFrame:
+        recent = hiring.recent_adverts(adverts, rules, settings.as_of)
+        return project(hiring.match_adverts(recent, companies), *JOB_HIT_COLUMNS).distinct()
+
+    def apply(adverts: DataFrame) -> None:
+        added = hits.upsert(matched(adverts, owners.rows))
+        table.upsert(hiring.best_adverts(hits.read(added.select("domain")) if hits.writes() > 1 else added, rules))
+
+    with run.static_side("live/page_owners", ["contacts"], lambda: hiring.page_owners(fresh_accounts(run))) as owners:
+        run.drain(Flow("hiring", run.stream("job_postings"), apply))
+        if owners.is_changed:
+            due = KeySet(owners.changes.select("domain"))
+            found = hits.upsert(matched(run.table("job_postings"), due.pick(owners.rows)), touched=hits.read(due))
+            table.upsert(hiring.best_adverts(found, rules), touched=due.rows)
     return project(table.read(), "domain", *FEED_HIRING_COLUMNS)
 
 
@@ -45,24 +49,36 @@ def stream_post_signal(
 ) -> DataFrame:
     """Keep each company's post signal current as posts arrive out of order.
 
-    The stream keeps no state of its own; ``live/posts`` holds the first delivery of each post of a watched
-    profile. Newer posts can push a hit out of a profile's newest ten, which removes the company from
-    ``live/post_signal``.
+    ``live/posts`` holds the first delivery of each post of a watched profile; those of a profile that a changed
+    contact file starts to watch are fetched from the feed's earlier files. Newer posts can push a hit out of a
+    profile's newest ten, which removes the company from ``live/post_signal``.
     """
-    run = Run(spark, input_dir, output_dir, settings)
-    known = KeyedTable(run.warehouse, "live/posts", posts.POST_IDENTITY)
-    table = KeyedTable(run.warehouse, "live/post_signal", ["domain"])
-    targets = run.stage("live/post_targets", ["contacts"], lambda: post_targets(fresh_leads(run), settings.sites))
-
-    def apply(batch: DataFrame, _: str) -> None:
-        deliveries = posts.read_deliveries(batch, settings.signals, settings.as_of)
-        watched = lookup(deliveries, targets.select("person_key"), ["person_key"], "left_semi")
-        authors = known.offer(posts.first_deliveries(watched), wins="ord < held.ord").select("person_key").distinct()
-        newest = posts.newest_posts(known.read(only=authors), settings.signals)
-        touched = targets.join(authors, "person_key", "left_semi")
-        table.upsert(posts.best_posts(posts.match_posts(newest, targets)), touched)
-
-    drain(run, Flow("posts", stream(run, "profile_posts"), apply))
+    run, rules = StreamRun(spark, input_dir, output_dir, settings), settings.signals
+    known, table = run.keyed("live/posts", *posts.POST_IDENTITY), run.keyed("live/post_signal", "domain")
+
+    def remember(delivered: DataFrame, watched: DataFrame) -> DataFrame:
+        deliveries = posts.read_deliveries(delivered, rules, settings.as_of, watched)
+        deliveries = lookup(deliveries, watched.select("person_key"), ["person_key"], "left_semi")
+        return known.offer(posts.first_deliveries(deliveries), wins="ord < held.ord")
+
+    def judge(watched: DataFrame, touched: DataFrame) -> None:
+        newest = posts.newest_posts(known.read(watched.select("person_key")), rules)
+        table.upsert(posts.best_posts(posts.match_posts(newest, watched)), touched)
+
+    def apply(delivered: DataFrame) -> None:
+        authors = KeySet(remember(delivered, targets.rows).select("person_key")).pick(targets.rows)
+        judge(authors, touched=authors)
+
+    def watched_profiles() -> DataFrame:
+        return post_targets(fresh_leads(run), settings.sites)
+
+    with run.static_side("live/post_targets", ["contacts"], watched_profiles) as targets:
+        run.drain(Flow("posts", run.stream("profile_posts"), apply))
+        if targets.is_changed:
+            due = KeySet(targets.changes.select("domain"))
+            theirs = materialize(due.pick(targets.rows))
+            remember(run.table("profile_posts"), theirs)
+            judge(theirs, touched=due.rows)
     return project(table.read(), "domain", *signals.POST.details)
 
 
@@ -71,29 +87,36 @@ def stream_new_leader_signal(
 ) -> DataFrame:
     """Accumulate new-sales-leader hits over provider runs; a run that misses one never erases it.
 
-    Each company keeps the best hit of the latest run that had any. Maintains
-    ``live/new_leader_signal`` and ``set_aside/payloads``.
+    Each company keeps the best hit of the latest run that had any. One whose leaders change in the contact file
+    is judged again over all runs. Maintains ``live/new_leader_signal`` and ``set_aside/payloads``.
     """
-    run = Run(spark, input_dir, output_dir, settings)
-    table = KeyedTable(run.warehouse, "live/new_leader_signal", ["domain"])
-    targets = run.stage(
-        "live/tenure_targets",
-        ["contacts"],
-        lambda: tenure_targets(fresh_leads(run), settings.sites, settings.titles),
-    )
-
-    def merge(validated: DataFrame) -> None:
+    run, rules = StreamRun(spark, input_dir, output_dir, settings), settings.signals
+    table = run.keyed("live/new_leader_signal", "domain")
+
+    def matched(validated: DataFrame, leaders: DataFrame) -> DataFrame:
         tenures = payloads.role_tenure(validated, settings.titles, settings.as_of)
-        recent = signals.recent_appointments(tenures, settings.signals)
-        hits = signals.match_appointments(recent, targets)
-        if table.exists():
+        return signals.match_appointments(signals.recent_appointments(tenures, rules), leaders)
+
+    def best(hits: DataFrame) -> DataFrame:
+        return signals.newest_appointments(hits, rules, "run_id DESC")
+
+    def merge(hits: DataFrame) -> None:
+        if table.writes():
             hits = materialize(hits)
-            hits = union([hits, table.read(only=hits.select("domain").distinct())])
-        table.upsert(signals.newest_appointments(hits, settings.signals, "run_id DESC"))
+            hits = union([hits, table.read(hits.select("domain"))])
+        table.upsert(best(hits))
 
-    def apply(items: DataFrame, _: str) -> None:
+    def apply(items: DataFrame) -> None:
         validated = payloads.validate_payloads(items)
-        run.together(lambda: merge(validated), lambda: set_aside_payloads(run, validated))
+        run.together(lambda: merge(matched(validated, targets.rows)), lambda: set_aside_payloads(run, validated))
+
+    def watched_profiles() -> DataFrame:
+        return tenure_targets(fresh_leads(run), settings.sites, settings.titles)
 
-    drain(run, Flow("new_leaders", stream(run, "provider_items"), apply))
+    with run.static_side("live/tenure_targets", ["contacts"], watched_profiles) as targets:
+        run.drain(Flow("new_leaders", run.stream("provider_items"), apply))
+        if targets.is_changed:
+            due = KeySet(targets.changes.select("domain"))
+            everything = payloads.validate_payloads(run.table("provider_items"))
+            table.upsert(best(matched(everything, due.pick(targets.rows))), touched=due.rows)
     return project(table.read(), "domain", "run_id", *signals.NEW_LEADER.details, "months")

@@ -489,3 +489,60 @@ def landed_answer_ingest(tables):
             row["status"], people = "provider_error" if "ERR" in answer else "empty", []
         rows += [row | nothing | person for person in people or [{"person_no": 0}]]
     return rows
+
+
+def _texts(value, names):
+    return {name: _at(value, name) for name in names.split()} if isinstance(value, dict) else None
+
+
+def _searched_person(person):
+    fields = _texts(person, "full_name first_name last_name headline linkedin_url job_level")
+    jobs = [_texts(job, "company_linkedin_url job_title") for job in _at(person, "experiences", list) or []]
+    return fields and fields | {"experiences": jobs}
+
+
+def landed_rows(tables):
+    """The ok lines, in order, as rows of the four tables that they extend."""
+    items = [row for row in landed_feed_ingest(tables) if row["status"] == "ok"]
+    answered = [row for row in landed_answer_ingest(tables) if row["status"] == "ok"]
+    found = {row["ord"] for row in answered}
+    searches = [answer for row, answer in _landed(tables, "employees") if row["ord"] in found]
+    return {
+        "job_postings": [row for row in items if row["feed"] == "jobs"],
+        "profile_posts": [row for row in items if row["feed"] == "posts"],
+        "email_index": [
+            row | {"person_linkedin_url": row["linkedin_url"], "org_domain": row["domain"]}
+            for row in answered
+            if row["feed"] == "emails"
+        ],
+        "employee_searches": [
+            _texts(search, "domain company_name company_linkedin_url")
+            | {"results": list(map(_searched_person, search["results"]))}
+            for search in searches
+        ],
+    }
+
+
+def record_versions(rows):
+    """The rows of each record, which is a source URL or else a single row."""
+    records = {}
+    for row in rows:
+        records.setdefault(row["source_url"] if (row["source_url"] or "").strip() else row["ord"], []).append(row)
+    return list(records.values())
+
+
+def master_differences(old, new):
+    """One row per domain of two masters, each given by domain."""
+    for domain in old.keys() | new.keys():
+        nothing = dict.fromkeys(old.get(domain) or new[domain])
+        before, after = old.get(domain, nothing), new.get(domain, nothing)
+        differing = {name for name in nothing if before[name] != after[name]}
+        changes = {
+            "added": domain not in old,
+            "dropped": domain not in new,
+            "replaced": differing & {"source", "ord"},
+            "corrected": differing - {"company_no", "company_id"},
+            "renumbered": differing,
+        }
+        change = next(filter(changes.get, changes), "unchanged")
+        yield after | {f"old_{name}": value for name, value in before.items()} | {"domain": domain, "change": change}

@@ -47,6 +47,11 @@ def deliver(folder: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(table, rows), table_folder / f"part-{number}.parquet")
 
 
+def rewrite(folder: Path, table: str, rows: list[dict]) -> None:
+    """Replace the rows in a table's first file."""
+    pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet/part-0.parquet")
+
+
 def input_folder(folder: Path, **tables: list[dict]) -> str:
     """Write a complete input folder in which the tables not given are empty."""
     for table in SCHEMAS:

@@ -25,7 +25,8 @@ ON_EMPTY = """
     raw_to_ranked_leads captures_to_company_master company_crosstab company_drop_ledger field_coverage
     qualification_summary email_coverage signal_summary score_summary lead_funnel
     directory_quota_sample company_identity_clusters domain_alias_closure hiring_signal_backfill
-    registry_csv_round_trip landed_answer_ingest""".split()
+    registry_csv_round_trip landed_answer_ingest company_master_corrections contact_file_top_up
+    duplicate_note_blocks""".split()
 
 CASES = [
     *(("sample", name) for name in EXACT),
@@ -97,6 +98,48 @@ def all_sources(tables):
 MASTER_SOURCES = {"captures_to_company_master": captured_sources, "all_sources_company_master": all_sources}
 
 
+def sql_dicts(folder, statement):
+    relation = database(folder).sql(statement)
+    return [dict(zip(relation.columns, values, strict=True)) for values in relation.fetchall()]
+
+
+def corrections_by_sql(folder, scratch):
+    """The masters by SQL over first and over corrected versions from brute force, compared by domain."""
+
+    def master(name, **raw):
+        made = input_folder(scratch / name, suffix_rules=tables["suffix_rules"], **raw)
+        pooled = {row[0] for row in sql_rows(made, "complete_profile_companies")}
+        rows = sql_dicts(made, sql.statement("company_master"))
+        return {row["domain"]: row | {"in_pool": row["domain"] in pooled} for row in rows}
+
+    tables, first, latest = read_tables(folder), {}, {}
+    for table in ("registry_raw", "directory_raw"):
+        records = brute_force.record_versions(brute_force.Tables(folder).rows(table))
+        first[table] = [versions[0] for versions in records]
+        latest[table] = [versions[-1] | {"ord": versions[0]["ord"]} for versions in records]
+    unenriched = input_folder(scratch / "unenriched", **latest, site_captures=tables["site_captures"])
+    latest["directory_raw"] = brute_force.directory_profile_enrich(brute_force.Tables(unenriched))
+    return brute_force.master_differences(master("old", **first), master("new", **latest))
+
+
+def landed_leads_by_sql(folder, scratch):
+    """The ranked list by SQL over tables that brute force has extended with the landed lines."""
+    tables = read_tables(folder)
+    for table, rows in brute_force.landed_rows(brute_force.Tables(folder)).items():
+        last = max(row["ord"] for row in tables[table])
+        tables[table] += [row | {"ord": number} for number, row in enumerate(rows, last + 1)]
+    extended = input_folder(scratch / "extended", **tables)
+    qualified = [row | {"ord": row["contact_no"]} for row in sql_dicts(extended, sql.statement("qualified_contacts"))]
+    listed = input_folder(scratch / "listed", **(tables | {"contacts": qualified}))
+    details = {row["domain"]: row for row in sql_dicts(listed, sql.statement("stream_contacts_to_scored_leads"))}
+    for row in sql_dicts(listed, sql.statement("hiring_signal_merge")):
+        details[row["domain"]]["hiring_date"] = row["hiring_date"]
+    return [details[row["domain"]] | row for row in sql_dicts(listed, sql.statement("contacts_to_ranked_leads"))]
+
+
+COMPOSED = {"company_master_corrections": corrections_by_sql, "landed_to_ranked_leads": landed_leads_by_sql}
+
+
 def expected_rows(name, folder, columns, scratch):
     if name in sql.names():
         relation = database(folder).sql(sql.statement(name))
@@ -105,6 +148,8 @@ def expected_rows(name, folder, columns, scratch):
     tables = brute_force.Tables(folder)
     if name in MASTER_SOURCES:
         rows = master_by_sql(folder, scratch, *MASTER_SOURCES[name](tables))
+    elif name in COMPOSED:
+        rows = COMPOSED[name](folder, scratch)
     else:
         rows = getattr(brute_force, name)(tables)
     return [tuple(row[column] for column in columns) for row in rows]

@@ -17,7 +17,7 @@ from leadmill.schemas import SCHEMAS, layout
 from leadmill.sources.csv_files import read_csv, write_csv
 from leadmill.sources.inputs import Inputs
 from leadmill.sources.landed import read_landed
-from leadmill.sources.warehouse import KeyedTable, Warehouse
+from leadmill.sources.warehouse import Warehouse
 from tests.support import bag, csv_rows, deliver, final_plan, frame, listed
 
 
@@ -174,30 +174,11 @@ def test_a_stage_is_built_again_only_under_a_new_label(spark, warehouse):
     assert ids(warehouse.stage("t", "two", lambda: spark.range(2))) == [0, 1]
 
 
-def test_a_keyed_table_replaces_and_removes_keys_across_compaction(spark, warehouse):
-    def rows(values):
-        return spark.sql(f"SELECT * FROM VALUES {values} AS t (key, value)")
-
-    table = KeyedTable(warehouse, "t", ["key"], compact_after=2)
-    table.upsert(rows("('a', 1), ('a', 2), ('b', 3), ('c', 4)"))
-    table.upsert(rows("('a', 5)"), touched=rows("('a', 0), ('b', 0)"))
-    table.upsert(rows("('d', 6)"))
-    assert len(warehouse.paths("t")) == 2
-    assert listed(table.read(), "*") == [("a", 5), ("c", 4), ("d", 6)]
-    assert listed(table.read(only=rows("('b', 0), ('c', 0)").select("key")), "*") == [("c", 4)]
-
-
-def test_a_keyed_table_stores_only_winning_offers_and_reads_by_bucket(spark, warehouse, configure):
-    def rows(values):
-        return spark.sql(f"SELECT * FROM VALUES {values} AS t (key, ord)")
-
-    table = KeyedTable(warehouse, "t", ["key"])
-    table.offer(rows("('a', 5), ('b', 5), ('c', 5)"), wins="ord < held.ord")
-    assert table.offer(rows("('a', 4), ('b', 5), ('c', 6), ('d', 7)"), wins="ord < held.ord").count() == 4
-    assert listed(table.read(), "*") == [("a", 4), ("b", 5), ("c", 5), ("d", 7)]
-    assert warehouse.load("t").count() == 5
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    assert "In(_bucket" in final_plan(table.read(only=rows("('a', 0), ('b', 0)").select("key")))
+def test_many_appends_are_merged_into_few_parts(spark, warehouse):
+    for number in range(12):
+        warehouse.append("t", spark.range(number, number + 1, numPartitions=1))
+    assert ids(warehouse.load("t")) == list(range(12))
+    assert len(warehouse.paths("t")) <= 4 and len(warehouse.unused_paths("t")) >= 9
 
 
 def cluster_session(setting):

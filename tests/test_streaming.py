@@ -13,15 +13,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadmill.catalog import JOBS
-from leadmill.runtime import SESSION_DEFAULTS
 from leadmill.settings import DEFAULTS
-from leadmill.sources.warehouse import KeyedTable, Warehouse
+from leadmill.sources.keyed_table import KeyedTable
+from leadmill.sources.warehouse import Warehouse
 from leadmill.streaming import ingest, people, signals
 from tests import brute_force
 from tests.awkward import damage
 from tests.support import bag, deliver, input_folder, listed, read_tables, sql_rows
 
 STREAMED = {
+    "stream_contacts_to_scored_leads": ("contacts", "job_postings", "profile_posts", "provider_items"),
     "stream_lead_scores": ("job_postings", "profile_posts", "provider_items"),
     "stream_company_qualification": ("employee_searches", "provider_items"),
     "stream_listing_ingest": ("site_captures",),
@@ -33,6 +34,11 @@ STREAMED = {
 }
 
 
+def stored_versions(spark, output, name):
+    """Every row in a keyed table's files, replaced or not."""
+    return spark.read.parquet(*KeyedTable(Warehouse(spark, str(output)), name, []).paths())
+
+
 @pytest.fixture(scope="module")
 def tables(data_dir):
     return damage(read_tables(str(data_dir / "sf0.01")), seed=11)
@@ -75,14 +81,18 @@ def test_stream_ends_at_the_batch_result(piecemeal, whole, name):
 
 
 def test_a_batch_that_failed_halfway_is_repeated_without_duplicates(spark, tiny, tmp_path, monkeypatch):
-    def lose_the_cluster(*_):
-        raise ConnectionError("simulated failure")
+    def lose_the_cluster(table, rows):
+        if table.name == "live/hiring_signal":
+            raise ConnectionError("simulated failure")
+        return upsert(table, rows)
 
+    upsert = KeyedTable.upsert
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(KeyedTable, "upsert", lose_the_cluster)
         signals.stream_hiring_signal(spark, tiny, str(tmp_path))
     assert bag(signals.stream_hiring_signal(spark, tiny, str(tmp_path))) == sql_rows(tiny, "stream_hiring_signal")
-    assert bag(Warehouse(spark, str(tmp_path)).load("live/job_hits")) == sql_rows(tiny, "job_hits")
+    hits = KeyedTable(Warehouse(spark, str(tmp_path)), "live/job_hits", ["domain", "ord"])
+    assert bag(hits.read()) == sql_rows(tiny, "job_hits")
 
 
 def test_newer_posts_push_a_hit_out(spark, tmp_path):
@@ -105,8 +115,8 @@ def test_only_watched_profiles_are_stored_and_each_post_once(spark, tmp_path):
         deliver(tmp_path / "in", "profile_posts", delivered)
         for name in ("stream_post_signal", "stream_lead_scores", "stream_registry_ingest"):
             JOBS[name](spark, folder, str(output))
-    assert listed(Warehouse(spark, str(output)).load("live/posts"), "person_key") == [("ana",)]
-    assert listed(Warehouse(spark, str(output)).load("live/evidence"), "key") == [("ana",)]
+    assert listed(stored_versions(spark, output, "live/posts"), "person_key") == [("ana",)]
+    assert listed(stored_versions(spark, output, "live/evidence"), "key") == [("ana",)]
     assert not list(output.glob("checkpoints/*/state"))
 
 
@@ -130,9 +140,7 @@ def test_an_earlier_item_moves_a_person_to_another_company(spark, tmp_path):
     assert listed(people.stream_company_qualification(spark, folder, str(tmp_path)), "domain") == [("b.test",)]
 
 
-def test_a_stream_can_start_before_its_first_file_and_take_one_file_per_batch(spark, tmp_path, configure):
-    state_store = "spark.sql.streaming.stateStore.providerClass"
-    configure({state_store: SESSION_DEFAULTS[state_store]})
+def test_a_stream_can_start_before_its_first_file_and_take_one_file_per_batch(spark, tmp_path):
     settings = replace(DEFAULTS, stream_options={"maxFilesPerTrigger": "1"})
     (tmp_path / "in/registry_raw.parquet").mkdir(parents=True)
     arguments = (spark, str(tmp_path / "in"), str(tmp_path / "out"), settings)
