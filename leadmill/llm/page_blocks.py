@@ -1,8 +1,8 @@
 """One web page as blocks of text under hashed element subtrees.
 
-Markup already tells much of what is not the article, whether or not it recurs: the tags, roles and
-class names of navigation, adverts, forms and comments. Those blocks are left out here. What recurs on a
-site without saying so is found across pages, by ``site_templates``.
+Markup already tells much of what is not the article, whether or not it recurs (see ``page_signs``). Those
+blocks are left out here, and so are rows of links. What is only doubtful, or recurs on a site without
+saying so, is settled across pages, by ``site_templates``.
 """
 
 from __future__ import annotations
@@ -19,50 +19,26 @@ from pyspark import cloudpickle
 
 from leadmill.functions import markup
 from leadmill.functions.markup import OPEN, Token, decoded, nest, read_token, split_page
+from leadmill.llm.page_signs import (
+    ARTICLE,
+    BLOCK_TAGS,
+    CHROME,
+    DOUBTFUL,
+    HEADINGS,
+    MAIN,
+    PLAIN,
+    Signs,
+    find_article,
+    read_signs,
+)
 
 cloudpickle.register_pickle_by_value(markup)
 
-# From the HTML standard: elements that start a new block of text.
-_BLOCK_TAGS = frozenset("""
-    address article aside blockquote br caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody
-    td tfoot th thead tr ul""".split())
-_PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
+_PROSE_TAGS = HEADINGS | frozenset("p pre blockquote".split())
+_CELL_TAGS = frozenset("caption dd dt figcaption td th".split())
+_CODE_TAGS = frozenset("code pre".split())
 _STRUCTURE_TAGS = frozenset("article details dl figure main ol section table ul".split())
-_CHROME_TAGS = frozenset("aside audio button canvas dialog footer menu nav noscript object select svg video".split())
-
-# Words in the class names, ids and roles that sites commonly give to the parts of a page.
-_COMMENT_WORDS = frozenset("comment comments reply replies discussion".split())
-_HEADER_WORDS = frozenset("header masthead".split())
-_CHROME_WORDS = frozenset("""
-    ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
-    breadcrumbs pagination footer contentinfo sidebar complementary widget related recommended share sharing social
-    newsletter subscribe signup login search cookie cookies consent notice alert popup modal dialog""".split())
-_ARTICLE_WORDS = frozenset("article articlebody post entry story".split())
-_MAIN_WORDS = frozenset("main content".split())
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# What an element is, from the surest sign of the article to the surest sign against it. A suspect is
-# chrome unless it wraps the article, and a header is chrome but for an article's own title.
-ARTICLE, MAIN, _PLAIN, _SUSPECT, _HEADER, _CHROME = range(6)
-
-
-def _role(token: Token) -> int:
-    if token.action != OPEN:
-        return _PLAIN
-    names = " ".join(token.attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
-    words = {token.tag, *map(str.lower, _NAME_WORD.findall(names))}
-    is_hidden = "hidden" in token.attributes or _HIDING_STYLE.search(token.attributes.get("style", ""))
-    signs = (
-        (_CHROME, is_hidden or token.tag in _CHROME_TAGS or words & _COMMENT_WORDS),
-        (_HEADER, words & _HEADER_WORDS),
-        (_SUSPECT, token.tag == "form" or words & _CHROME_WORDS),
-        (ARTICLE, token.tag in _BLOCK_TAGS and words & _ARTICLE_WORDS),
-        (MAIN, token.tag in _BLOCK_TAGS and words & _MAIN_WORDS),
-    )
-    return next((role for role, is_shown in signs if is_shown), _PLAIN)
+_WORD_CHARACTER = re.compile(r"\w")
 
 
 class Block(NamedTuple):
@@ -74,6 +50,8 @@ class Block(NamedTuple):
     text: str
     role: int
     is_loose: bool
+    is_link: bool
+    is_heading: bool
 
 
 class Subtree(NamedTuple):
@@ -89,14 +67,19 @@ class _Element:
     """An open element, and what it inherits from those around it."""
 
     tag: str
+    at: int
     end: int
     first_block: int = 0
-    role: int = _PLAIN
+    role: int = PLAIN
     in_chrome: bool = False
+    in_doubt: bool = False
     in_header: bool = False
+    in_heading: bool = False
     in_link: bool = False
+    in_code: bool = False
     in_prose: bool = False
     in_structure: bool = False
+    continues_body: bool = False
     content: list[str] = field(default_factory=list)
 
 
@@ -106,99 +89,127 @@ def text_hash(text: str) -> int:
 
 
 class Page:
-    """A page's ``blocks`` outside its marked chrome, and all of its block ``subtrees`` that have text."""
+    """A page's ``blocks`` outside its marked chrome, and all of its block ``subtrees`` that have text.
 
-    def __init__(self, tokens: list[Token], roles: list[int], texts: list[str]):
+    After the page's own ``article`` element, only further articles and the sections of the main part count,
+    unless they open with a link, as teasers do.
+    """
+
+    def __init__(self, tokens: list[Token], signs: list[Signs], texts: list[str]):
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open = [_Element("body", len(tokens) + 1)]
+        self._teasers: list[range] = []
+        self._open = [_Element("body", 0, len(tokens) + 1)]
         self._run: list[str] = []
-        self._linked = 0
-        self._title: int | None = None
-        self._titled_article = range(0)
+        self._unlinked: list[str] = []
+        self._links = 0
+        self._first_title: int | None = None
+        self._is_past_body = False
 
         ends, _ = nest(tokens)
-        sizes = list(accumulate(map(len, texts)))
-        landmarks = list(accumulate((token.tag in ("h1", "main", "article") for token in tokens), initial=0))
-        for at, (token, role, text) in enumerate(zip(tokens, roles, texts[1:], strict=True)):
+        self._article = find_article(tokens, signs, ends)
+        for at, (token, own, text) in enumerate(zip(tokens, signs, texts[1:], strict=True)):
             self._close(at)
-            if token.tag in _BLOCK_TAGS:
+            if token.tag in BLOCK_TAGS:
                 self._end_block()
             if token.action == OPEN and (end := ends.get(at)):
-                if role == _SUSPECT and landmarks[end] > landmarks[at] and 2 * (sizes[end] - sizes[at]) > sizes[-1]:
-                    role = ARTICLE if token.tag == "article" else _PLAIN
-                self._enter(token, role, end)
+                self._enter(token, own, at, end)
             if text:
                 self._read(decoded(text) if "&" in text else text)
         self._close(len(tokens))
         self._end_block()
 
-    def _enter(self, token: Token, role: int, end: int) -> None:
-        outer = self._open[-1]
-        is_title = token.tag == "h1" and outer.role <= MAIN
+    def _enter(self, token: Token, signs: Signs, at: int, end: int) -> None:
+        outer, tag = self._open[-1], token.tag
+        role, is_inside = min(signs.role, outer.role), outer.role <= MAIN
+        is_chrome = signs.inside > DOUBTFUL if is_inside else signs.outside >= DOUBTFUL
+        is_header = signs.is_header_inside if is_inside else signs.is_header_outside
+        if (is_chrome or is_header) and signs.outside < CHROME:
+            if outer.in_code or any(at <= anchor < end for anchor in self._article.anchors):
+                is_chrome = is_header = False
+            elif self._article.title and at <= self._article.title < end:
+                is_chrome = False
+        is_own_heading = tag in HEADINGS and role <= MAIN
+        is_sequel = self._is_past_body and (signs.role == ARTICLE or tag == "section" and is_inside)
+        self._links += token.href is not None
         self._open.append(_Element(
-            token.tag,
+            tag,
+            at,
             end,
             len(self.blocks),
-            min(role, outer.role),
-            in_chrome=outer.in_chrome or role in (_SUSPECT, _CHROME),
-            in_header=(outer.in_header or role == _HEADER) and not is_title,
+            role,
+            in_chrome=outer.in_chrome or is_chrome,
+            in_doubt=(outer.in_doubt or is_inside and signs.inside == DOUBTFUL) and at != self._article.body,
+            in_header=(outer.in_header or is_header) and not is_own_heading,
+            in_heading=outer.in_heading or tag in HEADINGS,
             in_link=outer.in_link or token.href is not None,
-            in_prose=outer.in_prose or token.tag in _PROSE_TAGS,
-            in_structure=outer.in_structure or token.tag in _STRUCTURE_TAGS,
-            content=[] if token.tag in _BLOCK_TAGS else outer.content,
+            in_code=outer.in_code or tag in _CODE_TAGS,
+            in_prose=outer.in_prose or tag in _PROSE_TAGS or role == ARTICLE and tag in _CELL_TAGS,
+            in_structure=outer.in_structure or tag in _STRUCTURE_TAGS,
+            continues_body=outer.continues_body or is_sequel,
+            content=[] if tag in BLOCK_TAGS else outer.content,
         ))
 
     def _read(self, text: str) -> None:
         element = self._open[-1]
         element.content.append(text)
-        if not element.in_chrome and not element.in_header:
+        if not element.in_chrome and not element.in_header and (element.continues_body or not self._is_past_body):
             self._run.append(text)
-            self._linked += len(text.strip()) if element.in_link else 0
+            if not element.in_link:
+                self._unlinked.append(text)
+
+    def _is_menu(self, text: str, is_link: bool) -> bool:
+        """In prose, that takes several links and no other word; outside an article, being mostly links is enough."""
+        element = self._open[-1]
+        if element.in_prose:
+            return is_link and self._links > 1 and element.tag == "p"
+        return is_link or element.role != ARTICLE and 2 * len(" ".join("".join(self._unlinked).split())) < len(text)
 
     def _end_block(self) -> None:
-        """Finish the running text. Outside prose, one that is mostly links, or in an article all links, is a menu."""
-        if not self._run:
-            return
-        text, element = " ".join("".join(self._run).split()), self._open[-1]
-        is_menu = self._linked >= len(text) if element.role == ARTICLE else 2 * self._linked > len(text)
-        if text and (element.in_prose or not is_menu):
-            if element.tag == "h1" and self._title is None:
-                self._title = len(self.blocks)
-            is_loose = element.role > MAIN and not element.in_prose and not element.in_structure
-            self.blocks.append(Block(text, element.role, is_loose))
-        self._run, self._linked = [], 0
+        """Finish the running text."""
+        if self._run and (text := " ".join("".join(self._run).split())):
+            element, has_links = self._open[-1], len(self._unlinked) < len(self._run)
+            is_link = has_links and not any(map(_WORD_CHARACTER.search, self._unlinked))
+            if not (has_links and self._is_menu(text, is_link)):
+                if element.tag == "h1" and self._first_title is None:
+                    self._first_title = len(self.blocks)
+                is_loose = element.role > MAIN and not element.in_prose and not element.in_structure
+                self.blocks.append(Block(text, element.role, is_loose, is_link, element.in_heading))
+        self._run, self._unlinked, self._links = [], [], 0
 
     def _close(self, at: int) -> None:
         """Close the elements that end here. A block's hash stands for it in its parent's."""
         while (element := self._open[-1]).end <= at:
-            if element.tag in _BLOCK_TAGS:
+            if element.tag in BLOCK_TAGS:
                 self._end_block()
+                blocks = range(element.first_block, len(self.blocks))
                 if content := " ".join("".join(element.content).split()):
-                    digest = text_hash(f"<{element.tag} {element.role}>{content}")
-                    blocks = range(element.first_block, len(self.blocks))
-                    self.subtrees.append(Subtree(digest, element.role == ARTICLE, blocks))
+                    in_article = element.role == ARTICLE and not element.in_doubt
+                    digest = text_hash(f"<{element.tag} {in_article}>{content}")
+                    self.subtrees.append(Subtree(digest, in_article, blocks))
                     self._open[-2].content.append(f"<{digest}>")
-                    if element.tag in ("article", "main") and self._title is not None and self._title in blocks:
-                        self._titled_article = blocks
+                if element.at == self._article.body:
+                    self._is_past_body = not all(block.is_heading for block in self.blocks[blocks.start :])
+                elif element.continues_body and element.tag in ("article", "section") and blocks:
+                    self._teasers += [blocks] if self.blocks[blocks.start].is_link else []
             self._open.pop()
 
     def main_text(self, template: Container[int] = ()) -> str:
         """The text left when the subtrees of a template are deleted.
 
-        No block goes for its share of the text. Loose text ahead of an ``article`` or ``main`` element that
-        holds the page's title is the site's header. An article is never deleted whole, since a site that
-        repeats one has copies rather than a template.
+        Loose text ahead of the first title is the site's header, and so is all unmarked text there if the page has an
+        ``article`` element of its own. An article is never deleted whole, since a site that repeats one has copies
+        rather than a template.
         """
         covers = [0] * (len(self.blocks) + 1)
-        for subtree in self.subtrees:
-            if subtree.hash in template:
-                covers[subtree.blocks.start] += 1
-                covers[subtree.blocks.stop] -= 1
+        for blocks in (*self._teasers, *(subtree.blocks for subtree in self.subtrees if subtree.hash in template)):
+            covers[blocks.start] += 1
+            covers[blocks.stop] -= 1
+        opening, has_body = self._first_title or 0, self._is_past_body
         texts = [
             block.text
             for at, (block, cut) in enumerate(zip(self.blocks, accumulate(covers)))
-            if not cut and not (block.is_loose and at < self._titled_article.start)
+            if not cut and not (at < opening and (block.is_loose or has_body and block.role == PLAIN))
         ]
         return " ".join(texts or (block.text for block in self.blocks if block.role == ARTICLE))
 
@@ -207,10 +218,10 @@ class PageParser:
     """Reads pages. It remembers the tags that it has read, which repeat a lot."""
 
     def __init__(self) -> None:
-        self._read = lru_cache(maxsize=4096)(lambda written: (token := read_token(written), _role(token)))
+        self._read = lru_cache(maxsize=4096)(lambda written: (token := read_token(written), read_signs(token)))
 
     def parse(self, html: str) -> Page:
         """Read a whole page, however broken its markup."""
         parts = split_page(html.removeprefix("\N{BYTE ORDER MARK}"))
-        tokens, roles = map(list, zip(*map(self._read, parts[1::2]), strict=True))
-        return Page(tokens, roles, parts[::2])
+        tokens, signs = map(list, zip(*map(self._read, parts[1::2]), strict=True))
+        return Page(tokens, signs, parts[::2])

@@ -25,7 +25,8 @@ _HTML = "make_valid_utf8(coalesce(html, ''))"
 class Recurrence:
     """A subtree is template if so many of a host's different pages have it, and at least this percentage.
 
-    Inside an element that is marked as the article, where authors do repeat themselves, it takes more.
+    Inside an element that is marked as the article, where authors do repeat themselves, it takes more,
+    unless the subtree's name casts doubt on it.
     """
 
     pages: int = 3
@@ -72,7 +73,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """Add each page's main ``text``, without its host's template, which is learned from the pages unless given.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined in page order by one space. What markup shows to be chrome goes too (see ``page_blocks``).
+    joined in page order by one space. What markup shows to be chrome goes too (see ``page_signs``).
 
     Null or empty html gives an empty text, and pages of any length and depth are read whole. A page
     with a null url has no template. Ids do not matter, and repeated rows get the same text. An empty

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from html import unescape
@@ -32,7 +33,7 @@ def pages(spark, rows):
         ('<nav>n</nav><div class="ad">only an advert</div><article></article>', ""),
         (
             "<div>x</div><div><div><h1>Title</h1></div><p>most of the text</div><div><p>remark",
-            "x Title most of the text remark",
+            "Title most of the text remark",
         ),
         ('<article><p>a</p><ul><li><a href="/">More</a><li>b <a href="/">a source</a></ul></article>', "a b a source"),
         ("<table><tr><td>a<td>b</table>c", "a b c"),
@@ -62,6 +63,57 @@ def test_every_section_stays_whatever_its_share_of_the_text(layout, share):
     assert PageParser().parse(html).main_text() == f"T {first} U {second}"
 
 
+@pytest.mark.parametrize("remark_words", [1, 500])
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article class="post tag-social"><h1>T</h1><p>a</p><p>b</p></article>',
+        '<article class="post comments-open"><h1>T</h1><p>a b</p></article>',
+        '<article class="social"><p>T a b</p></article>',
+        '<div class="has-sidebar"><article><h1>T</h1><p>a b</p></article></div>',
+        '<div class="sidebar-left"><article><h1>T</h1><p>a b</p></article><div class="sidebar">x</div></div>',
+        '<h1>T</h1><div class="widget"><article><p>a b</p></article></div>',
+        '<div class="site has-sticky-header"><main><article><h1>T</h1><p>a b</p></article></main></div>',
+        '<div class="header-fixed"><header><h1>Site</h1></header><main><h1>T</h1><p>a b</p></main></div>',
+        '<form><div class="content-sidebar"><p>T a</p><p>b</p></div></form>',
+        '<article><h1>T</h1><section id="discussion">a</section><section id="related-work">b</section></article>',
+        '<article><h1>T</h1><h2 id="comments">a</h2><p class="ad-hoc">b<div class="share-buttons">x</div></article>',
+        "<article><h1>T</h1><section><header><h2>a</h2></header><p>b</p></section></article>",
+        '<article><h1>T</h1><pre><span class="hljs-comment">a</span> <span class="comment">b</span></pre></article>',
+        '<article><h1>T</h1><table><tr><td><a href="/a">a</a><td>b</table><div id="comments">x</div></article>',
+        '<article><h1>T</h1><p>a b</p><div><a href="/1">Previous</a> <a href="/3">Next</a></div></article>',
+        '<article><h1>T</h1><p>a b</p><p><a href="/1">Previous</a> | <a href="/3">Next</a></p></article>',
+        "<p>Welcome</p><article><h1>T</h1><p>a b</p></article><div><h3>More</h3><p>x</p></div><p>Copyright</p>",
+        '<article><h1>T</h1><p>a b</p></article><article><h2><a href="/2">Another</a></h2><p>x</p></article>',
+        '<h1>T</h1><p>a</p><div class="related"><article><p>x</p></article></div><p>b</p>',
+        "<h1>T</h1><p>a</p><article></article><p>b</p>",
+        "<article><h1>T</h1></article><div><p>a b</p></div>",
+    ],
+)
+def test_the_article_comes_back_whole_and_alone_however_long_the_comments_are(html, remark_words):
+    page = f'{html}<div class="comments"><article><p>{prose(1, remark_words)}</p></article></div>'
+    assert PageParser().parse(page).main_text() == "T a b"
+
+
+def test_generated_sites_match_counting_blocks_per_host(spark):
+    # Per place of a block: its markup, and the pages and the percentage of a host from which it is template.
+    places = {"body": ("<p>{}</p>", 8, 80), "doubtful": ('<p class="related-note">{}</p>', 3, 40)}
+    places["unmarked"] = "<div>{}</div>", 3, 40
+    draw, rows, expected = random.Random(5), [], Counter()
+    for host in range(40):
+        kinds = ["unmarked"] if host % 2 else ["body", "doubtful"]
+        stock = {(draw.choice(kinds), prose(seed, 6)): draw.random() ** 0.5 for seed in range(8)}
+        site = [[block for block in stock if draw.random() < stock[block]] for _ in range(draw.randint(1, 20))]
+        counts = Counter(block for blocks in site for block in blocks)
+        needed = {kind: max(least, percent * len(site) / 100) for kind, (_, least, percent) in places.items()}
+        for number, blocks in enumerate(site):
+            html = f"<p>story {number}</p>" + "".join(places[kind][0].format(text) for kind, text in blocks)
+            rows.append((len(rows), f"http://h{host}.test/", html if host % 2 else f"<article>{html}</article>", ""))
+            kept = (text for kind, text in blocks if counts[kind, text] < needed[kind])
+            expected[rows[-1][0], " ".join([f"story {number}", *kept])] += 1
+    assert results(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 def test_unmarked_subtrees_go_only_on_the_host_that_repeats_them(spark):
     def unmarked(body):
         return f"<div><div>Welcome <i>home</i></div><div><p>{body} <b>the</b> end</p></div></div><p>Small print"
