@@ -1,13 +1,14 @@
 """Grouping near-duplicate documents: SuperMinHash, banding, exact verification and union-find.
 
 Candidate pairs are never listed. The documents of a bucket join the *neighbourhood* of the bucket's
-smallest id, its *pivot*. A task compares the texts of one neighbourhood, skips pairs that union-find has
-connected already, and returns only a spanning forest.
+smallest id, its *pivot*, and a pair belongs to the first neighbourhood that has both. A task screens the
+pairs of one block without their texts (see ``pair_screen``). Only members with a likely partner have their text
+fetched, to a task that skips pairs which union-find has connected already and returns a spanning forest.
 
-A neighbourhood that is too large for one task is first regrouped by the prefix filter (Xiao et al.,
+A neighbourhood that is too large for one block is first regrouped by the prefix filter (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008), which loses no similar pair and parts
-documents that only share boilerplate. What is still large is a family of near copies. It is verified in
-blocks, and only members that this leaves outside the family's main component meet the other blocks.
+documents that only share boilerplate. What is still large is a family. It is dealt into blocks twice, which
+connects near copies, and only members that this leaves outside the main component meet the other blocks.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -23,11 +24,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from leadmill.frames import aggregate, derive, first_per_key, lookup, project, top_per_key, union
+from leadmill.frames import aggregate, amend, derive, first_per_key, lookup, project, top_per_key, union
+from leadmill.key_sets import bloom_filtered
 from leadmill.llm.arrays import mix, slices
+from leadmill.llm.pair_screen import Member, likely_partners, parity_bits
 from leadmill.llm.rows import KEY, NULL_ID, TEXT_BYTES, Carried, by_key, keyed
 from leadmill.llm.scratch import Scratch, stored
-from leadmill.llm.superminhash import band_hashes, hashed_shingles, shingles, signatures
+from leadmill.llm.superminhash import band_hashes, hashed_shingles, numbered_shingles, signatures
 from leadmill.llm.tasks import in_groups, map_rows
 from leadmill.operators.identity import connected_components
 from leadmill.runtime import concurrently
@@ -36,6 +39,7 @@ _SLICE_BYTES = 512 << 10
 # So many members of a crowded neighbourhood show which shingles are common there. This only orders
 # the shingles for the prefix filter, which is exact under any order.
 _ORDERING_SAMPLE = 12
+_IN_BLOCK = ["block", "size", "parity", "met", "component"]
 
 
 @dataclass(frozen=True)
@@ -51,14 +55,12 @@ class Similarity:
     percent: int = 80
     bands: int = 32
     band_rows: int = 4
-    block_shingles: int = 256_000
-    block_documents: int = 128
+    block_shingles: int = 512_000
+    block_documents: int = 512
 
-    def links(self, one: set, other: set) -> bool:
+    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Whether two full shingle sets are similar enough."""
-        if 100 * min(len(one), len(other)) < self.percent * max(len(one), len(other)):
-            return False
-        shared = len(one & other)
+        shared = len(np.intersect1d(one, other, assume_unique=True))
         return 100 * shared >= self.percent * (len(one) + len(other) - shared)
 
     def blocks_for(self, documents: str, shingles: str) -> str:
@@ -74,6 +76,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
             **{name: batch[name] for name in KEY},
             "size": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            "parity": pa.array(map(parity_bits, sets), pa.binary()),
             "buckets": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
         })
 
@@ -100,22 +103,29 @@ def _prefixes(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iter
         })
 
 
-def _spanning_links(members: Iterator[tuple], similarity: Similarity) -> Iterator[tuple]:
-    """Union-find within each block: a member is compared with another tree only until one link is found."""
-    for _, block in groupby(members, itemgetter(0)):
-        parents: dict[int, int] = {}
-        trees: dict[int, list[set]] = {}
-        for _, root, data in block:
-            while root in parents:
-                root = parents[root]
-            own = shingles(data, similarity.shingle_words)
-            trees.setdefault(root, []).append(own)
-            for other in list(trees):
-                if other in trees and other != root and any(similarity.links(own, known) for known in trees[other]):
-                    high, root = max(root, other), min(root, other)
-                    parents[high] = root
-                    trees[root] += trees.pop(high)
-                    yield high, root
+def _shortlist(rows: Iterator[tuple], percent: int) -> Iterator[tuple]:
+    """The members of each block that have a likely partner in it."""
+    for _, block in groupby(rows, itemgetter(0)):
+        block = list(block)
+        is_listed = np.zeros(len(block), bool)
+        for at, others in likely_partners([Member(*row[1:4]) for row in block], percent):
+            is_listed[at] = is_listed[others] = True
+        yield from compress(block, is_listed)
+
+
+def _spanning_links(rows: Iterator[tuple], similarity: Similarity) -> Iterator[tuple]:
+    """Union-find within each block: a likely pair is compared only while it lies in two components."""
+    for _, block in groupby(rows, itemgetter(0)):
+        _, *members, components, texts = zip(*block, strict=True)
+        labels, sets = np.array(components), numbered_shingles(texts, similarity.shingle_words)
+        for at, others in likely_partners(list(map(Member, *members)), similarity.percent):
+            for other in others[labels[others] != labels[at]]:
+                low, high = sorted(labels[[at, other]].tolist())
+                if low < high and similarity.links(sets[at], sets[other]):
+                    labels[labels == high] = low
+                    yield high, low
+            if (labels == labels[0]).all():
+                break
 
 
 def _neighbourhoods(documents: DataFrame, similarity: Similarity, most_shared: str) -> DataFrame:
@@ -151,28 +161,58 @@ def _regrouped(crowd: DataFrame, texts: DataFrame, similarity: Similarity, scrat
     return _neighbourhoods(scratch.store(prefixes), similarity, most_shared="size - place")
 
 
-def _verified(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the ``component`` labels of similar members that share a ``block``."""
-    members = project(by_key(texts, members, "inner"), "block", "component", "data")
-    members = in_groups(members, ["block"], ["component"])
-    return map_rows(members, partial(_spanning_links, similarity=similarity), "high long, low long")
+def _first_blocks(members: DataFrame, sketches: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each membership with the earlier pivots at which it has ``met`` others, and the blocks it is ``dealt`` to."""
+    pivots = aggregate(members, KEY, pivots="sort_array(collect_set(pivot))")
+    parities = project(sketches, *KEY, "size", "parity").dropDuplicates(KEY)
+    placed = project(parities.join(pivots.hint("shuffle_hash"), KEY), "*", "posexplode(pivots) AS (earlier, pivot)")
+    block = "xxhash64(pivot, deal, pmod(xxhash64(_id, _variant, pivot, deal), coalesce(blocks, 1)))"
+    return project(
+        lookup(amend(placed, pivots="slice(pivots, 1, earlier)"), crowded, ["pivot"]),
+        *(*KEY, "size", "parity", "pivot", "blocks"),
+        met="pivots",
+        dealt=f"transform(sequence(1, if(blocks > 1, 2, 1)), deal -> {block})",
+    )
 
 
 def _stray_blocks(families: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Blocks in which the members outside a neighbourhood's main ``component`` meet all of its members."""
+    """Blocks in which the members outside a neighbourhood's main ``component`` meet each other member once.
+
+    Members are dealt to *sides*, strays first, and a block joins a side of strays with itself or a later side.
+    """
     components = aggregate(families, ["pivot", "component"], members="count(*)", size="sum(size)")
     totals = aggregate(
         components, ["pivot"], main="max(struct(members, size, component))", everyone="sum(members)", total="sum(size)"
     )
-    stray_blocks = similarity.blocks_for("everyone - main.members", "total - main.size")
-    grid = project(totals, "pivot", main_component="main.component", stray_blocks=stray_blocks)
-    families = lookup(families, scratch.store(grid.where("stray_blocks > 0")), ["pivot"], "inner")
+    stray_sides = similarity.blocks_for("everyone - main.members", "total - main.size")
+    main_sides = similarity.blocks_for("main.members", "main.size")
+    grid = project(totals, "pivot", main_component="main.component", stray_sides=stray_sides, main_sides=main_sides)
+    families = derive(
+        lookup(families, scratch.store(grid.where("stray_sides > 0")), ["pivot"], "inner"),
+        is_stray="component <> main_component",
+        draw="xxhash64(_id, _variant)",
+        side="if(is_stray, pmod(draw, stray_sides), stray_sides + pmod(draw, main_sides))",
+    )
+    facing = derive(families, other="explode(sequence(0, stray_sides + if(is_stray, main_sides, 0) - 1))")
+    return amend(
+        facing,
+        block="xxhash64('sides', pivot, least(side, other), greatest(side, other))",
+        met="concat(met, dealt, if(side = other, array(), array(xxhash64('side', side))))",
+    )
+
+
+def _shortlisted(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may be similar to one in their ``block`` which they have not met and are not linked with."""
+    members = project(amend(members, met="array_append(met, xxhash64('component', component))"), *_IN_BLOCK, *KEY)
+    layout = ", ".join(map(" ".join, members.dtypes))
+    return map_rows(in_groups(members, ["block"], ["size"]), partial(_shortlist, percent=similarity.percent), layout)
 
-    draw = "xxhash64(_id, _variant)"
-    as_member = f"transform(sequence(0, stray_blocks - 1), other -> xxhash64(pivot, other, pmod({draw}, blocks)))"
-    as_stray = f"transform(sequence(0, blocks - 1), other -> xxhash64(pivot, pmod({draw}, stray_blocks), other))"
-    blocks = f"array_union({as_member}, if(component = main_component, array(), {as_stray}))"
-    return project(families, *KEY, "component", block=f"explode({blocks})")
+
+def _verified(shortlist: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the ``component`` labels of similar members that share a ``block``."""
+    members = project(by_key(texts, shortlist, "inner"), *_IN_BLOCK, "data")
+    members = in_groups(members, ["block"], ["size", "component"])
+    return map_rows(members, partial(_spanning_links, similarity=similarity), "high long, low long")
 
 
 def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -183,7 +223,7 @@ def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
     members = scratch.store(_neighbourhoods(different, similarity, most_shared="size").distinct())
     texts, crowded = concurrently(
         texts.sparkSession,
-        partial(scratch.store, by_key(texts, project(members, *KEY), "left_semi").distinct()),
+        lambda: scratch.store(bloom_filtered(texts, project(members, *KEY)).distinct()),
         partial(scratch.store, _crowded(members, similarity)),
     )
 
@@ -191,16 +231,17 @@ def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
         regrouped = _regrouped(lookup(members, crowded, ["pivot"], "left_semi"), texts, similarity, scratch)
         members = scratch.store(union([lookup(members, crowded, ["pivot"], "left_anti"), regrouped]).distinct())
         crowded = scratch.store(_crowded(members, similarity))
-    members = lookup(members, crowded, ["pivot"])
-    block = "xxhash64(pivot, pmod(xxhash64(_id, _variant, pivot), coalesce(blocks, 1)))"
-    links = _verified(derive(members, block=block, component="_id"), texts, similarity)
-    roots = connected_components(union([links, copies]).distinct())
+    members = _first_blocks(members, sketches, crowded)
+    blocks = project(members, "*", "posexplode(dealt) AS (earlier, block)", component="_id")
+    shortlist = _shortlisted(amend(blocks, met="concat(met, slice(dealt, 1, earlier))"), similarity)
+    roots = connected_components(union([scratch.store(_verified(shortlist, texts, similarity)), copies]).distinct())
     if crowded.isEmpty():
         return roots
 
     families = lookup(members.where("blocks > 1"), project(roots, "root", _id="node"), ["_id"])
     families = scratch.store(derive(families, component="coalesce(root, _id)"))
-    links = scratch.store(_verified(_stray_blocks(families, similarity, scratch), texts, similarity))
+    shortlist = _shortlisted(_stray_blocks(families, similarity, scratch), similarity)
+    links = scratch.store(_verified(shortlist, texts, similarity))
     return roots if links.isEmpty() else connected_components(union([links, project(roots, high="node", low="root")]))
 
 
@@ -222,7 +263,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     rows = keyed(table.rows)
     texts = project(rows, *KEY, data=TEXT_BYTES)
     with Scratch(documents.sparkSession) as scratch:
-        layout = "_id long, _variant long, size long, digest binary, buckets array<long>"
+        layout = "_id long, _variant long, size long, digest binary, parity binary, buckets array<long>"
         sketches = scratch.store(texts.mapInArrow(partial(_sketch, similarity=similarity), layout))
         roots = _roots(texts, sketches.where(f"size > 0 AND _id < {NULL_ID}"), similarity, scratch)
         sizes = aggregate(sketches, [*KEY, "size"], n_rows="count(*)")

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterable
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from leadmill.llm.arrays import GOLDEN_GAMMA, flat_bytes, mix, word_hashes
+from leadmill.llm.arrays import GOLDEN_GAMMA, flat_bytes, mix, offsets_of, word_hashes
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def shingles(text: bytes, width: int) -> set[bytes]:
-    """The runs of ``width`` words, with A-Z lower-cased; fewer words make one shingle, and none make none."""
-    words = text.lower().split()
-    return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(width, len(words)))))))
+def numbered_shingles(texts: Iterable[bytes], width: int) -> list[np.ndarray]:
+    """Each text's different shingles as sorted numbers, which are equal only for equal shingles of these texts.
+
+    A shingle is a run of ``width`` words, with A-Z lower-cased; fewer words make one shingle, and none make none.
+    """
+    numbers = defaultdict(count(1).__next__)
+    rows = [np.fromiter(map(numbers.__getitem__, text.lower().split()), np.int64) for text in texts]
+    rows = [np.pad(row, (0, width - len(row))) if 0 < len(row) < width else row for row in rows]
+    runs = words = np.concatenate(rows)
+    for skip in range(1, width):
+        longer = runs[:-1].astype(np.int64) * (len(numbers) + 1) + words[skip:]
+        runs = pa.array(longer).dictionary_encode().indices.to_numpy()
+    bounds = pairwise(offsets_of([len(row) for row in rows]).tolist())
+    return [np.unique(runs[start : max(end - width + 1, start)]) for start, end in bounds]
 
 
 def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -26,7 +38,7 @@ def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def hashed_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The ``shingles`` of each text as sorted 64-bit hashes."""
+    """The shingles of each text as sorted 64-bit hashes."""
     data, offsets = flat_bytes(texts)
     words, offsets = word_hashes(np.frombuffer(data.tobytes().lower(), np.uint8), offsets)
     runs, sets = _run_hashes(words, width), []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -11,11 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from leadmill.llm import near_dedup
 from leadmill.llm.arrays import GOLDEN_GAMMA, mix
 from leadmill.llm.near_dedup import Similarity, group_near_duplicates
+from leadmill.llm.pair_screen import Member, likely_partners, parity_bits
 from leadmill.llm.queries import minhash_near_dedup
 from leadmill.llm.sql import NEAR_DUPLICATE_COMPONENTS
-from leadmill.llm.superminhash import hashed_shingles, signatures
+from leadmill.llm.superminhash import hashed_shingles, numbered_shingles, signatures
 from tests.llm.corpus import all_rows, documents, edited, odd_rows, prose, results, sql_rows, words
 
 _PARTS = [b" ", b"\n", b"\x0b", b"a", b"A", b"\x00", b"\xc3\x89", b"\xc3\xa9", b"eightlet", b"morethaneight"]
@@ -40,9 +43,21 @@ def all_pairs(rows, width, percent):
 @given(st.lists(odd_bytes, min_size=2, max_size=4), st.integers(1, 4))
 @settings(deadline=None, derandomize=True, database=None)
 def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
-    hashed = [set(hashes.tolist()) for hashes in hashed_shingles(pa.array(texts), width)]
     plain = [shingle_set(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    for arrays in (hashed_shingles(pa.array(texts), width), numbered_shingles(texts, width)):
+        coded = [set(array.tolist()) for array in arrays]
+        assert [len(a & b) for a in coded for b in coded] == [len(a & b) for a in plain for b in plain]
+
+
+def test_the_screen_passes_every_similar_pair_that_has_not_met_and_few_others():
+    draw = np.random.default_rng(1)
+    elements = draw.integers(2**63, size=400, dtype=np.uint64)
+    sets = sorted((elements[start : start + size] for start, size in draw.integers(1, [60, 340], (300, 2))), key=len)
+    members = [Member(len(own), parity_bits(own), [at % 7]) for at, own in enumerate(sets)]
+    passed = {(at, other) for at, others in likely_partners(members, 80) for other in others.tolist()}
+    unmet = {(at, other) for at, other in combinations(range(300), 2) if (at - other) % 7}
+    similar = {(at, other) for at, other in unmet if Similarity().links(sets[at], sets[other])}
+    assert similar <= passed <= unmet and len(passed) < 1.2 * len(similar)
 
 
 def test_stopping_early_gives_the_signature_of_whole_permutations():
@@ -82,6 +97,24 @@ def test_families_chains_and_odd_rows_match_all_pairs(spark, many_partitions, si
     assert results(grouped, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def test_a_templated_family_moves_few_texts_and_no_pair_meets_twice(spark, monkeypatch):
+    def verified(shortlist, *arguments):
+        listed.extend(shortlist.collect())
+        return verify(shortlist, *arguments)
+
+    draw, listed, verify = random.Random(7), [], near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", verified)
+    template = list(enumerate(words(7, 200)))
+    texts = [" ".join(word if at % 10 else f"{word}{draw.randrange(3)}" for at, word in template) for _ in range(1000)]
+    rows = list(enumerate(texts))
+    grouped = group_near_duplicates(documents(spark, rows), Similarity(3, 85, block_documents=128))
+    assert results(grouped, "doc_id", "n_shingles", "component_id", "kept") == all_pairs(rows, 3, 85)
+    assert 0 < len(listed) < len(rows)
+    meeting = (pair for pair in combinations(listed, 2) if pair[0].block == pair[1].block)
+    compared = Counter(frozenset((a["_id"], b["_id"])) for a, b in meeting if not set(a.met) & set(b.met))
+    assert max(compared.values()) == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not results(group_near_duplicates(documents(spark, [])), "kept")
 
