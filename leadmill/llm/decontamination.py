@@ -4,6 +4,9 @@ A text's *template* has a typed placeholder, a *slot*, for each number, name and
 documents' templates are hash-joined with those of the benchmark. Windows that place an item at the same
 spot of a document form an *alignment*, whose slot values are then checked for consistency. Words put in
 or left out shift the rest of an item, so alignments at neighbouring shifts are added up.
+
+Windows that many items share, such as an instruction line, are *stock* and stay out of that join, which bounds
+the items that one window meets. An item that has some is also looked up whole, from its rarest window.
 """
 
 from __future__ import annotations
@@ -13,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.frames import aggregate, amend, derive, lookup, project
+from leadmill.frames import aggregate, amend, computed_once, derive, first_per_key, lookup, project, union
 from leadmill.functions.sql import case, is_in, literal, literals, struct
+from leadmill.key_sets import bloom_filtered
 from leadmill.llm.expressions import let
 from leadmill.llm.rows import KEY, Carried, by_key, keyed
 from leadmill.llm.scratch import Scratch, stored
@@ -23,7 +27,8 @@ _NUMERAL = "[0-9]++(?:[.,][0-9]++)*+"
 _TOKEN = rf"[\p{{L}}\p{{M}}]+|{_NUMERAL}|[\p{{Sc}}%°]"
 _ODD_SPACING = literal(r"[\s-]{2,}|[\t-\r-]")
 _PLAIN, _NUMBER, _UNIT, _NAME = range(4)
-_VERBATIM_KEY = "xxhash64(slice(words, at, width))"
+_IS_SLOT = f"code > {_PLAIN} AND code <= {_NAME}"
+_CAPITALS_IN_A_ROW = literal(r"\p{Lu}(?<!\p{L}\p{Lu})[\p{L}\p{M}]*+[\s-]++\p{Lu}")
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -50,18 +55,20 @@ SENTENCE_OPENERS = """
 class LeakRules:
     """A leak is found by windows of ``window`` tokens, and covers ``min_tokens`` of the item, or all of it.
 
-    The benchmark's windows are broadcast if there are at most ``broadcast_windows``, and shuffled otherwise.
+    A window is stock if more than ``shared_by`` items have it. The other windows are broadcast if there are at
+    most ``broadcast_windows``, and shuffled otherwise.
     """
 
     window: int = 8
     min_tokens: int = 13
+    shared_by: int = 8
     broadcast_windows: int = 1_000_000
 
 
 def _codes(names_are_slots: bool = True) -> str:
-    """SQL for the template of ``words`` and their ``kinds``: a slot's kind, or else the word's hash."""
+    """SQL for the template of some words, from their ``hashes`` and ``kinds``: a slot's kind, or else the hash."""
     is_slot = f"kind > {_PLAIN}" + ("" if names_are_slots else f" AND kind < {_NAME}")
-    return f"zip_with(words, kinds, (word, kind) -> if({is_slot}, kind, xxhash64(word)))"
+    return f"zip_with(hashes, kinds, (hash, kind) -> if({is_slot}, kind, hash))"
 
 
 def _joined_token() -> str:
@@ -76,34 +83,45 @@ def _joined_token() -> str:
     return f"{names}|{_NUMERAL}(?:[/:]{_NUMERAL}|{more})++|{number}(?:{more})++|{_TOKEN}"
 
 
-def _templates(texts: DataFrame, *kept: str) -> DataFrame:
-    """Read each ``text`` into lower-case ``words``, their ``kinds`` and the template's ``codes``.
+def _reading(tokens: str, first_word: str = "word") -> str:
+    """SQL for the lower-case ``words`` of some tokens, their ``hashes`` and ``kinds``, and the template's ``codes``.
 
-    Neighbouring names or numbers may be one value or several, so a text that has some is read both
-    ways, ``joined`` and not. For any other text, ``joined`` is null.
+    ``outline`` is the kinds as text, in which a pattern is found far faster than in the array.
     """
-    first_word = "substring_index(word, ' ', 1)"
+    is_name = f"token <> word AND token <> upper(token) AND NOT {is_in('word', SENTENCE_OPENERS)}"
     kind = case(
         [
-            (f"(word >= '0' AND word < ':') OR {is_in(first_word, NUMBER_WORDS)}", _NUMBER),
-            (is_in("word", UNITS), _UNIT),
-            (f"token <> word AND token <> upper(token) AND NOT {is_in('word', SENTENCE_OPENERS)}", _NAME),
+            ("word < ':' AND word >= '0'", _NUMBER),
+            (is_in(first_word, [*NUMBER_WORDS, *UNITS]), f"if({is_in('word', UNITS)}, {_UNIT}, {_NUMBER})"),
+            (is_name, _NAME),
         ],
         otherwise=_PLAIN,
     )
-    both = f"array({struct(joined='false', tokens='singles')}, {struct(joined='true', tokens='runs')})"
-    readings = let(
-        f"if(size(singles) = size(runs), array({struct(joined='boolean(NULL)', tokens='singles')}), {both})",
-        spaced=f"regexp_replace(coalesce(text, ''), {_ODD_SPACING}, ' ')",
-        singles=f"regexp_extract_all(spaced, {literal(_TOKEN)}, 0)",
-        runs=f"regexp_extract_all(spaced, {literal(_joined_token())}, 0)",
-    )
-    read = let(
-        struct(words="words", kinds="kinds", codes=_codes()),
+    return let(
+        struct(words="words", hashes="hashes", kinds="kinds", codes=_codes(), outline="string(kinds)"),
+        tokens=tokens,
         words="transform(tokens, token -> lower(token))",
+        hashes="transform(words, word -> xxhash64(word))",
         kinds=f"zip_with(tokens, words, (token, word) -> {kind})",
     )
-    return project(project(texts, *kept, f"inline({readings})"), *kept, "joined", f"inline(array({read}))")
+
+
+def _templates(texts: DataFrame, *kept: str) -> DataFrame:
+    """Each ``text`` as the columns of its ``_reading``.
+
+    Neighbouring names or numbers may be one value or several, so a text that has some is read both
+    ways, ``joined`` and not. Any other text is tokenised only once, and its ``joined`` is null.
+    """
+    has_numbers, has_names = (f"contains(plain.outline, '{kind}, {kind}')" for kind in (_NUMBER, _NAME))
+    runs = f"regexp_extract_all(regexp_replace(text, {_ODD_SPACING}, ' '), {literal(_joined_token())}, 0)"
+    joined = struct(joined="true", read=_reading("runs", first_word="substring_index(word, ' ', 1)"))
+    both, one = f"{struct(joined='false', read='plain')}, {joined}", struct(joined="boolean(NULL)", read="plain")
+    readings = let(
+        f"if(array_size(runs) < size(plain.words), array({both}), array({one}))",
+        plain=_reading(f"regexp_extract_all(coalesce(text, ''), {literal(_TOKEN)}, 0)"),
+        runs=f"if({has_numbers} OR {has_names} AND text RLIKE {_CAPITALS_IN_A_ROW}, {runs}, NULL)",
+    )
+    return project(project(texts, *kept, f"inline({readings})"), *kept, "joined", "read.*")
 
 
 def _windows(templates: DataFrame) -> DataFrame:
@@ -120,38 +138,51 @@ def _windows(templates: DataFrame) -> DataFrame:
         highs="filter(slots, (p, nth) -> NOT (get(slots, nth + 1) <=> p + 1))",
         stretches=f"flatten(zip_with(lows, highs, (low, high) -> array({sides})))",
     )
+    has_stretch = f"outline RLIKE concat('[^{_PLAIN}]{{', 3 * width, '}}')"
     whole = struct(low="1", high="size(codes)", anchor="int(NULL)")
-    spans = project(templates.where("size(words) >= width"), "*", f"inline(concat(array({whole}), {stretches}))")
+    spans = f"inline(concat(array({whole}), if({has_stretch}, {stretches}, array())))"
+    spanned = project(templates.where("size(codes) >= width"), "*", spans)
     return derive(
-        derive(spans, at="explode(sequence(low, high - width + 1))"),
+        derive(spanned, at="explode(sequence(low, high - width + 1))"),
         template_key="xxhash64(slice(codes, at, width), get(codes, anchor - 1), anchor - at)",
     )
 
 
 def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
-    """Each window's ``key`` and words. One that is mostly slots, as in title case, is also keyed word for word."""
+    """Each window's words, under the ``key`` of its template and also, if it has slots, word for word."""
     templates = derive(_templates(documents, *KEY), width=f"explode(cast(array({literals(widths)}) AS array<int>))")
-    slots = f"size(array_remove(slice(kinds, at, width), {_PLAIN}))"
-    keys = case(
-        [
-            (f"anchor IS NOT NULL OR 2 * {slots} <= width", "array(template_key)"),
-            (f"{slots} < width", f"array(template_key, {_VERBATIM_KEY})"),
-        ],
-        otherwise=f"array({_VERBATIM_KEY})",
-    )
-    windows = derive(_windows(templates), key=f"explode({keys})")
+    windows = derive(_windows(templates), verbatim_key="xxhash64(slice(hashes, at, width))")
+    keys = "if(template_key = verbatim_key, array(template_key), array(template_key, verbatim_key))"
     skipped = "greatest(at - 1 - 2 * width, 0)"
     words, kinds = (f"slice({column}, {skipped} + 1, 5 * width)" for column in ("words", "kinds"))
     around = struct(skipped=skipped, words=words, kinds=kinds)
+    windows = derive(windows, key=f"explode({keys})")
     return project(windows, *KEY, "joined", "at", "key", found="slice(words, at, width)", around=around)
 
 
+def _whole_key(words: str, codes: str) -> str:
+    """SQL for a hash of a template and of which of its slots have equal values."""
+    slots = f"array_compact(zip_with({words}, {codes}, (word, code) -> if({_IS_SLOT}, word, NULL)))"
+    return let(f"xxhash64({codes}, transform(slots, word -> array_position(slots, word)))", slots=slots)
+
+
 def _item_windows(items: DataFrame) -> DataFrame:
-    """An item is indexed as written, without capitals to tell names by, and word for word."""
-    forms = derive(items, form=f"explode(array_distinct(array(codes, {_codes(names_are_slots=False)})))")
-    windows = _windows(amend(derive(forms, as_written="form = codes"), codes="form"))
-    keys = f"if(as_written AND anchor IS NULL, array(template_key, {_VERBATIM_KEY}), array(template_key))"
-    return project(windows, "reading", item_joined="joined", item_at="at", key=f"explode({keys})")
+    """The windows of each ``form`` of the items, with the number of items, ``sharers``, that have their ``key``.
+
+    The forms are the template as written, the template without capitals to tell names by, and the words themselves.
+    """
+    forms = derive(items, form=f"explode(array_distinct(array(codes, {_codes(names_are_slots=False)}, hashes)))")
+    forms = computed_once(amend(forms, codes="form", form=_whole_key("words", "form")), "form")
+    windows = _windows(forms).where(f"anchor IS NOT NULL OR NOT forall(slice(codes, at, width), code -> {_IS_SLOT})")
+    windows = project(
+        windows,
+        *("item", "item_id", "reading", "form"),
+        length="size(codes)",
+        item_joined="joined",
+        item_at="at",
+        key="template_key",
+    )
+    return lookup(windows, aggregate(windows, ["key"], sharers="count(DISTINCT item)"), ["key"])
 
 
 def _pair(place: str, shift: str, word: str) -> str:
@@ -243,6 +274,51 @@ def _judged(alignments: DataFrame, rules: LeakRules) -> DataFrame:
     return judged.where(f"tokens >= least(item_tokens, {rules.min_tokens}) AND ({is_worded})")
 
 
+def _aligned(windows: DataFrame, index: DataFrame, rules: LeakRules) -> DataFrame:
+    """Join the documents' windows with those of a stored index, and gather the hits of each alignment."""
+    size = index.count()
+    if size <= rules.broadcast_windows:
+        hits = windows.join(F.broadcast(index), "key")
+    else:
+        hits = lookup(bloom_filtered(windows, index.select("key"), size), index, ["key"], "inner")
+    hits = derive(hits.where("coalesce(joined = item_joined, true)"), shift="at - item_at")
+    return aggregate(
+        amend(hits, joined="coalesce(joined, item_joined, false)"),
+        [*KEY, "reading", "length", "joined", "shift"],
+        hits="collect_set(struct(item_at, found))",
+        head="min_by(around, at)",
+        tail="max_by(around, at)",
+    )
+
+
+def _partial_leaks(alignments: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Per document and item, the ``tokens`` of the longest leak and whether its values are ``changed``."""
+    # Joining can attach a name next to an exact copy to it, so the plain reading decides where it is as long.
+    by_item = aggregate(
+        _judged(lookup(alignments, items.drop("joined"), ["reading"], "inner"), rules),
+        [*KEY, "item", "item_id"],
+        longest="max(tokens)",
+        differs="if(max(if(joined, 0, tokens)) = max(tokens), bool_or(changed AND NOT joined), bool_or(changed))",
+    )
+    return project(by_item, *KEY, items="array_compact(array(item_id))", tokens="longest", changed="differs")
+
+
+def _whole_leaks(rows: DataFrame, spots: DataFrame, forms: DataFrame) -> DataFrame:
+    """Look up the ``length`` tokens after each spot's ``shift`` among the item forms, where equal ones are one row.
+
+    An exact copy is credited to its own item, and not also to those that differ from it only in their values.
+    """
+    texts = bloom_filtered(project(rows, *KEY, "text"), project(spots, *KEY))
+    spots = aggregate(spots, KEY, spots="collect_set(struct(shift, length))")
+    read = project(_templates(by_key(texts, spots, "inner"), *KEY, "spots"), "* EXCEPT (spots)", "inline(spots)")
+    words, codes, hashes = (f"slice({column}, shift + 1, length)" for column in ("words", "codes", "hashes"))
+    hashed = project(read, *KEY, "joined", "shift", exact=_whole_key(words, hashes), varied=_whole_key(words, codes))
+    classes = aggregate(forms, ["form"], items="sort_array(collect_set(item_id))", tokens="max(length)")
+    found = lookup(derive(hashed, form="explode(array(exact, varied))"), classes, ["form"], "inner")
+    best = aggregate(found, [*KEY, "joined", "shift", "tokens"], best="min(struct(form <> exact AS changed, items))")
+    return project(best, *KEY, "tokens", "best.*")
+
+
 def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Mark the documents whose ``text`` holds an item of ``benchmark`` (``item_id``, ``text``).
 
@@ -255,6 +331,9 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
     A value may have any number of words, and the parts of an item between inserted or missing words
     are added up. Each part needs a window's length, unless it begins or ends the item next to one that has it.
 
+    Wording that many items share, such as an instruction line, is no leak by itself and counts only as part of
+    a whole item. Where items differ only in their values, a copy with new values is credited to all of them.
+
     Adds ``contaminated``, the sorted ``item_ids`` found, the ``matched_tokens`` of the longest leak, and
     ``reparameterised``: whether some leak has other slot values than its item.
 
@@ -271,33 +350,26 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
         items = scratch.store(derive(items.where("width > 0"), reading="xxhash64(item, joined)"))
         widths = [width for (width,) in project(items, "width").distinct().collect()]
 
-        windows, item_windows = _document_windows(rows, widths), _item_windows(items)
-        if item_windows.count() <= rules.broadcast_windows:
-            hits = windows.join(F.broadcast(item_windows), "key")
-        else:
-            hits = lookup(windows, item_windows, ["key"], "inner")
-
-        hits = derive(hits.where("coalesce(joined = item_joined, true)"), shift="at - item_at")
-        alignments = aggregate(
-            amend(hits, joined="coalesce(joined, item_joined, false)"),
-            [*KEY, "reading", "joined", "shift"],
-            hits="collect_set(struct(item_at, found))",
-            head="min_by(around, at)",
-            tail="max_by(around, at)",
-        )
-        # Joining can attach a name next to an exact copy to it, so the plain reading decides where it is as long.
-        by_item = aggregate(
-            _judged(lookup(alignments, items.drop("joined"), ["reading"], "inner"), rules),
-            [*KEY, "item", "item_id"],
-            longest="max(tokens)",
-            differs="if(max(if(joined, 0, tokens)) = max(tokens), bool_or(changed AND NOT joined), bool_or(changed))",
-        )
+        windows = scratch.store(_item_windows(items))
+        stock = project(windows.where(f"sharers > {rules.shared_by}"), "item").distinct()
+        with_stock = lookup(windows, stock, ["item"], "left_semi")
+        rarest = scratch.store(first_per_key(with_stock, ["reading", "form"], ["sharers", "key", "item_at"]))
+        place = ("key", "item_at", "item_joined")
+        index = union([
+            project(windows.where(f"sharers <= {rules.shared_by}"), *place, "reading"),
+            project(rarest, *place, "length"),
+        ])
+        alignments = scratch.store(_aligned(_document_windows(rows, widths), scratch.store(index.distinct()), rules))
+
+        found = [_partial_leaks(alignments, items, rules)]
+        if not rarest.isEmpty():
+            found.append(_whole_leaks(rows, alignments.where("length > 0 AND shift >= 0"), rarest))
         leaks = aggregate(
-            by_item,
+            union(found),
             KEY,
-            items="sort_array(collect_set(item_id))",
-            tokens="max(longest)",
-            changed="bool_or(differs)",
+            items="sort_array(array_distinct(flatten(collect_set(items))))",
+            tokens="max(tokens)",
+            changed="bool_or(changed)",
         )
         leaks = stored(leaks)
     return table.result(

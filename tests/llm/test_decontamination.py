@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 
+from leadmill.llm import decontamination
 from leadmill.llm.decontamination import LeakRules, find_benchmark_leaks
 from leadmill.llm.queries import benchmark_decontamination
 from tests.llm.corpus import documents, odd_rows, prose, results, sample_rows, words
@@ -100,6 +102,68 @@ def test_values_of_other_lengths_and_inserted_words_do_not_split_a_leak(spark):
     assert leaks(spark, [sheep(12), pears("Mary Jane", "forty two", 3), ITEMS[0][1]], list(cases)) == cases
 
 
+def test_shared_wording_is_no_leak_and_meets_no_items_but_copies_are_found(spark, monkeypatch):
+    def partial_leaks(alignments, *arguments):
+        aligned.append(alignments.count())
+        return judge(alignments, *arguments)
+
+    aligned, judge = [], decontamination._partial_leaks
+    monkeypatch.setattr(decontamination, "_partial_leaks", partial_leaks)
+    instruction = "Read the following question carefully and reply with nothing but the letter of the correct answer."
+    sums = (instruction + " What is {} plus {}?").format
+    items = [f"{instruction} {prose(seed, 3 + seed % 20)}" for seed in range(200)]
+    items += [sums(number, number + 1) for number in range(200)]
+    copies = {
+        items[20]: ((20,), 19, False),
+        items[39].title(): ((39,), 38, False),
+        prose(19, 22): ((19,), 22, False),
+        items[207]: ((207,), 21, False),
+        sums(1000, 5): (tuple(range(200, 400)), 21, True),
+        sums(5, 5): ((), 0, False),
+    }
+    cases = {f"{prose(seed, 30)}. {instruction} {prose(seed + 400, 30)}": ((), 0, False) for seed in range(1000, 1400)}
+    cases |= copies
+    marked = find_benchmark_leaks(documents(spark, list(enumerate(cases))), benchmark(spark, list(enumerate(items))))
+    found = {row.text: (tuple(row.item_ids), row.matched_tokens, row.reparameterised) for row in marked.collect()}
+    assert found == cases and aligned[0] < 2 * len(cases)
+
+
+SLOT_VALUES = {
+    "name": ("Ana Ben Cara".split(), "Kim Lee Max Zoë".split()),
+    "number": ("3 12 seven".split(), "5 4.5 1,200 nine".split()),
+    "unit": ("km hours kg".split(), "miles days cups %".split()),
+}
+
+
+def restates(text, item):
+    """Whether some run of the text's words has the item's template, with values that correspond one to one."""
+    kinds = {value: kind for kind, pools in SLOT_VALUES.items() for pool in pools for value in pool}
+    was, found = item.split(), text.split()
+    for now in (found[at : at + len(was)] for at in range(len(found))):
+        if [kinds.get(word, word) for word in was] == [kinds.get(word, word) for word in now]:
+            pairs = set(zip(was, now))
+            if len(pairs) == len(set(was)) == len(set(now)):
+                return True
+    return False
+
+
+def test_randomly_restated_items_match_a_plain_template_matcher(spark):
+    draw, items, texts = random.Random(4), [], []
+    for seed in range(40):
+        kinds = draw.choices(list(SLOT_VALUES), k=draw.randint(2, 7))
+        template = " ".join(f"{prose(100 * seed + at, draw.randint(2, 5))} {{}}" for at in range(len(kinds)))
+        values = [(kind, draw.choice(SLOT_VALUES[kind][0])) for kind in kinds]
+        items.append(template.format(*(value for _, value in values)))
+        for is_careful in (True, False) * 3:
+            swaps = {(kind, value): draw.choice(SLOT_VALUES[kind][1]) for kind, value in values}
+            new = (swaps[kind, value] if is_careful else draw.choice(SLOT_VALUES[kind][1]) for kind, value in values)
+            texts.append(f"{prose(9000 + len(texts), 10)} {template.format(*new)} {prose(5000 + seed, 10)}")
+    marked = find_benchmark_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items))))
+    expected = {at: [n for n, item in enumerate(items) if restates(text, item)] for at, text in enumerate(texts)}
+    assert {row.doc_id: row.item_ids for row in marked.collect()} == expected
+    assert 60 < sum(map(len, expected.values())) < 200
+
+
 def test_empty_tables(spark):
     assert not results(find_benchmark_leaks(documents(spark, []), benchmark(spark, ITEMS)), "contaminated")
     marked = find_benchmark_leaks(documents(spark, [(1, prose(2, 40))]), benchmark(spark, []))
