@@ -2,55 +2,74 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 # From the freest terms to the strictest.
 TERMS = PERMISSIVE, SHARE_ALIKE, RESTRICTED = "permissive", "share-alike", "restricted"
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 class LicenseTemplate(NamedTuple):
-    """One wording of a licence, with the licence's SPDX identifier and one of ``TERMS``."""
+    """One wording of a licence, with one of ``TERMS`` and its SPDX identifier, less the version if it names none."""
 
     license: str
     terms: str
     text: str
 
 
-# By SPDX identifier: the terms, and what notices call the licence.
+# The Creative Commons licences: their terms and names, and what each version is called.
+_CC_KINDS = {
+    "BY": (PERMISSIVE, "Attribution"),
+    "BY-SA": (SHARE_ALIKE, "Attribution-ShareAlike"),
+    "BY-NC": (RESTRICTED, "Attribution-NonCommercial"),
+    "BY-ND": (RESTRICTED, "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "BY-NC-SA": (RESTRICTED, "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": (RESTRICTED, "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+}
+_CC_VERSIONS = {"": "", "1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+# The GNU licences: their names, and the date in the title of each version.
+_GNU_KINDS = {
+    "GPL": ("General Public License", {"1": "February 1989", "2": "June 1991", "3": "29 June 2007"}),
+    "LGPL": ("Lesser General Public License", {"2": "June 1991", "2.1": "February 1999", "3": "29 June 2007"}),
+    "AGPL": ("Affero General Public License", {"3": "19 November 2007"}),
+    "GFDL": ("Free Documentation License", {"1.2": "November 2002", "1.3": "3 November 2008"}),
+}
+
+
+def _identifier(family: str, version: str) -> str:
+    return f"{family}-{float(version)}" if version else family
+
+
+# By identifier: the terms, and what notices call the licence.
 _LICENSES = {
     "MIT": (PERMISSIVE, "the MIT License"),
     "ISC": (PERMISSIVE, "the ISC License"),
-    "Apache-2.0": (PERMISSIVE, "the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "Apache": (PERMISSIVE, "the Apache License"),
+    "Apache-2.0": (PERMISSIVE, "the Apache License, Version 2.0", "the Apache 2.0 License", "the Apache License 2.0"),
+    "BSD": (PERMISSIVE, "the BSD License"),
     "BSD-2-Clause": (PERMISSIVE, "the BSD 2-Clause License"),
     "BSD-3-Clause": (PERMISSIVE, "the BSD 3-Clause License"),
     "CC0-1.0": (PERMISSIVE, "CC0 1.0 Universal"),
-    "CC-BY-4.0": (PERMISSIVE, "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": (
-        SHARE_ALIKE, "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"
-    ),
+    "MPL": (SHARE_ALIKE, "the Mozilla Public License"),
+    "MPL-1.1": (SHARE_ALIKE, "the Mozilla Public License, version 1.1"),
     "MPL-2.0": (SHARE_ALIKE, "the Mozilla Public License, version 2.0"),
-    "LGPL-2.1": (SHARE_ALIKE, "the GNU Lesser General Public License, version 2.1"),
-    "LGPL-3.0": (SHARE_ALIKE, "the GNU Lesser General Public License, version 3"),
-    "GPL-2.0": (SHARE_ALIKE, "the GNU General Public License, version 2"),
-    "GPL-3.0": (SHARE_ALIKE, "the GNU General Public License, version 3"),
-    "AGPL-3.0": (SHARE_ALIKE, "the GNU Affero General Public License, version 3"),
-    "CC-BY-NC-4.0": (
-        RESTRICTED, "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"
-    ),
-    "CC-BY-ND-4.0": (
-        RESTRICTED, "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"
-    ),
-    "CC-BY-NC-SA-4.0": (
-        RESTRICTED,
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        RESTRICTED,
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "LicenseRef-All-Rights-Reserved": (RESTRICTED,),
+    **{
+        _identifier(family, version): (SHARE_ALIKE, f"the GNU {name}" + (version and f", version {version}"))
+        for family, (name, dates) in _GNU_KINDS.items()
+        for version in ("", *dates)
+    },
+    **{
+        _identifier(f"CC-{kind}", version): (
+            terms,
+            f"CC {kind} {version}",
+            *(f"a Creative Commons {name} {version} {reach} License" for name in names if version),
+            *(f"{a} Creative Commons {name} {version or 'License'}" for name in names for a in ("a", "the")),
+        )
+        for kind, (terms, *names) in _CC_KINDS.items()
+        for version, reach in _CC_VERSIONS.items()
+    },
+    ALL_RIGHTS_RESERVED: (RESTRICTED,),
 }
 
 _NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
@@ -91,24 +110,35 @@ in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0"""
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-{} Public License as published by the Free Software Foundation, either version {} of the License, or (at
-your option) any later version."""
+_GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{} as published by the Free Software Foundation"""
+_GNU_HEADER = _GNU_GRANT + ", either version {} of the License, or (at\nyour option) any later version."
 
 _TEXTS = (
     ("MIT", _MIT),
     ("MIT", _MIT_GRANT),
     ("ISC", _ISC_GRANT),
     ("Apache-2.0", _APACHE_HEADER),
-    ("BSD-2-Clause", _BSD_2_CLAUSES),
-    ("BSD-3-Clause", _BSD_3_CLAUSES),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
+    *(
+        (name, re.sub(r"[0-9]\.", bullet, clauses))
+        for name, clauses in (("BSD-2-Clause", _BSD_2_CLAUSES), ("BSD-3-Clause", _BSD_3_CLAUSES))
+        for bullet in (r"\g<0>", "*")
+    ),
+    ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1\n\n1. Definitions"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0\n\n1. Definitions"),
     ("MPL-2.0", _MPL_HEADER),
-    ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
-    ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
-    ("GPL-2.0", _GNU_HEADER.format("General", "2")),
-    ("GPL-3.0", _GNU_HEADER.format("General", "3")),
-    ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *((family, _GNU_GRANT.format(name)) for family, (name, _) in _GNU_KINDS.items()),
+    *(
+        (_identifier(family, version), text)
+        for family, (name, dates) in _GNU_KINDS.items()
+        for version, date in dates.items()
+        for text in (_GNU_HEADER.format(name, version), f"GNU {name}, Version {version}, {date}")
+    ),
+    ("LGPL-2.0", _GNU_HEADER.format("Library General Public License", "2")),
+    ("LGPL-2.0", "GNU Library General Public License, Version 2, June 1991"),
+    (ALL_RIGHTS_RESERVED, "All rights reserved."),
     *((name, f"SPDX-License-Identifier: {name}") for name in _LICENSES),
     *(
         (name, f"{opening} {title}.")

@@ -4,28 +4,42 @@ Dice is ``2 * shared / (a + b)`` for sets of sizes a and b. Since no more than t
 shared, reaching a threshold t needs ``b * t / (2 - t) <= a <= b * (2 - t) / t``. That bound rules out
 templates twice: for a whole text that shares too few bigrams with them, and for a part of the wrong size.
 It also rules out every window of words that holds too few of a template's bigrams.
+
+A *match* is a template and the bigrams of a text from ``start`` up to ``stop``.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.frames import project
 from leadmill.functions.sql import literal, literals, struct
 from leadmill.llm.expressions import let, paired_hashes
-from leadmill.llm.license_templates import COMMON_LICENSES, TERMS, LicenseTemplate
+from leadmill.llm.license_templates import ALL_RIGHTS_RESERVED, COMMON_LICENSES, TERMS, LicenseTemplate
 from leadmill.llm.rows import Carried
 
 _WORD = literal(r"[\p{L}\p{N}]+")
-# A paragraph ends at a line without letters or digits, such as a bare comment mark.
-_PARAGRAPH_BREAK = literal(r"\n[^\p{L}\p{N}]*\n")
-_SENTENCE_BREAK = literal(r"[.!?]\s|\n")
+# What lies between two words at each kind of break. A line without words, such as a comment mark, ends a paragraph.
+_PARAGRAPH_BREAK, _LINE_BREAK, _SENTENCE_BREAK = map(literal, (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n"))
 # Spellings that count as equal, each with the one that replaces it.
-_SPELLINGS = {"licenc": "licens", "https": "http"}
-_PROFILES = "array<struct<license: string, strictness: int, least: int, most: int, span: int, bigrams: array<bigint>>>"
+_SPELLINGS = {
+    "licenc": "licens",
+    "https": "http",
+    "non-commercial": "noncommercial",
+    "share alike": "sharealike",
+    "no derivative works": "noderivs",
+}
+_VERSION = literal("-[0-9.]+(-Clause)?$")
+# "All rights reserved" within so many words of a licence is part of that licence's copyright line.
+_RESERVATION_REACH = 50
+_PROFILES = (
+    "array<struct<license: string, strictness: int, least: int, most: int, span: int, "
+    "bigrams: array<bigint>, needs: array<string>>>"
+)
 
 
 def _normalised(text: str) -> str:
@@ -35,119 +49,128 @@ def _normalised(text: str) -> str:
     return text
 
 
-def _bigrams(normalised: str) -> str:
-    return let(paired_hashes("words"), words=f"regexp_extract_all({normalised}, {_WORD}, 0)")
+def _needs(identifier: str, words: list[str]) -> list[str]:
+    """The parts of an identifier, such as its version, that a template spells out, each between spaces."""
+    spelled, parts = f" {' '.join(words)} ", identifier.lower().replace(".", " ").split("-")
+    forms = ((f" {part} ", f" {part.removesuffix(' 0')} ") for part in parts)
+    return [full if full in spelled else short for full, short in forms if short in spelled]
+
+
+def _profile(template: LicenseTemplate, words: list[str], pairs: list[int], percent: int) -> dict:
+    """The bigrams come longest first, since long ones are rare."""
+    lengths = {pair: len(one + other) for pair, (one, other) in zip(pairs, pairwise(words), strict=True)}
+    return {
+        "license": template.license,
+        "strictness": TERMS.index(template.terms),
+        "least": -(-len(lengths) * percent // (200 - percent)),
+        "most": len(lengths) * (200 - percent) // percent,
+        "span": len(pairs),
+        "bigrams": sorted(lengths, key=lengths.get, reverse=True),
+        "needs": _needs(template.license, words),
+    }
 
 
-def _profiles(spark: SparkSession, templates: Sequence[LicenseTemplate], percent: int) -> list[dict]:
-    """Each template's bigrams, by the expressions that read the documents, and the sizes that can match it."""
-    texts = f"cast(array({literals(template.text for template in templates)}) AS array<string>)"
+def _profiles(spark: SparkSession, templates: Sequence[LicenseTemplate], percent: int) -> tuple[list[dict], int]:
+    """The templates as read by the expressions that read the documents, and the most paragraphs that one has."""
+    texts = f"from_json({literal(json.dumps([template.text for template in templates]))}, 'array<string>')"
     read = project(
         spark.sql(f"SELECT posexplode({texts}) AS (place, text)"),
         "place",
-        bigrams=f"array_distinct({_bigrams(_normalised('text'))})",
-        span=f"size({_bigrams(_normalised('text'))})",
+        words=f"regexp_extract_all({_normalised('text')}, {_WORD}, 0)",
         paragraphs=f"size(split(text, {_PARAGRAPH_BREAK}))",
     )
-    return [
-        {
-            "license": templates[place].license,
-            "strictness": TERMS.index(templates[place].terms),
-            "least": -(-len(bigrams) * percent // (200 - percent)),
-            "most": len(bigrams) * (200 - percent) // percent,
-            "span": span,
-            "bigrams": bigrams,
-            "paragraphs": paragraphs,
-        }
-        for place, bigrams, span, paragraphs in read.collect()
-        if bigrams
-    ]
-
-
-def _parts(text: str, longest_run: int) -> str:
-    """SQL for the text itself, its runs of paragraphs, its lines and its sentences."""
-    runs = (
-        f"concat_ws(' ', {', '.join(f'get(paragraphs, at + {skip})' for skip in range(count))})"
-        for count in range(1, longest_run + 1)
-    )
-    paragraph_runs = let(
-        f"flatten(transform(paragraphs, (paragraph, at) -> array({', '.join(runs)})))",
-        paragraphs=f"split({text}, {_PARAGRAPH_BREAK})",
-    )
-    lines, sentences = rf"split({text}, '\n')", f"split({text}, {_SENTENCE_BREAK})"
-    return f"array_distinct(concat(array({text}), {paragraph_runs}, {lines}, {sentences}))"
+    rows = project(read, "*", pairs=paired_hashes("words")).collect()
+    profiles = [_profile(templates[row.place], row.words, row.pairs, percent) for row in rows if row.pairs]
+    return profiles, max((row.paragraphs for row in rows), default=1)
 
 
-def _score(shared: str) -> str:
-    """SQL that ranks the match of the bigrams ``own`` with template ``t``, given how many they share."""
-    return struct(
-        percent=f"200 * {shared} / (size(own) + size(t.bigrams))",
+def _match(start: str, stop: str) -> str:
+    """SQL for the match of template ``t`` with the different bigrams ``own`` of a range.
+
+    Its ``evidence`` is the shared bigrams less those that only one side has. Unlike Dice, that puts a long
+    template which nearly fits above a piece of it which fits exactly.
+    """
+    score = struct(
+        percent="200 * shared / (size(own) + size(t.bigrams))",
         size="size(t.bigrams)",
         strictness="t.strictness",
         license="t.license",
     )
+    rank = struct(evidence="3 * shared - size(own) - size(t.bigrams)", score=score)
+    shared = "size(array_intersect(own, t.bigrams))"
+    return let(struct(start=start, stop=stop, rank=rank, needs="t.needs"), shared=shared)
 
 
-def _best_match(part: str, templates: str) -> str:
-    """SQL for the template that is most like a part of a text, among those of a fitting size."""
-    match = let(struct(score=_score("size(shared)"), shared="shared"), shared="array_intersect(own, t.bigrams)")
-    fitting = f"filter({templates}, t -> size(own) >= t.least AND size(own) <= t.most)"
-    return let(f"array_max(transform({fitting}, t -> {match}))", own=f"array_distinct({_bigrams(part)})")
+def _part_matches(longest_run: int) -> str:
+    """SQL for the templates of a fitting size against the text, its runs of paragraphs, its lines and its sentences."""
 
+    def between(breaks: str, most: int = 1) -> str:
+        runs = ", ".join(struct(start="cut", stop=f"get(cuts, nth + {count}) - 1") for count in range(1, most + 1))
+        cuts = f"filter(sequence(0, size(words)), at -> at % size(words) = 0 OR gaps[at] RLIKE {breaks})"
+        return let(f"flatten(transform(cuts, (cut, nth) -> array({runs})))", cuts=cuts)
 
-def _unbeaten(windows: str, reach: str) -> str:
-    """SQL for the windows, in text order, that no closer match of as many bigrams overlaps within ``reach`` places.
-
-    Related licences differ in a few words, so one notice is also a fair match for the others' templates.
-    """
-    near = f"slice(found, greatest(nth - {reach}, 0) + 1, 2 * {reach} + 1)"
-    beats = "rival.start < w.stop AND w.start < rival.stop AND rival.shared >= w.shared AND rival.score > w.score"
-    return let(f"filter(found, (w, nth) -> NOT exists({near}, rival -> {beats}))", found=windows)
+    whole = f"array({struct(start='0', stop='size(pairs)')})"
+    kinds = ", ".join([whole, between(_PARAGRAPH_BREAK, longest_run), between(_LINE_BREAK), between(_SENTENCE_BREAK)])
+    parts = let(f"filter(array_distinct(concat({kinds})), p -> p.start < p.stop)", gaps=f"split(body, {_WORD})")
+    fitting = "filter(candidates, t -> size(own) >= t.least AND size(own) <= t.most)"
+    matches = let(
+        f"transform({fitting}, t -> {_match('part.start', 'part.stop')})",
+        own="array_distinct(slice(pairs, part.start + 1, part.stop - part.start))",
+    )
+    return f"flatten(transform({parts}, part -> {matches}))"
 
 
-def _template_windows(percent: int) -> str:
-    """SQL for the windows of ``pairs`` that are as long as template ``t`` and match it.
+def _window_matches() -> str:
+    """SQL for each template against the windows that are as long as it is, across all breaks.
 
     Each window belongs to the first shared bigram in it, its anchor, and has to reach the ``t.least``-th.
     """
-    window = let(
-        struct(score=_score("shared"), shared="shared", start="start", stop="start + t.span"),
-        own="array_distinct(slice(pairs, start + 1, t.span))",
-        shared="size(array_intersect(own, t.bigrams))",
-    )
-    best = let(
-        f"if(earliest <= latest, array_max(transform(sequence(earliest, latest), start -> {window})), NULL)",
+    window = let(_match("start", "start + t.span"), own="array_distinct(slice(pairs, start + 1, t.span))")
+    of_anchor = let(
+        f"if(earliest <= latest, transform(sequence(earliest, latest), start -> {window}), array())",
         needed="coalesce(get(anchors, nth + t.least - 1), size(pairs))",
         earliest="greatest(needed - t.span + 1, get(anchors, nth - 1) + 1, 0)",
         latest="least(anchor, size(pairs) - t.span)",
     )
-    windows = let(
-        f"filter(transform(anchors, (anchor, nth) -> {best}), w -> w.score.percent >= {percent})",
+    of_template = let(
+        f"flatten(transform(anchors, (anchor, nth) -> {of_anchor}))",
         anchors="filter(places, place -> array_contains(t.bigrams, pairs[place]))",
     )
-    return _unbeaten(windows, "1")
+    return let(
+        f"flatten(transform(candidates, t -> {of_template}))",
+        places="filter(sequence(0, size(pairs) - 1), place -> array_contains(seen, pairs[place]))",
+    )
+
 
+def _standing(matches: str, percent: int) -> str:
+    """SQL for the close matches, less those of which one with more evidence covers over half.
 
-def _window_matches(percent: int) -> str:
-    """SQL for the matches of the ``candidates`` anywhere in a text's bigrams, ``pairs``, across all breaks."""
-    windows = f"flatten(transform(candidates, t -> {_template_windows(percent)}))"
+    Related licences differ in a few words, so one notice is also a fair match for the others' templates.
+    Overlapping matches lie within ``reach`` places of each other in text order.
+    """
+    spelled = "concat(' ', array_join(slice(words, m.start + 1, m.stop - m.start + 1), ' '), ' ')"
+    is_close = f"m.rank.score.percent >= {percent} AND forall(m.needs, need -> contains({spelled}, need))"
+    is_far_enough = "far -> size(filter(close, (m, nth) -> get(close, nth + far).start < m.stop)) = 0"
+    overlap = "least(rival.stop, m.stop) - greatest(rival.start, m.start)"
+    beats = f"2 * ({overlap}) > m.stop - m.start AND rival.rank > m.rank"
+    near = "slice(close, greatest(nth - reach, 0) + 1, 2 * reach + 1)"
     return let(
-        f"array_distinct(transform({_unbeaten('ordered', 'reach')}, w -> w.score))",
-        places="filter(sequence(0, size(pairs) - 1), place -> array_contains(seen, get(pairs, place)))",
-        ordered=f"array_sort({windows}, (one, other) -> one.start - other.start)",
-        reach="int(least(size(ordered), bigint(size(candidates)) * array_max(candidates.span)))",
+        f"filter(close, (m, nth) -> NOT exists({near}, rival -> {beats}))",
+        close=f"sort_array(filter({matches}, m -> {is_close}))",
+        reach=f"array_min(filter(array(4, 32, 256, 2048, size(close)), {is_far_enough}))",
     )
 
 
-def _matches(parts: str, percent: int) -> str:
-    """SQL for the matches of windows and parts, less the parts that show only a piece of a closer match."""
-    holds_part = "t.license = w.license AND size(t.bigrams) = w.size AND size(array_except(best.shared, t.bigrams)) = 0"
-    is_piece = f"exists(windows, w -> w > best.score AND exists(candidates, t -> {holds_part}))"
-    best_matches = f"transform({parts}, part -> {_best_match('part', 'candidates')})"
+def _stated(standing: str) -> str:
+    """SQL for the scores of matches, less reservations next to a licence and names whose version is known too."""
+    is_near = f"other.start - m.stop <= {_RESERVATION_REACH} AND m.start - other.stop <= {_RESERVATION_REACH}"
+    is_part = f"m.rank.score.license = {literal(ALL_RIGHTS_RESERVED)} AND exists(grants, other -> {is_near})"
     return let(
-        "concat(windows, matching.score)",
-        windows=_window_matches(percent),
-        matching=f"filter({best_matches}, best -> best.score.percent >= {percent} AND NOT {is_piece})",
+        f"filter(standing, m -> NOT ({is_part} OR array_contains(families, m.rank.score.license))).rank.score",
+        standing=standing,
+        grants=f"filter(standing, m -> m.rank.score.license <> {literal(ALL_RIGHTS_RESERVED)})",
+        versioned=f"filter(array_distinct(grants.rank.score.license), name -> name RLIKE {_VERSION})",
+        families=f"transform(versioned, name -> regexp_replace(name, {_VERSION}, ''))",
     )
 
 
@@ -156,29 +179,34 @@ def scan_licenses(
 ) -> DataFrame:
     """Name the licences that each ``text`` carries, without a shuffle.
 
-    Case, punctuation and comment marks are ignored. The whole text, its runs of paragraphs, its lines
-    and its sentences each take their closest template, if Dice reaches ``percent``. So does every run of
-    as many words as a template has, whatever breaks lie in or around it. The templates travel in the
-    query plan, so their size is the caller's and does not grow with the corpus.
+    Case, punctuation and comment marks are ignored. A template matches the whole text, a run of paragraphs, a
+    line, a sentence or any run of as many words as it has, if Dice reaches ``percent`` and the words also have the
+    parts of the identifier that the template spells out. So a version is named only if the text names it. Of
+    overlapping matches, the one that explains most of the text stands, and "All rights reserved" next to a licence
+    belongs to it. The templates travel in the query plan, so their size does not grow with the corpus.
 
-    Adds ``license`` and ``dice`` of the best match, all ``licenses`` found, and the strictest of their
-    ``terms``. Ties go to the longer template, then the stricter terms, then the later identifier.
+    Adds ``license`` and ``dice`` of the closest standing match, all ``licenses`` found, and the strictest of
+    their ``terms``. Ties go to the longer template, then the stricter terms, then the later identifier.
 
     Without a match, as for a null or empty text, ``licenses`` is empty and the rest is null. Texts of any
     length are read whole, and templates of under two words match nothing. Each row is scanned alone, so
     ids and repeated rows do not matter. An empty table gives no rows. Other columns are kept unless they
     have the name of a result column.
     """
-    profiles = _profiles(documents.sparkSession, templates, percent)
+    profiles, longest_run = _profiles(documents.sparkSession, templates, percent)
     known = sorted({bigram for profile in profiles for bigram in profile["bigrams"]})
-    parts = _parts("body", max((profile["paragraphs"] for profile in profiles), default=1))
-    is_candidate = "t -> size(seen) >= t.least AND size(array_intersect(t.bigrams, seen)) >= t.least"
+    # A text that has none of these shares too few bigrams with every template.
+    telling = sorted({bigram for t in profiles for bigram in t["bigrams"][: len(t["bigrams"]) - t["least"] + 1]})
+    is_candidate = "t -> size(seen) >= t.least AND size(array_intersect(seen, t.bigrams)) >= t.least"
+    candidates = f"filter(from_json({literal(json.dumps(profiles))}, '{_PROFILES}'), {is_candidate})"
+    standing = _standing(f"concat({_window_matches()}, {_part_matches(longest_run)})", percent)
     matches = let(
-        f"if(size(candidates) > 0, {_matches(parts, percent)}, array())",
+        f"if(size(candidates) > 0, {_stated(standing)}, array())",
         body=_normalised("coalesce(text, '')"),
-        pairs=_bigrams("body"),
+        words=f"regexp_extract_all(body, {_WORD}, 0)",
+        pairs=paired_hashes("words"),
         seen=f"array_intersect(from_json('{known}', 'array<bigint>'), pairs)",
-        candidates=f"filter(from_json({literal(json.dumps(profiles))}, '{_PROFILES}'), {is_candidate})",
+        candidates=f"if(arrays_overlap(from_json('{telling}', 'array<bigint>'), seen), {candidates}, array())",
     )
     table = Carried(documents, "text")
     return table.result(

@@ -4,31 +4,81 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import pairwise
+from functools import cache
+from itertools import accumulate, pairwise
 from textwrap import fill
 
 import pytest
 
-from leadmill.llm.license_templates import COMMON_LICENSES, LicenseTemplate
+from leadmill.llm.license_templates import COMMON_LICENSES, TERMS, LicenseTemplate
 from leadmill.llm.licenses import scan_licenses
 from leadmill.llm.queries import license_scan
 from tests.llm.corpus import documents, edited, odd_rows, prose, results, sample_rows
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+VERDICT = ["license", "dice", "licenses", "terms"]
+
+
+@cache
+def words_of(text):
+    text = text.lower().replace("licenc", "licens").replace("https", "http").replace("no derivative works", "noderivs")
+    return re.findall(r"[^\W_]+", text.replace("non-commercial", "noncommercial").replace("share alike", "sharealike"))
+
+
+def says(words, phrase):
+    return f" {' '.join(words_of(phrase))} " in f" {' '.join(words)} "
+
+
+def part_ranges(text):
+    ranges = {(0, len(words_of(text)))}
+    for breaks, most in ((r"\n[\W_]*\n", 4), (r"\n", 1), (r"[.!?]\s|\n", 1)):
+        cuts = sorted({0, *accumulate(len(words_of(part)) for part in re.split(breaks, text))})
+        ranges.update(pair for run in range(1, most + 1) for pair in zip(cuts, cuts[run:]))
+    return ranges
+
+
+def close_matches(text, templates, percent):
+    """The bigram places and the rank of every part and window that is close enough to a template."""
+    words, parts = words_of(text), part_ranges(text)
+    everything = set(pairwise(words))
+    for name, terms, written in templates:
+        wording = words_of(written)
+        wanted = set(pairwise(wording))
+        if len(wanted & everything) < 2:
+            continue
+        marks = [mark for part in name.split("-") for mark in (part, part.removesuffix(".0")) if says(wording, mark)]
+        for start, stop in parts | {(at, at + len(wording)) for at in range(len(words) - len(wording) + 1)}:
+            own = set(pairwise(words[start:stop]))
+            dice = 200 * len(own & wanted) / (len(own) + len(wanted))
+            if dice >= percent and all(says(words[start:stop], mark) for mark in marks):
+                evidence = len(own & wanted) - len(own ^ wanted)
+                yield set(range(start, stop - 1)), (evidence, dice, len(wanted), TERMS.index(terms), name)
+
+
+def plain_scan(text, templates=COMMON_LICENSES, percent=80):
+    """The ``VERDICT`` on a text."""
+    matches = list(close_matches(text, templates, percent))
+    standing = [
+        (places, rank[1:])
+        for places, rank in matches
+        if not any(other > rank and 2 * len(places & covered) > len(places) for covered, other in matches)
+    ]
+    grants = [places for places, score in standing if score[3] != RESERVED]
+    granted = {at for places in grants for at in range(min(places) - 51, max(places) + 52)}
+    names = " ".join(score[3] for _, score in standing)
+    scores = [
+        score
+        for places, score in standing
+        if not (score[3] == RESERVED and places & granted or re.search(f"(^| ){score[3]}-[0-9]", names))
+    ]
+    if not scores:
+        return None, None, [], None
+    strictest, (dice, _, _, best) = TERMS[max(score[2] for score in scores)], max(scores)
+    return best, pytest.approx(dice / 100), sorted({score[3] for score in scores}), strictest
 
 
-def bigrams(text):
-    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens").replace("https", "http"))))
-
-
-def best_dice(text, templates, threshold):
-    whole = bigrams(text)
-    parts = [set(bigrams(part)) for part in {text, *text.split("\n"), *re.split(r"[.!?]\s|\n", text)}]
-    best = 0
-    for span, template in ((len(pairs), set(pairs)) for pairs in templates):
-        windows = [set(whole[at : at + span]) for at in range(len(whole) - span + 1)]
-        best = max(best, *(2 * len(part & template) / (len(part) + len(template)) for part in parts + windows))
-    return pytest.approx(best) if best >= threshold else None
+def scanned(spark, texts, *options):
+    return [tuple(row) for row in scan_licenses(documents(spark, list(enumerate(texts))), *options)[VERDICT].collect()]
 
 
 def longest_text(name):
@@ -69,22 +119,55 @@ def test_licences_inside_a_sentence_edited_and_side_by_side(spark):
     cases = [
         ("Copyright (c) 2024 Example Ltd, all rights reserved.", [RESERVED]),
         (f"{prose(1, 90)}\n{gpl.replace('This program', 'Example')}\n{prose(2, 90)}", ["GPL-3.0"]),
-        (f"{prose(3, 90)} {' '.join(bsd.split())} {prose(4, 90)}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (f"{prose(3, 90)} {' '.join(bsd.split())} {prose(4, 90)}", ["BSD-3-Clause"]),
         (f"{prose(5, 9)} licensed under CC BY 4.0 released under the MIT licence {prose(6, 9)}", ["CC-BY-4.0", "MIT"]),
         (f"{prose(7, 9)} this work is licensed under the Example License {prose(8, 9)}", []),
         ("all rights reserved " * 2000, [RESERVED]),
     ]
-    known = [bigrams(template.text) for template in COMMON_LICENSES]
-    found = scan_licenses(documents(spark, [(at, text) for at, (text, _) in enumerate(cases)])).collect()
-    assert [(row.licenses, row.dice) for row in found] == [(names, best_dice(t, known, 0.8)) for t, names in cases]
+    found = scanned(spark, [text for text, _ in cases])
+    assert [row[2] for row in found] == [names for _, names in cases]
+    assert found == [plain_scan(text) for text, _ in cases]
+
+
+def test_reservations_belong_to_their_grant_and_no_version_is_invented(spark):
+    owner = "Copyright (c) 2024 Example Ltd.\nAll rights reserved.\n\n"
+    bsd = longest_text("BSD-3-Clause").replace("the copyright holder", "the University")
+    commons = "This work is licensed under a Creative Commons Attribution-NonCommercial {} License.".format
+    cases = {
+        owner + bsd: (["BSD-3-Clause"], "permissive"),
+        owner + re.sub("[0-9][.]", "-", bsd): (["BSD-3-Clause"], "permissive"),
+        f"{owner}{longest_text('BSD-2-Clause')}\n\n{prose(1, 90)}": (["BSD-2-Clause"], "permissive"),
+        f"Released under the MIT License. {prose(2, 60)} {owner}": ([RESERVED, "MIT"], "restricted"),
+        "Licensed under the GNU General Public License.": (["GPL"], "share-alike"),
+        f"Licensed under the GNU General Public License. {longest_text('GPL-2.0')}": (["GPL-2.0"], "share-alike"),
+        longest_text("GPL-3.0").replace("version 3", "version 7"): (["GPL"], "share-alike"),
+        "Licensed under CC BY-NC-SA 3.0": (["CC-BY-NC-SA-3.0"], "restricted"),
+        "Licensed under CC BY-NC-SA 5.0": (["CC-BY-NC-SA"], "restricted"),
+        commons("3.0 Unported"): (["CC-BY-NC-3.0"], "restricted"),
+        commons("3.0 United States"): (["CC-BY-NC-3.0"], "restricted"),
+        commons("2.5").replace("NonCommercial", "Non-Commercial-Share Alike"): (["CC-BY-NC-SA-2.5"], "restricted"),
+        "// SPDX-License-Identifier: LGPL-2.0": (["LGPL-2.0"], "share-alike"),
+        "SPDX-License-Identifier:": ([], None),
+        f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n{prose(3, 900)}": (["LGPL-3.0"], "share-alike"),
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(4, 900)}": (["CC0-1.0"], "permissive"),
+    }
+    found = scanned(spark, cases)
+    assert [row[2:] for row in found] == list(cases.values())
+    assert found == [plain_scan(text) for text in cases]
+
+
+def test_ties_go_to_the_longer_then_the_stricter_then_the_later_template(spark):
+    kinds = {"A": ("permissive", 12), "B": ("restricted", 9), "C": ("permissive", 9), "D": ("permissive", 9)}
+    templates = [LicenseTemplate(name, terms, prose(ord(name), size)) for name, (terms, size) in kinds.items()]
+    texts = [" ".join(template.text for template in templates[first:]) for first in range(3)]
+    found = scanned(spark, texts, templates)
+    assert [row[0] for row in found] == ["A", "B", "D"] and found == [plain_scan(text, templates) for text in texts]
 
 
 def test_size_bounds_lose_no_match(spark):
     templates = [LicenseTemplate(f"L{size}", "permissive", prose(1, size)) for size in (1, 5, 21, 60)]
     texts = [edited(prose(1, size), size, size % 3) for size in range(2, 130)]
-    known = [bigrams(template.text) for template in templates[1:]]
-    found = scan_licenses(documents(spark, list(enumerate(texts))), templates, percent=75).collect()
-    assert [row.dice for row in found] == [best_dice(text, known, 0.75) for text in texts]
+    assert scanned(spark, texts, templates, 75) == [plain_scan(text, templates, 75) for text in texts]
 
 
 def test_no_documents_and_no_templates(spark):
@@ -93,7 +176,5 @@ def test_no_documents_and_no_templates(spark):
 
 
 def test_the_sample_documents_match_brute_force(spark, tiny):
-    known = [bigrams(template.text) for template in COMMON_LICENSES]
-    texts = sample_rows(tiny, "documents", "doc_id", "text")
-    expected = {doc_id: best_dice(text, known, 0.8) for doc_id, text in texts}
-    assert {row.doc_id: row.dice for row in license_scan(spark, tiny).collect()} == expected
+    expected = {doc_id: plain_scan(text) for doc_id, text in sample_rows(tiny, "documents", "doc_id", "text")}
+    assert {row.doc_id: row[1:] for row in license_scan(spark, tiny).collect()} == expected
