@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from leadmill.sources.folders import escape_glob
 _ROW_GROUP_BYTES = 16 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _setting_lock = threading.Lock()
+_owner: ContextVar[Scratch | None] = ContextVar("owner", default=None)
 
 
 @contextmanager
@@ -41,8 +43,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed by column and Spark knows its size when it plans joins.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark)
+    spark, owner = rows.sparkSession, _owner.get()
+    path = path or (owner.new_path() if owner else new_folder(spark))
     with _releasing_shuffles(spark):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
@@ -55,9 +57,13 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark)
 
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Rows ``stored`` until the block ends."""
-        return stored(rows, f"{self._folder}/{uuid4().hex}")
+        return stored(rows, self.new_path())
 
     def __enter__(self) -> Scratch:
         return self
@@ -65,3 +71,17 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables behind the results of this thread's operator calls when the block ends.
+
+    Without it, they stay for as long as the shared folder does. Write the results elsewhere within the block.
+    """
+    with Scratch(spark) as scratch:
+        earlier = _owner.set(scratch)
+        try:
+            yield
+        finally:
+            _owner.reset(earlier)

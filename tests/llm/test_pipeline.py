@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from leadmill.llm.scratch import stored
+from leadmill.llm.scratch import stored, temporary_results
 from tests.llm.corpus import documents, edited, odd_rows, prose, results, sample_rows, words
 
 COLUMNS = "doc_id long, text string, n_chars long"
@@ -63,6 +66,18 @@ def test_stages_take_odd_rows(spark, folder, stage, gone):
     assert left == results(docs, "doc_id")
 
 
+def test_odd_rows_are_packed_whole_and_their_table_can_be_released(spark, folder):
+    with temporary_results(spark):
+        sequences = corpus_pipeline.pack_sequences(spark, sized(spark, odd_rows()), folder)
+        pieces, files = sequences.collect(), [Path(uri.removeprefix("file://")) for uri in sequences.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in odd_rows())
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+    assert [piece.ids for piece in pieces if piece.doc_id in (9001, 9002)] == [b"\x01\0\0\0"] * 2
+
+
 def test_no_documents_give_no_sequences(spark, folder):
     sized(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from itertools import pairwise
+from math import log
+
+import pytest
+from xxhash import xxh64_intdigest
 
 from leadmill.llm.quality import QualityRules, fit_log_ratios, judge_quality
 from leadmill.llm.queries import quality_rules
@@ -24,6 +30,15 @@ def brute_force(rows):
         yield doc_id, len(parts), *measures, len(parts) < 20 or 100 * repeated > 30 * len(parts)
 
 
+def ngram_buckets(text, buckets):
+    """Spark's ``xxhash64`` starts from the seed 42, and hashes each further value with the hash so far."""
+    tokens = re.findall(r"[^\W_]+|(?:[^\w \t-\r]|_)+", text or "")
+    hashes = [xxh64_intdigest(token.encode(), 42) for token in tokens]
+    written = [value.to_bytes(8, "little") for value in hashes]
+    hashes += [xxh64_intdigest(other, xxh64_intdigest(one, 42)) for one, other in pairwise(written)]
+    return [value % buckets for value in hashes]
+
+
 def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "doc_id long")
 
@@ -54,6 +69,22 @@ def test_text_unlike_the_trusted_documents_is_rejected(spark):
     assert results(judge_quality(rows, weights), "doc_id", "kept") == Counter((at, at < 60) for at in range(65))
 
 
+def test_weights_scores_and_verdicts_match_brute_force(spark):
+    # The littered texts are made up for this test.
+    rows = [*((seed, (" " if seed < 30 else "~~ ").join(words(seed, 1500))) for seed in range(36)), *odd_rows()]
+    raw = Counter(bucket for _, text in rows for bucket in ngram_buckets(text, 256))
+    trusted = Counter(bucket for _, text in rows[:20] for bucket in ngram_buckets(text, 256))
+    scale = trusted.total() / raw.total()
+    weights = [round(1000 * log((trusted[bucket] + 16) / (raw[bucket] * scale + 16))) for bucket in range(256)]
+    assert fit_log_ratios(documents(spark, rows), ids(spark, range(20)), buckets=256) == weights
+    judged = judge_quality(documents(spark, rows), weights).collect()
+    for row in judged:
+        own = ngram_buckets(row.text, 256)
+        score = sum(weights[bucket] for bucket in own) / max(len(own), 1) / 1000
+        assert (row.score, row.kept) == (pytest.approx(score), score >= -0.3 and not row.base_failed)
+    assert {row.kept for row in judged if not row.base_failed} == {True, False}
+
+
 def test_without_trusted_or_any_documents_all_weights_are_zero(spark):
     assert fit_log_ratios(documents(spark, odd_rows()), ids(spark, []), buckets=8) == [0] * 8
     assert fit_log_ratios(documents(spark, []), ids(spark, [1]), buckets=8) == [0] * 8
