@@ -1,8 +1,9 @@
 """From raw documents to training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes the session, all documents that the stage before it kept, and the input folder, which
-also holds ``labels`` and ``benchmark``. All stages but the last return the documents' own columns. Null
-and empty texts, null and repeated ids, and empty tables are treated as the stage's operator says.
+also holds ``labels`` and ``benchmark``. Every stage reads texts of any length whole and turns an empty table
+into an empty one. All but the last return the documents' own columns, whatever their names, and the last
+ignores the other columns.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ from leadmill.llm.near_dedup import Similarity, group_near_duplicates
 from leadmill.llm.packing import pack_documents
 from leadmill.llm.quality import fit_log_ratios, judge_quality
 from leadmill.llm.rows import Carried
-from leadmill.llm.scratch import Scratch, stored
+from leadmill.llm.scratch import Scratch, stored, temporary_results
 from leadmill.llm.suffix_dedup import remove_repeated_bytes
 from leadmill.llm.tables import read_documents, read_table, read_trusted_ids, tokenizer_file
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules. Null and empty texts do not."""
+    """Keep the documents that pass the quality rules. Null and empty texts do not.
+
+    A score equal to the threshold passes. Ids do not matter, and repeated rows share their verdict.
+    """
     table = Carried(docs, "doc_id", "text")
     weights = fit_log_ratios(table.rows, read_trusted_ids(spark, sf_dir))
     return table.result(judge_quality(table.rows, weights).where("kept"))
@@ -43,6 +47,7 @@ def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Cut every repeated 200-byte string out of the texts, and bring ``n_chars`` up to date if it is there.
 
     A document that loses all of its text goes. One that loses nothing, even a null one, stays as it is.
+    Repeated rows repeat each other's text, whatever their ids.
     """
     table = Carried(docs, "doc_id", "text", "n_chars")
     cut = remove_repeated_bytes(table.rows, min_bytes=200).where("n_removed = 0 OR kept_text <> ''")
@@ -52,14 +57,20 @@ def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item, as null and empty texts never do."""
+    """Keep the documents that hold no benchmark item, as null and empty texts never do.
+
+    Ids may be null or repeated, and repeated rows share their verdict.
+    """
     table = Carried(docs, "doc_id", "text")
     marked = find_benchmark_leaks(table.rows, read_table(spark, sf_dir, "benchmark"))
     return table.result(marked.where("NOT contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences of at most 2048 tokens, each row with its token ids."""
+    """Cut the documents into sequences of at most 2048 tokens, each row with its token ids.
+
+    A null or empty text is one sequence of the end id. Every row is packed, whether its id is null or repeated.
+    """
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1, max_length=2048)
 
 
@@ -81,5 +92,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_documents(spark, sf_dir)
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+            with temporary_results(spark):
+                docs = scratch.store(stage(spark, docs, sf_dir))
         return stored(pack(spark, docs, sf_dir), output_dir)
