@@ -31,12 +31,11 @@ LETTER_TIERS = {
     for name, letter in {"tier_a_plus": "A+", "tier_a": "A", "tier_b": "B", "tier_c": "C"}.items()
 }
 # A company's primary contact has an email if any of its contacts has.
-EMAIL_COVERAGE = {
-    "emailed_contacts": "count(email)",
-    "valid_contacts": f"count_if({_IS_VALID})",
+COMPANY_COVERAGE = {
     "emailed_companies": "count_if(is_primary_contact AND email IS NOT NULL)",
     "gap_companies": "count_if(is_primary_contact AND email IS NULL)",
 }
+EMAIL_COVERAGE = {"emailed_contacts": "count(email)", "valid_contacts": f"count_if({_IS_VALID})"} | COMPANY_COVERAGE
 
 # 2**14 registers give distinct counts a standard error under 1% in 8 KB per group.
 _SKETCH_BITS = 14

@@ -106,7 +106,7 @@ def final_lead_export(
     """
     run = Run(spark, input_dir, output_dir, settings)
     ranked = scoring.rank_companies(scoring.one_lead_per_company(scored_leads(run)))
-    summary = reports.SCORE_SPREAD | reports.LETTER_TIERS | reports.EMAIL_COVERAGE
+    summary = reports.SCORE_SPREAD | reports.LETTER_TIERS | reports.COMPANY_COVERAGE
     with run.reporting("final_leads", ranked, summary) as rows:
         run.warehouse.export("final_leads", rows, FINAL_COLUMNS, bom=True)
     return project(ranked, *FINAL_COLUMNS)

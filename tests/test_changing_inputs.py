@@ -135,5 +135,5 @@ def test_reports_taken_during_a_write_equal_the_report_jobs(spark, tiny, tmp_pat
     exports.final_lead_export(spark, folder, output)
     recovery.recovery_primary_merge(spark, folder, output)
     scores, emails = ({row[0]: row for row in sql_rows(folder, name)} for name in ("score_summary", "email_coverage"))
-    assert list(bag(warehouse.load("reports/final_leads"))) == [(*scores["companies"][1:], *emails["stored"][2:6])]
+    assert list(bag(warehouse.load("reports/final_leads"))) == [(*scores["companies"][1:], *emails["stored"][4:6])]
     assert list(bag(warehouse.load("reports/email_coverage"))) == [emails["round1"][2:6]]

@@ -11,6 +11,7 @@ import pytest
 from leadmill.functions.csv_text import BOM
 from leadmill.operators import recovery as recovery_steps
 from leadmill.plans import companies, end_to_end, exports, leads, people, recovery, signals
+from leadmill.plans.refresh import company_master_refresh
 from leadmill.settings import DEFAULTS, IdealCustomer
 from tests.support import bag, csv_rows, deliver, input_folder, listed, sql_rows
 
@@ -72,7 +73,7 @@ def test_later_refreshes_build_on_the_stored_master(spark, tmp_path, output):
         return {"ord": number, "website": site, "scraped_at": datetime(2026, month, 2)} | fits | more
 
     def refresh():
-        return listed(companies.company_master_refresh(spark, folder, output), "domain", "change", "notes")
+        return listed(company_master_refresh(spark, folder, output), "domain", "change", "notes")
 
     first = [agency(1, "a.test", 8), agency(9, "a.test", 9), agency(5, "b.test", 8), agency(6, "c.test", 8)]
     folder = input_folder(tmp_path / "in", directory_raw=first)

@@ -11,6 +11,7 @@ import pytest
 
 from leadmill.operators import companies as company_steps
 from leadmill.plans import companies, end_to_end, exports, landed, leads, recovery, signals
+from leadmill.plans.refresh import company_master_refresh
 from leadmill.schemas import SCHEMAS
 from leadmill.settings import DEFAULTS
 from leadmill.sources.warehouse import Warehouse
@@ -35,13 +36,13 @@ def stop(*_):
 def test_a_refresh_merges_rows_from_past_months_also_after_a_stop(spark, tmp_path, output, monkeypatch):
     folder, october = str(tmp_path / "in"), replace(DEFAULTS, as_of=date(2026, 10, 2))
     input_folder(tmp_path / "in", directory_raw=[agency(2, "a.test", 8, 1), agency(3, "b.test", 9, 5)])
-    companies.company_master_refresh(spark, folder, output)
+    company_master_refresh(spark, folder, output)
     later = [agency(4, "c.test", 9, 20), agency(5, "d.test", 10, 1), agency(1, "b.test", 5, 1)]
     deliver(tmp_path / "in", "directory_raw", later)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(company_steps, "merge_into_master", stop)
-        companies.company_master_refresh(spark, folder, output, october)
-    assert listed(companies.company_master_refresh(spark, folder, output, october), "domain", "ord", "change") == [
+        company_master_refresh(spark, folder, output, october)
+    assert listed(company_master_refresh(spark, folder, output, october), "domain", "ord", "change") == [
         ("a.test", 2, "renumbered"), ("b.test", 1, "replaced"), ("c.test", 4, "added"), ("d.test", 5, "added"),
     ]
     whole = companies.company_master(spark, folder)
@@ -133,6 +134,7 @@ def test_delivering_rows_again_leaves_the_ranked_list_as_it_is(spark, tiny, tmp_
     for table in ("registry_raw", "employee_searches", "provider_items", "job_postings", "profile_posts"):
         deliver(tmp_path / "in", table, tables[table][::2])
     assert {row.change for row in end_to_end.ranked_leads_refresh(spark, folder, output).collect()} == {"unchanged"}
+    assert bag(warehouse.load("reports/changed_accounts")) == bag(changes.where("change <> 'unchanged'"))
     assert bag(warehouse.load("refresh/ranked_leads")) == sql_rows(tiny, "raw_to_ranked_leads")
 
 

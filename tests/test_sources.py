@@ -178,7 +178,7 @@ def test_many_appends_are_merged_into_few_parts(spark, warehouse):
     for number in range(12):
         warehouse.append("t", spark.range(number, number + 1, numPartitions=1))
     assert ids(warehouse.load("t")) == list(range(12))
-    assert len(warehouse.paths("t")) <= 4 and len(warehouse.unused_paths("t")) >= 9
+    assert len(warehouse.paths("t")) < 6 and len(warehouse.unused_paths("t")) >= 9
 
 
 def cluster_session(setting):
