@@ -128,19 +128,26 @@ def _spanning_links(rows: Iterator[tuple], similarity: Similarity) -> Iterator[t
                 break
 
 
-def _neighbourhoods(documents: DataFrame, similarity: Similarity, most_shared: str) -> DataFrame:
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stored rows with the ``data`` of their documents. Hardly any other text is shuffled."""
+    return by_key(bloom_filtered(texts, project(wanted, *KEY)), wanted, "inner")
+
+
+def _neighbourhoods(documents: DataFrame, similarity: Similarity, scratch: Scratch, most_shared: str) -> DataFrame:
     """Put documents under the ``pivot`` of each of their ``buckets`` in which they can have a partner.
 
     ``most_shared`` bounds the overlap of a pair that first meets in the bucket at ``place``. That limits
     the partner's size, which rules out members for whom everyone else is too large, and the reverse.
     """
+    documents = scratch.store(project(documents, *KEY, "size", "buckets"))
     members = project(documents, *KEY, "size", "posexplode(buckets) AS (place, bucket)")
     partner_limit = f"({most_shared}) * {100 + similarity.percent} div {similarity.percent} - size"
     members = project(members, *KEY, "size", "bucket", partner_limit=partner_limit)
     buckets = aggregate(
         members, ["bucket"], pivot="min(_id)", latest="max(_id)", smallest="min(size)", loosest="max(partner_limit)"
     )
-    placed = lookup(members, buckets.where("pivot < latest"), ["bucket"], "inner")
+    shared = scratch.store(buckets.where("pivot < latest"))
+    placed = lookup(bloom_filtered(members, shared.select("bucket")), shared, ["bucket"], "inner")
     return project(placed.where("smallest <= partner_limit AND size <= loosest"), "pivot", *KEY, "size")
 
 
@@ -152,19 +159,20 @@ def _crowded(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _regrouped(crowd: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Put the members of crowded neighbourhoods into those of the prefix filter."""
+    crowd = scratch.store(crowd)
     sample = top_per_key(crowd, ["pivot"], ["xxhash64(_id, pivot)", *KEY], _ORDERING_SAMPLE, "place")
-    sample = aggregate(by_key(texts, sample, "inner"), ["pivot"], texts="collect_list(data)")
+    sample = aggregate(_with_texts(scratch.store(sample), texts), ["pivot"], texts="collect_list(data)")
     common = map_rows(sample, partial(_common_shingles, similarity=similarity), "pivot long, common binary")
-    prefixes = lookup(by_key(texts, crowd, "inner"), scratch.store(common), ["pivot"], "inner").mapInArrow(
+    prefixes = lookup(_with_texts(crowd, texts), scratch.store(common), ["pivot"], "inner").mapInArrow(
         partial(_prefixes, similarity=similarity), "_id long, _variant long, size long, buckets array<long>"
     )
-    return _neighbourhoods(scratch.store(prefixes), similarity, most_shared="size - place")
+    return _neighbourhoods(prefixes, similarity, scratch, most_shared="size - place")
 
 
 def _first_blocks(members: DataFrame, sketches: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each membership with the earlier pivots at which it has ``met`` others, and the blocks it is ``dealt`` to."""
     pivots = aggregate(members, KEY, pivots="sort_array(collect_set(pivot))")
-    parities = project(sketches, *KEY, "size", "parity").dropDuplicates(KEY)
+    parities = bloom_filtered(project(sketches, *KEY, "size", "parity"), project(members, *KEY)).dropDuplicates(KEY)
     placed = project(parities.join(pivots.hint("shuffle_hash"), KEY), "*", "posexplode(pivots) AS (earlier, pivot)")
     block = "xxhash64(pivot, deal, pmod(xxhash64(_id, _variant, pivot, deal), coalesce(blocks, 1)))"
     return project(
@@ -201,16 +209,16 @@ def _stray_blocks(families: DataFrame, similarity: Similarity, scratch: Scratch)
     )
 
 
-def _shortlisted(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _shortlisted(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The members that may be similar to one in their ``block`` which they have not met and are not linked with."""
     members = project(amend(members, met="array_append(met, xxhash64('component', component))"), *_IN_BLOCK, *KEY)
-    layout = ", ".join(map(" ".join, members.dtypes))
-    return map_rows(in_groups(members, ["block"], ["size"]), partial(_shortlist, percent=similarity.percent), layout)
+    screen, layout = partial(_shortlist, percent=similarity.percent), ", ".join(map(" ".join, members.dtypes))
+    return scratch.store(map_rows(in_groups(members, ["block"], ["size"]), screen, layout))
 
 
 def _verified(shortlist: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the ``component`` labels of similar members that share a ``block``."""
-    members = project(by_key(texts, shortlist, "inner"), *_IN_BLOCK, "data")
+    members = project(_with_texts(shortlist, texts), *_IN_BLOCK, "data")
     members = in_groups(members, ["block"], ["size", "component"])
     return map_rows(members, partial(_spanning_links, similarity=similarity), "high long, low long")
 
@@ -220,7 +228,7 @@ def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
     firsts = aggregate(sketches, ["digest"], low="min(_id)", latest="max(_id)").where("low < latest")
     copies = project(lookup(sketches, firsts, ["digest"], "inner").where("_id > low"), "low", high="_id")
     different = first_per_key(sketches, ["digest"], KEY)
-    members = scratch.store(_neighbourhoods(different, similarity, most_shared="size").distinct())
+    members = scratch.store(_neighbourhoods(different, similarity, scratch, most_shared="size").distinct())
     texts, crowded = concurrently(
         texts.sparkSession,
         lambda: scratch.store(bloom_filtered(texts, project(members, *KEY)).distinct()),
@@ -233,14 +241,14 @@ def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
         crowded = scratch.store(_crowded(members, similarity))
     members = _first_blocks(members, sketches, crowded)
     blocks = project(members, "*", "posexplode(dealt) AS (earlier, block)", component="_id")
-    shortlist = _shortlisted(amend(blocks, met="concat(met, slice(dealt, 1, earlier))"), similarity)
-    roots = connected_components(union([scratch.store(_verified(shortlist, texts, similarity)), copies]).distinct())
+    shortlist = _shortlisted(amend(blocks, met="concat(met, slice(dealt, 1, earlier))"), similarity, scratch)
+    roots = connected_components(union([_verified(shortlist, texts, similarity), copies]).distinct())
     if crowded.isEmpty():
         return roots
 
     families = lookup(members.where("blocks > 1"), project(roots, "root", _id="node"), ["_id"])
     families = scratch.store(derive(families, component="coalesce(root, _id)"))
-    shortlist = _shortlisted(_stray_blocks(families, similarity, scratch), similarity)
+    shortlist = _shortlisted(_stray_blocks(families, similarity, scratch), similarity, scratch)
     links = scratch.store(_verified(shortlist, texts, similarity))
     return roots if links.isEmpty() else connected_components(union([links, project(roots, high="node", low="root")]))
 
