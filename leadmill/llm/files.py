@@ -6,6 +6,7 @@ folder's manifest, so readers never see what a failed or speculative attempt lef
 
 from __future__ import annotations
 
+import io
 import re
 from uuid import uuid4
 
@@ -37,6 +38,12 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_stream(path, compression=None)
 
 
+def open_seekable(uri: str) -> io.BufferedReader:
+    """Open a file for small reads and short steps back."""
+    files, path = _locate(uri)
+    return io.BufferedReader(files.open_input_file(path), 1 << 20)
+
+
 def one_per_task(files: DataFrame, most_tasks: int = 100_000) -> DataFrame:
     """Deal out rows that each have the ``path`` of a file, since they stand for far more work than their size.
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import gzip
-import io
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -19,7 +17,8 @@ from pyspark.sql import functions as F
 
 from leadmill.frames import aggregate, amend, derive, first_per_key, lookup, project, union
 from leadmill.functions.sql import case
-from leadmill.llm.files import MANIFEST, create_file, one_per_task, open_file
+from leadmill.llm.files import MANIFEST, create_file, one_per_task, open_seekable
+from leadmill.llm.gzip_members import inflate_members
 from leadmill.llm.rows import NULL_ID
 from leadmill.llm.scratch import Scratch, stored
 from leadmill.llm.tasks import map_rows
@@ -147,15 +146,13 @@ def _archive_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_files(paths: Iterator[tuple]) -> Iterator[tuple]:
-    """Stream each archive's records. Where one is damaged, a row without a block stands for its rest."""
+    """Stream each archive's records. A row without a block stands for each damaged stretch between them."""
     for (path,) in paths:
-        with open_file(path) as file:
-            archive = gzip.GzipFile(fileobj=file, mode="rb") if path.endswith(".gz") else io.BufferedReader(file)
-            try:
-                for fields, block in read_records(archive):
-                    yield *map(fields.get, _FIELDS.values()), block, path
-            except (ValueError, EOFError, zlib.error, gzip.BadGzipFile):
-                yield *(None for _ in _FIELDS), None, path
+        with open_seekable(path) as file:
+            pieces = inflate_members(file) if path.endswith(".gz") else iter(file.read1, b"")
+            for record in read_records(pieces):
+                fields, block = record or ({}, None)
+                yield *map(fields.get, _FIELDS.values()), block, path
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
@@ -192,7 +189,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns per logical record ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to_record``,
     ``path``, ``payload`` and ``problem``. Damage does not fail the job: ``problem`` names it, and the payload
-    is null unless only its digest is wrong. Revisits have no payload either; see ``fill_revisits``.
+    is null unless only its digest is wrong. Each unreadable stretch of an archive gives one such row, and the
+    records after it are read as usual, unless the whole archive is a single gzip member. Revisits have no
+    payload either; see ``fill_revisits``.
     """
     layout = ", ".join([*(f"{column} string" for column in _FIELDS), "block binary", "path string"])
     records = amend(

@@ -3,9 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
 
+Record = tuple[dict[str, str], bytes]
+
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r?\n")
+_END_OF_RECORD = re.compile(rb"\r?\n\r?\n|[\r\n]*(?:WARC/\d|\Z)")
+_LOOK_AHEAD_BYTES = 16
+_BLOCK_LENGTH = re.compile("[0-9]{1,20}")
+# The fields that every record has exactly once.
+_SINGLE_FIELDS = frozenset({"warc-record-id", "content-length", "warc-date", "warc-type"})
+_MOST_HEAD_BYTES = 16 << 20
+# No larger value fits in a Spark row.
+_MOST_BLOCK_BYTES = (1 << 31) - 1
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*\bchunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
@@ -18,23 +29,86 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
-def read_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's fields, by lower-case name, and its block. Raises ValueError where the archive is damaged."""
-    for version in filter(bytes.strip, archive):
-        if not version.startswith(b"WARC/"):
-            raise ValueError("no record starts here")
-        fields, name = {}, ""
-        while (line := archive.readline().decode(errors="replace")).strip():
-            if line[0] in " \t" and name:
-                fields[name] += " " + line.strip()
-            else:
-                written, _, value = line.partition(":")
-                name = written.strip().lower()
-                fields[name] = value.strip()
-        length = int(fields.get("content-length", ""))
-        if length < 0 or len(block := archive.read(length)) < length:
-            raise ValueError("the record is cut off")
-        yield fields, block
+class _Unread:
+    """The bytes ahead in a stream. They stay until they are taken, so a record that proves wrong costs no others."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self.data, self._pieces = bytearray(), pieces
+
+    def has(self, size: int) -> bool:
+        while len(self.data) < size and (piece := next(self._pieces, None)) is not None:
+            self.data += piece
+        return len(self.data) >= size
+
+    def _head(self) -> bytes | None:
+        while not (end := _END_OF_HEAD.search(self.data)):
+            if len(self.data) > _MOST_HEAD_BYTES or not self.has(len(self.data) + 1):
+                return None
+        return bytes(self.data[: end.end()])
+
+    def skip_to_version_line(self) -> bool:
+        """Drop all that comes before the next version line, and say whether that was only white space."""
+        is_blank, goes_on = True, True
+        while not (line := _VERSION_LINE.search(self.data)) and goes_on:
+            is_blank = is_blank and not self.data[:-_LOOK_AHEAD_BYTES].strip()
+            del self.data[:-_LOOK_AHEAD_BYTES]
+            goes_on = self.has(len(self.data) + 1)
+        start = line.start() if line else len(self.data)
+        is_blank = is_blank and not self.data[:start].strip()
+        del self.data[:start]
+        return is_blank
+
+    def take_record(self) -> Record | None:
+        """The record at this version line. If it does not end where it says, only one byte is taken."""
+        head = self._head()
+        fields = _read_fields(head) if head else {}
+        if _BLOCK_LENGTH.fullmatch(length := fields.get("content-length", "")) and int(length) <= _MOST_BLOCK_BYTES:
+            end = len(head) + int(length)
+            self.has(end + _LOOK_AHEAD_BYTES)
+            if len(self.data) >= end and _END_OF_RECORD.match(self.data, end):
+                block = bytes(self.data[len(head) : end])
+                del self.data[:end]
+                return fields, block
+        del self.data[:1]
+        return None
+
+
+def _read_fields(head: bytes) -> dict[str, str]:
+    """A head's fields by lower-case name; none if it was cut off and runs into that of the next record."""
+    fields, name = {}, ""
+    for line in filter(str.strip, head.decode(errors="replace").split("\n")[1:]):
+        if line[0] in " \t" and name:
+            fields[name] += " " + line.strip()
+            continue
+        written, colon, value = line.partition(":")
+        name = written.strip().lower()
+        if (not colon and "warc/" in name) or (name in fields and name in _SINGLE_FIELDS):
+            return {}
+        fields[name] = value.strip()
+    return fields
+
+
+def _records_or_damage(pieces: Iterable[bytes | None]) -> Iterator[Record | None]:
+    for is_gap, stretch in groupby(pieces, lambda piece: piece is None):
+        if is_gap:
+            yield None
+            continue
+        unread = _Unread(stretch)
+        while unread.has(1):
+            if not unread.skip_to_version_line():
+                yield None
+            if unread.data:
+                yield unread.take_record()
+
+
+def read_records(pieces: Iterable[bytes | None]) -> Iterator[Record | None]:
+    """Each record's fields, by lower-case name, and its block, from an archive's bytes with None for any gap.
+
+    One None stands for each damaged stretch, and reading goes on at the next version line. A record that is
+    quoted inside a damaged one is therefore read as a record of its own.
+    """
+    for is_damage, records in groupby(_records_or_damage(pieces), lambda record: record is None):
+        yield from [None] if is_damage else records
 
 
 def http_response(payload: bytes | None, chunk_bytes: int) -> bytes:

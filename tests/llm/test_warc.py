@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import gzip
+import io
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from leadmill.llm.gzip_members import inflate_members
 from leadmill.llm.queries import warc_round_trip
 from leadmill.llm.sql import ARCHIVED_RECORDS
 from leadmill.llm.warc import ArchiveLayout, fill_revisits, read_archives, write_archives
-from leadmill.llm.warc_records import http_payload, record_bytes
+from leadmill.llm.warc_records import http_payload, read_records, record_bytes
 from tests.llm.corpus import all_rows, documents, prose, sql_rows
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -105,6 +107,70 @@ def test_damage_is_reported_per_record(spark, tmp_path):
     ])
 
 
+def resource(number, words=300):
+    return record_bytes({"WARC-Type": "resource", "WARC-Record-ID": number}, prose(number, words).encode())
+
+
+def flipped(data, place):
+    changed = bytearray(data)
+    changed[place] ^= 0x55
+    return bytes(changed)
+
+
+def ids_read(pieces):
+    return [record and int(record[0]["warc-record-id"]) for record in read_records(pieces)]
+
+
+def inflated(*members):
+    return inflate_members(io.BufferedReader(io.BytesIO(b"".join(members))))
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 1 << 20])
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda record: record[:10],
+        lambda record: record[:25],
+        lambda record: record[:-200],
+        lambda record: record[50:],
+        lambda record: record.replace(b"Length: ", b"Length: 9"),
+        lambda record: record.replace(b"Length: ", b"Length: 999999999999"),
+        lambda record: record.replace(b"Length: ", b"Length: -"),
+        lambda record: record[:-100] + b"some more bytes" + record[-100:],
+        lambda record: b"\xff" * 5000,
+    ],
+)
+def test_reading_goes_on_after_a_damaged_record(damage, piece_bytes):
+    archive = b"".join(damage(resource(number)) if number in (0, 3, 6) else resource(number) for number in range(7))
+    pieces = (archive[start : start + piece_bytes] for start in range(0, len(archive), piece_bytes))
+    assert ids_read(pieces) == [None, 1, 2, None, 4, 5, None]
+
+
+def test_a_gzip_member_that_is_altered_or_cut_anywhere_costs_only_its_own_record():
+    first, second, *others = (gzip.compress(resource(number)) for number in range(4))
+    # The bytes ahead of the tenth include a time and other fields that no checksum covers.
+    for place in range(10, len(second) - 9):
+        assert ids_read(inflated(first, flipped(second, place), *others)) == [0, None, 2, 3]
+        assert ids_read(inflated(first, second[:place], *others))[-3:] == [None, 2, 3]
+
+
+def test_members_may_be_padded_and_need_not_end_with_records():
+    archive = b"".join(resource(number, 100_000) for number in range(5))
+    halves = gzip.compress(archive[:1000]), bytes(600), gzip.compress(archive[1000:], 1), bytes(9)
+    assert ids_read(inflated(*halves)) == [0, 1, 2, 3, 4]
+    assert ids_read(inflated(gzip.compress(archive, 1)[:-100])) == [0, 1, 2, 3, None]
+
+
+def test_only_the_damaged_page_of_a_written_archive_is_lost(spark, tmp_path):
+    rows = [(number, f"http://a.test/{number}", prose(number, 500)) for number in range(40)]
+    (archive,) = write_archives(pages(spark, rows).coalesce(1), str(tmp_path / "whole")).collect()
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken/a.warc.gz").write_bytes(flipped(Path(archive.path.removeprefix("file:")).read_bytes(), 500))
+    records = read_archives(spark, str(tmp_path / "broken")).collect()
+    assert Counter(record.problem for record in records) == {None: 39, "damaged archive": 1}
+    assert all(record.payload == rows[record.page_id][2].encode() for record in records if not record.problem)
+
+
 def test_an_empty_table_gives_no_archives(spark, tmp_path):
     assert write_archives(pages(spark, []), str(tmp_path)).isEmpty()
     assert fill_revisits(read_archives(spark, str(tmp_path)), "payload").isEmpty()
