@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from leadmill.frames import aggregate, derive, lookup, project, union
 from leadmill.functions.urls import company_key
 from leadmill.runtime import materialize
+from leadmill.skew import salted_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,13 +55,13 @@ def cluster_companies(companies: DataFrame) -> DataFrame:
     links = lookup(pairs, anchors, ["page"]).where("domain > anchor")
     roots = connected_components(project(links, high="domain", low="anchor"))
 
-    rows = derive(lookup(rows, anchors, ["page"]), node="coalesce(domain, anchor)")
+    rows = materialize(derive(salted_lookup(rows, anchors, ["page"]), node="coalesce(domain, anchor)"))
     # No domain contains a slash, so these labels cannot collide.
     cluster = "coalesce(root, node, concat('page/', page), concat(source, '/', ord))"
-    rows = project(lookup(rows, roots, ["node"]), "source", "source_rank", "ord", cluster=cluster)
+    rows = materialize(project(salted_lookup(rows, roots, ["node"]), "source", "source_rank", "ord", cluster=cluster))
     clusters = aggregate(rows, ["cluster"], head="min(struct(source_rank, ord, source))", cluster_size="count(*)")
     return project(
-        lookup(rows, clusters, ["cluster"]),
+        salted_lookup(rows, clusters, ["cluster"]),
         "source",
         "ord",
         "head.source AS cluster_source",

@@ -20,6 +20,7 @@ from leadmill.functions.sql import case, is_in, literals
 from leadmill.functions.text import blank_to_null, clean, extract, extract_all, is_filled
 from leadmill.functions.urls import person_key
 from leadmill.runtime import materialize
+from leadmill.skew import salted_lookup
 
 _PROBABILITY_DIGITS = 6
 _SMALLEST_SIZE = extract("replace(headcount, ',', '')", "[0-9]+", 0)
@@ -54,7 +55,7 @@ def company_examples(master: DataFrame, staffing: DataFrame) -> DataFrame:
 def contact_examples(contacts: DataFrame) -> DataFrame:
     """Contacts with their features, labelled by whether a lookup gave an email, and split by company."""
     return project(
-        lookup(contacts, aggregate(contacts, ["domain"], first_ord="min(ord)"), ["domain"]),
+        salted_lookup(contacts, aggregate(contacts, ["domain"], first_ord="min(ord)"), ["domain"]),
         "ord",
         "country",
         label=case([(is_filled("email"), "true"), (is_filled("email_status"), "false")]),

@@ -11,6 +11,7 @@ from leadmill.functions.titles import SALES_LEADER, TitleRules, role_flags, seni
 from leadmill.operators.domains import SuffixList
 from leadmill.schemas import SCHEMAS
 from leadmill.settings import PeopleSearch
+from leadmill.skew import salted_lookup
 
 # What both sources say about a person.
 SHARED_COLUMNS = ("ord", "domain", "full_name", "title", "linkedin_url")
@@ -75,7 +76,7 @@ def first_items(identified: DataFrame) -> DataFrame:
 def flag_companies(people: DataFrame, /, **conditions: str) -> DataFrame:
     """Add flags that are true on all of a domain's rows if the condition holds for any of them."""
     flags = {name: f"bool_or({condition})" for name, condition in conditions.items()}
-    return lookup(people, aggregate(people, ["domain"], **flags), ["domain"])
+    return salted_lookup(people, aggregate(people, ["domain"], **flags), ["domain"])
 
 
 def export_decision_makers(items: DataFrame, companies: DataFrame, titles: TitleRules) -> DataFrame:
@@ -83,7 +84,7 @@ def export_decision_makers(items: DataFrame, companies: DataFrame, titles: Title
     ranked = derive(items, seniority_rank=seniority_rank("title", titles.discovery))
     leaders = aggregate(ranked, ["domain"], has_vp_of_sales=f"bool_or(seniority_rank = {SALES_LEADER})")
     known = project(companies, "domain", "company_id").join(leaders, "domain")
-    return lookup(ranked, known, ["domain"], "inner")
+    return salted_lookup(ranked, known, ["domain"], "inner")
 
 
 def at_companies(people: DataFrame, companies: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def search_candidates(feed: DataFrame, items: DataFrame, pool: DataFrame, search
         f"{is_in('seniority', search.export_seniorities)} AND {mentions('title', search.export_titles)}"
     )
     companies = project(pool, "domain", "searchable")
-    found = lookup(stack_people(feed, items), companies, ["domain"], "inner")
+    found = salted_lookup(stack_people(feed, items), companies, ["domain"], "inner")
     return found.where("searchable OR source = 'export'")
 
 
@@ -128,7 +129,7 @@ def qualify_people(classified: DataFrame, pool: DataFrame) -> DataFrame:
     profiles = project(pool, "domain", "company_no", "company_id", *COMPANY_DETAILS)
     profiles = profiles.withColumnsRenamed({"linkedin_url": "company_linkedin_url", "company_name": "_pool_name"})
     companies = aggregate(classified, ["domain"], company_qualified="bool_or(is_sales)")
-    people = lookup(classified, companies.join(profiles, "domain", "left"), ["domain"])
+    people = salted_lookup(classified, companies.join(profiles, "domain", "left"), ["domain"])
     return amend(people, company_name="coalesce(company_name, _pool_name)").drop("_pool_name")
 
 

@@ -6,7 +6,7 @@ the company, of whom the best becomes its primary contact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +29,7 @@ from leadmill.functions.urls import person_key
 from leadmill.operators.domains import SuffixList
 from leadmill.operators.leads import PERSON_COLUMNS, accounts, by_domain, latest_by_name
 from leadmill.operators.people import flag_companies
+from leadmill.skew import SaltedKeys, salted_lookup
 
 RECOVERED_STATUS = "VALID (recovery)"
 
@@ -54,14 +55,16 @@ def alias_candidates(rejected: DataFrame, aliases: DataFrame) -> DataFrame:
     return project(unknown, *pair, "refusals", "companies_sharing")
 
 
-def check_emails(results: DataFrame, aliases: DataFrame, suffixes: SuffixList) -> DataFrame:
+def check_emails(
+    results: DataFrame, aliases: DataFrame, suffixes: SuffixList, join: Callable[..., DataFrame] = salted_lookup
+) -> DataFrame:
     """Check each row's ``email`` against its ``domain`` and blank it unless it belongs there.
 
     Adds both root domains and an ``outcome``: accepted, rejected or not_found. An alias vouches for
-    an address in one direction only, and aliases do not chain.
+    an address in one direction only, and aliases do not chain. With one row per company, ``join`` need not salt.
     """
     rows = suffixes.add_root_domains(results, email_domain="email", company_domain="domain")
-    rows = lookup(rows, derive(aliases, _alias="true"), ["email_domain", "company_domain"])
+    rows = join(rows, derive(aliases, _alias="true"), ["email_domain", "company_domain"])
     belongs = "email_domain = company_domain OR _alias"
     outcome = case([(belongs, "'accepted'"), (is_filled("email"), "'rejected'")], "'not_found'")
     return amend(rows, outcome=outcome, email=f"if({belongs}, {clean('email')}, NULL)").drop("_alias")
@@ -70,7 +73,7 @@ def check_emails(results: DataFrame, aliases: DataFrame, suffixes: SuffixList) -
 def check_first_pass(found: DataFrame, companies: DataFrame, aliases: DataFrame, suffixes: SuffixList) -> DataFrame:
     """Per account with a first-pass result: its latest one, checked against the account's domain."""
     results = by_domain(latest_by_name(found, "round1", email="email"), companies)
-    checked = check_emails(results, aliases, suffixes)
+    checked = check_emails(results, aliases, suffixes, lookup)
     return amend(checked, outcome="if(outcome = 'accepted', 'added', outcome)")
 
 
@@ -128,15 +131,16 @@ def upsert_contacts(leads: DataFrame, winners: DataFrame) -> DataFrame:
         f"if(_key IS NULL, lower(email) = lower(_winner.email), "
         f"{person_key('contact_linkedin_url')} = _key)"
     )
+    companies = SaltedKeys(leads, ["domain"])
     decisions = aggregate(
-        lookup(leads, winners, ["domain"], "inner"),
+        companies.lookup(leads, winners, "inner"),
         ["domain"],
         _winner="any_value(_winner)",
         _match=f"min(if({is_same_person}, struct(origin, ord), NULL))",
     )
     is_template = "_winner IS NOT NULL AND _match IS NULL AND origin = 'contacts' AND ord = company_ord"
     rows = derive(
-        lookup(leads, decisions, ["domain"]),
+        companies.lookup(leads, decisions),
         _added=f"explode(if({is_template}, array(false, true), array(false)))",
     )
     rows = derive(rows, _chosen="_added OR struct(origin, ord) <=> _match")
@@ -211,7 +215,7 @@ def dead_ends(leads: DataFrame) -> DataFrame:
 
 def gap_contacts(leads: DataFrame, gaps: DataFrame) -> DataFrame:
     """All rows of the given ``gap_companies``."""
-    return lookup(leads.where("email IS NULL"), gaps.select("domain"), ["domain"], "left_semi")
+    return salted_lookup(leads.where("email IS NULL"), gaps.select("domain"), ["domain"], "left_semi")
 
 
 def alternate_lists(leads: DataFrame) -> DataFrame:
@@ -243,7 +247,7 @@ def retry_worklist(gaps: DataFrame, found: DataFrame) -> DataFrame:
     companies = gaps.where("is_primary_contact").drop(*personal)
     worklist = union([
         derive(gaps.where("NOT is_primary_contact"), source="'alternate contact'"),
-        lookup(researched, companies, ["domain"], "inner"),
+        salted_lookup(researched, companies, ["domain"], "inner"),
     ])
     return amend(worklist, email_status="if(email IS NULL, 'needs_waterfall', email_status)")
 

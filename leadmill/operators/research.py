@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from leadmill.frames import aggregate, computed_once, derive, lookup, project
 from leadmill.functions.sql import case, is_in
 from leadmill.functions.text import substitute
+from leadmill.skew import salted_lookup
 
 # Spellings this long are shuffled as their digest, so a name's keys grow only linearly in size.
 _DIGEST_LENGTH = 64
@@ -18,7 +19,7 @@ def unmatched_findings(
     """The findings of the given kinds that would be lost because no account has their name."""
     findings = project(research.where(is_in("kind", kinds)), "ord", "kind", "company_name")
     names = companies.select("company_name").distinct()
-    return project(lookup(findings, names, ["company_name"], "left_anti"), *findings.columns)
+    return project(salted_lookup(findings, names, ["company_name"], "left_anti"), *findings.columns)
 
 
 def _with_plain_name(named: DataFrame) -> DataFrame:

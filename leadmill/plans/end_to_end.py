@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import aggregate, amend, lookup, project
+from leadmill.frames import aggregate, amend, project
 from leadmill.operators import companies, people, recovery, reports, research, scoring
 from leadmill.operators.leads import LEAD_COLUMNS, accounts, build_leads
 from leadmill.plans.companies import COMPANY_INPUTS, master_of, numbered_pool, screened, survivors
@@ -26,6 +26,7 @@ from leadmill.plans.run import Run
 from leadmill.plans.signals import SIGNAL_INPUTS, SignalScope, matched_items, with_signals
 from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
+from leadmill.skew import salted_lookup
 
 _RAW_INPUTS = (*COMPANY_INPUTS, *PEOPLE_INPUTS)
 _RECOVERY_INPUTS = ("found_people", "web_research", "suffix_rules")
@@ -278,7 +279,7 @@ def lead_fit_export(
         signalled_leads,
         lambda: run.stage("flow/company_fit", COMPANY_INPUTS, lambda: companies.company_fit(survivors(run))),
     )
-    scored = materialize(scoring.score_leads(lookup(leads, fit, ["domain"]), settings.weights))
+    scored = materialize(scoring.score_leads(salted_lookup(leads, fit, ["domain"]), settings.weights))
     ranked = scoring.rank_contacts(scoring.add_priority(scored))
     sheet = project(scored, *LEAD_COLUMNS, *companies.FIT_COLUMNS)
     run.together(

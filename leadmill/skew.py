@@ -7,6 +7,7 @@ key compress so well that a third of all rows can go unnoticed, so these joins c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,18 @@ from leadmill.runtime import broadcast_limit, estimated_bytes
 _MOST_HOT_KEYS = 100
 # Lanes fall on partitions at random, so a key gets several for each partition that it would fill.
 _LANES_PER_PARTITION = 8
+# The people of one search answer share its ``ord``.
+_PLACE_COLUMNS = ("ord", "person_no")
 
 
 def _hashed(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
+def _is_small(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The lanes needed by each key, given by its hash, that would fill over half of a shuffle partition.
 
@@ -40,15 +47,32 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A ``lookup`` that deals each hot key's rows to lanes by ``ord``, and copies its table rows to every lane.
+class SaltedKeys:
+    """Joins that deal the rows of each hot key to lanes, and copy its table rows to every lane.
 
-    Finding the hot keys reads the rows once more, so they should be stored or cheap. That is skipped for a
-    table which Spark will broadcast, since no row is shuffled then.
+    The keys of ``counted`` are counted at most once, which reads it again, so it should be stored or cheap. The count
+    serves all joins of rows that derive from it: which keys are salted changes no result. Nothing is counted while
+    either side is small enough to broadcast.
     """
-    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession) or not (hot := hot_keys(rows, keys)):
-        return lookup(rows, table, keys, how)
-    lanes = f"coalesce({mapped(_hashed(keys), hot)}, 1)"
-    rows = derive(rows, _lane=f"int(pmod(xxhash64(ord), {lanes}))")
-    table = derive(table, _lane=f"explode(sequence(0, {lanes} - 1))")
-    return lookup(rows, table, [*keys, "_lane"], how).drop("_lane")
+
+    def __init__(self, counted: DataFrame, keys: Sequence[str]):
+        self._counted, self._keys = counted, keys
+
+    @cached_property
+    def _lanes(self) -> dict[int, int]:
+        return {} if _is_small(self._counted) else hot_keys(self._counted, self._keys)
+
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """The rows of a plain ``lookup``. They need an ``ord``, which picks their lane."""
+        if _is_small(table) or not self._lanes:
+            return lookup(rows, table, self._keys, how)
+        lanes = f"coalesce({mapped(_hashed(self._keys), self._lanes)}, 1)"
+        place = _hashed([name for name in _PLACE_COLUMNS if name in rows.columns])
+        rows = derive(rows, _lane=f"int(pmod({place}, {lanes}))")
+        table = derive(table, _lane=f"explode(sequence(0, {lanes} - 1))")
+        return lookup(rows, table, [*self._keys, "_lane"], how).drop("_lane")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A single join by ``SaltedKeys`` that are counted on the rows themselves."""
+    return SaltedKeys(rows, keys).lookup(rows, table, how)

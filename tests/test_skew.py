@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +16,7 @@ from leadmill.operators import hiring, posts, signals
 from leadmill.operators.leads import build_leads
 from leadmill.schemas import SCHEMAS
 from leadmill.settings import DEFAULTS
-from leadmill.skew import hot_keys, salted_lookup
+from leadmill.skew import SaltedKeys, hot_keys, salted_lookup
 from tests.support import bag, final_plan
 
 ROWS = 12_000
@@ -41,6 +45,21 @@ def test_salting_changes_no_row(skewed, companies, how):
     assert bag(salted_lookup(skewed, table, ["domain"], how)) == bag(lookup(skewed, table, ["domain"], how))
 
 
+def test_keys_that_were_counted_on_other_rows_change_no_row(skewed, companies):
+    table, counted = companies.drop("company_key"), project(skewed, domain="'2.test'")
+    assert bag(SaltedKeys(counted, ["domain"]).lookup(skewed, table)) == bag(lookup(skewed, table, ["domain"]))
+
+
+def test_no_task_of_a_whole_job_reads_the_hot_companys_share(data_dir, tmp_path):
+    jobs = """
+        qualified_people people_search_filter recovery_contact_upsert gap_alternate_blocks retry_worklist
+        unmatched_research company_identity_clusters email_coverage""".split()
+    command = [sys.executable, "-m", "tests.task_shares", str(data_dir / "sf0.01"), str(tmp_path), *jobs]
+    done = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True, timeout=900)
+    shares = json.loads(done.stdout.splitlines()[-1])
+    assert not {job: shares[job] for job in jobs if shares[job][0] > 0.2}
+
+
 def test_only_keys_that_would_fill_a_partition_are_hot(skewed):
     assert len(hot_keys(skewed, ["domain"])) == 1
     assert hot_keys(skewed, ["ord"]) == hot_keys(skewed.limit(0), ["domain"]) == {}
