@@ -17,25 +17,33 @@ BLANK = "(blank)"
 SCORE_THRESHOLDS = (70, 50, 30)
 DELAY_PERCENTILES = (50, 90, 99)
 
-_IS_VALID = f"email IS NOT NULL AND email_status IN ({literals(['VALID', RECOVERED_STATUS])})"
-# These aggregates need no grouping, so the write of a lead table can take them on its way.
-SCORE_SPREAD = {
-    "leads": "count(*)",
-    **{f"at_least_{score}": f"count_if(lead_score >= {score})" for score in SCORE_THRESHOLDS},
-    "emailed_50": "count_if(email IS NOT NULL AND lead_score >= 50)",
-    "min_score": "min(lead_score)",
-    "max_score": "max(lead_score)",
+_SCORE_BANDS = {
+    "leads": "true",
+    **{f"at_least_{score}": f"lead_score >= {score}" for score in SCORE_THRESHOLDS},
+    "emailed_50": "email IS NOT NULL AND lead_score >= 50",
 }
-LETTER_TIERS = {
-    name: f"count_if(lead_score_tier = '{letter}')"
+_SCORE_RANGE = {"min_score": "min(lead_score)", "max_score": "max(lead_score)"}
+_LETTERS = {
+    name: f"lead_score_tier = '{letter}'"
     for name, letter in {"tier_a_plus": "A+", "tier_a": "A", "tier_b": "B", "tier_c": "C"}.items()
 }
-# A company's primary contact has an email if any of its contacts has.
-COMPANY_COVERAGE = {
-    "emailed_companies": "count_if(is_primary_contact AND email IS NOT NULL)",
-    "gap_companies": "count_if(is_primary_contact AND email IS NULL)",
+_VALID_STATUSES = literals(["VALID", RECOVERED_STATUS])
+
+# These aggregates need no grouping, so the write of a table can take them on its way.
+SCORE_SPREAD = {name: f"count_if({test})" for name, test in _SCORE_BANDS.items()} | _SCORE_RANGE
+LETTER_TIERS = {name: f"count_if({test})" for name, test in _LETTERS.items()}
+SEARCH_OUTCOMES = {
+    "added": "count_if(outcome IN ('added', 'accepted'))",
+    "rejected": "count_if(outcome = 'rejected')",
+    "not_found": "count_if(outcome = 'not_found')",
+}
+# How many contacts the email index knew, and how many have a usable address.
+LOOKUP_SUMMARY = {
+    "contacts": "count(*)",
+    "matched": "count_if(matched_by IN ('profile', 'name'))",
+    "emailed": "count(email)",
+    "valid": "count_if(email IS NOT NULL AND email_status = 'VALID')",
 }
-EMAIL_COVERAGE = {"emailed_contacts": "count(email)", "valid_contacts": f"count_if({_IS_VALID})"} | COMPANY_COVERAGE
 
 # 2**14 registers give distinct counts a standard error under 1% in 8 KB per group.
 _SKETCH_BITS = 14
@@ -148,17 +156,6 @@ def qualification_summary(staffing: DataFrame) -> DataFrame:
     )
 
 
-def lookup_summary(looked_up: DataFrame) -> DataFrame:
-    """One row on how many contacts the email index knew, and how many have a usable address."""
-    return aggregate(
-        looked_up,
-        contacts="count(*)",
-        matched="count_if(matched_by IN ('profile', 'name'))",
-        emailed="count(email)",
-        valid="count_if(email IS NOT NULL AND email_status = 'VALID')",
-    )
-
-
 def rejected_emails(looked_up: DataFrame, first_pass: DataFrame, second_pass: DataFrame) -> DataFrame:
     """The two root domains behind every refused address, by ``step``. The addresses are never kept."""
     refused = lookup_outcomes(looked_up).where("outcome = 'rejected'")
@@ -170,37 +167,36 @@ def rejected_emails(looked_up: DataFrame, first_pass: DataFrame, second_pass: Da
     ])
 
 
-def email_coverage(stage: str, contacts: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
-    """One row on contacts and companies with an email, and on the ``outcome`` of searches.
+def contact_coverage(email: str = "email", status: str = "email_status") -> dict[str, str]:
+    """Aggregates for the contacts with an address in the given columns, and for those with a valid one."""
+    is_valid = f"{email} IS NOT NULL AND {status} IN ({_VALID_STATUSES})"
+    return {"emailed_contacts": f"count({email})", "valid_contacts": f"count_if({is_valid})"}
+
 
-    Outcomes are read from the contacts if they have that column, and from ``attempts``.
+def company_coverage(email: str = "email") -> dict[str, str]:
+    """Aggregates for a lead table's companies with and without an address.
+
+    They need no grouping, since a company's primary contact has an email if any of its contacts has.
     """
-    outcomes = {
-        "added": "count_if(outcome IN ('added', 'accepted'))",
-        "rejected": "count_if(outcome = 'rejected')",
-        "not_found": "count_if(outcome = 'not_found')",
+    return {
+        "emailed_companies": f"count_if(is_primary_contact AND {email} IS NOT NULL)",
+        "gap_companies": f"count_if(is_primary_contact AND {email} IS NULL)",
     }
-    if "outcome" not in contacts.columns:
-        contacts = derive(contacts, outcome="string(NULL)")
-    parts = aggregate(
-        contacts,
-        ["domain"],
-        contacts="count(*)",
-        emails="count(email)",
-        valid=f"count_if({_IS_VALID})",
-        **outcomes,
-    )
-    if attempts is not None:
-        parts = union([parts, aggregate(attempts, **outcomes)])
+
+
+def lead_coverage(email: str = "email", status: str = "email_status") -> dict[str, str]:
+    """Both the ``contact_coverage`` and the ``company_coverage`` of a lead table."""
+    return contact_coverage(email, status) | company_coverage(email)
+
+
+def lookup_coverage(looked_up: DataFrame) -> DataFrame:
+    """One row with the ``lead_coverage`` and ``SEARCH_OUTCOMES`` of looked-up contacts, which have no primary yet."""
+    measures = {"contact_count": "count(*)"} | contact_coverage() | SEARCH_OUTCOMES
     return aggregate(
-        parts,
-        stage=literal(stage),
-        contact_count=_total("contacts"),
-        emailed_contacts=_total("emails"),
-        valid_contacts=_total("valid"),
-        emailed_companies="count_if(emails > 0)",
-        gap_companies="count_if(emails = 0)",
-        **{name: _total(name) for name in outcomes},
+        aggregate(lookup_outcomes(looked_up), ["domain"], **measures),
+        emailed_companies="count_if(emailed_contacts > 0)",
+        gap_companies="count_if(emailed_contacts = 0)",
+        **{name: _total(name) for name in measures},
     )
 
 
@@ -235,9 +231,20 @@ def tier_summary(ranked: DataFrame) -> DataFrame:
     return aggregate(ranked, ["tier"], leads="count(*)", emailed="count(email)")
 
 
+def score_classes(scored: DataFrame) -> DataFrame:
+    """The ``counts`` of leads that are alike in score, in being primary and in having an email: four rows a score."""
+    alike = project(scored, "lead_score", "is_primary_contact", email="nvl2(email, 'some', NULL)")
+    return counts(alike, *alike.columns)
+
+
 def score_summary(scopes: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named list of prioritised leads, the ``SCORE_SPREAD`` and the rows per letter tier."""
-    return union(aggregate(rows, scope=literal(name), **SCORE_SPREAD, **LETTER_TIERS) for name, rows in scopes.items())
+    """Per named table of prioritised ``score_classes``, the ``SCORE_SPREAD`` and ``LETTER_TIERS`` of its leads."""
+
+    def totals(tests: Mapping[str, str]) -> dict[str, str]:
+        return {name: _total(f"if({test}, row_count, 0)") for name, test in tests.items()}
+
+    measures = totals(_SCORE_BANDS) | _SCORE_RANGE | totals(_LETTERS)
+    return union(aggregate(classes, scope=literal(name), **measures) for name, classes in scopes.items())
 
 
 def funnel(stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -66,9 +66,10 @@ def export_consolidated(run: Run, scored: DataFrame, ties: Sequence[str] = scori
 
 
 def export_all_contacts(run: Run, stored_scores: DataFrame) -> DataFrame:
-    """Write the upload file of all contacts, and return the exported rows."""
+    """Write the upload file of all contacts with the report on its scores, and return the exported rows."""
     ranked = scoring.rank_contacts(scoring.add_priority(stored_scores))
-    run.warehouse.export("all_contacts", ranked, ALL_CONTACTS_COLUMNS, bom=False)
+    with run.reporting("all_contacts", ranked, reports.SCORE_SPREAD | reports.LETTER_TIERS) as rows:
+        run.warehouse.export("all_contacts", rows, ALL_CONTACTS_COLUMNS, bom=False)
     return project(ranked, "row_no", "ord", *ALL_CONTACTS_COLUMNS)
 
 
@@ -106,7 +107,7 @@ def final_lead_export(
     """
     run = Run(spark, input_dir, output_dir, settings)
     ranked = scoring.rank_companies(scoring.one_lead_per_company(scored_leads(run)))
-    summary = reports.SCORE_SPREAD | reports.LETTER_TIERS | reports.COMPANY_COVERAGE
+    summary = reports.SCORE_SPREAD | reports.LETTER_TIERS | reports.company_coverage()
     with run.reporting("final_leads", ranked, summary) as rows:
         run.warehouse.export("final_leads", rows, FINAL_COLUMNS, bom=True)
     return project(ranked, *FINAL_COLUMNS)
@@ -117,7 +118,8 @@ def all_contacts_export(
 ) -> DataFrame:
     """Deliver every scored contact with all signals, for upload to an outreach tool.
 
-    Writes ``exports/all_contacts``.
+    Writes ``exports/all_contacts``, and its scores and tiers as ``reports/all_contacts``, which that write
+    measures on its way.
     """
     run = Run(spark, input_dir, output_dir, settings)
     return export_all_contacts(run, materialize(scored_leads(run)))

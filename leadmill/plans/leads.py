@@ -124,8 +124,8 @@ def email_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None
     label = run.inputs.fingerprint(["contacts"])
     stored = run.warehouse.load("emailed_contacts", label)
     contacts = look_up(run, run.table("contacts") if stored is None else stored)
-    contacts = run.warehouse.save("emailed_contacts", contacts, label)
-    run.report("email_lookup", reports.lookup_summary(contacts))
+    with run.reporting("email_lookup", contacts, reports.LOOKUP_SUMMARY) as rows:
+        contacts = run.warehouse.save("emailed_contacts", rows, label)
     return project(contacts, *LOOKUP_COLUMNS)
 
 

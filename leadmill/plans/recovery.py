@@ -52,21 +52,27 @@ def second_pass(run: Run) -> DataFrame:
     return recovery.check_second_pass(run.table("found_people"), _aliases(run), run.suffixes)
 
 
-def _after_first_pass(run: Run, leads: DataFrame) -> DataFrame:
+def after_first_pass(run: Run, leads: DataFrame) -> DataFrame:
+    """The leads with the accepted first-pass emails, and each search's ``outcome``."""
     return recovery.merge_primary_emails(leads, first_pass(run, fresh_accounts(run)))
 
 
 def _contacts_after_first_pass(run: Run) -> DataFrame:
     columns = ("ord", "domain", "company_name", "contact_name", "contact_title", "email", "is_primary_contact")
-    return materialize(project(_after_first_pass(run, fresh_leads(run)), *columns))
+    return materialize(project(after_first_pass(run, fresh_leads(run)), *columns))
 
 
 def both_passes(run: Run, leads: DataFrame) -> list[DataFrame]:
     """The leads with the first pass merged in, and the checked second pass, both computed once."""
-    merged, results = _after_first_pass(run, leads), second_pass(run)
+    merged, results = after_first_pass(run, leads), second_pass(run)
     return run.together(lambda: materialize(merged), lambda: materialize(results))
 
 
+def _update_with_coverage(run: Run, leads: DataFrame) -> DataFrame:
+    with run.reporting("email_coverage", leads, reports.lead_coverage()) as rows:
+        return update_leads(run, rows)
+
+
 def _scored_gaps(run: Run) -> DataFrame:
     """The scored contacts of the companies that still have no email after the first pass."""
     leads = stored_leads(run)
@@ -89,8 +95,7 @@ def recovery_primary_merge(
     run = Run(spark, input_dir, output_dir, settings)
     leads = current_leads(run)
     checked = run.report("first_pass_results", first_pass(run, fresh_accounts(run)))
-    with run.reporting("email_coverage", recovery.merge_primary_emails(leads, checked), reports.EMAIL_COVERAGE) as rows:
-        merged = update_leads(run, rows)
+    merged = _update_with_coverage(run, recovery.merge_primary_emails(leads, checked))
     run.together(
         lambda: run.report("first_pass_outcomes", reports.counts(checked, "outcome")),
         lambda: run.report("email_gaps", recovery.gap_companies(merged)),
@@ -131,7 +136,7 @@ def gap_alternate_blocks(
 def gaps_without_alternates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the companies that have no email after the first pass and nobody else to try."""
     run = Run(spark, input_dir, settings=settings)
-    return recovery.dead_ends(_after_first_pass(run, fresh_leads(run)))
+    return recovery.dead_ends(after_first_pass(run, fresh_leads(run)))
 
 
 def retry_worklist(
@@ -170,11 +175,12 @@ def recovery_contact_upsert(
     """Apply both passes and make each company's best second-pass person its primary contact.
 
     Updates ``leads``; running it again adds no row. Writes the reports ``second_pass_rejections``,
-    ``upsert_actions`` and ``email_gaps``.
+    ``upsert_actions``, ``email_gaps`` and ``email_coverage``, which the update measures on its way.
     """
     run = Run(spark, input_dir, output_dir, settings)
     merged, results = both_passes(run, current_leads(run))
-    updated = update_leads(run, recovery.upsert_contacts(merged, recovery.best_recovered(results, settings.titles)))
+    winners = recovery.best_recovered(results, settings.titles)
+    updated = _update_with_coverage(run, recovery.upsert_contacts(merged, winners))
     run.together(
         lambda: run.report("second_pass_rejections", results.where("outcome = 'rejected'")),
         lambda: run.report("upsert_actions", reports.counts(updated, "action")),

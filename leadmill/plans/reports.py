@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import project, union
+from leadmill.frames import aggregate, derive, project, union
 from leadmill.functions.text import blank_to_null
 from leadmill.functions.urls import company_key, person_key
-from leadmill.operators import companies, directory, emails, people, recovery, reports, research, scoring
+from leadmill.measured import Measured
+from leadmill.operators import companies, directory, people, recovery, reports, research, scoring
 from leadmill.operators.posts import POST_URL
 from leadmill.plans.companies import pool, screened, survivors
 from leadmill.plans.exports import scored_leads
 from leadmill.plans.leads import fresh_accounts, fresh_leads, look_up, stored_leads
 from leadmill.plans.people import classified_people
-from leadmill.plans.recovery import both_passes, first_pass, second_pass
+from leadmill.plans.recovery import after_first_pass, first_pass, second_pass
 from leadmill.plans.run import Run
 from leadmill.plans.signals import with_signals
 from leadmill.runtime import materialize
@@ -89,16 +90,27 @@ def qualification_summary(spark: SparkSession, input_dir: str, settings: Setting
 
 
 def email_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare email coverage as stored, after the index lookup and after each recovery pass."""
+    """Compare email coverage as stored, after the index lookup and after each recovery pass.
+
+    The lead table is built once. The two writes that the second pass needs anyway, ``coverage/first_pass`` and
+    ``coverage/second_pass``, measure all that comes before it on their way.
+    """
     run = Run(spark, input_dir, settings=settings)
-    merged, results = both_passes(run, fresh_leads(run))
-    winners = recovery.best_recovered(results, settings.titles)
-    upserted = recovery.upsert_contacts(merged.drop("outcome"), winners)
+    size = {"contact_count": "count(*)"}
+    leads = after_first_pass(run, derive(fresh_leads(run), old_email="email", old_status="email_status"))
+    stored = Measured(leads, size | reports.lead_coverage("old_email", "old_status"))
+    first = Measured(stored.rows, size | reports.lead_coverage() | reports.SEARCH_OUTCOMES)
+    second = Measured(second_pass(run), reports.SEARCH_OUTCOMES)
+    merged, results = run.together(
+        lambda: run.warehouse.save("coverage/first_pass", first.rows.drop("old_email", "old_status")),
+        lambda: run.warehouse.save("coverage/second_pass", second.rows),
+    )
+    upserted = recovery.upsert_contacts(merged, recovery.best_recovered(results, settings.titles))
     return union([
-        reports.email_coverage("stored", fresh_leads(run)),
-        reports.email_coverage("lookup", emails.lookup_outcomes(look_up(run, run.table("contacts")))),
-        reports.email_coverage("round1", merged),
-        reports.email_coverage("round2", upserted, attempts=results),
+        derive(stored.report(stage="'stored'"), **dict.fromkeys(reports.SEARCH_OUTCOMES, "0L")),
+        derive(reports.lookup_coverage(look_up(run, run.table("contacts"))), stage="'lookup'"),
+        first.report(stage="'round1'"),
+        aggregate(upserted, stage="'round2'", **size, **reports.lead_coverage(), **second.values()),
     ])
 
 
@@ -118,11 +130,10 @@ def signal_summary(spark: SparkSession, input_dir: str, settings: Settings = DEF
 
 def score_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise lead scores and letter tiers, for all contacts and for the final list."""
-    scored = scored_leads(Run(spark, input_dir, settings=settings))
-    scored = materialize(project(scored, "lead_score", "email", "is_primary_contact"))
+    classes = materialize(reports.score_classes(scored_leads(Run(spark, input_dir, settings=settings))))
     return reports.score_summary({
-        "contacts": scoring.add_priority(scored),
-        "companies": scoring.add_priority(scored.where("is_primary_contact")),
+        "contacts": scoring.add_priority(classes),
+        "companies": scoring.add_priority(classes.where("is_primary_contact")),
     })
 
 

@@ -9,11 +9,9 @@ from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import aggregate, project
-from leadmill.functions.sql import literal
+from leadmill.measured import Measured
 from leadmill.operators.domains import SuffixList
 from leadmill.runtime import concurrently, shared_folder
 from leadmill.settings import DEFAULTS, Settings
@@ -81,10 +79,9 @@ class Run:
     @contextmanager
     def reporting(self, name: str, rows: DataFrame, measures: Mapping[str, str]) -> Iterator[DataFrame]:
         """Rows for a block that writes them once. That write also gives the one-row report of some aggregates."""
-        observation, types = Observation(), dict(aggregate(rows, **measures).dtypes)
-        yield rows.observe(observation, *(F.expr(measure).alias(column) for column, measure in measures.items()))
-        values = {column: f"cast({literal(value)} AS {types[column]})" for column, value in observation.get.items()}
-        self.report(name, project(self.spark.range(0, 1, numPartitions=1), **{key: values[key] for key in measures}))
+        measured = Measured(rows, measures)
+        yield measured.rows
+        self.report(name, measured.report())
 
     def together(self, *steps: Callable[[], Any]) -> list[Any]:
         """Run independent steps at the same time, so that none waits for another's last tasks."""

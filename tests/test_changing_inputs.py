@@ -133,7 +133,11 @@ def test_a_busy_domains_notes_are_stored_whole_in_blocks(spark, tmp_path, output
 def test_reports_taken_during_a_write_equal_the_report_jobs(spark, tiny, tmp_path, output, warehouse, is_empty):
     folder = input_folder(tmp_path / "in") if is_empty else tiny
     exports.final_lead_export(spark, folder, output)
+    exports.all_contacts_export(spark, folder, output)
     recovery.recovery_primary_merge(spark, folder, output)
     scores, emails = ({row[0]: row for row in sql_rows(folder, name)} for name in ("score_summary", "email_coverage"))
     assert list(bag(warehouse.load("reports/final_leads"))) == [(*scores["companies"][1:], *emails["stored"][4:6])]
     assert list(bag(warehouse.load("reports/email_coverage"))) == [emails["round1"][2:6]]
+    assert list(bag(warehouse.load("reports/all_contacts"))) == [scores["contacts"][1:]]
+    recovery.recovery_contact_upsert(spark, folder, output)
+    assert list(bag(warehouse.load("reports/email_coverage"))) == [emails["round2"][2:6]]
