@@ -8,18 +8,19 @@ vocabulary and a saved model can score values that it has never met.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import FeatureHasher, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.frames import aggregate, derive, lookup, project
 from leadmill.functions.sql import case, is_in, literals
 from leadmill.functions.text import blank_to_null, clean, extract, extract_all, is_filled
 from leadmill.functions.urls import person_key
-from leadmill.runtime import materialize
+from leadmill.runtime import materialize, shared_folder
 from leadmill.skew import salted_lookup
 
 _PROBABILITY_DIGITS = 6
@@ -82,6 +83,16 @@ def _fit(stages: list, train: DataFrame) -> PipelineModel | None:
     return None if train.isEmpty() else Pipeline(stages=stages).fit(train)
 
 
+def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model, saved and loaded again.
+
+    Its training summary holds the session, which Spark cannot send to tasks once any write has been observed in it.
+    """
+    path = f"{shared_folder(spark)}/model-{uuid4().hex}"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def fit_probability(examples: DataFrame, features: Sequence[str]) -> PipelineModel | None:
     """A logistic regression of the train rows' label on feature columns; None without train rows.
 
@@ -92,7 +103,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str]) -> PipelineMod
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 10),
         LogisticRegression(labelCol="target", weightCol="weight", family="binomial", regParam=0.01, tol=1e-4),
     ]
-    return _fit(stages, materialize(aggregate(train, [*features, "target"], weight="count(*)")))
+    model = _fit(stages, materialize(aggregate(train, [*features, "target"], weight="count(*)")))
+    return None if model is None else _without_summary(model, examples.sparkSession)
 
 
 def predict_probability(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
