@@ -23,8 +23,8 @@ def slot(column: str) -> str:
     return f"int(pmod(xxhash64({column}), {SLOTS}))"
 
 
-def bloom_filtered(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
-    """All rows that equal a row of ``keys`` in its columns, and a few others.
+def bloom_split(rows: DataFrame, keys: DataFrame, count: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a row of ``keys`` in its columns, and the others, which surely do not.
 
     The Bloom filter has a bounded size, chosen by the ``count`` of the keys, which should be stored.
     """
@@ -39,7 +39,13 @@ def bloom_filtered(rows: DataFrame, keys: DataFrame, count: int | None = None) -
     in_order = "sort_array(collect_list(struct(word, bits))).bits"
     table = aggregate(aggregate(marks, ["word"], bits="bit_or(bits)"), bits=in_order).scalar()
     is_marked = F.get(table, F.expr(word)).bitwiseAND(F.expr(bits)) == F.expr(bits)
-    return computed_once(derive(rows, _hash=hashed), "_hash").where(is_marked).drop("_hash")
+    rows = computed_once(derive(rows, _hash=hashed), "_hash")
+    return rows.where(is_marked).drop("_hash"), rows.where(~is_marked).drop("_hash")
+
+
+def bloom_filtered(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
+    """All rows that equal a row of ``keys`` in its columns, and a few others; see ``bloom_split``."""
+    return bloom_split(rows, keys, count)[0]
 
 
 class KeySet:

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from leadmill.frames import aggregate, derive, in_layout, lookup, project
-from leadmill.key_sets import KeySet, bloom_filtered
+from leadmill.key_sets import KeySet, bloom_filtered, bloom_split
 from leadmill.operators import hiring, posts, signals
 from leadmill.operators.leads import build_leads
 from leadmill.schemas import SCHEMAS
@@ -92,6 +92,12 @@ def test_an_overfull_bloom_filter_loses_no_row(skewed, monkeypatch):
     assert bloom_filtered(skewed, skewed.where("ord % 2 = 0").select("ord")).where("ord % 2 = 0").count() == ROWS / 2
 
 
+def test_a_bloom_split_puts_each_row_on_one_side(skewed, companies):
+    likely, others = bloom_split(skewed, companies.select("domain"))
+    assert bag(likely.union(others)) == bag(skewed)
+    assert others.join(companies, "domain").isEmpty() and others.count() > ROWS / 4
+
+
 def test_nearly_all_unwatched_posts_are_dropped_before_they_are_classified(spark):
     profile, day = "concat('https://worknet.test/in/p', id)", "'2026-09-01'"
     feed = project(spark.range(ROWS), ord="id", target_url=profile, content="'cold email'", posted_date=day)
