@@ -160,8 +160,10 @@ def cut_spans(documents: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
 
     spans = aggregate(spans, KEY, spans="collect_set(struct(start, end))")
     spans = stored(project(spans, *KEY, _starts="sort_array(spans.start)", _ends="sort_array(spans.end)"))
+    # Spark would copy a deterministic call into a later filter, which takes a second Python worker per task.
+    cut_once = cut.asNondeterministic()
     return derive(
-        by_key(documents, spans).withColumn("_cut", cut(F.expr(TEXT_BYTES), "_starts", "_ends")),
+        by_key(documents, spans).withColumn("_cut", cut_once(F.expr(TEXT_BYTES), "_starts", "_ends")),
         _size="_cut.size",
         _removed="_cut.removed",
         _runs="_cut.runs",

@@ -66,6 +66,11 @@ def test_stages_take_odd_rows(spark, folder, stage, gone):
     assert left == results(docs, "doc_id")
 
 
+def test_dropping_emptied_documents_takes_no_second_python_worker(spark, folder):
+    left = corpus_pipeline.cut_repeated_bytes(spark, sized(spark, PLANTED.items()), folder)
+    assert left._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_odd_rows_are_packed_whole_and_their_table_can_be_released(spark, folder):
     with temporary_results(spark):
         sequences = corpus_pipeline.pack_sequences(spark, sized(spark, odd_rows()), folder)
