@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.frames import aggregate, derive, lookup, project, union
+from leadmill.key_sets import bloom_filtered, bloom_split
 from leadmill.llm.arrays import flat_bytes, rows_of, slices, word_hashes
 from leadmill.llm.minimizers import Pieces, cut_pieces, widest_piece
 from leadmill.llm.rows import KEY, TEXT_BYTES, by_key
@@ -114,7 +115,8 @@ def shared_passages(
         KEY,
         pieces="sort_array(collect_set(struct(start, windows, echo, home)))",
     )
-    texts = by_key(texts, scratch.store(wanted), "inner")
+    wanted = scratch.store(wanted)
+    texts = by_key(bloom_filtered(texts, project(wanted, *KEY)), wanted, "inner")
     passages, settled = scratch.store(texts.mapInArrow(partial(_join_pieces, **window), _PASSAGES)), []
 
     for width in sorted({widest, isqrt(widest), 1}, reverse=True):
@@ -146,6 +148,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
 
     Adds the ``_size`` and the ``_removed`` part in symbols, the number of removed ``_runs``, the ``_kept``
     bytes, and ``_kept_text``, which also lacks the remains of characters that a span cuts through.
+    A Bloom filter keeps documents without a span out of the shuffle.
     """
     layout = pa.struct(
         dict.fromkeys(("size", "removed", "runs"), pa.int64()) | dict.fromkeys(("kept", "readable"), pa.binary())
@@ -160,10 +163,11 @@ def cut_spans(documents: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
 
     spans = aggregate(spans, KEY, spans="collect_set(struct(start, end))")
     spans = stored(project(spans, *KEY, _starts="sort_array(spans.start)", _ends="sort_array(spans.end)"))
+    touched, whole = bloom_split(documents, project(spans, *KEY))
     # Spark would copy a deterministic call into a later filter, which takes a second Python worker per task.
     cut_once = cut.asNondeterministic()
     return derive(
-        by_key(documents, spans).withColumn("_cut", cut_once(F.expr(TEXT_BYTES), "_starts", "_ends")),
+        union([by_key(touched, spans), whole]).withColumn("_cut", cut_once(F.expr(TEXT_BYTES), "_starts", "_ends")),
         _size="_cut.size",
         _removed="_cut.removed",
         _runs="_cut.runs",

@@ -98,6 +98,14 @@ def test_a_passage_in_many_documents_leaves_no_large_group(spark):
     assert 0 < max(sizes.values()) <= 4000
 
 
+def test_documents_without_a_repeat_stay_in_the_task_that_read_them(spark, many_partitions):
+    rows = [(at, prose(at % 200, 60)) for at in range(220)]
+    cut = remove_repeated_bytes(documents(spark, rows).coalesce(1))
+    placed = cut.selectExpr("n_removed", "spark_partition_id()").collect()
+    tasks = Counter(task for removed, task in placed if not removed)
+    assert tasks.total() == 180 and max(tasks.values()) > 170
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not results(remove_repeated_bytes(documents(spark, [])), "kept_text")
 
