@@ -40,6 +40,9 @@ _SLICE_BYTES = 512 << 10
 # the shingles for the prefix filter, which is exact under any order.
 _ORDERING_SAMPLE = 12
 _IN_BLOCK = ["block", "size", "parity", "met", "component"]
+# An intermediate table gets a file for so much of the corpus, whichever is reached first.
+_DOCUMENTS_PER_FILE = 8192
+_SHINGLES_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,33 @@ class Similarity:
         return f"ceil(greatest(({documents}) / {self.block_documents}, ({shingles}) / {self.block_shingles}))"
 
 
+class _Tables:
+    """Intermediate tables whose number of files follows the size of the corpus, and is at least that of the cores.
+
+    Most of them hold a small part of the corpus. With a file for every shuffle partition, creating and committing
+    the files would take far longer than computing their rows.
+    """
+
+    def __init__(self, scratch: Scratch, sketches: DataFrame):
+        spark = sketches.sparkSession
+        filled = f"ceil(greatest(count(*) / {_DOCUMENTS_PER_FILE}, sum(size) / {_SHINGLES_PER_FILE}))"
+        self.scratch = scratch
+        self.files = max(aggregate(sketches, files=filled).first().files, spark.sparkContext.defaultParallelism)
+        self._is_worth_packing = 2 * self.files < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def packed(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt evenly to one partition per file, if that saves most of the partitions."""
+        return rows.repartition(self.files) if self._is_worth_packing else rows
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store rows whose last step is light, so that the tasks which write them can take it over."""
+        return self.scratch.store(rows.coalesce(self.files))
+
+    def store_packed(self, rows: DataFrame) -> DataFrame:
+        """Store rows whose last step needs all its tasks: it compares pairs, or holds a hash table until it ends."""
+        return self.scratch.store(self.packed(rows))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES):
         sets = hashed_shingles(batch["data"], similarity.shingle_words)
@@ -133,20 +163,19 @@ def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return by_key(bloom_filtered(texts, project(wanted, *KEY)), wanted, "inner")
 
 
-def _neighbourhoods(documents: DataFrame, similarity: Similarity, scratch: Scratch, most_shared: str) -> DataFrame:
-    """Put documents under the ``pivot`` of each of their ``buckets`` in which they can have a partner.
+def _neighbourhoods(documents: DataFrame, similarity: Similarity, tables: _Tables, most_shared: str) -> DataFrame:
+    """Put stored documents under the ``pivot`` of each of their ``buckets`` in which they can have a partner.
 
     ``most_shared`` bounds the overlap of a pair that first meets in the bucket at ``place``. That limits
     the partner's size, which rules out members for whom everyone else is too large, and the reverse.
     """
-    documents = scratch.store(project(documents, *KEY, "size", "buckets"))
     members = project(documents, *KEY, "size", "posexplode(buckets) AS (place, bucket)")
     partner_limit = f"({most_shared}) * {100 + similarity.percent} div {similarity.percent} - size"
     members = project(members, *KEY, "size", "bucket", partner_limit=partner_limit)
     buckets = aggregate(
         members, ["bucket"], pivot="min(_id)", latest="max(_id)", smallest="min(size)", loosest="max(partner_limit)"
     )
-    shared = scratch.store(buckets.where("pivot < latest"))
+    shared = tables.store(buckets.where("pivot < latest"))
     placed = lookup(bloom_filtered(members, shared.select("bucket")), shared, ["bucket"], "inner")
     return project(placed.where("smallest <= partner_limit AND size <= loosest"), "pivot", *KEY, "size")
 
@@ -157,16 +186,17 @@ def _crowded(members: DataFrame, similarity: Similarity) -> DataFrame:
     return sizes.where("blocks > 1")
 
 
-def _regrouped(crowd: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _regrouped(crowd: DataFrame, texts: DataFrame, similarity: Similarity, tables: _Tables) -> DataFrame:
     """Put the members of crowded neighbourhoods into those of the prefix filter."""
-    crowd = scratch.store(crowd)
+    crowd = tables.store(crowd)
     sample = top_per_key(crowd, ["pivot"], ["xxhash64(_id, pivot)", *KEY], _ORDERING_SAMPLE, "place")
-    sample = aggregate(_with_texts(scratch.store(sample), texts), ["pivot"], texts="collect_list(data)")
-    common = map_rows(sample, partial(_common_shingles, similarity=similarity), "pivot long, common binary")
-    prefixes = lookup(_with_texts(crowd, texts), scratch.store(common), ["pivot"], "inner").mapInArrow(
+    sample = aggregate(_with_texts(tables.store(sample), texts), ["pivot"], texts="collect_list(data)")
+    find_common = partial(_common_shingles, similarity=similarity)
+    common = tables.store(map_rows(sample.coalesce(tables.files), find_common, "pivot long, common binary"))
+    prefixes = lookup(tables.packed(_with_texts(crowd, texts)), common, ["pivot"], "inner").mapInArrow(
         partial(_prefixes, similarity=similarity), "_id long, _variant long, size long, buckets array<long>"
     )
-    return _neighbourhoods(prefixes, similarity, scratch, most_shared="size - place")
+    return _neighbourhoods(tables.scratch.store(prefixes), similarity, tables, most_shared="size - place")
 
 
 def _first_blocks(members: DataFrame, sketches: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -183,7 +213,7 @@ def _first_blocks(members: DataFrame, sketches: DataFrame, crowded: DataFrame) -
     )
 
 
-def _stray_blocks(families: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _stray_blocks(families: DataFrame, similarity: Similarity, tables: _Tables) -> DataFrame:
     """Blocks in which the members outside a neighbourhood's main ``component`` meet each other member once.
 
     Members are dealt to *sides*, strays first, and a block joins a side of strays with itself or a later side.
@@ -196,7 +226,7 @@ def _stray_blocks(families: DataFrame, similarity: Similarity, scratch: Scratch)
     main_sides = similarity.blocks_for("main.members", "main.size")
     grid = project(totals, "pivot", main_component="main.component", stray_sides=stray_sides, main_sides=main_sides)
     families = derive(
-        lookup(families, scratch.store(grid.where("stray_sides > 0")), ["pivot"], "inner"),
+        lookup(families, tables.store(grid.where("stray_sides > 0")), ["pivot"], "inner"),
         is_stray="component <> main_component",
         draw="xxhash64(_id, _variant)",
         side="if(is_stray, pmod(draw, stray_sides), stray_sides + pmod(draw, main_sides))",
@@ -209,11 +239,11 @@ def _stray_blocks(families: DataFrame, similarity: Similarity, scratch: Scratch)
     )
 
 
-def _shortlisted(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _shortlisted(members: DataFrame, similarity: Similarity, tables: _Tables) -> DataFrame:
     """The members that may be similar to one in their ``block`` which they have not met and are not linked with."""
     members = project(amend(members, met="array_append(met, xxhash64('component', component))"), *_IN_BLOCK, *KEY)
     screen, layout = partial(_shortlist, percent=similarity.percent), ", ".join(map(" ".join, members.dtypes))
-    return scratch.store(map_rows(in_groups(members, ["block"], ["size"]), screen, layout))
+    return tables.store_packed(map_rows(in_groups(members, ["block"], ["size"]), screen, layout))
 
 
 def _verified(shortlist: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -223,34 +253,36 @@ def _verified(shortlist: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return map_rows(members, partial(_spanning_links, similarity=similarity), "high long, low long")
 
 
-def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, tables: _Tables) -> DataFrame:
     """Map each linked document, as ``node``, to the smallest id of its component, unless it is that ``root``."""
     firsts = aggregate(sketches, ["digest"], low="min(_id)", latest="max(_id)").where("low < latest")
     copies = project(lookup(sketches, firsts, ["digest"], "inner").where("_id > low"), "low", high="_id")
-    different = first_per_key(sketches, ["digest"], KEY)
-    members = scratch.store(_neighbourhoods(different, similarity, scratch, most_shared="size").distinct())
+    different = tables.store(project(first_per_key(sketches, ["digest"], KEY), *KEY, "size", "buckets"))
+    members = tables.store(_neighbourhoods(different, similarity, tables, most_shared="size").distinct())
     texts, crowded = concurrently(
         texts.sparkSession,
-        lambda: scratch.store(bloom_filtered(texts, project(members, *KEY)).distinct()),
-        partial(scratch.store, _crowded(members, similarity)),
+        lambda: tables.store(bloom_filtered(texts, project(members, *KEY)).distinct()),
+        partial(tables.store, _crowded(members, similarity)),
     )
 
     if not crowded.isEmpty():
-        regrouped = _regrouped(lookup(members, crowded, ["pivot"], "left_semi"), texts, similarity, scratch)
-        members = scratch.store(union([lookup(members, crowded, ["pivot"], "left_anti"), regrouped]).distinct())
-        crowded = scratch.store(_crowded(members, similarity))
+        regrouped = _regrouped(lookup(members, crowded, ["pivot"], "left_semi"), texts, similarity, tables)
+        members = tables.store(union([lookup(members, crowded, ["pivot"], "left_anti"), regrouped]).distinct())
+        crowded = tables.store(_crowded(members, similarity))
     members = _first_blocks(members, sketches, crowded)
     blocks = project(members, "*", "posexplode(dealt) AS (earlier, block)", component="_id")
-    shortlist = _shortlisted(amend(blocks, met="concat(met, slice(dealt, 1, earlier))"), similarity, scratch)
-    roots = connected_components(union([_verified(shortlist, texts, similarity), copies]).distinct())
+    shortlist = _shortlisted(amend(blocks, met="concat(met, slice(dealt, 1, earlier))"), similarity, tables)
+    roots = connected_components(union([_verified(shortlist, texts, similarity), copies]).distinct(), tables.store)
     if crowded.isEmpty():
         return roots
 
     families = lookup(members.where("blocks > 1"), project(roots, "root", _id="node"), ["_id"])
-    families = scratch.store(derive(families, component="coalesce(root, _id)"))
-    shortlist = _shortlisted(_stray_blocks(families, similarity, scratch), similarity, scratch)
-    links = scratch.store(_verified(shortlist, texts, similarity))
-    return roots if links.isEmpty() else connected_components(union([links, project(roots, high="node", low="root")]))
+    families = tables.store_packed(derive(families, component="coalesce(root, _id)"))
+    shortlist = _shortlisted(_stray_blocks(families, similarity, tables), similarity, tables)
+    links = tables.store_packed(_verified(shortlist, texts, similarity))
+    if links.isEmpty():
+        return roots
+    return connected_components(union([links, project(roots, high="node", low="root")]), tables.store)
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -273,9 +305,10 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     with Scratch(documents.sparkSession) as scratch:
         layout = "_id long, _variant long, size long, digest binary, parity binary, buckets array<long>"
         sketches = scratch.store(texts.mapInArrow(partial(_sketch, similarity=similarity), layout))
-        roots = _roots(texts, sketches.where(f"size > 0 AND _id < {NULL_ID}"), similarity, scratch)
+        tables = _Tables(scratch, sketches)
+        roots = _roots(texts, sketches.where(f"size > 0 AND _id < {NULL_ID}"), similarity, tables)
         sizes = aggregate(sketches, [*KEY, "size"], n_rows="count(*)")
-        found = stored(lookup(sizes, project(roots, "root", _id="node"), ["_id"]))
+        found = stored(lookup(sizes, project(roots, "root", _id="node"), ["_id"]).coalesce(tables.files))
     return table.result(
         by_key(rows, found),
         n_shingles="size",

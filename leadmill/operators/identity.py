@@ -6,6 +6,8 @@ is stored in the shared folder, which cuts its lineage and lets it survive the l
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from leadmill.frames import aggregate, derive, lookup, project, union
@@ -14,14 +16,15 @@ from leadmill.runtime import materialize
 from leadmill.skew import salted_lookup
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Map each ``node`` to the smallest node connected to it, its ``root``; roots are left out.
 
     ``edges`` has columns ``high`` and ``low`` with ``high > low``. This is the alternating
     large-star and small-star method of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). It uses only minimums and joins, so no node's neighbours are ever gathered.
+    ``store`` keeps the edges of each pass, and the result reads the last of those.
     """
-    edges = materialize(edges)
+    edges = store(edges)
     while True:
         # Large star: point each edge past its low end, at that end's smallest neighbour.
         below_low = aggregate(project(edges, _via="high", _next="low"), ["_via"], _next="min(_next)")
@@ -38,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             low="_least",
             moved="moved OR low <> _least",
         )
-        edges = materialize(aggregate(edges, ["high", "low"], moved="bool_or(moved)"))
+        edges = store(aggregate(edges, ["high", "low"], moved="bool_or(moved)"))
         if edges.where("moved").isEmpty():
             return project(edges, node="high", root="low")
 

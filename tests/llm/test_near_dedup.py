@@ -17,6 +17,7 @@ from leadmill.llm.arrays import GOLDEN_GAMMA, mix
 from leadmill.llm.near_dedup import Similarity, group_near_duplicates
 from leadmill.llm.pair_screen import Member, likely_partners, parity_bits
 from leadmill.llm.queries import minhash_near_dedup
+from leadmill.llm.scratch import Scratch
 from leadmill.llm.sql import NEAR_DUPLICATE_COMPONENTS
 from leadmill.llm.superminhash import hashed_shingles, numbered_shingles, signatures
 from tests.llm.corpus import all_rows, documents, edited, odd_rows, prose, results, sql_rows, words
@@ -115,6 +116,21 @@ def test_a_templated_family_moves_few_texts_and_no_pair_meets_twice(spark, monke
     assert max(compared.values()) == 1
 
 
+def test_intermediate_files_follow_the_corpus_and_not_the_shuffle_partitions(spark, configure, monkeypatch):
+    def counting(scratch, rows):
+        table = store(scratch, rows)
+        files.append(len(table.inputFiles()))
+        return table
+
+    files, store, cores = [], Scratch.store, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(Scratch, "store", counting)
+    configure({"spark.sql.shuffle.partitions": 3 * cores, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = list(enumerate(edited(prose(1, 200), seed, 1 + seed % 9) for seed in range(60)))
+    grouped = group_near_duplicates(documents(spark, rows), Similarity(3, 85, block_documents=4))
+    assert results(grouped, "doc_id", "n_shingles", "component_id", "kept") == all_pairs(rows, 3, 85)
+    assert max(files) <= cores
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not results(group_near_duplicates(documents(spark, [])), "kept")
 
