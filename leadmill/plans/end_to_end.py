@@ -8,22 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.frames import aggregate, amend, project
-from leadmill.operators import companies, people, recovery, reports, research, scoring
+from leadmill.frames import aggregate, amend, project, union
+from leadmill.operators import companies, emails, people, recovery, reports, research, scoring
 from leadmill.operators.leads import LEAD_COLUMNS, accounts, build_leads
 from leadmill.plans.companies import COMPANY_INPUTS, master_of, numbered_pool, screened, survivors
 from leadmill.plans.exports import ALL_CONTACTS_COLUMNS, export_all_contacts, export_consolidated
 from leadmill.plans.landed import load_answers, load_items
 from leadmill.plans.leads import LOOKUP_INPUTS, SHEET_PLACEHOLDERS, look_up, stored_lookup
-from leadmill.plans.people import PEOPLE_INPUTS, pool_and_people, set_aside_payloads, validated_items
+from leadmill.plans.people import PEOPLE_INPUTS, identified_items, pool_and_people, set_aside_payloads, validated_items
 from leadmill.plans.recovery import CONTACT_COLUMNS, first_pass, second_pass
 from leadmill.plans.reports import funnel_of
 from leadmill.plans.run import Run
-from leadmill.plans.signals import SIGNAL_INPUTS, SignalScope, matched_items, with_signals
+from leadmill.plans.signals import SIGNAL_INPUTS, SignalScope, matched_items, tenures_of, with_signals
 from leadmill.runtime import materialize
 from leadmill.settings import DEFAULTS, Settings
 from leadmill.skew import salted_lookup
@@ -58,10 +59,16 @@ FIT_UPLOAD_COLUMNS = [
 
 
 class _Raw(NamedTuple):
-    """The screened companies and the validated provider items, stored so that each input is read once."""
+    """The screened companies and the validated provider items, stored so that each input is read once.
+
+    Two lists also share the items' ``identified`` people and ``tenures``, and the email index's ``addresses``.
+    """
 
     companies: DataFrame
     items: DataFrame
+    identified: DataFrame | None = None
+    tenures: DataFrame | None = None
+    addresses: emails.EmailIndex | None = None
 
 
 class _Sheet(NamedTuple):
@@ -79,14 +86,42 @@ def _read_raw(run: Run) -> _Raw:
     ))
 
 
+def _parsed(run: Run, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The people and the tenures in validated items. Each row depends on its own item alone."""
+    return project(identified_items(run, items), "identity", *people.SHARED_COLUMNS), tenures_of(run, items)
+
+
+def _read_for_reuse(run: Run) -> _Raw:
+    raw = _read_raw(run)
+    kept = (*_parsed(run, raw.items), *emails.reduce_index(run.table("email_index")))
+    identified, tenures, *index = run.together(*(partial(materialize, rows) for rows in kept))
+    return raw._replace(identified=identified, tenures=tenures, addresses=emails.EmailIndex(*index))
+
+
+def _add_arrivals(run: Run, raw: _Raw, later: Run) -> _Raw:
+    """Bring what was read for reuse up to date with the whole input. Only the later rows are screened and parsed."""
+    screened_rows, items = run.together(
+        lambda: run.stage("screened_companies", COMPANY_INPUTS, lambda: union([raw.companies, screened(later)])),
+        lambda: run.stage(
+            "flow/provider_items", ["provider_items"], lambda: union([raw.items, validated_items(later)])
+        ),
+    )
+    # The later items lie in few files, and cost far more to parse than to shuffle.
+    tasks = int(run.spark.conf.get("spark.sql.shuffle.partitions"))
+    identified, tenures = _parsed(later, items.where(later.inputs.shown("provider_items")).repartition(tasks, "ord"))
+    return _Raw(screened_rows, items, union([raw.identified, identified]), union([raw.tenures, tenures]), raw.addresses)
+
+
 def _build_sheet(run: Run, looked_up: DataFrame, basis: str) -> _Sheet:
     leads = run.stage("flow/leads", [], lambda: build_leads(looked_up, run.settings.titles), basis)
     return _Sheet(looked_up, leads, basis)
 
 
-def _look_up_sheet(run: Run, contacts: DataFrame, contact_inputs: Sequence[str]) -> _Sheet:
+def _look_up_sheet(
+    run: Run, contacts: DataFrame, contact_inputs: Sequence[str], index: emails.EmailIndex | None = None
+) -> _Sheet:
     reads = (*contact_inputs, *LOOKUP_INPUTS)
-    looked_up = run.stage("flow/emailed_contacts", reads, lambda: look_up(run, contacts))
+    looked_up = run.stage("flow/emailed_contacts", reads, lambda: look_up(run, contacts, index))
     return _build_sheet(run, looked_up, run.inputs.fingerprint(reads))
 
 
@@ -94,22 +129,24 @@ def _source_sheet(run: Run, raw: _Raw) -> _Sheet:
     """Leads need only the numbered pool, so they never wait for the master's duplicate notes."""
 
     def qualify() -> DataFrame:
+        identified = identified_items(run, raw.items) if raw.identified is None else raw.identified
         pool, classified = pool_and_people(
-            run, lambda: numbered_pool(run, *people.COMPANY_DETAILS, rows=raw.companies), raw.items
+            run, lambda: numbered_pool(run, *people.COMPANY_DETAILS, rows=raw.companies), identified
         )
         return people.qualify_people(classified, pool)
 
     everyone = run.stage("flow/people", _RAW_INPUTS, qualify)
     contacts = run.stage("flow/contacts", _RAW_INPUTS, lambda: people.select_contacts(everyone))
-    return _look_up_sheet(run, contacts, _RAW_INPUTS)
+    return _look_up_sheet(run, contacts, _RAW_INPUTS, raw.addresses)
 
 
 def _score_sheet(
-    run: Run, sheet: _Sheet, items: DataFrame | None = None, remembers: bool = True, keeps_matches: bool = False
+    run: Run, sheet: _Sheet, raw: _Raw | None = None, remembers: bool = True, keeps_matches: bool = False
 ) -> DataFrame:
     """Attach signals, apply both recovery passes and score the result."""
     leads, basis = sheet.leads, sheet.basis
-    scope = SignalScope("flow/signals", basis, items, remembers, keeps_matches)
+    items, tenures = (raw.items, raw.tenures) if raw else (None, None)
+    scope = SignalScope("flow/signals", basis, items, remembers, keeps_matches, tenures)
     signalled, first, second = run.together(
         lambda: run.stage(
             "flow/leads_with_signals", SIGNAL_INPUTS, lambda: with_signals(run, leads, scope=scope), basis, remembers
@@ -147,12 +184,12 @@ def _file_raw(run: Run, raw: _Raw) -> None:
     )
 
 
-def _rank_raw(run: Run, remembers: bool = True, keeps_matches: bool = False) -> DataFrame:
-    raw = _read_raw(run)
+def _rank_raw(run: Run, raw: _Raw | None = None, remembers: bool = True, keeps_matches: bool = False) -> DataFrame:
+    raw = raw or _read_raw(run)
 
     def rank() -> DataFrame:
         sheet = _source_sheet(run, raw)
-        scored = _score_sheet(run, sheet, raw.items, remembers, keeps_matches)
+        scored = _score_sheet(run, sheet, raw, remembers, keeps_matches)
         stages = raw.companies, survivors(run, raw.companies), run.warehouse.load("flow/people"), sheet.looked_up
         return run.together(
             lambda: _deliver(run, scored),
@@ -238,13 +275,14 @@ def ranked_leads_refresh(
     that changes nothing leaves the last report in place.
     """
     run = Run(spark, input_dir, output_dir, settings)
-    old = run.warehouse.load("refresh/ranked_leads")
+    old, raw = run.warehouse.load("refresh/ranked_leads"), None
     if old is None:
-        earlier = run.before(since or settings.month_start)
-        raw = _read_raw(earlier)
-        scored = _score_sheet(earlier, _source_sheet(earlier, raw), raw.items, remembers=False)
+        earlier, later = run.split(since or settings.month_start)
+        raw = _read_for_reuse(earlier)
+        scored = _score_sheet(earlier, _source_sheet(earlier, raw), raw, remembers=False)
         old = run.warehouse.save("refresh/ranked_leads", project(scoring.rank_primaries(scored, _TIES), *_RANKED))
-    new = _rank_raw(run, remembers=False)
+        raw = _add_arrivals(run, raw, later)
+    new = _rank_raw(run, raw, remembers=False)
     changes = scoring.ranking_changes(old, new)
     changed = materialize(changes.where("change <> 'unchanged'"))
     if not changed.isEmpty() or not run.warehouse.paths("reports/changed_accounts"):

@@ -75,9 +75,9 @@ def stored_lookup(run: Run) -> tuple[DataFrame, str]:
     return contacts, run.inputs.fingerprint([], run.warehouse.paths("emailed_contacts"))
 
 
-def look_up(run: Run, contacts: DataFrame) -> DataFrame:
-    """The contacts with emails from the input folder's index."""
-    return emails.lookup_emails(contacts, emails.reduce_index(run.table("email_index")), run.suffixes)
+def look_up(run: Run, contacts: DataFrame, index: emails.EmailIndex | None = None) -> DataFrame:
+    """The contacts with emails from the input folder's index, which may be given if it is reduced already."""
+    return emails.lookup_emails(contacts, index or emails.reduce_index(run.table("email_index")), run.suffixes)
 
 
 def export_lead_sheet(run: Run, stored: DataFrame, name: str) -> DataFrame:

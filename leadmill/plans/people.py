@@ -46,14 +46,15 @@ def validated_items(run: Run) -> DataFrame:
     return payloads.validate_payloads(items)
 
 
-def _identified(run: Run, validated: DataFrame) -> DataFrame:
+def identified_items(run: Run, validated: DataFrame) -> DataFrame:
+    """The people among validated items, each with their employer's domain and an identity. Repeats stay."""
     return people.identify_items(payloads.people_fields(validated), run.suffixes)
 
 
-def _both_sources(run: Run, validated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _both_sources(run: Run, identified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The people of the feed and of the export, each without repeats; one source may be missing."""
     searches, items = run.inputs.any_of(*PEOPLE_INPUTS)
-    export = _identified(run, payloads.validate_payloads(items) if validated is None else validated)
+    export = identified_items(run, payloads.validate_payloads(items)) if identified is None else identified
     return _feed(run, searches), project(people.first_items(export), *people.SHARED_COLUMNS)
 
 
@@ -64,10 +65,10 @@ def classified_people(run: Run, companies: DataFrame) -> DataFrame:
 
 
 def pool_and_people(
-    run: Run, build_pool: Callable[[], DataFrame], validated: DataFrame | None = None
+    run: Run, build_pool: Callable[[], DataFrame], identified: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """A pool and its ``classified_people``, computed once. The export is read while the pool is built."""
-    feed, export = _both_sources(run, validated)
+    feed, export = _both_sources(run, identified)
     companies, items = run.together(build_pool, lambda: materialize(export))
     classified = people.classify_people(feed, people.at_companies(items, companies), run.settings.titles)
     return companies, materialize(classified)
@@ -126,7 +127,7 @@ def export_decision_makers(
     run = Run(spark, input_dir, output_dir, settings)
     files = choose_files(spark, company_file, batch_files)
     landed = payloads.validate_payloads(run.table("provider_items"))
-    firsts = people.first_items(_identified(run, landed))
+    firsts = people.first_items(identified_items(run, landed))
     companies, items, _ = run.together(
         lambda: read_company_list(spark, files) if files else numbered_pool(run),
         lambda: run.warehouse.append_unseen("export_items", firsts, ["identity"]),
@@ -144,7 +145,7 @@ def people_search_filter(spark: SparkSession, input_dir: str, settings: Settings
     """Select from bulk people data those whom the search asks for, by level, title and company."""
     run = Run(spark, input_dir, settings=settings)
     searches, items = run.inputs.any_of(*PEOPLE_INPUTS)
-    export = _identified(run, payloads.validate_payloads(items))
+    export = identified_items(run, payloads.validate_payloads(items))
     wanted = people.search_candidates(_feed(run, searches), export, pool(run), settings.search)
     return project(wanted, "source", "ord", "person_no", "domain", "full_name", "title")
 

@@ -55,6 +55,13 @@ class Run:
         earlier.inputs = Inputs(self.spark, self.inputs.folder.path, moment, self.landed)
         return earlier
 
+    def split(self, moment: datetime) -> tuple[Run, Run]:
+        """Two runs into the same output folder: one sees the rows that arrived before a moment, the other the rest."""
+        folders = self.inputs.folder.path, self.warehouse.folder.path
+        earlier, later = (Run(self.spark, *folders, self.settings) for _ in range(2))
+        earlier.inputs, later.inputs = self.inputs.split(moment)
+        return earlier, later
+
     def landed(self, table: str) -> DataFrame | None:
         """The rows of an input table that were loaded from provider lines into the named output folder."""
         return self.warehouse.load(f"landed/{table}") if self._output_dir else None

@@ -33,7 +33,7 @@ class SignalScope(NamedTuple):
 
     ``items`` are the validated provider items, if they are stored already. A scope that ``remembers``
     keeps a new-leader hit until the company has a newer one. One that ``keeps_matches`` stores the
-    ``matched_items`` and finds its signals from those.
+    ``matched_items`` and finds its signals from those. ``tenures`` are those of the items, if they are parsed already.
     """
 
     folder: str
@@ -41,6 +41,7 @@ class SignalScope(NamedTuple):
     items: DataFrame | None = None
     remembers: bool = True
     keeps_matches: bool = False
+    tenures: DataFrame | None = None
 
 
 def _matched_adverts(run: Run, companies: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def matched_items(run: Run, leads: DataFrame, scope: SignalScope, name: str) ->
     return run.stage(f"{scope.folder}/{name}", [table], lambda: run.inputs.with_origin(table, match()), scope.basis)
 
 
-def _tenures(run: Run, validated: DataFrame | None = None) -> DataFrame:
+def tenures_of(run: Run, validated: DataFrame | None = None) -> DataFrame:
+    """The leading role and its months for each profile, from the given validated items or else from the input."""
     if validated is None:
         validated = payloads.validate_payloads(run.table("provider_items"))
     return payloads.role_tenure(validated, run.settings.titles, run.settings.as_of)
@@ -93,7 +95,8 @@ def _find_posts(run: Run, leads: DataFrame, scope: SignalScope) -> DataFrame:
 def _find_new_leaders(run: Run, leads: DataFrame, scope: SignalScope) -> DataFrame:
     rules = run.settings.signals
     targets = tenure_targets(leads, run.settings.sites, run.settings.titles)
-    recent = signals.recent_appointments(_tenures(run, scope.items), rules)
+    tenures = tenures_of(run, scope.items) if scope.tenures is None else scope.tenures
+    recent = signals.recent_appointments(tenures, rules)
     hits = signals.newest_appointments(signals.match_appointments(recent, targets), rules)
     earlier = run.warehouse.load(f"{scope.folder}/{NEW_LEADER.name}") if scope.remembers else None
     return hits if earlier is None else signals.accumulate_hits(earlier, hits)
@@ -167,7 +170,7 @@ def post_hits(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 
 def role_tenure(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Work out from profile payloads how many months each person has held their leading role."""
-    return _tenures(Run(spark, input_dir, settings=settings))
+    return tenures_of(Run(spark, input_dir, settings=settings))
 
 
 def hiring_feed_signal(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from datetime import datetime
 from functools import cache
 from typing import NamedTuple
@@ -50,11 +51,21 @@ class Inputs:
         landed: Callable[[str], DataFrame | None] = lambda _: None,
     ):
         self.spark = spark
-        self._before, self._landed = before, landed
+        self._before, self._shows_rest, self._landed = before, False, landed
         self.folder = Folder(spark, path)
         self._stored, self._layer = cache(self._read), cache(self._find_layer)
         self._states: dict[str, str] = {}
 
+    def split(self, moment: datetime) -> tuple[Inputs, Inputs]:
+        """Inputs with the rows that arrived before a moment, and with all others. Other tables are whole in both.
+
+        They share their file listings and fingerprints with this one, so a new file is seen by all three or by none.
+        """
+        earlier, later = copy(self), copy(self)
+        earlier._before = later._before = moment
+        earlier._shows_rest, later._shows_rest = False, True
+        return earlier, later
+
     def _file_name(self, table: str) -> str | None:
         names = (f"{table}.{extension}" for extension in FORMATS)
         return next((name for name in names if self.folder.has(name)), None)
@@ -75,7 +86,7 @@ class Inputs:
 
     def table(self, table: str) -> DataFrame:
         """Read a table. CSV rows without ``ord`` are numbered by file name, then file order."""
-        layer, shown = self._layer(table), self._shown(table)
+        layer, shown = self._layer(table), self.shown(table)
         parts = [self._stored(table)] if not layer or self._file_name(table) else []
         if layer:
             parts.append(project(amend(layer.rows, ord=f"ord + {layer.shift}L"), *SCHEMAS[table].names))
@@ -88,9 +99,11 @@ class Inputs:
         own_ord = f"ord - if({is_landed}, {shift}, 0)"
         return derive(rows, origin=f"if({is_landed}, 'landed', 'stored')", origin_ord=own_ord)
 
-    def _shown(self, table: str) -> str | None:
+    def shown(self, table: str) -> str | None:
+        """SQL for which of the table's rows are shown, unless all of them are."""
         arrival = next((name for name in SCHEMAS[table].names if name.endswith("_at")), None)
-        return arrival and self._before and f"{arrival} < {literal(self._before)}"
+        is_earlier = arrival and self._before and f"{arrival} < {literal(self._before)}"
+        return f"({is_earlier}) IS NOT TRUE" if is_earlier and self._shows_rest else is_earlier
 
     def _read(self, table: str) -> DataFrame:
         name, schema = self._file_name(table), SCHEMAS[table]
@@ -138,7 +151,7 @@ class Inputs:
                 layer = self._layer(table)
                 landed = f" and {layer.count} landed rows" if layer else ""
                 self._states[table] = self.folder.state(self._file_name(table) or table) + landed
-        states = [(self._states[table], self._shown(table)) for table in tables]
+        states = [(self._states[table], self.shown(table)) for table in tables]
         return hashlib.sha256(repr((states, parameters)).encode()).hexdigest()[:16]
 
 

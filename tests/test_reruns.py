@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadmill.operators import companies as company_steps
+from leadmill.operators import emails, payloads
 from leadmill.plans import companies, end_to_end, exports, landed, leads, recovery, signals
 from leadmill.plans.refresh import company_master_refresh
 from leadmill.schemas import SCHEMAS
@@ -138,6 +140,41 @@ def test_delivering_rows_again_leaves_the_ranked_list_as_it_is(spark, tiny, tmp_
     assert bag(warehouse.load("refresh/ranked_leads")) == sql_rows(tiny, "raw_to_ranked_leads")
 
 
+def test_a_first_refresh_screens_and_parses_each_row_once(spark, tmp_path, output, monkeypatch):
+    def count_rows(module, name):
+        def counting(rows, *arguments):
+            given[name] += rows.count()
+            return step(rows, *arguments)
+
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, counting)
+
+    # These companies, people and addresses are made up. The second company arrives just as the month starts.
+    registry, items, index, given = [], [], [], Counter()
+    for name, arrival in (("acme", datetime(2026, 8, 20)), ("brio", datetime(2026, 9, 1))):
+        site, profile = f"{name}.test", f"https://worknet.test/in/{name}-head"
+        person = {"name": f"Ana {name}", "title": "Head of Sales", "linkedin_url": profile, "domain": site}
+        career = {"linkedinUrl": profile, "currentPosition": [{"position": "Head of Sales", "duration": "2 mos"}]}
+        registry.append({
+            "company_name": name, "website": site, "linkedin_url": f"https://worknet.test/company/{name}",
+            "hq_country": "United States", "employee_range": "11-50", "founded_year": "2020", "scraped_at": arrival,
+        })
+        items.append({"kind": "people", "payload": json.dumps(person), "landed_at": arrival})
+        items.append({"kind": "profiles", "payload": json.dumps(career), "landed_at": arrival})
+        index.append({"person_linkedin_url": profile, "email_address": f"ana@{site}"})
+    folder = input_folder(tmp_path / "in", registry_raw=registry, provider_items=items, email_index=index)
+    count_rows(company_steps, "screen_companies")
+    count_rows(emails, "reduce_index")
+    parsers = ("validate_payloads", "people_fields", "role_tenure")
+    for name in parsers:
+        count_rows(payloads, name)
+
+    changes = bag(end_to_end.ranked_leads_refresh(spark, folder, output))
+    assert changes == sql_rows(folder, "ranked_leads_refresh")
+    assert sorted(row[:2] for row in changes) == [("acme.test", "unchanged"), ("brio.test", "added")]
+    assert given == {"screen_companies": 2, "reduce_index": 2, **dict.fromkeys(parsers, 4)}
+
+
 def test_landed_lines_are_stored_once_over_stops_and_redeliveries(spark, tmp_path, output, warehouse, monkeypatch):
     # Two of these lines are damaged on purpose.
     lines = [
